@@ -53,9 +53,10 @@ def to_integer(number: Column) -> Column:
 
 def whole_number(cell: Column) -> Column:
     """The cell as a bigint, null unless it is a whole number."""
-    return let(coerce_numeric(cell), to_integer)
+    is_plain = cell.rlike(r"\A[0-9]{1,15}\z")
+    return F.when(is_plain, cell.try_cast("bigint")).otherwise(let(coerce_numeric(cell), to_integer))
 
 
 def is_not_whole(cell: Column) -> Column:
     """Whether the cell has no place in an integer column: it is neither missing nor a whole number."""
-    return ~is_missing(cell) & whole_number(cell).isNull()
+    return whole_number(cell).isNull() & ~is_missing(cell)

@@ -45,3 +45,12 @@ def computed_once(value: Column) -> Column:
     for a parser multiplies the cost of the job. A generator of one row stops that and needs no shuffle.
     """
     return F.explode(F.array(value))
+
+
+def compiled_apart(value: Column) -> Column:
+    """``value`` unchanged, but the projection that holds it stays out of whole-stage code generation.
+
+    Fused into a stage, hundreds of terms make one method that is too long for the JVM to compile, and it runs
+    several times slower. A projection of its own is split into methods. Any higher-order function has this effect.
+    """
+    return let(value, lambda same: same)

@@ -1,37 +1,62 @@
-"""Questionnaire arithmetic over an array that holds one instrument's answers in item order."""
+"""Questionnaire arithmetic over an array that holds one instrument's answers in item order.
+
+The battery's sums have some three hundred terms. These are written as SQL text, which Spark parses in one call,
+because building each as a Column takes longer than scoring a small table.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import constant, first_case
+from cohortframe.functions.expressions import first_case
 from cohortframe.model.instruments import ANY_ORDER, GapRule, Instrument, ScoringKey
 
 HANDEDNESS_CUTOFF = 40
-KEY_ITEMS = "array<struct<number:int,is_reversed:boolean>>"
 
 
-def reverse_code(answer: Column, low: Column | float, high: Column | float) -> Column:
+def reverse_code(answer: str, low: int, high: int) -> str:
     """Mirror an answer on its scale, so that the lowest becomes the highest."""
-    return low + high - answer
+    return f"({low + high} - {answer})"
 
 
-def fill_midpoint(answer: Column, low: int, high: int) -> Column:
+def fill_midpoint(value: str, low: int, high: int) -> str:
     """Count a gap as the middle of the scale."""
-    return F.coalesce(answer, F.lit((low + high) / 2))
+    return f"coalesce({value}, {(low + high) / 2}D)"
 
 
-def fill_gap(value: Column, instrument: Instrument) -> Column:
+def fill_gap(value: str, instrument: Instrument) -> str:
     """A keyed value, with a gap replaced as the instrument's gap rule says."""
     if instrument.gap_rule is GapRule.MIDPOINT:
         return fill_midpoint(value, instrument.low, instrument.high)
-    return F.coalesce(value, F.lit(0.0)) if instrument.gap_rule is GapRule.ZERO else value
+    return f"coalesce({value}, 0D)" if instrument.gap_rule is GapRule.ZERO else value
+
+
+def keyed_values(answers: str, instrument: Instrument, key: ScoringKey, score: str) -> list[str]:
+    """The answers that a score sums, those to reversed items mirrored."""
+
+    def keyed(number: int) -> str:
+        answer = f"get({answers}, {number - 1})"
+        return reverse_code(answer, instrument.low, instrument.high) if number in key.reversed_items else answer
+
+    return [keyed(number) for number in key.scores[score]]
+
+
+def row_sum(values: Iterable[str]) -> str:
+    """The sum of some values of one row, null if any of them is."""
+    return f"({' + '.join(values)})"
 
 
-def row_sum(values: Column, skipna: bool = False) -> Column:
-    """Sum an array of doubles. A gap makes the sum null or, with ``skipna``, adds nothing."""
-    return F.aggregate(F.array_compact(values) if skipna else values, F.lit(0.0), lambda total, value: total + value)
+def score_sum(instrument: Instrument, score: str, order: Column, skipna: bool) -> Column:
+    """A parsed sheet's item sum under an order, null if that is unsupported. ``skipna`` fills the gaps first."""
+
+    def total(key: ScoringKey) -> Column:
+        values = keyed_values(instrument.answers_column, instrument, key, score)
+        return F.expr(row_sum(fill_gap(value, instrument) if skipna else value for value in values))
+
+    return first_case(*((order == name, total(key)) for name, key in instrument.keys.items()))
 
 
 def laterality_quotient(left: Column, right: Column) -> Column:
@@ -63,23 +88,7 @@ def has_out_of_range(instrument: Instrument) -> Column:
     return F.coalesce(outside, F.lit(False))
 
 
-def key_items(key: ScoringKey, score: str) -> list[dict]:
-    """The items that make up a score, as a value of the type ``KEY_ITEMS``."""
-    return [{"number": number, "is_reversed": number in key.reversed_items} for number in key.scores[score]]
-
-
-def keyed_value(answers: Column | str, item: Column, low: Column | float, high: Column | float) -> Column:
-    """The answer to one of ``key_items``, mirrored if the item is reversed."""
-    answer = F.element_at(answers, item["number"])
-    return F.when(item["is_reversed"], reverse_code(answer, low, high)).otherwise(answer)
-
-
-def keyed_values(instrument: Instrument, score: str, order: Column, skipna: bool = False) -> Column:
-    """The values that a score sums under an order, null if it is unsupported. ``skipna`` fills the gaps among them."""
-
-    def value(item: Column) -> Column:
-        keyed = keyed_value(instrument.answers_column, item, instrument.low, instrument.high)
-        return fill_gap(keyed, instrument) if skipna else keyed
-
-    by_order = {name: key_items(key, score) for name, key in instrument.keys.items()}
-    return F.transform(F.try_element_at(constant(by_order, f"map<string,{KEY_ITEMS}>"), order), value)
+def count_gaps(instrument: Instrument) -> Column:
+    """How many of the instrument's items the sheet leaves unanswered."""
+    places = range(len(instrument.items))
+    return F.expr(row_sum(f"int(isnull(get({instrument.answers_column}, {place})))" for place in places))

@@ -63,4 +63,5 @@ def _quote(cell: Column) -> Column:
 
 def join_cells(cells: Column) -> Column:
     """One record, without a line end. Null cells are written as ``n/a``."""
-    return F.array_join(F.transform(cells, _quote), "\t", MISSING_CELL)
+    quoted = F.when(F.array_join(cells, "").rlike(NEEDS_QUOTES), F.transform(cells, _quote)).otherwise(cells)
+    return F.array_join(quoted, "\t", MISSING_CELL)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole
-from cohortframe.functions.expressions import constant, first_case
+from cohortframe.functions.expressions import computed_once, constant, first_case
 from cohortframe.model.instruments import BATTERY, RATING_SCALES, Instrument
 from cohortframe.operators.sheets import by_instrument, distinct_sheets, parse_sheets, select_items
 
@@ -27,31 +27,37 @@ def check_ranges(
 ) -> DataFrame:
     """Per ``by`` group and instrument: the number of answers, their extremes, and whether all are in range."""
     stacked = by_instrument(parse_sheets(responses, instruments, by), instruments, by)
-    outside = F.filter("answers", lambda answer: ~answer.between(F.col("low"), F.col("high")))
+    answer = F.col("answer")
+    n_outside = F.count_if(~answer.between(F.col("low"), F.col("high")))
     return (
-        stacked.groupBy(*by, "instrument")
+        stacked.withColumn("answer", F.explode_outer("answers"))
+        .groupBy(*by, "instrument")
         .agg(
-            F.sum(F.size(F.array_compact("answers"))).alias("n_values"),
-            F.min(F.array_min("answers")).alias("min_value"),
-            F.max(F.array_max("answers")).alias("max_value"),
-            F.sum(F.size(outside)).alias("n_out_of_range"),
+            F.count(answer).alias("n_values"),
+            F.min(answer).alias("min_value"),
+            F.max(answer).alias("max_value"),
+            n_outside.alias("n_out_of_range"),
+            (n_outside == 0).alias("ok"),
         )
-        .withColumn("ok", F.col("n_out_of_range") == 0)
     )
 
 
 def unusable_answers(responses: DataFrame) -> DataFrame:
     """The cells that a lab must correct, with the problem: ``not_a_number``, ``out_of_range`` or ``fraction``."""
-    all_cells = F.concat(*(select_items(responses, instrument) for instrument in BATTERY))
-    cells = responses.select("response_id", "export_id", "lab", F.posexplode(all_cells).alias("place", "cell"))
-    cell, answer, item = F.col("cell"), coerce_numeric(F.col("cell")), _item_at(F.col("place"))
+    cell, answer, item = F.col("cell"), F.col("answer"), _item_at(F.col("place"))
     problem = first_case(
         (answer.isNull(), F.when(~is_missing(cell), "not_a_number")),
         (~answer.between(item["low"], item["high"]), "out_of_range"),
         (~is_whole(answer), "fraction"),
     )
-    found = cells.select("response_id", item["item"].alias("item"), "export_id", "lab", cell, problem.alias("problem"))
-    return found.where(F.col("problem").isNotNull()).distinct()
+    return (
+        responses.withColumn("cells", F.concat(*(select_items(responses, instrument) for instrument in BATTERY)))
+        .select("response_id", "export_id", "lab", F.posexplode_outer("cells").alias("place", "cell"))
+        .withColumn("answer", computed_once(coerce_numeric(cell)))
+        .select("response_id", item["item"].alias("item"), "export_id", "lab", cell, problem.alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .distinct()
+    )
 
 
 def item_statistics(responses: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def straight_lines(responses: DataFrame) -> DataFrame:
 
     backwards = leading_equals(F.reverse(F.slice("answers", 1, needed)))
     run_length = backwards + leading_equals(F.slice("answers", needed + 1, n_items))
-    runs = stacked.where(F.when((F.array_min(middle) == answer) & (F.array_max(middle) == answer), run_length >= needed))
+    runs = stacked.where(F.when(F.array_min(middle) == F.array_max(middle), run_length >= needed) & answer.isNotNull())
     return runs.select(
         "response_id",
         "instrument",

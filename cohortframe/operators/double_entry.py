@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.cells import null_if_missing
-from cohortframe.functions.expressions import computed_once, constant
+from cohortframe.functions.expressions import compiled_apart
+from cohortframe.functions.statistics import varies
 from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import BATTERY, ITEM_COLUMNS
-from cohortframe.operators.sheets import parse_sheets
+from cohortframe.operators.sheets import distinct_sheets, parse_sheets
 from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.scratch import materialize
 
@@ -47,51 +48,51 @@ def double_entries(responses: DataFrame) -> DataFrame:
     )
 
 
-def _all_items() -> Column:
-    return constant(list(range(len(ITEM_COLUMNS))), "array<int>")
-
-
-def _block_hashes(parent: Column, free_items: Column) -> Column:
-    """One hash per block of the ``free_items``, over the parent bucket and the sheet's answers in that block."""
-
-    def block_hash(block: Column) -> Column:
-        items = F.filter(free_items, lambda _, place: place % _N_BLOCKS == block)
-        return F.xxhash64(parent, block, F.transform(items, lambda item: F.get("answers", item)))
-
-    return F.transform(constant(list(range(_N_BLOCKS)), "array<int>"), block_hash)
+def _suspect_ids(responses: DataFrame) -> DataFrame:
+    """The sheets that share a block with another of their lab. Only four hashes per sheet leave the scan."""
+    answers = [f"coalesce(get({form.answers_column}, {i}), double('nan'))" for form in BATTERY for i in range(len(form.items))]
+    blocks = (", ".join(answers[block::_N_BLOCKS]) for block in range(_N_BLOCKS))
+    hashes = F.array(*(F.expr(f"xxhash64(lab, {number}, {block})") for number, block in enumerate(blocks)))
+    parsed = parse_sheets(responses, BATTERY, ["response_id", "lab"])
+    hashed = materialize(parsed.select(compiled_apart(F.col("response_id")).alias("response_id"), hashes.alias("hashes")))
+    placed = hashed.select("response_id", F.explode("hashes").alias("bucket"))
+    shared = placed.groupBy("bucket").agg(varies("response_id").alias("is_shared")).where("is_shared")
+    return materialize(lookup_join(placed, shared, ["bucket"], "left_semi").select("response_id").distinct())
 
 
 def _suspects(responses: DataFrame) -> DataFrame:
-    """The distinct sheets that share a block with another. Until here only hashes are shuffled, no answers.
+    """The well-filled sheets among ``_suspect_ids`` with their ``answers``, and a ``pattern`` that stands for those.
 
-    Gaps become NaN, which hashes as a value of its own and equals itself. The ``pattern`` is the block hashes.
+    Gaps become NaN, which hashes as a value of its own and equals itself.
     """
-    keep = ["response_id", "lab", null_if_missing(F.col(ID)).alias(ID)]
-    parsed = parse_sheets(responses.where(F.col("lab").isNotNull()), BATTERY, keep)
-    answers = computed_once(F.concat(*(instrument.answers_column for instrument in BATTERY)))
-    sheets = materialize(
-        parsed.select("response_id", "lab", ID, answers.alias("answers"))
-        .where(F.size(F.array_compact("answers")) >= FEWEST_ANSWERS)
-        .withColumn("answers", F.transform("answers", lambda answer: F.coalesce(answer, F.lit(float("nan")))))
-        .withColumn("pattern", _block_hashes(F.col("lab"), _all_items()))
+    with_lab = responses.where(F.col("lab").isNotNull())
+    found = stored_lookup_join(with_lab, _suspect_ids(with_lab), ["response_id"], "left_semi")
+    answers = F.concat(*(instrument.answers_column for instrument in BATTERY))
+    filled = F.transform(answers, lambda answer: F.coalesce(answer, F.lit(float("nan"))))
+    return materialize(
+        distinct_sheets(found, BATTERY, [ID])
+        .where(F.size(F.array_compact(answers)) >= FEWEST_ANSWERS)
+        .select("response_id", "lab", null_if_missing(F.col(ID)).alias(ID), filled.alias("answers"))
+        .withColumn("pattern", F.array(F.xxhash64("lab", "answers"), F.xxhash64("answers", "lab")))
     )
-    blocks = sheets.select("response_id", F.explode("pattern").alias("bucket"))
-    shared = blocks.groupBy("bucket").agg((F.min("response_id") < F.max("response_id")).alias("is_shared"))
-    ids = lookup_join(blocks, shared.where("is_shared"), ["bucket"], "left_semi").select("response_id").distinct()
-    found = stored_lookup_join(sheets, materialize(ids), ["response_id"], "left_semi")
-    return materialize(found.dropDuplicates(["response_id"]))
 
 
 def _split(patterns: DataFrame) -> DataFrame:
     """Move each pattern from its bucket to one sub-bucket per block of the items that are still ``free``."""
-    children = F.posexplode(_block_hashes(F.col("bucket"), F.col("free"))).alias("block", "bucket")
-    still_free = F.filter("free", lambda _, place: place % _N_BLOCKS != F.col("block"))
-    return patterns.select("pattern", "lab", "answers", "free", children).withColumn("free", still_free).drop("block")
+
+    def in_block(block: Column) -> Column:
+        return F.filter("free", lambda _, place: place % _N_BLOCKS == block)
+
+    block = F.col("block")
+    answers = F.transform(in_block(block), lambda item: F.get("answers", item))
+    moved = {"bucket": F.xxhash64("bucket", block, answers), "free": F.array_except("free", in_block(block))}
+    return patterns.withColumn("block", F.explode(F.lit(list(range(_N_BLOCKS))))).withColumns(moved).drop("block")
 
 
 def _buckets(patterns: DataFrame) -> DataFrame:
     """Each pattern once per final bucket. Any two similar patterns have a bucket in common."""
-    placed = materialize(_split(patterns.withColumns({"bucket": F.col("lab"), "free": _all_items()})))
+    all_items = F.sequence(F.lit(0), F.lit(len(ITEM_COLUMNS) - 1))
+    placed = materialize(_split(patterns.withColumns({"bucket": F.col("lab"), "free": all_items})))
     settled = placed.limit(0)
     for _ in range(_MOST_SPLITS):
         crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))

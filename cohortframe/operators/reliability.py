@@ -8,14 +8,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import computed_once, constant, first_case
-from cohortframe.functions.scores import row_sum
+from cohortframe.functions import scores
+from cohortframe.functions.expressions import first_case
 from cohortframe.functions.statistics import pearson
 from cohortframe.model.dictionary import ID, NUMERIC_SCORES
-from cohortframe.model.instruments import BFI, BISBAS, PANAS, RATING_SCALES, STAI_TRAIT
+from cohortframe.model.instruments import BFI, BISBAS, PANAS, RATING_SCALES, STAI_TRAIT, Instrument
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.settling import long_scores
-from cohortframe.operators.sheets import by_instrument, by_score, distinct_sheets, with_orders
+from cohortframe.operators.sheets import by_score, distinct_sheets, with_orders
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
 
@@ -29,42 +29,32 @@ _SAME_FIT = 1e-6
 _MOST_ITEMS = max(len(items) for form in RATING_SCALES for key in form.keys.values() for items in key.scores.values())
 
 
-def _all_in_range(values: str) -> Column:
-    return F.forall(values, lambda value: value.between(F.col("low"), F.col("high")))
-
-
 def keyed_ratings(responses: DataFrame, labs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct sheet and multi-item score, with its keyed ``values`` under the lab's declared order."""
+    """``by_score`` for the multi-item scores of each distinct sheet, under the order that its lab declares."""
     sheets = with_orders(distinct_sheets(responses, RATING_SCALES, keep), labs, RATING_SCALES)
-    keyed = by_score(by_instrument(sheets, RATING_SCALES, ["response_id", "lab", *keep], ordered=True), RATING_SCALES)
-    return keyed.withColumn("values", computed_once(F.col("values")))
+    return by_score(sheets, RATING_SCALES, ["response_id", "lab", *keep])
 
 
 def complete_ratings(responses: DataFrame, labs: DataFrame) -> DataFrame:
     """The ``keyed_ratings`` in which every item of the score has an answer in range."""
-    return keyed_ratings(responses, labs).where(_all_in_range("values"))
+    in_range = (F.array_min("values") >= F.col("low")) & (F.array_max("values") <= F.col("high"))
+    return keyed_ratings(responses, labs).where(F.col("total").isNotNull() & in_range)
 
 
 def cronbach_alpha(ratings: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and score, ``n_responses`` and the internal consistency ``alpha``; null if the total is constant."""
-    variances = ", ".join(f"var_samp(get(values, {place}))" for place in range(_MOST_ITEMS))
-    totalled = ratings.withColumn("total", row_sum(F.col("values")))
-    moments = totalled.groupBy(*by, "score_name").agg(
-        F.count("*").alias("n_responses"),
-        F.array_compact(F.expr(f"array({variances})")).alias("item_variances"),
-        F.var_samp("total").alias("total_variance"),
+    variances = [f"var_samp(get(values, {place}))" for place in range(_MOST_ITEMS)]
+    n_items, of_total = F.max(F.size("values")), F.var_samp("total")
+    of_items = F.expr(scores.row_sum(f"coalesce({variance}, 0)" for variance in variances))
+    alpha = F.least(n_items / (n_items - 1) * (1 - of_items / of_total), F.lit(1))
+    return ratings.groupBy(*by, "score_name").agg(
+        F.count("*").alias("n_responses"), F.when(of_total >= _LEAST_VARIANCE, alpha).alias("alpha")
     )
-    n_items = F.size("item_variances")
-    unshared = row_sum(F.col("item_variances")) / F.col("total_variance")
-    alpha = F.least(n_items / (n_items - 1) * (1 - unshared), F.lit(1))
-    is_defined = F.col("total_variance") >= _LEAST_VARIANCE
-    return moments.select(*by, "score_name", "n_responses", F.when(is_defined, alpha).alias("alpha"))
 
 
 def item_rest_correlations(ratings: DataFrame) -> DataFrame:
     """Per score, order and item, the correlation of the keyed item with the sum of the score's other items."""
-    totalled = ratings.withColumn("total", row_sum(F.col("values")))
-    items = totalled.select("score_name", "item_order", "items", "total", F.posexplode("values").alias("place", "value"))
+    items = ratings.select("*", F.posexplode_outer("values").alias("place", "value"))
     return items.groupBy("score_name", "item_order", F.get("items", "place").alias("item")).agg(
         F.count("*").alias("n_responses"), pearson("value", F.col("total") - F.col("value")).alias("correlation")
     )
@@ -72,13 +62,14 @@ def item_rest_correlations(ratings: DataFrame) -> DataFrame:
 
 def item_order_check(responses: DataFrame, labs: DataFrame) -> DataFrame:
     """Rank every supported order by the mean alpha that it gives a lab's complete sheets, and mark the declared one."""
-    stacked = by_instrument(distinct_sheets(responses, ORDER_SENSITIVE), ORDER_SENSITIVE, ["lab"])
-    orders = constant({form.name: list(form.keys) for form in ORDER_SENSITIVE}, "map<string,array<string>>")
-    complete = stacked.where(F.col("lab").isNotNull() & _all_in_range("answers"))
-    tried = by_score(complete.withColumn("item_order", F.explode(orders[F.col("instrument")])), ORDER_SENSITIVE)
+
+    def is_complete(form: Instrument, _order: str) -> Column:
+        return (scores.count_gaps(form) == 0) & ~scores.has_out_of_range(form)
+
+    sheets = distinct_sheets(responses.where(F.col("lab").isNotNull()), ORDER_SENSITIVE)
     trial = ["lab", "instrument", "item_order"]
     fits = (
-        cronbach_alpha(tried, trial)
+        cronbach_alpha(by_score(sheets, ORDER_SENSITIVE, ["lab"], is_complete), trial)
         .where(F.col("n_responses") >= FEWEST_SHEETS_TO_JUDGE_ORDER)
         .groupBy(*trial, "n_responses")
         .agg(F.when(F.count("alpha") == F.count("*"), F.avg("alpha")).alias("mean_alpha"))
@@ -87,9 +78,9 @@ def item_order_check(responses: DataFrame, labs: DataFrame) -> DataFrame:
     fit = F.col("mean_alpha")
     rank = F.when(fit.isNotNull(), 1 + F.size(F.filter("rivals", lambda rival: rival - fit > _SAME_FIT)))
     declared = first_case(*((F.col("instrument") == form.name, F.col(form.order_column)) for form in ORDER_SENSITIVE))
-    return with_orders(fits, labs, ORDER_SENSITIVE).select(
-        *trial, "n_responses", fit, rank.alias("fit_rank"), declared.eqNullSafe(F.col("item_order")).alias("is_declared")
-    )
+    is_declared = declared.eqNullSafe(F.col("item_order")).alias("is_declared")
+    judged = with_orders(fits, labs, ORDER_SENSITIVE)
+    return judged.select(*trial, "n_responses", fit, rank.alias("fit_rank"), is_declared)
 
 
 def retest_reliability(sheets: DataFrame) -> DataFrame:

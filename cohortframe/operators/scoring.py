@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions import scores
-from cohortframe.functions.expressions import first_case, let
+from cohortframe.functions.expressions import compiled_apart, first_case
 from cohortframe.model.instruments import BATTERY, EHI, Instrument
-from cohortframe.operators.sheets import by_instrument, by_score, distinct_sheets, parse_sheets, with_orders
+from cohortframe.operators.sheets import by_score, distinct_sheets, is_declared, parse_sheets, with_orders
 from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 
@@ -29,7 +29,7 @@ def sheet_status(instrument: Instrument) -> Column:
     """Whether a parsed sheet, taken alone, can be scored for the instrument, or why not."""
     return first_case(
         (scores.has_out_of_range(instrument), OUT_OF_RANGE),
-        (scores.has_supported_order(instrument), OK),
+        (compiled_apart(scores.has_supported_order(instrument)), OK),
         otherwise=UNSUPPORTED_ORDER,
     ).alias(instrument.status_column)
 
@@ -38,10 +38,10 @@ def score_columns(instrument: Instrument, order: Column, skipna: bool) -> dict[s
     """The instrument's scores by name. Without ``skipna`` a gap makes the scores that use the item null."""
     if instrument is EHI:
         # An unticked hand is left blank, so here gaps always count as 0.
-        left, right = (scores.row_sum(scores.keyed_values(EHI, side, order), skipna=True) for side in EHI.sums)
+        left, right = (scores.score_sum(EHI, side, order, skipna=True) for side in EHI.sums)
         quotient = scores.laterality_quotient(left, right)
-        return {"ehi_handedness": let(quotient, scores.handedness), "ehi_lq": quotient}
-    return {name: scores.row_sum(scores.keyed_values(instrument, name, order, skipna)) for name in instrument.scores}
+        return {"ehi_handedness": scores.handedness(quotient), "ehi_lq": quotient}
+    return {name: scores.score_sum(instrument, name, order, skipna) for name in instrument.scores}
 
 
 def score_sheets(sheets: DataFrame, instruments: Sequence[Instrument], skipna: bool = False) -> DataFrame:
@@ -117,15 +117,16 @@ def keyed_items(responses: DataFrame, labs: DataFrame) -> DataFrame:
     parsed = with_orders(distinct_sheets(responses, instruments, ["export_id"]), labs, instruments)
     alone = materialize(parsed.select("*", *map(sheet_status, instruments)))
     judged = reject_batches(alone, materialize(find_rejections(alone, instruments)), instruments)
-    sheets = judged.withColumn("rejected", F.map_keys(rejected_instruments(instruments)))
-    stacked = by_instrument(sheets, instruments, ["response_id", "rejected"], ordered=True)
-    keyed = by_score(stacked.where(~F.array_contains("rejected", F.col("instrument"))), instruments)
-    value = F.col("keyed_value")
-    filled = first_case(*((F.col("instrument") == form.name, scores.fill_gap(value, form)) for form in instruments))
-    return keyed.select("*", F.posexplode("values").alias("place", "keyed_value")).select(
+
+    def is_accepted(form: Instrument, order: str) -> Column:
+        return (F.col(form.status_column) == OK) & is_declared(form, order)
+
+    keyed = by_score(judged, instruments, ["response_id"], is_accepted)
+    filled = ((F.col("instrument") == form.name, F.expr(scores.fill_gap("keyed_value", form))) for form in instruments)
+    return keyed.select("*", F.posexplode_outer("values").alias("place", "keyed_value")).select(
         "response_id",
         F.get("items", "place").alias("item"),
         "score_name",
-        value,
-        F.coalesce(value, filled).alias("filled_value"),
+        "keyed_value",
+        F.coalesce("keyed_value", first_case(*filled)).alias("filled_value"),
     )

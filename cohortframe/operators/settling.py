@@ -7,43 +7,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.cells import coerce_numeric, is_whole, null_if_missing
-from cohortframe.functions.expressions import constant, let
+from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole, null_if_missing
+from cohortframe.functions.expressions import computed_once, constant
 from cohortframe.model.dictionary import ID, ROSTER, Field
 from cohortframe.operators.study import Study
 
 
-def valid_number(cell: Column, field: Column) -> Column:
-    """A valid cell as a double: its value or, for a code, its place among the codes. Null if it is not valid.
+def judged_cells(study: Study) -> DataFrame:
+    """``Study.cells`` with the cell as a ``number``, whether it ``is_valid`` in its column, and its ``value``.
 
-    ``field`` is the cell's dictionary entry. Working on doubles keeps the aggregation hash-based.
+    The value of a valid cell is its number or, for a code, its place among the codes. Free text has none.
     """
-
-    def if_allowed(number: Column) -> Column:
-        return F.when(number.between(field["low"], field["high"]) & (~field["is_integer"] | is_whole(number)), number)
-
-    code = F.when(F.array_contains(field["codes"], cell), F.array_position(field["codes"], cell).cast("double"))
-    return F.when(field["low"].isNotNull(), let(coerce_numeric(cell), if_allowed)).otherwise(code)
+    cell, field, number = F.col("cell"), F.col("field"), F.col("number")
+    is_allowed = number.between(field["low"], field["high"]) & (~field["is_integer"] | is_whole(number))
+    code = F.when(F.array_contains(field["codes"], cell), F.array_position(field["codes"], cell))
+    is_text = field["low"].isNull() & field["codes"].isNull()
+    return (
+        study.cells()
+        .withColumn("number", computed_once(F.when(field["low"].isNotNull(), coerce_numeric(cell))))
+        .withColumn("value", F.when(is_allowed, number).otherwise(code))
+        .withColumn("is_valid", F.col("value").isNotNull() | (is_text & ~is_missing(cell)))
+    )
 
 
 def settle(study: Study) -> DataFrame:
-    """Per id in the study's tables, each column's one distinct valid value; null if there is none or several."""
+    """Per id in the study's tables, each column's one distinct valid value; null if there is none or several.
+
+    A column is settled if its least and greatest valid value agree. Unlike a set of values, these two take fixed
+    space however many rows an id has.
+    """
 
-    def settled(in_table: Column, place: int, field: Field) -> Column:
-        is_text = not (field.codes or field.bounds)
-        value = F.when(in_table, null_if_missing(F.get("cells", place)) if is_text else F.get("numbers", place))
-        lowest = F.min(value)
-        agreed = F.when(lowest == F.max(value), lowest)
+    def settled(number: int, field: Field) -> Column:
+        own = f"if(field_no = {number}, {'value' if field.codes or field.bounds else 'text'}, NULL)"
+        agreed = F.expr(f"if(min({own}) = max({own}), min({own}), NULL)")
         if field.codes:
             agreed = F.element_at(constant(list(field.codes), "array<string>"), agreed.cast("int"))
         return (agreed.cast("bigint") if field.is_integer else agreed).alias(field.name)
 
-    name, columns = F.col("table_name"), []
-    for table in study.tables:
-        in_table = name == table.name
-        columns += (settled(in_table, place, field) for place, field in enumerate(table.fields))
-    numbers = F.zip_with("cells", study.fields_of(name), valid_number)
-    return study.rows.where(F.col(ID).isNotNull()).withColumn("numbers", numbers).groupBy(ID).agg(*columns)
+    fields = [field for table in study.tables for field in table.fields]
+    text = F.when(F.col("value").isNull(), null_if_missing(F.col("cell"))).alias("text")
+    cells = judged_cells(study).select(ID, F.col("field.number").alias("field_no"), "value", text).dropna(subset=ID)
+    return cells.groupBy(ID).agg(*(settled(number, field) for number, field in enumerate(fields)))
 
 
 def settle_participants(study: Study) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from cohortframe.errors import MissingColumnsError
 from cohortframe.functions import scores
 from cohortframe.functions.cells import coerce_numeric
-from cohortframe.functions.expressions import constant
+from cohortframe.functions.expressions import compiled_apart, constant
 from cohortframe.model.instruments import Instrument
 from cohortframe.scaling.joins import stored_lookup_join
 
+_SCORE_LABELS = {
+    "instrument": "string",
+    "item_order": "string",
+    "score_name": "string",
+    "low": "double",
+    "high": "double",
+    "items": "array<string>",
+}
+
 
 def select_items(responses: DataFrame, instrument: Instrument) -> Column:
     """The instrument's cells as an array of text, in item order.
@@ -66,21 +75,37 @@ def by_instrument(
     return stacked.select(*columns)
 
 
-def by_score(stacked: DataFrame, instruments: Sequence[Instrument]) -> DataFrame:
-    """Split rows of ``by_instrument`` by score, replacing ``answers`` with the ``score_name`` and its keyed ``values``.
+def is_declared(instrument: Instrument, order: str) -> Column:
+    """Whether a sheet that went through ``with_orders`` is in this item order."""
+    return scores.item_order(instrument) == order
+
 
-    ``items`` names the columns behind the values. Rows whose ``item_order`` is unsupported are left out.
+def by_score(
+    sheets: DataFrame,
+    instruments: Sequence[Instrument],
+    keep: Sequence[str],
+    applies: Callable[[Instrument, str], Column] = is_declared,
+) -> DataFrame:
+    """One row per parsed sheet and score, under each item order that ``applies`` to the sheet.
+
+    Besides the ``keep`` columns, a row has ``instrument``, ``item_order``, ``score_name``, ``low`` and ``high``, the
+    names of the score's ``items``, their keyed ``values``, and the ``total`` of those, null if one is a gap.
     """
-    keys, numbers = [], {}
+    labels, keyed = [], []
     for form in instruments:
         for order, key in form.keys.items():
+            condition = applies(form, order) if labels else compiled_apart(applies(form, order))
             for score, items in key.scores.items():
-                numbers.setdefault(form.name, {}).setdefault(order, []).append(len(keys))
                 names = [form.items[number - 1] for number in items]
-                keys.append({"score_name": score, "names": names, "items": scores.key_items(key, score)})
-    own_keys = constant(numbers, "map<string,map<string,array<int>>>")[F.col("instrument")][F.col("item_order")]
-    key_type = f"struct<score_name:string,names:array<string>,items:{scores.KEY_ITEMS}>"
-    key = F.get(constant(keys, f"array<{key_type}>"), "key_no")
-    values = F.transform(key["items"], lambda item: scores.keyed_value("answers", item, F.col("low"), F.col("high")))
-    scored = {"score_name": key["score_name"], "items": key["names"], "values": values}
-    return stacked.withColumn("key_no", F.explode(own_keys)).withColumns(scored).drop("key_no", "answers")
+                labels.append(dict(zip(_SCORE_LABELS, (form.name, order, score, form.low, form.high, names))))
+                values = scores.keyed_values(form.answers_column, form, key, score)
+                both = F.expr(f"struct(array({', '.join(values)}) AS values, {scores.row_sum(values)} AS total)")
+                keyed.append(F.when(condition, both))
+    label_type = ", ".join(f"{name}: {kind}" for name, kind in _SCORE_LABELS.items())
+    label = F.get(constant(labels, f"array<struct<{label_type}>>"), "place")
+    return (
+        sheets.select(*keep, F.array(*keyed).alias("keyed"))
+        .select(*keep, F.posexplode_outer("keyed").alias("place", "keyed"))
+        .where(F.col("keyed").isNotNull())
+        .select(*keep, *(label[name].alias(name) for name in _SCORE_LABELS), "keyed.values", "keyed.total")
+    )

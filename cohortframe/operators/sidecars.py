@@ -1,13 +1,14 @@
 """Conforming JSON sidecars to the template.
 
 A key's value comes from the first origin that has one: an override, the key's old name (alias), the sidecar
-itself, the template's default. A JSON null is a value. Values are tagged text (see ``functions.json_values``).
+itself, the template's default. A JSON null is a value. Each origin is kept as a map of tagged text (see
+``functions.json_values``), and a key is looked up only where a result needs it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,19 @@ from cohortframe.functions.expressions import computed_once, constant, first_cas
 from cohortframe.functions.paths import sidecar_address, sidecar_path
 from cohortframe.model.dictionary import ID
 from cohortframe.model.template import REQUIRED, Template
-from cohortframe.scaling.sizes import spread
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 MALFORMED = "malformed"
 
+# The origins of a value by precedence, and the map column that holds each.
+_LAYERS = {"override": "overrides", "alias": "aliased", "sidecar": "members"}
+_MEMBERS = "map<string,string>"
+
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
     """Add ``members``, the top-level keys and values of each ``doc``; null if it is not exactly one JSON object."""
-    return spread(sidecars).withColumn("members", computed_once(json_values.parse_object(F.col("doc"))))
+    return sidecars.withColumn("members", computed_once(json_values.parse_object(F.col("doc"))))
 
 
 def describe_sidecars(sidecars: DataFrame) -> DataFrame:
@@ -72,60 +76,61 @@ def winning_overrides(parsed: DataFrame, template: Template) -> DataFrame:
     return winners.select("path", "key_name", "winner.override_id", "winner.value")
 
 
-def _prefer(entry: Column, origin: str, value: Column) -> Column:
-    replaced = F.struct(entry["key_name"].alias("key_name"), F.lit(origin).alias("origin"), value.alias("value"))
-    return F.when(value.isNull(), entry).otherwise(replaced)
-
-
-def apply_template(members: Column, template: Template) -> Column:
-    """One (key_name, origin, value) entry per template key, in order: the sidecar's own value or the default."""
-    defaults = [
-        {"key_name": key, "origin": "default", "value": json_values.tagged_string(text)}
-        for key, text in template.defaults.items()
-    ]
-    entries = constant(defaults, "array<struct<key_name:string,origin:string,value:string>>")
-    filled = F.transform(entries, lambda entry: _prefer(entry, "sidecar", members[entry["key_name"]]))
-    return F.when(members.isNotNull(), filled)
-
-
-def alias_keys(entries: Column, members: Column, aliases: Mapping[str, str]) -> Column:
-    """Let a value under a key's old name replace the entry, even if the sidecar also has the new name."""
-
-    def aliased(entry: Column) -> Column:
-        cases = [(entry["key_name"] == key, _prefer(entry, "alias", members[old])) for key, old in aliases.items()]
-        return first_case(*cases, otherwise=entry)
+def apply_overrides(
+    parsed: DataFrame, overrides: DataFrame | None, template: Template, constants: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Add the map ``overrides``: each sidecar's winning overrides and, for other keys, the ``constants``.
 
-    return F.transform(entries, aliased) if aliases else entries
+    Overrides are reduced to one row per sidecar before they are joined, so their number never skews the join.
+    """
+    if overrides is None:
+        corrected = parsed.withColumn("overrides", constant({}, _MEMBERS))
+    else:
+        values = F.map_from_entries(F.collect_list(F.struct(json_values.tagged_column(F.col("key_name")), "value")))
+        winners = winning_overrides(parse_overrides(overrides), template)
+        corrected = parsed.join(winners.groupBy("path").agg(values.alias("overrides")), "path", "left")
+    if not constants:
+        return corrected
+    own = F.coalesce("overrides", constant({}, _MEMBERS))
+    shared = json_values.parse_object(F.lit(json.dumps(constants, allow_nan=False)))
+    return corrected.withColumn("overrides", F.map_zip_with(own, shared, lambda _, one, all_: F.coalesce(one, all_)))
 
 
-def apply_overrides(entries: Column, overrides: Column) -> Column:
-    """Let a map of values replace the entries with its keys. Keys outside the template have no effect."""
-    return F.transform(entries, lambda entry: _prefer(entry, "override", overrides[entry["key_name"]]))
+def alias_keys(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Add the map ``aliased``: under each key of ``aliases``, the value that the sidecar has under its old name."""
+    values = F.array(*(F.col("members")[json_values.tagged_string(old)] for old in aliases.values()))
+    aliased = F.map_from_arrays(tagged_keys(aliases), values.cast("array<string>"))
+    return parsed.withColumn("aliased", F.map_filter(aliased, lambda _, value: value.isNotNull()))
 
 
-def required_entries() -> Column:
-    """The ``entries`` whose value is still the REQUIRED mark."""
-    return F.filter("entries", lambda entry: entry["value"] == json_values.tagged_string(REQUIRED))
+def tagged_keys(keys: Iterable[str]) -> Column:
+    """An array of keys as the maps hold them."""
+    return constant([json_values.tagged_string(key) for key in keys], "array<string>")
 
 
-def required_keys() -> Column:
-    """The keys of ``required_entries``, sorted and joined by commas."""
-    return F.array_join(F.sort_array(required_entries()["key_name"]), ",").alias("required_keys")
+def resulting_value(key: Column, template: Template) -> Column:
+    """A conformed sidecar's value for a tagged template key."""
+    defaults = dict(map(json_values.tagged_string, entry) for entry in template.defaults.items())
+    return F.coalesce(*(F.col(layer)[key] for layer in _LAYERS.values()), constant(defaults, _MEMBERS)[key])
 
 
-def conform(parsed: DataFrame, template: Template, constants: Mapping[str, object] | None = None) -> DataFrame:
-    """Add the resulting ``entries`` and the ``outcome`` to sidecars with ``members`` and a map of ``overrides``.
+def apply_template(corrected: DataFrame, template: Template) -> DataFrame:
+    """Judge sidecars that have ``members`` and ``overrides``: add the ``outcome`` and the keys still ``required``.
 
-    ``constants`` are values for all sidecars. They count as overrides, below those for a single sidecar.
+    Unless a sidecar or an override itself says REQUIRED, only the keys with that default have to be looked at.
     """
-    members = F.col("members")
-    entries = alias_keys(apply_template(members, template), members, template.aliases)
-    if constants:
-        parsed = parsed.withColumn("constants", computed_once(json_values.parse_object(F.lit(json.dumps(constants)))))
-        entries = apply_overrides(entries, F.col("constants"))
-    outcome = first_case((members.isNull(), MALFORMED), (F.size(required_entries()) > 0, REJECTED), otherwise=ACCEPTED)
-    resolved = parsed.withColumn("entries", computed_once(apply_overrides(entries, F.col("overrides"))))
-    return resolved.withColumn("outcome", outcome).drop("constants", "overrides")
+    mark = json_values.tagged_string(REQUIRED)
+    has_own_mark = F.array_contains(F.map_values("members"), mark) | F.array_contains(F.map_values("overrides"), mark)
+    by_default = [key for key, text in template.defaults.items() if text == REQUIRED]
+    suspects = F.when(has_own_mark, tagged_keys(sorted(template.keys))).otherwise(tagged_keys(sorted(by_default)))
+    required = F.filter("required", lambda key: resulting_value(key, template) == mark)
+    outcome = first_case((F.col("members").isNull(), MALFORMED), (F.size("required") > 0, REJECTED), otherwise=ACCEPTED)
+    return (
+        alias_keys(corrected, {key: old for key, old in template.aliases.items() if key in template.defaults})
+        .withColumn("required", computed_once(F.when(F.col("members").isNotNull(), suspects)))
+        .withColumn("required", required)
+        .withColumn("outcome", outcome)
+    )
 
 
 def harmonize_sidecars(
@@ -134,14 +139,8 @@ def harmonize_sidecars(
     overrides: DataFrame | None = None,
     constants: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Parse and ``conform`` all sidecars. Overrides are reduced to one row per sidecar before they are joined."""
-    if overrides is None:
-        corrected = parse_sidecars(sidecars).withColumn("overrides", F.lit(None).cast("map<string,string>"))
-    else:
-        values = F.map_from_entries(F.collect_list(F.struct("key_name", "value"))).alias("overrides")
-        per_sidecar = winning_overrides(parse_overrides(overrides), template).groupBy("path").agg(values)
-        corrected = parse_sidecars(sidecars).join(per_sidecar, "path", "left")
-    return conform(corrected, template, constants)
+    """Parse, correct and judge all sidecars. The functions below read the result, the *conformed* sidecars."""
+    return apply_template(apply_overrides(parse_sidecars(sidecars), overrides, template, constants), template)
 
 
 def accepted(conformed: DataFrame) -> DataFrame:
@@ -149,18 +148,51 @@ def accepted(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("outcome") == ACCEPTED)
 
 
+def key_list(keys: Column | str) -> Column:
+    """Tagged keys, joined by commas."""
+    return F.array_join(F.transform(keys, json_values.string_value), ",")
+
+
 def not_accepted(conformed: DataFrame) -> DataFrame:
     """The malformed and the rejected sidecars, the latter with the keys that they lack."""
-    return conformed.where(F.col("outcome") != ACCEPTED).select("path", "lab", "outcome", required_keys())
+    refused = conformed.where(F.col("outcome") != ACCEPTED)
+    return refused.select("path", "lab", "outcome", key_list("required").alias("required_keys"))
 
 
-def typed_entries(conformed: DataFrame) -> DataFrame:
+def origin_of(key: Column) -> Column:
+    """Where a conformed sidecar's value for a tagged template key comes from."""
+    return first_case(*((F.col(layer)[key].isNotNull(), name) for name, layer in _LAYERS.items()), otherwise="default")
+
+
+def count_overridden(template: Template) -> Column:
+    """How many of a conformed sidecar's values come from overrides; null if it is malformed."""
+    overridden = F.array_intersect(tagged_keys(template.keys), _keys_of("overrides"))
+    return F.when(F.col("members").isNotNull(), F.size(overridden))
+
+
+def count_defaulted(template: Template) -> Column:
+    """How many of a conformed sidecar's values are the template's defaults; null if it is malformed."""
+    return F.array_size(F.array_except(tagged_keys(template.keys), F.concat(F.map_keys("members"), replaced_keys())))
+
+
+def replaced_keys() -> Column:
+    """The tagged keys for which an override or an alias takes precedence over the sidecar's own value."""
+    return F.array_union(_keys_of("overrides"), _keys_of("aliased"))
+
+
+def _keys_of(layer: str) -> Column:
+    return F.coalesce(F.map_keys(layer), tagged_keys([]))
+
+
+def typed_entries(conformed: DataFrame, template: Template) -> DataFrame:
     """One row per sidecar and template key, with the value's origin, its JSON type and its typed forms."""
-    value, kind = F.col("value"), F.col("json_type")
-    entries = conformed.select("path", F.inline("entries")).withColumn("json_type", json_values.json_type(value))
-    return entries.select(
+    key, value, kind = F.col("key"), F.col("value"), F.col("json_type")
+    entries = conformed.withColumn("key", F.explode(tagged_keys(template.keys))).withColumns(
+        {"origin": origin_of(key), "value": resulting_value(key, template)}
+    )
+    return entries.withColumn("json_type", json_values.json_type(value)).select(
         "path",
-        "key_name",
+        json_values.string_value(key).alias("key_name"),
         "origin",
         kind,
         F.when(kind == "boolean", value).otherwise(json_values.string_value(value)).alias("text_value"),
@@ -170,23 +202,31 @@ def typed_entries(conformed: DataFrame) -> DataFrame:
 
 
 def conformed_json(template: Template) -> Column:
-    """The ``entries`` as the text of one JSON object, keys in template order."""
+    """A conformed sidecar as the text of one JSON object, keys in template order."""
     labels = constant([f"{json.dumps(key)}:" for key in template.keys], "array<string>")
-    members = F.zip_with(labels, "entries", lambda label, entry: F.concat(label, json_values.json_text(entry["value"])))
+    values = F.transform(tagged_keys(template.keys), lambda key: resulting_value(key, template))
+    members = F.zip_with(labels, values, lambda label, value: F.concat(label, json_values.json_text(value)))
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def check_required(conformed: DataFrame) -> DataFrame:
     """Each value that is still REQUIRED, with the sidecar's lab and where the mark came from."""
-    return conformed.select("path", "lab", F.inline(required_entries())).select("path", "key_name", "lab", "origin")
+    key = F.col("key")
+    lacking = conformed.withColumn("key", F.explode_outer("required")).where(key.isNotNull())
+    return lacking.select("path", json_values.string_value(key).alias("key_name"), "lab", origin_of(key).alias("origin"))
 
 
-def unknown_members(template: Template) -> Column:
-    """The ``members`` whose keys are not in the template. An old key name is one, although its value lives on."""
-    return F.map_filter("members", lambda key, _: ~key.isin(template.keys))
+def unknown_keys(template: Template) -> Column:
+    """The tagged keys in ``members`` that the template lacks. An old key name is one, although its value lives on."""
+    known = [json_values.tagged_string(key) for key in template.keys]
+    return F.filter(F.map_keys("members"), lambda key: ~key.isin(known))
 
 
 def ignored_keys(parsed: DataFrame, template: Template) -> DataFrame:
     """Each key that conforming drops, with the JSON type of its value."""
-    dropped = parsed.select("path", F.explode(unknown_members(template)).alias("key_name", "value"))
-    return dropped.select("path", "key_name", json_values.json_type(F.col("value")).alias("json_type"))
+    key = F.col("key")
+    return parsed.withColumn("key", F.explode(unknown_keys(template))).select(
+        "path",
+        json_values.string_value(key).alias("key_name"),
+        json_values.json_type(F.col("members")[key]).alias("json_type"),
+    )

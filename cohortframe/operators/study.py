@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from cohortframe.functions.tsv import join_cells
 from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, STUDY_TABLES, Table
 from cohortframe.scaling.scratch import materialize
 
-_FIELD = "struct<name:string,low:double,high:double,is_integer:boolean,codes:array<string>>"
+_FIELD = "struct<number:int,name:string,low:double,high:double,is_integer:boolean,codes:array<string>>"
 
 
 def table_named(name: str) -> Table:
@@ -58,6 +61,11 @@ class Study:
         parts = (cls.from_wide(frame, [table_named(name).with_header(frame.columns)]) for name, frame in frames.items())
         return reduce(cls.union, parts)
 
+    @property
+    def width(self) -> int:
+        """The most cells that a row can have."""
+        return max(len(table.fields) for table in self.tables)
+
     def union(self, other: Study) -> Study:
         """The tables of both studies."""
         return Study(self.tables + other.tables, self.rows.unionByName(other.rows))
@@ -84,10 +92,12 @@ class Study:
         return replace(self, rows=rows)
 
     def fields_of(self, table_name: Column) -> Column:
-        """The dictionary's entries for a table's cells: name, low, high, is_integer and codes."""
+        """The dictionary's entries for a table's cells. ``number`` counts the fields of all tables in turn."""
+        numbers = count()
         entries = {
             table.name: [
-                {"name": field.name, "is_integer": field.is_integer, "codes": list(field.codes) or None}
+                {"number": next(numbers), "name": field.name, "is_integer": field.is_integer}
+                | {"codes": list(field.codes) or None}
                 | dict(zip(("low", "high"), field.bounds or ()))
                 for field in table.fields
             ]
@@ -96,18 +106,17 @@ class Study:
         return constant(entries, f"map<string,array<{_FIELD}>>")[table_name]
 
     def cells(self) -> DataFrame:
-        """One row per cell: ``table_name``, ``participant_id``, its dictionary entry ``field`` and the ``cell``."""
-        cells = self.rows.select("table_name", ID, F.posexplode("cells").alias("place", "cell"))
-        field = F.get(self.fields_of(F.col("table_name")), "place")
-        return cells.select("table_name", ID, field.alias("field"), "cell")
+        """The rows cell by cell, each ``cell`` with its dictionary entry ``field``."""
+        rows = self.rows.withColumn("fields", self.fields_of(F.col("table_name")))
+        cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell"))
+        return cells.withColumn("field", F.get("fields", "place")).drop("cells", "fields", "place")
 
     def tidied(self) -> Study:
         """Cells as they are stored: null if missing, and whole numbers in integer columns without decimals."""
-
-        def tidy(cell: Column, field: Column) -> Column:
-            return F.coalesce(F.when(field["is_integer"], whole_number(cell).cast("string")), null_if_missing(cell))
-
-        cells = F.zip_with("cells", self.fields_of(F.col("table_name")), tidy)
+        tidy = [null_if_missing(F.get("cells", place)) for place in range(self.width)]
+        for place, is_integer in self._integer_places().items():
+            tidy[place] = F.coalesce(F.when(is_integer, whole_number(F.get("cells", place)).cast("string")), tidy[place])
+        cells = F.slice(F.array(*tidy).cast("array<string>"), 1, F.size("cells"))
         return self.with_rows(self.rows.withColumn("cells", cells))
 
     def lines(self) -> DataFrame:
@@ -117,10 +126,18 @@ class Study:
 
     def is_typed(self) -> Column:
         """Whether each of a row's integer columns is missing or whole."""
-        misfits = F.zip_with(
-            "cells", self.fields_of(F.col("table_name")), lambda cell, field: field["is_integer"] & is_not_whole(cell)
-        )
-        return ~F.array_contains(misfits, True)
+        places = self._integer_places().items()
+        fits = (~(is_integer & is_not_whole(F.get("cells", place))) for place, is_integer in places)
+        return reduce(operator.and_, fits, F.lit(True))
+
+    def _integer_places(self) -> dict[int, Column]:
+        """Each place among the cells at which some table has an integer column, and whether a row's table has."""
+        names = defaultdict(list)
+        for table in self.tables:
+            for place, field in enumerate(table.fields):
+                if field.is_integer:
+                    names[place].append(table.name)
+        return {place: F.col("table_name").isin(tables) for place, tables in names.items()}
 
     def not_whole_cells(self) -> DataFrame:
         """The cells of integer columns that are neither missing nor whole."""

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole
-from cohortframe.functions.expressions import first_case, let
+from cohortframe.functions.cells import is_missing
+from cohortframe.functions.expressions import first_case
 from cohortframe.functions.paths import sidecar_of
 from cohortframe.functions.statistics import varies
 from cohortframe.model.dictionary import ID, INTEGER_SCORES, ROSTER, Table
 from cohortframe.operators.layout import is_signal_file, subject_entries
 from cohortframe.operators.roster import ADD, DROP, missing_recordings, unlisted_subjects
+from cohortframe.operators.settling import judged_cells
 from cohortframe.operators.study import Study
 from cohortframe.scaling.joins import lookup_join, tiled_join
 from cohortframe.scaling.scratch import materialize
@@ -49,11 +50,10 @@ def misspelled_ids(mismatches: DataFrame) -> DataFrame:
 def duplicate_participants(study: Study) -> DataFrame:
     """Per table and repeated id: its rows, how many of them differ, and the columns in which they conflict."""
     versions = study.tidied().rows.where(F.col(ID).isNotNull()).groupBy("table_name", ID, "cells").count()
-    width = max(len(table.fields) for table in study.tables)
     repeated = versions.groupBy("table_name", ID).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct"),
-        F.array(*(varies(F.get("cells", place)) for place in range(width))).alias("conflicts"),
+        F.array(*(varies(F.get("cells", place)) for place in range(study.width))).alias("conflicts"),
     )
     names = F.zip_with(
         study.fields_of(F.col("table_name")), "conflicts", lambda field, conflict: F.when(conflict, field["name"])
@@ -94,20 +94,14 @@ def phenotype_coverage(study: Study) -> DataFrame:
 
 def dictionary_violations(study: Study) -> DataFrame:
     """Each distinct cell text that is neither missing nor allowed in its column, with the problem and its extent."""
-    cell, field = F.col("cell"), F.col("field")
-
-    def number_problem(number: Column) -> Column:
-        return first_case(
-            (number.isNull(), "not_a_number"),
-            (~number.between(field["low"], field["high"]), "out_of_range"),
-            (field["is_integer"] & ~is_whole(number), "not_whole"),
-        )
-
+    cell, field, number = F.col("cell"), F.col("field"), F.col("number")
     problem = first_case(
-        (field["low"].isNotNull(), let(coerce_numeric(cell), number_problem)),
-        (~F.array_contains(field["codes"], cell), "unknown_code"),
+        (field["codes"].isNotNull(), "unknown_code"),
+        (number.isNull(), "not_a_number"),
+        (~number.between(field["low"], field["high"]), "out_of_range"),
+        otherwise="not_whole",
     )
-    violations = study.cells().where(~is_missing(cell) & problem.isNotNull()).withColumn("problem", problem)
+    violations = judged_cells(study).where(~F.col("is_valid") & ~is_missing(cell)).withColumn("problem", problem)
     return violations.groupBy("table_name", field["name"].alias("column_name"), "cell", "problem").agg(
         F.count("*").alias("n_rows"), F.min(ID).alias("first_participant_id")
     )

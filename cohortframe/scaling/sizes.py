@@ -17,7 +17,6 @@ MEGABYTE = 1 << 20
 
 # Input in more files than this counts as large without asking for the size of each.
 _MOST_FILES_TO_MEASURE = 256
-_SPREAD_BYTES_PER_CORE = 2 * MEGABYTE
 
 
 def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
@@ -27,13 +26,6 @@ def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
     return 0 < len(files) <= _MOST_FILES_TO_MEASURE and all(total <= limit_bytes for total in accumulate(sizes))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a table that is too small to split among all cores before costly parsing. Larger ones stay as read."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = not rows.isStreaming and stored_within(rows, cores * _SPREAD_BYTES_PER_CORE)
-    return rows.repartition(cores) if is_small else rows
-
-
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table of settings. One that is larger than such a table can be is refused, never cut."""
     collected = rows.take(limit + 1)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
@@ -15,6 +18,12 @@ MOST_TEMPLATE_KEYS = 500
 # Input per micro-batch and core. It also bounds the rows that one hot key can bring to a stateful task.
 BATCH_BYTES_PER_CORE = 64 * MEGABYTE
 
+# The tables that cost far more to parse than to read, and what decides whether they are shared out first.
+_TEXT_TO_PARSE = ("responses", "participants", "phenotypes", "tsv_files", "sidecars", "sidecar_overrides")
+_MOST_FOOTERS_TO_READ = 16
+_SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
+_NEGLIGIBLE_BYTES = MEGABYTE // 2
+
 
 def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -48,7 +57,22 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, so that an absent one is an error, not all null."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return _spread(table) if name in _TEXT_TO_PARSE else table
+
+
+def _spread(table: DataFrame) -> DataFrame:
+    """Share a table among all cores if its files can keep at most half of them busy. Larger ones stay as read."""
+    spark = table.sparkSession
+    cores, uris = spark.sparkContext.defaultParallelism, table.inputFiles()
+    if len(uris) > min(cores // 2, _MOST_FOOTERS_TO_READ):
+        return table
+    n_splits = n_bytes = 0
+    for file in (Location.of(spark, unquote(uri)) for uri in uris):
+        with file.open() as source:
+            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
+            n_bytes += source.size()
+    return table.repartition(cores) if n_splits <= cores // 2 and n_bytes > _NEGLIGIBLE_BYTES else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

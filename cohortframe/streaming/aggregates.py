@@ -111,7 +111,7 @@ def sidecars_with_overrides(delivered: DataFrame, overrides: DataFrame, template
     paths = events.groupBy("path").agg(
         F.count("uploaded_at").alias("n_uploads"),
         F.max_by("doc", "uploaded_at").alias("doc"),
-        F.map_from_arrays(constant(template.keys, "array<string>"), winners["value"]).alias("overrides"),
+        F.map_from_arrays(sidecars.tagged_keys(template.keys), winners["value"]).alias("overrides"),
     )
     return paths.where(F.col("n_uploads") > 0).select(
         "path", "doc", F.map_filter("overrides", lambda _, value: value.isNotNull()).alias("overrides")

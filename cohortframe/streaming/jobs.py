@@ -98,15 +98,12 @@ def stream_sidecar_updates(spark: SparkSession, data_dir: str, output_dir: str |
     folder, template = StreamFolder(spark, "stream_sidecar_updates", output_dir), read_template(spark, data_dir)
     delivered, overrides = (stream_table(spark, data_dir, name) for name in ("sidecars", "sidecar_overrides"))
     changed = aggregates.sidecars_with_overrides(delivered, overrides, template)
-    n_overridden, n_defaulted = (
-        F.array_size(F.filter("entries", lambda entry: entry["origin"] == origin)) for origin in ("override", "default")
-    )
-    conformed = sidecars.conform(sidecars.parse_sidecars(changed), template).select(
+    conformed = sidecars.apply_template(sidecars.parse_sidecars(changed), template).select(
         "path",
         "outcome",
-        n_overridden.alias("n_overridden"),
-        n_defaulted.alias("n_defaulted"),
-        sidecars.required_keys(),
+        sidecars.count_overridden(template).alias("n_overridden"),
+        sidecars.count_defaulted(template).alias("n_defaulted"),
+        sidecars.key_list("required").alias("required_keys"),
         F.when(F.col("outcome") == sidecars.ACCEPTED, sidecars.conformed_json(template)).alias("conformed_json"),
     )
     return folder.maintain("sidecars", conformed, ["path"]).drop("conformed_json")
