@@ -36,12 +36,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _, source, *options = inspect.signature(job).parameters.values()
         _add_option(command, source, is_required=all(option.name != "dataset_root" for option in options))
         for option in options:
             _add_option(command, option, is_required=False)
-        command.add_argument("--result", help="new Parquet folder for the returned table; without it, a few rows are shown")
+        command.add_argument("--result", help="new Parquet folder for the returned table, which is otherwise shown")
     return parser
 
 

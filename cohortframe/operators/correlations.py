@@ -56,7 +56,8 @@ def _centred_margins(joint: DataFrame) -> DataFrame:
     """Per pair, side and value: its distance from the side's mean, and that of its mid-rank from the mean rank."""
     count, value, margin = F.col("count"), F.col("value"), ["pair", "side"]
     values = joint.unpivot(["pair", "count"], ["a", "b"], "side", "value")
-    counted = values.groupBy(*margin, value).agg(F.sum(count).alias("count"), F.floor(value / _BAND_WIDTH).alias("band"))
+    band = F.floor(value / _BAND_WIDTH).alias("band")
+    counted = values.groupBy(*margin, value).agg(F.sum(count).alias("count"), band)
     whole = Window.partitionBy(*margin)
     n_people = F.sum("size").over(whole)
     bands = (

@@ -50,11 +50,12 @@ def double_entries(responses: DataFrame) -> DataFrame:
 
 def _suspect_ids(responses: DataFrame) -> DataFrame:
     """The sheets that share a block with another of their lab. Only four hashes per sheet leave the scan."""
-    answers = [f"coalesce(get({form.answers_column}, {i}), double('nan'))" for form in BATTERY for i in range(len(form.items))]
+    cells = (f"get({form.answers_column}, {place})" for form in BATTERY for place in range(len(form.items)))
+    answers = [f"coalesce({cell}, double('nan'))" for cell in cells]
     blocks = (", ".join(answers[block::_N_BLOCKS]) for block in range(_N_BLOCKS))
     hashes = F.array(*(F.expr(f"xxhash64(lab, {number}, {block})") for number, block in enumerate(blocks)))
     parsed = parse_sheets(responses, BATTERY, ["response_id", "lab"])
-    hashed = materialize(parsed.select(compiled_apart(F.col("response_id")).alias("response_id"), hashes.alias("hashes")))
+    hashed = materialize(parsed.select(compiled_apart(F.col("response_id")), hashes).toDF("response_id", "hashes"))
     placed = hashed.select("response_id", F.explode("hashes").alias("bucket"))
     shared = placed.groupBy("bucket").agg(varies("response_id").alias("is_shared")).where("is_shared")
     return materialize(lookup_join(placed, shared, ["bucket"], "left_semi").select("response_id").distinct())

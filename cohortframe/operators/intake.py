@@ -15,6 +15,7 @@ from cohortframe.model.instruments import BATTERY, EHI, Instrument
 from cohortframe.operators import scoring
 from cohortframe.operators.deliveries import cells_at, data_rows, places_of, readable_files, table_rows
 from cohortframe.operators.sheets import with_orders
+from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 
 QUESTIONNAIRE_FILE = "sourcedata/questionnaires.tsv"
@@ -139,27 +140,25 @@ def score_files(parsed: DataFrame, labs: DataFrame) -> tuple[DataFrame, DataFram
     Returns one row per data row and numeric score, and the instruments skipped in each file with the reason.
     """
     rows = data_rows(parsed, "lab", *(places_of(_file_items(form)).alias(form.name) for form in BATTERY))
-    sheets = rows.select(
-        "file_id",
-        "row_no",
-        "lab",
-        ID,
-        *(F.when(F.array_contains(form.name, -1), "lacks_columns").alias(f"{form.name}_header") for form in BATTERY),
-        *(F.transform(cells_at(form.name), coerce_numeric).alias(form.answers_column) for form in BATTERY),
-    )
-    statuses = {form.status_column: F.coalesce(f"{form.name}_header", form.status_column) for form in BATTERY}
-    alone = materialize(scoring.score_sheets(with_orders(sheets, labs, BATTERY), BATTERY).withColumns(statuses))
-    skipped = materialize(scoring.find_rejections(alone, BATTERY, "file_id"))
+    answers = (F.transform(cells_at(form.name), coerce_numeric).alias(form.answers_column) for form in BATTERY)
+    sheets = with_orders(rows.select("file_id", "row_no", "lab", ID, *answers), labs, BATTERY)
+    alone = materialize(scoring.score_sheets(sheets, BATTERY))
+    incomplete = check_item_columns(parsed).where(F.col("status") != "complete")
+    lacking = incomplete.select("file_id", "instrument", F.lit("lacks_columns").alias("reason"))
+    reasons = lacking.unionByName(scoring.find_rejections(alone, BATTERY, "file_id"), allowMissingColumns=True)
+    # Where several reasons apply, the first in the alphabet is also the one to put right first.
+    skipped = materialize(reasons.groupBy("file_id", "instrument").agg(F.min("reason").alias("reason")))
 
     def entry(instrument: Instrument, score: str) -> Column:
         return F.struct(
-            F.col(instrument.status_column).alias("status"),
+            F.lit(instrument.name).alias("instrument"),
             F.lit(score).alias("score_name"),
             F.col(score).alias("score"),
             (F.col("ehi_handedness") if instrument is EHI else F.lit(None)).alias("handedness"),
         )
 
     entries = F.array(*(entry(form, score) for form in BATTERY for score in form.scores if score in NUMERIC_SCORES))
-    judged = scoring.reject_batches(alone, skipped, BATTERY, "file_id")
-    scored = judged.select("file_id", "row_no", ID, F.inline(entries)).where(F.col("status") == scoring.OK)
+    per_file = skipped.groupBy("file_id").agg(F.collect_list("instrument").alias("skipped"))
+    values = stored_lookup_join(alone, per_file, ["file_id"]).select("*", F.inline(entries))
+    scored = values.where(F.col("skipped").isNull() | ~F.array_contains("skipped", F.col("instrument")))
     return scored.select("file_id", "row_no", "score_name", ID, "score", "handedness"), skipped

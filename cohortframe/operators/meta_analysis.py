@@ -23,8 +23,8 @@ def sex_differences(participants: DataFrame) -> DataFrame:
     is_estimable = (F.count(women) >= 2) & (F.count(men) >= 2) & (varies(women) | varies(men))
     error_f, error_m = (F.try_divide(F.var_samp(group), F.count(group)) for group in (women, men))
     labs = lab_scores(participants, "sex").groupBy("score_name", "lab")
-    effects = labs.agg((F.avg(women) - F.avg(men)).alias("effect"), F.when(is_estimable, error_f + error_m).alias("variance"))
-    return effects.where(F.col("variance") > 0)
+    variance = F.when(is_estimable, error_f + error_m).alias("variance")
+    return labs.agg((F.avg(women) - F.avg(men)).alias("effect"), variance).where(F.col("variance") > 0)
 
 
 def pool_effects(effects: DataFrame) -> DataFrame:

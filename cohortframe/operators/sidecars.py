@@ -213,7 +213,8 @@ def check_required(conformed: DataFrame) -> DataFrame:
     """Each value that is still REQUIRED, with the sidecar's lab and where the mark came from."""
     key = F.col("key")
     lacking = conformed.withColumn("key", F.explode_outer("required")).where(key.isNotNull())
-    return lacking.select("path", json_values.string_value(key).alias("key_name"), "lab", origin_of(key).alias("origin"))
+    key_name = json_values.string_value(key).alias("key_name")
+    return lacking.select("path", key_name, "lab", origin_of(key).alias("origin"))
 
 
 def unknown_keys(template: Template) -> Column:

@@ -26,13 +26,11 @@ def check_against_standard(manifest: DataFrame) -> DataFrame:
     The verdict is ``legal`` or the first thing wrong, reading the path from left to right.
     """
     path = F.col("path")
-    pattern = rf"(?s)\A{_FOLDERS}{_NAME}(?:/(.).*)?\z"
-    groups = "/".join(f"${number}" for number in range(1, len(_PARTS) + 1))
-    # One match yields all parts. A path that does not match stays as it is, with its leading slash.
-    joined = F.regexp_replace(path, pattern, f"parts/{groups}")
-    files = filter_manifest(manifest).select(path, F.split(joined, "/", len(_PARTS) + 1).alias("parts"))
-    parts = F.when(F.get("parts", 0) == "parts", F.col("parts"))
-    named = files.select(path, *(F.get(parts, place).alias(name) for place, name in enumerate(_PARTS, start=1)))
+    # One match yields all parts, joined by slashes. They are all empty for a path of any other form.
+    pattern = rf"(?s)\A(?:{_FOLDERS}{_NAME}(?:/(.).*)?\z|.*)"
+    joined = F.regexp_replace(path, pattern, "/".join(f"${number + 1}" for number in range(len(_PARTS))))
+    files = filter_manifest(manifest).select(path, F.split(joined, "/", len(_PARTS)).alias("parts"))
+    named = files.select(path, *(F.get("parts", place).alias(name) for place, name in enumerate(_PARTS)))
     keys = F.regexp_extract_all("entities", F.lit("([a-z]+)-[^_]+_"))
     judged = named.withColumns({"keys": keys, "rules": _rules_for_suffix()}).withColumn("verdict", _verdict())
     is_named = ~matches(path, standard.FREE_PATHS)
@@ -61,7 +59,8 @@ def _verdict() -> Column:
     path, entities, extension = F.col("path"), F.col("entities"), F.col("extension")
     folder_labels = F.concat(*(F.regexp_replace(name, "(.+)", "$1_") for name in ("subject", "session")))
     name_labels = F.regexp_extract(entities, "^(?:sub-[^_]+_)?(?:ses-[^_]+_)?", 0)
-    is_folder_format = (F.col("datatype") != "") & extension.isin(*standard.FOLDER_EXTENSIONS)
+    is_unparsed = F.col("suffix") == ""
+    is_folder_format = (F.col("datatype") != "") & (entities != "") & extension.isin(*standard.FOLDER_EXTENSIONS)
 
     def within(some: Column | str, others: Column | str) -> Column:
         return F.forall(some, lambda key: F.array_contains(others, key))
@@ -70,8 +69,8 @@ def _verdict() -> Column:
     allowing = F.filter(fitting, lambda rule: within("keys", rule["allowed"]))
     return first_case(
         (matches(path, standard.FREE_PATHS), LEGAL),
-        (entities.isNull(), F.when(matches(path, f"{_FOLDERS}[^/]+"), "malformed_name").otherwise("unknown_folder")),
-        ((F.col("inside") != "") & ~is_folder_format, "unknown_folder"),
+        (is_unparsed & matches(path, f"{_FOLDERS}[^/]+"), "malformed_name"),
+        (is_unparsed | ((F.col("inside") != "") & ~is_folder_format), "unknown_folder"),
         (F.exists("keys", lambda key: ~key.isin(*standard.ENTITIES)), "unknown_entity"),
         (~matches(entities, f"(?:{_ANY_ENTITY})*+"), "bad_label"),
         (~matches(entities, _ORDERED_ENTITIES), "entities_out_of_order"),

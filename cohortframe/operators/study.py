@@ -115,7 +115,8 @@ class Study:
         """Cells as they are stored: null if missing, and whole numbers in integer columns without decimals."""
         tidy = [null_if_missing(F.get("cells", place)) for place in range(self.width)]
         for place, is_integer in self._integer_places().items():
-            tidy[place] = F.coalesce(F.when(is_integer, whole_number(F.get("cells", place)).cast("string")), tidy[place])
+            plain = F.when(is_integer, whole_number(F.get("cells", place)).cast("string"))
+            tidy[place] = F.coalesce(plain, tidy[place])
         cells = F.slice(F.array(*tidy).cast("array<string>"), 1, F.size("cells"))
         return self.with_rows(self.rows.withColumn("cells", cells))
 

@@ -9,7 +9,8 @@ delivered AS (
     FROM winners JOIN study_columns USING (file_name)
     LEFT JOIN named_cells USING (file_id, row_no, participant_id, header) GROUP BY participant_id, file_id),
 roster AS (FROM study_lines WHERE table_name = 'participants')
-SELECT participant_id, line, 'kept' AS outcome, NULL::BIGINT AS file_id FROM roster ANTI JOIN winners USING (participant_id)
+SELECT participant_id, line, 'kept' AS outcome, NULL::BIGINT AS file_id FROM roster
+ANTI JOIN winners USING (participant_id)
 UNION ALL
 SELECT participant_id,
        array_to_string([coalesce(if(regexp_matches(c, '["\t\r\n]'), '"' || replace(c, '"', '""') || '"', c), 'n/a')

@@ -16,7 +16,8 @@ alphas AS (
            if(max(of_total) >= 1e-9, count(*) / (count(*) - 1) * (1 - sum(of_item) / max(of_total)), NULL) AS alpha
     FROM items GROUP BY ALL),
 fits AS (
-    SELECT lab, instrument, item_order, declared, n_responses, if(count(alpha) = count(*), avg(alpha), NULL) AS mean_alpha
+    SELECT lab, instrument, item_order, declared, n_responses,
+           if(count(alpha) = count(*), avg(alpha), NULL) AS mean_alpha
     FROM alphas GROUP BY ALL)
 SELECT * EXCLUDE declared,
        if(mean_alpha IS NULL, NULL, 1 + (SELECT count(*) FROM fits rival WHERE rival.lab = fits.lab

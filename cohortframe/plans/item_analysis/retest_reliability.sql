@@ -7,5 +7,6 @@ WITH dated AS (
 retests AS (
     FROM dated WHERE submitted_at >= tested_at + INTERVAL 168 HOUR
     QUALIFY row_number() OVER (PARTITION BY person, score_name ORDER BY submitted_at, response_id) = 1)
-SELECT score_name, count(*) AS n_pairs, avg(score - test) AS mean_change, nullif(corr(test, score), 'NaN') AS correlation
+SELECT score_name, count(*) AS n_pairs, avg(score - test) AS mean_change,
+       nullif(corr(test, score), 'NaN') AS correlation
 FROM retests GROUP BY ALL

@@ -2,7 +2,8 @@
 -- uses: study_columns, missing_marks
 WITH existing AS (
     FROM (SELECT row_number() OVER () AS row_key, *
-          FROM (SELECT 'participants' AS table_name, * FROM participants UNION ALL BY NAME FROM phenotypes))
+          FROM (SELECT 'participants' AS table_name, * FROM participants
+                UNION ALL BY NAME FROM phenotypes WHERE table_name <> 'participants'))
     UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (row_key, table_name, participant_id))))),
 requested AS (
     SELECT change_id, requested_at, participant_id, table_name, column_name,
@@ -18,5 +19,6 @@ SELECT * REPLACE (if(participant_id IN (FROM missing_marks), NULL, participant_i
             WHEN low IS NULL THEN NULL WHEN number IS NULL THEN 'not_a_number'
             WHEN number NOT BETWEEN low AND high THEN 'out_of_range'
             WHEN is_integer AND NOT is_whole THEN 'not_whole' END AS problem
-FROM (SELECT *, if(raw IN (FROM missing_marks), NULL, raw) AS cell FROM (FROM existing UNION ALL BY NAME FROM requested))
+FROM (SELECT *, if(raw IN (FROM missing_marks), NULL, raw) AS cell
+     FROM (FROM existing UNION ALL BY NAME FROM requested))
 JOIN study_columns USING (table_name, column_name)

@@ -75,5 +75,5 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         placed = stored_lookup_join(side, counts, on, "inner").withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(n_tasks, *tile)
 
-    joined = tiles(left, "_left_tile", "_right_tile").join(tiles(right, "_right_tile", "_left_tile").hint("merge"), tile)
-    return joined.drop("_left_tile", "_right_tile")
+    left_tiles, right_tiles = tiles(left, "_left_tile", "_right_tile"), tiles(right, "_right_tile", "_left_tile")
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop("_left_tile", "_right_tile")

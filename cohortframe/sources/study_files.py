@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.errors import MissingColumnsError, UnreadableFileError
@@ -88,10 +88,14 @@ def header_line(names: Iterable[str]) -> str:
     return "\t".join('"' + name.replace('"', '""') + '"' if re.search(NEEDS_QUOTES, name) else name for name in names)
 
 
-def write_tsv(run: Run, name: str, frame: DataFrame, order: Sequence[Column | str]) -> SortedLines:
-    """Write any DataFrame as a sorted tab-separated file with a header and ``n/a`` for nulls."""
-    cells = F.array(*(named(column).cast("string") for column in frame.columns))
-    lines = SortedLines(frame.withColumns({"line": join_cells(cells), "table_name": F.lit("table")}), order)
+def write_tsv(run: Run, name: str, frame: DataFrame, order: Sequence[str]) -> SortedLines:
+    """Write any DataFrame as a sorted tab-separated file with a header and ``n/a`` for nulls.
+
+    The returned lines keep the ``order`` columns in the struct ``key``.
+    """
+    line = join_cells(F.array(*(named(column).cast("string") for column in frame.columns)))
+    rows = frame.select(F.lit("table"), F.struct(*map(named, order)), line).toDF("table_name", "key", "line")
+    lines = SortedLines(rows, [F.col("key")[column].asc_nulls_last() for column in order])
     lines.write({"table": TextFile(name, header_line(frame.columns))}, run.root, run.staging)
     return lines
 

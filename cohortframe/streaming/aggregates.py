@@ -107,11 +107,11 @@ def sidecars_with_overrides(delivered: DataFrame, overrides: DataFrame, template
     corrections = sidecars.usable_overrides(sidecars.parse_overrides(overrides), template)
     events = delivered.select("path", "uploaded_at", "doc").unionByName(corrections, allowMissingColumns=True)
     key_name, rank = F.col("key_name"), F.col("rank")
-    winners = F.array(*(F.max(F.when(key_name == key, rank)) for key in template.keys))
+    winners = F.array(*(F.max(F.when(key_name == key, rank))["value"] for key in template.keys)).cast("array<string>")
     paths = events.groupBy("path").agg(
         F.count("uploaded_at").alias("n_uploads"),
         F.max_by("doc", "uploaded_at").alias("doc"),
-        F.map_from_arrays(sidecars.tagged_keys(template.keys), winners["value"]).alias("overrides"),
+        F.map_from_arrays(sidecars.tagged_keys(template.keys), winners).alias("overrides"),
     )
     return paths.where(F.col("n_uploads") > 0).select(
         "path", "doc", F.map_filter("overrides", lambda _, value: value.isNotNull()).alias("overrides")

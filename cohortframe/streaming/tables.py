@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,14 @@ VERSIONS_PER_SNAPSHOT = 16
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_DESCRIPTION = "table.json"
+
+
+def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a streaming job keeps. It can be read while the job runs."""
+    folder = Location.of(spark, path)
+    description = json.loads((folder / _DESCRIPTION).read_text())
+    return VersionedTable(spark, folder, StructType.fromJson(description["schema"]), description["keys"]).read()
 
 
 class VersionedTable:
@@ -27,11 +36,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, folder: Location, schema: StructType, keys: Sequence[str] = ()) -> None:
         self._spark = spark
         self._folder = folder
+        self._drafts = folder / "drafts"
         self._schema = schema.toNullable()
         self._keys = list(keys)
 
     def write(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a version, with at most one row per key, and return what is stored under its number."""
+        if not (description := self._folder / _DESCRIPTION).exists():
+            content = json.dumps({"schema": self._schema.jsonValue(), "keys": self._keys})
+            description.publish([content.encode()], self._drafts)
         name = self._publish(rows, version, _CHANGES)
         if self._keys and len(self._current_folders()) > VERSIONS_PER_SNAPSHOT:
             self._publish(self.read(), version, _SNAPSHOT)
@@ -52,7 +65,7 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
         # A replayed batch is computed even so, because that is what commits the state of its query.
-        name, draft = f"{version:010}-{kind}", (self._folder / "drafts").new_child(kind)
+        name, draft = f"{version:010}-{kind}", self._drafts.new_child(kind)
         rows.select(*self._schema.names, F.lit(version).cast("bigint").alias("_version")).write.parquet(draft.uri)
         if not (self._folder / name).exists():
             draft.move_to(self._folder / name)

@@ -1,13 +1,17 @@
-"""Comparing a job's result with its cross-check SQL, whatever the row order."""
+"""Ways to look at results: against SQL whatever the row order, value by value, and by their plan."""
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortframe.sources.tables import SCHEMAS
 
@@ -53,3 +57,16 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
+    """The value of a column function for each text."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())})).coalesce(1)
+    return [row[0] for row in rows.select(function(rows["text"])).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted plan, in which every expression is spelled out once."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
