@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
         _, source, *options = inspect.signature(job).parameters.values()
         _add_option(command, source, is_required=all(option.name != "dataset_root" for option in options))
         for option in options:
-            _add_option(command, option, is_required=False)
+            _add_option(command, option, is_required=option.default is option.empty)
         command.add_argument("--result", help="new Parquet folder for the returned table, which is otherwise shown")
     return parser
 

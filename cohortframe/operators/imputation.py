@@ -10,11 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import constant
-from cohortframe.model.instruments import RATING_SCALES
+from cohortframe.functions import scores
+from cohortframe.functions.expressions import compiled_apart, constant
+from cohortframe.model.instruments import RATING_SCALES, Instrument
 from cohortframe.operators.sheets import by_instrument, distinct_sheets, with_orders
 from cohortframe.scaling.products import collect_cross_products, grouped_matrices
 from cohortframe.scaling.scratch import materialize
@@ -39,7 +40,7 @@ class ItemModel(NamedTuple):
 def impute_items(responses: DataFrame, labs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns an estimate for every gap of a qualifying sheet, and each instrument's cross-validated error.
 
-    For the error, one known answer of every sheet is hidden and estimated by a model that has not seen the sheet.
+    For the error, one random answer of each sheet is hidden and estimated by a model that has not seen the sheet.
     """
     sheets = materialize(_qualifying_sheets(responses, labs))
     products = collect_cross_products(sheets, _MODEL_KEYS, _answers_and_presence)
@@ -58,30 +59,28 @@ def impute_items(responses: DataFrame, labs: DataFrame) -> tuple[DataFrame, Data
 
 def _qualifying_sheets(responses: DataFrame, labs: DataFrame) -> DataFrame:
     sheets = with_orders(distinct_sheets(responses, RATING_SCALES), labs, RATING_SCALES)
-    orders = constant({form.name: list(form.keys) for form in RATING_SCALES}, "map<string,array<string>>")
-    n_gaps = F.size("answers") - F.size(F.array_compact("answers"))
-    qualifying = by_instrument(sheets, RATING_SCALES, ["response_id"], ordered=True).where(
-        F.array_contains(orders[F.col("instrument")], F.col("item_order"))
-        & (F.array_min("answers") >= F.col("low"))
-        & (F.array_max("answers") <= F.col("high"))
-        & (n_gaps * ITEMS_PER_GAP <= F.size("answers"))
-    )
+
+    def if_qualifying(form: Instrument) -> Column:
+        has_few_gaps = scores.count_gaps(form) * ITEMS_PER_GAP <= len(form.items)
+        qualifies = compiled_apart(scores.has_supported_order(form)) & ~scores.has_out_of_range(form) & has_few_gaps
+        return F.when(qualifies, F.col(form.answers_column))
+
+    screened = sheets.withColumns({form.answers_column: if_qualifying(form) for form in RATING_SCALES})
+    qualifying = by_instrument(screened, RATING_SCALES, ["response_id"], ordered=True).dropna(subset="answers")
     fold = F.pmod(F.xxhash64("response_id"), F.lit(N_FOLDS)).alias("fold")
     return qualifying.select("response_id", "instrument", "item_order", fold, F.col("answers").alias("values"))
 
 
 def _held_out_error(sheets: DataFrame, models: Mapping[tuple, ItemModel]) -> DataFrame:
-    answered = F.array_compact(F.transform("values", lambda answer, place: F.when(answer.isNotNull(), place)))
-    pick = F.pmod(F.xxhash64("response_id", "instrument"), F.size("answered")).cast("int")
-    hidden = sheets.withColumn("answered", answered).withColumn("place", F.get("answered", pick)).drop("answered")
-    estimates = _estimate(hidden.withColumn("answer", F.get("values", "place")), models)
+    hidden = sheets.withColumn("place", F.pmod(F.xxhash64("response_id", "instrument"), F.size("values")).cast("int"))
+    estimates = _estimate(hidden.withColumn("answer", F.get("values", "place")).dropna(subset="answer"), models)
     model_error, mean_error = (F.sqrt(F.avg((F.col(name) - F.col("answer")) ** 2)) for name in ("imputed", "item_mean"))
     return estimates.groupBy("instrument").agg(
         F.count("*").alias("n_held_out"), model_error.alias("model_rmse"), mean_error.alias("item_mean_rmse")
     )
 
 
-def _answers_and_presence(values: np.ndarray) -> np.ndarray:
+def _answers_and_presence(values: np.ndarray, _key: tuple) -> np.ndarray:
     return np.hstack([np.nan_to_num(values), ~np.isnan(values)])
 
 
@@ -113,14 +112,15 @@ def _estimate(targets: DataFrame, models: Mapping[tuple, ItemModel]) -> DataFram
 
     def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, rows, values in grouped_matrices(batch, _MODEL_KEYS):
-                target, values = (np.arange(len(rows)), rows["place"].to_numpy()), values.copy()
+            for key, numbers, values in grouped_matrices(batch, _MODEL_KEYS):
+                rows = batch.drop_columns("values").take(numbers)
+                target = (np.arange(len(rows)), rows["place"].to_numpy())
                 values[target] = np.nan
                 _fill_gaps(values, models[key])
                 # Rounding hides the last bits, which depend on how the sheets were batched.
                 imputed = pa.array(values[target].clip(*_BOUNDS[key[0]]).round(6))
-                estimated = rows.drop_columns("values").append_column("imputed", imputed)
-                yield estimated.append_column("item_mean", pa.array(models[key].mean[target[1]]))
+                item_mean = pa.array(models[key].mean[target[1]])
+                yield rows.append_column("imputed", imputed).append_column("item_mean", item_mean)
 
     schema = targets.drop("values").withColumns({"imputed": F.lit(0.0), "item_mean": F.lit(0.0)}).schema
     return targets.mapInArrow(estimate_batches, schema.toNullable())

@@ -15,18 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import RATING_SCALES
-from cohortframe.operators.reliability import keyed_ratings
+from cohortframe.operators.sheets import by_score, distinct_sheets, with_orders
 from cohortframe.scaling.products import collect_cross_products, grouped_matrices
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table
 
-_N_CATEGORIES = {score: form.high - form.low + 1 for form in RATING_SCALES for score in form.scores}
-_MOST_CATEGORIES = max(_N_CATEGORIES.values())
+_CATEGORIES = {score: np.arange(form.low, form.high + 1.0) for form in RATING_SCALES for score in form.scores}
 _TRAITS = np.linspace(-5, 5, 61)
 _PRIOR = np.exp(-(_TRAITS**2) / 2) / np.exp(-(_TRAITS**2) / 2).sum()
 _CORRELATIONS = np.linspace(-0.95, 0.95, 191)
@@ -55,16 +54,11 @@ def fit_graded_responses(responses: DataFrame, labs: DataFrame) -> tuple[DataFra
 
     Gaps, fractions and answers out of range are left out; a sheet needs one usable answer to the score.
     """
-
-    def category(value: Column) -> Column:
-        return F.when(value.between(F.col("low"), F.col("high")) & (value == F.rint(value)), value - F.col("low"))
-
-    keyed = keyed_ratings(responses, labs, [ID])
-    ratings = materialize(
-        keyed.select("response_id", "score_name", ID, "item_order", F.transform("values", category).alias("values"))
-    )
-    tables = collect_cross_products(ratings, ["score_name"], lambda values: _indicators(values, _MOST_CATEGORIES))
-    models = {score: _calibrate(table, _N_CATEGORIES[score]) for (score,), table in tables.items()}
+    sheets = materialize(with_orders(distinct_sheets(responses, RATING_SCALES, [ID]), labs, RATING_SCALES))
+    keyed = by_score(sheets, RATING_SCALES, ["response_id", ID])
+    ratings = keyed.select("response_id", "score_name", ID, "item_order", "values")
+    tables = collect_cross_products(ratings, ["score_name"], _indicators)
+    models = {score: _calibrate(table, len(_CATEGORIES[score])) for (score,), table in tables.items()}
     return _estimate_traits(ratings, models), _parameter_table(ratings, models)
 
 
@@ -73,13 +67,13 @@ def _normal_cdf(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh((0.07056 * values * values + 1.5976) * values / 2)) / 2
 
 
-def _indicators(categories: np.ndarray, n_categories: int) -> np.ndarray:
-    return (categories[:, :, None] == np.arange(n_categories)).reshape(len(categories), -1).astype(float)
+def _indicators(values: np.ndarray, key: tuple[str]) -> np.ndarray:
+    """One column per item and category. An answer that is none of the categories sets none of them."""
+    return (values[:, :, None] == _CATEGORIES[key[0]]).reshape(len(values), -1).astype(float)
 
 
 def _calibrate(table: np.ndarray, n_categories: int) -> GradedItems:
-    n_items = len(table) // _MOST_CATEGORIES
-    counts = table.reshape((n_items, _MOST_CATEGORIES) * 2)[:, :n_categories, :, :n_categories]
+    counts = table.reshape((len(table) // n_categories, n_categories) * 2)
     margins = np.einsum("iaia->ia", counts) + 0.5
     shares = margins.cumsum(axis=1)[:, :-1] / margins.sum(axis=1, keepdims=True)
     thresholds = np.vectorize(NormalDist().inv_cdf)(shares)
@@ -112,18 +106,21 @@ def _one_factor(correlations: np.ndarray) -> np.ndarray:
 
 def _estimate_traits(ratings: DataFrame, models: Mapping[str, GradedItems]) -> DataFrame:
     log_likelihoods = {score: np.log(model.probabilities()) for score, model in models.items()}
+    prior_moments = _PRIOR[:, None] * _TRAITS[:, None] ** np.arange(3)
 
     def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (score,), rows, categories in grouped_matrices(batch, ["score_name"]):
-                posterior = np.exp(_indicators(categories, _N_CATEGORIES[score]) @ log_likelihoods[score]) * _PRIOR
-                trait, square = (posterior @ _TRAITS**power / posterior.sum(axis=1) for power in (1, 2))
-                estimated = rows.drop_columns("values").append_column("trait", pa.array(trait.round(6)))
-                yield estimated.append_column("standard_error", pa.array(np.sqrt(abs(square - trait**2)).round(6)))
-
-    answered = ratings.withColumn("n_answers", F.size(F.array_compact("values"))).where(F.col("n_answers") > 0)
-    schema = answered.drop("values").withColumns({"trait": F.lit(0.0), "standard_error": F.lit(0.0)}).schema
-    return answered.mapInArrow(estimate_batches, schema.toNullable())
+            for key, numbers, values in grouped_matrices(batch, ["score_name"]):
+                ticked = _indicators(values, key)
+                weight, trait, square = (np.exp(ticked @ log_likelihoods[key[0]]) @ prior_moments).T
+                trait, square = trait / weight, square / weight
+                results = [ticked.sum(axis=1).astype("int32"), trait.round(6), np.sqrt(abs(square - trait**2)).round(6)]
+                labels = batch.drop_columns("values").take(numbers)
+                yield pa.record_batch([*labels.columns, *results], names=schema.names)
+
+    added = {"n_answers": F.lit(0), "trait": F.lit(0.0), "standard_error": F.lit(0.0)}
+    schema = ratings.drop("values").withColumns(added).schema.toNullable()
+    return ratings.mapInArrow(estimate_batches, schema).where(F.col("n_answers") > 0)
 
 
 def _parameter_table(ratings: DataFrame, models: Mapping[str, GradedItems]) -> DataFrame:

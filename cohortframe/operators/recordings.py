@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions import paths
 from cohortframe.functions.cells import coerce_numeric
 from cohortframe.functions.statistics import varies
-from cohortframe.functions.times import period_number, seconds_between
+from cohortframe.functions.times import seconds_between
 from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import KSS
 from cohortframe.operators.layout import is_recording_file, is_signal_file, subject_entries
 from cohortframe.operators.sheets import select_items
+from cohortframe.scaling.as_of import as_of_join
 from cohortframe.scaling.components import connected_components
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
@@ -84,35 +85,15 @@ def linked_subjects(copies: DataFrame) -> DataFrame:
 
 
 def sleepiness_at_recording(manifest: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each signal file with its participant's last sleepiness rating in the ``RATING_VALID_FOR`` before it.
-
-    This as-of join forms no pairs. The distinct instants of ratings and recordings are merged into one timeline
-    per participant and period, along which the latest rating is carried. A rating that can serve a recording lies
-    in the same period or is the last of the period before.
-    """
-    moment, kss = F.col("moment"), coerce_numeric(select_items(responses, KSS)[0])
-    period = period_number(moment, RATING_VALID_FOR)
-    rated = responses.select(ID, F.col("submitted_at").alias("moment"), "response_id", kss.alias("kss")).dropna()
-    ratings = (
-        rated.where(F.col("kss").between(KSS.low, KSS.high))
-        .groupBy(ID, moment)
-        .agg(F.max(F.struct(moment, "response_id", "kss")).alias("rating"))
+    """Each signal file with its participant's last sleepiness rating in the ``RATING_VALID_FOR`` before it."""
+    kss = coerce_numeric(select_items(responses, KSS)[0])
+    ratings = responses.where(kss.between(KSS.low, KSS.high)).select(
+        ID, F.col("submitted_at").alias("moment"), F.struct("response_id", kss.alias("kss")).alias("value")
     )
-    carried_over = ratings.groupBy(ID, (period + 1).alias("period")).agg(F.max("rating").alias("rating"))
-
     files = materialize(signal_files(manifest).select("path", ID, F.col("modified_at").alias("moment")))
-    recorded = files.select(ID, moment, F.lit(True).alias("is_recording")).dropna().distinct()
-    answered = (
-        ratings.unionByName(recorded, allowMissingColumns=True)
-        .withColumn("period", period)
-        .unionByName(carried_over, allowMissingColumns=True)
-        .withColumn("rating", F.max("rating").over(Window.partitionBy(ID, "period").orderBy(moment)))
-        .where(F.col("is_recording") & (F.col("rating.moment") >= moment - F.lit(RATING_VALID_FOR)))
-        .select(ID, moment, "rating")
-    )
-    seconds_before = seconds_between(F.col("rating.moment"), moment).alias("seconds_before")
-    rated_files = lookup_join(files, answered, [ID, "moment"])
-    return rated_files.select("path", ID, "rating.response_id", "rating.kss", seconds_before)
+    seconds_before = seconds_between(F.col("latest.moment"), F.col("moment")).alias("seconds_before")
+    rated = as_of_join(files, ratings, ID, RATING_VALID_FOR)
+    return rated.select("path", ID, "latest.value.response_id", "latest.value.kss", seconds_before)
 
 
 def recording_quantiles(manifest: DataFrame) -> DataFrame:

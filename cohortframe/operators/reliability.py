@@ -29,16 +29,11 @@ _SAME_FIT = 1e-6
 _MOST_ITEMS = max(len(items) for form in RATING_SCALES for key in form.keys.values() for items in key.scores.values())
 
 
-def keyed_ratings(responses: DataFrame, labs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``by_score`` for the multi-item scores of each distinct sheet, under the order that its lab declares."""
-    sheets = with_orders(distinct_sheets(responses, RATING_SCALES, keep), labs, RATING_SCALES)
-    return by_score(sheets, RATING_SCALES, ["response_id", "lab", *keep])
-
-
 def complete_ratings(responses: DataFrame, labs: DataFrame) -> DataFrame:
-    """The ``keyed_ratings`` in which every item of the score has an answer in range."""
+    """``by_score`` for each distinct sheet and multi-item score whose items all have an answer in range."""
+    sheets = with_orders(distinct_sheets(responses, RATING_SCALES), labs, RATING_SCALES)
     in_range = (F.array_min("values") >= F.col("low")) & (F.array_max("values") <= F.col("high"))
-    return keyed_ratings(responses, labs).where(F.col("total").isNotNull() & in_range)
+    return by_score(sheets, RATING_SCALES, ["lab"]).where(F.col("total").isNotNull() & in_range)
 
 
 def cronbach_alpha(ratings: DataFrame, by: Sequence[str]) -> DataFrame:

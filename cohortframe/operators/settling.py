@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole, null_if_missing
 from cohortframe.functions.expressions import computed_once, constant
-from cohortframe.model.dictionary import ID, ROSTER, Field
+from cohortframe.model.dictionary import ID, Field
 from cohortframe.operators.study import Study
 
 
@@ -50,11 +50,12 @@ def settle(study: Study) -> DataFrame:
     return cells.groupBy(ID).agg(*(settled(number, field) for number, field in enumerate(fields)))
 
 
-def settle_participants(study: Study) -> DataFrame:
-    """The participants on the roster with their settled values from all of the study's tables."""
-    listed = settle(study.only(ROSTER.name))
-    others = [table.name for table in study.tables if not table.is_roster]
-    return listed.join(settle(study.only(*others)), ID, "left") if others else listed
+def settle_participants(roster: Study, phenotypes: Study) -> DataFrame:
+    """The participants on the roster with their settled values from the roster and the phenotype tables.
+
+    Text columns force a sort-based aggregation, so the much larger phenotype tables are settled on their own.
+    """
+    return settle(roster).join(settle(phenotypes), ID, "left")
 
 
 def long_scores(wide: DataFrame, keep: Sequence[str | Column], scores: Sequence[str]) -> DataFrame:

@@ -132,3 +132,27 @@ def cohort_flow(participants: DataFrame, manifest: DataFrame, accepted_sidecars:
         passed &= requirement
         counts.append(F.count_if(passed).alias(stage))
     return participants.join(subjects, ID, "left").groupBy("lab").agg(*counts)
+
+
+def compare_studies(old: Study, new: Study) -> DataFrame:
+    """Per table and id whose lines differ between two studies: was it added, removed or changed, and by how many?
+
+    Lines are compared as they are stored, so ``25.0`` against ``25`` or another row order is no difference.
+    """
+    old_lines, new_lines = (
+        study.tidied().lines().select("table_name", ID, "line", F.lit(is_new).alias("is_new"))
+        for study, is_new in ((old, False), (new, True))
+    )
+    counted = old_lines.union(new_lines).groupBy("table_name", ID, "line")
+    n_old, n_new = F.col("n_old"), F.col("n_new")
+    change = first_case((F.sum(n_old) == 0, "added"), (F.sum(n_new) == 0, "removed"), otherwise="changed")
+    return (
+        counted.agg(F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new"))
+        .groupBy("table_name", ID)
+        .agg(
+            change.alias("change"),
+            F.sum(F.greatest(n_old - n_new, F.lit(0))).alias("n_lines_removed"),
+            F.sum(F.greatest(n_new - n_old, F.lit(0))).alias("n_lines_added"),
+        )
+        .where(F.col("n_lines_removed") + F.col("n_lines_added") > 0)
+    )

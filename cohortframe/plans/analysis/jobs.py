@@ -11,18 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortframe.model.dictionary import FIELDS, ID_FIELD, INTEGER_SCORES, NUMERIC_SCORES, SCORES, STUDY_TABLES
+from cohortframe.model.dictionary import (
+    FIELDS,
+    ID_FIELD,
+    INTEGER_SCORES,
+    NUMERIC_SCORES,
+    PHENOTYPE_TABLES,
+    ROSTER,
+    SCORES,
+)
 from cohortframe.model.instruments import BFI
 from cohortframe.operators import bootstrap, clustering, correlations, descriptives, meta_analysis, multivariate
-from cohortframe.operators.settling import long_scores, settle_participants
+from cohortframe.operators.settling import long_scores, settle, settle_participants
 from cohortframe.sources.inputs import Inputs
 
 N_PERSONALITY_PROFILES = 3
 
 
 def _settled(spark: SparkSession, data_dir: str, dataset_root: str | None, scores: Sequence[str] = ()) -> DataFrame:
-    tables = [table for table in STUDY_TABLES if table.is_roster or set(table.columns) & set(scores)]
-    return settle_participants(Inputs(spark, data_dir, dataset_root).study(tables))
+    inputs = Inputs(spark, data_dir, dataset_root)
+    tables = [table for table in PHENOTYPE_TABLES if set(table.columns) & set(scores)]
+    roster = inputs.study([ROSTER])
+    return settle_participants(roster, inputs.study(tables)) if tables else settle(roster)
 
 
 def analysis_table(

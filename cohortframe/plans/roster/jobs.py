@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortframe.model.dictionary import ID, ROSTER, STUDY_TABLES
+from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, ROSTER
 from cohortframe.operators import layout, roster, study_audits
 from cohortframe.operators.settling import settle_participants
 from cohortframe.operators.sidecars import accepted
@@ -18,7 +18,7 @@ from cohortframe.operators.study import Study
 from cohortframe.plans.sidecars.jobs import conformed_sidecars
 from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.run import Run
-from cohortframe.sources.study_files import write_study
+from cohortframe.sources.study_files import read_study, write_study
 
 # Roster values for subjects that are added because they have a folder, unless the caller gives others.
 NEWCOMER_CONSTANTS = {"replication": "unassigned"}
@@ -108,6 +108,13 @@ def sort_tables(
     return lines.numbered("line_no").select("table_name", "line_no", ID, "line", "typed_ok")
 
 
+def compare_study_tables(
+    spark: SparkSession, data_dir: str, new_root: str, dataset_root: str | None = None
+) -> DataFrame:
+    """Show whose rows differ in the study tables under ``new_root``, to check a job's output before adopting it."""
+    return study_audits.compare_studies(Inputs(spark, data_dir, dataset_root).study(), read_study(spark, new_root))
+
+
 def reconcile_report(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Show whom reconciling would drop or add and how many rows they have, without changing anything."""
     inputs = Inputs(spark, data_dir, dataset_root)
@@ -146,5 +153,5 @@ def dropped_participant_leftovers(spark: SparkSession, data_dir: str, dataset_ro
 def cohort_flow(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Count per lab the listed participants who also have a folder, a signal, a sidecar, demographics and scores."""
     inputs = Inputs(spark, data_dir, dataset_root)
-    participants = settle_participants(inputs.study(STUDY_TABLES))
+    participants = settle_participants(inputs.study([ROSTER]), inputs.study(PHENOTYPE_TABLES))
     return study_audits.cohort_flow(participants, inputs.manifest, accepted(conformed_sidecars(inputs)))

@@ -11,28 +11,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Features = Callable[[np.ndarray], np.ndarray]
+Features = Callable[[np.ndarray, tuple], np.ndarray]
 
 
-def with_intercept(values: np.ndarray) -> np.ndarray:
+def with_intercept(values: np.ndarray, _key: tuple = ()) -> np.ndarray:
     """Prepend a column of ones, so that the products also hold the row count and the plain sums."""
-    return np.column_stack([np.ones(len(values)), values])
+    return np.concatenate([np.ones((len(values), 1)), values], axis=1)
 
 
-def grouped_matrices(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch, np.ndarray]]:
-    """Split a batch by its keys. Yields the key, its rows, and their ``values`` arrays as a matrix with NaN gaps."""
-    groups = [batch]
+def grouped_matrices(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """Split a batch by its keys. Yields each key, its row numbers, and their ``values`` as a matrix with NaN gaps."""
+    groups = [((), np.arange(len(batch)))]
     if keys:
-        numbered = pa.table({"row": np.arange(len(batch))} | {key: batch[key] for key in keys})
-        places = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])["row_list"]
-        groups = [batch.take(group.values) for group in places]
-    for rows in groups:
-        matrix = rows["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
-        yield tuple(rows[key][0].as_py() for key in keys), rows, matrix
+        numbered = pa.table({"row": groups[0][1]} | {key: batch[key] for key in keys})
+        listed = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+        groups = zip(zip(*listed.select(keys).to_pydict().values()), listed["row_list"].to_numpy())
+    starts, cells = batch["values"].offsets.to_numpy(), batch["values"].values.to_numpy(zero_copy_only=False)
+    for key, rows in groups:
+        yield key, rows, cells[starts[rows, None] + np.arange(starts[rows[0] + 1] - starts[rows[0]])]
 
 
 def cross_products(rows: DataFrame, keys: Sequence[str] = (), features: Features = with_intercept) -> DataFrame:
-    """X'X per key as (keys, ``cell``, ``total``), where X is ``features`` of the ``values`` arrays.
+    """X'X per key as (keys, ``cell``, ``total``), where X is ``features`` of the ``values`` arrays and the key.
 
     Each task multiplies its own rows, so only matrices are shuffled, however many rows a key has.
     """
@@ -42,7 +42,7 @@ def cross_products(rows: DataFrame, keys: Sequence[str] = (), features: Features
         sums: dict[tuple, np.ndarray] = {}
         for batch in batches:
             for key, _, values in grouped_matrices(batch, keys):
-                design = features(values)
+                design = features(values, key)
                 sums[key] = sums.get(key, 0) + design.T @ design
         if sums:
             yield pa.record_batch([*zip(*sums), [matrix.ravel() for matrix in sums.values()]], schema=batch.schema)

@@ -51,14 +51,17 @@ class Inputs:
     def study(self, tables: Sequence[Table] | None = None) -> Study:
         """The given study tables, by default all that there are."""
         if self.dataset_root:
-            study = read_study(self.spark, self.dataset_root)
-            return study.covering(tables) if tables else study
+            return self._study_files.covering(tables) if tables else self._study_files
         tables = tables or STUDY_TABLES
         parts = [Study.from_wide(self.table("participants"), [ROSTER])] if ROSTER in tables else []
         if phenotype_tables := [table for table in tables if not table.is_roster]:
             parts.append(Study.from_stacked(self.table("phenotypes"), phenotype_tables))
         return reduce(Study.union, parts)
 
+    @cached_property
+    def _study_files(self) -> Study:
+        return read_study(self.spark, self.dataset_root)
+
     @cached_property
     def manifest(self) -> DataFrame:
         """Every file and folder. A dataset folder knows no checksums, and a file's lab is that in its subject."""

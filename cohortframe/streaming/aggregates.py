@@ -6,8 +6,11 @@ repeated and reordered input gives the same result. They work on batch DataFrame
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,22 @@ from cohortframe.operators.sheets import parse_sheets, with_orders
 LATE_AFTER = timedelta(hours=24)
 
 
+def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row the first time that its key is seen.
+
+    A streaming ``dropDuplicates`` has no partial step, so a mass of copies would all reach one task. They are
+    thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({"row": np.arange(len(batch))} | {key: batch[key] for key in keys})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(list(keys))
+
+
 def score_each_sheet(responses: DataFrame, labs: DataFrame) -> DataFrame:
     """Score every sheet on its own, without waiting for its export. ``rejected`` maps instruments to reasons."""
     keep = ["response_id", ID, "submitted_at"]
@@ -46,7 +65,7 @@ def export_alerts(responses: DataFrame) -> DataFrame:
     """Per export with an answer out of range: its ``n_sheets``, and one of its ``alerts`` per affected instrument."""
     keep = ["response_id", "export_id", "received_at"]
     flags = (has_out_of_range(form).alias(form.name) for form in BATTERY)
-    sheets = parse_sheets(responses, BATTERY, keep).select(*keep, *flags).dropDuplicates(["response_id"])
+    sheets = first_sightings(parse_sheets(responses, BATTERY, keep).select(*keep, *flags), ["response_id"])
 
     def alert(form: Instrument) -> Column:
         return F.struct(
@@ -79,7 +98,7 @@ def daily_intake(responses: DataFrame) -> DataFrame:
         F.when(~is_sheet, null_if_missing(F.col(ID))).alias(ID),
     )
     return (
-        facts.dropDuplicates()
+        first_sightings(facts, facts.columns)
         .groupBy("lab", "intake_date")
         .agg(
             F.count("response_id").alias("n_sheets"),

@@ -30,7 +30,7 @@ def stream_score_responses(spark: SparkSession, data_dir: str, output_dir: str |
     A sheet is judged on its own answers only. Its rejected instruments go to ``quarantine`` with the reason.
     """
     folder = StreamFolder(spark, "stream_score_responses", output_dir)
-    sheets = _scored_stream(spark, data_dir).dropDuplicates(["response_id"])
+    sheets = aggregates.first_sightings(_scored_stream(spark, data_dir), ["response_id"])
 
     def reasons(rows: DataFrame) -> DataFrame:
         return rows.select("response_id", ID, F.explode("rejected").alias("instrument", "reason"))

@@ -134,6 +134,23 @@ def test_the_full_standard_allows_whatever_the_studys_rules_allow(spark, study_d
     assert by_study.join(by_standard, "path", "left_anti").isEmpty()
 
 
+def test_fixes_are_suggested_only_where_they_are_safe(spark, data_dir):
+    stem = "/sub-1/eeg/sub-1_task-"
+    expected = {
+        f"{stem}a_eeg.EDF ": (f"{stem}a_eeg.edf", "rename"),
+        "/sub-1/sub-1_task-b_eeg.edf": (f"{stem}b_eeg.edf", "rename"),
+        f"{stem}c_eeg (2).json": (f"{stem}c_eeg.json", "name_taken"),
+        f"{stem}d_eeg [old].json": (f"{stem}d_eeg.json", "name_contested"),
+        f"{stem}d_eeg.JSON": (f"{stem}d_eeg.json", "name_contested"),
+        "/sub-1/ses-2/eeg/sub-1_task-e_eeg.edf": ("/sub-1/ses-2/eeg/sub-1_ses-2_task-e_eeg.edf", "rename"),
+        "/sub-1/eeg/sub-2_task-f_eeg.edf": (None, "check_labels"),
+        "/sub-1/eeg/._sub-1_task-a_eeg.edf": (None, "discard"),
+        "/sub-1/eeg/sub-1_eeg.edf": (None, "ask_lab"),
+    }
+    folder = data_dir(file_manifest=[manifest_row(path) for path in [*expected, f"{stem}c_eeg.json"]])
+    assert {row["path"]: row[-2:] for row in jobs.suggest_path_fixes(spark, folder).collect()} == expected
+
+
 def test_the_copied_files_of_each_group_are_reported(spark, data_dir, output_dir):
     files = [("B", 1, "x"), ("C", 1, "x"), ("C", 2, "y"), ("A", 1, "y"), ("D", 1, "z"), ("D", 2, "z")]
     folder = data_dir(file_manifest=[signal(subject, run, checksum=checksum) for subject, run, checksum in files])

@@ -1,6 +1,7 @@
 """The skew-proof building blocks give the results of their plain counterparts, and do spread the work."""
 
 from collections import Counter
+from datetime import timedelta
 from random import Random
 from types import SimpleNamespace
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from cohortframe.errors import CurationError
 from cohortframe.scaling import components
+from cohortframe.scaling.as_of import as_of_join
 from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.products import collect_cross_products, with_intercept
 from cohortframe.scaling.scratch import materialize, scratch_folder
 from cohortframe.scaling.sizes import collect_at_most
 from cohortframe.sources.sorted_lines import SortedLines
 from tests.comparison import physical_plan
+from tests.tables import NOON
 
 
 @pytest.fixture
@@ -65,6 +68,20 @@ def test_tiled_join_equals_the_plain_join_and_is_balanced(shuffling, large_plans
     assert largest_share(joined) < 0.2
 
 
+def test_as_of_join_equals_a_search_through_all_events(spark):
+    random, tolerance = Random(0), timedelta(minutes=7, seconds=30)
+    moments = [(random.choice("aab"), NOON + timedelta(seconds=random.randrange(0, 7200, 15))) for _ in range(640)]
+    events, rows = [(*moment, value) for value, moment in enumerate(moments[:40] * 2)], [*moments, ("a", None)]
+    schema = "key string, moment timestamp_ntz"
+    joined = as_of_join(
+        spark.createDataFrame(rows, schema), spark.createDataFrame(events, f"{schema}, value int"), "key", tolerance
+    )
+    assert joined.count() == len(rows)
+    for key, moment, latest in joined.collect():
+        own = [event[1:] for event in events if event[0] == key and moment]
+        assert latest == max((event for event in own if moment - tolerance <= event[0] <= moment), default=None)
+
+
 def test_equal_rows_are_numbered_without_gaps_across_many_parts(shuffling):
     rows = shuffling.range(0, 4000, 1, 16).select(
         F.when(F.col("id") % 4 == 0, "a=%20 b").otherwise("c").alias("table_name"),

@@ -70,6 +70,17 @@ def test_reconciling_a_folder_and_again(spark, dataset, output_dir):
     assert Counter(jobs.reconcile_dataset(spark, None, dataset_root=output_dir).collect()) == Counter(first.collect())
 
 
+def test_comparing_two_folders_ignores_spelling_and_order(spark, dataset, tmp_path):
+    edited = "participant_id\tces_d\nsub-NEW\t1\nsub-CCC02\t9.0\nsub-AAA01\t13\nsub-CCC01\t7\nsub-CCC01\t7\n"
+    new_root = write_files(tmp_path / "edited", DATASET | {"phenotype/ces.tsv": edited})
+    assert sorted(jobs.compare_study_tables(spark, None, new_root, dataset).collect()) == [
+        ("ces", "sub-AAA01", "changed", 1, 1),
+        ("ces", "sub-AAA02", "removed", 1, 0),
+        ("ces", "sub-CCC01", "changed", 0, 1),
+        ("ces", "sub-NEW", "added", 0, 1),
+    ]
+
+
 def test_adding_from_a_wide_frame_fills_each_table_and_ignores_unknown_columns(spark):
     tables = {
         "participants": spark.createDataFrame([("sub-1", 25)], "participant_id string, age int"),
