@@ -23,12 +23,12 @@ _USUAL_SPELLINGS = {f"{digit}{ending}": int(digit) for ending in ("", ".0") for
 
 def is_missing(cell: Column) -> Column:
     """Whether the cell is null or one of the missing marks."""
-    return cell.isNull() | cell.isin(*MISSING_MARKS)
+    return null_if_missing(cell).isNull()
 
 
 def null_if_missing(cell: Column) -> Column:
     """The cell's text, or null for a missing mark."""
-    return F.when(~cell.isin(*MISSING_MARKS), cell)
+    return F.when(~F.array_contains(constant(MISSING_MARKS, "array<string>"), cell), cell)
 
 
 def coerce_numeric(cell: Column) -> Column:

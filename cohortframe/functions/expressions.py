@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,8 +34,17 @@ def first_case(*cases: tuple[Column, object], otherwise: object = None) -> Colum
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks, as names from file headers may."""
-    escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return F.col(_identifier(name))
+
+
+def as_texts(names: Iterable[str]) -> Column:
+    """The named columns, whatever their types, as one array of text."""
+    texts = ", ".join(f"string({_identifier(name)})" for name in names)
+    return F.expr(f"cast(array({texts}) AS array<string>)")
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def computed_once(value: Column) -> Column:

@@ -79,6 +79,17 @@ class Table:
         names = [name for name in dict.fromkeys(header) if name != ID]
         return Table(self.name, tuple(known.get(name) or Field(name) for name in names))
 
+    def completing(self, header: Iterable[str]) -> Table:
+        """``with_header``, followed by the columns that the file lacks.
+
+        The names of unknown columns start with the table's, so that those of all tables can stand side by side.
+        """
+        fields = (
+            column if column in self.fields else Field(f"{self.name}.{column.name}", file_spelling=column.name)
+            for column in self.with_header([*header, *self.header]).fields
+        )
+        return Table(self.name, tuple(fields))
+
 
 def _points(name: str, description: str, low: int, high: int, file_spelling: str | None = None) -> Field:
     return Field(name, description, (low, high), is_integer=True, units="points", file_spelling=file_spelling)

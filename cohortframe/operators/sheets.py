@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortframe.errors import MissingColumnsError
 from cohortframe.functions import scores
 from cohortframe.functions.cells import coerce_numeric
-from cohortframe.functions.expressions import compiled_apart, constant
+from cohortframe.functions.expressions import as_texts, compiled_apart, constant
 from cohortframe.model.instruments import Instrument
 from cohortframe.scaling.joins import stored_lookup_join
 
@@ -34,8 +34,7 @@ def select_items(responses: DataFrame, instrument: Instrument) -> Column:
     names = max(spellings, key=lambda spelling: len(present.intersection(spelling)))
     if absent := [name for name in names if name not in present]:
         raise MissingColumnsError(f"{instrument.name} needs the item columns {', '.join(absent)}")
-    cells = ", ".join(f"string({name})" for name in names)
-    return F.expr(f"array({cells})")
+    return as_texts(names)
 
 
 def parse_sheets(responses: DataFrame, instruments: Sequence[Instrument], keep: Sequence[str | Column]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.errors import MissingColumnsError, NotWholeError
 from cohortframe.functions.cells import is_not_whole, null_if_missing, whole_number
-from cohortframe.functions.expressions import constant, first_case, named
+from cohortframe.functions.expressions import as_texts, constant, first_case, named
 from cohortframe.functions.tsv import join_cells
 from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, STUDY_TABLES, Table
 from cohortframe.scaling.scratch import materialize
@@ -49,7 +49,7 @@ class Study:
     def from_stacked(cls, stacked: DataFrame, tables: Sequence[Table] = PHENOTYPE_TABLES) -> Study:
         """From a DataFrame whose ``table_name`` says which columns of a row count. Other tables are left out."""
         name = F.col("table_name")
-        cells = first_case(*((name == table.name, _cells(table.columns)) for table in tables))
+        cells = first_case(*((name == table.name, as_texts(table.columns)) for table in tables))
         known = stacked.where(name.isin([table.name for table in tables]))
         return cls(tuple(tables), known.select(name, null_if_missing(F.col(ID)).alias(ID), cells.alias("cells")))
 
@@ -78,7 +78,7 @@ class Study:
     def covering(self, tables: Sequence[Table]) -> Study:
         """The given tables, with any of their columns that this study lacks appended as missing."""
         own = {table.name: table.header for table in self.tables}
-        widened = tuple(table.with_header([*own.get(table.name, ()), *table.header]) for table in tables)
+        widened = tuple(table.completing(own.get(table.name, ())) for table in tables)
         study = Study(widened, self.only(*(table.name for table in tables)).rows)
         cells = F.transform(study.fields_of(F.col("table_name")), lambda _, place: F.get("cells", place))
         return study.with_rows(study.rows.withColumn("cells", cells))
@@ -165,7 +165,3 @@ def apply_types(frame: DataFrame, table_name: str) -> DataFrame:
     study.require_types()
     integers = [field.header for field in study.tables[0].fields if field.is_integer]
     return frame.withColumns({name: whole_number(named(name).cast("string")) for name in integers})
-
-
-def _cells(names: Sequence[str]) -> Column:
-    return F.array(*(named(name).cast("string") for name in names)).cast("array<string>")

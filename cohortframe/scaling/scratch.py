@@ -11,15 +11,20 @@ from cohortframe.sources.location import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A fresh place under the session's checkpoint folder. Nothing is created until it is written to."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if shared is None:
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="cohortframe-"))
-    return Location.of(spark, context.getCheckpointDir()).new_child(purpose)
+        context.setCheckpointDir(shared := tempfile.mkdtemp(prefix="cohortframe-"))
+    return (Location.of(spark, shared) / f"cohortframe-{context.applicationId}").new_child(purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, open_run
 from cohortframe.sources.sidecar_files import read_sidecars
 from cohortframe.sources.study_files import read_study
-from cohortframe.sources.tables import read_table, read_template
+from cohortframe.sources.tables import SCHEMAS, read_table, to_template
 from cohortframe.sources.tree import list_files, read_files, share_out
 
 
@@ -34,8 +34,11 @@ class Inputs:
         self.dataset_root = dataset_root
 
     def run(self, job: str, output_dir: str | None, **settings: object) -> AbstractContextManager[Run]:
-        """A run of ``job`` over these inputs."""
-        return open_run(self.spark, job, output_dir, data_dir=self.data_dir, dataset_root=self.dataset_root, **settings)
+        """A run of ``job`` over these inputs. It cannot be resumed after one of the Parquet tables has changed."""
+        entries = Location.of(self.spark, self.data_dir).entries() if self.data_dir else ()
+        versions = sorted(entry for entry in entries if entry.name.removesuffix(".parquet") in SCHEMAS)
+        inputs = {"data_dir": self.data_dir, "tables": versions, "dataset_root": self.dataset_root}
+        return open_run(self.spark, job, output_dir, **inputs, **settings)
 
     def table(self, name: str) -> DataFrame:
         """One of the Parquet tables."""
@@ -46,7 +49,7 @@ class Inputs:
     @cached_property
     def template(self) -> Template:
         """The sidecar template."""
-        return read_template(self.spark, self.data_dir)
+        return to_template(self.table("sidecar_template"))
 
     def study(self, tables: Sequence[Table] | None = None) -> Study:
         """The given study tables, by default all that there are."""

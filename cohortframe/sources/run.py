@@ -41,7 +41,7 @@ def open_run(spark: SparkSession, job: str, output_dir: str | None, **settings:
         (draft / _STARTED).write([identity.encode()])
         draft.move_to(root)
     elif not is_unfinished(root) or (root / _STARTED).read_text() != identity:
-        raise FileExistsError(f"{root.uri} exists and is not an unfinished run of {job} with these settings")
+        raise FileExistsError(f"{root.uri} exists and is not an unfinished run of {job} on the same input")
     log.info("%s writes to %s", job, root.uri)
     with Run(spark, root) as run:
         yield run

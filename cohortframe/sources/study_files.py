@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.errors import MissingColumnsError, UnreadableFileError
 from cohortframe.functions.cells import null_if_missing
-from cohortframe.functions.expressions import constant, named
+from cohortframe.functions.expressions import as_texts, constant, named
 from cohortframe.functions.tsv import NEEDS_QUOTES, join_cells
 from cohortframe.model.dictionary import ID, ROSTER, Table
 from cohortframe.operators.deliveries import parse_files, table_rows, unreadable_files
@@ -53,7 +53,10 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def _phenotype_files(root: Location) -> dict[str, str]:
     folder = root / "phenotype"
-    return {name.removesuffix(".tsv"): f"phenotype/{name}" for name in _tsv_names(folder)} if folder.exists() else {}
+    names = _tsv_names(folder) if folder.exists() else []
+    if ROSTER.file_name in names:
+        raise UnreadableFileError(f"{(folder / ROSTER.file_name).uri} has the name of the roster")
+    return {name.removesuffix(".tsv"): f"phenotype/{name}" for name in names}
 
 
 def _read_tables(spark: SparkSession, root: Location, files: Mapping[str, str]) -> Study:
@@ -93,7 +96,7 @@ def write_tsv(run: Run, name: str, frame: DataFrame, order: Sequence[str]) -> So
 
     The returned lines keep the ``order`` columns in the struct ``key``.
     """
-    line = join_cells(F.array(*(named(column).cast("string") for column in frame.columns)))
+    line = join_cells(as_texts(frame.columns))
     rows = frame.select(F.lit("table"), F.struct(*map(named, order)), line).toDF("table_name", "key", "line")
     lines = SortedLines(rows, [F.col("key")[column].asc_nulls_last() for column in order])
     lines.write({"table": TextFile(name, header_line(frame.columns))}, run.root, run.staging)

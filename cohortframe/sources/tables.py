@@ -86,8 +86,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table.uri if table.is_folder() else f"{data_dir}/{{{name}.parquet}}")
 
 
-def read_template(spark: SparkSession, data_dir: str) -> Template:
-    """The sidecar template, which is configuration and so is held in the plan rather than joined."""
-    rows = collect_at_most(read_table(spark, data_dir, "sidecar_template"), MOST_TEMPLATE_KEYS, "the sidecar template")
+def to_template(table: DataFrame) -> Template:
+    """The ``sidecar_template`` table, which is configuration and so is held in the plan rather than joined."""
+    rows = collect_at_most(table, MOST_TEMPLATE_KEYS, "the sidecar template")
     ordered = sorted(rows, key=lambda row: (row["key_no"], row["key_name"]))
     return Template({row["key_name"]: row["default_text"] for row in ordered})

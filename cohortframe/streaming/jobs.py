@@ -15,7 +15,7 @@ from cohortframe.operators import layout, roster, sidecars, visits
 from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 from cohortframe.sources.inputs import Inputs
-from cohortframe.sources.tables import read_table, read_template, stream_table
+from cohortframe.sources.tables import read_table, stream_table
 from cohortframe.streaming import aggregates
 from cohortframe.streaming.runner import StreamFolder
 
@@ -95,7 +95,7 @@ def stream_sidecar_updates(spark: SparkSession, data_dir: str, output_dir: str |
     The table ``sidecars`` has the ``conformed_json`` of the accepted ones. A rejected sidecar gets it as soon as
     an override supplies what it lacks.
     """
-    folder, template = StreamFolder(spark, "stream_sidecar_updates", output_dir), read_template(spark, data_dir)
+    folder, template = StreamFolder(spark, "stream_sidecar_updates", output_dir), Inputs(spark, data_dir).template
     delivered, overrides = (stream_table(spark, data_dir, name) for name in ("sidecars", "sidecar_overrides"))
     changed = aggregates.sidecars_with_overrides(delivered, overrides, template)
     conformed = sidecars.apply_template(sidecars.parse_sidecars(changed), template).select(

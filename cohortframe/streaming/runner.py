@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortframe.scaling.scratch import scratch_folder
+from cohortframe.scaling.scratch import is_local, scratch_folder
 from cohortframe.sources.location import Location
 from cohortframe.streaming.tables import VersionedTable
 
 Sink = Callable[[DataFrame, int], object]
 
+# Queries copy the session's settings as they start, so jobs in different threads must start one after another.
+_STARTING = Lock()
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,13 +44,16 @@ class StreamFolder:
 
     def catch_up(self, **flows: tuple[DataFrame, Sink]) -> None:
         """Feed each named stream's new and changed rows to its sink until all input that has arrived is processed."""
-        with ExitStack() as running:
-            with _state_on_disk(self._spark):
-                queries = [self._start(name, *flow) for name, flow in flows.items()]
-            for query in queries:
-                running.callback(query.stop)
+        queries = []
+        try:
+            with _STARTING, _state_on_disk(self._spark):
+                for name, (stream, sink) in flows.items():
+                    queries.append(self._start(name, stream, sink))
             for query in queries:
                 query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
 
     def maintain(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Upsert a streaming aggregate into the table ``name``, catch up, and return the table."""
@@ -66,9 +72,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
     No row may be dropped for being late, so no watermark bounds the state, and it must not have to fit in memory.
     """
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition is a store of its own, and one machine gains nothing from the default of 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -106,10 +106,11 @@ def test_only_qualifying_sheets_are_imputed_even_with_nothing_to_learn_from(spar
 
 def test_double_entries_in_a_crowd_of_near_copies_equal_all_pairs_compared(spark, data_dir, large_plans):
     random = np.random.default_rng(0)
-    cells = np.full((70, len(ITEM_COLUMNS)), "1", dtype=object)
+    cells = np.full((70, len(ITEM_COLUMNS)), "0", dtype=object)
     for row in cells:
         row[random.choice(np.arange(0, 140, random.choice([1, 4, 20])), random.integers(5))] = random.choice(["2", "x"])
-    sheets = [sheet(number, **dict(zip(ITEM_COLUMNS, row))) for number, row in enumerate(cells)]
+    spelled = np.where(cells == "0", random.choice(["0", "-0", " 0.0"], cells.shape), cells)
+    sheets = [sheet(number, **dict(zip(ITEM_COLUMNS, row))) for number, row in enumerate(spelled)]
     differences = {(a, b): (cells[a] != cells[b]).sum() for a, b in combinations(range(70), 2)}
     found = jobs.double_entered_responses(spark, data_dir(responses=sheets + sheets[:9]))
     assert sorted(found.select("response_a", "response_b", "n_different").collect()) == [

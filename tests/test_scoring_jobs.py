@@ -71,6 +71,24 @@ def test_upserting_quarantines_what_cannot_be_settled(spark, data_dir, output_di
     assert tuples(report(output_dir, "unsettled_cells"), "cell", "reason") == unsettled
 
 
+def test_upserting_into_a_folder_keeps_unknown_columns(spark, data_dir, tmp_path, output_dir):
+    files = {name: "participant_id\tnote\nsub-AAA1\tlate\n" for name in ("phenotype/ces.tsv", "phenotype/kss.tsv")}
+    root = write_files(tmp_path / "dataset", files | {"participants.tsv": "participant_id"})
+    jobs.upsert_phenotypes(spark, data_dir(responses=[sheet(1)], labs=[LAB]), output_dir, root)
+    assert (output_dir / "phenotype/ces.tsv").read_text() == "participant_id\tnote\tces_d\nsub-AAA1\tlate\t20\n"
+
+
+def test_a_stopped_run_is_not_resumed_on_changed_input(spark, data_dir, output_dir):
+    folder = data_dir(labs=[LAB])
+    responses = arrow_table("responses", [sheet(1)])
+    pq.write_table(responses.drop_columns("kss"), Path(folder, "responses.parquet"))
+    with pytest.raises(MissingColumnsError):
+        jobs.score_kss(spark, folder, output_dir)
+    pq.write_table(responses, Path(folder, "responses.parquet"))
+    with pytest.raises(FileExistsError, match="on the same input"):
+        jobs.score_kss(spark, folder, output_dir)
+
+
 def test_filling_handedness_changes_no_other_cell(spark, data_dir, output_dir):
     cells = {"age": "025.0", "handedness": "l", "lab": "NA"}
     people = [{"participant_id": name} | cells for name in ("sub-AAA1", "sub-B")]
