@@ -4,40 +4,48 @@ If two sheets differ in at most ``MOST_SLIPS`` items and the items are dealt int
 block is the same in both. Only sheets that share a block are compared. A crowded bucket is split by dealing out
 the items outside its block in the same way, which again loses no pair. Identical sheets are compared as one
 pattern, and whatever is still crowded in the end is tiled over many tasks.
+
+A sheet travels as nine 64-bit words with four bits per item, so blocks and differences are a few bit operations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.cells import null_if_missing
-from cohortframe.functions.expressions import compiled_apart
+from cohortframe.functions.expressions import constant
+from cohortframe.functions.scores import row_sum
 from cohortframe.functions.statistics import varies
 from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import BATTERY, ITEM_COLUMNS
-from cohortframe.operators.sheets import distinct_sheets, parse_sheets
+from cohortframe.operators.sheets import parse_sheets
 from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.scratch import materialize
 
 MOST_SLIPS = 3
 FEWEST_ANSWERS = 100
-CROWDED_BUCKET = 100
+CROWDED_BUCKET = 200
 
 _N_BLOCKS = MOST_SLIPS + 1
-_MOST_SPLITS = 2
+_MOST_SPLITS = 3
+_GAP = 15
+_ITEMS_PER_WORD = 16
+_N_WORDS = -(-len(ITEM_COLUMNS) // _ITEMS_PER_WORD)
 
 
 def double_entries(responses: DataFrame) -> DataFrame:
     """Every pair of well-filled sheets from one lab that differ in at most ``MOST_SLIPS`` items."""
-    suspects = _suspects(responses)
-    members = suspects.select("pattern", "response_id", ID)
-
-    def side(suffix: str) -> DataFrame:
-        return members.toDF(*(f"{name}_{suffix}" for name in members.columns))
-
-    links = materialize(_similar_patterns(suspects))
-    pairs = tiled_join(materialize(tiled_join(links, side("a"), ["pattern_a"])), side("b"), ["pattern_b"])
+    sheets = _packed_sheets(responses)
+    links = materialize(_similar_patterns(sheets))
+    linked = links.select(F.explode(F.array("pattern_a", "pattern_b")).alias("pattern")).distinct()
+    members = sheets.select("pattern", "response_id", ID)
+    members = materialize(stored_lookup_join(members, linked, ["pattern"], "left_semi").distinct())
+    halves = materialize(tiled_join(links, _as_side(members, "a"), ["pattern_a"]))
+    pairs = tiled_join(halves, _as_side(members, "b"), ["pattern_b"])
     first, second = F.col("response_id_a"), F.col("response_id_b")
     return pairs.where((F.col("pattern_a") != F.col("pattern_b")) | (first < second)).select(
         F.least(first, second).alias("response_a"),
@@ -48,68 +56,90 @@ def double_entries(responses: DataFrame) -> DataFrame:
     )
 
 
-def _suspect_ids(responses: DataFrame) -> DataFrame:
-    """The sheets that share a block with another of their lab. Only four hashes per sheet leave the scan."""
-    cells = (f"get({form.answers_column}, {place})" for form in BATTERY for place in range(len(form.items)))
-    answers = [f"coalesce({cell}, double('nan'))" for cell in cells]
-    blocks = (", ".join(answers[block::_N_BLOCKS]) for block in range(_N_BLOCKS))
-    hashes = F.array(*(F.expr(f"xxhash64(lab, {number}, {block})") for number, block in enumerate(blocks)))
-    parsed = parse_sheets(responses, BATTERY, ["response_id", "lab"])
-    hashed = materialize(parsed.select(compiled_apart(F.col("response_id")), hashes).toDF("response_id", "hashes"))
-    placed = hashed.select("response_id", F.explode("hashes").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(varies("response_id").alias("is_shared")).where("is_shared")
-    return materialize(lookup_join(placed, shared, ["bucket"], "left_semi").select("response_id").distinct())
+def _as_side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"{name}_{side}" for name in rows.columns))
 
 
-def _suspects(responses: DataFrame) -> DataFrame:
-    """The well-filled sheets among ``_suspect_ids`` with their ``answers``, and a ``pattern`` that stands for those.
+def _packed_sheets(responses: DataFrame) -> DataFrame:
+    """The sheets that take part, with their ``words`` and a 128-bit hash of lab and answers as their ``pattern``.
 
-    Gaps become NaN, which hashes as a value of its own and equals itself.
+    An item's code is its answer if that is a digit, 15 for a gap, and one of 10 to 14 for any other number. Only a
+    sheet with such a number, which its code does not identify, also keeps its ``answers``, with gaps as NaN.
     """
-    with_lab = responses.where(F.col("lab").isNotNull())
-    found = stored_lookup_join(with_lab, _suspect_ids(with_lab), ["response_id"], "left_semi")
-    answers = F.concat(*(instrument.answers_column for instrument in BATTERY))
-    filled = F.transform(answers, lambda answer: F.coalesce(answer, F.lit(float("nan"))))
-    return materialize(
-        distinct_sheets(found, BATTERY, [ID])
-        .where(F.size(F.array_compact(answers)) >= FEWEST_ANSWERS)
-        .select("response_id", "lab", null_if_missing(F.col(ID)).alias(ID), filled.alias("answers"))
-        .withColumn("pattern", F.array(F.xxhash64("lab", "answers"), F.xxhash64("answers", "lab")))
+
+    def code(answer: Column) -> Column:
+        other = F.when(answer.isNull(), _GAP).otherwise(10 + F.pmod(F.xxhash64(answer), F.lit(5)))
+        return F.coalesce(digit_codes[answer], other)
+
+    digit_codes = F.map_from_arrays(*(constant(list(range(10)), f"array<{kind}>") for kind in ("double", "bigint")))
+    shifted = [f"shiftleft(codes[{item}], {item % _ITEMS_PER_WORD * 4})" for item in range(len(ITEM_COLUMNS))]
+    words = (" | ".join(shifted[word * _ITEMS_PER_WORD :][:_ITEMS_PER_WORD]) for word in range(_N_WORDS))
+    answers, answered = F.concat(*(form.answers_column for form in BATTERY)), F.array_remove("codes", _GAP)
+    exact = F.transform(answers, lambda answer: F.coalesce(answer, F.lit(float("nan"))))
+    parsed = parse_sheets(responses.dropna(subset="lab"), BATTERY, ["response_id", "lab", ID])
+    packed = parsed.withColumn("codes", F.transform(answers, code)).select(
+        "response_id",
+        "lab",
+        null_if_missing(F.col(ID)).alias(ID),
+        F.array(*map(F.expr, words)).alias("words"),
+        F.when(F.array_max(answered) >= 10, exact).alias("answers"),
+        F.size(answered).alias("n_answers"),
     )
+    pattern = F.array(*(F.xxhash64(F.lit(half), "lab", "words", "answers") for half in range(2)))
+    return materialize(packed.withColumn("pattern", pattern)).where(F.col("n_answers") >= FEWEST_ANSWERS)
+
+
+def _mask(items: Iterable[int]) -> list[int]:
+    """The signed words in which all bits of these items are set."""
+    bits = sum(0xF << 4 * item for item in items).to_bytes(8 * _N_WORDS, "little")
+    return [int.from_bytes(bits[8 * word :][:8], "little", signed=True) for word in range(_N_WORDS)]
+
+
+def _block_masks() -> Column:
+    """The items on which a bucket's sheets agree, for a tree of blocks numbered level by level from its root."""
+    fixed: list[list[int]] = [[]]
+    for parent in range(sum(_N_BLOCKS**depth for depth in range(_MOST_SPLITS))):
+        free = [item for item in range(len(ITEM_COLUMNS)) if item not in fixed[parent]]
+        fixed += [fixed[parent] + free[block::_N_BLOCKS] for block in range(_N_BLOCKS)]
+    return constant([_mask(items) for items in fixed], "array<array<bigint>>")
 
 
 def _split(patterns: DataFrame) -> DataFrame:
-    """Move each pattern from its bucket to one sub-bucket per block of the items that are still ``free``."""
-
-    def in_block(block: Column) -> Column:
-        return F.filter("free", lambda _, place: place % _N_BLOCKS == block)
-
-    block = F.col("block")
-    answers = F.transform(in_block(block), lambda item: F.get("answers", item))
-    moved = {"bucket": F.xxhash64("bucket", block, answers), "free": F.array_except("free", in_block(block))}
-    return patterns.withColumn("block", F.explode(F.lit(list(range(_N_BLOCKS))))).withColumns(moved).drop("block")
-
-
-def _buckets(patterns: DataFrame) -> DataFrame:
-    """Each pattern once per final bucket. Any two similar patterns have a bucket in common."""
-    all_items = F.sequence(F.lit(0), F.lit(len(ITEM_COLUMNS) - 1))
-    placed = materialize(_split(patterns.withColumns({"bucket": F.col("lab"), "free": all_items})))
-    settled = placed.limit(0)
-    for _ in range(_MOST_SPLITS):
-        crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
-        if crowded.isEmpty():
-            break
-        settled = settled.unionByName(stored_lookup_join(placed, crowded, ["bucket"], "left_anti"))
-        placed = materialize(_split(stored_lookup_join(placed, crowded, ["bucket"], "left_semi")))
-    return settled.unionByName(placed)
-
-
-def _similar_patterns(suspects: DataFrame) -> DataFrame:
-    """The pairs of patterns within ``MOST_SLIPS`` of each other, each pattern with itself included."""
-    placed = _buckets(suspects.select("pattern", "lab", "answers").dropDuplicates(["pattern"]))
-    left = placed.select("bucket", "lab", F.col("pattern").alias("pattern_a"), F.col("answers").alias("answers_a"))
-    right = placed.select("bucket", F.col("pattern").alias("pattern_b"), F.col("answers").alias("answers_b"))
-    n_different = F.size(F.array_remove(F.zip_with("answers_a", "answers_b", lambda a, b: a == b), True))
-    candidates = tiled_join(left, right, ["bucket"]).where(F.col("pattern_a") <= F.col("pattern_b"))
-    compared = candidates.select("pattern_a", "pattern_b", "lab", n_different.alias("n_different"))
-    return compared.where(F.col("n_different") <= MOST_SLIPS).distinct()
+    """Move each pattern to one bucket per child of its ``block``, and keep it where it is not alone."""
+    children = F.sequence(F.col("block") * _N_BLOCKS + 1, F.col("block") * _N_BLOCKS + _N_BLOCKS)
+    masked = ", ".join(f"words[{word}] & mask[{word}]" for word in range(_N_WORDS))
+    placed = (
+        patterns.select("pattern", "lab", "words", "answers", F.explode(children).alias("block"))
+        .withColumn("mask", F.get(_block_masks(), "block"))
+        .withColumn("bucket", F.expr(f"xxhash64(lab, block, {masked})"))
+        .drop("mask")
+    )
+    shared = placed.groupBy("bucket").count().where(F.col("count") > 1)
+    return materialize(lookup_join(placed, shared, ["bucket"], "inner"))
+
+
+def _count_different() -> Column:
+    """The number of items in which the sheets on the two sides differ."""
+    flipped = (f"(words_a[{word}] ^ words_b[{word}])" for word in range(_N_WORDS))
+    lowest_bits = int("1" * _ITEMS_PER_WORD, 16)
+    by_codes = F.expr(row_sum(f"bit_count(({x} | {x} >> 1 | {x} >> 2 | {x} >> 3) & {lowest_bits})" for x in flipped))
+    by_answers = F.array_size(F.array_remove(F.zip_with("answers_a", "answers_b", lambda a, b: a == b), True))
+    return F.coalesce(F.when(by_codes <= MOST_SLIPS, by_answers), by_codes)
+
+
+def _similar_patterns(sheets: DataFrame) -> DataFrame:
+    """The pairs of patterns within ``MOST_SLIPS`` of each other. A pattern of several sheets is similar to itself."""
+    has_twins = varies("response_id").alias("has_twins")
+    patterns = materialize(sheets.groupBy("pattern", "lab", "words", "answers").agg(has_twins))
+    is_crowded = F.col("count") > CROWDED_BUCKET
+    buckets = [_split(patterns.withColumn("block", F.lit(0)))]
+    while len(buckets) < _MOST_SPLITS and not buckets[-1].where(is_crowded).isEmpty():
+        buckets[-1:] = [buckets[-1].where(~is_crowded), _split(buckets[-1].where(is_crowded))]
+    placed = reduce(lambda some, more: some.unionByName(more), buckets).drop("block", "count")
+    candidates = tiled_join(*(_as_side(placed, side, "bucket", "lab") for side in "ab"), ["bucket", "lab"])
+    similar = (
+        candidates.where(F.col("pattern_a") < F.col("pattern_b"))
+        .select("pattern_a", "pattern_b", "lab", _count_different().alias("n_different"))
+        .where(F.col("n_different") <= MOST_SLIPS)
+    )
+    return similar.distinct().union(patterns.where("has_twins").select("pattern", "pattern", "lab", F.lit(0)))

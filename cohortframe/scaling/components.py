@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import MEGABYTE, stored_within
 
 NODES_PER_CONTRACTION = 500_000
 
+# Edges that are known to take no more space than this are contracted together, which ends the iteration.
+FINISHING_BYTES = 4 * MEGABYTE
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``node``, ``parent``), the smallest node that it is connected to: ``root``.
@@ -23,6 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
     while True:
+        if stored_within(edges, FINISHING_BYTES):
+            edges = edges.repartition(1)
         edges = materialize(edges.mapInArrow(_contract, edges.schema))
         if _is_forest_of_stars(edges):
             roots = edges.select(F.col("parent").alias("node"), "parent").distinct()

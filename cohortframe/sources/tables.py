@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -18,9 +19,10 @@ MOST_TEMPLATE_KEYS = 500
 # Input per micro-batch and core. It also bounds the rows that one hot key can bring to a stateful task.
 BATCH_BYTES_PER_CORE = 64 * MEGABYTE
 
-# The tables that cost far more to parse than to read, and what decides whether they are shared out first.
-_TEXT_TO_PARSE = ("responses", "participants", "phenotypes", "tsv_files", "sidecars", "sidecar_overrides")
-_MOST_FOOTERS_TO_READ = 16
+# The tables that cost more to parse than to shuffle, and the share of busy cores up to which a shuffle pays.
+_SPREAD_UP_TO = dict.fromkeys(["responses", "participants", "phenotypes"], 0.25)
+_SPREAD_UP_TO |= dict.fromkeys(["tsv_files", "sidecars", "sidecar_overrides"], 0.75)
+_FEW_FILES = 16
 _SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 _NEGLIGIBLE_BYTES = MEGABYTE // 2
 
@@ -58,21 +60,7 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, so that an absent one is an error, not all null."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return _spread(table) if name in _TEXT_TO_PARSE else table
-
-
-def _spread(table: DataFrame) -> DataFrame:
-    """Share a table among all cores if its files can keep at most half of them busy. Larger ones stay as read."""
-    spark = table.sparkSession
-    cores, uris = spark.sparkContext.defaultParallelism, table.inputFiles()
-    if len(uris) > min(cores // 2, _MOST_FOOTERS_TO_READ):
-        return table
-    n_splits = n_bytes = 0
-    for file in (Location.of(spark, unquote(uri)) for uri in uris):
-        with file.open() as source:
-            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
-            n_bytes += source.size()
-    return table.repartition(cores) if n_splits <= cores // 2 and n_bytes > _NEGLIGIBLE_BYTES else table
+    return _spread(table, name, [Location.of(spark, unquote(uri)) for uri in table.inputFiles()[: _FEW_FILES + 1]])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,8 +70,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise FileNotFoundError(table.uri)
     batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    if table.is_folder():
+        return reader.parquet(table.uri)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    return reader.parquet(table.uri if table.is_folder() else f"{data_dir}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name, [table])
+
+
+def _spread(table: DataFrame, name: str, files: Sequence[Location]) -> DataFrame:
+    """Share a table of text among all cores if its few row groups would leave most of them idle while it is parsed."""
+    if name not in _SPREAD_UP_TO or len(files) > _FEW_FILES:
+        return table
+    cores, n_splits, n_bytes = table.sparkSession.sparkContext.defaultParallelism, 0, 0
+    for file in files:
+        with file.open() as source:
+            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
+            n_bytes += source.size()
+    is_worth_it = n_splits <= cores * _SPREAD_UP_TO[name] and n_bytes > _NEGLIGIBLE_BYTES
+    return table.repartition(cores) if is_worth_it else table
 
 
 def to_template(table: DataFrame) -> Template:

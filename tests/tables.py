@@ -33,6 +33,7 @@ _LOW_LIMITS = {
     "scaling.joins.PROBE_SHARE": 1.0,
     "scaling.joins.TILE_ROWS": 3,
     "scaling.components.NODES_PER_CONTRACTION": 3,
+    "scaling.components.FINISHING_BYTES": 0,
     "operators.bootstrap.VALUES_PER_CHUNK": 5,
     "operators.deliveries.ROWS_PER_BLOCK": 2,
     "operators.double_entry.CROWDED_BUCKET": 3,
