@@ -11,6 +11,7 @@ from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole
 from cohortframe.functions.expressions import computed_once, constant, first_case
 from cohortframe.model.instruments import BATTERY, RATING_SCALES, Instrument
 from cohortframe.operators.sheets import by_instrument, distinct_sheets, parse_sheets, select_items
+from cohortframe.scaling.sizes import spread
 
 # The share of an instrument's items that one run of equal answers must cover. It must exceed a half.
 STRAIGHT_LINE_SHARE = 0.75
@@ -51,7 +52,8 @@ def unusable_answers(responses: DataFrame) -> DataFrame:
         (~is_whole(answer), "fraction"),
     )
     return (
-        responses.withColumn("cells", F.concat(*(select_items(responses, instrument) for instrument in BATTERY)))
+        spread(responses)
+        .withColumn("cells", F.concat(*(select_items(responses, instrument) for instrument in BATTERY)))
         .select("response_id", "export_id", "lab", F.posexplode_outer("cells").alias("place", "cell"))
         .withColumn("answer", computed_once(coerce_numeric(cell)))
         .select("response_id", item["item"].alias("item"), "export_id", "lab", cell, problem.alias("problem"))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.scaling.joins import lookup_join, stored_lookup_join
+from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 
 N_RESAMPLES = 1_000
@@ -51,7 +51,7 @@ def bootstrap_means(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     )
     limits = totals.groupBy(*by).agg(F.percentile("total", _LIMITS).alias("limits"))
     low, high = (F.col("limits")[place] / F.col("n_participants") for place in range(2))
-    return lookup_join(groups, limits, by).select(
+    return groups.join(limits, by).select(
         *by,
         "n_participants",
         "mean_score",

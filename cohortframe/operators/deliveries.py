@@ -15,6 +15,7 @@ from cohortframe.functions.cells import null_if_missing
 from cohortframe.functions.expressions import constant, first_case
 from cohortframe.model.dictionary import ID
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import spread
 
 ROWS_PER_BLOCK = 1_000
 
@@ -33,7 +34,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         (F.exists(records, lambda record: tsv.count_cells(record) > F.size(header)), "record_longer_than_header"),
     )
     judged = (
-        files.withColumn("text", tsv.without_byte_order_mark(F.col("body")))
+        spread(files)
+        .withColumn("text", tsv.without_byte_order_mark(F.col("body")))
         .withColumn("records", F.when(tsv.quotes_close(text), tsv.split_records(text)))
         .withColumn("header", tsv.split_cells(F.get(records, 0)))
         .withColumn("problem", found_problem)

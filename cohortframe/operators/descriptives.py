@@ -97,7 +97,7 @@ def standardize_within_labs(participants: DataFrame) -> DataFrame:
 
 def lab_effects(participants: DataFrame) -> DataFrame:
     """A one-way analysis of variance of each score by lab: the share of variance between labs, and the F ratio."""
-    labs = (
+    labs = materialize(
         lab_scores(participants)
         .groupBy("score_name", "lab")
         .agg(
@@ -112,7 +112,7 @@ def lab_effects(participants: DataFrame) -> DataFrame:
     n_people, n_labs = F.sum(size), F.count("*")
     grand_mean = F.sum(size * mean) / n_people
     # Centring on the grand mean in a second step avoids the cancellation of a difference of squares.
-    centred = labs.join(labs.groupBy("score_name").agg(grand_mean.alias("centre")), "score_name")
+    centred = stored_lookup_join(labs, labs.groupBy("score_name").agg(grand_mean.alias("centre")), ["score_name"])
     between, within = F.sum(size * (mean - F.col("centre")) ** 2), F.sum(size * F.col("variance"))
     has_error_term = (n_labs > 1) & F.bool_or(F.col("lowest") < F.col("highest"))
     return centred.groupBy("score_name").agg(

@@ -66,7 +66,7 @@ def _new_rows(study: Study, additions: DataFrame) -> DataFrame:
         return F.try_element_at(entries, F.lit(-1))["text"]
 
     per_table = additions.withColumn("table_name", F.explode(F.lit([table.name for table in study.tables])))
-    cells = F.transform(study.fields_of(F.col("table_name")), text_for)
+    cells = F.transform(study.row_fields(), text_for)
     return per_table.select("table_name", null_if_missing(F.col(ID)).alias(ID), cells.alias("cells"))
 
 

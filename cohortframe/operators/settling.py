@@ -53,9 +53,10 @@ def settle(study: Study) -> DataFrame:
 def settle_participants(roster: Study, phenotypes: Study) -> DataFrame:
     """The participants on the roster with their settled values from the roster and the phenotype tables.
 
-    Text columns force a sort-based aggregation, so the much larger phenotype tables are settled on their own.
+    Text columns force a sort-based aggregation, so the much larger phenotype tables are settled on their own. Both
+    results are partitioned by id, so merging them needs no further shuffle.
     """
-    return settle(roster).join(settle(phenotypes), ID, "left")
+    return settle(roster).join(settle(phenotypes).hint("merge"), ID, "left")
 
 
 def long_scores(wide: DataFrame, keep: Sequence[str | Column], scores: Sequence[str]) -> DataFrame:

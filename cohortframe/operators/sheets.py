@@ -13,6 +13,7 @@ from cohortframe.functions.cells import coerce_numeric
 from cohortframe.functions.expressions import as_texts, compiled_apart, constant
 from cohortframe.model.instruments import Instrument
 from cohortframe.scaling.joins import stored_lookup_join
+from cohortframe.scaling.sizes import spread
 
 _SCORE_LABELS = {
     "instrument": "string",
@@ -43,7 +44,8 @@ def parse_sheets(responses: DataFrame, instruments: Sequence[Instrument], keep:
         F.transform(select_items(responses, instrument), coerce_numeric).alias(instrument.answers_column)
         for instrument in instruments
     )
-    return responses.select(*keep, *answers)
+    is_costly = len(instruments) > 1
+    return (spread(responses) if is_costly else responses).select(*keep, *answers)
 
 
 def distinct_sheets(responses: DataFrame, instruments: Sequence[Instrument], keep: Sequence[str] = ()) -> DataFrame:

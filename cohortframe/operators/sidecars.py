@@ -18,6 +18,7 @@ from cohortframe.functions.expressions import computed_once, constant, first_cas
 from cohortframe.functions.paths import sidecar_address, sidecar_path
 from cohortframe.model.dictionary import ID
 from cohortframe.model.template import REQUIRED, Template
+from cohortframe.scaling.sizes import spread
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -30,7 +31,8 @@ _MEMBERS = "map<string,string>"
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
     """Add ``members``, the top-level keys and values of each ``doc``; null if it is not exactly one JSON object."""
-    return sidecars.withColumn("members", computed_once(json_values.parse_object(F.col("doc"))))
+    members = computed_once(json_values.parse_object(F.col("doc")))
+    return spread(sidecars, busy_share=0.75).withColumn("members", members)
 
 
 def describe_sidecars(sidecars: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def describe_sidecars(sidecars: DataFrame) -> DataFrame:
 
 def parse_overrides(overrides: DataFrame) -> DataFrame:
     """Each override with the sidecar ``path`` that it addresses and its ``value``, null if it is not usable JSON."""
-    return overrides.select(
+    return spread(overrides).select(
         "override_id",
         sidecar_path(F.col(ID), F.col("task")).alias("path"),
         "key_name",
@@ -123,13 +125,14 @@ def apply_template(corrected: DataFrame, template: Template) -> DataFrame:
     has_own_mark = F.array_contains(F.map_values("members"), mark) | F.array_contains(F.map_values("overrides"), mark)
     by_default = [key for key, text in template.defaults.items() if text == REQUIRED]
     suspects = F.when(has_own_mark, tagged_keys(sorted(template.keys))).otherwise(tagged_keys(sorted(by_default)))
-    required = F.filter("required", lambda key: resulting_value(key, template) == mark)
+    required = F.filter("suspects", lambda key: resulting_value(key, template) == mark)
     outcome = first_case((F.col("members").isNull(), MALFORMED), (F.size("required") > 0, REJECTED), otherwise=ACCEPTED)
     return (
         alias_keys(corrected, {key: old for key, old in template.aliases.items() if key in template.defaults})
-        .withColumn("required", computed_once(F.when(F.col("members").isNotNull(), suspects)))
+        .withColumn("suspects", computed_once(F.when(F.col("members").isNotNull(), suspects)))
         .withColumn("required", required)
         .withColumn("outcome", outcome)
+        .drop("suspects")
     )
 
 

@@ -16,8 +16,9 @@ from cohortframe.errors import MissingColumnsError, NotWholeError
 from cohortframe.functions.cells import is_not_whole, null_if_missing, whole_number
 from cohortframe.functions.expressions import as_texts, constant, first_case, named
 from cohortframe.functions.tsv import join_cells
-from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, STUDY_TABLES, Table
+from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, STUDY_TABLES, Field, Table
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import spread
 
 _FIELD = "struct<number:int,name:string,low:double,high:double,is_integer:boolean,codes:array<string>>"
 
@@ -80,7 +81,7 @@ class Study:
         own = {table.name: table.header for table in self.tables}
         widened = tuple(table.completing(own.get(table.name, ())) for table in tables)
         study = Study(widened, self.only(*(table.name for table in tables)).rows)
-        cells = F.transform(study.fields_of(F.col("table_name")), lambda _, place: F.get("cells", place))
+        cells = F.transform(study.row_fields(), lambda _, place: F.get("cells", place))
         return study.with_rows(study.rows.withColumn("cells", cells))
 
     def stored(self) -> Study:
@@ -91,23 +92,21 @@ class Study:
         """The same tables with other rows. Further columns are carried along."""
         return replace(self, rows=rows)
 
-    def fields_of(self, table_name: Column) -> Column:
-        """The dictionary's entries for a table's cells. ``number`` counts the fields of all tables in turn."""
+    def row_fields(self) -> Column:
+        """The dictionary's entries for a row's cells. ``number`` counts the fields of all tables in turn."""
         numbers = count()
-        entries = {
-            table.name: [
-                {"number": next(numbers), "name": field.name, "is_integer": field.is_integer}
-                | {"codes": list(field.codes) or None}
-                | dict(zip(("low", "high"), field.bounds or ()))
-                for field in table.fields
-            ]
-            for table in self.tables
-        }
-        return constant(entries, f"map<string,array<{_FIELD}>>")[table_name]
+
+        def entry(field: Field) -> dict:
+            low, high = field.bounds or (None, None)
+            limits = {"low": low, "high": high, "is_integer": field.is_integer, "codes": list(field.codes) or None}
+            return {"number": next(numbers), "name": field.name} | limits
+
+        entries = {table.name: [entry(field) for field in table.fields] for table in self.tables}
+        return constant(entries, f"map<string,array<{_FIELD}>>")[F.col("table_name")]
 
     def cells(self) -> DataFrame:
         """The rows cell by cell, each ``cell`` with its dictionary entry ``field``."""
-        rows = self.rows.withColumn("fields", self.fields_of(F.col("table_name")))
+        rows = spread(self.rows).withColumn("fields", self.row_fields())
         cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell"))
         return cells.withColumn("field", F.get("fields", "place")).drop("cells", "fields", "place")
 
@@ -118,7 +117,7 @@ class Study:
             plain = F.when(is_integer, whole_number(F.get("cells", place)).cast("string"))
             tidy[place] = F.coalesce(plain, tidy[place])
         cells = F.slice(F.array(*tidy).cast("array<string>"), 1, F.size("cells"))
-        return self.with_rows(self.rows.withColumn("cells", cells))
+        return self.with_rows(spread(self.rows, busy_share=0.5).withColumn("cells", cells))
 
     def lines(self) -> DataFrame:
         """The rows with their record in the table's file, ``line``, in place of their cells."""

@@ -55,9 +55,7 @@ def duplicate_participants(study: Study) -> DataFrame:
         F.count("*").alias("n_distinct"),
         F.array(*(varies(F.get("cells", place)) for place in range(study.width))).alias("conflicts"),
     )
-    names = F.zip_with(
-        study.fields_of(F.col("table_name")), "conflicts", lambda field, conflict: F.when(conflict, field["name"])
-    )
+    names = F.zip_with(study.row_fields(), "conflicts", lambda field, conflict: F.when(conflict, field["name"]))
     return repeated.where(F.col("n_rows") > 1).select(
         "table_name", ID, "n_rows", "n_distinct", F.array_join(names, ",").alias("conflicting_columns")
     )
@@ -111,11 +109,13 @@ def cohort_flow(participants: DataFrame, manifest: DataFrame, accepted_sidecars:
     """Per lab, how many settled ``participants`` are left after each requirement for analysis in turn."""
     path = F.col("path")
     is_usable = is_signal_file() & (F.col("size_bytes") > 0)
-    entries = subject_entries(manifest).select(ID, F.when(is_usable, sidecar_of(path)).alias("sidecar")).distinct()
+    entries = subject_entries(manifest).select(ID, F.when(is_usable, sidecar_of(path)).alias("sidecar"))
     accepted = subject_entries(accepted_sidecars).select(ID, path.alias("sidecar"), F.lit(True).alias("accepted"))
-    # Joining on the subject as well spreads the many entries that have no sidecar to look for.
     subjects = (
-        entries.join(accepted, [ID, "sidecar"], "left")
+        entries.unionByName(accepted, allowMissingColumns=True)
+        .groupBy(ID, "sidecar")
+        .agg(F.max("accepted").alias("accepted"), F.bool_or(F.col("accepted").isNull()).alias("is_in_manifest"))
+        .where("is_in_manifest")
         .groupBy(ID)
         .agg(F.count("sidecar").alias("n_recordings"), F.count("accepted").alias("n_accepted"))
     )
@@ -131,7 +131,7 @@ def cohort_flow(participants: DataFrame, manifest: DataFrame, accepted_sidecars:
     for stage, requirement in requirements.items():
         passed &= requirement
         counts.append(F.count_if(passed).alias(stage))
-    return participants.join(subjects, ID, "left").groupBy("lab").agg(*counts)
+    return participants.join(subjects.hint("merge"), ID, "left").groupBy("lab").agg(*counts)
 
 
 def compare_studies(old: Study, new: Study) -> DataFrame:

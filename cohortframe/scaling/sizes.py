@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +16,40 @@ from cohortframe.sources.location import Location
 
 MEGABYTE = 1 << 20
 
-# Input in more files than this counts as large without asking for the size of each.
+# Input in more files than these counts as large without a look at each.
 _MOST_FILES_TO_MEASURE = 256
+_MOST_FOOTERS_TO_READ = 16
+
+_SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
+_NEGLIGIBLE_BYTES = MEGABYTE // 2
+
+
+def _files_behind(rows: DataFrame, most: int) -> list[Location]:
+    """The files that ``rows`` are read from; none if there are more than ``most`` or they are not known."""
+    uris = [] if rows.isStreaming else rows.inputFiles()
+    return [Location.of(rows.sparkSession, unquote(uri)) for uri in uris] if len(uris) <= most else []
 
 
 def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether the files behind ``rows`` are known to total at most ``limit_bytes``. No Spark job is run."""
-    files = rows.inputFiles()
-    sizes = (Location.of(rows.sparkSession, unquote(uri)).size() for uri in files)
-    return 0 < len(files) <= _MOST_FILES_TO_MEASURE and all(total <= limit_bytes for total in accumulate(sizes))
+    files = _files_behind(rows, _MOST_FILES_TO_MEASURE)
+    return bool(files) and all(total <= limit_bytes for total in accumulate(file.size() for file in files))
+
+
+def spread(rows: DataFrame, busy_share: float = 0.25, like: DataFrame | None = None) -> DataFrame:
+    """Share rows among all cores before costly parsing, if their scan would occupy at most ``busy_share`` of them.
+
+    That is so only for a Parquet table of a few row groups; a large one is never shuffled. A stream is judged by
+    the table that it is ``like``.
+    """
+    cores, n_splits, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, 0, 0
+    for file in _files_behind(rows if like is None else like, _MOST_FOOTERS_TO_READ):
+        if not file.path.endswith(".parquet"):
+            return rows
+        with file.open() as source:
+            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
+            n_bytes += source.size()
+    return rows.repartition(cores) if n_splits <= cores * busy_share and n_bytes > _NEGLIGIBLE_BYTES else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from urllib.parse import unquote
-
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
 from cohortframe.model.instruments import ITEM_COLUMNS
 from cohortframe.model.template import Template
-from cohortframe.scaling.sizes import MEGABYTE, collect_at_most
+from cohortframe.scaling.sizes import MEGABYTE, collect_at_most, spread
 from cohortframe.sources.location import Location
 
 MOST_TEMPLATE_KEYS = 500
@@ -19,13 +15,6 @@ MOST_TEMPLATE_KEYS = 500
 # Input per micro-batch and core. It also bounds the rows that one hot key can bring to a stateful task.
 BATCH_BYTES_PER_CORE = 64 * MEGABYTE
 
-# The tables that cost more to parse than to shuffle, and the share of busy cores up to which a shuffle pays.
-_SPREAD_UP_TO = dict.fromkeys(["responses", "participants", "phenotypes"], 0.25)
-_SPREAD_UP_TO |= dict.fromkeys(["tsv_files", "sidecars", "sidecar_overrides"], 0.75)
-_FEW_FILES = 16
-_SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
-_NEGLIGIBLE_BYTES = MEGABYTE // 2
-
 
 def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
@@ -59,8 +48,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, so that an absent one is an error, not all null."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return _spread(table, name, [Location.of(spark, unquote(uri)) for uri in table.inputFiles()[: _FEW_FILES + 1]])
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,20 +61,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if table.is_folder():
         return reader.parquet(table.uri)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), name, [table])
-
-
-def _spread(table: DataFrame, name: str, files: Sequence[Location]) -> DataFrame:
-    """Share a table of text among all cores if its few row groups would leave most of them idle while it is parsed."""
-    if name not in _SPREAD_UP_TO or len(files) > _FEW_FILES:
-        return table
-    cores, n_splits, n_bytes = table.sparkSession.sparkContext.defaultParallelism, 0, 0
-    for file in files:
-        with file.open() as source:
-            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
-            n_bytes += source.size()
-    is_worth_it = n_splits <= cores * _SPREAD_UP_TO[name] and n_bytes > _NEGLIGIBLE_BYTES
-    return table.repartition(cores) if is_worth_it else table
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return spread(stream, like=spark.read.schema(SCHEMAS[name]).parquet(table.uri)) if name == "responses" else stream
 
 
 def to_template(table: DataFrame) -> Template:

@@ -47,11 +47,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"lab": "CCC", "bisbas_order": "General", "bfi_order": "en-1", "panas_order": "any", "stai_order": None},
         ],
         "responses": _with_copies(random, _responses(random)),
-        "participants": _with_copies(random, [_study_row(random, ROSTER.columns) for _ in range(40)]),
+        "participants": _with_copies(random, _study_rows(random, ROSTER.columns)),
         "phenotypes": [
-            _study_row(random, SCORES) | {"table_name": name}
-            for name in [*(table.name for table in PHENOTYPE_TABLES[1:]), "KSS", "participants"]
-            for _ in range(30)
+            row | {"table_name": name}
+            for name in [*(table.name for table in PHENOTYPE_TABLES), "KSS", "participants"]
+            for row in _study_rows(random, SCORES)
         ],
         "roster_changes": _with_copies(random, [_request(random, number) for number in range(30)]),
         "tsv_files": [_tsv_file(random, number) for number in range(150)],
@@ -117,6 +117,12 @@ def _study_row(random: Random, columns: tuple[str, ...]) -> dict:
     return {"participant_id": _participant(random)} | {name: _cell(random, FIELDS[name]) for name in columns}
 
 
+def _study_rows(random: Random, columns: tuple[str, ...]) -> list[dict]:
+    """Rows of ids that repeat and so mostly disagree, and of ids that occur once and so mostly settle."""
+    rows = [_study_row(random, columns) for _ in range(90)]
+    return rows[:30] + [row | {"participant_id": f"sub-DDD{number}"} for number, row in enumerate(rows[30:], start=5)]
+
+
 def _request(random: Random, number: int) -> dict:
     names = random.choices([*FIELDS, "age", "Age", "panas_s_NA", "participant_id", None], k=random.randrange(12))
     cells = [{"name": name, "text": _cell(random, FIELDS.get(name, FIELDS["age"]))} for name in names]

@@ -15,7 +15,7 @@ from cohortframe.scaling.as_of import as_of_join
 from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.products import collect_cross_products, with_intercept
 from cohortframe.scaling.scratch import materialize, scratch_folder
-from cohortframe.scaling.sizes import collect_at_most
+from cohortframe.scaling.sizes import collect_at_most, spread
 from cohortframe.sources.sorted_lines import SortedLines
 from tests.comparison import physical_plan
 from tests.tables import NOON
@@ -117,6 +117,13 @@ def test_cross_products_equal_those_of_the_whole_matrix(spark):
         assert np.array_equal(products, design.T @ design)
 
 
+def test_only_a_table_of_few_row_groups_is_spread(spark):
+    noise = spark.range(0, 100_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("text"))
+    assert "Exchange" in physical_plan(spread(materialize(noise)))
+    assert "Exchange" not in physical_plan(spread(materialize(noise.repartition(20))))
+    assert "Exchange" not in physical_plan(spread(noise))
+
+
 def test_an_oversized_table_of_settings_is_refused_not_cut(spark):
     with pytest.raises(CurationError, match="more than 3 rows"):
         collect_at_most(spark.range(4), 3, "the template")
