@@ -15,7 +15,7 @@ MISSING_MARKS = (
 
 NUMBER = "(?i) *+[+-]?(([0-9]++[.]?[0-9]*+|[.][0-9]++)(e[+-]?[0-9]++)?|inf|infinity) *+"
 
-# From this magnitude on, a double no longer tells every 15-digit integer from its neighbours' fractions.
+# A double holds 15 decimal digits, so from this magnitude on it cannot be trusted to show a fraction.
 WHOLE_LIMIT = 1e15
 
 _USUAL_SPELLINGS = {f"{digit}{ending}": int(digit) for ending in ("", ".0") for digit in "1234056789"}

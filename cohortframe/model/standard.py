@@ -47,8 +47,9 @@ FREE_PATHS = (
 # Metadata with these extensions may lie above the data that it describes and leave out entities.
 INHERITABLE_EXTENSIONS = (".json", ".tsv", ".bval", ".bvec")
 
-# Recordings in these formats are folders, whose content belongs to the format. One format has no extension.
-FOLDER_EXTENSIONS = ("", ".ds", ".mefd", ".ome.zarr")
+# Recordings in these formats are folders, whose content belongs to the format. One MEG format has no extension.
+NO_EXTENSION = ""
+FOLDER_EXTENSIONS = (NO_EXTENSION, ".ds", ".mefd", ".ome.zarr")
 
 
 class FileRule(NamedTuple):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import constant
@@ -13,7 +13,8 @@ from cohortframe.model.dictionary import NUMERIC_SCORES
 from cohortframe.operators.descriptives import lab_scores
 from cohortframe.scaling.scratch import materialize
 
-_TOLERANCE = 1e-11
+# Convergence is quadratic, so after a step of this relative size the error is about its square.
+_LAST_STEP_SHARE = 1e-6
 _MOST_STEPS = 100
 
 
@@ -34,20 +35,22 @@ def pool_effects(effects: DataFrame) -> DataFrame:
     concave and nearly straight, gets there from below in a few aggregates over the table of lab effects.
     """
     effects = materialize(effects)
-    tau2 = dict.fromkeys(NUMERIC_SCORES, 0.0)
-    centre = {row["score_name"]: row["pooled_effect"] for row in _weighted_fit(effects, tau2, tau2).collect()}
-    homogeneity = {}
+    tau2, centre = dict.fromkeys(NUMERIC_SCORES, 0.0), dict.fromkeys(NUMERIC_SCORES, 0.0)
+    fits = _weighted_fit(effects, tau2, centre).collect()
+    q_at_zero = {fit["score_name"]: max(fit["q"], 0.0) for fit in fits}
     for _ in range(_MOST_STEPS):
-        fits = _weighted_fit(effects, tau2, centre).collect()
-        homogeneity = homogeneity or {fit["score_name"]: fit["q"] for fit in fits}
-        centre = {fit["score_name"]: fit["pooled_effect"] for fit in fits}
         steps = {fit["score_name"]: _newton_step(fit) for fit in fits}
         tau2 = {name: tau2[name] + step for name, step in steps.items()}
-        if all(step**2 <= _TOLERANCE * tau2[name] ** 2 for name, step in steps.items()):
+        centre = {fit["score_name"]: fit["pooled_effect"] for fit in fits}
+        if all(step <= _LAST_STEP_SHARE * tau2[name] for name, step in steps.items()):
             break
-    q_statistic = constant(homogeneity, "map<string,double>")[F.col("score_name")].alias("q_statistic")
-    columns = ["score_name", "n_labs", "pooled_effect", "standard_error", "tau2", q_statistic]
-    return _weighted_fit(effects, tau2, centre).select(*columns)
+        fits = _weighted_fit(effects, tau2, centre).collect()
+    columns = ["score_name", "n_labs", "pooled_effect", "standard_error", "tau2"]
+    return _weighted_fit(effects, tau2, centre).select(*columns, _per_score(q_at_zero).alias("q_statistic"))
+
+
+def _per_score(values: Mapping[str, float]) -> Column:
+    return constant(values, "map<string,double>")[F.col("score_name")]
 
 
 def _newton_step(fit: Row) -> float:
@@ -57,7 +60,7 @@ def _newton_step(fit: Row) -> float:
 
 def _weighted_fit(effects: DataFrame, tau2: Mapping[str, float], centre: Mapping[str, float]) -> DataFrame:
     """The fit at given ``tau2``, with Q and its rate of decline. Effects are taken from ``centre`` for precision."""
-    between, origin = (constant(values, "map<string,double>")[F.col("score_name")] for values in (tau2, centre))
+    between, origin = _per_score(tau2), _per_score(centre)
     weight, distance = 1 / (F.col("variance") + between), F.col("effect") - origin
     shift = F.sum(weight * distance) / F.sum(weight)
     decline = F.sum((weight * distance) ** 2) - 2 * shift * F.sum(weight**2 * distance) + shift**2 * F.sum(weight**2)

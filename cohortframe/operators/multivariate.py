@@ -22,7 +22,7 @@ DEPRESSION_PREDICTORS = ("stai_t_trait", "stai_t_state", "bfi_neg", "panas_s_na"
 OUTLIER_DISTANCE_SQ = 37.697
 
 _EM_TOLERANCE = 1e-12
-_MOST_EM_STEPS = 100_000
+_MOST_EM_STEPS = 20_000
 
 
 def _products(rows: DataFrame, scores: Sequence[str]) -> np.ndarray:

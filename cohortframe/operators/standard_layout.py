@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +40,26 @@ def check_against_standard(manifest: DataFrame) -> DataFrame:
     return judged.select(path, *details, "verdict")
 
 
+def _demands_by_folder(rule: standard.FileRule) -> dict[str, dict]:
+    """What a rule asks of a file in each of its datatype folders and, under the empty name, above them."""
+    extensions, required = rule.extensions.split(), rule.required.split()
+    if ".ds" in extensions:
+        extensions.append(standard.NO_EXTENSION)
+    in_place = {"extensions": extensions, "required": ["sub", *required]}
+    in_place["allowed"] = ["sub", "ses", *required, *rule.optional.split()]
+    if rule.datatypes == standard.NO_DATATYPE:
+        return {"": in_place}
+    inheritable = [extension for extension in extensions if extension in standard.INHERITABLE_EXTENSIONS]
+    inherited = in_place | {"extensions": inheritable, "required": []}
+    return dict.fromkeys(rule.datatypes.split(), in_place) | {"": inherited}
+
+
 def _rules_for_suffix() -> Column:
-    """The rules for the file's suffix in its folder. Above the datatype folders, they are those of inheritance."""
+    """The rules for the file's suffix in its folder."""
     rules: dict[str, dict[str, list]] = {}
     for rule in standard.FILE_RULES:
-        extensions, required = rule.extensions.split(), rule.required.split()
-        allowed = ["sub", "ses", *required, *rule.optional.split()]
-        inheritable = [extension for extension in extensions if extension in standard.INHERITABLE_EXTENSIONS]
-        in_place = {"extensions": extensions + [""] * (".ds" in extensions), "required": required, "allowed": allowed}
-        above = {"extensions": inheritable, "required": ["sub"] * (rule.datatypes == standard.NO_DATATYPE)}
-        for suffix in rule.suffixes.split():
-            rules.setdefault("", {}).setdefault(suffix, []).append(above | {"allowed": allowed})
-            for datatype in rule.datatypes.split():
-                rules.setdefault(datatype, {}).setdefault(suffix, []).append(in_place)
+        for suffix, (datatype, demands) in product(rule.suffixes.split(), _demands_by_folder(rule).items()):
+            rules.setdefault(datatype, {}).setdefault(suffix, []).append(demands)
     rule_type = "struct<extensions:array<string>,required:array<string>,allowed:array<string>>"
     return constant(rules, f"map<string,map<string,array<{rule_type}>>>")[F.col("datatype")][F.col("suffix")]
 

@@ -12,9 +12,9 @@ from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import MEGABYTE, stored_within
 
-NODES_PER_CONTRACTION = 500_000
+NODES_HELD_PER_TASK = 500_000
 
-# Edges that are known to take no more space than this are contracted together, which ends the iteration.
+# Edges that are known to take no more space than this are collapsed together, which ends the iteration.
 FINISHING_BYTES = 4 * MEGABYTE
 
 
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``node``, ``parent``), the smallest node that it is connected to: ``root``.
 
     Large-star and small-star steps (Kiveris et al. 2014) alternate until every node points straight at its root,
-    which takes a logarithmic number of passes even for one long chain. In between, each task contracts the edges
+    which takes a logarithmic number of passes even for one long chain. In between, each task collapses the edges
     it holds anyway, which settles most small components early.
     """
     edges = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
     while True:
         if stored_within(edges, FINISHING_BYTES):
             edges = edges.repartition(1)
-        edges = materialize(edges.mapInArrow(_contract, edges.schema))
+        edges = materialize(edges.mapInArrow(_collapse, edges.schema))
         if _is_forest_of_stars(edges):
             roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
             return edges.union(roots).withColumnRenamed("parent", "root")
@@ -56,7 +56,7 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by ones from each node to the smallest node reachable in the same bounded stretch of input."""
     parents: dict = {}
 
@@ -76,7 +76,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
             smaller, greater = sorted(map(root, ends))
             parents[greater] = smaller
-            if len(parents) >= NODES_PER_CONTRACTION:
+            if len(parents) >= NODES_HELD_PER_TASK:
                 yield flush(batch.schema)
     if parents:
         yield flush(batch.schema)

@@ -18,7 +18,7 @@ from cohortframe.sources.location import Location
 
 log = logging.getLogger(__name__)
 
-# Both lie where the layout rules allow any file, so an output folder can be published as it is.
+# Both lie where the layout rules allow any file, so they never make an output folder illegal.
 REPORTS = "derivatives/reports"
 _STATE = "derivatives/run"
 _STARTED = f"{_STATE}/started.json"

@@ -37,10 +37,10 @@ def write_sidecars(run: Run, conformed: DataFrame, template: Template) -> int:
 
     A path that would leave the output folder, or that no file can have, is reported instead.
     """
-    files = accepted(conformed).select("path", conformed_json(template).alias("text"))
-    is_writable = is_writable_path(F.col("path"))
-    run.report("unwritable_sidecars", files.where(~is_writable))
-    return write_files(files.where(is_writable), run.root, run.staging, _indented)
+    is_writable, columns = is_writable_path(F.col("path")), ["path", conformed_json(template).alias("text")]
+    run.report("unwritable_sidecars", accepted(conformed).where(~is_writable).select(*columns))
+    writable = share_out(accepted(conformed).where(is_writable), conformed.count())
+    return write_files(writable.select(*columns), run.root, run.staging, _indented)
 
 
 def _indented(text: str) -> str:

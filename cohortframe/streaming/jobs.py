@@ -2,7 +2,8 @@
 
 Each processes the input files that it has not seen yet, updates its tables in ``output_dir`` and returns the
 current result. Call it again with the same folder, on a schedule or after a stop, and it carries on without losing
-or repeating a row. No row is dropped for being late.
+or repeating a row. With ``follow`` it keeps waiting for new files until it is stopped. No row is dropped for being
+late.
 """
 
 from __future__ import annotations
@@ -24,12 +25,14 @@ def _scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.score_each_sheet(stream_table(spark, data_dir, "responses"), read_table(spark, data_dir, "labs"))
 
 
-def stream_score_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Score sheets as they arrive and append each to ``scores`` once, however often it is sent.
 
     A sheet is judged on its own answers only. Its rejected instruments go to ``quarantine`` with the reason.
     """
-    folder = StreamFolder(spark, "stream_score_responses", output_dir)
+    folder = StreamFolder(spark, "stream_score_responses", output_dir, follow)
     sheets = aggregates.first_sightings(_scored_stream(spark, data_dir), ["response_id"])
 
     def reasons(rows: DataFrame) -> DataFrame:
@@ -44,17 +47,21 @@ def stream_score_responses(spark: SparkSession, data_dir: str, output_dir: str |
     return scores.read().select("response_id", ID, F.size("rejected").alias("n_rejected"), *SCORES)
 
 
-def stream_phenotype_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_phenotype_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Keep each participant's latest value of every score. Neither a null nor a late older sheet overwrites one."""
-    folder = StreamFolder(spark, "stream_phenotype_upsert", output_dir)
+    folder = StreamFolder(spark, "stream_phenotype_upsert", output_dir, follow)
     table = folder.maintain("current_scores", aggregates.current_scores(_scored_stream(spark, data_dir)), [ID])
     scores = table.select(ID, F.explode("scores").alias("score_name", "sheet")).where(F.col("sheet").isNotNull())
     return scores.select(ID, "score_name", "sheet.score", "sheet.response_id", "sheet.submitted_at")
 
 
-def stream_export_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_export_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Keep a table of alerts for the exports and instruments in which an answer out of range has turned up."""
-    folder = StreamFolder(spark, "stream_export_checks", output_dir)
+    folder = StreamFolder(spark, "stream_export_checks", output_dir, follow)
     alerts = aggregates.export_alerts(stream_table(spark, data_dir, "responses"))
     return (
         folder.maintain("alerts", alerts, ["export_id"])
@@ -70,16 +77,20 @@ def stream_export_checks(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def stream_daily_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_intake(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Track recruitment: sheets, participants and late deliveries per lab and day of filling in."""
     intake = aggregates.daily_intake(stream_table(spark, data_dir, "responses"))
-    folder = StreamFolder(spark, "stream_daily_intake", output_dir)
+    folder = StreamFolder(spark, "stream_daily_intake", output_dir, follow)
     return folder.maintain("daily_intake", intake, ["lab", "intake_date"])
 
 
-def stream_layout_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_layout_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Watch each lab's share of misnamed files over a sliding week, and append each one to ``illegal_paths``."""
-    folder = StreamFolder(spark, "stream_layout_monitor", output_dir)
+    folder = StreamFolder(spark, "stream_layout_monitor", output_dir, follow)
     manifest = stream_table(spark, data_dir, "file_manifest")
     shares = aggregates.weekly_illegal_share(manifest)
     offenders = layout.invalid_paths(manifest).select("path", "lab", "uploaded_at")
@@ -89,13 +100,16 @@ def stream_layout_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     return weeks.read()
 
 
-def stream_sidecar_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sidecar_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Conform each sidecar when it is uploaded, and again whenever an override for it arrives.
 
     The table ``sidecars`` has the ``conformed_json`` of the accepted ones. A rejected sidecar gets it as soon as
     an override supplies what it lacks.
     """
-    folder, template = StreamFolder(spark, "stream_sidecar_updates", output_dir), Inputs(spark, data_dir).template
+    folder = StreamFolder(spark, "stream_sidecar_updates", output_dir, follow)
+    template = Inputs(spark, data_dir).template
     delivered, overrides = (stream_table(spark, data_dir, name) for name in ("sidecars", "sidecar_overrides"))
     changed = aggregates.sidecars_with_overrides(delivered, overrides, template)
     conformed = sidecars.apply_template(sidecars.parse_sidecars(changed), template).select(
@@ -109,13 +123,15 @@ def stream_sidecar_updates(spark: SparkSession, data_dir: str, output_dir: str |
     return folder.maintain("sidecars", conformed, ["path"]).drop("conformed_json")
 
 
-def stream_roster_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_roster_membership(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Keep track of who is in the study, starting from the roster, while requests arrive out of order.
 
     A late drop can undo any number of adds, so no fixed state per participant would do. The requests are kept in
     a table instead, and each batch works out again the participants whom it concerns.
     """
-    folder = StreamFolder(spark, "stream_roster_membership", output_dir)
+    folder = StreamFolder(spark, "stream_roster_membership", output_dir, follow)
     changes = stream_table(spark, data_dir, "roster_changes").select("change_id", ID, "change_type", "requested_at")
     counts = Inputs(spark, data_dir).study([ROSTER]).rows.groupBy(ID).agg(F.count("*").alias("n_listed"))
     start, log = folder.table("starting_roster", counts.schema), folder.table("requests", changes.schema)
@@ -134,12 +150,14 @@ def stream_roster_membership(spark: SparkSession, data_dir: str, output_dir: str
     return members.read()
 
 
-def stream_unrecorded_visits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_unrecorded_visits(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, follow: bool = False
+) -> DataFrame:
     """Keep the sheets for which no recording has been uploaded from a day before to a week after they were filled in.
 
     A sheet leaves the result when such an upload turns up, whichever of the two arrives first.
     """
-    folder = StreamFolder(spark, "stream_unrecorded_visits", output_dir)
+    folder = StreamFolder(spark, "stream_unrecorded_visits", output_dir, follow)
     sheets = visits.visits(stream_table(spark, data_dir, "responses"))
     marks = visits.upload_marks(stream_table(spark, data_dir, "file_manifest"))
     uploads = folder.table("uploads", marks.schema)

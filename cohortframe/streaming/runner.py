@@ -16,6 +16,8 @@ from cohortframe.streaming.tables import VersionedTable
 
 Sink = Callable[[DataFrame, int], object]
 
+POLL_INTERVAL = "5 seconds"
+
 # Queries copy the session's settings as they start, so jobs in different threads must start one after another.
 _STARTING = Lock()
 _STATE_SETTINGS = {
@@ -33,8 +35,9 @@ class StreamFolder:
     Without ``output_dir`` the job starts from nothing, in a fresh folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, job: str, output_dir: str | None) -> None:
+    def __init__(self, spark: SparkSession, job: str, output_dir: str | None, follow: bool = False) -> None:
         self._spark = spark
+        self._trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
         self._root = Location.of(spark, output_dir) if output_dir else scratch_folder(spark, job)
         self._checkpoints = self._root / "checkpoints" / job
 
@@ -43,7 +46,7 @@ class StreamFolder:
         return VersionedTable(self._spark, self._root / name, schema, keys)
 
     def catch_up(self, **flows: tuple[DataFrame, Sink]) -> None:
-        """Feed each named stream's new and changed rows to its sink until all input that has arrived is processed."""
+        """Feed each named stream's new and changed rows to its sink, until no input is left or the job is stopped."""
         queries = []
         try:
             with _STARTING, _state_on_disk(self._spark):
@@ -62,7 +65,7 @@ class StreamFolder:
         return table.read()
 
     def _start(self, name: str, stream: DataFrame, sink: Sink) -> StreamingQuery:
-        writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(availableNow=True)
+        writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**self._trigger)
         return writer.option("checkpointLocation", (self._checkpoints / name).uri).start()
 
 

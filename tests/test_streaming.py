@@ -1,6 +1,6 @@
 """The streaming jobs give the batch result however the input is cut up and wherever they are stopped."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,12 +8,12 @@ import pytest
 
 from cohortframe.catalog import cross_checks, jobs
 from cohortframe.sources.location import Location
-from cohortframe.streaming import tables
-from cohortframe.streaming.jobs import stream_sidecar_updates
+from cohortframe.streaming import runner, tables
+from cohortframe.streaming.jobs import stream_daily_intake, stream_sidecar_updates
 from cohortframe.streaming.tables import VersionedTable, read_stream_table
 from tests.awkward_study import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import arrow_table, override, sidecar, template_rows
+from tests.tables import arrow_table, override, sheet, sidecar, template_rows
 
 STREAMING_JOBS = [name for name in jobs() if name.startswith("stream_")]
 FIXED_TABLES = ("labs", "participants", "phenotypes", "sidecar_template")
@@ -22,7 +22,8 @@ FIXED_TABLES = ("labs", "participants", "phenotypes", "sidecar_template")
 def deliver(folder, name, rows):
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "incoming")
+    (folder / "incoming").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def forget_last_commit(output):
@@ -84,6 +85,24 @@ def test_an_override_releases_a_rejected_sidecar(spark, tmp_path, output_dir):
     assert conformed() == [("accepted", '{"Rate":500,"Task":"rest"}'), ("accepted", '{"Rate":250,"Task":"rest"}')]
 
 
+def test_a_following_job_takes_in_files_that_arrive_while_it_runs(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "POLL_INTERVAL", "100 milliseconds")
+    deliver(tmp_path, "responses", [sheet(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_daily_intake, spark, str(tmp_path), output_dir, follow=True)
+        while not spark.streams.active:
+            assert not wait([job], timeout=0.1).done, job.result()
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "responses", [sheet(1), sheet(2)])
+            while query.lastProgress["batchId"] < 1:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().select("n_sheets", "n_participants").collect() == [(2, 2)]
+
+
 def test_a_table_keeps_each_keys_latest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "VERSIONS_PER_SNAPSHOT", 2)
     batches = [[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [(None, 3)]]
