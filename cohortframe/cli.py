@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from cohortframe.catalog import jobs
 from cohortframe.errors import CurationError
+from cohortframe.scaling.scratch import temporary_tables
 from cohortframe.session import build_session
 
 _HELP = {
@@ -52,13 +53,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, result_dir = jobs()[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortframe").setLevel(logging.INFO)
-    try:
-        result = job(build_session(), **options)
-    except (CurationError, FileExistsError, FileNotFoundError) as refusal:
-        print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
-        return 1
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    with temporary_tables():
+        try:
+            result = job(build_session(), **options)
+        except (CurationError, FileExistsError, FileNotFoundError) as refusal:
+            print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
+            return 1
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show()
     return 0

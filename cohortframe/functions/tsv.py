@@ -17,7 +17,8 @@ NEEDS_QUOTES = '["\t\r\n]'
 
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 _CELL = rf'(?:{_QUOTED}|(?!")(?:[^\t\r\n]++|\r(?!\n))*+)'
-_RECORD = rf"{_CELL}(?:\t{_CELL})*+"
+RECORD = rf"{_CELL}(?:\t{_CELL})*+"
+RECORDS = rf"{RECORD}(?:\r?\n{RECORD})*+"
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -27,12 +28,12 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def quotes_close(text: Column) -> Column:
     """Whether every quoted cell closes right before a tab or the end of a record."""
-    return ~text.contains('"') | matches(text, rf"{_RECORD}(?:\r?\n{_RECORD})*+")
+    return ~text.contains('"') | matches(text, RECORDS)
 
 
 def split_records(text: Column) -> Column:
     """The records of a text whose quotes close, without empty lines."""
-    quoted = F.regexp_extract_all(text, F.lit(rf"\G({_RECORD})(?:\r?\n|\z)"))
+    quoted = F.regexp_extract_all(text, F.lit(rf"\G({RECORD})(?:\r?\n|\z)"))
     return F.array_remove(F.when(text.contains('"'), quoted).otherwise(F.split(text, r"\r?\n")), "")
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import MEGABYTE, stored_within
+from cohortframe.scaling.sizes import MEGABYTE, decoded_within, stored_within
 
 BROADCAST_BYTES = 4 * MEGABYTE
+BROADCAST_DECODED_BYTES = 128 * MEGABYTE
 UNSALTED_BYTES = 8 * MEGABYTE
 HOT_KEY_ROWS = 50_000
 PROBE_SHARE = 0.01
@@ -28,6 +29,10 @@ def _task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _can_broadcast(table: DataFrame) -> bool:
+    return stored_within(table, BROADCAST_BYTES) and decoded_within(table, BROADCAST_DECODED_BYTES)
+
+
 def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys, estimated from a sample. They steer the plan, never the result."""
     counts = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
@@ -52,7 +57,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 
 def stored_lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup_join`` for a table that is no larger than the files it is read from: if they are small, broadcast."""
-    if stored_within(table, BROADCAST_BYTES):
+    if _can_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return lookup_join(rows, table, on, how)
 
@@ -63,7 +68,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     A key's matches are cut into tiles of about ``TILE_ROWS`` rows a side, and the tiles are shared among tasks.
     """
     n_tasks, tile = _task_count(left), [*on, "_left_tile", "_right_tile"]
-    if stored_within(right, BROADCAST_BYTES):
+    if _can_broadcast(right):
         return left.repartition(n_tasks).join(F.broadcast(right), list(on))
 
     def tile_counts(side: DataFrame, name: str) -> DataFrame:

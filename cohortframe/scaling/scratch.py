@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,9 @@ from cohortframe.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables written so far in the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[Location]] = ContextVar("temporary_tables")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -35,4 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder.uri)
+    _temporary.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """When the block ends, remove the intermediate tables that were written inside it, and nothing else.
+
+    A job's result may be read from such tables, so use it or save it before leaving the block.
+    """
+    written: list[Location] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for folder in written:
+            folder.filesystem.delete_dir(folder.path)

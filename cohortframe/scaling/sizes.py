@@ -20,6 +20,7 @@ MEGABYTE = 1 << 20
 _MOST_FILES_TO_MEASURE = 256
 _MOST_FOOTERS_TO_READ = 16
 
+_BYTES_PER_VALUE = 32
 _SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 _NEGLIGIBLE_BYTES = MEGABYTE // 2
 
@@ -36,20 +37,45 @@ def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
     return bool(files) and all(total <= limit_bytes for total in accumulate(file.size() for file in files))
 
 
+def decoded_within(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the Parquet files behind ``rows`` are known to hold at most ``limit_bytes`` once they are unpacked.
+
+    Files of repetitive rows can be thousands of times smaller than their content, so the footers are consulted.
+    """
+    footers = _footers(_files_behind(rows, _MOST_FILES_TO_MEASURE))
+    groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
+    chunks = (group.column(number) for group in groups for number in range(group.num_columns))
+    return bool(footers) and sum(map(_decoded_bytes, chunks)) <= limit_bytes
+
+
+def _decoded_bytes(chunk: pq.ColumnChunkMetaData) -> int:
+    """The uncompressed pages of a column, and room for each value that they hold only as a dictionary code."""
+    return chunk.total_uncompressed_size + chunk.num_values * _BYTES_PER_VALUE
+
+
+def _footers(files: Sequence[Location]) -> list[pq.FileMetaData]:
+    """The files' Parquet footers; none unless all of them are Parquet files."""
+    footers = []
+    for file in files:
+        if not file.path.endswith(".parquet"):
+            return []
+        with file.open() as source:
+            footers.append(pq.read_metadata(source))
+    return footers
+
+
 def spread(rows: DataFrame, busy_share: float = 0.25, like: DataFrame | None = None) -> DataFrame:
     """Share rows among all cores before costly parsing, if their scan would occupy at most ``busy_share`` of them.
 
     That is so only for a Parquet table of a few row groups; a large one is never shuffled. A stream is judged by
     the table that it is ``like``.
     """
-    cores, n_splits, n_bytes = rows.sparkSession.sparkContext.defaultParallelism, 0, 0
-    for file in _files_behind(rows if like is None else like, _MOST_FOOTERS_TO_READ):
-        if not file.path.endswith(".parquet"):
-            return rows
-        with file.open() as source:
-            n_splits += min(pq.read_metadata(source).num_row_groups, 1 + source.size() // _SMALLEST_SPLIT_BYTES)
-            n_bytes += source.size()
-    return rows.repartition(cores) if n_splits <= cores * busy_share and n_bytes > _NEGLIGIBLE_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = _files_behind(rows if like is None else like, _MOST_FOOTERS_TO_READ)
+    sizes = [(file.size(), footer.num_row_groups) for file, footer in zip(files, _footers(files))]
+    n_splits = sum(min(n_groups, 1 + n_bytes // _SMALLEST_SPLIT_BYTES) for n_bytes, n_groups in sizes)
+    is_worth_it = sum(n_bytes for n_bytes, _ in sizes) > _NEGLIGIBLE_BYTES
+    return rows.repartition(cores) if is_worth_it and n_splits <= cores * busy_share else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

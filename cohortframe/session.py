@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than small jobs run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars to its session, and a class loader per session has the same generated code compiled repeatedly.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

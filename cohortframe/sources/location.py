@@ -73,11 +73,14 @@ class Location:
         return self.filesystem.get_file_info(self.path).size
 
     def entries(self) -> Iterator[Entry]:
-        """Everything directly in this folder, hidden names included. A symbolic link counts as a file."""
+        """Everything directly in this folder, hidden names included.
+
+        A symbolic link counts as a file, with the size and time of the file that it points to if there is one.
+        """
         if isinstance(self.filesystem, pafs.LocalFileSystem):
             with os.scandir(self.path) as listing:
                 for item in listing:
-                    is_file, status = not item.is_dir(follow_symlinks=False), item.stat(follow_symlinks=False)
+                    is_file, status = not item.is_dir(follow_symlinks=False), item.stat(follow_symlinks=item.is_file())
                     yield Entry(item.name, is_file, status.st_size if is_file else None, status.st_mtime_ns // 1000)
         else:
             for info in self.filesystem.get_file_info(pafs.FileSelector(self.path)):

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -78,7 +79,7 @@ class Run:
 
     def meanwhile(self, step: Callable[[], object]) -> Future:
         """Start a step on the side, where it fills cores that the main line of work leaves idle."""
-        future = self._pool.submit(inheritable_thread_target(self.spark)(step))
+        future = self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step))
         self._side_steps.append(future)
         return future
 

@@ -10,37 +10,45 @@ from pyspark.sql import functions as F
 
 from cohortframe.errors import MissingColumnsError, UnreadableFileError
 from cohortframe.functions.cells import null_if_missing
-from cohortframe.functions.expressions import as_texts, constant, named
+from cohortframe.functions.expressions import as_texts, constant, first_case, named
 from cohortframe.functions.tsv import NEEDS_QUOTES, join_cells
 from cohortframe.model.dictionary import ID, ROSTER, Table
 from cohortframe.operators.deliveries import parse_files, table_rows, unreadable_files
 from cohortframe.operators.study import Study, apply_types, table_named
 from cohortframe.scaling.sizes import constant_table
-from cohortframe.sources.location import Location
+from cohortframe.sources.location import Entry, Location
 from cohortframe.sources.run import Run, is_unfinished
 from cohortframe.sources.sorted_lines import SortedLines, TextFile
-from cohortframe.sources.tree import read_files
+from cohortframe.sources.tsv_blocks import read_blocks
 
 
 def _parse_tables(spark: SparkSession, root: Location, files: Mapping[str, str]) -> tuple[DataFrame, dict[str, list]]:
-    """Parse each named table's file, or its folder of parts. Returns the parsed files and each table's header."""
-    parts = []
-    for table_name, file_name in files.items():
-        file = root / file_name
-        if not file.exists():
-            raise FileNotFoundError(file.uri)
-        paths = [f"{file_name}/{name}" for name in _tsv_names(file)] if file.is_folder() else [file_name]
-        parts += ({"table_name": table_name, "path": path} for path in paths)
-    listing = constant_table(spark, parts, "table_name string, path string").repartition(len(parts))
-    parsed = parse_files(read_files(listing, root, "body").withColumnRenamed("path", "file_id"))
-    if unreadable := unreadable_files(parsed).select("file_id", "reason").first():
-        raise UnreadableFileError(f"{(root / unreadable['file_id']).uri}: {unreadable['reason']}")
+    """Parse each named table's file, or its folder of parts. Returns the parsed blocks and each table's header."""
+    sizes = {path: size for file_name in files.values() for path, size in _part_sizes(root, file_name).items()}
+    path = F.concat("path", F.lit("/"))
+    table_name = first_case(*((path.startswith(f"{file_name}/"), name) for name, file_name in files.items()))
+    file_id = F.struct("path", "start").alias("file_id")
+    parsed = parse_files(read_blocks(spark, root, sizes).select(table_name.alias("table_name"), file_id, "body"))
+    if unreadable := unreadable_files(parsed).select("file_id.path", "reason").first():
+        raise UnreadableFileError(f"{(root / unreadable['path']).uri}: {unreadable['reason']}")
     headers = parsed.groupBy("table_name").agg(F.min_by("header", "file_id")).collect()
     return parsed, dict(headers)
 
 
-def _tsv_names(folder: Location) -> list[str]:
-    return sorted(entry.name for entry in folder.entries() if re.fullmatch(r"[^.].*[.]tsv", entry.name))
+def _part_sizes(root: Location, file_name: str) -> dict[str, int]:
+    """The size of a table's file or, if it is a folder, of each of its parts."""
+    file = root / file_name
+    if file.is_folder():
+        sizes = {f"{file_name}/{entry.name}": entry.size_bytes for entry in _tsv_entries(file)}
+    else:
+        sizes = {file_name: file.size()} if file.exists() else {}
+    if not sizes:
+        raise FileNotFoundError(file.uri)
+    return sizes
+
+
+def _tsv_entries(folder: Location) -> list[Entry]:
+    return sorted(entry for entry in folder.entries() if re.fullmatch(r"[^.].*[.]tsv", entry.name))
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +61,7 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 def _phenotype_files(root: Location) -> dict[str, str]:
     folder = root / "phenotype"
-    names = _tsv_names(folder) if folder.exists() else []
+    names = [entry.name for entry in _tsv_entries(folder)] if folder.exists() else []
     if ROSTER.file_name in names:
         raise UnreadableFileError(f"{(folder / ROSTER.file_name).uri} has the name of the roster")
     return {name.removesuffix(".tsv"): f"phenotype/{name}" for name in names}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortframe.scaling.scratch import is_local, scratch_folder
+from cohortframe.scaling.scratch import is_local, scratch_folder, temporary_tables
 from cohortframe.sources.location import Location
 from cohortframe.streaming.tables import VersionedTable
 
@@ -65,7 +65,11 @@ class StreamFolder:
         return table.read()
 
     def _start(self, name: str, stream: DataFrame, sink: Sink) -> StreamingQuery:
-        writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**self._trigger)
+        def store(batch: DataFrame, version: int) -> None:
+            with temporary_tables():
+                sink(batch, version)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**self._trigger)
         return writer.option("checkpointLocation", (self._checkpoints / name).uri).start()
 
 

@@ -40,6 +40,7 @@ _LOW_LIMITS = {
     "sources.sorted_lines.LINES_PER_PART": 20,
     "sources.sorted_lines.SINGLE_FILE_BYTES": 500,
     "sources.tree.ENTRIES_PER_TASK": 2,
+    "sources.tsv_blocks.BLOCK_BYTES": 300,
 }
 
 

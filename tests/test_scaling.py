@@ -14,8 +14,10 @@ from cohortframe.scaling import components
 from cohortframe.scaling.as_of import as_of_join
 from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.products import collect_cross_products, with_intercept
-from cohortframe.scaling.scratch import materialize, scratch_folder
+from cohortframe.scaling.scratch import materialize, scratch_folder, temporary_tables
 from cohortframe.scaling.sizes import collect_at_most, spread
+from cohortframe.sources.location import Location
+from cohortframe.sources.run import open_run
 from cohortframe.sources.sorted_lines import SortedLines
 from tests.comparison import physical_plan
 from tests.tables import NOON
@@ -133,3 +135,17 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(shuffling):
+    repetitive = materialize(shuffling.range(10).select("id", F.array_repeat(F.lit(0), 500_000).alias("zeros")))
+    assert "Broadcast" not in physical_plan(stored_lookup_join(shuffling.range(10), repetitive, ["id"]))
+
+
+def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
+    before = materialize(spark.range(3))
+    with temporary_tables(), open_run(spark, "counting", None) as run:
+        inside, on_the_side = materialize(before), run.meanwhile(lambda: materialize(before)).result()
+        tables = (before, inside, on_the_side, run.table("output", inside))
+        files = [Location.of(spark, table.inputFiles()[0]) for table in tables]
+    assert [file.exists() for file in files] == [True, False, False, True]

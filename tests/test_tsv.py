@@ -1,8 +1,16 @@
 """Splitting tab-separated text, against a reader that takes one character at a time."""
 
 from itertools import product
+from random import Random
 
+import pytest
+
+from cohortframe.errors import UnreadableFileError
 from cohortframe.operators.deliveries import all_cells, data_rows, parse_files
+from cohortframe.sources import tsv_blocks
+from cohortframe.sources.location import Location
+from cohortframe.sources.study_files import read_tsv
+from tests.tables import write_files
 
 
 def read_by_character(text):
@@ -56,3 +64,35 @@ def test_a_long_file_keeps_its_row_numbers_and_a_long_cell_stays_whole(spark):
     body = "\n".join(["n\tnote", *map(str, range(1, 5001)), last_record])
     cells = all_cells(parse(spark, [body])).dropna().orderBy("row_no", "column_no").select("row_no", "cell")
     assert cells.collect() == [*((number, str(number)) for number in range(1, 5002)), (5001, long_cell)]
+
+
+@pytest.mark.parametrize("block_bytes", [3, 17])
+def test_blocks_hold_the_records_of_the_whole_file_wherever_it_is_cut(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(tsv_blocks, "BLOCK_BYTES", block_bytes)
+    random = Random(block_bytes)
+    cells = ["é", "", 'a"b', '"\n"', '"\n\n""\n"', '"a\tb\r\nc\td\n"', '""', '""""', "a\rb"]
+
+    def text():
+        records = ("\t".join(random.choices(cells, k=2)) + random.choice(["\n", "\r\n", "\n\n"]) for _ in range(6))
+        return random.choice(["", "\ufeff", "\ufeff\n\n\n\n"]) + "".join(records) + random.choice(["", "end"])
+
+    texts = {f"{number}.tsv": text() for number in range(block_bytes)}
+    root = Location.of(spark, write_files(tmp_path, texts))
+    blocks = sorted(tsv_blocks.read_blocks(spark, root, {name: (root / name).size() for name in texts}).collect())
+    assert len(blocks) > 3 * len(texts)
+    for name, whole in texts.items():
+        header, *records = read_by_character(whole.removeprefix("\ufeff"))
+        parts = [read_by_character(body.removeprefix("\ufeff")) for path, _, body in blocks if path == name]
+        assert all(part[0] == header for part in parts)
+        assert [record for part in parts for record in part[1:]] == records
+
+
+# The broken files are made up for the test.
+@pytest.mark.parametrize("flaw", [b'"open\n', b'"a"b\n', b"a\tb\n", b"\xff\n"])
+@pytest.mark.parametrize("longest_record", [10, 1_000])
+def test_a_flaw_in_any_block_refuses_the_file(spark, tmp_path, monkeypatch, flaw, longest_record):
+    monkeypatch.setattr(tsv_blocks, "BLOCK_BYTES", 16)
+    monkeypatch.setattr(tsv_blocks, "LONGEST_RECORD_BYTES", longest_record)
+    (tmp_path / "table.tsv").write_bytes(b"name\n" + b"fine\n" * 8 + flaw + b"fine\n" * 8)
+    with pytest.raises(UnreadableFileError, match="table.tsv"):
+        read_tsv(spark, str(tmp_path / "table.tsv"))
