@@ -23,3 +23,37 @@ class Template:
     def keys(self) -> list[str]:
         """The keys in written order."""
         return list(self.defaults)
+
+
+# The EEG sidecar keys of the layout standard in written order, with their defaults, for a study without its own list.
+EEG_TEMPLATE = Template(
+    {
+        "TaskName": NOT_AVAILABLE,
+        "TaskDescription": NOT_AVAILABLE,
+        "Instructions": NOT_AVAILABLE,
+        "InstitutionName": NOT_AVAILABLE,
+        "InstitutionalDepartmentName": NOT_AVAILABLE,
+        "SamplingFrequency": REQUIRED,
+        "PowerLineFrequency": REQUIRED,
+        "EEGChannelCount": NOT_AVAILABLE,
+        "EOGChannelCount": NOT_AVAILABLE,
+        "ECGChannelCount": NOT_AVAILABLE,
+        "EMGChannelCount": NOT_AVAILABLE,
+        "MiscChannelCount": NOT_AVAILABLE,
+        "TriggerChannelCount": NOT_AVAILABLE,
+        "EEGPlacementScheme": NOT_AVAILABLE,
+        "EEGReference": REQUIRED,
+        "EEGGround": NOT_AVAILABLE,
+        "SoftwareFilters": REQUIRED,
+        "HardwareFilters": NOT_AVAILABLE,
+        "Manufacturer": NOT_AVAILABLE,
+        "ManufacturersModelName": NOT_AVAILABLE,
+        "SoftwareVersions": NOT_AVAILABLE,
+        "DeviceSerialNumber": NOT_AVAILABLE,
+        "HeadCircumference": NOT_AVAILABLE,
+        "CapManufacturer": NOT_AVAILABLE,
+        "CapManufacturersModelName": NOT_AVAILABLE,
+        "RecordingDuration": NOT_AVAILABLE,
+        "RecordingType": "continuous",
+    }
+)

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.functions.expressions import compiled_apart
 from cohortframe.model.dictionary import FIELDS, ID, INTEGER_SCORES
 from cohortframe.scaling.products import collect_cross_products, mean_and_covariance
 from cohortframe.scaling.scratch import materialize
@@ -74,7 +75,7 @@ def profile_outliers(participants: DataFrame) -> DataFrame:
         whitening = np.linalg.inv(np.linalg.cholesky(covariance))
         whitened = (_linear(-row @ mean, row[: place + 1], INTEGER_SCORES) for place, row in enumerate(whitening))
         distance_sq = sum(coordinate**2 for coordinate in whitened)
-    measured = complete.select(ID, distance_sq.alias("distance_sq"))
+    measured = complete.select(compiled_apart(F.col(ID)).alias(ID), distance_sq.alias("distance_sq"))
     return measured.withColumn("is_outlier", F.col("distance_sq") > OUTLIER_DISTANCE_SQ)
 
 

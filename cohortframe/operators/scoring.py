@@ -6,7 +6,7 @@ batch that the sheet came in, because it suggests that the batch was exported on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,19 +96,23 @@ def reject_batches(
 
 
 def score_exports(
-    responses: DataFrame, labs: DataFrame | None, instruments: Sequence[Instrument] = BATTERY, skipna: bool = False
-) -> tuple[DataFrame, DataFrame]:
-    """Score every row of ``responses`` and return the scored sheets and the rejections.
+    responses: DataFrame,
+    labs: DataFrame | None,
+    instruments: Sequence[Instrument] = BATTERY,
+    skipna: bool = False,
+    store_rejections: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Score every row of ``responses``: ``SHEET_COLUMNS``, a status per instrument, and the scores where it is ok.
 
-    The sheets have ``SHEET_COLUMNS``, a status per instrument and the scores, null unless the status is ok. The
-    wide input is read once; everything after that works on the narrow scored copy.
+    The wide input is read once; everything after that works on the narrow scored copy. ``store_rejections`` saves
+    the result of ``find_rejections`` and returns the saved table.
     """
     parsed = with_orders(parse_sheets(responses, instruments, SHEET_COLUMNS), labs, instruments)
     alone = materialize(score_sheets(parsed, instruments, skipna))
-    rejections = materialize(find_rejections(alone, instruments))
+    rejections = store_rejections(find_rejections(alone, instruments))
     statuses = [instrument.status_column for instrument in instruments]
     judged = reject_batches(alone, rejections, instruments)
-    return judged.select(*SHEET_COLUMNS, *statuses, *accepted_scores(instruments)), rejections
+    return judged.select(*SHEET_COLUMNS, *statuses, *accepted_scores(instruments))
 
 
 def keyed_items(responses: DataFrame, labs: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions import json_values
 from cohortframe.functions.expressions import computed_once, constant, first_case
-from cohortframe.functions.paths import sidecar_address, sidecar_path
+from cohortframe.functions.paths import entity_label, file_name, sidecar_address, sidecar_path
 from cohortframe.model.dictionary import ID
 from cohortframe.model.template import REQUIRED, Template
 from cohortframe.scaling.sizes import spread
@@ -29,6 +29,11 @@ _LAYERS = {"override": "overrides", "alias": "aliased", "sidecar": "members"}
 _MEMBERS = "map<string,string>"
 
 
+def of_task(sidecars: DataFrame, task: str | None) -> DataFrame:
+    """The sidecars whose file name has this task label, in any session or run; all of them if ``task`` is None."""
+    return sidecars if task is None else sidecars.where(entity_label(file_name(F.col("path")), "task") == task)
+
+
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
     """Add ``members``, the top-level keys and values of each ``doc``; null if it is not exactly one JSON object."""
     members = computed_once(json_values.parse_object(F.col("doc")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -112,11 +110,11 @@ class Study:
 
     def tidied(self) -> Study:
         """Cells as they are stored: null if missing, and whole numbers in integer columns without decimals."""
-        tidy = [null_if_missing(F.get("cells", place)) for place in range(self.width)]
-        for place, is_integer in self._integer_places().items():
-            plain = F.when(is_integer, whole_number(F.get("cells", place)).cast("string"))
-            tidy[place] = F.coalesce(plain, tidy[place])
-        cells = F.slice(F.array(*tidy).cast("array<string>"), 1, F.size("cells"))
+
+        def tidy(cell: Column, field: Column) -> Column:
+            return F.coalesce(F.when(field["is_integer"], whole_number(cell).cast("string")), null_if_missing(cell))
+
+        cells = F.zip_with("cells", self.row_fields(), tidy)
         return self.with_rows(spread(self.rows, busy_share=0.5).withColumn("cells", cells))
 
     def lines(self) -> DataFrame:
@@ -126,18 +124,8 @@ class Study:
 
     def is_typed(self) -> Column:
         """Whether each of a row's integer columns is missing or whole."""
-        places = self._integer_places().items()
-        fits = (~(is_integer & is_not_whole(F.get("cells", place))) for place, is_integer in places)
-        return reduce(operator.and_, fits, F.lit(True))
-
-    def _integer_places(self) -> dict[int, Column]:
-        """Each place among the cells at which some table has an integer column, and whether a row's table has."""
-        names = defaultdict(list)
-        for table in self.tables:
-            for place, field in enumerate(table.fields):
-                if field.is_integer:
-                    names[place].append(table.name)
-        return {place: F.col("table_name").isin(tables) for place, tables in names.items()}
+        misfits = F.zip_with("cells", self.row_fields(), lambda cell, field: field["is_integer"] & is_not_whole(cell))
+        return ~F.array_contains(misfits, True)
 
     def not_whole_cells(self) -> DataFrame:
         """The cells of integer columns that are neither missing nor whole."""

@@ -134,6 +134,21 @@ def cohort_flow(participants: DataFrame, manifest: DataFrame, accepted_sidecars:
     return participants.join(subjects.hint("merge"), ID, "left").groupBy("lab").agg(*counts)
 
 
+def remaining_records(withdrawn: DataFrame, study: Study, responses: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per ``withdrawn`` participant, the rows that each study table, export and delivered file has under their id.
+
+    ``source`` says which of the three it is, and ``holder`` gives the table's name or the export's or file's id.
+    """
+    holders = {
+        "study_table": study.rows.select(ID, F.col("table_name").alias("holder")),
+        "export": responses.select(ID, F.col("export_id").cast("string").alias("holder")),
+        "delivered_file": delivered.select(ID, F.col("file_id").cast("string").alias("holder")),
+    }
+    in_tables, in_exports, in_files = (rows.withColumn("source", F.lit(name)) for name, rows in holders.items())
+    records = lookup_join(in_tables.union(in_exports).union(in_files), withdrawn, [ID], "inner")
+    return records.groupBy(ID, "source", "holder", "dropped_at").agg(F.count("*").alias("n_rows"))
+
+
 def compare_studies(old: Study, new: Study) -> DataFrame:
     """Per table and id whose lines differ between two studies: was it added, removed or changed, and by how many?
 

@@ -19,6 +19,11 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_checks.check_ranges(read_table(spark, data_dir, "responses"), by=["export_id"])
 
 
+def diagnose_rejected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why each rejected export is out of range, by a shifted scale, missing-value codes or typing slips."""
+    return answer_checks.diagnose_ranges(read_table(spark, data_dir, "responses"))
+
+
 def unusable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells that a lab must correct: text that is no number, answers out of range, and fractions."""
     return answer_checks.unusable_answers(read_table(spark, data_dir, "responses"))
@@ -56,8 +61,7 @@ def item_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retest_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how stable each score is among people who answered again after a week or more."""
-    sheets, _ = score_exports(*_responses_and_labs(spark, data_dir))
-    return reliability.retest_reliability(sheets)
+    return reliability.retest_reliability(score_exports(*_responses_and_labs(spark, data_dir)))
 
 
 def impute_missing_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,5 @@
-WITH last_requests AS (
-    FROM roster_changes WHERE change_type IN ('add', 'drop')
-    QUALIFY row_number() OVER (PARTITION BY participant_id ORDER BY requested_at DESC, change_id DESC) = 1)
-SELECT DISTINCT participant_id, path, requested_at AS dropped_at, size_bytes
+-- uses: withdrawn_participants
+SELECT DISTINCT participant_id, path, dropped_at, size_bytes
 FROM (SELECT *, unnest(regexp_extract_all(path, 'sub-[A-Za-z0-9]+')) AS participant_id FROM file_manifest)
-JOIN last_requests USING (participant_id)
-WHERE is_file AND change_type = 'drop'
+JOIN withdrawn_participants USING (participant_id)
+WHERE is_file

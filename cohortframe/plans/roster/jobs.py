@@ -11,14 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, ROSTER
-from cohortframe.operators import layout, roster, study_audits
+from cohortframe.operators import deliveries, layout, roster, study_audits
 from cohortframe.operators.settling import settle_participants
 from cohortframe.operators.sidecars import accepted
 from cohortframe.operators.study import Study
 from cohortframe.plans.sidecars.jobs import conformed_sidecars
 from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.run import Run
-from cohortframe.sources.study_files import read_study, write_study
+from cohortframe.sources.study_files import read_participants, read_study, write_study
 
 # Roster values for subjects that are added because they have a folder, unless the caller gives others.
 NEWCOMER_CONSTANTS = {"replication": "unassigned"}
@@ -40,23 +40,44 @@ def reconciled(inputs: Inputs, run: Run, study: Study, constants: Mapping[str, s
 
 
 def add_participants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset_root: str | None = None,
+    participants_file: str | None = None,
 ) -> DataFrame:
-    """Append each requested participant to every study table, and report integer cells that are not whole."""
+    """Append each requested participant to every study table, and report integer cells that are not whole.
+
+    The rows of a tab-separated ``participants_file`` take the place of the requests.
+    """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("add_participants", output_dir) as run:
-        study = roster.add_participants(inputs.study(), roster.add_requests(inputs.table("roster_changes")))
+    if participants_file:
+        additions = roster.as_additions(read_participants(spark, participants_file))
+    else:
+        additions = roster.add_requests(inputs.table("roster_changes"))
+    with inputs.run("add_participants", output_dir, participants_file=participants_file) as run:
+        study = roster.add_participants(inputs.study(), additions)
         run.report("not_whole_cells", study.not_whole_cells())
         return write_study(run, study.tidied()).rows
 
 
 def drop_participants(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset_root: str | None = None,
+    participants_file: str | None = None,
 ) -> DataFrame:
-    """Remove everyone for whom a drop was ever requested from every study table."""
+    """Remove everyone for whom a drop was ever requested from every study table.
+
+    The ids in a tab-separated ``participants_file`` take the place of the requests.
+    """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("drop_participants", output_dir) as run:
+    if participants_file:
+        drops = read_participants(spark, participants_file)
+    else:
         drops = roster.requests(inputs.table("roster_changes"), roster.DROP)
+    with inputs.run("drop_participants", output_dir, participants_file=participants_file) as run:
         return write_study(run, roster.drop_participants(inputs.study(), drops).tidied()).rows
 
 
@@ -150,6 +171,14 @@ def dropped_participant_leftovers(spark: SparkSession, data_dir: str, dataset_ro
     return layout.files_mentioning(inputs.manifest, withdrawn).select(ID, "path", "dropped_at", "size_bytes")
 
 
+def withdrawn_participant_records(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
+    """Count the rows that tables, exports and delivered files still hold of withdrawn participants, for erasure."""
+    inputs = Inputs(spark, data_dir, dataset_root)
+    withdrawn = roster.withdrawn_participants(inputs.table("roster_changes"))
+    delivered = deliveries.data_rows(deliveries.parse_files(inputs.tsv_files))
+    return study_audits.remaining_records(withdrawn, inputs.study(), inputs.table("responses"), delivered)
+
+
 def cohort_flow(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Count per lab the listed participants who also have a folder, a signal, a sidecar, demographics and scores."""
     inputs = Inputs(spark, data_dir, dataset_root)

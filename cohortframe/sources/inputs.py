@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.paths import subject_lab, subject_of
 from cohortframe.model.dictionary import ROSTER, STUDY_TABLES, Table
-from cohortframe.model.template import Template
+from cohortframe.model.template import EEG_TEMPLATE, Template
 from cohortframe.operators.study import Study
+from cohortframe.scaling.sizes import constant_table
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, open_run
 from cohortframe.sources.sidecar_files import read_sidecars
@@ -25,7 +26,7 @@ class Inputs:
     """The Parquet tables in ``data_dir``.
 
     With a ``dataset_root``, whatever a dataset folder holds is read from there instead: the study tables, the
-    sidecars, the manifest and the tab-separated files.
+    sidecars, the manifest and the tab-separated files. A job that needs nothing else runs without ``data_dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, dataset_root: str | None = None) -> None:
@@ -48,8 +49,14 @@ class Inputs:
 
     @cached_property
     def template(self) -> Template:
-        """The sidecar template."""
-        return to_template(self.table("sidecar_template"))
+        """The study's sidecar template or, without a data folder, the standard one."""
+        return to_template(self.table("sidecar_template")) if self.data_dir else EEG_TEMPLATE
+
+    @cached_property
+    def overrides(self) -> DataFrame:
+        """The curators' corrections to sidecars. Without a data folder there are none."""
+        name = "sidecar_overrides"
+        return self.table(name) if self.data_dir else constant_table(self.spark, [], SCHEMAS[name])
 
     def study(self, tables: Sequence[Table] | None = None) -> Study:
         """The given study tables, by default all that there are."""

@@ -7,11 +7,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortframe.functions.paths import entity_label, file_name, subject_lab
+from cohortframe.functions.paths import subject_lab
 from cohortframe.model.dictionary import ID
 from cohortframe.model.template import Template
 from cohortframe.operators.layout import subject_entries
-from cohortframe.operators.sidecars import accepted, conformed_json
+from cohortframe.operators.sidecars import accepted, conformed_json, of_task
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run
 from cohortframe.sources.tree import is_writable_path, list_files, read_files, share_out, write_files
@@ -25,9 +25,7 @@ def read_sidecars(
     ``task`` keeps only that task's sidecars. ``listing`` saves the walk if the caller has already made it.
     """
     listing = list_files(spark, root) if listing is None else listing
-    files = subject_entries(listing).where(F.col("is_file") & F.col("path").endswith("_eeg.json"))
-    if task is not None:
-        files = files.where(entity_label(file_name(F.col("path")), "task") == task)
+    files = of_task(subject_entries(listing).where(F.col("is_file") & F.col("path").endswith("_eeg.json")), task)
     files = files.select("path", subject_lab(F.col(ID)).alias("lab"), F.col("modified_at").alias("uploaded_at"))
     return read_files(share_out(files, files.count()), Location.of(spark, root), "doc")
 
@@ -46,6 +44,6 @@ def write_sidecars(run: Run, conformed: DataFrame, template: Template) -> int:
 def _indented(text: str) -> str:
     try:
         return json.dumps(json.loads(text), indent=4, allow_nan=False)
-    except ValueError:
-        # A number too large for a double would come out as Infinity, which is not JSON.
+    except (ValueError, RecursionError):
+        # A number too large for a double, or nesting too deep for Python, is worth more than the indentation.
         return text

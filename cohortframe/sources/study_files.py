@@ -59,6 +59,14 @@ def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     return table_rows(parsed, names).select(*columns)
 
 
+def read_participants(spark: SparkSession, path: str) -> DataFrame:
+    """``read_tsv`` for a list of people, which must have a ``participant_id`` column."""
+    people = read_tsv(spark, path)
+    if ID not in people.columns:
+        raise MissingColumnsError(f"there is no {ID} column in {path}")
+    return people
+
+
 def _phenotype_files(root: Location) -> dict[str, str]:
     folder = root / "phenotype"
     names = [entry.name for entry in _tsv_entries(folder)] if folder.exists() else []

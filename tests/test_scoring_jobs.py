@@ -9,6 +9,7 @@ import pytest
 
 from cohortframe.errors import MissingColumnsError
 from cohortframe.plans.deliveries import jobs as deliveries
+from cohortframe.plans.item_analysis.jobs import diagnose_rejected_exports
 from cohortframe.plans.scoring import jobs
 from tests.tables import LAB, NOON, arrow_table, report, sheet, write_files
 
@@ -138,3 +139,17 @@ def test_skipped_instruments_of_a_questionnaire_file_are_reported(spark, data_di
     skipped = tuples(report(output_dir, "skipped_instruments"), "file_id", "instrument", "reason")
     assert {(1, "kss", "out_of_range"), (2, "bfi", "lacks_columns"), (3, "bfi", "lacks_columns")} <= set(skipped)
     assert len(skipped) == 8 + 7 + 7
+
+
+def test_rejected_exports_get_their_likely_cause(spark, data_dir):
+    exports = [["0", "0", "8"], ["10", "10", "2", None], ["0", "0", "9"], ["99", "-9", "5"], ["99", "inf"], ["0"], ["9"]]
+    cells = [(export_id, cell) for export_id, answers in enumerate(exports) for cell in answers]
+    responses = [sheet(number, export_id=export_id, kss=cell) for number, (export_id, cell) in enumerate(cells)]
+    assert sorted(diagnose_rejected_exports(spark, data_dir(responses=responses)).collect()) == [
+        (0, "kss", 3, 2, "shifted_scale", 1),
+        (1, "kss", 3, 2, "shifted_scale", -1),
+        (2, "kss", 3, 2, "typing_slips", None),
+        (3, "kss", 3, 2, "missing_code", None),
+        (4, "kss", 2, 2, "typing_slips", None),
+        (5, "kss", 1, 1, "typing_slips", None),
+    ]

@@ -92,6 +92,16 @@ def test_adding_from_a_wide_frame_fills_each_table_and_ignores_unknown_columns(s
     assert study.frame("panas_state").first().asDict() == {"participant_id": "sub-1", "panas_s_NA": "15"}
 
 
+def test_participants_can_be_added_and_dropped_from_a_list(spark, dataset, tmp_path, output_dir):
+    write_files(tmp_path, {"new.tsv": "ces_d\tparticipant_id\n5.0\tsub-A\n", "gone.tsv": "participant_id\nsub-AAA02"})
+    jobs.add_participants(spark, None, tmp_path / "added", dataset, tmp_path / "new.tsv")
+    jobs.drop_participants(spark, None, output_dir, tmp_path / "added", tmp_path / "gone.tsv")
+    assert (output_dir / "phenotype/ces.tsv").read_text() == (
+        "participant_id\tces_d\nsub-A\t5\nsub-AAA01\t12\nsub-CCC01\t7\nsub-CCC02\t9\n"
+    )
+    assert (output_dir / "phenotype/sleep diary.tsv").read_text() == "participant_id\thours\nsub-A\tn/a\n"
+
+
 def test_dropping_everybody_leaves_the_headers(spark, data_dir, output_dir):
     folder = data_dir(participants=[{"participant_id": "sub-1"}], roster_changes=[change(1, "sub-1", "drop")])
     assert jobs.drop_participants(spark, folder, output_dir).isEmpty()
