@@ -58,4 +58,4 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary.reset(outer)
         for folder in written:
-            folder.filesystem.delete_dir(folder.path)
+            folder.storage.remove_folder(folder.path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from io import BytesIO
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -18,7 +19,7 @@ MEGABYTE = 1 << 20
 
 # Input in more files than these counts as large without a look at each.
 _MOST_FILES_TO_MEASURE = 256
-_MOST_FOOTERS_TO_READ = 16
+_MOST_FOOTERS_TO_READ = 32
 
 _BYTES_PER_VALUE = 32
 _SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
@@ -42,7 +43,7 @@ def decoded_within(rows: DataFrame, limit_bytes: int) -> bool:
 
     Files of repetitive rows can be thousands of times smaller than their content, so the footers are consulted.
     """
-    footers = _footers(_files_behind(rows, _MOST_FILES_TO_MEASURE))
+    footers = _footers(_files_behind(rows, _MOST_FOOTERS_TO_READ))
     groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
     chunks = (group.column(number) for group in groups for number in range(group.num_columns))
     return bool(footers) and sum(map(_decoded_bytes, chunks)) <= limit_bytes
@@ -55,13 +56,14 @@ def _decoded_bytes(chunk: pq.ColumnChunkMetaData) -> int:
 
 def _footers(files: Sequence[Location]) -> list[pq.FileMetaData]:
     """The files' Parquet footers; none unless all of them are Parquet files."""
-    footers = []
-    for file in files:
-        if not file.path.endswith(".parquet"):
-            return []
-        with file.open() as source:
-            footers.append(pq.read_metadata(source))
-    return footers
+    return list(map(_footer, files)) if all(file.path.endswith(".parquet") for file in files) else []
+
+
+def _footer(file: Location) -> pq.FileMetaData:
+    """A Parquet file ends with its footer, four bytes that give the footer's length, and four that mark the format."""
+    length_at = file.size() - 8
+    length = int.from_bytes(file.read_bytes(length_at)[:4], "little")
+    return pq.read_metadata(BytesIO(file.read_bytes(length_at - length)))
 
 
 def spread(rows: DataFrame, busy_share: float = 0.25, like: DataFrame | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A file or folder on shared storage that both Spark and Python tasks can reach."""
+"""A file or folder on shared storage that both the session and its Python tasks can reach."""
 
 from __future__ import annotations
 
@@ -7,54 +7,44 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
-_SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(/.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from cohortframe.sources.storage import LOCAL_ROOT, ArrowStorage, Entry, HadoopStorage
 
-
-class Entry(NamedTuple):
-    """One name in a folder. Folders have no size."""
-
-    name: str
-    is_file: bool
-    size_bytes: int | None
-    modified_micros: int | None
+_URI = re.compile(r"(?P<root>[A-Za-z][A-Za-z0-9+.-]*:(?=/)(?://[^/]*)?)(?P<path>.*)", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Location:
-    """``uri`` is how Spark names the place; ``filesystem`` and ``path`` are how Arrow does."""
+    """An absolute ``path`` in some ``storage``."""
 
-    uri: str
-    filesystem: pafs.FileSystem
+    storage: ArrowStorage | HadoopStorage
     path: str
 
     @classmethod
     def of(cls, spark: SparkSession, path: str | os.PathLike) -> Location:
         """Resolve a path as Spark would: one without a scheme lies on the cluster's default file system."""
         path = os.fspath(path).rstrip("/")
-        if not _SCHEME.fullmatch(path):
+        if not _URI.fullmatch(path):
             default = spark.sql("SET fs.defaultFS").first()["value"]
-            path = f"file:{os.path.abspath(path)}" if default.startswith("file:") else _on_cluster(default, path)
-        scheme, rest = _SCHEME.fullmatch(path).groups()
-        if scheme == "file":
-            local = "/" + rest.lstrip("/")
-            return cls(f"file:{local}", pafs.LocalFileSystem(), local)
-        return cls(path, *pafs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}"))
+            path = LOCAL_ROOT + os.path.abspath(path) if default.startswith(LOCAL_ROOT) else _on_cluster(default, path)
+        root, path = _URI.fullmatch(path).groups()
+        return cls(ArrowStorage(LOCAL_ROOT) if root.startswith(LOCAL_ROOT) else HadoopStorage(spark, root), path)
+
+    @property
+    def uri(self) -> str:
+        """How Spark names the place."""
+        return self.storage.root + self.path
 
     def __truediv__(self, name: str) -> Location:
         name = name.lstrip("/")
-        return Location(f"{self.uri}/{name}", self.filesystem, f"{self.path}/{name}") if name else self
+        return Location(self.storage, f"{self.path}/{name}") if name else self
 
     def with_suffix(self, suffix: str) -> Location:
         """The neighbour whose name is this one's followed by ``suffix``."""
-        return Location(self.uri + suffix, self.filesystem, self.path + suffix)
+        return Location(self.storage, self.path + suffix)
 
     def new_child(self, prefix: str) -> Location:
         """A name in this folder that nothing else uses."""
@@ -62,45 +52,40 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
-        return self.filesystem.get_file_info(self.path).type != pafs.FileType.NotFound
+        return self.storage.status(self.path) is not None
 
     def is_folder(self) -> bool:
         """Whether there is a folder here."""
-        return self.filesystem.get_file_info(self.path).type == pafs.FileType.Directory
+        entry = self.storage.status(self.path)
+        return entry is not None and not entry.is_file
 
     def size(self) -> int:
         """The file's size in bytes."""
-        return self.filesystem.get_file_info(self.path).size
+        return self.storage.status(self.path).size_bytes
 
     def entries(self) -> Iterator[Entry]:
         """Everything directly in this folder, hidden names included.
 
         A symbolic link counts as a file, with the size and time of the file that it points to if there is one.
         """
-        if isinstance(self.filesystem, pafs.LocalFileSystem):
-            with os.scandir(self.path) as listing:
-                for item in listing:
-                    is_file, status = not item.is_dir(follow_symlinks=False), item.stat(follow_symlinks=item.is_file())
-                    yield Entry(item.name, is_file, status.st_size if is_file else None, status.st_mtime_ns // 1000)
-        else:
-            for info in self.filesystem.get_file_info(pafs.FileSelector(self.path)):
-                yield Entry(info.base_name, info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
+        return self.storage.entries(self.path)
 
     def open(self) -> pa.NativeFile:
-        """Open the file for reading."""
-        return self.filesystem.open_input_file(self.path)
+        """Open a file of any size for reading. This is for tasks; the session reads only small files and footers."""
+        return self.storage.open(self.path)
+
+    def read_bytes(self, start: int = 0) -> bytes:
+        """The file's content from the byte ``start`` on."""
+        return self.storage.read(self.path, start)
 
     def read_text(self) -> str:
         """The file's content, decoded as UTF-8."""
-        with self.open() as source:
-            return source.read().decode()
+        return self.read_bytes().decode()
 
     def write(self, chunks: Iterable[bytes | pa.Buffer]) -> None:
         """Write the file, making the folders above it."""
         self._make_parent()
-        with self.filesystem.open_output_stream(self.path, compression=None) as sink:
-            for chunk in chunks:
-                sink.write(chunk)
+        self.storage.write(self.path, chunks)
 
     def publish(self, chunks: Iterable[bytes | pa.Buffer], staging: Location) -> None:
         """Write the file in ``staging`` and then rename it, so that it appears whole or not at all."""
@@ -108,13 +93,25 @@ class Location:
         draft.write(chunks)
         draft.move_to(self)
 
+    def publish_text(self, text: str, staging: Location) -> None:
+        """``publish`` a small text. In an object store that takes one upload, which is all or nothing anyway."""
+        if self.storage.is_object_store:
+            self.write([text.encode()])
+        else:
+            self.publish([text.encode()], staging)
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder, making the folders above the target."""
         target._make_parent()
-        self.filesystem.move(self.path, target.path)
+        self.storage.move(self.path, target.path)
+
+    def make_folder(self) -> None:
+        """Make this folder and those above it, unless they are there."""
+        self.storage.make_folder(self.path)
 
     def _make_parent(self) -> None:
-        self.filesystem.create_dir(self.path.rpartition("/")[0] or "/")
+        if not self.storage.is_object_store:
+            self.storage.make_folder(self.path.rpartition("/")[0] or "/")
 
 
 def _on_cluster(default_filesystem: str, path: str) -> str:

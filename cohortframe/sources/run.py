@@ -99,7 +99,7 @@ class Run:
     def text(self, name: str, content: str) -> None:
         """Write a small text file unless an earlier attempt did."""
         if not (self.root / name).exists():
-            (self.root / name).publish([content.encode()], self.staging)
+            (self.root / name).publish_text(content, self.staging)
 
     def json(self, name: str, content: object) -> None:
         """Write a small JSON file unless an earlier attempt did."""

@@ -16,9 +16,10 @@ from cohortframe.model.dictionary import ID, ROSTER, Table
 from cohortframe.operators.deliveries import parse_files, table_rows, unreadable_files
 from cohortframe.operators.study import Study, apply_types, table_named
 from cohortframe.scaling.sizes import constant_table
-from cohortframe.sources.location import Entry, Location
+from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, is_unfinished
 from cohortframe.sources.sorted_lines import SortedLines, TextFile
+from cohortframe.sources.storage import Entry
 from cohortframe.sources.tsv_blocks import read_blocks
 
 

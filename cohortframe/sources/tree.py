@@ -113,7 +113,7 @@ def write_files(files: DataFrame, root: Location, staging: Location, render: Cal
         for batch in batches:
             for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
                 if not (target := root / path).exists():
-                    target.publish([render(text).encode()], own_staging)
+                    target.publish_text(render(text), own_staging)
             yield pa.record_batch({"n_files": [len(batch)]})
 
     path = F.col("path")

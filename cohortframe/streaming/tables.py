@@ -44,7 +44,7 @@ class VersionedTable:
         """Store a version, with at most one row per key, and return what is stored under its number."""
         if not (description := self._folder / _DESCRIPTION).exists():
             content = json.dumps({"schema": self._schema.jsonValue(), "keys": self._keys})
-            description.publish([content.encode()], self._drafts)
+            description.publish_text(content, self._drafts)
         name = self._publish(rows, version, _CHANGES)
         if self._keys and len(self._current_folders()) > VERSIONS_PER_SNAPSHOT:
             self._publish(self.read(), version, _SNAPSHOT)
