@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
-from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortframe.scaling.scratch import scratch_folder
+from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import MEGABYTE, constant_table
 from cohortframe.sources.location import Location
 
 # A table up to this size becomes one file. A larger one becomes a folder of ordered parts, each with the header.
 SINGLE_FILE_BYTES = 128 * MEGABYTE
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 2**21
 
 
 class TextFile(NamedTuple):
@@ -30,21 +26,18 @@ class TextFile(NamedTuple):
 
 
 class SortedLines:
-    """Rows with a ``table_name`` and a ``line``, stored in range-partitioned parts in the given order.
+    """Rows with a ``table_name`` and a ``line``, stored with their ``_place`` in the given order.
 
-    Only one summary per part is collected. The number of the source partition breaks ties, so that a mass of
-    equal rows is split over several ranges.
+    Places are consecutive within a part, of which only a summary is collected. The number of the source partition
+    breaks ties in the sort, so that a mass of equal rows is split over several tasks.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
         self._spark = rows.sparkSession
         self._columns = rows.columns
-        self._folder = scratch_folder(self._spark, "sorted")
         ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy("table_name", *order, "_source")
-        placed = ordered.drop("_source").withColumn("_place", F.monotonically_increasing_id())
-        placed.write.option("maxRecordsPerFile", LINES_PER_PART).partitionBy("table_name").parquet(self._folder.uri)
-        stored = self._spark.read.schema(placed.schema).parquet(self._folder.uri)
-        self._stored = stored.withColumn("_part", F.substring_index("_metadata.file_path", "/", -2))
+        placed = materialize(ordered.drop("_source").withColumn("_place", F.monotonically_increasing_id()))
+        self._stored = placed.withColumn("_part", F.expr(f"_place DIV {LINES_PER_PART}"))
         parts = self._stored.groupBy("table_name", "_part").agg(
             F.min("_place").alias("first_place"),
             F.count("*").alias("n_lines"),
@@ -64,48 +57,50 @@ class SortedLines:
 
     def numbered(self, column: str) -> DataFrame:
         """The stored rows with their place in their table, from 1."""
-        before, shifts = Counter(), []
+        before, shifts = Counter(), {}
         for part in self._parts:
-            shifts.append({"_part": part["_part"], "_shift": before[part["table_name"]] + 1 - part["first_place"]})
+            shifts[part] = before[part["table_name"]] + 1 - part["first_place"]
             before[part["table_name"]] += part["n_lines"]
-        per_part = F.broadcast(constant_table(self._spark, shifts, "_part string, _shift bigint"))
         number = F.col("_place") + F.col("_shift")
-        return self._stored.join(per_part, "_part", "left").select(*self._columns, number.alias(column))
+        return self._with_per_part("_shift", shifts).select(*self._columns, number.alias(column))
 
     def write(self, files: Mapping[str, TextFile], root: Location, staging: Location) -> None:
         """Write each named table that is not there yet as text, an empty one as its header alone."""
         files = {table_name: file for table_name, file in files.items() if not (root / file.name).exists()}
-        pieces = [piece for table_name, file in files.items() for piece in self._pieces(table_name, file)]
-        folder, drafts = self._folder, staging.new_child("text")
-
-        def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for piece in batch.to_pylist():
-                    parts = [folder / unquote(part) for part in piece["parts"]]
-                    (drafts / piece["name"]).publish(_text_chunks(piece["header"], parts), staging)
-                yield batch
-
-        work = constant_table(self._spark, pieces, "name string, header string, parts array<string>")
-        written = work.repartition(len(pieces) or 1).mapInArrow(write_pieces, work.schema)
-        written.write.format("noop").mode("append").save()
+        if not files:
+            return
+        drafts = staging.new_child("text")
+        self._write_texts([text for table_name, file in files.items() for text in self._cut(table_name, file)], drafts)
         for file in files.values():
             (drafts / file.name).move_to(root / file.name)
 
-    def _pieces(self, table_name: str, file: TextFile) -> list[dict]:
+    def _cut(self, table_name: str, file: TextFile) -> list[tuple[TextFile, list[Row]]]:
+        """The text files that a table is written as, each with the parts that it holds."""
         parts = [part for part in self._parts if part["table_name"] == table_name]
         if sum(part["n_bytes"] for part in parts) <= SINGLE_FILE_BYTES:
-            return [{"name": file.name, "header": file.header, "parts": [part["_part"] for part in parts]}]
-        return [
-            {"name": f"{file.name}/part-{number:06}.tsv", "header": file.header, "parts": [part["_part"]]}
-            for number, part in enumerate(parts)
-        ]
-
-
-def _text_chunks(header: str, parts: Sequence[Location]) -> Iterator[bytes | pa.Buffer]:
-    yield f"{header}\n".encode()
-    for part in parts:
-        with part.open() as source:
-            for batch in pq.ParquetFile(source).iter_batches(batch_size=10_000, columns=["line"], use_threads=False):
-                all_lines = pa.ListArray.from_arrays([0, len(batch)], batch["line"])
-                yield pc.binary_join(all_lines, "\n")[0].as_buffer()
-                yield b"\n"
+            return [(file, parts)]
+        return [(TextFile(f"{file.name}/part-{n:06}.tsv", file.header), [part]) for n, part in enumerate(parts)]
+
+    def _write_texts(self, texts: Sequence[tuple[TextFile, list[Row]]], folder: Location) -> None:
+        """Have one task write each text, then replace the file names that Spark chose."""
+        headers = [{"text": number, "_place": -1, "line": file.header} for number, (file, _) in enumerate(texts)]
+        text_of_part = {part: number for number, (_, parts) in enumerate(texts) for part in parts}
+        lines = (
+            self._with_per_part("text", text_of_part)
+            .select(F.col("text").cast("int"), "_place", "line")
+            .union(constant_table(self._spark, headers, "text int, _place bigint, line string"))
+            .repartitionById(len(texts), "text")
+            .sortWithinPartitions("text", "_place")
+        )
+        unnamed = folder / "unnamed"
+        lines.drop("_place").write.partitionBy("text").option("maxRecordsPerFile", 0).text(unnamed.uri, "none")
+        for number, (file, _) in enumerate(texts):
+            own = unnamed / f"text={number}"
+            (name,) = (entry.name for entry in own.entries() if entry.name.startswith("part-"))
+            (own / name).move_to(folder / file.name)
+
+    def _with_per_part(self, column: str, values: Mapping[Row, int]) -> DataFrame:
+        """The stored rows of some parts, each with its part's value."""
+        rows = [part.asDict() | {column: value} for part, value in values.items()]
+        per_part = constant_table(self._spark, rows, f"table_name string, _part bigint, {column} bigint")
+        return self._stored.join(F.broadcast(per_part), ["table_name", "_part"])

@@ -1,4 +1,8 @@
-"""The two ways to reach a file system from Python. Both take absolute paths below a root such as ``s3a://bucket``."""
+"""The two ways to reach a file system from Python.
+
+Both take absolute paths below a root such as ``s3a://bucket``. ``Location`` chooses between them and says what
+their operations mean.
+"""
 
 from __future__ import annotations
 
