@@ -16,7 +16,7 @@ from cohortframe.scaling.sizes import spread
 # The share of an instrument's items that one run of equal answers must cover. It must exceed a half.
 STRAIGHT_LINE_SHARE = 0.75
 
-# The numbers that survey tools and statistics packages commonly store for "no answer".
+# The numbers that data-entry tools and statistics packages commonly store for "no answer".
 MISSING_CODES = (-999, -99, -77, -9, -1, 77, 88, 99, 999)
 
 

@@ -114,9 +114,8 @@ def write_files(files: DataFrame, root: Location, staging: Location, render: Cal
             for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
                 if not (target := root / path).exists():
                     target.publish_text(render(text), own_staging)
-            yield pa.record_batch({"n_files": [len(batch)]})
+            yield batch.select(["path"])
 
     path = F.col("path")
     checked = F.when(is_writable_path(path), path).otherwise(F.raise_error(F.concat(F.lit("unsafe path: "), path)))
-    written = files.select(checked.alias("path"), "text").mapInArrow(write_batches, "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    return files.select(checked.alias("path"), "text").mapInArrow(write_batches, "path string").count()

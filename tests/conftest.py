@@ -24,8 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
-            # Thousands of tiny plans: the optimizing compiler would cost far more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            # Thousands of tiny plans, whose generated code outgrows the default caches.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )
