@@ -31,14 +31,15 @@ def null_if_missing(cell: Column) -> Column:
     return F.when(~F.array_contains(constant(MISSING_MARKS, "array<string>"), cell), cell)
 
 
-def coerce_numeric(cell: Column) -> Column:
-    """The cell as a double, null if it is no number.
+def parse_number(cell: Column) -> Column:
+    """The cell as a double, null if it is no number. A bare cast would also accept ``3d``, ``0x1p1`` and ``NaN``."""
+    return F.when(matches(cell, NUMBER), cell.try_cast("double"))
+
 
-    A bare cast would also accept ``3d``, ``0x1p1`` and ``NaN``, hence the pattern. Nearly all answers are one
-    digit, and looking those up first halves the cost of reading a sheet.
-    """
+def coerce_numeric(cell: Column) -> Column:
+    """``parse_number`` for an answer. Nearly all are one digit, and looking those up first halves the cost."""
     usual = F.try_element_at(constant(_USUAL_SPELLINGS, "map<string,double>"), cell)
-    return F.coalesce(usual, F.when(matches(cell, NUMBER), cell.try_cast("double")))
+    return F.coalesce(usual, parse_number(cell))
 
 
 def is_whole(number: Column) -> Column:
@@ -54,7 +55,7 @@ def to_integer(number: Column) -> Column:
 def whole_number(cell: Column) -> Column:
     """The cell as a bigint, null unless it is a whole number."""
     is_plain = cell.rlike(r"\A[0-9]{1,15}\z")
-    return F.when(is_plain, cell.try_cast("bigint")).otherwise(let(coerce_numeric(cell), to_integer))
+    return F.when(is_plain, cell.try_cast("bigint")).otherwise(let(parse_number(cell), to_integer))
 
 
 def is_not_whole(cell: Column) -> Column:

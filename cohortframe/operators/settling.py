@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.cells import coerce_numeric, is_missing, is_whole, null_if_missing
+from cohortframe.functions.cells import is_missing, is_whole, null_if_missing, parse_number
 from cohortframe.functions.expressions import computed_once, constant
 from cohortframe.model.dictionary import ID, Field
 from cohortframe.operators.study import Study
 
+_BYTE = 0xFF
+_LANE_BITS = 16
+_LANES_PER_WORD = 64 // _LANE_BITS
+
 
 def judged_cells(study: Study) -> DataFrame:
     """``Study.cells`` with the cell as a ``number``, whether it ``is_valid`` in its column, and its ``value``.
@@ -24,7 +28,7 @@ def judged_cells(study: Study) -> DataFrame:
     is_text = field["low"].isNull() & field["codes"].isNull()
     return (
         study.cells()
-        .withColumn("number", computed_once(F.when(field["low"].isNotNull(), coerce_numeric(cell))))
+        .withColumn("number", computed_once(F.when(field["low"].isNotNull(), parse_number(cell))))
         .withColumn("value", F.when(is_allowed, number).otherwise(code))
         .withColumn("is_valid", F.col("value").isNotNull() | (is_text & ~is_missing(cell)))
     )
@@ -33,23 +37,50 @@ def judged_cells(study: Study) -> DataFrame:
 def settle(study: Study) -> DataFrame:
     """Per id in the study's tables, each column's one distinct valid value; null if there is none or several.
 
-    A column is settled if its least and greatest valid value agree. Unlike a set of values, these two take fixed
-    space however many rows an id has.
+    No set of values is kept, so an id takes fixed space however many rows it has.
     """
+    fields = [field for table in study.tables for field in table.fields]
+    small = [number for number, field in enumerate(fields) if _fits_a_byte(field)]
 
     def settled(number: int, field: Field) -> Column:
-        own = f"if(field_no = {number}, {'value' if field.codes or field.bounds else 'text'}, NULL)"
-        agreed = F.expr(f"if(min({own}) = max({own}), min({own}), NULL)")
+        if number in small:
+            agreed = _only_byte(number, small)
+        else:
+            agreed = _only_value(number, "value" if field.bounds else "text")
         if field.codes:
             agreed = F.element_at(constant(list(field.codes), "array<string>"), agreed.cast("int"))
         return (agreed.cast("bigint") if field.is_integer else agreed).alias(field.name)
 
-    fields = [field for table in study.tables for field in table.fields]
     text = F.when(F.col("value").isNull(), null_if_missing(F.col("cell"))).alias("text")
     cells = judged_cells(study).select(ID, F.col("field.number").alias("field_no"), "value", text).dropna(subset=ID)
     return cells.groupBy(ID).agg(*(settled(number, field) for number, field in enumerate(fields)))
 
 
+def _fits_a_byte(field: Field) -> bool:
+    return bool(field.codes) or (field.is_integer and field.bounds[0] >= 0 and field.bounds[1] <= _BYTE)
+
+
+def _only_value(field_no: int, column: str) -> Column:
+    """An aggregate for a field's one distinct value: the least, if it is also the greatest."""
+    own = f"if(field_no = {field_no}, {column}, NULL)"
+    return F.expr(f"if(min({own}) = max({own}), min({own}), NULL)")
+
+
+def _only_byte(field_no: int, small_fields: Sequence[int]) -> Column:
+    """``_only_value`` in an eighth of the space, which keeps the aggregation of millions of ids per task in memory.
+
+    Four fields share a word. A field's lane ORs together its values in one byte and their complements in the other.
+    The two bytes are still complements exactly if there were values and all were equal.
+    """
+    lane = small_fields.index(field_no) % _LANES_PER_WORD
+    sharing = ", ".join(map(str, small_fields[small_fields.index(field_no) - lane :][:_LANES_PER_WORD]))
+    shift = f"int(array_position(array({sharing}), field_no) - 1) * {_LANE_BITS}"
+    marks = f"shiftleft(shiftleft(bigint(value), 8) | ({_BYTE} - bigint(value)), {shift})"
+    word = f"bit_or(if(field_no IN ({sharing}), {marks}, NULL))"
+    values, complements = (f"(shiftright({word}, {lane * _LANE_BITS + offset}) & {_BYTE})" for offset in (8, 0))
+    return F.expr(f"if({values} + {complements} = {_BYTE}, {values}, NULL)")
+
+
 def settle_participants(roster: Study, phenotypes: Study) -> DataFrame:
     """The participants on the roster with their settled values from the roster and the phenotype tables.
 
