@@ -61,6 +61,13 @@ def incomplete_recordings(manifest: DataFrame) -> DataFrame:
     return files.groupBy("stem").agg(F.count("*").alias("n_files"), *named_flags).where(F.greatest(*flags))
 
 
+def possible_copies(manifest: DataFrame) -> DataFrame:
+    """The signal files that have the size of one under another subject. No others need a checksum to be compared."""
+    files = materialize(signal_files(manifest).select(ID, "path", "is_file", "size_bytes"))
+    shared_sizes = files.groupBy("size_bytes").agg(varies(ID).alias("is_shared")).where("is_shared")
+    return lookup_join(files, shared_sizes, ["size_bytes"], "left_semi").drop(ID)
+
+
 def copied_signal_files(manifest: DataFrame) -> DataFrame:
     """The non-empty signal files whose content also lies under another ``subject``, with the first such subject."""
     content = ["checksum", "size_bytes"]

@@ -104,7 +104,7 @@ class Study:
 
     def cells(self) -> DataFrame:
         """The rows cell by cell, each ``cell`` with its dictionary entry ``field``."""
-        rows = spread(self.rows).withColumn("fields", self.row_fields())
+        rows = spread(self.rows, busy_share=0.5).withColumn("fields", self.row_fields())
         cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell"))
         return cells.withColumn("field", F.get("fields", "place")).drop("cells", "fields", "place")
 
@@ -129,7 +129,8 @@ class Study:
 
     def not_whole_cells(self) -> DataFrame:
         """The cells of integer columns that are neither missing nor whole."""
-        misfits = self.cells().where(F.col("field.is_integer") & is_not_whole(F.col("cell")))
+        cells = self.with_rows(self.rows.where(~self.is_typed())).cells()
+        misfits = cells.where(F.col("field.is_integer") & is_not_whole(F.col("cell")))
         return misfits.select("table_name", ID, F.col("field.name").alias("column_name"), "cell")
 
     def require_types(self) -> None:

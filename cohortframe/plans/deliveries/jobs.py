@@ -62,14 +62,20 @@ def read_phenotype_files(
     return intake.phenotype_cells(rows)
 
 
-def merge_roster_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert the delivered rosters into the study's roster: an id's newest delivered row replaces its old ones."""
-    inputs = Inputs(spark, data_dir)
+def merge_roster_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset_root: str | None = None
+) -> DataFrame:
+    """Upsert the delivered rosters into the study's roster: an id's newest delivered row replaces its old ones.
+
+    The deliveries always come from the ``tsv_files`` table, even if the roster is that of a dataset folder.
+    """
+    inputs = Inputs(spark, data_dir, dataset_root)
     with inputs.run("merge_roster_files", output_dir) as run:
-        parsed = _parsed_files(inputs, run, F.col("file_name") == ROSTER.file_name)
-        incoming = deliveries.table_rows(parsed, ROSTER.columns, "received_at")
+        parsed = _parsed_files(Inputs(spark, data_dir), run, F.col("file_name") == ROSTER.file_name)
+        listed = inputs.study([ROSTER])
+        incoming = deliveries.table_rows(parsed, listed.tables[0].header[1:], "received_at")
         run.report("rows_without_id", incoming.where(F.col(ID).isNull()))
-        lines = write_study(run, roster.merge_roster(inputs.study([ROSTER]), incoming).tidied())
+        lines = write_study(run, roster.merge_roster(listed, incoming).tidied())
     return lines.rows.select(ID, "line", "outcome", "file_id")
 
 

@@ -18,8 +18,8 @@ _temporary: ContextVar[list[Location]] = ContextVar("temporary_tables")
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:

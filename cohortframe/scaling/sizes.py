@@ -67,17 +67,26 @@ def _footer(file: Location) -> pq.FileMetaData:
 
 
 def spread(rows: DataFrame, busy_share: float = 0.25, like: DataFrame | None = None) -> DataFrame:
-    """Share rows among all cores before costly parsing, if their scan would occupy at most ``busy_share`` of them.
+    """Share rows among all cores before costly parsing, if their scan would keep at most ``busy_share`` of them busy.
 
-    That is so only for a Parquet table of a few row groups; a large one is never shuffled. A stream is judged by
-    the table that it is ``like``.
+    That is so only for Parquet tables with most of their bytes in a few row groups; a large one is never shuffled.
+    A stream is judged by the table that it is ``like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     files = _files_behind(rows if like is None else like, _MOST_FOOTERS_TO_READ)
-    sizes = [(file.size(), footer.num_row_groups) for file, footer in zip(files, _footers(files))]
-    n_splits = sum(min(n_groups, 1 + n_bytes // _SMALLEST_SPLIT_BYTES) for n_bytes, n_groups in sizes)
-    is_worth_it = sum(n_bytes for n_bytes, _ in sizes) > _NEGLIGIBLE_BYTES
-    return rows.repartition(cores) if is_worth_it and n_splits <= cores * busy_share else rows
+    sizes = [file.size() for file in files]
+
+    def is_bottleneck(split_bytes: float) -> bool:
+        return split_bytes * cores * busy_share >= sum(sizes) > _NEGLIGIBLE_BYTES
+
+    suspects = [file for file, n_bytes in zip(files, sizes) if is_bottleneck(n_bytes)]
+    splits = (_split_bytes(file.size(), footer) for file, footer in zip(suspects, _footers(suspects)))
+    return rows.repartition(cores) if any(map(is_bottleneck, splits)) else rows
+
+
+def _split_bytes(n_bytes: int, footer: pq.FileMetaData) -> float:
+    """The share of a Parquet file that one task gets at best."""
+    return n_bytes / max(1, min(footer.num_row_groups, 1 + n_bytes // _SMALLEST_SPLIT_BYTES))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

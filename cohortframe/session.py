@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cohortframe.scaling.scratch import is_local
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_CORE = 3
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -17,5 +21,13 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master, memory and ``spark.checkpoint.dir`` come from the deployment."""
-    return SparkSession.builder.appName("cohortframe").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    """Get or create a session. The master, memory and ``spark.checkpoint.dir`` come from the deployment.
+
+    Unless the deployment has chosen the number of shuffle partitions, it follows the number of cores.
+    """
+    spark = SparkSession.builder.appName("cohortframe").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # A cluster may not have started its executors yet, so there Spark's default is only ever raised.
+        fewest = 1 if is_local(spark) else int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, max(fewest, spark.sparkContext.defaultParallelism * _PARTITIONS_PER_CORE))
+    return spark

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
@@ -48,7 +49,12 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, so that an absent one is an error, not all null."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"there is no table {name} in {data_dir}") from error
+        raise
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ they hold the whole listing in one process. Here the listing is a table like any
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import islice
@@ -22,6 +23,7 @@ from cohortframe.sources.location import Location
 
 ENTRIES_PER_TASK = 200_000
 PATHS_PER_TASK = 10_000
+CHECKSUMS_PER_TASK = 100
 
 _FILES_PER_BATCH = 8
 _ROWS_PER_BATCH = 10_000
@@ -52,9 +54,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return reduce(lambda listed, more: listed.union(more), passes).drop("is_pending")
 
 
-def share_out(paths: DataFrame, count: int) -> DataFrame:
+def share_out(paths: DataFrame, count: int, per_task: int = PATHS_PER_TASK) -> DataFrame:
     """Partition a table of paths by the file operations they stand for, which their bytes do not reflect."""
-    return paths.repartition(max(paths.sparkSession.sparkContext.defaultParallelism, count // PATHS_PER_TASK), "path")
+    return paths.repartition(max(paths.sparkSession.sparkContext.defaultParallelism, count // per_task), "path")
 
 
 def _list_below(folders: DataFrame, root: Location, budget: int) -> DataFrame:
@@ -96,6 +98,21 @@ def read_files(files: DataFrame, root: Location, column: str) -> DataFrame:
     return files.mapInArrow(read_batches, files.withColumn(column, F.lit(None).cast("string")).schema)
 
 
+def add_checksums(files: DataFrame, root: Location) -> DataFrame:
+    """Add the SHA-256 of each ``path`` as ``checksum``. Files are streamed, so they may have any size."""
+
+    def checksum_of(path: str) -> str:
+        with (root / path).open() as source:
+            return hashlib.file_digest(source, "sha256").hexdigest()
+
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("checksum", pa.array(map(checksum_of, batch["path"].to_pylist()), pa.string()))
+
+    schema = files.withColumn("checksum", F.lit(None).cast("string")).schema
+    return share_out(files, files.count(), CHECKSUMS_PER_TASK).mapInArrow(hash_batches, schema)
+
+
 def is_writable_path(path: Column) -> Column:
     """Whether a path from the data names a possible file that lies inside the folder it is written to."""
     segments_fit = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _LONGEST_NAME_BYTES)

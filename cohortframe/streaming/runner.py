@@ -52,8 +52,10 @@ class StreamFolder:
             with _STARTING, _state_on_disk(self._spark):
                 for name, (stream, sink) in flows.items():
                     queries.append(self._start(name, stream, sink))
-            for query in queries:
-                query.awaitTermination()
+            # Waiting for each in turn shows the failure of one even if another never ends.
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()

@@ -85,6 +85,11 @@ def test_the_command_line_ends_in_failure_naming_the_count(spark, data_dir, caps
     assert main([*command, "--extra-rules", '{"letters": "/[ab]"}']) == 0
 
 
+def test_the_command_line_names_a_table_that_is_not_there(spark, tmp_path, capsys):
+    assert main(["check_ranges", "--data-dir", str(tmp_path)]) == 1
+    assert "there is no table responses" in capsys.readouterr().err
+
+
 def test_every_job_is_described_in_the_help(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

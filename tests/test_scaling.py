@@ -124,6 +124,8 @@ def test_only_a_table_of_few_row_groups_is_spread(spark):
     assert "Exchange" in physical_plan(spread(materialize(noise)))
     assert "Exchange" not in physical_plan(spread(materialize(noise.repartition(20))))
     assert "Exchange" not in physical_plan(spread(noise))
+    crumbs = materialize(noise.limit(20).repartition(10))
+    assert "Exchange" in physical_plan(spread(materialize(noise).union(crumbs), busy_share=0.5))
 
 
 def test_an_oversized_table_of_settings_is_refused_not_cut(spark):

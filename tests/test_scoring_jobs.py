@@ -142,7 +142,8 @@ def test_skipped_instruments_of_a_questionnaire_file_are_reported(spark, data_di
 
 
 def test_rejected_exports_get_their_likely_cause(spark, data_dir):
-    exports = [["0", "0", "8"], ["10", "10", "2", None], ["0", "0", "9"], ["99", "-9", "5"], ["99", "inf"], ["0"], ["9"]]
+    exports = [["0", "0", "8"], ["10", "10", "2", None], ["0", "0", "9"], ["99", "-9", "5"], ["99", "inf"]]
+    exports += [["0"], ["9"]]
     cells = [(export_id, cell) for export_id, answers in enumerate(exports) for cell in answers]
     responses = [sheet(number, export_id=export_id, kss=cell) for number, (export_id, cell) in enumerate(cells)]
     assert sorted(diagnose_rejected_exports(spark, data_dir(responses=responses)).collect()) == [

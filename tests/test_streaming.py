@@ -5,9 +5,11 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cohortframe.catalog import cross_checks, jobs
 from cohortframe.sources.location import Location
+from cohortframe.sources.tables import stream_table
 from cohortframe.streaming import runner, tables
 from cohortframe.streaming.jobs import stream_daily_intake, stream_sidecar_updates
 from cohortframe.streaming.tables import VersionedTable, read_stream_table
@@ -103,6 +105,15 @@ def test_a_following_job_takes_in_files_that_arrive_while_it_runs(spark, tmp_pat
     assert job.result().select("n_sheets", "n_participants").collect() == [(2, 2)]
 
 
+def test_a_following_job_ends_when_any_of_its_queries_fails(spark, tmp_path, output_dir):
+    deliver(tmp_path, "sidecars", [sidecar(1, "{}")])
+    stream = stream_table(spark, str(tmp_path), "sidecars")
+    folder = runner.StreamFolder(spark, "watching", output_dir, follow=True)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        folder.catch_up(sound=(stream, lambda *_: None), broken=(stream, lambda *_: 1 / 0))
+    assert not spark.streams.active
+
+
 def test_a_table_keeps_each_keys_latest_row_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "VERSIONS_PER_SNAPSHOT", 2)
     batches = [[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [(None, 3)]]

@@ -11,6 +11,9 @@ from cohortframe.model.dictionary import STUDY_TABLES
 from cohortframe.operators import roster
 from cohortframe.operators.study import Study
 from cohortframe.plans.analysis.jobs import analysis_table
+from cohortframe.plans.deliveries.jobs import merge_roster_files
+from cohortframe.plans.layout.jobs import linked_subjects
+from cohortframe.plans.release.jobs import curate_dataset
 from cohortframe.plans.roster import jobs
 from cohortframe.sources.run import open_run
 from cohortframe.sources.sorted_lines import SortedLines
@@ -194,3 +197,31 @@ def test_the_analysis_table_of_a_partial_dataset_has_every_column_described(spar
     assert all(field.metadata["Description"] for field in stored.schema)
     assert stored.schema["age"].metadata["Units"] == "year"
     assert list(json.loads((output_dir / "analysis_table.json").read_text())["sex"]["Levels"]) == ["m", "f", "o"]
+
+
+def test_a_delivered_roster_is_merged_into_that_of_a_folder(spark, dataset, data_dir, output_dir):
+    body = "age\tparticipant_id\tcap.size\n40\tsub-AAA01\t56\n"
+    folder = data_dir(tsv_files=[{"file_id": 1, "file_name": "participants.tsv", "received_at": NOON, "body": body}])
+    merge_roster_files(spark, folder, output_dir, dataset)
+    assert (output_dir / "participants.tsv").read_text().splitlines()[:4] == [
+        "participant_id\tspecies\tage\tlab\tcap.size\tsex\thandedness\treplication",
+        "sub-AAA01\tn/a\t40\tn/a\t56\tn/a\tn/a\tn/a",
+        "sub-AAA02\tn/a\t31\tAAA\tn/a\tn/a\tn/a\tn/a",
+        "sub-BBB10\tn/a\tn/a\tBBB\t058\tn/a\tn/a\tn/a",
+    ]
+
+
+def test_a_release_can_start_from_a_folder(spark, dataset, data_dir):
+    summary = {name: counts for name, *counts in curate_dataset(spark, data_dir(), dataset_root=dataset).collect()}
+    assert (summary["participants"], summary["ces"], summary["files"]) == ([5, 0], [2, 2], [4, 1])
+    assert_untouched(dataset)
+
+
+def test_subjects_of_a_folder_are_linked_by_content_not_by_size(spark, tmp_path):
+    contents = {("A", 1): "one", ("B", 1): "one", ("B", 2): "three", ("C", 1): "three", ("D", 1): "two", ("E", 1): "4"}
+    files = {f"sub-{name}/eeg/sub-{name}_task-t{task}_eeg.edf": text for (name, task), text in contents.items()}
+    assert sorted(linked_subjects(spark, None, dataset_root=write_files(tmp_path, files)).collect()) == [
+        ("sub-A", "sub-A", 3, 1),
+        ("sub-B", "sub-A", 3, 2),
+        ("sub-C", "sub-A", 3, 1),
+    ]
