@@ -2,45 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.scaling.joins import lookup_join
-from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import MEGABYTE, stored_within
-
-NODES_HELD_PER_TASK = 500_000
-
-# Edges that are known to take no more space than this are collapsed together, which ends the iteration.
-FINISHING_BYTES = 4 * MEGABYTE
+from cohortframe.scaling.scratch import materialize, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``node``, ``parent``), the smallest node that it is connected to: ``root``.
 
     Large-star and small-star steps (Kiveris et al. 2014) alternate until every node points straight at its root,
-    which takes a logarithmic number of passes even for one long chain. In between, each task collapses the edges
-    it holds anyway, which settles most small components early.
+    which takes a logarithmic number of passes even for one long chain.
     """
-    edges = edges.where(F.col("node") != F.col("parent")).select("node", "parent").distinct()
-    while True:
-        if stored_within(edges, FINISHING_BYTES):
-            edges = edges.repartition(1)
-        edges = materialize(edges.mapInArrow(_collapse, edges.schema))
-        if _is_forest_of_stars(edges):
-            roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
-            return edges.union(roots).withColumnRenamed("parent", "root")
-        edges = _small_star(materialize(_large_star(edges)))
+    downward = [F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")]
+    with temporary_tables() as keep:
+        edges = materialize(edges.where(F.col("node") != F.col("parent")).select(*downward).distinct())
+        while not _is_forest_of_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges))))
+        roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
+        return keep(edges.union(roots).withColumnRenamed("parent", "root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point the greater neighbours of each node at the smallest node around it."""
-    smallest = edges.groupBy(F.col("node").alias("hub")).agg(F.min("parent").alias("smallest"))
-    joined = lookup_join(edges.withColumnRenamed("parent", "hub"), smallest, ["hub"])
-    return joined.select("node", F.coalesce("smallest", "hub").alias("parent")).distinct()
+    """Point the greater neighbours of each node at the smallest node around it.
+
+    A root has its whole component as neighbours. Both sides of the join are stored tables, so that adaptive
+    execution can split such a key.
+    """
+    smallest = materialize(edges.groupBy(F.col("node").alias("hub")).agg(F.min("parent").alias("smallest")))
+    joined = edges.withColumnRenamed("parent", "hub").join(smallest, "hub", "left")
+    return joined.select("node", F.coalesce("smallest", "hub").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -51,32 +43,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
-    ends = edges.select("node", F.lit(True).alias("is_child")).union(edges.select("parent", F.lit(False)))
-    is_unsettled = F.bool_or("is_child") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").isEmpty()
-
-
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace edges by ones from each node to the smallest node reachable in the same bounded stretch of input."""
-    parents: dict = {}
-
-    def root(node: object) -> object:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    def flush(schema: pa.Schema) -> pa.RecordBatch:
-        children = [node for node, parent in parents.items() if parent != node]
-        stars = pa.record_batch([children, [root(node) for node in children]], schema=schema)
-        parents.clear()
-        return stars
-
-    for batch in batches:
-        for ends in zip(batch["node"].to_pylist(), batch["parent"].to_pylist()):
-            smaller, greater = sorted(map(root, ends))
-            parents[greater] = smaller
-            if len(parents) >= NODES_HELD_PER_TASK:
-                yield flush(batch.schema)
-    if parents:
-        yield flush(batch.schema)
+    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
+    is_unsettled = F.bool_or(F.col("end") == 0) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_unsettled.alias("is_unsettled")).where("is_unsettled").count() == 0

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +12,8 @@ from cohortframe.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The tables written so far in the innermost ``temporary_tables`` block.
 _temporary: ContextVar[list[Location]] = ContextVar("temporary_tables")
 
@@ -27,9 +28,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared is None:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(shared := tempfile.mkdtemp(prefix="cohortframe-"))
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return (Location.of(spark, shared) / f"cohortframe-{context.applicationId}").new_child(purpose)
 
 
@@ -38,24 +37,45 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor. Later steps can also prune its columns and know its size.
     """
+    return _copy(rows, _temporary.get([]))
+
+
+def _copy(rows: DataFrame, written: list[Location]) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder.uri)
-    _temporary.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    written.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.pattern)
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """When the block ends, remove the intermediate tables that were written inside it, and nothing else.
 
-    A job's result may be read from such tables, so use it or save it before leaving the block.
+    A result may be read from such tables. Use it or save it before leaving the block, or pass it to the function
+    that the block is given, which materializes it in a table that stays.
     """
+    lasting: list[Location] = _temporary.get([])
     written: list[Location] = []
     outer = _temporary.set(written)
     try:
-        yield
+        yield lambda rows: _copy(rows, lasting)
     finally:
         _temporary.reset(outer)
         for folder in written:
             folder.storage.remove_folder(folder.path)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends, not at some later garbage collection.
+
+    A job that stores the result of each step then needs local disk for its largest step instead of for all of them.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -38,6 +38,11 @@ class Location:
         """How Spark names the place."""
         return self.storage.root + self.path
 
+    @property
+    def pattern(self) -> str:
+        """How Spark's readers name the place. They take a path as a glob, so its special characters are escaped."""
+        return self.storage.root + escape_glob(self.path)
+
     def __truediv__(self, name: str) -> Location:
         name = name.lstrip("/")
         return Location(self.storage, f"{self.path}/{name}") if name else self
@@ -114,6 +119,11 @@ class Location:
             self.storage.make_folder(self.path.rpartition("/")[0] or "/")
 
 
+def escape_glob(path: str) -> str:
+    """The glob that matches this path and no other."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _on_cluster(default_filesystem: str, path: str) -> str:
     if not path.startswith("/"):
         raise ValueError(f"give an absolute path or a URI on {default_filesystem}, not {path!r}")

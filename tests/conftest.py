@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortframe.scaling.scratch import CHECKPOINT_SETTING
 from cohortframe.session import build_session
 from tests.tables import force_large_plans, write_tables
 
@@ -30,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         }
     )
     session.sparkContext.setLogLevel("ERROR")
+    if session.conf.get(CHECKPOINT_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -32,8 +32,6 @@ _LOW_LIMITS = {
     "scaling.joins.HOT_KEY_ROWS": 3,
     "scaling.joins.PROBE_SHARE": 1.0,
     "scaling.joins.TILE_ROWS": 3,
-    "scaling.components.NODES_HELD_PER_TASK": 3,
-    "scaling.components.FINISHING_BYTES": 0,
     "operators.bootstrap.VALUES_PER_CHUNK": 5,
     "operators.deliveries.ROWS_PER_BLOCK": 2,
     "operators.double_entry.CROWDED_BUCKET": 3,

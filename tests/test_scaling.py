@@ -99,8 +99,6 @@ def test_equal_rows_are_numbered_without_gaps_across_many_parts(shuffling):
 
 
 def test_components_of_a_long_shuffled_chain_take_few_passes(spark, monkeypatch):
-    monkeypatch.setattr(components, "NODES_HELD_PER_TASK", 2)
-    monkeypatch.setattr(components, "FINISHING_BYTES", 0)
     passes = []
     large_star = components._large_star
     monkeypatch.setattr(components, "_large_star", lambda edges: passes.append(1) or large_star(edges))
