@@ -11,6 +11,7 @@ from cohortframe.llm.documents import word_count, words
 from cohortframe.llm.language_id import identify_languages, train_language_model
 from cohortframe.llm.licenses import scan_licenses
 from cohortframe.llm.mixing import cyclic_weights, mix_sources
+from cohortframe.llm.ordinal_quality import grade_documents, train_quality_model
 from cohortframe.llm.quality_rules import judge_quality
 from cohortframe.llm.secret_scan import KINDS, TAGGED, find_secrets, train_secret_tagger
 from cohortframe.llm.simhash import near_duplicate_groups
@@ -19,6 +20,8 @@ from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import spread
 from cohortframe.sources.tables import read_table
 
+JUNK, TOXIC, CLEAN = range(3)
+
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_RATIO = 1.5
 MOST_COPIES = 2
@@ -71,6 +74,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade and its probability of being clean, which keeps it from a half upward.
+
+    The labels are read as three ordered grades: junk, well-formed but toxic, and clean.
+    """
+    docs, quality, toxic = read_documents(spark, data_dir), F.col("quality"), F.col("toxic")
+    grade = F.when(quality == 0, JUNK).when(quality == 1, F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN))
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return grade_documents(docs, train_quality_model(docs, ratings), least_grade=CLEAN)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
     sizes = materialize(read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size")))
