@@ -31,3 +31,7 @@ class SidecarError(CurationError):
 
 class LayoutError(CurationError):
     """File names break the layout rules."""
+
+
+class NotConvergedError(CurationError):
+    """An iterative fit did not settle on these data."""

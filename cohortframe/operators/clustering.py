@@ -1,17 +1,20 @@
 """K-means over score vectors, with results that do not depend on row order or partitioning.
 
-Equal vectors are counted once, with a weight. Many starts are tried on a small weighted sample of the vectors;
-the best is then refined by Lloyd's steps over all of them, one aggregate per step.
+Equal vectors are counted once, with a weight. A small weighted sample only proposes the starts. All of them are refined
+by Lloyd's steps and compared on the whole table of vectors, together in one aggregate per step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.errors import NotConvergedError
+from cohortframe.functions.expressions import constant, let
 from cohortframe.model.dictionary import ID
 from cohortframe.scaling.scratch import materialize
 
@@ -31,13 +34,9 @@ def cluster_profiles(participants: DataFrame, scores: Sequence[str], n_clusters:
     points, weights = _priority_sample(vectors, scores)
     if len(points) == 0:
         return complete.select(ID, F.lit(1).alias("profile"), F.lit(0.0).alias("distance"))
-    centres = _best_start(points, weights, min(n_clusters, len(points)))
-    means, _ = _lloyd_step(vectors, scores, centres, centres)
-    for _ in range(_MOST_STEPS):
-        next_means, moved_share = _lloyd_step(vectors, scores, means, centres)
-        if moved_share <= SETTLED_SHARE or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
+    random = np.random.default_rng(0)
+    starts = [_fit_sample(points, weights, min(n_clusters, len(points)), random) for _ in range(_N_STARTS)]
+    centres, means, *_ = min(_refine(vectors, scores, starts), key=lambda fit: fit.scatter)
     assigned = complete.withColumn("profile", _nearest(centres, scores))
     distance = F.sqrt(F.element_at(_squared_distances(means, scores), F.col("profile")))
     return assigned.select(ID, "profile", distance.alias("distance"))
@@ -53,22 +52,56 @@ def _nearest(centres: np.ndarray, scores: Sequence[str]) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
+class _Fit(NamedTuple):
+    """The clusters around some ``centres``: their ``means`` and their sum of squared distances from these."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    scatter: float
+    moved_share: float
+
+
+def _refine(vectors: DataFrame, scores: Sequence[str], starts: Sequence[np.ndarray]) -> Iterator[_Fit]:
+    """Each start once a further step would move hardly anyone or would empty a cluster."""
+    moving = _lloyd_step(vectors, scores, [(start, start) for start in starts])
+    for _ in range(_MOST_STEPS):
+        steps, moving = zip(moving, _lloyd_step(vectors, scores, [(fit.means, fit.centres) for fit in moving])), []
+        for fit, following in steps:
+            if following.moved_share <= SETTLED_SHARE or len(following.means) < len(fit.means):
+                yield fit
+            else:
+                moving.append(following)
+        if not moving:
+            return
+    raise NotConvergedError(f"the clusters still move after {_MOST_STEPS} steps")
+
+
 def _lloyd_step(
-    vectors: DataFrame, scores: Sequence[str], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres``, and the share of people whom ``earlier`` placed elsewhere."""
-    count, profile = F.col("count"), F.col("profile")
-    clusters = (
-        vectors.withColumn("profile", _nearest(centres, scores))
-        .groupBy(profile)
-        .agg(
-            F.sum(count),
-            F.sum(F.when(profile != _nearest(earlier, scores), count).otherwise(0)),
-            *(F.sum(count * F.col(score)) for score in scores),
-        )
+    vectors: DataFrame, scores: Sequence[str], tries: Sequence[tuple[np.ndarray, np.ndarray]]
+) -> list[_Fit]:
+    """The fit of each set of centres, with the share of people whom the earlier set beside it placed elsewhere."""
+    count, vector = F.col("count"), F.array(*scores)
+
+    def nearest(centres: Column) -> Column:
+        def squared_distance(centre: Column) -> Column:
+            return sum(F.pow(vector[place] - centre[place], 2) for place in range(len(scores)))
+
+        return let(F.transform(centres, squared_distance), lambda all_: F.array_position(all_, F.array_min(all_)))
+
+    both = constant(np.array(tries).tolist(), "array<array<array<array<double>>>>")
+    placed = vectors.select("*", F.posexplode(F.transform(both, lambda pair: F.transform(pair, nearest))))
+    clusters = placed.groupBy("pos", F.col("col")[0]).agg(
+        F.sum(count),
+        F.sum(F.when(F.col("col")[0] != F.col("col")[1], count).otherwise(0)),
+        F.sum(count * sum(F.col(score) * F.col(score) for score in scores)),
+        *(F.sum(count * F.col(score)) for score in scores),
     )
-    _, sizes, moved, *totals = np.array(sorted(clusters.collect()), dtype=float).T
-    return (totals / sizes).T, moved.sum() / sizes.sum()
+    rows, fits = np.array(sorted(clusters.collect()), dtype=float), []
+    for number, (centres, _) in enumerate(tries):
+        sizes, moved, squares, *totals = rows[rows[:, 0] == number, 2:].T
+        scatter = squares.sum() - (np.square(totals) / sizes).sum()
+        fits.append(_Fit(centres, (totals / sizes).T, scatter, moved.sum() / sizes.sum()))
+    return fits
 
 
 def _priority_sample(vectors: DataFrame, scores: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,12 +113,6 @@ def _priority_sample(vectors: DataFrame, scores: Sequence[str]) -> tuple[np.ndar
     return top[:SEED_VECTORS, :-2], np.maximum(top[:SEED_VECTORS, -2], threshold)
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    fits = (_fit_sample(points, weights, n_clusters, random) for _ in range(_N_STARTS))
-    return min(fits, key=lambda centres: weights @ _sample_distances(points, centres).min(axis=1))
-
-
 def _sample_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((points[:, None] - centres) ** 2).sum(axis=2)
 

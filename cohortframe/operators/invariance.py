@@ -9,13 +9,15 @@ Spark reduces the sheets to one matrix of cross-products per score and lab, so t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cohortframe.operators.common_items import in_common_order
 from cohortframe.operators.reliability import complete_ratings
 from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.products import cross_products, mean_and_covariance, product_matrix
@@ -27,11 +29,16 @@ LEVELS = ("configural", "metric", "scalar", "strict")
 GREATEST_CFI_DROP = 0.01
 LEAST_CFI = 0.90
 
-# A group takes part if it has this many more complete sheets than the score has items.
+# A group is fitted alone if it has this many more complete sheets than the score has items.
 SPARE_SHEETS = 10
 
+# The name of the group of sheets without a lab, or without a language.
+UNKNOWN = "(unknown)"
+
+_SCALE = ["score_name", "item_set"]
 _COLUMNS = {
     "score_name": "string",
+    "item_set": "string",
     "grouping": "string",
     "level": "string",
     "n_groups": "int",
@@ -42,6 +49,9 @@ _COLUMNS = {
     "rmsea": "double",
     "delta_cfi": "double",
     "holds": "boolean",
+    "converged": "boolean",
+    "pooled_groups": "string",
+    "untested_groups": "string",
 }
 _LEAST_VARIANCE = 1e-6
 _TOLERANCE = 1e-6
@@ -56,35 +66,63 @@ class Groups(NamedTuple):
     covariances: np.ndarray
 
 
-def measurement_invariance(responses: DataFrame, labs: DataFrame) -> DataFrame:
-    """One row per score, ``grouping`` (lab or item_order) with two usable groups or more, and ``level``."""
-    ratings = stored_lookup_join(complete_ratings(responses, labs), labs.select("lab"), ["lab"], "left_semi")
-    cells = cross_products(ratings, ["score_name", "lab", "item_order"])
+def measurement_invariance(
+    responses: DataFrame, labs: DataFrame, item_map: DataFrame | None = None, languages: DataFrame | None = None
+) -> DataFrame:
+    """One row per score, ``item_set``, ``grouping`` (lab, item_order or language) and ``level``.
+
+    No sheet is left out unseen. Groups too small or too uniform to be fitted alone are tested as one, and named in
+    ``pooled_groups``. Those that cannot be fitted even together are named in ``untested_groups``, as is the group
+    without a language. With fewer than two groups to compare there is a single row without a level.
+    """
+    cells = cross_products(in_common_order(complete_ratings(responses, labs), item_map), [*_SCALE, "lab", "item_order"])
+    if languages is None:
+        cells = cells.withColumn("language", F.lit(None).cast("string"))
+    else:
+        cells = stored_lookup_join(cells, languages.select("lab", "language"), ["lab"])
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     n_tasks = responses.sparkSession.sparkContext.defaultParallelism
-    return cells.repartition(n_tasks, "score_name").groupBy("score_name").applyInPandas(_test_score, schema)
+    named = cells.fillna(UNKNOWN, ["lab", "language"])
+    return named.repartition(n_tasks, *_SCALE).groupBy(*_SCALE).applyInPandas(_test_scale, schema)
 
 
-def _test_score(cells: pd.DataFrame) -> pd.DataFrame:
+def _test_scale(cells: pd.DataFrame) -> pd.DataFrame:
     rows = []
-    for grouping in ("lab", "item_order"):
+    for grouping in ("lab", "item_order", "language"):
         summed = cells.groupby([grouping, "cell"], as_index=False)["total"].sum()
-        usable = list(_usable_groups(product_matrix(group) for _, group in summed.groupby(grouping)))
-        if len(usable) >= 2:
-            labels = {"score_name": cells["score_name"].iloc[0], "grouping": grouping}
-            rows += (labels | row for row in compare_levels(Groups(*map(np.array, zip(*usable)))))
-    return pd.DataFrame(rows, columns=list(_COLUMNS))
+        matrices = {name: product_matrix(group) for name, group in summed.groupby(grouping)}
+        if grouping == "lab" or len(matrices) > 1:
+            labels = cells[_SCALE].iloc[0].to_dict() | {"grouping": grouping}
+            rows += (labels | row for row in _test_groups(matrices, {UNKNOWN} if grouping == "language" else set()))
+    return pd.DataFrame([[row.get(name) for name in _COLUMNS] for row in rows], columns=list(_COLUMNS))
+
 
+def _test_groups(matrices: Mapping[str, np.ndarray], set_aside: set[str]) -> Iterator[dict]:
+    alone = {name: moments for name in sorted(matrices.keys() - set_aside) if (moments := _moments(matrices[name]))}
+    small = sorted(matrices.keys() - set_aside - alone.keys())
+    together = _moments(sum(matrices[name] for name in small)) if small else None
+    groups, pooled = ([*alone.values(), together], small) if together else (list(alone.values()), [])
+    if len(groups) < 2:
+        yield {"n_groups": 0, "n_responses": 0, "pooled_groups": "", "untested_groups": ",".join(sorted(matrices))}
+        return
+    untested = sorted(matrices.keys() - alone.keys() - set(pooled))
+    for row in compare_levels(Groups(*map(np.array, zip(*groups)))):
+        yield row | {"pooled_groups": ",".join(pooled), "untested_groups": ",".join(untested)}
 
-def _usable_groups(matrices: Iterator[np.ndarray]) -> Iterator[tuple]:
-    for products in matrices:
-        mean, covariance = mean_and_covariance(products, ddof=0)
-        if products[0, 0] >= len(mean) + SPARE_SHEETS and np.linalg.eigvalsh(covariance)[0] > _LEAST_VARIANCE:
-            yield products[0, 0], mean, covariance
+
+def _moments(products: np.ndarray) -> tuple | None:
+    """A group's size, item means and item covariances, or None if no model can be fitted to them."""
+    mean, covariance = mean_and_covariance(products, ddof=0)
+    is_usable = products[0, 0] >= len(mean) + SPARE_SHEETS and np.linalg.eigvalsh(covariance)[0] > _LEAST_VARIANCE
+    return (products[0, 0], mean, covariance) if is_usable else None
 
 
 def compare_levels(groups: Groups) -> Iterator[dict]:
-    """The fit of each level, judged against the one before."""
+    """The fit of each level, judged against the one before.
+
+    A model without degrees of freedom tests nothing, so it neither holds nor fails. If a fit has not ``converged``,
+    as a rule because a residual variance is creeping towards 0, its chi-square is an upper bound.
+    """
     n_groups, n_items = groups.means.shape
     n_responses = int(groups.sizes.sum())
     independence = _chi_square(groups, groups.means, groups.covariances * np.eye(n_items))
@@ -92,10 +130,12 @@ def compare_levels(groups: Groups) -> Iterator[dict]:
     constraints = (n_groups - 1) * np.cumsum([0, n_items - 1, n_items - 1, n_items])
     earlier_cfi, holds = np.nan, True
     for level, df in zip(LEVELS, n_groups * n_items * (n_items - 3) // 2 + constraints):
-        chi_square = _chi_square(groups, *_fit(groups, level))
+        *implied, converged = _fit(groups, level)
+        chi_square = _chi_square(groups, *implied)
         misfit = max(chi_square - df, 0.0)
         cfi = 1 - misfit / max(worst_misfit, misfit) if misfit else 1.0
-        holds = holds and (cfi >= LEAST_CFI if level == LEVELS[0] else earlier_cfi - cfi <= GREATEST_CFI_DROP)
+        if df:
+            holds = holds and bool(cfi >= LEAST_CFI if level == LEVELS[0] else earlier_cfi - cfi <= GREATEST_CFI_DROP)
         yield {
             "level": level,
             "n_groups": n_groups,
@@ -105,7 +145,8 @@ def compare_levels(groups: Groups) -> Iterator[dict]:
             "cfi": cfi,
             "rmsea": np.sqrt(n_groups * misfit / (df * n_responses)) if df else np.nan,
             "delta_cfi": cfi - earlier_cfi,
-            "holds": holds,
+            "holds": holds if df else None,
+            "converged": converged,
         }
         earlier_cfi = cfi
 
@@ -119,8 +160,8 @@ def _chi_square(groups: Groups, means: np.ndarray, covariances: np.ndarray) -> f
     return max(float((groups.sizes - (2 * n_items + 15) / 6) @ discrepancy), 0.0)
 
 
-def _fit(groups: Groups, level: str) -> tuple[np.ndarray, np.ndarray]:
-    """The means and covariances implied by the best model of a level, found by EM with the factor as missing data."""
+def _fit(groups: Groups, level: str) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The means and covariances implied by the best model of a level, found by EM, and whether that converged."""
     sizes, means, variances = groups.sizes[:, None], groups.means, np.einsum("gii->gi", groups.covariances)
     loadings, intercepts, residuals = np.sqrt(variances / 2), means, variances / 2
     factor_mean, factor_variance = np.zeros_like(sizes), np.ones_like(sizes)
@@ -145,7 +186,7 @@ def _fit(groups: Groups, level: str) -> tuple[np.ndarray, np.ndarray]:
         unexplained = variances - 2 * loadings * with_factor + loadings**2 * factor_variance
         unexplained = unexplained + (item_shift - loadings * factor_shift) ** 2
         earlier, residuals = residuals, np.maximum(shared_from("strict", unexplained, sizes), _LEAST_VARIANCE)
-        if np.abs(residuals - earlier).max() < _TOLERANCE:
+        if converged := bool(np.abs(residuals - earlier).max() < _TOLERANCE):
             break
     common = np.einsum("gi,gj->gij", loadings * factor_variance, loadings)
-    return intercepts + loadings * factor_mean, common + residuals[:, :, None] * np.eye(means.shape[1])
+    return intercepts + loadings * factor_mean, common + residuals[:, :, None] * np.eye(means.shape[1]), converged

@@ -4,7 +4,7 @@ The model is calibrated from the two-way frequency tables of a score's items, wh
 yields: thresholds from the margins, loadings from the polychoric correlations (Takane and de Leeuw 1987). Marginal
 likelihood would need dozens of passes. A second pass gives every sheet its expected a posteriori trait value.
 
-An item is identified by its place in the scoring key, so all item orders share one calibration and one scale.
+Item orders share one calibration and one scale as far as an item map says which of their items are the same.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import RATING_SCALES
+from cohortframe.operators.common_items import in_common_order
 from cohortframe.operators.sheets import by_score, distinct_sheets, with_orders
 from cohortframe.scaling.products import collect_cross_products, grouped_matrices
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table
 
+_SCALE = ["score_name", "item_set"]
 _CATEGORIES = {score: np.arange(form.low, form.high + 1.0) for form in RATING_SCALES for score in form.scores}
 _TRAITS = np.linspace(-5, 5, 61)
 _PRIOR = np.exp(-(_TRAITS**2) / 2) / np.exp(-(_TRAITS**2) / 2).sum()
@@ -49,16 +51,19 @@ class GradedItems(NamedTuple):
         return np.diff(_normal_cdf(cuts), axis=1, prepend=0, append=1).reshape(-1, len(_TRAITS)) + _SLIP_PROBABILITY
 
 
-def fit_graded_responses(responses: DataFrame, labs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fit_graded_responses(
+    responses: DataFrame, labs: DataFrame, item_map: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Returns each sheet's ``trait`` and ``standard_error`` per score, and the items' parameters.
 
-    Gaps, fractions and answers out of range are left out; a sheet needs one usable answer to the score.
+    Gaps, fractions and answers out of range are left out; a sheet needs one usable answer to the score. An item's
+    ``item_no`` is its common number or, in an order that stands alone, its place in the scoring key.
     """
     sheets = materialize(with_orders(distinct_sheets(responses, RATING_SCALES, [ID]), labs, RATING_SCALES))
-    keyed = by_score(sheets, RATING_SCALES, ["response_id", ID])
-    ratings = keyed.select("response_id", "score_name", ID, "item_order", "values")
-    tables = collect_cross_products(ratings, ["score_name"], _indicators)
-    models = {score: _calibrate(table, len(_CATEGORIES[score])) for (score,), table in tables.items()}
+    keyed = in_common_order(by_score(sheets, RATING_SCALES, ["response_id", ID]), item_map)
+    ratings = keyed.select("response_id", "score_name", ID, "item_order", "item_set", "values")
+    tables = collect_cross_products(ratings, _SCALE, _indicators)
+    models = {scale: _calibrate(table, len(_CATEGORIES[scale[0]])) for scale, table in tables.items()}
     return _estimate_traits(ratings, models), _parameter_table(ratings, models)
 
 
@@ -104,15 +109,15 @@ def _one_factor(correlations: np.ndarray) -> np.ndarray:
     return -loadings if loadings.sum() < 0 else loadings
 
 
-def _estimate_traits(ratings: DataFrame, models: Mapping[str, GradedItems]) -> DataFrame:
-    log_likelihoods = {score: np.log(model.probabilities()) for score, model in models.items()}
+def _estimate_traits(ratings: DataFrame, models: Mapping[tuple, GradedItems]) -> DataFrame:
+    log_likelihoods = {scale: np.log(model.probabilities()) for scale, model in models.items()}
     prior_moments = _PRIOR[:, None] * _TRAITS[:, None] ** np.arange(3)
 
     def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, numbers, values in grouped_matrices(batch, ["score_name"]):
+            for key, numbers, values in grouped_matrices(batch, _SCALE):
                 ticked = _indicators(values, key)
-                weight, trait, square = (np.exp(ticked @ log_likelihoods[key[0]]) @ prior_moments).T
+                weight, trait, square = (np.exp(ticked @ log_likelihoods[key]) @ prior_moments).T
                 trait, square = trait / weight, square / weight
                 results = [ticked.sum(axis=1).astype("int32"), trait.round(6), np.sqrt(abs(square - trait**2)).round(6)]
                 labels = batch.drop_columns("values").take(numbers)
@@ -123,12 +128,12 @@ def _estimate_traits(ratings: DataFrame, models: Mapping[str, GradedItems]) -> D
     return ratings.mapInArrow(estimate_batches, schema).where(F.col("n_answers") > 0)
 
 
-def _parameter_table(ratings: DataFrame, models: Mapping[str, GradedItems]) -> DataFrame:
+def _parameter_table(ratings: DataFrame, models: Mapping[tuple, GradedItems]) -> DataFrame:
     rows = [
-        {"score_name": score, "key_place": place, "loading": loading, "thresholds": thresholds.tolist()}
+        dict(zip(_SCALE, scale), item_no=place, loading=loading, thresholds=thresholds.tolist())
         | {"discrimination": loading / np.sqrt(1 - loading**2)}
-        for score, model in models.items()
+        for scale, model in models.items()
         for place, (loading, thresholds) in enumerate(zip(*model), start=1)
     ]
-    schema = "score_name string, key_place int, loading double, discrimination double, thresholds array<double>"
-    return constant_table(ratings.sparkSession, rows, schema)
+    numbers = "item_no int, loading double, discrimination double, thresholds array<double>"
+    return constant_table(ratings.sparkSession, rows, f"score_name string, item_set string, {numbers}")

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortframe.errors import NotConvergedError
 from cohortframe.functions.expressions import constant
 from cohortframe.functions.statistics import varies
 from cohortframe.model.dictionary import NUMERIC_SCORES
@@ -45,6 +46,8 @@ def pool_effects(effects: DataFrame) -> DataFrame:
         if all(step <= _LAST_STEP_SHARE * tau2[name] for name, step in steps.items()):
             break
         fits = _weighted_fit(effects, tau2, centre).collect()
+    else:
+        raise NotConvergedError(f"the variance between labs still moves after {_MOST_STEPS} steps")
     columns = ["score_name", "n_labs", "pooled_effect", "standard_error", "tau2"]
     return _weighted_fit(effects, tau2, centre).select(*columns, _per_score(q_at_zero).alias("q_statistic"))
 

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.errors import NotConvergedError
 from cohortframe.functions.expressions import compiled_apart
 from cohortframe.model.dictionary import FIELDS, ID, INTEGER_SCORES
 from cohortframe.scaling.products import collect_cross_products, mean_and_covariance
@@ -128,5 +129,5 @@ def _expected_products(by_pattern: Mapping[str, np.ndarray], start: np.ndarray)
             expected += products[0, 0] * (moments - moments[:, seen] @ regression)
         current = (expected + expected.T) / 2
         if np.allclose(current / current[0, 0], moments, rtol=_EM_TOLERANCE, atol=0):
-            break
-    return current
+            return current
+    raise NotConvergedError(f"the moments still move after {_MOST_EM_STEPS} steps; too few people have several scores")
