@@ -99,24 +99,6 @@ def replay_changes(study: Study, changes: DataFrame) -> Study:
     return add_participants(drop_participants(study, requests(changes, DROP)), effective_additions(changes))
 
 
-def membership(listed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per participant, the roster rows that ``replay_changes`` makes of their ``n_listed``, and their last request."""
-    asked = requests(changes, ADD, DROP).select(ID, "change_type", request_order().alias("request"))
-    added = effective_additions(changes).select(ID, F.lit(True).alias("is_added"))
-    facts = listed.unionByName(asked, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
-    n_original = F.when(F.count_if(F.col("change_type") == DROP) == 0, F.sum("n_listed"))
-    n_rows = F.zeroifnull(n_original) + F.count("is_added")
-    return (
-        facts.where(F.col(ID).isNotNull())
-        .groupBy(ID)
-        .agg(
-            (n_rows > 0).alias("is_listed"),
-            n_rows.alias("n_roster_rows"),
-            F.max("request")["change_id"].alias("last_change_id"),
-        )
-    )
-
-
 def withdrawn_participants(changes: DataFrame) -> DataFrame:
     """The participants whose last request is a drop, with its time as ``dropped_at``."""
     known = requests(changes, ADD, DROP).where(F.col(ID).isNotNull())

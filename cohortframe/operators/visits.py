@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.times import period_number
 from cohortframe.model.dictionary import ID
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.recordings import signal_files
-from cohortframe.scaling.joins import lookup_join
 
 UPLOAD_AHEAD = timedelta(hours=24)
 UPLOAD_DUE = timedelta(hours=168)
@@ -45,15 +44,20 @@ def upload_marks(manifest: DataFrame) -> DataFrame:
     )
 
 
-def merge_marks(marks: DataFrame) -> DataFrame:
-    """Reduce ``upload_marks``, or earlier results of this function, to one row per participant and period."""
-    return marks.groupBy(ID, "period").agg(F.max("last").alias("last"), F.min("next_first").alias("next_first"))
+def unmatched_by_period(responses: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per participant and ``period`` in which a window of theirs opens, the visits that are ``unmatched``.
 
+    It is one aggregate whatever the order of the rows, so a stream keeps just the period's two marks and its visits.
+    """
+    opening = period_number(F.col("due_at") - F.lit(_WINDOW), _WINDOW).alias("period")
+    placed = visits(responses).select(ID, opening, F.struct("response_id", "lab", "due_at").alias("visit"))
+    periods = placed.unionByName(upload_marks(manifest), allowMissingColumns=True).groupBy(ID, "period")
+    state = periods.agg(
+        F.collect_set("visit").alias("visits"), F.max("last").alias("last"), F.min("next_first").alias("next_first")
+    )
+
+    def is_unmatched(visit: Column) -> Column:
+        is_matched = (F.col("last") >= visit["due_at"] - F.lit(_WINDOW)) | (F.col("next_first") <= visit["due_at"])
+        return ~F.coalesce(is_matched, F.lit(False))
 
-def match_visits(open_visits: DataFrame, marks: DataFrame) -> DataFrame:
-    """Add ``is_matched``: whether the participant has an upload within the visit's window."""
-    opens_at = F.col("due_at") - F.lit(_WINDOW)
-    placed = open_visits.withColumn("period", period_number(opens_at, _WINDOW))
-    is_matched = F.coalesce((F.col("last") >= opens_at) | (F.col("next_first") <= F.col("due_at")), F.lit(False))
-    joined = lookup_join(placed, merge_marks(marks), [ID, "period"])
-    return joined.select(*open_visits.columns, is_matched.alias("is_matched"))
+    return state.where(F.size("visits") > 0).select(ID, "period", F.filter("visits", is_unmatched).alias("unmatched"))

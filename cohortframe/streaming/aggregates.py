@@ -1,6 +1,6 @@
 """The stateful steps of the streaming jobs.
 
-Each keeps a bounded row of state per key and merges rows with operations whose order does not matter, so late,
+Each keeps one row of state per key and merges rows with operations whose order does not matter, so late,
 repeated and reordered input gives the same result. They work on batch DataFrames as well.
 """
 
@@ -22,7 +22,7 @@ from cohortframe.functions.statistics import latest
 from cohortframe.model.dictionary import ID, NUMERIC_SCORES
 from cohortframe.model.instruments import BATTERY, Instrument
 from cohortframe.model.template import Template
-from cohortframe.operators import scoring, sidecars
+from cohortframe.operators import roster, scoring, sidecars
 from cohortframe.operators.layout import filter_manifest
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.sheets import parse_sheets, with_orders
@@ -118,6 +118,25 @@ def weekly_illegal_share(manifest: DataFrame) -> DataFrame:
     return weeks.select("lab", F.col("window.start").cast("date").alias("window_start"), "n_files", "n_illegal", share)
 
 
+def membership(listed: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per participant, the roster rows that replaying all requests makes of their ``n_listed``, and their last request.
+
+    A late drop can undo any number of adds, so the state keeps the time and id of each of the participant's adds.
+    """
+    request, kind = F.col("request"), F.col("change_type")
+    asked = roster.requests(changes, roster.ADD, roster.DROP).select(ID, kind, roster.request_order().alias("request"))
+    facts = listed.unionByName(asked, allowMissingColumns=True).where(F.col(ID).isNotNull())
+    state = facts.groupBy(ID).agg(
+        F.zeroifnull(F.sum("n_listed")).alias("n_listed"),
+        F.collect_set(F.when(kind == roster.ADD, request)).alias("adds"),
+        F.max(F.when(kind == roster.DROP, request)).alias("last_drop"),
+        F.max(request)["change_id"].alias("last_change_id"),
+    )
+    after_drop = F.size(F.filter("adds", lambda add: add > F.col("last_drop")))
+    n_rows = F.when(F.col("last_drop").isNull(), F.col("n_listed") + F.size("adds")).otherwise(after_drop)
+    return state.select(ID, (n_rows > 0).alias("is_listed"), n_rows.alias("n_roster_rows"), "last_change_id")
+
+
 def sidecars_with_overrides(delivered: DataFrame, overrides: DataFrame, template: Template) -> DataFrame:
     """Each sidecar that has arrived, with the map of ``overrides`` that count for it so far.
 

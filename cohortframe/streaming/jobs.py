@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
-from cohortframe.operators import layout, roster, sidecars, visits
-from cohortframe.scaling.joins import stored_lookup_join
-from cohortframe.scaling.scratch import materialize
+from cohortframe.operators import layout, sidecars, visits
 from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.tables import read_table, stream_table
 from cohortframe.streaming import aggregates
@@ -128,26 +126,12 @@ def stream_roster_membership(
 ) -> DataFrame:
     """Keep track of who is in the study, starting from the roster, while requests arrive out of order.
 
-    A late drop can undo any number of adds, so no fixed state per participant would do. The requests are kept in
-    a table instead, and each batch works out again the participants whom it concerns.
+    A batch reads and writes only the state of the participants whom it concerns.
     """
     folder = StreamFolder(spark, "stream_roster_membership", output_dir, follow)
-    changes = stream_table(spark, data_dir, "roster_changes").select("change_id", ID, "change_type", "requested_at")
     counts = Inputs(spark, data_dir).study([ROSTER]).rows.groupBy(ID).agg(F.count("*").alias("n_listed"))
-    start, log = folder.table("starting_roster", counts.schema), folder.table("requests", changes.schema)
-    listed = start.read() if start.exists() else start.write(counts, 0)
-    before_any_request = roster.membership(listed, log.read().limit(0))
-    members = folder.table("membership", before_any_request.schema, [ID])
-    if not members.exists():
-        members.write(before_any_request, 0)
-
-    def update(batch: DataFrame, version: int) -> None:
-        concerned = log.write(batch, version).select(ID).distinct()
-        relevant = (stored_lookup_join(rows, concerned, [ID], "left_semi") for rows in (listed, log.read()))
-        members.write(roster.membership(*relevant), version + 1)
-
-    folder.catch_up(requests=(changes, update))
-    return members.read()
+    listed, changes = folder.opening_rows("starting_roster", counts), stream_table(spark, data_dir, "roster_changes")
+    return folder.maintain("membership", aggregates.membership(listed, changes), [ID])
 
 
 def stream_unrecorded_visits(
@@ -158,21 +142,6 @@ def stream_unrecorded_visits(
     A sheet leaves the result when such an upload turns up, whichever of the two arrives first.
     """
     folder = StreamFolder(spark, "stream_unrecorded_visits", output_dir, follow)
-    sheets = visits.visits(stream_table(spark, data_dir, "responses"))
-    marks = visits.upload_marks(stream_table(spark, data_dir, "file_manifest"))
-    uploads = folder.table("uploads", marks.schema)
-    states = folder.table("visits", sheets.withColumn("is_matched", F.lit(False)).schema, ["response_id"])
-
-    def unmatched() -> DataFrame:
-        return states.read().where("NOT is_matched").drop("is_matched")
-
-    def update(batch: DataFrame, version: int) -> None:
-        events, is_sheet = materialize(batch), F.col("response_id").isNotNull()
-        new_marks = uploads.write(visits.merge_marks(events.where(~is_sheet)), version)
-        new_sheets = events.where(is_sheet).select(*sheets.columns).distinct()
-        known_marks = stored_lookup_join(uploads.read(), new_sheets.select(ID).distinct(), [ID], "left_semi")
-        closed = visits.match_visits(unmatched(), new_marks).where("is_matched")
-        states.write(closed.unionByName(visits.match_visits(new_sheets, known_marks)).distinct(), version)
-
-    folder.catch_up(visits=(sheets.unionByName(marks, allowMissingColumns=True), update))
-    return unmatched()
+    sheets, files = (stream_table(spark, data_dir, name) for name in ("responses", "file_manifest"))
+    periods = folder.maintain("unmatched_visits", visits.unmatched_by_period(sheets, files), [ID, "period"])
+    return periods.select(ID, F.inline("unmatched")).select("response_id", ID, "lab", "due_at")

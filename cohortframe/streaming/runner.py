@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cohortframe.scaling.scratch import is_local, scratch_folder, temporary_tables
+from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.location import Location
 from cohortframe.streaming.tables import VersionedTable
 
@@ -45,6 +46,15 @@ class StreamFolder:
         """One of the job's tables."""
         return VersionedTable(self._spark, self._root / name, schema, keys)
 
+    def opening_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stream that delivers ``rows``, as they were when the job first ran, and nothing more."""
+        table = self._root / name
+        if not is_committed(table):
+            draft = (self._root / "drafts").new_child(name)
+            rows.write.parquet(draft.uri)
+            commit(draft, table)
+        return self._spark.readStream.schema(rows.schema).parquet(table.pattern)
+
     def catch_up(self, **flows: tuple[DataFrame, Sink]) -> None:
         """Feed each named stream's new and changed rows to its sink, until no input is left or the job is stopped."""
         queries = []

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortframe.scaling.sizes import constant_table
+from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.location import Location
 
 VERSIONS_PER_SNAPSHOT = 16
@@ -27,7 +28,7 @@ def read_stream_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 class VersionedTable:
-    """One folder per micro-batch, each renamed into place when it is complete, so a replayed batch changes nothing.
+    """One folder per micro-batch, each committed when it is complete, so a replayed batch changes nothing.
 
     With ``keys``, a version holds the new state of the keys it touches and ``read`` takes each key's latest row.
     A batch therefore costs only its own size. Now and then a snapshot is written, so that reading stays cheap.
@@ -67,18 +68,21 @@ class VersionedTable:
         # A replayed batch is computed even so, because that is what commits the state of its query.
         name, draft = f"{version:010}-{kind}", self._drafts.new_child(kind)
         rows.select(*self._schema.names, F.lit(version).cast("bigint").alias("_version")).write.parquet(draft.uri)
-        if not (self._folder / name).exists():
-            draft.move_to(self._folder / name)
+        if not is_committed(self._folder / name):
+            commit(draft, self._folder / name)
         return name
 
     def _current_folders(self) -> list[str]:
         """The latest snapshot, if there is one, and the changes after it."""
         entries = self._folder.entries() if self._folder.exists() else ()
         names = sorted(entry.name for entry in entries if entry.name.endswith((_CHANGES, _SNAPSHOT)))
+        # Versions are written one after another, so only the last can be half there.
+        if names and not is_committed(self._folder / names[-1]):
+            names.pop()
         return names[max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0) :]
 
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
         schema = f"{self._schema.toDDL()}, _version bigint"
         if not names:
             return constant_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*((self._folder / name).uri for name in names))
+        return self._spark.read.schema(schema).parquet(*((self._folder / name).pattern for name in names))

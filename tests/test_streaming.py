@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result however the input is cut up and wherever they are stopped."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor, wait
 from random import Random
 
@@ -15,7 +16,7 @@ from cohortframe.streaming.jobs import stream_daily_intake, stream_sidecar_updat
 from cohortframe.streaming.tables import VersionedTable, read_stream_table
 from tests.awkward_study import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import arrow_table, override, sheet, sidecar, template_rows
+from tests.tables import NOON, arrow_table, override, sheet, sidecar, template_rows
 
 STREAMING_JOBS = [name for name in jobs() if name.startswith("stream_")]
 FIXED_TABLES = ("labs", "participants", "phenotypes", "sidecar_template")
@@ -125,3 +126,42 @@ def test_a_table_keeps_each_keys_latest_row_across_snapshots(spark, tmp_path, mo
     table.write(frames[0], 3)
     assert dict(table.read().collect()) == {"a": 2, "b": 1, None: 3}
     assert {uri.split("/")[-2] for uri in table.read().inputFiles()} == {"0000000002-snapshot", "0000000003-changes"}
+
+
+def test_a_version_that_was_moved_in_part_is_not_read_and_is_written_again(spark, tmp_path):
+    rows = spark.range(0, 4, numPartitions=2)
+    table = VersionedTable(spark, Location.of(spark, tmp_path / "table [1]"), rows.schema)
+    for version in range(2):
+        table.write(rows, version)
+    next((tmp_path / "table [1]").glob("*1-changes/part-*")).unlink()
+    assert table.read().count() == 4
+    table.write(rows, 1)
+    assert table.read().count() == 8
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_roster_membership", "membership"), ("stream_unrecorded_visits", "unmatched_visits")]
+)
+def test_a_batch_needs_no_earlier_input_or_table_and_writes_only_its_own_keys(spark, tmp_path, output_dir, name, table):
+    def deliver_for(numbers, change_type):
+        asked = {"change_type": change_type, "requested_at": NOON}
+        deliver(
+            tmp_path,
+            "roster_changes",
+            [asked | {"change_id": n, "participant_id": f"sub-AAA{n % 50}"} for n in numbers],
+        )
+        deliver(tmp_path, "responses", [sheet(n, participant_id=f"sub-AAA{n % 50}") for n in numbers])
+
+    for empty in ("participants", "file_manifest"):
+        deliver(tmp_path, empty, [])
+    deliver_for(range(50), "add")
+    jobs()[name](spark, str(tmp_path), output_dir)
+    # Deliberately corrupted, so that reading any of the history would fail.
+    for file in [*output_dir.glob(f"{table}/*/part-*"), *tmp_path.glob("r*.parquet/*")]:
+        times = file.stat()
+        file.write_bytes(bytes(times.st_size))
+        os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+    deliver_for([57], "add")
+    jobs()[name](spark, str(tmp_path), output_dir)
+    (changed,) = pq.read_table(max(output_dir.glob(f"{table}/*-changes"))).to_pylist()
+    assert changed["participant_id"] == "sub-AAA7" and (changed.get("n_roster_rows") or len(changed["unmatched"])) == 2
