@@ -42,7 +42,12 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
         for chunk in batches.chunks(incoming):
             words, doc_ids = Words.of(batches.as_bytes(chunk["text"])).lowered(), chunk["doc_id"].to_numpy()
             vocabulary, codes = words.encoded()
-            columns = {"doc_ids": doc_ids, "bounds": words.bounds, "hashes": batches.hash_values(vocabulary), "codes": codes}
+            columns = {
+                "doc_ids": doc_ids,
+                "bounds": words.bounds,
+                "hashes": batches.hash_values(vocabulary),
+                "codes": codes,
+            }
             packed = {name: [batches.pack(values)] for name, values in columns.items()}
             yield pa.record_batch({"block": doc_ids[:1], "n_words": [len(words)], **packed})
 
@@ -80,7 +85,7 @@ def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
 
 
 def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
-    """Per hash ``partition``: the ``ngrams`` that the corpus has at least ``least_count`` times, and their ``counts``."""
+    """Per hash ``partition``: the ``ngrams`` that occur at least ``least_count`` times, and their ``counts``."""
 
     def count(rows: pa.Table) -> pa.Table:
         ngrams = _ngram_column(rows)
@@ -88,7 +93,10 @@ def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
         firsts = batches.stretch_bounds(ngrams[order])[:-1]
         counts = np.add.reduceat(_column(rows, "counts")[order], firsts)
         listed = counts >= least_count
-        packed = {"ngrams": [batches.pack(ngrams[order[firsts[listed]]], ascending=True)], "counts": [batches.pack(counts[listed])]}
+        packed = {
+            "ngrams": [batches.pack(ngrams[order[firsts[listed]]], ascending=True)],
+            "counts": [batches.pack(counts[listed])],
+        }
         return pa.table({"partition": rows["partition"][:1], **packed})
 
     return exploded.groupBy("partition").applyInArrow(count, "partition long, ngrams binary, counts binary")
@@ -104,7 +112,9 @@ def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
             wanted = batches.unpack([packed], ascending=True).view(np.uint64)
             places = np.searchsorted(known, wanted)
             joined.append(batches.pack(counts[places] * (ngrams[places] == wanted)))
-        return pa.table({"partition": rows["partition"], "block": rows["block"], "counts": pa.array(joined, pa.binary())})
+        return pa.table(
+            {"partition": rows["partition"], "block": rows["block"], "counts": pa.array(joined, pa.binary())}
+        )
 
     paired = exploded.groupBy("partition").cogroup(table.groupBy("partition"))
     return paired.applyInArrow(join, "partition long, block long, counts binary")
@@ -181,7 +191,9 @@ def score_by_backoff(
             return materialize(_join_counts(exploded, table)).withColumn("n", F.lit(n))
 
         joined = reduce(DataFrame.union, map(joined_counts, range(1, order + 1)))
-        score = partial(_sum_scores, order=order, backoff=backoff, corpus_words=corpus_words, without_own=corpus is None)
+        score = partial(
+            _sum_scores, order=order, backoff=backoff, corpus_words=corpus_words, without_own=corpus is None
+        )
         paired = blocks.groupBy("block").cogroup(joined.groupBy("block"))
         schema = "doc_id long, n_words long, n_unseen long, n_backoffs long, log_score double"
         scores = keep(paired.applyInArrow(lambda block, counts: score(block, counts), schema))

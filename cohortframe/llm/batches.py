@@ -185,7 +185,9 @@ def pack(values: np.ndarray, ascending: bool = False) -> bytes:
     """
     values = values.astype(np.uint64)
     stored = np.diff(values, prepend=np.uint64(0)) if ascending else values
-    planes, writer = stored.view(np.uint8).reshape(-1, 8).T.copy(), zstandard.ZstdCompressor(1).compressobj(values.nbytes)
+    planes, writer = stored.view(np.uint8).reshape(-1, 8).T.copy(), zstandard.ZstdCompressor(1).compressobj(
+        values.nbytes
+    )
     blocks = [writer.compress(plane) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*blocks, writer.flush()])
 

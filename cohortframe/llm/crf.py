@@ -26,7 +26,9 @@ class Features:
     @classmethod
     def of_columns(cls, kinds: np.ndarray, salt: int, columns: Sequence[np.ndarray]) -> Features:
         """One feature per kind from each column. The ``salt`` tells them from equal values in other roles."""
-        hashes = [batches.combine_hashes([np.array([salt << 8 | place]), column]) for place, column in enumerate(columns)]
+        hashes = [
+            batches.combine_hashes([np.array([salt << 8 | place]), column]) for place, column in enumerate(columns)
+        ]
         return cls(kinds, np.tile(np.arange(len(columns[0])), len(columns)), np.concatenate(hashes))
 
     @property
@@ -90,7 +92,9 @@ class ChainModel:
         """Each token's label in the best labelling of its sequence. A tie goes to the lower label."""
         best, arriving = self._emissions(chains).T.copy(), self.transitions[:, :, None]
         for start, next_start, width in chains.links:
-            best[:, next_start : next_start + width] += np.maximum.reduce(best[:, None, start : start + width] + arriving)
+            best[:, next_start : next_start + width] += np.maximum.reduce(
+                best[:, None, start : start + width] + arriving
+            )
         best, leading_to = best.T.copy(), self.transitions.T.copy()
         labels = best.argmax(axis=1)
         for start, next_start, width in reversed(chains.links):

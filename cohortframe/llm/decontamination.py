@@ -139,7 +139,9 @@ class _Search:
                 "doc_id": docs["doc_id"],
                 "n_words": np.diff(bounds),
                 "spans": batches.list_column(rows[starts], len(docs), spans),
-                "items": batches.list_column(row_items >> 32, len(docs), self.item_ids.take(row_items.astype(np.int32))),
+                "items": batches.list_column(
+                    row_items >> 32, len(docs), self.item_ids.take(row_items.astype(np.int32))
+                ),
             }
         )
 
@@ -171,7 +173,9 @@ def find_contamination(
         hits = hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *lists)
     n_hit = F.col("n_hit")
     return (
-        hits.withColumns({"spans": F.sort_array("spans"), "items": F.sort_array(F.array_distinct(F.array_compact("items")))})
+        hits.withColumns(
+            {"spans": F.sort_array("spans"), "items": F.sort_array(F.array_distinct(F.array_compact("items")))}
+        )
         .withColumn("n_hit", _covered_length(F.col("spans")))
         .withColumn("contaminated", (n_hit > 0) & (100 * n_hit >= hit_percent * F.col("n_words")))
     )

@@ -129,7 +129,9 @@ def _descend(matrix: _Matrix, ranks: np.ndarray, start: np.ndarray, penalty: flo
 
     def evaluate(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = np.split(parameters, [n_weights])
-        loss, by_score, by_threshold = cumulative_link_loss(matrix.times(weights) - means @ weights, _ascending(steps), ranks)
+        loss, by_score, by_threshold = cumulative_link_loss(
+            matrix.times(weights) - means @ weights, _ascending(steps), ranks
+        )
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(steps[1:]))
         return loss, np.append(matrix.transposed_times(by_score) - means * by_score.sum(), by_step)
 
@@ -213,12 +215,15 @@ def train_quality_model(
     return fit_ordinal_model(sample["text"], sample["grade"].to_numpy(), penalty)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, least_grade: float, least_probability: float = 0.5) -> DataFrame:
-    """Per row: ``doc_id``, ``score``, ``expected_grade``, the ``tail_probability`` of ``least_grade`` or more, ``kept``.
+def grade_documents(
+    docs: DataFrame, model: OrdinalModel, least_grade: float, least_probability: float = 0.5
+) -> DataFrame:
+    """Per row: ``doc_id``, ``score``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
-    A row is kept if that probability is ``least_probability`` or more. A null text or one without a token has nothing
-    to be graded by: its numbers are null and it is not kept. A model without grades gives null numbers too, and keeps
-    every other text. Repeated rows and rows without an id each get their own result.
+    The tail is ``least_grade`` and above, and a row is kept if its probability is ``least_probability`` or more. A null
+    text or one without a token has nothing to be graded by: its numbers are null and it is not kept. A model without
+    grades gives null numbers too, and keeps every other text. Repeated rows and rows without an id each get their own
+    result.
     """
 
     def grade(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,7 +97,9 @@ def _repeated_words(tokens: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1)["text"] == one["text"]) | (F.get(ordered, place + 1)["text"] == one["text"])
+            return (F.get(ordered, place - 1)["text"] == one["text"]) | (
+                F.get(ordered, place + 1)["text"] == one["text"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

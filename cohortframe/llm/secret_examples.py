@@ -24,8 +24,20 @@ _PLAIN_NAMES = (
     "created_at color port image"
 ).split()
 _ASSIGNMENTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|", "--{} |", "{} => '|';", "{} = |")
-_PLACEHOLDERS = ("None", "null", "true", "${TOKEN}", "<your-key>", "os.environ[name]", "[REDACTED]", "********", "required")
-_TERMS = "get set user index max page data file item build test cache client reader config value time utf8 v2 x86".split()
+_PLACEHOLDERS = (
+    "None",
+    "null",
+    "true",
+    "${TOKEN}",
+    "<your-key>",
+    "os.environ[name]",
+    "[REDACTED]",
+    "********",
+    "required",
+)
+_TERMS = (
+    "get set user index max page data file item build test cache client reader config value time utf8 v2 x86"
+).split()
 
 
 def _run(random: Random, alphabet: str, shortest: int, longest: int | None = None) -> str:
@@ -53,7 +65,9 @@ def _credential(random: Random) -> str:
         lambda: _run(random, _ALPHANUMERIC, 8, 40),
         lambda: _run(random, _BASE64, 22, 60) + "=" * random.randrange(3),
         lambda: random.choice("!@#$%&*").join(_run(random, _ALPHANUMERIC, 4, 8) for _ in range(random.randint(2, 3))),
-        lambda: random.choice((str.lower, str.title))(_run(random, string.ascii_lowercase, 5, 9)) + _run(random, string.digits, 1, 4),
+        lambda: random.choice((str.lower, str.title))(_run(random, string.ascii_lowercase, 5, 9)) + _run(
+            random, string.digits, 1, 4
+        ),
     )
     return random.choice(formats)()
 
@@ -70,7 +84,8 @@ def _look_alike(random: Random) -> str:
             f"https://example.org/{'/'.join(terms)}?page={numbers[0]}",
             ".".join(numbers[: random.randint(2, 4)]),
             f"+1 ({_run(random, string.digits, 3)}) {_run(random, string.digits, 3)}-{_run(random, string.digits, 4)}",
-            f"20{random.randint(10, 29)}-0{random.randint(1, 9)}-{random.randint(10, 28)}T10:{random.randint(10, 59)}:00Z",
+            f"20{random.randint(10, 29)}-0{random.randint(1, 9)}-{random.randint(10, 28)}"
+            f"T10:{random.randint(10, 59)}:00Z",
             _run(random, string.digits, 2, 18),
             random.choice("_-/").join(terms),
             "_".join(terms).upper(),
@@ -96,7 +111,11 @@ def _leak(random: Random) -> Example:
             ("", _issued_token(random), ""),
             (f"Authorization: {random.choice(('Bearer', 'Basic'))} ", _credential(random), ""),
             (f"{scheme}://{user}:", _run(random, _ALPHANUMERIC, 8, 24), f"@{random.choice(_TERMS)}.example.com/{user}"),
-            (f"{random.choice(('my', 'the'))} {random.choice(('password', 'key', 'token'))} is ", _credential(random), ""),
+            (
+                f"{random.choice(('my', 'the'))} {random.choice(('password', 'key', 'token'))} is ",
+                _credential(random),
+                "",
+            ),
             (f"-----BEGIN {key_kind}\n", "\n".join(key_lines) + "=" * random.randrange(3), f"\n-----END {key_kind}"),
         )
     )

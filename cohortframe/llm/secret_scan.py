@@ -1,14 +1,15 @@
 """Find credentials in text: fixed patterns, and a linear-chain conditional random field for what they miss.
 
 The field tags each token as the beginning of a secret, inside one or outside. It sees the token's shape, the words
-around it and what kind of file it is in, and is decoded by Viterbi. It learns from made-up credentials that are set into
-a sample of the corpus, so it knows the corpus's ordinary words and needs no real secret. Scanning needs no shuffle.
+around it and what kind of file it is in, and is decoded by Viterbi. It learns from made-up credentials that are set
+into a sample of the corpus, so it knows the corpus's ordinary words and needs no real secret. Scanning needs no
+shuffle.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,9 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     coarse = np.where(classes & 0b1000011, 1, classes)
     changes = batches.offsets(coarse[1:] != coarse[:-1])
     change_rate = 6 * (changes[bounds[1:] - 1] - changes[firsts]) // lengths
-    shapes = np.searchsorted(_LENGTH_STEPS, lengths, "right") << 16 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
+    shapes = np.searchsorted(
+        _LENGTH_STEPS, lengths, "right"
+    ) << 16 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
     return np.where(classes[firsts] == 0, -data[firsts].astype(np.int64), shapes)
 
 
@@ -89,7 +92,9 @@ def _chains(tokens: Words) -> Chains:
     distinct, shape_codes = np.unique(shapes, return_inverse=True)
     for salt, (context, n_values) in enumerate(((follows_cue, 2), (spacing, 9), (file_kinds[rows], 6)), len(features)):
         crossed = (distinct[:, None] * n_values + np.arange(n_values)).ravel()
-        features.append(Features.of_columns(shape_codes[codes] * n_values + context, salt, [crossed, crossed % n_values]))
+        features.append(
+            Features.of_columns(shape_codes[codes] * n_values + context, salt, [crossed, crossed % n_values])
+        )
     return Chains(bounds, features)
 
 
@@ -112,7 +117,9 @@ def train_secret_tagger(
     suspicious = "|".join(pattern for pattern, _ in PATTERNS.values())
     cleaned = sample.select("draw", F.regexp_replace(F.make_valid_utf8("text"), suspicious, ""))
     examples = list(training_examples([text for _, text in sorted(cleaned.collect())], n_examples, seed))
-    steps = [_labelled(examples[first : first + _EXAMPLES_PER_STEP]) for first in range(0, n_examples, _EXAMPLES_PER_STEP)]
+    steps = [
+        _labelled(examples[first : first + _EXAMPLES_PER_STEP]) for first in range(0, n_examples, _EXAMPLES_PER_STEP)
+    ]
     return fit_chain_model(steps, n_labels=3, n_epochs=3, rate=0.3)
 
 
@@ -135,7 +142,9 @@ def _spans(texts: pa.Array, tagger: ChainModel) -> pa.Array:
     found.update((row, start, KINDS.index(TAGGED), end) for row, start, end in tagged - known)
 
     rows, starts, kinds, ends = np.array(sorted(found), np.int64).reshape(-1, 4).T
-    return batches.list_column(rows, len(texts), batches.struct_column(kind=pa.array(KINDS).take(kinds), start=starts, end=ends))
+    return batches.list_column(
+        rows, len(texts), batches.struct_column(kind=pa.array(KINDS).take(kinds), start=starts, end=ends)
+    )
 
 
 def secret_spans(text: Column, tagger: ChainModel) -> Column:
@@ -164,7 +173,9 @@ def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = "[RED
 
     A null text stays null.
     """
-    scanned = docs.select(F.struct(*map(named, docs.columns)).alias("row"), secret_spans(F.col("text"), tagger).alias("spans"))
+    scanned = docs.select(
+        F.struct(*map(named, docs.columns)).alias("row"), secret_spans(F.col("text"), tagger).alias("spans")
+    )
     text, spans = F.col("row.text"), F.col("spans")
 
     def progress(pieces: Column, done: Column) -> Column:
@@ -172,7 +183,10 @@ def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = "[RED
 
     def cut(so_far: Column, span: Column) -> Column:
         done = F.greatest(so_far["done"], F.lit(0))
-        piece = F.when(span["start"] > so_far["done"], F.concat(F.substring(text, done + 1, span["start"] - done), F.lit(placeholder)))
+        piece = F.when(
+            span["start"] > so_far["done"],
+            F.concat(F.substring(text, done + 1, span["start"] - done), F.lit(placeholder)),
+        )
         return progress(F.concat_ws("", so_far["pieces"], piece), F.greatest(done, span["end"]))
 
     def finish(so_far: Column) -> Column:

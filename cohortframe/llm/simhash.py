@@ -4,9 +4,9 @@ Neighbours in Gray order share most of their leading bits. A tree over that orde
 everything below it shares and that no node above it holds. A search adds up its differences from these patterns on the
 way down, and drops a whole node once they exceed the distance.
 
-One index would not fit a task, so the distinct fingerprints are dealt into overlapping shards, each with an index of its
-own. Two fingerprints that differ in at most d bits agree on one of any d + 1 disjoint sets of bits, so they always share
-a shard. A shard that is too large is dealt again in the same way.
+One index would not fit a task, so the distinct fingerprints are dealt into overlapping shards, each with an index of
+its own. Two fingerprints that differ in at most d bits agree on one of any d + 1 disjoint sets of bits, so they always
+share a shard. A shard that is too large is dealt again in the same way.
 """
 
 from __future__ import annotations

@@ -24,7 +24,9 @@ CLASHING_COLUMNS = (
 ).split()
 
 
-def made_up_words(random: Random, n_words: int, syllables: Sequence[str] = tuple("ka lo mi ne su ta ri vo pe du".split())) -> list[str]:
+def made_up_words(
+    random: Random, n_words: int, syllables: Sequence[str] = tuple("ka lo mi ne su ta ri vo pe du".split())
+) -> list[str]:
     return ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words)]
 
 

@@ -16,7 +16,9 @@ def words_of(text):
 def count_ngrams(texts, order):
     """The empty n-gram counts the words."""
     return Counter(
-        words[end - n : end] for words in map(words_of, texts) for end in range(1, len(words) + 1) for n in range(min(order, end) + 1)
+        words[end - n : end] for words in map(words_of, texts) for end in range(1, len(words) + 1) for n in range(
+            min(order, end) + 1
+        )
     )
 
 
@@ -32,7 +34,10 @@ def brute_force(text, counts, order):
 
 def corpus_texts(seed):
     random = Random(seed)
-    texts = [" ".join(random.choices(["the", "The", "cat", "sat", "on", made_up_text(random, 1)], k=random.randrange(40))) for _ in range(60)]
+    texts = [
+        " ".join(random.choices(["the", "The", "cat", "sat", "on", made_up_text(random, 1)], k=random.randrange(40)))
+        for _ in range(60)
+    ]
     return [*texts, *texts[:3], *ODD_TEXTS, "own own own own own"]
 
 
@@ -56,5 +61,8 @@ def test_a_separate_corpus_gives_the_counts_for_texts_of_any_length(spark):
 
 def test_repeated_and_missing_ids_and_an_empty_table(spark):
     found = by_id(score_by_backoff(awkward_ids(spark, "a b")))
-    assert [(row["doc_id"], row["perplexity"]) for row in found] == [(1, pytest.approx(2**0.5)), (2, pytest.approx(2**0.5))]
+    assert [(row["doc_id"], row["perplexity"]) for row in found] == [
+        (1, pytest.approx(2**0.5)),
+        (2, pytest.approx(2**0.5)),
+    ]
     assert score_by_backoff(documents(spark, [])).count() == 0

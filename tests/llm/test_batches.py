@@ -40,7 +40,9 @@ def test_packed_columns_come_back_unchanged(columns, ascending):
 def test_merged_intervals_cover_each_position_once(intervals):
     starts, lengths = np.array(intervals, np.int64).reshape(-1, 2).T
     merged_starts, merged_ends = batches.merge_intervals(starts, starts + lengths)
-    assert batches.ranges(merged_starts, merged_ends - merged_starts).tolist() == sorted(set(batches.ranges(starts, lengths)))
+    assert batches.ranges(merged_starts, merged_ends - merged_starts).tolist() == sorted(
+        set(batches.ranges(starts, lengths))
+    )
 
 
 def test_chunks_keep_every_row_whole():

@@ -12,19 +12,34 @@ N_LABELS = 3
 @pytest.fixture(params=range(3))
 def field(request):
     random = np.random.default_rng(request.param)
-    groups = [Features.of_columns(random.integers(0, 5, BOUNDS[-1]), salt, [np.arange(5), np.arange(5) // 2]) for salt in (1, 2)]
-    return ChainModel(random.normal(size=(N_LABELS, 1 << FEATURE_BITS)), 2 * random.normal(size=(N_LABELS, N_LABELS))), Chains(BOUNDS, groups)
+    groups = [
+        Features.of_columns(random.integers(0, 5, BOUNDS[-1]), salt, [np.arange(5), np.arange(5) // 2])
+        for salt in (1, 2)
+    ]
+    return ChainModel(
+        random.normal(size=(N_LABELS, 1 << FEATURE_BITS)), 2 * random.normal(size=(N_LABELS, N_LABELS))
+    ), Chains(BOUNDS, groups)
 
 
 def labellings(model, chains):
     """For each sequence, all its labellings and their probabilities."""
     for start, end in zip(BOUNDS, BOUNDS[1:]):
         own = [
-            sum(model.weights[:, group.slots[group.owners == group.kinds[token]]].sum(axis=1) for group in chains.features)
+            sum(
+                model.weights[:, group.slots[group.owners == group.kinds[token]]].sum(axis=1)
+                for group in chains.features
+            )
             for token in range(start, end)
         ]
         paths = list(product(range(N_LABELS), repeat=end - start))
-        weights = np.exp([sum(scores[label] for scores, label in zip(own, path)) + sum(model.transitions[move] for move in zip(path, path[1:])) for path in paths])
+        weights = np.exp(
+            [
+                sum(scores[label] for scores, label in zip(own, path)) + sum(
+                    model.transitions[move] for move in zip(path, path[1:])
+                )
+                for path in paths
+            ]
+        )
         yield paths, weights / weights.sum()
 
 
@@ -33,7 +48,9 @@ def test_forward_backward_and_viterbi_equal_enumeration(field):
     enumerated = [(np.array(paths, int), chances) for paths, chances in labellings(model, chains)]
     marginals = np.concatenate([np.tensordot(chances, np.eye(N_LABELS)[paths], 1) for paths, chances in enumerated])
     assert model.marginals(chains) == pytest.approx(marginals, abs=1e-5)
-    assert model.viterbi(chains).tolist() == [label for paths, chances in enumerated for label in paths[chances.argmax()]]
+    assert model.viterbi(chains).tolist() == [
+        label for paths, chances in enumerated for label in paths[chances.argmax()]
+    ]
 
 
 def test_the_gradient_is_that_of_the_likelihood(field):

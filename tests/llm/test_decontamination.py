@@ -46,7 +46,9 @@ def test_shifts_skip_most_of_an_unrelated_text(monkeypatch):
     random = np.random.default_rng(0)
     matcher, looked_at = WuManber(random.integers(0, 1000, (200, 13))), []
     block_hashes = matcher._block_hashes
-    monkeypatch.setattr(matcher, "_block_hashes", lambda codes, starts: looked_at.extend(starts) or block_hashes(codes, starts))
+    monkeypatch.setattr(
+        matcher, "_block_hashes", lambda codes, starts: looked_at.extend(starts) or block_hashes(codes, starts)
+    )
     assert not any(len(starts) for starts, _ in matcher.search(random.integers(0, 1000, 100_000)))
     assert len(looked_at) < 20_000
 

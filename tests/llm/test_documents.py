@@ -12,7 +12,10 @@ def test_one_row_stands_for_each_id_with_all_its_columns(spark):
     docs = awkward_ids(spark, "same")
     kept = helpers.one_row_per_id(docs)
     assert kept.columns == docs.columns
-    assert [(row["doc_id"], row["text"], row["a.b"]) for row in by_id(kept)] == [(1, "same", "mine"), (2, "same", "mine")]
+    assert [(row["doc_id"], row["text"], row["a.b"]) for row in by_id(kept)] == [
+        (1, "same", "mine"),
+        (2, "same", "mine"),
+    ]
 
 
 def test_a_sample_keeps_its_bounds_however_the_table_is_partitioned(spark):
@@ -34,5 +37,7 @@ def test_groups_join_alike_with_and_without_a_broadcast(spark, monkeypatch, larg
     monkeypatch.setattr(helpers, "GROUP_BROADCAST_BYTES", limit)
     key = helpers.group_key(F.col("text"))
     groups = table(spark, [("hot", 1), (None, 2), ("", 3)], {"text": pa.string(), "value": pa.int64()})
-    joined = helpers.join_groups(documents(spark, ["hot"] * 30 + [None, "", "other"]), groups.select(key.alias("key"), "value"), key)
+    joined = helpers.join_groups(
+        documents(spark, ["hot"] * 30 + [None, "", "other"]), groups.select(key.alias("key"), "value"), key
+    )
     assert [row["value"] for row in by_id(joined)] == [1] * 30 + [2, 3, None]

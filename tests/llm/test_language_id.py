@@ -7,7 +7,11 @@ from cohortframe.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward_ids, by_id, documents, made_up_words, table, with_clashes
 
 # Made-up languages. They share the syllable "a", so some words belong to all of them.
-SYLLABLES = {"north": "a sk ør ång vik str".split(), "south": "a ción ez illo ño que".split(), "east": "a ов ск ий жи на".split()}
+SYLLABLES = {
+    "north": "a sk ør ång vik str".split(),
+    "south": "a ción ez illo ño que".split(),
+    "east": "a ов ск ий жи на".split(),
+}
 
 
 def text_in(random, lang, n_words):

@@ -15,7 +15,10 @@ def shingles(text):
 
 def brute_force(text):
     own = shingles(text)
-    best = {name: max(len(shingles(notice) & own) / len(shingles(notice)) for notice in texts) for name, texts in NOTICES.items()}
+    best = {
+        name: max(len(shingles(notice) & own) / len(shingles(notice)) for notice in texts)
+        for name, texts in NOTICES.items()
+    }
     return sorted((name, share) for name, share in best.items() if share >= 0.8)
 
 
@@ -23,7 +26,9 @@ def brute_force(text):
 def test_notices_are_found_at_every_offset_like_brute_force(spark, rows_per_band):
     random = Random(1)
     notices = [notice for texts in NOTICES.values() for notice in texts]
-    texts = [f"{made_up_text(random, n)} {notice} {made_up_text(random, n % 3)}" for notice in notices for n in range(9)]
+    texts = [
+        f"{made_up_text(random, n)} {notice} {made_up_text(random, n % 3)}" for notice in notices for n in range(9)
+    ]
     found = by_id(licenses.scan_licenses(documents(spark, texts + ODD_TEXTS), rows_per_band=rows_per_band))
     assert [list(map(tuple, row["matches"])) for row in found] == list(map(brute_force, texts + ODD_TEXTS))
     assert all(row["matches"] for row in found[: len(texts)])

@@ -22,7 +22,9 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
 
 def test_the_excess_of_full_sources_is_shared_until_none_is_over(spark):
     # Of 1,500, a is full at once and b only after it has got a share of a's excess.
-    docs = table(spark, [(1, "a", 50), (2, "b", 250), (3, None, 600), (4, "unweighted", 100), (5, "empty", None)], SIZED)
+    docs = table(
+        spark, [(1, "a", 50), (2, "b", 250), (3, None, 600), (4, "unweighted", 100), (5, "empty", None)], SIZED
+    )
     weights = table(spark, [("a", 3), ("b", 2), (None, 2), ("empty", 1), ("absent", 9)], WEIGHTS)
     mixed = by_id(mix_sources(docs, weights, F.col("n"), total_ratio=1.5))
     assert [(row["target"], row["copies"]) for row in mixed] == [(100, 2), (500, 2), (900, 2), (0, 0), (0, 0)]
@@ -34,7 +36,9 @@ def skewed(spark):
     sources = random.choices(["hot", "mid", "small", None], [60, 30, 1, 9], k=6000)
     rows = [(number, source, int(random.lognormvariate(4, 1.3))) for number, source in enumerate(sources)]
     weights = table(spark, [("hot", 20), ("mid", 45), ("small", 0.5), (None, 12)], WEIGHTS)
-    return lambda n_partitions, **settings: mix_sources(table(spark, rows, SIZED, n_partitions), weights, F.col("n"), 0.8, **settings)
+    return lambda n_partitions, **settings: mix_sources(
+        table(spark, rows, SIZED, n_partitions), weights, F.col("n"), 0.8, **settings
+    )
 
 
 def test_the_sample_is_that_of_a_plain_sort_by_pareto_rank(skewed):
@@ -43,10 +47,14 @@ def test_the_sample_is_that_of_a_plain_sort_by_pareto_rank(skewed):
         sources[row["source"]].append(row)
     for rows in sources.values():
         whole, room = divmod(rows[0]["target"], rows[0]["source_size"])
-        for row in sorted((row for row in rows if row["n"]), key=lambda row: (1 / row["inclusion"] - 1) / (1 / row["draw"] - 1)):
+        for row in sorted(
+            (row for row in rows if row["n"]), key=lambda row: (1 / row["inclusion"] - 1) / (1 / row["draw"] - 1)
+        ):
             assert row["copies"] == whole + (row["n"] / 2 <= room)
             room -= row["n"]
-        assert abs(sum(row["copies"] * row["n"] for row in rows) - rows[0]["target"]) <= max(row["n"] for row in rows) / 2
+        assert abs(
+            sum(row["copies"] * row["n"] for row in rows) - rows[0]["target"]
+        ) <= max(row["n"] for row in rows) / 2
     assert any(row["inclusion"] == 1 for row in sources["hot"])
 
 

@@ -35,7 +35,9 @@ def test_loss_and_slopes_are_those_of_the_cumulative_link():
 
     value, *slopes = cumulative_link_loss(point[:20], point[20:], ranks)
     assert value == pytest.approx(loss(point))
-    assert np.concatenate(slopes) == pytest.approx([(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(23)], abs=1e-5)
+    assert np.concatenate(slopes) == pytest.approx(
+        [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(23)], abs=1e-5
+    )
 
 
 def test_held_out_texts_of_any_length_get_their_grades(spark, model):

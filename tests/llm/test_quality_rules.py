@@ -8,7 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortframe.llm import quality_rules
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward_ids, by_id, documents, made_up_text, made_up_words, split_words, table
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    awkward_ids,
+    by_id,
+    documents,
+    made_up_text,
+    made_up_words,
+    split_words,
+    table,
+)
 
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32()}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -30,7 +40,10 @@ def cdf(k, n, p):
 
 def with_symbols(random, n_symbols):
     """Made-up text of 50 words, deliberately corrupted with so many symbols."""
-    return " ".join(word + "#" * (n_symbols // 50 + (place < n_symbols % 50)) for place, word in enumerate(made_up_words(random, 50)))
+    return " ".join(
+        word + "#" * (n_symbols // 50 + (place < n_symbols % 50))
+        for place, word in enumerate(made_up_words(random, 50))
+    )
 
 
 def test_signals_equal_brute_force(spark):
@@ -47,7 +60,9 @@ def test_signals_equal_brute_force(spark):
 def test_binomial_tail_and_bound_are_exact(spark):
     cases = table(spark, [(0, 10), (3, 200), (40, 1000), (950, 20_000)], {"k": pa.int64(), "n": pa.int64()})
     k, n = F.col("k"), F.col("n")
-    found = cases.select(k, n, quality_rules.binomial_cdf(k, n, F.lit(0.05)), quality_rules.binomial_upper_bound(k, n, F.lit(0.01)))
+    found = cases.select(
+        k, n, quality_rules.binomial_cdf(k, n, F.lit(0.05)), quality_rules.binomial_upper_bound(k, n, F.lit(0.01))
+    )
     for k, n, tail, bound in found.collect():
         assert tail == pytest.approx(cdf(k, n, 0.05), rel=1e-8)
         assert cdf(k, n, bound) <= 0.01 < cdf(k, n, bound - 1e-8)
@@ -75,7 +90,9 @@ def test_more_strata_need_more_labels_each(spark):
 
     def certified(n_labelled):
         labels = table(spark, [(number, 1) for number in range(n_labelled)] + [(0, 0), (None, 1), (119, None)], LABELS)
-        return {row["stratum"]: (row["n_good"], row["rung"]) for row in quality_rules.calibrate(signals, labels).collect()}
+        return {
+            row["stratum"]: (row["n_good"], row["rung"]) for row in quality_rules.calibrate(signals, labels).collect()
+        }
 
     assert certified(50) == {None: (50, 1)}
     assert certified(120) == {"other": (70, 1)}

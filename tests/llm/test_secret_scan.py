@@ -27,8 +27,27 @@ def tagger(spark):
 
 def test_pattern_spans_equal_brute_force_and_stay(spark, tagger):
     random = Random(17)
-    pieces = ["token", "API_KEY", "ſecret", "toKen", "Passwd", "=", " : ", '"', "'", " ", "\n", "😀é", "AKIA", "ABC1234", "0123abcd", "x.y/"]
-    texts = ["".join(random.choices(pieces, [2, 2, 1, 1, 2, 4, 4, 1, 1, 1, 1, 1, 3, 6, 8, 2], k=40)) for _ in range(300)]
+    pieces = [
+        "token",
+        "API_KEY",
+        "ſecret",
+        "toKen",
+        "Passwd",
+        "=",
+        " : ",
+        '"',
+        "'",
+        " ",
+        "\n",
+        "😀é",
+        "AKIA",
+        "ABC1234",
+        "0123abcd",
+        "x.y/",
+    ]
+    texts = [
+        "".join(random.choices(pieces, [2, 2, 1, 1, 2, 4, 4, 1, 1, 1, 1, 1, 3, 6, 8, 2], k=40)) for _ in range(300)
+    ]
     texts += [*ODD_TEXTS, "é " * 200_000 + "token=" + "f" * 16]
     found = by_id(find_secrets(documents(spark, texts), tagger))
     spans = [[tuple(span) for span in row["spans"] if span["kind"] != "tagged"] for row in found]
@@ -48,11 +67,19 @@ def test_the_tagger_finds_unseen_secrets_that_no_pattern_matches(spark, tagger):
         yield "DB_PASS=", noise(14), ""
         yield 'signing_key: "', noise(32), '"'
         yield "mongodb://admin:", noise(16), "@cluster.example.net/shop"
-        yield "-----BEGIN DSA PRIVATE KEY-----\n", f"{noise(64)}\n{noise(64)}\n{noise(22)}==", "\n-----END DSA PRIVATE KEY-----"
+        key = f"{noise(64)}\n{noise(64)}\n{noise(22)}=="
+        yield "-----BEGIN DSA PRIVATE KEY-----\n", key, "\n-----END DSA PRIVATE KEY-----"
 
-    cases = [(f"{made_up_text(random, 30)} é {before}", secret, f"{after} {made_up_text(random, 30)}") for _ in range(20) for before, secret, after in leaks()]
+    cases = [
+        (f"{made_up_text(random, 30)} é {before}", secret, f"{after} {made_up_text(random, 30)}")
+        for _ in range(20)
+        for before, secret, after in leaks()
+    ]
     found = by_id(find_secrets(documents(spark, map("".join, cases)), tagger))
-    exact = [list(map(tuple, row["spans"])) == [("tagged", len(before), len(before + secret))] for row, (before, secret, _) in zip(found, cases)]
+    exact = [
+        list(map(tuple, row["spans"])) == [("tagged", len(before), len(before + secret))]
+        for row, (before, secret, _) in zip(found, cases)
+    ]
     assert sum(exact) >= 0.9 * len(cases)
 
 
@@ -71,8 +98,12 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_rows_and_columns(sp
     docs = awkward_ids(spark, f'{"ab12" * 5} é😀 token = "{"0f" * 20}" end {"AKIA" + "Q7" * 8}')
     redacted = redact_secrets(docs, tagger)
     assert redacted.columns == docs.columns
-    assert sorted(row["text"] for row in redacted.collect()) == ['[REDACTED] é😀 token = "[REDACTED]" end [REDACTED]'] * 4 + ["~ other"]
-    assert [row["text"] for row in by_id(redact_secrets(documents(spark, ODD_TEXTS, n_partitions=8), tagger))] == ODD_TEXTS
+    assert sorted(row["text"] for row in redacted.collect()) == [
+        '[REDACTED] é😀 token = "[REDACTED]" end [REDACTED]'
+    ] * 4 + ["~ other"]
+    assert [
+        row["text"] for row in by_id(redact_secrets(documents(spark, ODD_TEXTS, n_partitions=8), tagger))
+    ] == ODD_TEXTS
 
 
 def test_an_empty_table_trains_and_scans(spark):

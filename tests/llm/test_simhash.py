@@ -64,7 +64,11 @@ def test_groups_of_texts_equal_brute_force(spark):
     for _ in range(40):
         words[random.randrange(600)] = "edit"
         texts.append(" ".join(words))
-    texts += [texts[3].upper().replace(" ", "\n ")] * 30 + ODD_TEXTS + ["two words", "a tie in votes", made_up_text(random, 30_000)]
+    texts += [texts[3].upper().replace(" ", "\n ")] * 30 + ODD_TEXTS + [
+        "two words",
+        "a tie in votes",
+        made_up_text(random, 30_000),
+    ]
     random.shuffle(texts)
     found = by_id(simhash.near_duplicate_groups(documents(spark, texts)))
     expected = list(map(fingerprint, texts))

@@ -7,7 +7,17 @@ import pytest
 
 from cohortframe.llm import batches, suffix_trees
 from cohortframe.llm.suffix_trees import Suffixes, remove_repeats
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward_ids, by_id, documents, made_up_text, made_up_words, split_words, table
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    awkward_ids,
+    by_id,
+    documents,
+    made_up_text,
+    made_up_words,
+    split_words,
+    table,
+)
 
 
 def brute_force(texts, width):
@@ -30,7 +40,9 @@ def overlapping_texts(seed):
     for _ in range(60):
         quoted = passage[random.randrange(100) :][: random.randint(11, 60)]
         quoted[random.randrange(len(quoted))] = random.choice(("edit", "Edit"))
-        texts.append(f"{made_up_text(random, random.randrange(4))} {' '.join(quoted)}\n{line * (random.random() < 0.5)}")
+        texts.append(
+            f"{made_up_text(random, random.randrange(4))} {' '.join(quoted)}\n{line * (random.random() < 0.5)}"
+        )
     texts += [*texts[:5], *ODD_TEXTS, "x " * 13, "x " * 300, f"{made_up_text(random, 20)} " * 3]
     return random.sample(texts, len(texts))
 
@@ -81,6 +93,10 @@ def test_very_long_texts_are_searched_to_their_ends(spark):
 
 def test_white_space_stays_and_awkward_ids_and_an_empty_table_have_results(spark):
     found = by_id(remove_repeats(documents(spark, ["b c d", "a\n\tb  c d\né", None]), min_words=3))
-    assert [(row["text"], list(map(tuple, row["removed"]))) for row in found] == [("b c d", []), ("a\n\t\né", [(1, 4)]), ("", [])]
+    assert [(row["text"], list(map(tuple, row["removed"]))) for row in found] == [
+        ("b c d", []),
+        ("a\n\t\né", [(1, 4)]),
+        ("", []),
+    ]
     assert outcome(remove_repeats(awkward_ids(spark, "b c d"), min_words=3)) == [(3, 0, ["b", "c", "d"]), (3, 3, [])]
     assert remove_repeats(documents(spark, [])).count() == 0
