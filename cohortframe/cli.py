@@ -11,12 +11,13 @@ from collections.abc import Sequence
 
 from cohortframe.catalog import jobs
 from cohortframe.errors import CurationError
-from cohortframe.scaling.scratch import temporary_tables
+from cohortframe.scaling.scratch import CHECKPOINT_SETTING, temporary_tables
 from cohortframe.session import build_session
 
 _HELP = {
     "data_dir": "folder that holds the Parquet tables",
     "dataset_root": "dataset folder to read study tables, sidecars and file names from",
+    "files": "folder of the labs' deliveries, or one lab's file",
     "output_dir": "folder for the job's files and reports",
 }
 
@@ -24,9 +25,9 @@ _HELP = {
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, is_required: bool) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.annotation == "bool":
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.annotation.startswith("Mapping"):
-        command.add_argument(flag, type=json.loads, metavar="JSON")
+        command.add_argument(flag, type=json.loads, default=parameter.default, metavar="JSON")
     else:
         default = None if parameter.default is parameter.empty else parameter.default
         command.add_argument(flag, default=default, required=is_required, help=_HELP.get(parameter.name))
@@ -40,10 +41,11 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         _, source, *options = inspect.signature(job).parameters.values()
-        _add_option(command, source, is_required=all(option.name != "dataset_root" for option in options))
+        _add_option(command, source, is_required=not {"dataset_root", "files"} & {option.name for option in options})
         for option in options:
             _add_option(command, option, is_required=option.default is option.empty)
         command.add_argument("--result", help="new Parquet folder for the returned table, which is otherwise shown")
+        command.add_argument("--checkpoint-dir", help=f"shared scratch folder, unless {CHECKPOINT_SETTING} is set")
     return parser
 
 
@@ -51,11 +53,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status: 1 if the input or the output folder was refused."""
     options = vars(_parser().parse_args(argv))
     job, result_dir = jobs()[options.pop("job")], options.pop("result")
+    spark = build_session()
+    if checkpoint_dir := options.pop("checkpoint_dir"):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortframe").setLevel(logging.INFO)
     with temporary_tables():
         try:
-            result = job(build_session(), **options)
+            result = job(spark, **options)
         except (CurationError, FileExistsError, FileNotFoundError) as refusal:
             print(f"{type(refusal).__name__}: {refusal}", file=sys.stderr)
             return 1

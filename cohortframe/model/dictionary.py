@@ -10,35 +10,46 @@ ID = "participant_id"
 
 @dataclass(frozen=True)
 class Field:
-    """A column of a study table. It is coded if it has ``codes``, numeric if it has ``bounds``, else free text."""
+    """A column of a study table. It is coded if it has ``codes``, numeric if it has ``bounds``, else free text.
+
+    ``anchors`` say what the numbers of a rating scale mean.
+    """
 
     name: str
+    long_name: str = ""
     description: str = ""
     bounds: tuple[int, int] | None = None
     is_integer: bool = False
     codes: Mapping[str, str] = field(default_factory=dict)
     units: str | None = None
     file_spelling: str | None = None
+    anchors: tuple[str, ...] = ()
 
     @property
     def header(self) -> str:
         """The column's name as file headers spell it."""
         return self.file_spelling or self.name
 
+    @property
+    def levels(self) -> dict[str, str]:
+        """What each code or anchored number means."""
+        return dict(self.codes) or {str(self.bounds[0] + step): label for step, label in enumerate(self.anchors)}
+
     @property
     def entry(self) -> dict:
         """The column's entry in a JSON column dictionary."""
-        entry = {"Description": self.description}
+        entry = {"LongName": self.long_name} if self.long_name else {}
+        entry["Description"] = self.description
         if self.units:
             entry["Units"] = self.units
         if self.bounds:
             entry["Minimum"], entry["Maximum"] = self.bounds
-        if self.codes:
-            entry["Levels"] = dict(self.codes)
+        if self.levels:
+            entry["Levels"] = self.levels
         return entry
 
 
-ID_FIELD = Field(ID, "Label of the participant, equal to the name of their subject folder")
+ID_FIELD = Field(ID, "Participant", "Label of the participant, equal to the name of their subject folder")
 
 
 @dataclass(frozen=True)
@@ -91,67 +102,93 @@ class Table:
         return Table(self.name, tuple(fields))
 
 
-def _points(name: str, description: str, low: int, high: int, file_spelling: str | None = None) -> Field:
-    return Field(name, description, (low, high), is_integer=True, units="points", file_spelling=file_spelling)
+def _points(name: str, long_name: str, description: str, low: int, high: int, **more: object) -> Field:
+    return Field(name, long_name, description, (low, high), is_integer=True, units="points", **more)
+
+
+def _subscale(name: str, form: str, scale: str, low: int, high: int, **more: object) -> Field:
+    return _points(name, f"{form}: {scale}", f"Sum of the keyed items; higher means more {scale}", low, high, **more)
 
 
 # The codes that the study uses for sex and for handedness.
 _SEXES = {"m": "male", "f": "female", "o": "other"}
 _HANDS = {"l": "left", "r": "right", "a": "ambidextrous"}
 
+# The nine steps of the sleepiness scale, from 1.
+_SLEEPINESS = (
+    "extremely alert",
+    "very alert",
+    "alert",
+    "fairly alert",
+    "neither alert nor sleepy",
+    "showing some signs of sleepiness",
+    "sleepy, but staying awake takes no effort",
+    "sleepy, and staying awake takes some effort",
+    "very sleepy, and fighting to stay awake",
+)
+
+_BISBAS = "Behavioural Inhibition and Activation Scales"
+_EHI = "Edinburgh Handedness Inventory"
+_BFI = "Big Five Inventory, short form"
+_PANAS = "Positive and Negative Affect Schedule"
+_STAI = "State-Trait Anxiety Inventory"
+
 ROSTER = Table(
     "participants",
     (
-        Field("species", "Binomial species name"),
-        Field("age", "Age in completed years", (0, 120), is_integer=True, units="year"),
-        Field("sex", "Self-reported sex", codes=_SEXES),
-        Field("handedness", "Preferred hand, from the handedness inventory", codes=_HANDS),
-        Field("replication", "Sub-study in which the participant took part"),
-        Field("lab", "Code of the lab that tested the participant"),
+        Field("species", "Species", "Binomial species name"),
+        Field("age", "Age", "Age in completed years", (0, 120), is_integer=True, units="year"),
+        Field("sex", "Sex", "Self-reported sex", codes=_SEXES),
+        Field("handedness", "Handedness", "Preferred hand, from the handedness inventory", codes=_HANDS),
+        Field("replication", "Sub-study", "Sub-study in which the participant took part"),
+        Field("lab", "Laboratory", "Code of the lab that tested the participant"),
     ),
 )
 
 PHENOTYPE_TABLES = (
-    Table("kss", (_points("kss", "Karolinska Sleepiness Scale; higher is sleepier", 1, 9),)),
-    Table("ces", (_points("ces_d", "CES-D depressive symptoms, summed over 20 items", 0, 60),)),
+    Table("kss", (_points("kss", "Karolinska Sleepiness Scale", "Sleepiness at testing", 1, 9, anchors=_SLEEPINESS),)),
+    Table(
+        "ces",
+        (_points("ces_d", "Center for Epidemiologic Studies Depression Scale", "Sum of 20 symptom items", 0, 60),),
+    ),
     Table(
         "bisbas",
         (
-            _points("bis", "BIS/BAS behavioural inhibition", 7, 28),
-            _points("bas_drive", "BIS/BAS behavioural activation: drive", 4, 16),
-            _points("bas_funseek", "BIS/BAS behavioural activation: fun seeking", 4, 16),
-            _points("bas_rewardresponse", "BIS/BAS behavioural activation: response to reward", 5, 20),
+            _subscale("bis", _BISBAS, "inhibition", 7, 28),
+            _subscale("bas_drive", _BISBAS, "drive", 4, 16),
+            _subscale("bas_funseek", _BISBAS, "fun seeking", 4, 16),
+            _subscale("bas_rewardresponse", _BISBAS, "response to reward", 5, 20),
         ),
     ),
     Table(
         "ehi",
         (
-            Field("ehi_handedness", "Preferred hand: the laterality quotient cut at -40 and 40", codes=_HANDS),
-            Field("ehi_lq", "Laterality quotient, from all left to all right", (-100, 100), units="percent"),
+            Field("ehi_handedness", f"{_EHI}: preferred hand", "The quotient cut at -40 and 40", codes=_HANDS),
+            Field("ehi_lq", f"{_EHI}: laterality quotient", "From all left to all right", (-100, 100), units="percent"),
         ),
     ),
     Table(
         "bfi_s",
         (
-            _points("bfi_ext", "Big Five short form: extraversion", 3, 21),
-            _points("bfi_agr", "Big Five short form: agreeableness", 3, 21),
-            _points("bfi_con", "Big Five short form: conscientiousness", 3, 21),
-            _points("bfi_neg", "Big Five short form: negative emotionality", 3, 21),
-            _points("bfi_ope", "Big Five short form: openness", 3, 21),
+            _subscale("bfi_ext", _BFI, "extraversion", 3, 21),
+            _subscale("bfi_agr", _BFI, "agreeableness", 3, 21),
+            _subscale("bfi_con", _BFI, "conscientiousness", 3, 21),
+            _subscale("bfi_neg", _BFI, "negative emotionality", 3, 21),
+            _subscale("bfi_ope", _BFI, "openness", 3, 21),
         ),
     ),
     Table(
         "panas_state",
         (
-            _points("panas_s_na", "PANAS momentary negative affect", 10, 50, file_spelling="panas_s_NA"),
-            _points("panas_s_pa", "PANAS momentary positive affect", 10, 50, file_spelling="panas_s_PA"),
+            _subscale("panas_s_na", _PANAS, "momentary negative affect", 10, 50, file_spelling="panas_s_NA"),
+            _subscale("panas_s_pa", _PANAS, "momentary positive affect", 10, 50, file_spelling="panas_s_PA"),
         ),
     ),
     Table(
         "stai_t",
         (
-            _points("stai_t_state", "STAI anxiety at the time of testing", 20, 80),
-            _points("stai_t_trait", "STAI anxiety in general", 20, 80),
+            _subscale("stai_t_state", _STAI, "anxiety at the time of testing", 20, 80),
+            _subscale("stai_t_trait", _STAI, "anxiety in general", 20, 80),
         ),
     ),
 )

@@ -1,145 +1,137 @@
-"""The file naming rules for raw data in the Brain Imaging Data Structure, version 1.9.0, over all modalities."""
+"""The file naming rules for raw data in the Brain Imaging Data Structure, version 1.9.0, over all modalities.
+
+They apply unless a study brings its own in the table ``layout_rules``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 VERSION = "1.9.0"
 
-_LABEL = "[A-Za-z0-9]+"
-_INDEX = "[0-9]+"
-
-# The entities in the order in which a file name must give them, with the form of their values.
-ENTITIES = {
-    "sub": _LABEL,
-    "ses": _LABEL,
-    "sample": _LABEL,
-    "task": _LABEL,
-    "tracksys": _LABEL,
-    "acq": _LABEL,
-    "ce": _LABEL,
-    "trc": _LABEL,
-    "stain": _LABEL,
-    "rec": _LABEL,
-    "dir": _LABEL,
-    "run": _INDEX,
-    "mod": _LABEL,
-    "echo": _INDEX,
-    "flip": _INDEX,
-    "inv": _INDEX,
+# The entities after the subject and session, in the order in which a file name must give them.
+_ENTITY_ORDER = (
+    "sample task tracksys acq ce trc stain rec dir run mod echo flip inv mt part proc space split recording chunk"
+).split()
+
+# The entities that do not take just any label of letters and digits.
+RESTRICTED_LABELS = dict.fromkeys(("run", "echo", "flip", "inv", "split", "chunk"), "[0-9]+") | {
     "mt": "on|off",
     "part": "mag|phase|real|imag",
-    "proc": _LABEL,
-    "space": _LABEL,
-    "split": _INDEX,
-    "recording": _LABEL,
-    "chunk": _INDEX,
 }
 
 # Paths that are legal as they stand: the dataset's own files, and folders whose content is free.
 FREE_PATHS = (
-    "/(README([.](md|rst|txt))?|CHANGES|LICENSE|CITATION[.]cff|[.]bidsignore)"
+    "/(README([.](md|rst|txt))?|CHANGES|LICENSE|CITATION[.]cff)"
     "|/(dataset_description|genetic_info|scans|sessions)[.]json"
     "|/(participants|samples|phenotype/[^/]+)[.](tsv|json)"
     "|/(code|derivatives|sourcedata|stimuli)/.+"
 )
 
 # Metadata with these extensions may lie above the data that it describes and leave out entities.
-INHERITABLE_EXTENSIONS = (".json", ".tsv", ".bval", ".bvec")
+_INHERITABLE_EXTENSIONS = (".json", ".tsv", ".bval", ".bvec")
+
 
-# Recordings in these formats are folders, whose content belongs to the format. One MEG format has no extension.
-NO_EXTENSION = ""
-FOLDER_EXTENSIONS = (NO_EXTENSION, ".ds", ".mefd", ".ome.zarr")
+class NamingRule(NamedTuple):
+    """Files that may lie in a ``datatype`` folder, or above it with an ``inherited`` extension.
 
+    An extension that ends in a slash is that of a recording stored as a folder. ``entities`` are the allowed keys in
+    order, and each of ``required`` is a key or a whole entity.
+    """
 
-class FileRule(NamedTuple):
-    """Files that may lie in the ``datatypes`` folders. Each field lists words; ``sub`` and ``ses`` are implied."""
+    datatype: str
+    suffixes: Sequence[str]
+    extensions: Sequence[str]
+    inherited: Sequence[str]
+    entities: Sequence[str]
+    required: Sequence[str]
 
-    datatypes: str
-    suffixes: str
-    extensions: str
-    required: str = ""
-    optional: str = ""
 
+def _rules(datatypes: str, suffixes: str, extensions: str, required: str = "", optional: str = "") -> list[NamingRule]:
+    """One rule per datatype, from lists of words."""
+    keys = {name.partition("-")[0] for name in f"{required} {optional}".split()}
+    inherited = [extension for extension in extensions.split() if extension in _INHERITABLE_EXTENSIONS]
+    details = (suffixes.split(), extensions.split(), inherited, sorted(keys, key=_ENTITY_ORDER.index), required.split())
+    return [NamingRule(datatype, *details) for datatype in datatypes.split()]
 
-# The datatype of tables that lie directly in a subject or session folder.
-NO_DATATYPE = "-"
 
 _IMAGE = ".nii .nii.gz .json"
 _TABLE = ".tsv .json"
 _TRACE = ".tsv.gz .json"
+_MEG = ".fif .ds/ / .sqd .con .raw .ave .mrk .kdf .mhd .trg .chn .json"
 _ANAT = "task acq ce rec run chunk"
 _FUNC = "acq ce rec dir run"
 
-FILE_RULES = (
-    FileRule(NO_DATATYPE, "scans sessions", _TABLE),
-    FileRule(
+NAMING_RULES = (
+    *_rules(
         "anat",
         "T1w T2w PDw T2starw FLAIR inplaneT1 inplaneT2 PDT2 angio T2star FLASH PD",
         _IMAGE,
         optional=f"{_ANAT} echo part",
     ),
-    FileRule(
+    *_rules(
         "anat",
         "T1map T2map T2starmap R1map R2map R2starmap PDmap MTRmap MTsat UNIT1 T1rho MWFmap MTVmap Chimap S0map M0map",
         _IMAGE,
         optional=_ANAT,
     ),
-    FileRule("anat", "defacemask", _IMAGE, optional=f"{_ANAT} mod"),
-    FileRule("anat", "MESE MEGRE", _IMAGE, "echo", f"{_ANAT} part"),
-    FileRule("anat", "VFA", _IMAGE, "flip", f"{_ANAT} echo part"),
-    FileRule("anat", "IRT1", _IMAGE, "inv", f"{_ANAT} part"),
-    FileRule("anat", "MP2RAGE", _IMAGE, "inv", f"{_ANAT} echo flip part"),
-    FileRule("anat", "MPM MTS", _IMAGE, "flip mt", f"{_ANAT} echo part"),
-    FileRule("anat", "MTR", _IMAGE, "mt", f"{_ANAT} part"),
-    FileRule("func", "bold cbv sbref", _IMAGE, "task", f"{_FUNC} echo part chunk"),
-    FileRule("func", "phase", _IMAGE, "task", f"{_FUNC} echo chunk"),
-    FileRule("func", "events", _TABLE, "task", _FUNC),
-    FileRule("func", "physio stim", _TRACE, "task", f"{_FUNC} recording"),
-    FileRule("dwi", "dwi", f"{_IMAGE} .bval .bvec", optional="acq rec dir run part chunk"),
-    FileRule("dwi", "sbref", _IMAGE, optional="acq rec dir run part chunk"),
-    FileRule("dwi perf", "physio stim", _TRACE, optional="acq rec dir run recording"),
-    FileRule("fmap", "phasediff phase1 phase2 magnitude1 magnitude2 magnitude fieldmap", _IMAGE, "", "acq run chunk"),
-    FileRule("fmap", "epi m0scan", _IMAGE, "dir", "acq ce run part chunk"),
-    FileRule("fmap", "TB1DAM", _IMAGE, "flip", "acq ce rec run inv part chunk"),
-    FileRule("fmap", "TB1EPI", _IMAGE, "echo flip", "acq ce rec run inv part chunk"),
-    FileRule("fmap", "TB1SRGE", _IMAGE, "flip inv", "acq ce rec run echo part chunk"),
-    FileRule("fmap", "TB1AFI TB1TFL TB1RFM RB1COR", _IMAGE, optional="acq ce rec run echo flip inv part chunk"),
-    FileRule("fmap", "TB1map RB1map", _IMAGE, optional="acq ce rec run chunk"),
-    FileRule("perf", "asl m0scan", _IMAGE, optional="acq rec dir run"),
-    FileRule("perf", "aslcontext", _TABLE, optional="acq rec dir run"),
-    FileRule("perf", "asllabeling", ".jpg .png .tif", optional="acq rec run"),
-    FileRule("meg", "meg", ".fif .ds .sqd .con .raw .ave .mrk .kdf .mhd .trg .chn .json", "task", "acq run proc split"),
-    FileRule("meg", "meg", ".dat .fif", "acq"),
-    FileRule("meg", "headshape", ".pos .hsp .elp .txt", optional="acq"),
-    FileRule("meg", "markers", ".sqd .mrk", optional="task acq space"),
-    FileRule("meg", "channels", _TABLE, "task", "acq run proc"),
-    FileRule("meg", "physio stim", _TRACE, "task", "acq run proc recording"),
-    FileRule("eeg", "eeg", ".edf .bdf .vhdr .vmrk .eeg .set .fdt .json", "task", "acq run"),
-    FileRule("ieeg", "ieeg", ".edf .vhdr .vmrk .eeg .set .fdt .nwb .mefd .json", "task", "acq run"),
-    FileRule("nirs", "nirs", ".snirf .json", "task", "acq run"),
-    FileRule("nirs", "optodes", _TABLE, optional="acq"),
-    FileRule("beh", "beh", _TABLE, "task", "acq run"),
-    FileRule("eeg ieeg nirs", "channels", _TABLE, "task", "acq run"),
-    FileRule("eeg ieeg meg", "electrodes", _TABLE, optional="acq space"),
-    FileRule("eeg ieeg", "coordsystem", ".json", optional="acq space"),
-    FileRule("meg nirs", "coordsystem", ".json", optional="acq"),
-    FileRule("eeg ieeg meg nirs", "photo", ".jpg .png .tif", optional="acq"),
-    FileRule("beh eeg ieeg meg nirs", "events", _TABLE, "task", "acq run"),
-    FileRule("beh eeg ieeg nirs", "physio stim", _TRACE, "task", "acq run recording"),
-    FileRule("pet", "pet", _IMAGE, optional="task trc rec run"),
-    FileRule("pet", "blood", _TABLE, "recording", "task trc rec run"),
-    FileRule("pet", "events", _TABLE, "task", "trc rec run"),
-    FileRule("pet", "physio stim", _TRACE, optional="task trc rec run recording"),
-    FileRule(
+    *_rules("anat", "defacemask", _IMAGE, optional=f"{_ANAT} mod"),
+    *_rules("anat", "MESE MEGRE", _IMAGE, "echo", f"{_ANAT} part"),
+    *_rules("anat", "VFA", _IMAGE, "flip", f"{_ANAT} echo part"),
+    *_rules("anat", "IRT1", _IMAGE, "inv", f"{_ANAT} part"),
+    *_rules("anat", "MP2RAGE", _IMAGE, "inv", f"{_ANAT} echo flip part"),
+    *_rules("anat", "MPM MTS", _IMAGE, "flip mt", f"{_ANAT} echo part"),
+    *_rules("anat", "MTR", _IMAGE, "mt", f"{_ANAT} part"),
+    *_rules("func", "bold cbv sbref", _IMAGE, "task", f"{_FUNC} echo part chunk"),
+    *_rules("func", "phase", _IMAGE, "task", f"{_FUNC} echo chunk"),
+    *_rules("func", "events", _TABLE, "task", _FUNC),
+    *_rules("func", "physio stim", _TRACE, "task", f"{_FUNC} recording"),
+    *_rules("dwi", "dwi", f"{_IMAGE} .bval .bvec", optional="acq rec dir run part chunk"),
+    *_rules("dwi", "sbref", _IMAGE, optional="acq rec dir run part chunk"),
+    *_rules("dwi perf", "physio stim", _TRACE, optional="acq rec dir run recording"),
+    *_rules("fmap", "phasediff phase1 phase2 magnitude1 magnitude2 magnitude fieldmap", _IMAGE, "", "acq run chunk"),
+    *_rules("fmap", "epi m0scan", _IMAGE, "dir", "acq ce run part chunk"),
+    *_rules("fmap", "TB1DAM", _IMAGE, "flip", "acq ce rec run inv part chunk"),
+    *_rules("fmap", "TB1EPI", _IMAGE, "echo flip", "acq ce rec run inv part chunk"),
+    *_rules("fmap", "TB1SRGE", _IMAGE, "flip inv", "acq ce rec run echo part chunk"),
+    *_rules("fmap", "TB1AFI TB1TFL TB1RFM RB1COR", _IMAGE, optional="acq ce rec run echo flip inv part chunk"),
+    *_rules("fmap", "TB1map RB1map", _IMAGE, optional="acq ce rec run chunk"),
+    *_rules("perf", "asl m0scan", _IMAGE, optional="acq rec dir run"),
+    *_rules("perf", "aslcontext", _TABLE, optional="acq rec dir run"),
+    *_rules("perf", "asllabeling", ".jpg .png .tif", optional="acq rec run"),
+    *_rules("meg", "meg", _MEG, "task", "acq run proc split"),
+    *_rules("meg", "meg", ".dat", "acq-calibration"),
+    *_rules("meg", "meg", ".fif", "acq-crosstalk"),
+    *_rules("meg", "headshape", ".pos .hsp .elp .txt", optional="acq"),
+    *_rules("meg", "markers", ".sqd .mrk", optional="task acq space"),
+    *_rules("meg", "channels", _TABLE, "task", "acq run proc"),
+    *_rules("meg", "physio stim", _TRACE, "task", "acq run proc recording"),
+    *_rules("eeg", "eeg", ".edf .bdf .vhdr .vmrk .eeg .set .fdt .json", "task", "acq run"),
+    *_rules("ieeg", "ieeg", ".edf .vhdr .vmrk .eeg .set .fdt .nwb .mefd/ .json", "task", "acq run"),
+    *_rules("nirs", "nirs", ".snirf .json", "task", "acq run"),
+    *_rules("nirs", "optodes", _TABLE, optional="acq"),
+    *_rules("beh", "beh", _TABLE, "task", "acq run"),
+    *_rules("eeg ieeg nirs", "channels", _TABLE, "task", "acq run"),
+    *_rules("eeg ieeg meg", "electrodes", _TABLE, optional="acq space"),
+    *_rules("eeg ieeg", "coordsystem", ".json", optional="acq space"),
+    *_rules("meg nirs", "coordsystem", ".json", optional="acq"),
+    *_rules("eeg ieeg meg nirs", "photo", ".jpg .png .tif", optional="acq"),
+    *_rules("beh eeg ieeg meg nirs", "events", _TABLE, "task", "acq run"),
+    *_rules("beh eeg ieeg nirs", "physio stim", _TRACE, "task", "acq run recording"),
+    *_rules("pet", "pet", _IMAGE, optional="task trc rec run"),
+    *_rules("pet", "blood", _TABLE, "recording", "task trc rec run"),
+    *_rules("pet", "events", _TABLE, "task", "trc rec run"),
+    *_rules("pet", "physio stim", _TRACE, optional="task trc rec run recording"),
+    *_rules(
         "micr",
         "TEM SEM uCT BF DF PC DIC FLUO CONF PLI CARS 2PE MPE SR NLO OCT SPIM",
-        ".ome.tif .ome.btf .ome.zarr .png .tif .json",
+        ".ome.tif .ome.btf .ome.zarr/ .png .tif .json",
         "sample",
         "acq stain run chunk",
     ),
-    FileRule("micr", "photo", ".jpg .png .tif .json", "sample", "acq"),
-    FileRule("motion", "motion channels", _TABLE, "task tracksys", "acq run"),
-    FileRule("motion", "events", _TABLE, "task", "tracksys acq run"),
-    FileRule("motion", "physio stim", _TRACE, "task", "tracksys acq run recording"),
+    *_rules("micr", "photo", ".jpg .png .tif .json", "sample", "acq"),
+    *_rules("motion", "motion channels", _TABLE, "task tracksys", "acq run"),
+    *_rules("motion", "events", _TABLE, "task", "tracksys acq run"),
+    *_rules("motion", "physio stim", _TRACE, "task", "tracksys acq run recording"),
 )

@@ -16,9 +16,6 @@ from cohortframe.scaling.sizes import spread
 # The share of an instrument's items that one run of equal answers must cover. It must exceed a half.
 STRAIGHT_LINE_SHARE = 0.75
 
-# The numbers that data-entry tools and statistics packages commonly store for "no answer".
-MISSING_CODES = (-999, -99, -77, -9, -1, 77, 88, 99, 999)
-
 
 def _item_at(place: Column) -> Column:
     """The name and range of the battery's item at a place, from 0."""
@@ -46,33 +43,6 @@ def check_ranges(
     )
 
 
-def diagnose_ranges(responses: DataFrame) -> DataFrame:
-    """Per export and instrument with an answer out of range: how many rows it costs, and the likely ``cause``.
-
-    The cause is ``shifted_scale`` if several rows and at least half of them are affected and adding ``shift`` to
-    every answer puts all in range. It is ``missing_code`` if all offending answers are ``MISSING_CODES``, which can
-    be blanked. Anything else is ``typing_slips``, for which the lab must go back to the forms.
-    """
-    low, high, n_rows, n_bad = F.col("low"), F.col("high"), F.col("n_rows"), F.col("n_bad_rows")
-    sheets = by_instrument(parse_sheets(responses, BATTERY, ["export_id"]), BATTERY, ["export_id"])
-    is_bad = (F.array_min("answers") < low) | (F.array_max("answers") > high)
-    has_slip = F.exists("answers", lambda answer: ~answer.between(low, high) & ~answer.isin(*MISSING_CODES))
-    exports = sheets.groupBy("export_id", "instrument", low, high).agg(
-        F.count(F.array_min("answers")).alias("n_rows"),
-        F.count_if(is_bad).alias("n_bad_rows"),
-        F.count_if(is_bad & has_slip).alias("n_slipped"),
-        F.min(F.array_min("answers")).alias("lowest"),
-        F.max(F.array_max("answers")).alias("highest"),
-    )
-    fits = (((F.col("lowest") + step >= low) & (F.col("highest") + step <= high), step) for step in (1, -1))
-    shift = F.when((n_bad > 1) & (2 * n_bad >= n_rows), first_case(*fits))
-    cause = first_case(
-        (shift.isNotNull(), "shifted_scale"), (F.col("n_slipped") == 0, "missing_code"), otherwise="typing_slips"
-    )
-    rejected = exports.where(n_bad > 0)
-    return rejected.select("export_id", "instrument", n_rows, n_bad, cause.alias("cause"), shift.alias("shift"))
-
-
 def unusable_answers(responses: DataFrame) -> DataFrame:
     """The cells that a lab must correct, with the problem: ``not_a_number``, ``out_of_range`` or ``fraction``."""
     cell, answer, item = F.col("cell"), F.col("answer"), _item_at(F.col("place"))

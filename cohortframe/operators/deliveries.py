@@ -1,38 +1,40 @@
 """Tab-separated files as labs deliver them, each under its own header.
 
-Spark's CSV reader puts all files under one header, so files are held as whole texts and split by expressions.
+Spark's CSV reader puts all files under one header, so files are held as texts and split by expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortframe.functions import tsv
 from cohortframe.functions.cells import null_if_missing
 from cohortframe.functions.expressions import constant, first_case
 from cohortframe.model.dictionary import ID
+from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import spread
 
 ROWS_PER_BLOCK = 1_000
 
+# Why a file can be unreadable. The first that applies is given.
+_PROBLEMS = ("no_text", "unclosed_quote", "no_header", "record_longer_than_header")
+
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its ``header`` and its data ``records``, and store the result.
 
-    For an unreadable file both are null, ``problem`` gives the reason and ``unread_body`` keeps the text.
+    For an unreadable file both are null, ``problem`` gives the reason and ``unread_body`` keeps the text. If there
+    is a column ``start``, the rows are blocks of files, each with the header. A file's blocks share its ``problem``
+    and ``n_rows``, and each knows the ``rows_before`` it and whether it ``is_first``.
     """
     others = [name for name in files.columns if name != "body"]
     text, records, header, problem = F.col("text"), F.col("records"), F.col("header"), F.col("problem")
-    found_problem = first_case(
-        (text.isNull(), "no_text"),
-        (records.isNull(), "unclosed_quote"),
-        (header.isNull(), "no_header"),
-        (F.exists(records, lambda record: tsv.count_cells(record) > F.size(header)), "record_longer_than_header"),
-    )
+    has_long_record = F.exists(records, lambda record: tsv.count_cells(record) > F.size(header))
+    found_problem = first_case(*zip((text.isNull(), records.isNull(), header.isNull(), has_long_record), _PROBLEMS))
     judged = (
         spread(files)
         .withColumn("text", tsv.without_byte_order_mark(F.col("body")))
@@ -40,15 +42,44 @@ def parse_files(files: DataFrame) -> DataFrame:
         .withColumn("header", tsv.split_cells(F.get(records, 0)))
         .withColumn("problem", found_problem)
     )
-    return materialize(
+    parsed = materialize(
         judged.select(
             *others,
             problem,
             F.when(problem.isNull(), header).alias("header"),
             F.when(problem.isNull(), F.slice(records, 2, F.size(records))).alias("records"),
             F.when(problem.isNotNull(), F.col("body")).alias("unread_body"),
+            F.when(problem.isNull(), F.size(records) - 1).alias("n_rows"),
         )
     )
+    if "start" in others:
+        return _join_blocks(parsed)
+    return parsed.withColumns({"rows_before": F.lit(0), "is_first": F.lit(True)})
+
+
+def _join_blocks(blocks: DataFrame) -> DataFrame:
+    """Give parsed blocks the verdict and the row counts of their whole file."""
+    problems, file = constant(_PROBLEMS, "array<string>"), Window.partitionBy("file_id")
+    facts = blocks.select(
+        "file_id",
+        "start",
+        F.get(
+            problems, F.min(F.array_position(problems, F.col("problem"))).over(file).cast("int") - 1
+        ).alias("problem"),
+        F.sum("n_rows").over(file).cast("int").alias("n_rows"),
+        (F.sum("n_rows").over(file.orderBy("start")) - F.col("n_rows")).cast("int").alias("rows_before"),
+        (F.col("start") == 0).alias("is_first"),
+    )
+    joined = stored_lookup_join(blocks.drop("problem", "n_rows"), materialize(facts), ["file_id", "start"], "inner")
+    is_readable = F.col("problem").isNull()
+    readable = {name: F.when(is_readable, F.col(name)) for name in ("header", "records", "n_rows")}
+    return joined.withColumns({"unread_body": F.when(~is_readable, file_text()), **readable})
+
+
+def file_text() -> Column:
+    """The text of a parsed file or block, whether or not it is readable."""
+    header = F.when(F.col("is_first"), tsv.join_cells(F.col("header")))
+    return F.coalesce("unread_body", F.when(F.col("header").isNotNull(), F.concat_ws("\n", header, "records")))
 
 
 def readable_files(parsed: DataFrame) -> DataFrame:
@@ -58,8 +89,8 @@ def readable_files(parsed: DataFrame) -> DataFrame:
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     """The parsed files that cannot be read, with their text and the reason."""
-    unreadable = parsed.where(F.col("problem").isNotNull()).drop("header", "records")
-    return unreadable.withColumnsRenamed({"problem": "reason", "unread_body": "body"})
+    unreadable = parsed.where(F.col("problem").isNotNull()).drop("header", "records", "n_rows", "rows_before")
+    return unreadable.drop("is_first").withColumnsRenamed({"problem": "reason", "unread_body": "body"})
 
 
 def data_rows(parsed: DataFrame, *keep: str | Column) -> DataFrame:
@@ -67,11 +98,13 @@ def data_rows(parsed: DataFrame, *keep: str | Column) -> DataFrame:
 
     Records are shuffled in blocks before they are split, so a very long file is shared among many tasks.
     """
-    files = readable_files(parsed).select("file_id", *keep, places_of([ID])[0].alias("id_place"), "records")
-    kept = files.drop("records").columns
+    id_place = places_of([ID])[0].alias("id_place")
+    files = readable_files(parsed).select("file_id", *keep, id_place, "rows_before", "records")
+    kept = files.drop("rows_before", "records").columns
 
     def block(skipped: Column) -> Column:
-        return F.struct(skipped.alias("skipped"), F.slice("records", skipped + 1, ROWS_PER_BLOCK).alias("block"))
+        records = F.slice("records", skipped + 1, ROWS_PER_BLOCK)
+        return F.struct((F.col("rows_before") + skipped).alias("skipped"), records.alias("block"))
 
     blocks = F.transform(F.sequence(F.lit(0), F.size("records"), F.lit(ROWS_PER_BLOCK)), block)
     shared = files.select(*kept, F.inline(blocks)).repartition("file_id", "skipped")
@@ -109,3 +142,14 @@ def all_cells(parsed: DataFrame) -> DataFrame:
         F.col("pair.header").alias("column_name"),
         null_if_missing(F.col("pair.cells")).alias("cell"),
     )
+
+
+def possible_ids(parsed: DataFrame) -> DataFrame:
+    """For the files in which no id column can be read, whatever could be an id: once per ``file_id`` and line.
+
+    That is each cell, and each of its parts between spaces, commas and semicolons, in case another delimiter was used.
+    """
+    loose = parsed.where(F.col("problem").isNotNull() | ~F.array_contains("header", ID))
+    lines = loose.select("file_id", F.explode(F.split(file_text(), "\n")).alias("line"))
+    parts = F.array_union(F.split("line", '[\t\r"\ufeff]'), F.split("line", '[\t\r"\ufeff ,;]'))
+    return lines.select("file_id", F.explode(parts).alias(ID))

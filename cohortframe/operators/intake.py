@@ -8,13 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.cells import coerce_numeric, is_not_whole, null_if_missing, whole_number
+from cohortframe.functions.cells import (
+    coerce_numeric,
+    is_not_whole,
+    is_whole,
+    null_if_missing,
+    to_integer,
+    whole_number,
+)
 from cohortframe.functions.expressions import constant, first_case, matches
-from cohortframe.model.dictionary import ID, NUMERIC_SCORES, STUDY_TABLES, Table
+from cohortframe.model.dictionary import ID, INTEGER_SCORES, NUMERIC_SCORES, PHENOTYPE_TABLES, STUDY_TABLES, Table
 from cohortframe.model.instruments import BATTERY, EHI, Instrument
 from cohortframe.operators import scoring
 from cohortframe.operators.deliveries import cells_at, data_rows, places_of, readable_files, table_rows
 from cohortframe.operators.sheets import with_orders
+from cohortframe.operators.study import Study
 from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 
@@ -45,11 +53,8 @@ def check_files(parsed: DataFrame) -> DataFrame:
         (~F.array_contains("header", ID), "no_id_column"),
         (F.size(F.array_except(expected, "header")) > 0, "lacks_columns"),
     )
-    files = parsed.select(
-        "file_id",
-        by_header.alias("status"),
-        F.array_size("records").alias("n_rows"),
-        F.array_size("header").alias("n_columns"),
+    files = parsed.where("is_first").select(
+        "file_id", by_header.alias("status"), "n_rows", F.array_size("header").alias("n_columns")
     )
     by_cells = F.when(F.col("first_bad_row").isNull(), "ok").otherwise("not_whole")
     checked = files.join(mistyped_files(parsed), "file_id", "left")
@@ -88,7 +93,7 @@ def load_phenotype_files(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.transform_values("integers", lambda _, place: whole_number(F.get("cells", place))).alias("integers"),
         F.transform_values("texts", lambda _, place: null_if_missing(F.get("cells", place))).alias("texts"),
     )
-    return typed, judged.where(F.col("reason").isNotNull()).drop("problem", "unread_body")
+    return typed, judged.where(F.col("reason").isNotNull()).drop("problem", "unread_body", "is_first")
 
 
 def phenotype_table(rows: DataFrame, table: Table) -> DataFrame:
@@ -121,7 +126,8 @@ def _file_items(instrument: Instrument) -> list[str]:
 def check_item_columns(parsed: DataFrame) -> DataFrame:
     """Per readable questionnaire file and instrument, whether its item columns are complete, partial or absent."""
     expected = constant({form.name: _file_items(form) for form in BATTERY}, "map<string,array<string>>")
-    pairs = readable_files(parsed).select("file_id", "header", F.explode(expected).alias("instrument", "items"))
+    files = readable_files(parsed).where("is_first")
+    pairs = files.select("file_id", "header", F.explode(expected).alias("instrument", "items"))
     n_absent = F.size("absent")
     n_present = F.size("items") - n_absent
     status = first_case((n_absent == 0, "complete"), (n_present == 0, "absent"), otherwise="partial")
@@ -134,31 +140,81 @@ def check_item_columns(parsed: DataFrame) -> DataFrame:
     )
 
 
-def score_files(parsed: DataFrame, labs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def score_files(parsed: DataFrame, labs: DataFrame, skipna: bool = False) -> tuple[DataFrame, DataFrame]:
     """Score questionnaire files, each file being one batch.
 
-    Returns one row per data row and numeric score, and the instruments skipped in each file with the reason.
+    Returns the data rows with all their scores and the list of their file's ``skipped`` instruments, whose scores do
+    not count, and those instruments with the reason.
     """
-    rows = data_rows(parsed, "lab", *(places_of(_file_items(form)).alias(form.name) for form in BATTERY))
+    places = (places_of(_file_items(form)).alias(form.name) for form in BATTERY)
+    rows = data_rows(parsed, "lab", "received_at", *places)
     answers = (F.transform(cells_at(form.name), coerce_numeric).alias(form.answers_column) for form in BATTERY)
-    sheets = with_orders(rows.select("file_id", "row_no", "lab", ID, *answers), labs, BATTERY)
-    alone = materialize(scoring.score_sheets(sheets, BATTERY))
+    sheets = with_orders(rows.select("file_id", "row_no", "lab", "received_at", ID, *answers), labs, BATTERY)
+    alone = materialize(scoring.score_sheets(sheets, BATTERY, skipna))
     incomplete = check_item_columns(parsed).where(F.col("status") != "complete")
     lacking = incomplete.select("file_id", "instrument", F.lit("lacks_columns").alias("reason"))
     reasons = lacking.unionByName(scoring.find_rejections(alone, BATTERY, "file_id"), allowMissingColumns=True)
     # Where several reasons apply, the first in the alphabet is also the one to put right first.
     skipped = materialize(reasons.groupBy("file_id", "instrument").agg(F.min("reason").alias("reason")))
+    per_file = skipped.groupBy("file_id").agg(F.collect_list("instrument").alias("skipped"))
+    return stored_lookup_join(alone, per_file, ["file_id"]), skipped
+
+
+def _is_accepted(instrument: Instrument) -> Column:
+    return F.col("skipped").isNull() | ~F.array_contains("skipped", instrument.name)
+
+
+def row_scores(scored: DataFrame) -> DataFrame:
+    """The rows of ``score_files`` once per numeric score of an accepted instrument."""
 
     def entry(instrument: Instrument, score: str) -> Column:
+        handedness = F.col("ehi_handedness") if instrument is EHI else F.lit(None)
+        values = F.struct(F.lit(score).alias("score_name"), F.col(score).alias("score"), handedness.alias("handedness"))
+        return F.when(_is_accepted(instrument), values)
+
+    entries = F.array(*(entry(form, score) for form in BATTERY for score in form.scores if score in NUMERIC_SCORES))
+    values = scored.select("file_id", "row_no", ID, F.inline(entries)).where(F.col("score_name").isNotNull())
+    return values.select("file_id", "row_no", "score_name", ID, "score", "handedness")
+
+
+def newest_rows(scored: DataFrame) -> DataFrame:
+    """Per participant, a struct for each instrument with their newest accepted row of ``score_files``, or null."""
+
+    def newest(form: Instrument) -> Column:
+        row = F.struct("received_at", "file_id", "row_no", *form.scores)
+        return F.max(F.when(_is_accepted(form), row)).alias(form.name)
+
+    return scored.where(F.col(ID).isNotNull()).groupBy(ID).agg(*map(newest, BATTERY))
+
+
+def newest_scores(newest: DataFrame) -> DataFrame:
+    """``newest_rows`` score by score. An integer score with a fraction is ``unstorable`` and has no value."""
+
+    def entry(form: Instrument, name: str) -> Column:
+        row, nothing = F.col(form.name), F.lit(None)
+        score = row[name]
+        is_storable = is_whole(score) if name in INTEGER_SCORES else F.lit(True)
         return F.struct(
-            F.lit(instrument.name).alias("instrument"),
-            F.lit(score).alias("score_name"),
-            F.col(score).alias("score"),
-            (F.col("ehi_handedness") if instrument is EHI else F.lit(None)).alias("handedness"),
+            F.lit(name).alias("score_name"),
+            row["file_id"].alias("file_id"),
+            row["row_no"].alias("row_no"),
+            (F.when(is_storable, score) if name in NUMERIC_SCORES else nothing).alias("number_value"),
+            (nothing if name in NUMERIC_SCORES else score).alias("text_value"),
+            (F.when(~is_storable, score) if name in NUMERIC_SCORES else nothing).alias("unstorable"),
         )
 
-    entries = F.array(*(entry(form, score) for form in BATTERY for score in form.scores if score in NUMERIC_SCORES))
-    per_file = skipped.groupBy("file_id").agg(F.collect_list("instrument").alias("skipped"))
-    values = stored_lookup_join(alone, per_file, ["file_id"]).select("*", F.inline(entries))
-    scored = values.where(F.col("skipped").isNull() | ~F.array_contains("skipped", F.col("instrument")))
-    return scored.select("file_id", "row_no", "score_name", ID, "score", "handedness"), skipped
+    entries = F.array(*(entry(form, name) for form in BATTERY for name in form.scores))
+    return newest.select(ID, F.inline(entries)).where(F.col("file_id").isNotNull())
+
+
+def newest_tables(newest: DataFrame) -> Study:
+    """``newest_rows`` as phenotype tables. A participant is in a table if one of its instruments was accepted."""
+    forms = {name: F.col(form.name) for form in BATTERY for name in form.scores}
+    scores = (
+        (to_integer(row[name]) if name in INTEGER_SCORES else row[name]).alias(name) for name, row in forms.items()
+    )
+    names = (
+        F.when(F.coalesce(*(forms[name]["file_id"] for name in table.columns)).isNotNull(), table.name)
+        for table in PHENOTYPE_TABLES
+    )
+    return Study.from_stacked(newest.select(ID, *scores, F.explode(F.array(*names)).alias("table_name")))

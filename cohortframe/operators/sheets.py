@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.errors import MissingColumnsError
+from cohortframe.errors import MissingColumnsError, UnsupportedOptionError
 from cohortframe.functions import scores
 from cohortframe.functions.cells import coerce_numeric
 from cohortframe.functions.expressions import as_texts, compiled_apart, constant
-from cohortframe.model.instruments import Instrument
+from cohortframe.model.instruments import BATTERY, Instrument
 from cohortframe.scaling.joins import stored_lookup_join
-from cohortframe.scaling.sizes import spread
+from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import constant_table, spread
 
 _SCORE_LABELS = {
     "instrument": "string",
@@ -59,6 +60,25 @@ def with_orders(sheets: DataFrame, labs: DataFrame | None, instruments: Sequence
     return stored_lookup_join(sheets, labs.select("lab", *order_columns), ["lab"]) if order_columns else sheets
 
 
+def replace_orders(labs: DataFrame, orders: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """The labs' item orders with those that the caller gives, by lab and form, in their place.
+
+    The forms are ``bisbas``, ``bfi``, ``panas`` and ``stai``. A lab need not be listed, and keeps what it declares
+    for a form that is not given. An unknown form or an unsupported order is refused.
+    """
+    supported = {form.order_column: form.keys for form in BATTERY if form.order_column}
+    given = [{"lab": lab} | {f"{form}_order": order for form, order in own.items()} for lab, own in orders.items()]
+    for lab, own in orders.items():
+        for form, order in own.items():
+            if order not in supported.get(f"{form}_order", ()):
+                raise UnsupportedOptionError(f"lab {lab} is given the order {order!r}, which {form} does not have")
+    replacements = constant_table(labs.sparkSession, given, ", ".join(f"{name} string" for name in ("lab", *supported)))
+    both = labs.join(replacements, "lab", "full")
+    return materialize(
+        both.select("lab", *(F.coalesce(replacements[name], labs[name]).alias(name) for name in supported))
+    )
+
+
 def by_instrument(
     sheets: DataFrame, instruments: Sequence[Instrument], keep: Sequence[str], ordered: bool = False
 ) -> DataFrame:

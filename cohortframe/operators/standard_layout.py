@@ -2,92 +2,88 @@
 
 from __future__ import annotations
 
-from itertools import product
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import constant, first_case, matches
 from cohortframe.model import standard
-from cohortframe.model.layout import LABEL
+from cohortframe.model.layout import LABEL, LAYOUT_RULES
+from cohortframe.model.standard import NamingRule
 from cohortframe.operators.layout import filter_manifest
 
 LEGAL = "legal"
 
-_DATATYPES = sorted({name for rule in standard.FILE_RULES for name in rule.datatypes.split()} - {standard.NO_DATATYPE})
-_FOLDERS = f"/(?:(sub-{LABEL})/(?:(ses-{LABEL})/)?+(?:({'|'.join(_DATATYPES)})/)?+)?+"
-_NAME = f"((?:[a-z]++-[^_/.]++_)*+)({LABEL})((?:[.]{LABEL})*+)"
+_NAME = f"((?:{LABEL}-[^_/.]++_)*+)({LABEL})((?:[.]{LABEL})*+)"
 _PARTS = ("subject", "session", "datatype", "entities", "suffix", "extension", "inside")
-_ANY_ENTITY = "|".join(f"{key}-(?:{value})_" for key, value in standard.ENTITIES.items())
-_ORDERED_ENTITIES = "".join(f"(?:{key}-[^_]++_)?+" for key in standard.ENTITIES)
+_FOLDER_LABELS = "^(?:sub-[^_]+_)?(?:ses-[^_]+_)?"
 
 
-def check_against_standard(manifest: DataFrame) -> DataFrame:
+def check_against_standard(manifest: DataFrame, rules: Sequence[NamingRule] = standard.NAMING_RULES) -> DataFrame:
     """Each checked file with its ``datatype`` and ``suffix``, if it has them, and a ``verdict``.
 
-    The verdict is ``legal`` or the first thing wrong, reading the path from left to right.
+    The verdict is ``legal`` or the first thing that is wrong with the path.
     """
-    path = F.col("path")
+    path, datatypes = F.col("path"), "|".join(sorted({re.escape(rule.datatype) for rule in rules}))
+    folders = f"/(?:(sub-{LABEL})/(?:(ses-{LABEL})/)?+(?:({datatypes or '(?!)'})/)?+)?+"
     # One match yields all parts, joined by slashes. They are all empty for a path of any other form.
-    pattern = rf"(?s)\A(?:{_FOLDERS}{_NAME}(?:/(.).*)?\z|.*)"
+    pattern = rf"(?s)\A(?:{folders}{_NAME}(?:(/).+)?\z|.*)"
     joined = F.regexp_replace(path, pattern, "/".join(f"${number + 1}" for number in range(len(_PARTS))))
     files = filter_manifest(manifest).select(path, F.split(joined, "/", len(_PARTS)).alias("parts"))
-    named = files.select(path, *(F.get("parts", place).alias(name) for place, name in enumerate(_PARTS)))
-    keys = F.regexp_extract_all("entities", F.lit("([a-z]+)-[^_]+_"))
-    judged = named.withColumns({"keys": keys, "rules": _rules_for_suffix()}).withColumn("verdict", _verdict())
+    judged = (
+        files.select(path, *(F.get("parts", place).alias(name) for place, name in enumerate(_PARTS)))
+        .withColumn("own", F.regexp_extract_all(F.regexp_replace("entities", _FOLDER_LABELS, ""), F.lit("([^_]+)_")))
+        .withColumn("keys", F.transform("own", lambda entity: F.substring_index(entity, "-", 1)))
+        .withColumn("rules", _rules_for_suffix(rules))
+        .withColumn("verdict", _verdict(folders, {key for rule in rules for key in rule.entities}))
+    )
     is_named = ~matches(path, standard.FREE_PATHS)
     details = (F.when(is_named & (F.col(name) != ""), F.col(name)).alias(name) for name in ("datatype", "suffix"))
     return judged.select(path, *details, "verdict")
 
 
-def _demands_by_folder(rule: standard.FileRule) -> dict[str, dict]:
-    """What a rule asks of a file in each of its datatype folders and, under the empty name, above them."""
-    extensions, required = rule.extensions.split(), rule.required.split()
-    if ".ds" in extensions:
-        extensions.append(standard.NO_EXTENSION)
-    in_place = {"extensions": extensions, "required": ["sub", *required]}
-    in_place["allowed"] = ["sub", "ses", *required, *rule.optional.split()]
-    if rule.datatypes == standard.NO_DATATYPE:
-        return {"": in_place}
-    inheritable = [extension for extension in extensions if extension in standard.INHERITABLE_EXTENSIONS]
-    inherited = in_place | {"extensions": inheritable, "required": []}
-    return dict.fromkeys(rule.datatypes.split(), in_place) | {"": inherited}
-
-
-def _rules_for_suffix() -> Column:
-    """The rules for the file's suffix in its folder."""
-    rules: dict[str, dict[str, list]] = {}
-    for rule in standard.FILE_RULES:
-        for suffix, (datatype, demands) in product(rule.suffixes.split(), _demands_by_folder(rule).items()):
-            rules.setdefault(datatype, {}).setdefault(suffix, []).append(demands)
-    rule_type = "struct<extensions:array<string>,required:array<string>,allowed:array<string>>"
-    return constant(rules, f"map<string,map<string,array<{rule_type}>>>")[F.col("datatype")][F.col("suffix")]
+def _rules_for_suffix(rules: Sequence[NamingRule]) -> Column:
+    """What the rules ask of a file with this suffix in its datatype folder or, under the empty name, above one."""
+    demands: dict[str, dict[str, list]] = {}
+    for rule in rules:
+        in_place = {"extensions": rule.extensions, "entities": rule.entities, "required": rule.required}
+        for folder, asked in {
+            rule.datatype: in_place,
+            "": in_place | {"extensions": rule.inherited, "required": []},
+        }.items():
+            for suffix in rule.suffixes:
+                demands.setdefault(folder, {}).setdefault(suffix, []).append(asked)
+    rule_type = "struct<extensions:array<string>,entities:array<string>,required:array<string>>"
+    return constant(demands, f"map<string,map<string,array<{rule_type}>>>")[F.col("datatype")][F.col("suffix")]
 
 
-def _verdict() -> Column:
-    path, entities, extension = F.col("path"), F.col("entities"), F.col("extension")
+def _verdict(folders: str, known_keys: set[str]) -> Column:
+    path, entities, keys = F.col("path"), F.col("entities"), F.col("keys")
     folder_labels = F.concat(*(F.regexp_replace(name, "(.+)", "$1_") for name in ("subject", "session")))
-    name_labels = F.regexp_extract(entities, "^(?:sub-[^_]+_)?(?:ses-[^_]+_)?", 0)
-    is_unparsed = F.col("suffix") == ""
-    is_folder_format = (F.col("datatype") != "") & (entities != "") & extension.isin(*standard.FOLDER_EXTENSIONS)
+    labels_agree = F.regexp_extract(entities, _FOLDER_LABELS, 0) == folder_labels
+    is_unparsed, is_inside = F.col("suffix") == "", F.col("inside") != ""
+    restricted = "|".join(f"{key}-(?:{labels})" for key, labels in standard.RESTRICTED_LABELS.items())
+    well_labelled = f"(?:(?:{restricted}|(?!(?:{'|'.join(standard.RESTRICTED_LABELS)})-){LABEL}-{LABEL})_)*+"
 
-    def within(some: Column | str, others: Column | str) -> Column:
-        return F.forall(some, lambda key: F.array_contains(others, key))
+    def within(some: Column, others: Column) -> Column:
+        return F.size(F.array_except(some, others)) == 0
 
-    fitting = F.filter("rules", lambda rule: F.array_contains(rule["extensions"], extension))
-    allowing = F.filter(fitting, lambda rule: within("keys", rule["allowed"]))
+    fitting = F.filter("rules", lambda rule: F.array_contains(rule["extensions"], F.concat("extension", "inside")))
+    allowing = F.filter(fitting, lambda rule: within(keys, rule["entities"]))
+    in_order = F.filter(allowing, lambda rule: F.array_intersect(rule["entities"], keys) == keys)
     return first_case(
-        (matches(path, standard.FREE_PATHS), LEGAL),
-        (is_unparsed & matches(path, f"{_FOLDERS}[^/]+"), "malformed_name"),
-        (is_unparsed | ((F.col("inside") != "") & ~is_folder_format), "unknown_folder"),
-        (F.exists("keys", lambda key: ~key.isin(*standard.ENTITIES)), "unknown_entity"),
-        (~matches(entities, f"(?:{_ANY_ENTITY})*+"), "bad_label"),
-        (~matches(entities, _ORDERED_ENTITIES), "entities_out_of_order"),
-        (name_labels != folder_labels, "label_mismatch"),
+        (matches(path, standard.FREE_PATHS) | (matches(path, LAYOUT_RULES["subject"]) & labels_agree), LEGAL),
+        (is_unparsed & matches(path, f"{folders}[^/]+"), "malformed_name"),
+        (is_unparsed | (is_inside & (F.zeroifnull(F.array_size(fitting)) == 0)), "unknown_folder"),
+        (~within(keys, constant(["sub", "ses", *sorted(known_keys)], "array<string>")), "unknown_entity"),
+        (~matches(entities, well_labelled), "bad_label"),
+        (~labels_agree, "label_mismatch"),
         (F.col("rules").isNull(), "unknown_suffix"),
-        (is_folder_format & (F.col("inside") == ""), "wrong_extension"),
-        (F.exists(allowing, lambda rule: within(rule["required"], "keys")), LEGAL),
+        (F.exists(in_order, lambda rule: within(rule["required"], F.concat(keys, "own"))), LEGAL),
         (F.size(fitting) == 0, "wrong_extension"),
         (F.size(allowing) == 0, "entity_not_allowed"),
+        (F.size(in_order) == 0, "entities_out_of_order"),
         otherwise="missing_entity",
     )

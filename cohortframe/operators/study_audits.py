@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from cohortframe.functions.expressions import first_case
 from cohortframe.functions.paths import sidecar_of
 from cohortframe.functions.statistics import varies
 from cohortframe.model.dictionary import ID, INTEGER_SCORES, ROSTER, Table
+from cohortframe.operators.deliveries import data_rows, possible_ids
 from cohortframe.operators.layout import is_signal_file, subject_entries
 from cohortframe.operators.roster import ADD, DROP, missing_recordings, unlisted_subjects
 from cohortframe.operators.settling import judged_cells
 from cohortframe.operators.study import Study
-from cohortframe.scaling.joins import lookup_join, tiled_join
+from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.scratch import materialize
 
 
@@ -137,15 +140,17 @@ def cohort_flow(participants: DataFrame, manifest: DataFrame, accepted_sidecars:
 def remaining_records(withdrawn: DataFrame, study: Study, responses: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per ``withdrawn`` participant, the rows that each study table, export and delivered file has under their id.
 
-    ``source`` says which of the three it is, and ``holder`` gives the table's name or the export's or file's id.
+    ``source`` says which it is, and ``holder`` gives the table's name or the export's or file's id. A ``delivered``
+    file that is unreadable or has no id column is searched as ``delivered_text``, counting the lines with the id.
     """
     holders = {
         "study_table": study.rows.select(ID, F.col("table_name").alias("holder")),
         "export": responses.select(ID, F.col("export_id").cast("string").alias("holder")),
-        "delivered_file": delivered.select(ID, F.col("file_id").cast("string").alias("holder")),
+        "delivered_file": data_rows(delivered).select(ID, F.col("file_id").cast("string")),
+        "delivered_text": possible_ids(delivered).select(ID, F.col("file_id").cast("string")),
     }
-    in_tables, in_exports, in_files = (rows.withColumn("source", F.lit(name)) for name, rows in holders.items())
-    records = lookup_join(in_tables.union(in_exports).union(in_files), withdrawn, [ID], "inner")
+    held = reduce(DataFrame.union, (rows.withColumn("source", F.lit(name)) for name, rows in holders.items()))
+    records = stored_lookup_join(held, materialize(withdrawn), [ID], "inner")
     return records.groupBy(ID, "source", "holder", "dropped_at").agg(F.count("*").alias("n_rows"))
 
 

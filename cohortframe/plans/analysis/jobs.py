@@ -22,8 +22,10 @@ from cohortframe.model.dictionary import (
 )
 from cohortframe.model.instruments import BFI
 from cohortframe.operators import bootstrap, clustering, correlations, descriptives, meta_analysis, multivariate
+from cohortframe.operators.codebook import codebook
 from cohortframe.operators.settling import long_scores, settle, settle_participants
 from cohortframe.sources.inputs import Inputs
+from cohortframe.sources.study_files import write_dictionaries
 
 N_PERSONALITY_PROFILES = 3
 
@@ -43,11 +45,22 @@ def analysis_table(
     described = (
         F.col(name).alias(name, metadata={"comment": entry["Description"], **entry}) for name, entry in entries.items()
     )
-    with Inputs(spark, data_dir, dataset_root).run("analysis_table", output_dir) as run:
+    with Inputs(spark, data_dir, dataset_root).run("analysis_table", output_dir, walk=False) as run:
         run.json("analysis_table.json", entries)
         return run.table("analysis_table", _settled(spark, data_dir, dataset_root, SCORES).select(*described))
 
 
+def publish_codebook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset_root: str | None = None
+) -> DataFrame:
+    """Write the ``codebook``, with each documented column's labelled values and their counts, and the dictionaries."""
+    inputs = Inputs(spark, data_dir, dataset_root)
+    with inputs.run("publish_codebook", output_dir, walk=False) as run:
+        study = inputs.study()
+        write_dictionaries(run, study.tables)
+        return run.table("codebook", codebook(study))
+
+
 def demographics_rollup(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Describe the sample's sex, handedness and age by lab, by sub-study and overall."""
     return descriptives.demographics(_settled(spark, data_dir, dataset_root))

@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, ROSTER
-from cohortframe.operators import deliveries, intake, roster
+from cohortframe.operators import deliveries, intake, roster, sheets
 from cohortframe.scaling.scratch import materialize
-from cohortframe.sources.inputs import Inputs
+from cohortframe.scaling.sizes import constant_table
+from cohortframe.sources.inputs import Inputs, fingerprint
+from cohortframe.sources.location import Location
+from cohortframe.sources.questionnaire_files import read_questionnaire_files
 from cohortframe.sources.run import Run
-from cohortframe.sources.study_files import write_study
+from cohortframe.sources.study_files import write_dictionaries, write_study
+from cohortframe.sources.tables import SCHEMAS
 
+# The item orders that the study imports two labs' files under, whatever the table of labs says.
+CONFIRMED_ORDERS = dict.fromkeys(("QBP", "ZLH"), {"bisbas": "general", "bfi": "", "panas": "en-1", "stai": "en-1"})
 
-def _parsed_files(inputs: Inputs, run: Run, wanted: Column) -> DataFrame:
-    """Parse the wanted files and quarantine the unreadable ones with the reason."""
-    parsed = deliveries.parse_files(inputs.tsv_files.where(wanted))
+
+def _parsed_files(run: Run, files: DataFrame) -> DataFrame:
+    """Parse the files and quarantine the unreadable ones with the reason."""
+    parsed = deliveries.parse_files(files)
     run.report("unreadable_files", deliveries.unreadable_files(parsed))
     return parsed
 
@@ -28,17 +37,17 @@ def read_tsv_cells(
     """Read all files, each under its own header, into one table of untyped cells."""
     inputs = Inputs(spark, data_dir, dataset_root)
     with inputs.run("read_tsv_cells", output_dir) as run:
-        return deliveries.all_cells(_parsed_files(inputs, run, F.lit(True)))
+        return deliveries.all_cells(_parsed_files(run, inputs.tsv_files()))
 
 
 def check_tsv_files(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Give each file an intake verdict: is it readable, expected, complete and correctly typed?"""
-    return intake.check_files(deliveries.parse_files(Inputs(spark, data_dir, dataset_root).tsv_files))
+    return intake.check_files(deliveries.parse_files(Inputs(spark, data_dir, dataset_root).tsv_files()))
 
 
 def check_item_columns(spark: SparkSession, data_dir: str, dataset_root: str | None = None) -> DataFrame:
     """Tell for which instruments each questionnaire file has all item columns, and name the lacking ones."""
-    files = Inputs(spark, data_dir, dataset_root).tsv_files.where(F.col("file_name") == intake.QUESTIONNAIRE_FILE)
+    files = Inputs(spark, data_dir, dataset_root).tsv_files(F.col("file_name") == intake.QUESTIONNAIRE_FILE)
     return intake.check_item_columns(deliveries.parse_files(files))
 
 
@@ -52,13 +61,15 @@ def read_phenotype_files(
     """
     inputs = Inputs(spark, data_dir, dataset_root)
     with inputs.run("read_phenotype_files", output_dir) as run:
-        rows, rejected = intake.load_phenotype_files(_parsed_files(inputs, run, intake.is_phenotype_file()))
+        rows, rejected = intake.load_phenotype_files(_parsed_files(run, inputs.tsv_files(intake.is_phenotype_file())))
         run.report("rejected_files", rejected)
         rows = materialize(rows)
         for table in PHENOTYPE_TABLES:
             run.meanwhile(partial(run.table, f"phenotype/{table.name}", intake.phenotype_table(rows, table)))
         others = rows.where(~F.col("table_name").isin([table.name for table in PHENOTYPE_TABLES]))
-        run.table("other_phenotypes", others.drop("integers"), partition_by=["table_name"])
+        # A stem can be too long or too odd to name a folder, so the folders hold only its plain beginning.
+        folder = F.regexp_replace(F.left("table_name", F.lit(64)), r"[^\w-]", "_")
+        run.table("other_phenotypes", others.drop("integers").withColumn("stem", folder), partition_by=["stem"])
     return intake.phenotype_cells(rows)
 
 
@@ -70,8 +81,8 @@ def merge_roster_files(
     The deliveries always come from the ``tsv_files`` table, even if the roster is that of a dataset folder.
     """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("merge_roster_files", output_dir) as run:
-        parsed = _parsed_files(Inputs(spark, data_dir), run, F.col("file_name") == ROSTER.file_name)
+    with inputs.run("merge_roster_files", output_dir, walk=False) as run:
+        parsed = _parsed_files(run, Inputs(spark, data_dir).tsv_files(F.col("file_name") == ROSTER.file_name))
         listed = inputs.study([ROSTER])
         incoming = deliveries.table_rows(parsed, listed.tables[0].header[1:], "received_at")
         run.report("rows_without_id", incoming.where(F.col(ID).isNull()))
@@ -79,15 +90,72 @@ def merge_roster_files(
     return lines.rows.select(ID, "line", "outcome", "file_id")
 
 
-def score_questionnaire_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@contextmanager
+def _scoring_run(
+    inputs: Inputs,
+    job: str,
+    output_dir: str | None,
+    files: str | None,
+    lab: str | None,
+    orders: Mapping[str, Mapping[str, str]] | None,
+    skipna: bool,
+) -> Iterator[tuple[Run, DataFrame]]:
+    """A run with the scored rows of the questionnaire files. It reports unreadable files and skipped instruments."""
+    labs = inputs.table("labs") if inputs.data_dir else constant_table(inputs.spark, [], SCHEMAS["labs"])
+    labs = sheets.replace_orders(labs, orders) if orders else labs
+    source = files and (files, fingerprint(Location.of(inputs.spark, files)))
+    with inputs.run(job, output_dir, source=source, lab=lab, orders=orders, skipna=skipna) as run:
+        if files:
+            delivered = read_questionnaire_files(inputs.spark, files, lab)
+        else:
+            delivered = inputs.tsv_files(F.col("file_name") == intake.QUESTIONNAIRE_FILE)
+        scored, skipped = intake.score_files(_parsed_files(run, delivered), labs, skipna)
+        run.report("skipped_instruments", skipped)
+        yield run, scored
+
+
+def score_questionnaire_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    lab: str | None = None,
+    orders: Mapping[str, Mapping[str, str]] | None = None,
+    skipna: bool = False,
+) -> DataFrame:
     """Score questionnaires straight from the delivered files and write one row per score as ``scores``.
 
     An instrument is skipped in a file that lacks one of its columns, has an answer out of range, or comes from a
-    lab without a supported item order.
+    lab without a supported item order. ``files`` is a folder of deliveries, or one ``lab``'s file, to read in place of
+    the table. ``orders`` replace those that labs declare, as in ``{"QBP": {"bfi": "ger-1"}}``. With ``skipna`` a gap
+    adds the scale's midpoint in BFI and STAI and 0 elsewhere.
     """
     inputs = Inputs(spark, data_dir)
-    with inputs.run("score_questionnaire_files", output_dir) as run:
-        parsed = _parsed_files(inputs, run, F.col("file_name") == intake.QUESTIONNAIRE_FILE)
-        scores, skipped = intake.score_files(parsed, inputs.table("labs"))
-        run.report("skipped_instruments", skipped)
-        return run.table("scores", scores)
+    with _scoring_run(inputs, "score_questionnaire_files", output_dir, files, lab, orders, skipna) as (run, scored):
+        return run.table("scores", intake.row_scores(scored))
+
+
+def import_questionnaire_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files: str | None = None,
+    lab: str | None = None,
+    orders: Mapping[str, Mapping[str, str]] = CONFIRMED_ORDERS,
+    skipna: bool = True,
+) -> DataFrame:
+    """Turn the labs' questionnaire files into the seven phenotype tables, each with its column dictionary.
+
+    The options are those of ``score_questionnaire_files``. Per participant and instrument the newest accepted row
+    counts, even if it is blank. Returns each stored score with the file and row that it came from. Rows without an
+    id and integer scores with a fraction are reported, and never stored.
+    """
+    inputs = Inputs(spark, data_dir)
+    with _scoring_run(inputs, "import_questionnaire_files", output_dir, files, lab, orders, skipna) as (run, scored):
+        run.report("rows_without_id", scored.where(F.col(ID).isNull()).select("file_id", "row_no", "lab"))
+        newest = materialize(intake.newest_rows(scored))
+        scores = intake.newest_scores(newest)
+        run.report("unstorable_scores", scores.dropna(subset="unstorable").drop("number_value", "text_value"))
+        write_study(run, intake.newest_tables(newest))
+        write_dictionaries(run, PHENOTYPE_TABLES)
+    return scores.drop("unstorable")

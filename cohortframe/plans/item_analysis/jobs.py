@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.operators import answer_checks, double_entry, imputation, invariance, item_response, reliability
+from cohortframe.operators.range_diagnosis import diagnose_ranges
 from cohortframe.operators.scoring import score_exports
 from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.tables import read_table
@@ -21,7 +22,7 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnose_rejected_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell why each rejected export is out of range, by a shifted scale, missing-value codes or typing slips."""
-    return answer_checks.diagnose_ranges(read_table(spark, data_dir, "responses"))
+    return diagnose_ranges(read_table(spark, data_dir, "responses"))
 
 
 def unusable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +76,22 @@ def impute_missing_items(spark: SparkSession, data_dir: str, output_dir: str | N
 def item_response_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every sheet a trait estimate per score from a graded response model, and write the ``item_parameters``.
 
-    Traits are standard normal in the whole sample and comparable across item orders, also for sheets with gaps.
+    Traits are standard normal and comparable within an ``item_set``, also for sheets with gaps. All the orders that
+    the table ``item_map`` lines up share the set ``common``; any other order is calibrated alone.
     """
-    with Inputs(spark, data_dir).run("item_response_model", output_dir) as run:
-        traits, parameters = item_response.fit_graded_responses(*_responses_and_labs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    with inputs.run("item_response_model", output_dir) as run:
+        item_map = inputs.optional_table("item_map")
+        traits, parameters = item_response.fit_graded_responses(*_responses_and_labs(spark, data_dir), item_map)
         run.table("item_parameters", parameters)
     return traits
 
 
 def measurement_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether each score measures the same thing across labs and across the language versions of its form."""
-    return invariance.measurement_invariance(*_responses_and_labs(spark, data_dir))
+    """Test whether each score measures the same thing across labs, item orders and languages.
+
+    Orders are compared only if the table ``item_map`` lines their items up, and languages if there is
+    ``lab_languages``.
+    """
+    item_map, languages = map(Inputs(spark, data_dir).optional_table, ("item_map", "lab_languages"))
+    return invariance.measurement_invariance(*_responses_and_labs(spark, data_dir), item_map, languages)

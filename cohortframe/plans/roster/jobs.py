@@ -16,7 +16,8 @@ from cohortframe.operators.settling import settle_participants
 from cohortframe.operators.sidecars import accepted
 from cohortframe.operators.study import Study
 from cohortframe.plans.sidecars.jobs import conformed_sidecars
-from cohortframe.sources.inputs import Inputs
+from cohortframe.sources.inputs import Inputs, fingerprint
+from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run
 from cohortframe.sources.study_files import read_participants, read_study, write_study
 
@@ -39,6 +40,10 @@ def reconciled(inputs: Inputs, run: Run, study: Study, constants: Mapping[str, s
     return study
 
 
+def _version(spark: SparkSession, file: str | None) -> tuple[str, str] | None:
+    return file and (file, fingerprint(Location.of(spark, file)))
+
+
 def add_participants(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +60,7 @@ def add_participants(
         additions = roster.as_additions(read_participants(spark, participants_file))
     else:
         additions = roster.add_requests(inputs.table("roster_changes"))
-    with inputs.run("add_participants", output_dir, participants_file=participants_file) as run:
+    with inputs.run("add_participants", output_dir, walk=False, listed=_version(spark, participants_file)) as run:
         study = roster.add_participants(inputs.study(), additions)
         run.report("not_whole_cells", study.not_whole_cells())
         return write_study(run, study.tidied()).rows
@@ -77,7 +82,7 @@ def drop_participants(
         drops = read_participants(spark, participants_file)
     else:
         drops = roster.requests(inputs.table("roster_changes"), roster.DROP)
-    with inputs.run("drop_participants", output_dir, participants_file=participants_file) as run:
+    with inputs.run("drop_participants", output_dir, walk=False, listed=_version(spark, participants_file)) as run:
         return write_study(run, roster.drop_participants(inputs.study(), drops).tidied()).rows
 
 
@@ -89,7 +94,7 @@ def replay_roster_changes(
     A restart begins from the unchanged input again, so no request is applied twice.
     """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("replay_roster_changes", output_dir) as run:
+    with inputs.run("replay_roster_changes", output_dir, walk=False) as run:
         return write_study(run, replayed(inputs, run, inputs.study()).tidied()).rows
 
 
@@ -124,7 +129,7 @@ def sort_tables(
     study = inputs.study()
     if strict:
         study.require_types()
-    with inputs.run("sort_tables", output_dir) as run:
+    with inputs.run("sort_tables", output_dir, walk=False) as run:
         lines = write_study(run, study.with_rows(study.rows.withColumn("typed_ok", study.is_typed())).tidied())
     return lines.numbered("line_no").select("table_name", "line_no", ID, "line", "typed_ok")
 
@@ -175,7 +180,7 @@ def withdrawn_participant_records(spark: SparkSession, data_dir: str, dataset_ro
     """Count the rows that tables, exports and delivered files still hold of withdrawn participants, for erasure."""
     inputs = Inputs(spark, data_dir, dataset_root)
     withdrawn = roster.withdrawn_participants(inputs.table("roster_changes"))
-    delivered = deliveries.data_rows(deliveries.parse_files(inputs.tsv_files))
+    delivered = deliveries.parse_files(inputs.tsv_files())
     return study_audits.remaining_records(withdrawn, inputs.study(), inputs.table("responses"), delivered)
 
 

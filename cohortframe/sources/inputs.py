@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import json
+from collections.abc import Container, Iterable, Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.functions.paths import subject_lab, subject_of
 from cohortframe.model.dictionary import ROSTER, STUDY_TABLES, Table
+from cohortframe.model.standard import NAMING_RULES, NamingRule
 from cohortframe.model.template import EEG_TEMPLATE, Template
 from cohortframe.operators.study import Study
 from cohortframe.scaling.sizes import constant_table
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, open_run
 from cohortframe.sources.sidecar_files import read_sidecars
+from cohortframe.sources.storage import Entry
 from cohortframe.sources.study_files import read_study
-from cohortframe.sources.tables import SCHEMAS, read_table, to_template
-from cohortframe.sources.tree import list_files, read_files, share_out
+from cohortframe.sources.tables import SCHEMAS, read_table, to_naming_rules, to_template
+from cohortframe.sources.tree import list_files
+from cohortframe.sources.tsv_blocks import read_blocks
 
 
 class Inputs:
@@ -34,19 +39,49 @@ class Inputs:
         self.data_dir = data_dir
         self.dataset_root = dataset_root
 
-    def run(self, job: str, output_dir: str | None, **settings: object) -> AbstractContextManager[Run]:
-        """A run of ``job`` over these inputs. It cannot be resumed after one of the Parquet tables has changed."""
-        entries = Location.of(self.spark, self.data_dir).entries() if self.data_dir else ()
-        versions = sorted(entry for entry in entries if entry.name.removesuffix(".parquet") in SCHEMAS)
-        inputs = {"data_dir": self.data_dir, "tables": versions, "dataset_root": self.dataset_root}
+    def run(
+        self, job: str, output_dir: str | None, walk: bool = True, **settings: object
+    ) -> AbstractContextManager[Run]:
+        """A run of ``job`` over these inputs. It cannot be resumed after a file of them has changed.
+
+        A job that reads only the study tables of a dataset folder need not ``walk`` the rest of it.
+        """
+        inputs = {"data_dir": self.data_dir, "dataset_root": self.dataset_root}
+        if self.data_dir:
+            tables = [f"{name}.parquet" for name in SCHEMAS]
+            inputs["tables"] = fingerprint(Location.of(self.spark, self.data_dir), tables)
+        if self.dataset_root:
+            root = Location.of(self.spark, self.dataset_root)
+            study_files = [ROSTER.file_name, "phenotype"]
+            inputs["files"] = self._listing_fingerprint(root, output_dir) if walk else fingerprint(root, study_files)
         return open_run(self.spark, job, output_dir, **inputs, **settings)
 
+    def _listing_fingerprint(self, root: Location, output_dir: str | None) -> int | None:
+        """A hash of the names, sizes and times in the dataset folder. Derived data, such as outputs, is left out."""
+        path = F.concat(F.lit(root.path), "path")
+        is_input = ~path.startswith(f"{root.path}/derivatives")
+        if output_dir:
+            is_input &= ~path.startswith(Location.of(self.spark, output_dir).path)
+        version = F.xxhash64("path", "size_bytes", F.when(F.col("is_file"), F.col("modified_at")))
+        return self.manifest.where(is_input).agg(F.bit_xor(version)).first()[0]
+
     def table(self, name: str) -> DataFrame:
         """One of the Parquet tables."""
         if self.data_dir is None:
             raise FileNotFoundError(f"the job needs a data folder with the table {name}")
         return read_table(self.spark, self.data_dir, name)
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A Parquet table that a study need not have."""
+        is_there = self.data_dir and (Location.of(self.spark, self.data_dir) / f"{name}.parquet").exists()
+        return self.table(name) if is_there else None
+
+    @cached_property
+    def naming_rules(self) -> Sequence[NamingRule]:
+        """The study's naming rules for all modalities or, if it has none, the built-in ones."""
+        table = self.optional_table("layout_rules")
+        return NAMING_RULES if table is None else to_naming_rules(table) or NAMING_RULES
+
     @cached_property
     def template(self) -> Template:
         """The study's sidecar template or, without a data folder, the standard one."""
@@ -94,17 +129,35 @@ class Inputs:
             return self.table("sidecars")
         return read_sidecars(self.spark, self.dataset_root, listing=self.manifest)
 
-    @cached_property
-    def tsv_files(self) -> DataFrame:
-        """The delivered tab-separated files. In a folder, a file's id is the hash of its path."""
+    def tsv_files(self, wanted: Column | None = None) -> DataFrame:
+        """The delivered tab-separated files, or those whose ``file_name`` is ``wanted``.
+
+        In a folder, a file's id is the hash of its path, and a long file comes as several rows with their ``start``.
+        """
+        wanted = F.lit(True) if wanted is None else wanted
         if not self.dataset_root:
-            return self.table("tsv_files")
-        files = self.manifest.where(F.col("is_file") & F.col("path").endswith(".tsv"))
-        texts = read_files(share_out(files, files.count()), Location.of(self.spark, self.dataset_root), "body")
-        return texts.select(
+            return self.table("tsv_files").where(wanted)
+        files = self.manifest.where(F.col("is_file") & F.col("path").endswith(".tsv")).select(
             F.xxhash64("path").alias("file_id"),
             "lab",
             F.substr("path", F.lit(2)).alias("file_name"),
             F.col("uploaded_at").alias("received_at"),
-            "body",
+            "path",
+            "size_bytes",
         )
+        return read_blocks(files.where(wanted), Location.of(self.spark, self.dataset_root)).drop("path", "size_bytes")
+
+
+def fingerprint(place: Location, names: Container[str] | None = None) -> str:
+    """A hash of the names, sizes and times of a file, or of the files below a folder or below some ``names`` in it."""
+
+    def versions(folder: Location, entries: Iterable[Entry]) -> list:
+        return [
+            entry if entry.is_file else [entry.name, versions(folder / entry.name, (folder / entry.name).entries())]
+            for entry in sorted(entries)
+        ]
+
+    if not place.is_folder():
+        return repr(place.storage.status(place.path))
+    chosen = (entry for entry in place.entries() if names is None or entry.name in names)
+    return hashlib.sha256(json.dumps(versions(place, chosen)).encode()).hexdigest()

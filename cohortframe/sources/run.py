@@ -15,15 +15,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortframe.scaling.scratch import scratch_folder
+from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.location import Location
 
 log = logging.getLogger(__name__)
 
-# Both lie where the layout rules allow any file, so they never make an output folder illegal.
+# All lie where the layout rules allow any file, so they never make an output folder illegal.
 REPORTS = "derivatives/reports"
-_STATE = "derivatives/run"
-_STARTED = f"{_STATE}/started.json"
-_FINISHED = f"{_STATE}/finished"
+_STARTED = "derivatives/run/started.json"
+_FINISHED = "derivatives/run/finished"
 _SIDE_STEPS = 8
 
 
@@ -33,22 +33,30 @@ def open_run(spark: SparkSession, job: str, output_dir: str | None, **settings:
 
     A job never changes its input and never replaces the work of another run: the folder must be new, or hold an
     unfinished run of the same job with the same settings. Without ``output_dir`` the outputs go to a fresh folder
-    under ``spark.checkpoint.dir``.
+    under ``spark.checkpoint.dir``. Drafts and the results of stages are kept in a neighbouring folder, named
+    ``<output>.run-<id>``, so that nothing the job discards is published with its output.
     """
     root = Location.of(spark, output_dir) if output_dir else scratch_folder(spark, job)
-    identity = json.dumps({"job": job, **settings}, sort_keys=True, default=str)
+    identity = json.loads(json.dumps({"job": job, **settings}, default=str))
     if not root.exists():
-        draft = root.with_suffix(f".{uuid.uuid4().hex}")
-        (draft / _STARTED).write([identity.encode()])
+        started = {"id": uuid.uuid4().hex, "identity": identity}
+        draft = _state_folder(root, started) / "output"
+        (draft / _STARTED).write([json.dumps(started).encode()])
         draft.move_to(root)
-    elif not is_unfinished(root) or (root / _STARTED).read_text() != identity:
-        raise FileExistsError(f"{root.uri} exists and is not an unfinished run of {job} on the same input")
+    elif not is_unfinished(root):
+        raise FileExistsError(f"{root.uri} exists and is not an unfinished run")
+    elif (started := json.loads((root / _STARTED).read_text())).get("identity") != identity:
+        raise FileExistsError(f"{root.uri} holds an unfinished run of another job, or on input that has since changed")
     log.info("%s writes to %s", job, root.uri)
-    with Run(spark, root) as run:
+    with Run(spark, root, _state_folder(root, started)) as run:
         yield run
     run.text(_FINISHED, "")
 
 
+def _state_folder(root: Location, started: dict) -> Location:
+    return root.with_suffix(f".run-{started['id']}")
+
+
 def is_unfinished(folder: Location) -> bool:
     """Whether a run began to write this folder and did not end."""
     return (folder / _STARTED).exists() and not (folder / _FINISHED).exists()
@@ -57,14 +65,15 @@ def is_unfinished(folder: Location) -> bool:
 class Run:
     """Writes a job's outputs. Leaving its ``with`` block waits for the steps that run on the side.
 
-    Each output is written in a staging folder and then renamed, so a stop leaves nothing half-written, and a
-    resumed run skips what is already there.
+    Each output is written in a staging folder and then moved into place. A resumed run skips what is there whole
+    and redoes a table that a stop has left in part.
     """
 
-    def __init__(self, spark: SparkSession, root: Location) -> None:
+    def __init__(self, spark: SparkSession, root: Location, state: Location) -> None:
         self.spark = spark
         self.root = root
-        self.staging = root / _STATE / "staging"
+        self.staging = state / "staging"
+        self._state = state
         self._pool = ThreadPoolExecutor(_SIDE_STEPS)
         self._side_steps: list[Future] = []
 
@@ -85,12 +94,14 @@ class Run:
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``<name>.parquet`` unless an earlier attempt did, and return the stored table."""
-        target = self.root / f"{name}.parquet"
-        if not target.exists():
+        return self._store(self.root / f"{name}.parquet", rows, partition_by)
+
+    def _store(self, target: Location, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        if not is_committed(target):
             draft = self.staging.new_child("table")
             rows.write.parquet(draft.uri, partitionBy=list(partition_by))
-            draft.move_to(target)
-        return self.spark.read.schema(rows.schema).parquet(target.uri)
+            commit(draft, target)
+        return self.spark.read.schema(rows.schema).parquet(target.pattern)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Write a table of findings or quarantined input among the run's reports, on the side."""
@@ -107,9 +118,9 @@ class Run:
 
     def stage(self, name: str, work: Callable[[Run], DataFrame]) -> DataFrame:
         """Do ``work`` with all its reports and keep the table that it returns. A resumed run only reads that table."""
-        result = f"{_STATE}/{name}"
-        if (stored := self.root / f"{result}.parquet").exists():
-            return self.spark.read.parquet(stored.uri)
-        with Run(self.spark, self.root) as stage:
+        result = self._state / f"{name}.parquet"
+        if is_committed(result):
+            return self.spark.read.parquet(result.pattern)
+        with Run(self.spark, self.root, self._state) as stage:
             rows = work(stage)
-        return self.table(result, rows)
+        return self._store(result, rows)

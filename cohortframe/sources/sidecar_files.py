@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortframe.functions.json_tokens import indented
 from cohortframe.functions.paths import subject_lab
 from cohortframe.model.dictionary import ID
 from cohortframe.model.template import Template
@@ -35,15 +34,7 @@ def write_sidecars(run: Run, conformed: DataFrame, template: Template) -> int:
 
     A path that would leave the output folder, or that no file can have, is reported instead.
     """
-    is_writable, columns = is_writable_path(F.col("path")), ["path", conformed_json(template).alias("text")]
+    is_writable, columns = is_writable_path(F.col("path"), run.root), ["path", conformed_json(template).alias("text")]
     run.report("unwritable_sidecars", accepted(conformed).where(~is_writable).select(*columns))
     writable = share_out(accepted(conformed).where(is_writable), conformed.count())
-    return write_files(writable.select(*columns), run.root, run.staging, _indented)
-
-
-def _indented(text: str) -> str:
-    try:
-        return json.dumps(json.loads(text), indent=4, allow_nan=False)
-    except (ValueError, RecursionError):
-        # A number too large for a double, or nesting too deep for Python, is worth more than the indentation.
-        return text
+    return write_files(writable.select(*columns), run.root, run.staging, indented)

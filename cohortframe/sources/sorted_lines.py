@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.functions.expressions import constant
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import MEGABYTE, constant_table
+from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
 
-# A table up to this size becomes one file. A larger one becomes a folder of ordered parts, each with the header.
-SINGLE_FILE_BYTES = 128 * MEGABYTE
-LINES_PER_PART = 2**21
+# A monotonically increasing id holds the row's number within its partition in this many low bits.
+_ROW_BITS = 33
 
 
 class TextFile(NamedTuple):
@@ -28,22 +29,20 @@ class TextFile(NamedTuple):
 class SortedLines:
     """Rows with a ``table_name`` and a ``line``, stored with their ``_place`` in the given order.
 
-    Places are consecutive within a part, of which only a summary is collected. The number of the source partition
-    breaks ties in the sort, so that a mass of equal rows is split over several tasks.
+    Only a count per table and partition of the sort is collected, and ``spark.sql.shuffle.partitions`` bounds these.
+    The number of the source partition breaks ties, so that a mass of equal rows is split over several tasks.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        self._spark = rows.sparkSession
         self._columns = rows.columns
         ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy("table_name", *order, "_source")
-        placed = materialize(ordered.drop("_source").withColumn("_place", F.monotonically_increasing_id()))
-        self._stored = placed.withColumn("_part", F.expr(f"_place DIV {LINES_PER_PART}"))
-        parts = self._stored.groupBy("table_name", "_part").agg(
-            F.min("_place").alias("first_place"),
-            F.count("*").alias("n_lines"),
-            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        self._stored = materialize(ordered.drop("_source").withColumn("_place", F.monotonically_increasing_id()))
+        self._partition = F.shiftright("_place", _ROW_BITS).cast("int")
+        parts = self._stored.groupBy("table_name", self._partition.alias("partition")).agg(
+            F.min("_place").alias("first_place"), F.count("*").alias("n_lines")
         )
         self._parts = sorted(parts.collect(), key=lambda part: part["first_place"])
+        self._first_places = {part["table_name"]: part["first_place"] for part in reversed(self._parts)}
 
     @property
     def rows(self) -> DataFrame:
@@ -57,50 +56,55 @@ class SortedLines:
 
     def numbered(self, column: str) -> DataFrame:
         """The stored rows with their place in their table, from 1."""
-        before, shifts = Counter(), {}
+        sizes = Counter()
         for part in self._parts:
-            shifts[part] = before[part["table_name"]] + 1 - part["first_place"]
-            before[part["table_name"]] += part["n_lines"]
-        number = F.col("_place") + F.col("_shift")
-        return self._with_per_part("_shift", shifts).select(*self._columns, number.alias(column))
+            sizes[part["partition"]] += part["n_lines"]
+        before = accumulate((sizes[partition] for partition in range(max(sizes, default=0))), initial=0)
+        lines_before = constant(list(before), "array<bigint>")
+
+        def rank(place: Column) -> Column:
+            return F.get(lines_before, F.shiftright(place, _ROW_BITS).cast("int")) + place % (1 << _ROW_BITS)
+
+        number = rank(F.col("_place")) - rank(self._first_place()) + 1
+        return self._stored.select(*self._columns, number.alias(column))
 
     def write(self, files: Mapping[str, TextFile], root: Location, staging: Location) -> None:
-        """Write each named table that is not there yet as text, an empty one as its header alone."""
+        """Write each named table that is not there yet as one text file, an empty one as its header alone.
+
+        Every task writes the stretch of stored lines that it reads, with no further shuffle. The pieces are then
+        joined in storage, so the file is the same at every size.
+        """
         files = {table_name: file for table_name, file in files.items() if not (root / file.name).exists()}
-        if not files:
-            return
-        drafts = staging.new_child("text")
-        self._write_texts([text for table_name, file in files.items() for text in self._cut(table_name, file)], drafts)
-        for file in files.values():
-            (drafts / file.name).move_to(root / file.name)
-
-    def _cut(self, table_name: str, file: TextFile) -> list[tuple[TextFile, list[Row]]]:
-        """The text files that a table is written as, each with the parts that it holds."""
-        parts = [part for part in self._parts if part["table_name"] == table_name]
-        if sum(part["n_bytes"] for part in parts) <= SINGLE_FILE_BYTES:
-            return [(file, parts)]
-        return [(TextFile(f"{file.name}/part-{n:06}.tsv", file.header), [part]) for n, part in enumerate(parts)]
-
-    def _write_texts(self, texts: Sequence[tuple[TextFile, list[Row]]], folder: Location) -> None:
-        """Have one task write each text, then replace the file names that Spark chose."""
-        headers = [{"text": number, "_place": -1, "line": file.header} for number, (file, _) in enumerate(texts)]
-        text_of_part = {part: number for number, (_, parts) in enumerate(texts) for part in parts}
-        lines = (
-            self._with_per_part("text", text_of_part)
-            .select(F.col("text").cast("int"), "_place", "line")
-            .union(constant_table(self._spark, headers, "text int, _place bigint, line string"))
-            .repartitionById(len(texts), "text")
-            .sortWithinPartitions("text", "_place")
+        for table_name in files.keys() - self._first_places.keys():
+            empty = files.pop(table_name)
+            (root / empty.name).publish_text(empty.header + "\n", staging)
+        if files:
+            pieces = self._write_pieces(files, staging.new_child("text"))
+            for file, joined in zip(files.values(), join_files(self._stored.sparkSession, pieces)):
+                joined.move_to(root / file.name)
+
+    def _first_place(self) -> Column:
+        return constant(self._first_places, "map<string,bigint>")[F.col("table_name")]
+
+    def _write_pieces(self, files: Mapping[str, TextFile], folder: Location) -> list[list[Location]]:
+        """The pieces of each file in order. The header goes in front of a table's first line."""
+        entries = {name: {"number": number, "header": files[name].header} for number, name in enumerate(files)}
+        file = constant(entries, "map<string,struct<number:int,header:string>>")[F.col("table_name")]
+        header = F.when(F.col("_place") == self._first_place(), file["header"])
+        # A task reads whole splits of the stored files, and a split holds consecutive lines.
+        file_number = F.regexp_extract("_metadata.file_name", r"-c([0-9]+)[.]", 1).cast("int")
+        split = (self._partition, file_number, F.col("_metadata.file_block_start"))
+        lines = self._stored.where(F.col("table_name").isin(list(files))).select(
+            F.concat_ws("_", file["number"], *split).alias("piece"), "_place", F.concat_ws("\n", header, "line")
         )
-        unnamed = folder / "unnamed"
-        lines.drop("_place").write.partitionBy("text").option("maxRecordsPerFile", 0).text(unnamed.uri, "none")
-        for number, (file, _) in enumerate(texts):
-            own = unnamed / f"text={number}"
-            (name,) = (entry.name for entry in own.entries() if entry.name.startswith("part-"))
-            (own / name).move_to(folder / file.name)
-
-    def _with_per_part(self, column: str, values: Mapping[Row, int]) -> DataFrame:
-        """The stored rows of some parts, each with its part's value."""
-        rows = [part.asDict() | {column: value} for part, value in values.items()]
-        per_part = constant_table(self._spark, rows, f"table_name string, _part bigint, {column} bigint")
-        return self._stored.join(F.broadcast(per_part), ["table_name", "_part"])
+        writer = lines.sortWithinPartitions("piece", "_place").drop("_place").write.partitionBy("piece")
+        writer.option("maxRecordsPerFile", 0).text(folder.uri, "none")
+
+        names = [entry.name.removeprefix("piece=") for entry in folder.entries() if not entry.is_file]
+        pieces: list[list[Location]] = [[] for _ in files]
+        for (number, *_), name in sorted(
+            (list(map(int, name.split("_"))), name) for name in names if name[0].isdigit()
+        ):
+            own = folder / f"piece={name}"
+            pieces[number] += (own / entry.name for entry in own.entries() if entry.name.startswith("part-"))
+        return pieces

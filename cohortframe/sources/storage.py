@@ -7,13 +7,14 @@ their operations mean.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 from py4j.java_gateway import JavaObject
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 LOCAL_ROOT = "file:"
@@ -93,6 +94,7 @@ class HadoopStorage:
     """A file system through the session's JVM, with the connectors and credentials that Spark itself uses.
 
     Unlike Arrow it can also rename a folder of an object store. When sent to a task it becomes an ``ArrowStorage``.
+    PySpark has no public handle on Hadoop's file systems, so this is the one class that reaches into its gateway.
     """
 
     # Hadoop's connectors make every store behave as if it had folders.
@@ -100,7 +102,8 @@ class HadoopStorage:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._path_class = self._gateway.jvm.org.apache.hadoop.fs.Path
         self._filesystem = self._path("/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __reduce__(self) -> tuple:
@@ -137,6 +140,29 @@ class HadoopStorage:
     def remove_folder(self, path: str) -> None:
         self._filesystem.delete(self._path(path), True)
 
+    def concatenate(self, paths: Sequence[str]) -> str:
+        """Join files into one, using them up, and return its path.
+
+        HDFS and some object stores do that without moving a byte. Elsewhere the bytes are copied in one stream.
+        """
+        first, *others = paths
+        if not others:
+            return first
+        # HDFS joins only files of one folder.
+        neighbours = self._gateway.new_array(self._path_class, len(others))
+        for number, path in enumerate(others):
+            self.move(path, f"{first}.{number}")
+            neighbours[number] = self._path(f"{first}.{number}")
+        try:
+            self._filesystem.concat(self._path(first), neighbours)
+            return first
+        except UnsupportedOperationException:
+            with closing(self._filesystem.create(self._path(f"{first}.joined"))) as sink:
+                for piece in (self._path(first), *neighbours):
+                    with closing(self._filesystem.open(piece)) as source:
+                        source.transferTo(sink)
+            return f"{first}.joined"
+
 
 def _local_entry(item: os.DirEntry) -> Entry:
     is_file, status = not item.is_dir(follow_symlinks=False), item.stat(follow_symlinks=item.is_file())

@@ -29,7 +29,9 @@ def _parse_tables(spark: SparkSession, root: Location, files: Mapping[str, str])
     path = F.concat("path", F.lit("/"))
     table_name = first_case(*((path.startswith(f"{file_name}/"), name) for name, file_name in files.items()))
     file_id = F.struct("path", "start").alias("file_id")
-    parsed = parse_files(read_blocks(spark, root, sizes).select(table_name.alias("table_name"), file_id, "body"))
+    listed = [{"path": name, "size_bytes": size} for name, size in sizes.items()]
+    blocks = read_blocks(constant_table(spark, listed, "path string, size_bytes bigint"), root)
+    parsed = parse_files(blocks.select(table_name.alias("table_name"), file_id, "body"))
     if unreadable := unreadable_files(parsed).select("file_id.path", "reason").first():
         raise UnreadableFileError(f"{(root / unreadable['path']).uri}: {unreadable['reason']}")
     headers = parsed.groupBy("table_name").agg(F.min_by("header", "file_id")).collect()

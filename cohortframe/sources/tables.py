@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
 from cohortframe.model.instruments import ITEM_COLUMNS
+from cohortframe.model.standard import NamingRule
 from cohortframe.model.template import Template
 from cohortframe.scaling.sizes import MEGABYTE, collect_at_most, spread
-from cohortframe.sources.location import Location
+from cohortframe.sources.location import Location, escape_glob
 
-MOST_TEMPLATE_KEYS = 500
+# A table of settings is held in the plan, so one with more rows than this is refused.
+MOST_SETTINGS = 10_000
 
 # Input per micro-batch and core. It also bounds the rows that one hot key can bring to a stateful task.
 BATCH_BYTES_PER_CORE = 64 * MEGABYTE
@@ -44,13 +47,20 @@ SCHEMAS = {
         "path string, is_file boolean, lab string, size_bytes bigint, checksum string, modified_at timestamp_ntz, "
         "uploaded_at timestamp_ntz"
     ),
+    "item_map": "item string, item_order string, common_no int",
+    "lab_languages": _text("lab", "language"),
+    "modality_manifest": "path string, is_file boolean, lab string, uploaded_at timestamp_ntz",
+    "layout_rules": (
+        "rule_name string, datatype string, suffixes array<string>, extensions array<string>, "
+        "inherited array<string>, entities array<string>, required array<string>"
+    ),
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files really have, so that an absent one is an error, not all null."""
     try:
-        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+        return spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet"))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"there is no table {name} in {data_dir}") from error
@@ -65,14 +75,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if table.is_folder():
-        return reader.parquet(table.uri)
+        return reader.parquet(table.pattern)
     # The file source takes a folder or a pattern, so a single file is named by a pattern that matches only it.
-    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return spread(stream, like=spark.read.schema(SCHEMAS[name]).parquet(table.uri)) if name == "responses" else stream
+    stream = reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")
+    if name != "responses":
+        return stream
+    return spread(stream, like=spark.read.schema(SCHEMAS[name]).parquet(table.pattern))
 
 
 def to_template(table: DataFrame) -> Template:
     """The ``sidecar_template`` table, which is configuration and so is held in the plan rather than joined."""
-    rows = collect_at_most(table, MOST_TEMPLATE_KEYS, "the sidecar template")
+    rows = collect_at_most(table, MOST_SETTINGS, "the sidecar template")
     ordered = sorted(rows, key=lambda row: (row["key_no"], row["key_name"]))
     return Template({row["key_name"]: row["default_text"] for row in ordered})
+
+
+def to_naming_rules(table: DataFrame) -> list[NamingRule]:
+    """The ``layout_rules`` table, which is configuration too. Null elements of its lists are ignored."""
+    datatype, *lists = NamingRule._fields
+    rows = table.select(datatype, *map(F.array_compact, lists))
+    return [NamingRule(*row) for row in collect_at_most(rows, MOST_SETTINGS, "the table of layout rules")]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import islice
 
@@ -20,6 +21,7 @@ from cohortframe.functions.expressions import matches
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table
 from cohortframe.sources.location import Location
+from cohortframe.sources.storage import LOCAL_ROOT
 
 ENTRIES_PER_TASK = 200_000
 PATHS_PER_TASK = 10_000
@@ -27,7 +29,10 @@ CHECKSUMS_PER_TASK = 100
 
 _FILES_PER_BATCH = 8
 _ROWS_PER_BATCH = 10_000
+_REMOTE_WRITERS = 8
 _LONGEST_NAME_BYTES = 255
+_LONGEST_PATH_BYTES = 4095
+_LONGEST_KEY_BYTES = 1024
 _LISTING = pa.schema(
     {
         "path": pa.string(),
@@ -113,26 +118,40 @@ def add_checksums(files: DataFrame, root: Location) -> DataFrame:
     return share_out(files, files.count(), CHECKSUMS_PER_TASK).mapInArrow(hash_batches, schema)
 
 
-def is_writable_path(path: Column) -> Column:
+def is_writable_path(path: Column, root: Location) -> Column:
     """Whether a path from the data names a possible file that lies inside the folder it is written to."""
+    longest = _LONGEST_PATH_BYTES if root.storage.root == LOCAL_ROOT else _LONGEST_KEY_BYTES
     segments_fit = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _LONGEST_NAME_BYTES)
-    return matches(path, r"(?:/(?![.][.]?(?:/|\z))[^/\p{Cc}]++)++") & segments_fit
+    fits = segments_fit & (F.octet_length(path) <= longest - len(root.path.encode()))
+    return matches(path, r"(?:/(?![.][.]?(?:/|\z))[^/\p{Cc}]++)++") & fits
 
 
 def write_files(files: DataFrame, root: Location, staging: Location, render: Callable[[str], str] = str) -> int:
-    """Write ``render(text)`` to each ``path`` that is not there yet, and return the number of paths.
+    """Write ``render(text)`` to each ``path``, and return the number of paths.
 
-    Each file appears whole or not at all, so tasks can be retried and a stopped job run again.
+    Each file appears whole or not at all and always gets the same text, so tasks can be retried and a stopped job
+    run again.
     """
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_staging = staging.new_child("task")
-        for batch in batches:
-            for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
-                if not (target := root / path).exists():
-                    target.publish_text(render(text), own_staging)
-            yield batch.select(["path"])
+
+        def write(path: str, text: str) -> None:
+            try:
+                (root / path).publish_text(render(text), own_staging)
+            except OSError:
+                # Some file systems refuse to rename onto the file that an earlier attempt wrote.
+                if not (root / path).exists() or (root / path).is_folder():
+                    raise
+
+        # Threads hide the latency of remote storage. On a mounted one they would only contend for the interpreter.
+        with ThreadPoolExecutor(_REMOTE_WRITERS) as pool:
+            each = map if root.storage.root == LOCAL_ROOT else pool.map
+            for batch in batches:
+                list(each(write, batch["path"].to_pylist(), batch["text"].to_pylist()))
+                yield batch.select(["path"])
 
     path = F.col("path")
-    checked = F.when(is_writable_path(path), path).otherwise(F.raise_error(F.concat(F.lit("unsafe path: "), path)))
+    refusal = F.raise_error(F.concat(F.lit("unsafe path: "), path))
+    checked = F.when(is_writable_path(path, root), path).otherwise(refusal)
     return files.select(checked.alias("path"), "text").mapInArrow(write_batches, "path string").count()

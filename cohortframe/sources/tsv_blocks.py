@@ -1,4 +1,4 @@
-"""Reading tab-separated files of any size in blocks of whole records, one task per block.
+"""Reading tab-separated files of any size in blocks of whole records, which are shared among tasks.
 
 A line break inside a quoted cell ends no record, and a task that starts in the middle of a file cannot know whether
 it is inside one. So each stretch of a long file is first scanned under both assumptions. Following these summaries
@@ -10,110 +10,129 @@ from __future__ import annotations
 import io
 import re
 from codecs import BOM_UTF8
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from cohortframe.errors import UnreadableFileError
 from cohortframe.functions.tsv import RECORD, RECORDS
-from cohortframe.scaling.sizes import MEGABYTE, constant_table
+from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.location import Location
+from cohortframe.sources.tree import PATHS_PER_TASK
 
 BLOCK_BYTES = 16 * MEGABYTE
-LONGEST_HEADER_BYTES = MEGABYTE
+
+# A record is one value in one task. A quoted cell that runs on for longer than this is taken not to close.
 LONGEST_RECORD_BYTES = 512 * MEGABYTE
 
+_UNCLOSED = '"'
 _HEADER = re.compile(f"(?:\ufeff)?+(?:\r?\n)*+{RECORD}\r?\n".encode())
 _FIRST_RECORD = re.compile(rf"{RECORD}\r?\n".encode())
 _WHOLE_RECORDS = re.compile(RECORDS.encode())
 
-_BLOCKS = pa.schema({"path": pa.string(), "start": pa.int64(), "body": pa.string()})
-_SUMMARIES = pa.schema(
-    {
-        "path": pa.string(),
-        "start": pa.int64(),
-        "first_record": pa.int64(),
-        "ends_in_quotes": pa.bool_(),
-        "first_record_if_quoted": pa.int64(),
-        "ends_in_quotes_if_quoted": pa.bool_(),
-    }
-)
+_READING = pa.struct({"first_record": pa.int64(), "ends_in_quotes": pa.bool_()})
+_SUMMARY = pa.struct({"if_plain": _READING, "if_quoted": _READING})
 
 
-def read_blocks(spark: SparkSession, root: Location, sizes: Mapping[str, int]) -> DataFrame:
-    """The files, given by path with their sizes, as rows of ``path``, ``start`` and ``body``.
+def read_blocks(files: DataFrame, root: Location) -> DataFrame:
+    """Each of the ``files``, given by ``path`` and ``size_bytes``, once per block, with its ``start`` and ``body``.
 
     Each body is a tab-separated text of its own: the file's header and the records from the byte ``start`` on. It
     is null if that is not UTF-8. The bodies of a file can all be read exactly if the whole file can.
     """
-    cuts = {path: [0, size] for path, size in sizes.items()}
-    stretches = {path: [*range(0, size, BLOCK_BYTES), size] for path, size in sizes.items() if size > BLOCK_BYTES}
-    if stretches:
-        summaries = _map_ranges(spark, root, stretches, _summarize, _SUMMARIES).collect()
-        for path, of_file in groupby(sorted(summaries), key=lambda summary: summary["path"]):
-            cuts[path] = sorted({*_record_starts(of_file), sizes[path]})
-            if any(end - start > BLOCK_BYTES + LONGEST_RECORD_BYTES for start, end in pairwise(cuts[path])):
-                raise UnreadableFileError(f"{(root / path).uri}: unclosed_quote, or a record that is too long")
-    return _map_ranges(spark, root, cuts, _read_block, _BLOCKS)
-
-
-def _map_ranges(
-    spark: SparkSession,
+    size, zero = F.col("size_bytes"), F.lit(0).cast("bigint")
+    n_files, n_bytes, largest = files.agg(F.count("*"), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    fewest_tasks = min(max(n_files, 1), files.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = max(fewest_tasks, n_files // PATHS_PER_TASK) + n_bytes // BLOCK_BYTES
+
+    def map_ranges(cut: DataFrame, read: Callable, name: str, kind: pa.DataType) -> DataFrame:
+        ranges = F.arrays_zip(*(F.slice("cuts", first, F.size("cuts") - 1) for first in (1, 2)))
+        work = cut.select(*files.columns, F.inline(ranges).alias("start", "end")).repartition(n_tasks, "path", "start")
+        return _add_per_range(work, root, read, name, kind).drop("end")
+
+    cut = files.where(size <= BLOCK_BYTES).withColumn("cuts", F.array(zero, size))
+    if largest > BLOCK_BYTES:
+        even_cuts = F.array_append(F.sequence(zero, size - 1, F.lit(BLOCK_BYTES)), size)
+        stretches = files.where(size > BLOCK_BYTES).withColumn("cuts", even_cuts)
+        summaries = F.sort_array(F.collect_list(F.struct("start", "summary")))["summary"]
+        record_cuts = F.array_distinct(F.array_append(_record_starts(summaries), size)).alias("cuts")
+        cut = cut.union(map_ranges(stretches, _summarize, "summary", _SUMMARY).groupBy(*files.columns).agg(record_cuts))
+    return map_ranges(cut, _read_block, "body", pa.string())
+
+
+def _add_per_range(
+    ranges: DataFrame,
     root: Location,
-    cuts: Mapping[str, Sequence[int]],
-    read: Callable[[io.BufferedReader, int, int], dict],
-    schema: pa.Schema,
+    read: Callable[[io.BufferedReader, int, int], object],
+    name: str,
+    kind: pa.DataType,
 ) -> DataFrame:
-    """One row for each range between two cuts of a file, with the columns that ``read`` gives."""
+    """Add the column that ``read`` makes of each ``path`` from ``start`` to ``end``."""
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            with io.BufferedReader((root / span["path"]).open()) as source:
-                yield pa.RecordBatch.from_pylist([span | read(source, span["start"], span["end"])], schema)
+        for batch in batches:
+            for place, span in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
+                with io.BufferedReader((root / span["path"]).open()) as source:
+                    value = read(source, span["start"], span["end"])
+                yield batch.slice(place, 1).append_column(name, pa.array([value], kind))
 
-    spans = [{"path": path, "start": start, "end": end} for path in cuts for start, end in pairwise(cuts[path])]
-    work = constant_table(spark, spans, "path string, start bigint, end bigint").repartition(len(spans))
-    return work.mapInArrow(read_ranges, from_arrow_schema(schema))
+    return ranges.mapInArrow(read_ranges, ranges.withColumn(name, F.lit(None).cast(from_arrow_type(kind))).schema)
 
 
 def _summarize(source: io.BufferedReader, start: int, end: int) -> dict:
     """Scan the lines that begin in a stretch, once from the start of a record and once from inside a quoted cell."""
     if start:
         source.seek(start - 1)
-        source.readline()
+        source.readline(end - start + 1)
     first_line = source.tell()
-    lines = source.read(end - 1 - first_line) + source.readline() if first_line < end else b""
+    lines = source.read(end - 1 - first_line) + source.readline(LONGEST_RECORD_BYTES) if first_line < end else b""
     plain, quoted = lines if start else lines.removeprefix(BOM_UTF8), b'"' + lines
     unfinished_record = _FIRST_RECORD.match(quoted)
     return {
-        "first_record": first_line,
-        "ends_in_quotes": b'"' in plain and not _WHOLE_RECORDS.fullmatch(plain),
-        "first_record_if_quoted": first_line + unfinished_record.end() - 1 if unfinished_record else None,
-        "ends_in_quotes_if_quoted": not _WHOLE_RECORDS.fullmatch(quoted),
+        "if_plain": {
+            "first_record": first_line if lines else None,
+            "ends_in_quotes": b'"' in plain and not _WHOLE_RECORDS.fullmatch(plain),
+        },
+        "if_quoted": {
+            "first_record": first_line + unfinished_record.end() - 1 if unfinished_record else None,
+            "ends_in_quotes": not _WHOLE_RECORDS.fullmatch(quoted),
+        },
     }
 
 
-def _record_starts(summaries: Iterable[Row]) -> Iterator[int]:
+def _record_starts(summaries: Column) -> Column:
     """Where the first record of each stretch begins. A stretch that lies within one record has none."""
-    in_quotes = False
-    for summary in summaries:
-        first_record = summary["first_record_if_quoted" if in_quotes else "first_record"]
-        if first_record is not None:
-            yield first_record
-        in_quotes = summary["ends_in_quotes_if_quoted" if in_quotes else "ends_in_quotes"]
+
+    def progress(starts: Column, in_quotes: Column) -> Column:
+        return F.struct(starts.alias("starts"), in_quotes.alias("in_quotes"))
+
+    def follow(so_far: Column, summary: Column) -> Column:
+        reading = F.when(so_far["in_quotes"], summary["if_quoted"]).otherwise(summary["if_plain"])
+        return progress(F.array_append(so_far["starts"], reading["first_record"]), reading["ends_in_quotes"])
+
+    return F.array_compact(
+        F.aggregate(summaries, progress(F.array().cast("array<bigint>"), F.lit(False)), follow)["starts"]
+    )
+
+
+def _read_header(source: io.BufferedReader) -> bytes:
+    """The file up to the end of its first record, however long; nothing if that record does not end in a line break."""
+    text = b""
+    while len(text) <= LONGEST_RECORD_BYTES and (more := source.read(max(len(text), io.DEFAULT_BUFFER_SIZE))):
+        if header := _HEADER.match(text := text + more):
+            return header[0]
+    return b""
 
 
-def _read_block(source: io.BufferedReader, start: int, end: int) -> dict:
+def _read_block(source: io.BufferedReader, start: int, end: int) -> str | None:
     """The file's header followed by the records between two cuts."""
-    header = _HEADER.match(source.read(LONGEST_HEADER_BYTES))
-    if start and not header:
-        return {"body": ""}
-    head = header[0] if header else b""
+    head = _read_header(source)
+    if end - start > BLOCK_BYTES + LONGEST_RECORD_BYTES:
+        return _UNCLOSED
     first = source.seek(max(start, len(head)))
     try:
-        return {"body": (head + source.read(max(end - first, 0))).decode()}
+        return (head + source.read(max(end - first, 0))).decode()
     except UnicodeDecodeError:
-        return {"body": None}
+        return None

@@ -13,16 +13,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cohortframe.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -59,6 +56,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows in ascending order, with nulls first."""
+    return sorted(map(tuple, result.collect()), key=lambda row: [() if value is None else (value,) for value in row])
+
+
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str | None]) -> list:
     """The value of a column function for each text."""
     rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())})).coalesce(1)

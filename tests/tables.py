@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from cohortframe.model.dictionary import PHENOTYPE_TABLES, ROSTER
 from cohortframe.model.instruments import ITEM_COLUMNS
@@ -24,6 +25,7 @@ _TYPES = {
     "int": pa.int32(),
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<string>": pa.list_(pa.string()),
     "array": pa.list_(pa.struct({"name": pa.string(), "text": pa.string()})),
 }
 _LOW_LIMITS = {
@@ -35,8 +37,7 @@ _LOW_LIMITS = {
     "operators.bootstrap.VALUES_PER_CHUNK": 5,
     "operators.deliveries.ROWS_PER_BLOCK": 2,
     "operators.double_entry.CROWDED_BUCKET": 3,
-    "sources.sorted_lines.LINES_PER_PART": 20,
-    "sources.sorted_lines.SINGLE_FILE_BYTES": 500,
+    "sources.joined_files.BYTES_PER_TASK": 500,
     "sources.tree.ENTRIES_PER_TASK": 2,
     "sources.tsv_blocks.BLOCK_BYTES": 300,
 }
@@ -51,14 +52,23 @@ def force_large_plans() -> Iterator[None]:
         yield
 
 
+def many_partitions(spark: SparkSession) -> SparkSession:
+    """A session in which even a few rows stay spread over several partitions and files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "11")
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    return session
+
+
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows as a table with the declared schema. Columns that a row leaves out are null."""
-    columns = (column.split() for column in SCHEMAS[name].partition("<")[0].split(", "))
+    columns = (column.split() for column in SCHEMAS[name].partition("<struct")[0].split(", "))
     return pa.Table.from_pylist(list(rows), pa.schema({column: _TYPES[kind] for column, kind in columns}))
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
-    """Write all ten tables, those that are not given without rows."""
+    """Write all tables, those that are not given without rows."""
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -7,9 +7,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from cohortframe.model.instruments import BFI, ITEM_COLUMNS, PANAS, RATING_SCALES
+from cohortframe.functions.cells import parse_number
+from cohortframe.model.instruments import BFI, CESD, ITEM_COLUMNS, PANAS, RATING_SCALES
 from cohortframe.operators.invariance import Groups, compare_levels
+from cohortframe.operators.range_diagnosis import diagnose_ranges
 from cohortframe.plans.item_analysis import jobs
+from cohortframe.sources.tables import read_table
 from tests.tables import LAB, report, sheet
 
 LABS = [LAB, LAB | {"lab": "BBB", "panas_order": "ger-1"}]
@@ -17,6 +20,19 @@ LOADINGS = np.linspace(0.5, 0.85, 10)
 THRESHOLDS = np.array([-1.2, -0.4, 0.4, 1.2])
 
 
+def affect_items(order):
+    """The negative-affect items by common number. In the second order that is not their place in the key."""
+    items = [PANAS.items[item - 1] for item in PANAS.keys[order].scores["panas_s_na"]]
+    return items[3:] + items[:3] if order == "ger-1" else items
+
+
+ITEM_MAP = [
+    {"item": item, "item_order": order, "common_no": number}
+    for order in PANAS.keys
+    for number, item in enumerate(affect_items(order), start=1)
+]
+
+
 def simulated_affect(n_per_lab, bias=0.0):
     """Negative-affect sheets from two labs with different item orders, and the true traits.
 
@@ -30,33 +46,71 @@ def simulated_affect(n_per_lab, bias=0.0):
     sheets = []
     for number, answers in enumerate(np.searchsorted(THRESHOLDS, latent) + 1):
         lab = LABS[int(is_second[number])]
-        items = (PANAS.items[item - 1] for item in PANAS.keys[lab["panas_order"]].scores["panas_s_na"])
+        items = affect_items(lab["panas_order"])
         sheets.append(sheet(number, lab=lab["lab"]) | dict.fromkeys(ITEM_COLUMNS) | dict(zip(items, map(str, answers))))
     return sheets, traits
 
 
-def test_the_graded_model_recovers_items_and_traits_across_orders(spark, data_dir, output_dir):
+def test_the_graded_model_recovers_permuted_items_and_traits_across_orders(spark, data_dir, output_dir):
     sheets, traits = simulated_affect(1500)
     sheets[0] |= {"panas_s_2": None, "panas_s_4": "2.5", "panas_s_6": "9"}
-    result = jobs.item_response_model(spark, data_dir(responses=[*sheets, sheets[5]], labs=LABS), output_dir)
-    estimates = result.toPandas().sort_values("response_id")
+    folder = data_dir(responses=[*sheets, sheets[5]], labs=LABS, item_map=ITEM_MAP * 2)
+    estimates = jobs.item_response_model(spark, folder, output_dir).toPandas().sort_values("response_id")
     assert estimates["n_answers"].tolist() == [7] + [10] * 2999
     errors = estimates["trait"] - traits
     assert np.corrcoef(estimates["trait"], traits)[0, 1] > 0.93
     assert (errors / estimates["standard_error"]).std() == pytest.approx(1, abs=0.06)
     assert errors.groupby(estimates["item_order"]).mean().abs().max() < 0.08
     items = pd.read_parquet(output_dir / "item_parameters.parquet").query("score_name == 'panas_s_na'")
-    assert items.sort_values("key_place")["loading"].to_numpy() == pytest.approx(LOADINGS, abs=0.04)
+    assert items.sort_values("item_no")["loading"].to_numpy() == pytest.approx(LOADINGS, abs=0.04)
     assert np.abs(np.stack(items["thresholds"]) - THRESHOLDS).max() < 0.12
 
 
 @pytest.mark.parametrize(("bias", "levels_that_hold"), [(0.0, 4), (0.7, 2)])
 def test_invariance_tells_a_trait_difference_from_biased_items(spark, data_dir, bias, levels_that_hold):
     sheets, _ = simulated_affect(1000, bias)
-    fits = jobs.measurement_invariance(spark, data_dir(responses=sheets, labs=LABS)).orderBy("grouping", "df").collect()
+    languages = [{"lab": "AAA", "language": "en"}, {"lab": "BBB", "language": "de"}]
+    folder = data_dir(responses=sheets, labs=LABS, item_map=ITEM_MAP, lab_languages=languages)
+    fits = jobs.measurement_invariance(spark, folder).orderBy("grouping", "df").collect()
     levels = [("configural", 70), ("metric", 79), ("scalar", 88), ("strict", 98)]
-    assert [(fit["level"], fit["df"]) for fit in fits] == levels * 2
-    assert [fit["holds"] for fit in fits] == [level < levels_that_hold for level in range(4)] * 2
+    assert [(fit["level"], fit["df"]) for fit in fits] == levels * 3
+    assert [fit["holds"] for fit in fits] == [level < levels_that_hold for level in range(4)] * 3
+    assert all(fit["converged"] for fit in fits)
+
+
+def test_an_order_whose_items_are_not_paired_one_to_one_is_never_compared_with_another(spark, data_dir):
+    folder = data_dir(
+        responses=simulated_affect(100)[0], labs=LABS, item_map=[*ITEM_MAP, ITEM_MAP[-1] | {"common_no": 1}]
+    )
+    fits = jobs.measurement_invariance(spark, folder).select("item_set", "grouping", "holds", "untested_groups")
+    assert sorted(fits.collect()) == [("common", "lab", None, "AAA"), ("order:ger-1", "lab", None, "BBB")]
+
+
+def test_unlisted_and_small_labs_take_part(spark, data_dir):
+    random, labs = np.random.default_rng(1), ["AAA"] * 60 + ["unlisted"] * 50 + ["tiny"] * 25 + [None] * 20
+    answers = (dict(zip(CESD.items, map(str, random.integers(0, 4, 20)))) for _ in labs)
+    sheets = [sheet(n, lab=lab) | dict.fromkeys(ITEM_COLUMNS) | own for (n, lab), own in zip(enumerate(labs), answers)]
+    fits = jobs.measurement_invariance(spark, data_dir(responses=sheets, labs=[LAB]))
+    assert set(fits.select("n_groups", "n_responses", "pooled_groups", "untested_groups").collect()) == {
+        (3, 155, "(unknown),tiny", "")
+    }
+
+
+def test_a_model_without_degrees_of_freedom_neither_holds_nor_fails():
+    covariance = np.outer(LOADINGS[:3], LOADINGS[:3]) + 0.5 * np.eye(3)
+    fits = compare_levels(Groups(np.array([500.0, 300.0]), np.zeros((2, 3)), np.array([covariance] * 2)))
+    assert [(fit["df"], fit["holds"]) for fit in fits] == [(0, None), (2, True), (4, True), (7, True)]
+
+
+@pytest.mark.parametrize("step", [-1, 0, 1])
+def test_shifted_scales_are_told_from_slips_even_if_every_export_is_shifted(spark, study_dir, step):
+    responses = read_table(spark, study_dir, "responses")
+    shifted = responses.withColumns({item: parse_number(responses[item]) + step for item in ITEM_COLUMNS})
+    causes = diagnose_ranges(shifted).where("instrument != 'kss'").select("cause", "shift").collect()
+    if step:
+        assert causes.count(("shifted_scale", -step)) >= 0.9 * len(causes) > 500
+    else:
+        assert len(causes) > 15 and {cause for cause, _ in causes} == {"missing_code", "typing_slips"}
 
 
 def test_moments_that_a_level_implies_are_fitted_exactly():

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cohortframe.catalog import sql
 from cohortframe.errors import LayoutError
 from cohortframe.operators import layout
 from cohortframe.plans.layout import jobs
 from cohortframe.sources.tree import list_files
+from tests.comparison import assert_same_rows, run_sql
 from tests.tables import NOON, manifest_row, report, write_files
 
 LEGAL = [
@@ -76,6 +78,8 @@ STANDARD_VERDICTS = {
     "/sub-1/meg/sub-1_task-go_meg.ds": "wrong_extension",
     "/sub-1/eeg/sub-1_task-go_echo-1_eeg.edf": "entity_not_allowed",
     "/sub-1/eeg/sub-1_eeg.edf": "missing_entity",
+    "/sub-1/meg/sub-1_acq-any_meg.fif": "missing_entity",
+    "/sub-1/ses-1/sub-1_ses-1_sessions.tsv": "unknown_suffix",
     "/sub-1/anat/sub-1_flip-1_MPM.nii": "missing_entity",
 }
 
@@ -128,6 +132,20 @@ def test_the_full_standard_says_what_is_wrong(spark, data_dir, output_dir):
     assert len(report(output_dir, "illegal_paths")) == sum(verdict != "legal" for verdict in expected.values())
 
 
+def test_the_strict_check_reports_and_then_fails(spark, data_dir, output_dir):
+    folder = data_dir(file_manifest=[manifest_row("/T1w.json"), manifest_row("/notes.txt")])
+    with pytest.raises(LayoutError, match="1 file name"):
+        jobs.validate_layout_full_standard(spark, folder, output_dir, strict=True)
+    assert [row["path"] for row in report(output_dir, "illegal_paths")] == ["/notes.txt"]
+
+
+def test_offered_files_are_legal_exactly_if_a_pattern_of_the_studys_own_rules_matches(spark, small_study_dir):
+    verdicts = jobs.validate_offered_files(spark, small_study_dir)
+    legal = verdicts.where("verdict = 'legal'")
+    assert_same_rows(legal.select("path").toArrow(), run_sql(sql("standard_additions"), small_study_dir))
+    assert legal.select("datatype").distinct().count() > 10 and legal.count() < verdicts.count()
+
+
 def test_the_full_standard_allows_whatever_the_studys_rules_allow(spark, study_dir):
     by_study = jobs.classify_paths(spark, study_dir).where("verdict = 'legal'")
     by_standard = jobs.validate_layout_full_standard(spark, study_dir).where("verdict = 'legal'")

@@ -11,7 +11,8 @@ from cohortframe.cli import main
 from cohortframe.plans.layout.jobs import validate_layout
 from cohortframe.plans.release import jobs
 from cohortframe.plans.release.front_matter import add_change
-from tests.tables import LAB, manifest_row, sheet
+from cohortframe.sources.run import open_run
+from tests.tables import LAB, NOON, manifest_row, sheet
 
 FRONT_MATTER = {"description": {"Name": "Test"}, "readme": "Read me.", "licence": "CC0", "columns": {"lab": "Site"}}
 
@@ -27,7 +28,7 @@ def stop(*_):
 
 @pytest.fixture(scope="module")
 def release(spark, small_study_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("releases") / "first"
+    folder = tmp_path_factory.mktemp("releases") / "release [v2]"
     return folder, sorted(jobs.curate_dataset(spark, small_study_dir, folder, FRONT_MATTER).collect())
 
 
@@ -37,7 +38,7 @@ def test_a_release_has_its_texts_tables_sidecars_and_reports(spark, release):
     assert (files["README"], files["LICENSE"]) == (b"Read me.", b"CC0")
     description = json.loads(files["dataset_description.json"])
     assert description == {"Name": "Test", "BIDSVersion": "1.9.0", "DatasetType": "raw"}
-    assert json.loads(files["participants.json"])["lab"] == {"Description": "Site"}
+    assert json.loads(files["participants.json"])["lab"] == {"LongName": "Laboratory", "Description": "Site"}
     assert [line.split(b"\t")[0] for line in files["CHANGES"].splitlines()] == [b"0.0.1", b"", b"0.0.0", b""]
     assert files["phenotype/kss.tsv"].count(b"\n") == totals["kss"][0] + 1
     assert sum(name.endswith("_eeg.json") for name in files) == totals["sidecars"][0] - totals["sidecars"][1]
@@ -46,6 +47,29 @@ def test_a_release_has_its_texts_tables_sidecars_and_reports(spark, release):
     assert validate_layout(spark, None, dataset_root=folder).where("path NOT LIKE '/sub-%'").isEmpty()
 
 
+def test_no_file_of_a_release_names_a_withdrawn_participant(spark, data_dir, output_dir):
+    drop = {"change_id": 1, "participant_id": "sub-AAA1", "change_type": "drop", "requested_at": NOON}
+    folder = data_dir(responses=[sheet(1, cesd_1="0.5"), sheet(2)], labs=[LAB], roster_changes=[drop])
+    jobs.curate_dataset(spark, folder, output_dir)
+    files = [path for path in output_dir.rglob("*") if path.is_file()]
+    contents = repr(
+        [pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes() for path in files]
+    )
+    assert "sub-AAA2" in contents and "sub-AAA1" not in contents
+
+
+@pytest.mark.parametrize("lost", ["part-00001*", "_files.json", "nothing"])
+def test_a_resumed_run_redoes_a_table_only_if_it_was_moved_in_part(spark, output_dir, lost):
+    with pytest.raises(InterruptedError), open_run(spark, "counting", output_dir) as run:
+        run.table("numbers", spark.range(0, 6, numPartitions=3).selectExpr("id", "'first' AS attempt"))
+        stop()
+    for file in (output_dir / "numbers.parquet").glob(lost):
+        file.unlink()
+    with open_run(spark, "counting", output_dir) as run:
+        stored = run.table("numbers", spark.range(6).selectExpr("id", "'second' AS attempt"))
+    assert sorted(stored.collect()) == [(number, "first" if lost == "nothing" else "second") for number in range(6)]
+
+
 def test_a_finished_or_foreign_folder_is_refused(spark, small_study_dir, release, tmp_path):
     for folder in (release[0], tmp_path):
         with pytest.raises(FileExistsError):
@@ -58,7 +82,7 @@ def test_a_resumed_run_skips_finished_stages_and_gives_the_same_release(spark, s
         jobs.curate_dataset(spark, small_study_dir, output_dir, FRONT_MATTER)
     assert not (output_dir / "CHANGES").exists()
     with pytest.MonkeyPatch.context() as patch:
-        for finished in ("participant_scores", "rewrite_sidecars", "report_illegal_paths"):
+        for finished in ("scored_sheets", "rewrite_sidecars", "report_illegal_paths"):
             patch.setattr(jobs, finished, stop)
         summary = jobs.curate_dataset(spark, small_study_dir, output_dir, FRONT_MATTER)
     assert sorted(summary.collect()) == release[1]

@@ -131,8 +131,9 @@ def test_an_oversized_table_of_settings_is_refused_not_cut(spark):
         collect_at_most(spark.range(4), 3, "the template")
 
 
-def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_without_a_checkpoint_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
 

@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 
 from cohortframe.catalog import jobs, sql
 from cohortframe.scaling.scratch import CHECKPOINT_SETTING, temporary_tables
+from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
 from tests.awkward_study import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -46,7 +47,17 @@ def test_both_kinds_of_storage_behave_alike(cluster, mounted, through_hadoop):
         (folder / "staging").move_to(final)
 
 
-@pytest.mark.parametrize("name", ["score_bfi", "stream_daily_intake"])
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_pieces_are_joined_in_order_on_both_kinds_of_storage(cluster, mounted, large_plans, through_hadoop):
+    folder = Location.of(cluster, SHARED if through_hadoop else mounted).new_child("pieces")
+    contents = [[b"first" * 200, b"", "é".encode(), b"last" * 300], [b"alone"]]
+    groups = [[folder.new_child("task") / "part" for _ in group] for group in contents]
+    for piece, content in zip(sum(groups, []), sum(contents, [])):
+        piece.write([content])
+    assert [file.read_bytes() for file in join_files(cluster, groups)] == list(map(b"".join, contents))
+
+
+@pytest.mark.parametrize("name", ["score_bfi", "sort_tables", "stream_daily_intake"])
 def test_jobs_run_on_storage_that_only_spark_can_reach(cluster, mounted, name):
     with temporary_tables():
         assert_same_rows(jobs()[name](cluster, SHARED).toArrow(), run_sql(sql(name), mounted))

@@ -12,14 +12,14 @@ from cohortframe.operators import roster
 from cohortframe.operators.study import Study
 from cohortframe.plans.analysis.jobs import analysis_table
 from cohortframe.plans.deliveries.jobs import merge_roster_files
-from cohortframe.plans.layout.jobs import linked_subjects
+from cohortframe.plans.layout.jobs import linked_subjects, validate_layout
 from cohortframe.plans.release.jobs import curate_dataset
 from cohortframe.plans.roster import jobs
 from cohortframe.sources.run import open_run
 from cohortframe.sources.sorted_lines import SortedLines
 from cohortframe.sources.study_files import read_phenotypes, read_study, read_tsv, write_tsv
 from tests.awkward_study import awkward_tables
-from tests.tables import NOON, report, write_files
+from tests.tables import NOON, many_partitions, report, write_files
 
 HEADER = "participant_id\tspecies\tage\tlab\tcap.size\n"
 DATASET = {
@@ -119,20 +119,19 @@ def test_adding_reports_cells_that_are_not_whole(spark, data_dir, output_dir):
     assert report(output_dir, "not_whole_cells") == [misfit]
 
 
-@pytest.mark.parametrize("in_parts", [False, True])
-def test_sorted_files_hold_the_numbered_lines_and_read_back(request, spark, data_dir, output_dir, in_parts):
-    if in_parts:
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_each_table_is_one_legal_file_of_the_numbered_lines_at_any_size(
+    request, spark, data_dir, output_dir, in_pieces
+):
+    if in_pieces:
         request.getfixturevalue("large_plans")
-    folder = data_dir(**awkward_tables(seed=2))
-    lines = jobs.sort_tables(spark, folder, output_dir).orderBy("table_name", "line_no").collect()
-    assert (output_dir / "participants.tsv").is_dir() == in_parts
+    folder, session = data_dir(**awkward_tables(seed=2)), many_partitions(spark) if in_pieces else spark
+    lines = sorted(jobs.sort_tables(session, folder, output_dir).collect(), key=lambda row: row[:2])
     for table in STUDY_TABLES:
-        file, header = output_dir / table.file_name, "\t".join(table.header) + "\n"
-        texts = [part.read_bytes().decode() for part in (sorted(file.iterdir()) if file.is_dir() else [file])]
-        assert all(text.startswith(header) for text in texts)
-        expected = "".join(row["line"] + "\n" for row in lines if row["table_name"] == table.name)
-        assert "".join(text.removeprefix(header) for text in texts) == expected
+        own = [row["line"] for row in lines if row["table_name"] == table.name]
+        assert (output_dir / table.file_name).read_bytes().decode() == "\n".join(["\t".join(table.header), *own, ""])
     assert jobs.sort_tables(spark, None, dataset_root=output_dir).orderBy("table_name", "line_no").collect() == lines
+    assert validate_layout(spark, None, dataset_root=output_dir).isEmpty()
 
 
 def test_strict_sorting_fails_before_writing(spark, data_dir, output_dir):

@@ -78,7 +78,8 @@ def test_blocks_hold_the_records_of_the_whole_file_wherever_it_is_cut(spark, tmp
 
     texts = {f"{number}.tsv": text() for number in range(block_bytes)}
     root = Location.of(spark, write_files(tmp_path, texts))
-    blocks = sorted(tsv_blocks.read_blocks(spark, root, {name: (root / name).size() for name in texts}).collect())
+    files = spark.createDataFrame([(name, (root / name).size()) for name in texts], "path string, size_bytes bigint")
+    blocks = sorted(tsv_blocks.read_blocks(files, root).drop("size_bytes").collect())
     assert len(blocks) > 3 * len(texts)
     for name, whole in texts.items():
         header, *records = read_by_character(whole.removeprefix("\ufeff"))
