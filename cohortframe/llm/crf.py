@@ -92,9 +92,8 @@ class ChainModel:
         """Each token's label in the best labelling of its sequence. A tie goes to the lower label."""
         best, arriving = self._emissions(chains).T.copy(), self.transitions[:, :, None]
         for start, next_start, width in chains.links:
-            best[:, next_start : next_start + width] += np.maximum.reduce(
-                best[:, None, start : start + width] + arriving
-            )
+            by_origin = best[:, None, start : start + width] + arriving
+            best[:, next_start : next_start + width] += np.maximum.reduce(by_origin)
         best, leading_to = best.T.copy(), self.transitions.T.copy()
         labels = best.argmax(axis=1)
         for start, next_start, width in reversed(chains.links):

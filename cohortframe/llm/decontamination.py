@@ -22,9 +22,6 @@ from cohortframe.llm.batches import Words
 from cohortframe.llm.documents import one_row_per_id
 from cohortframe.scaling.scratch import materialize
 
-# Benchmark text whose tables go to every task. A larger benchmark is searched in several passes of about this size.
-PASS_BYTES = 4 << 20
-
 _LETTERS = batches.byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _BLOCK_WORDS = 3
 _LANE_WORDS = 512
@@ -147,7 +144,7 @@ class _Search:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5, pass_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per document: ``n_words``, the ``spans`` of words that are hit, ``n_hit``, the ``items`` and ``contaminated``.
 
@@ -156,11 +153,14 @@ def find_contamination(
     Spans count words from 0, end exclusive. ``items`` are the distinct ids of the items that occur, sorted as text.
     A document is contaminated if at least ``hit_percent`` of its words are hit, and one without words is not.
     Items without words are ignored; one without an id hits words but is not listed. Ids follow ``one_row_per_id``.
+
+    Every task holds the tables for about ``pass_bytes`` of the benchmark, which take some 15 times as much. A larger
+    benchmark is searched in several passes.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_passes = max(1, math.ceil(n_bytes / PASS_BYTES))
+    n_passes = max(1, math.ceil(n_bytes / pass_bytes))
 
     def search(number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)

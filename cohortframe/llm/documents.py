@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortframe.functions.expressions import named
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import constant_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,8 +94,7 @@ def bounded_sample(docs: DataFrame, most_rows: int, most_bytes: int, rarity: Col
     chosen, room = [], most_bytes
     for value, n_bytes in sizes.orderBy("draw").take(most_rows):
         if n_bytes <= room:
-            chosen.append(repr(value))
+            chosen.append({"draw": value})
             room -= n_bytes
-    draws = docs.sparkSession.range(0, 1, 1, 1).select(F.explode(F.split(F.lit(" ".join(chosen)), " ")).alias("draw"))
-    sample = drawn.join(F.broadcast(draws.select(F.col("draw").try_cast("double"))), "draw", "left_semi")
+    sample = drawn.join(F.broadcast(constant_table(docs.sparkSession, chosen, "draw double")), "draw", "left_semi")
     return sample.groupBy("draw").agg(F.min(F.struct(*docs.columns)).alias("row")).select("draw", "row.*")

@@ -109,9 +109,8 @@ def train_language_model(
         used, codes = np.unique(tokens.codes[places], return_inverse=True)
         examples.append((Chains(bounds, lexicon.features(tokens.spellings.take(used), codes)), labels[places]))
     n_epochs = max(2, 40 // max(1, len(examples)))
-    return LanguageModel(
-        list(languages), lexicon, fit_chain_model(examples, max(1, len(languages)), n_epochs, rate=0.1)
-    )
+    chain = fit_chain_model(examples, max(1, len(languages)), n_epochs, rate=0.1)
+    return LanguageModel(list(languages), lexicon, chain)
 
 
 def _lexicon(tokens: _Tokens, labels: np.ndarray) -> Lexicon:

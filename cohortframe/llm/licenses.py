@@ -81,11 +81,9 @@ def match_licenses(
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, **settings: float) -> DataFrame:
     """Per distinct ``doc_id``, its ``matches`` by ``match_licenses`` in the order of their names; often none."""
-    unmatched = docs.select("doc_id")
-    found = match_licenses(docs, notices, **settings).select(
-        "doc_id", F.struct("license", "containment").alias("match")
-    )
-    both = found.unionByName(unmatched, allowMissingColumns=True)
+    match = F.struct("license", "containment").alias("match")
+    found = match_licenses(docs, notices, **settings).select("doc_id", match)
+    both = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
     return both.groupBy("doc_id").agg(F.sort_array(F.collect_list("match")).alias("matches"))
 
 
@@ -149,14 +147,11 @@ def _band_keys(sets: DataFrame, hashes: Sequence[Column], n_bands: int, rows_per
 
     A row per band keeps the minima in generated code, where a lambda over an array would be interpreted.
     """
+
+    def minimum(row: int) -> Column:
+        salted = (value.bitwiseXOR(F.col("seed")).bitwiseXOR(row) for value in hashes)
+        return F.least(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in salted))
+
     seeds = F.array(*(F.xxhash64(F.lit(band)) for band in range(n_bands)))
-    minima = [
-        F.least(
-            *(
-                F.when(value.isNotNull(), F.xxhash64(value.bitwiseXOR(F.col("seed")).bitwiseXOR(row)))
-                for value in hashes
-            )
-        )
-        for row in range(rows_per_band)
-    ]
-    return sets.withColumn("seed", F.explode(seeds)).withColumn("key", F.xxhash64(*minima)).drop("seed")
+    key = F.xxhash64(*map(minimum, range(rows_per_band)))
+    return sets.withColumn("seed", F.explode(seeds)).withColumn("key", key).drop("seed")

@@ -81,7 +81,7 @@ def mix_sources(
     )
     measure = F.log1p("size") if preference is None else F.greatest(F.nanvl("preference", F.lit(0.0)), F.lit(0.0))
     # Decimal sums do not depend on the order of their terms, so neither does any rank.
-    rows = rows.withColumn("preference", measure.cast("decimal(17, 6)"))
+    rows = rows.withColumn("preference", F.least(measure, F.lit(1e10)).cast("decimal(17, 6)"))
 
     measures = materialize(rows.drop("row"))
     quotas = materialize(_quotas(measures, weights, total_ratio, max_copies))

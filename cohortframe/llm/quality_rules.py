@@ -97,9 +97,8 @@ def _repeated_words(tokens: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1)["text"] == one["text"]) | (
-                F.get(ordered, place + 1)["text"] == one["text"]
-            )
+            before, after = (F.get(ordered, place + step)["text"] for step in (-1, 1))
+            return (before == one["text"]) | (after == one["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -87,13 +87,10 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's size and target."""
-    sizes = materialize(
-        read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    )
+    sizes = read_documents(spark, data_dir).select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    mixed = production_mix(materialize(sizes), F.col("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return production_mix(sizes, F.col("size")).select(
-        "doc_id", "size", "source_size", "target", taken, "copies", "inclusion"
-    )
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "inclusion")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +117,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
-        )
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -44,6 +44,10 @@ def _run(random: Random, alphabet: str, shortest: int, longest: int | None = Non
     return "".join(random.choices(alphabet, k=random.randint(shortest, longest or shortest)))
 
 
+def _word(random: Random) -> str:
+    return random.choice((str.lower, str.title))(_run(random, string.ascii_lowercase, 5, 9))
+
+
 def _issued_token(random: Random) -> str:
     """A credential whose format gives it away wherever it stands."""
     formats: Sequence[Callable[[], str]] = (
@@ -65,9 +69,7 @@ def _credential(random: Random) -> str:
         lambda: _run(random, _ALPHANUMERIC, 8, 40),
         lambda: _run(random, _BASE64, 22, 60) + "=" * random.randrange(3),
         lambda: random.choice("!@#$%&*").join(_run(random, _ALPHANUMERIC, 4, 8) for _ in range(random.randint(2, 3))),
-        lambda: random.choice((str.lower, str.title))(_run(random, string.ascii_lowercase, 5, 9)) + _run(
-            random, string.digits, 1, 4
-        ),
+        lambda: _word(random) + _run(random, string.digits, 1, 4),
     )
     return random.choice(formats)()
 

@@ -9,7 +9,8 @@ shuffle.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import named
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words
 from cohortframe.llm.crf import ChainModel, Chains, Features, fit_chain_model
@@ -38,6 +38,8 @@ _TOKEN_BYTES = batches.byte_class(rb"[0-9A-Za-z+/_\x80-\xFF-]")
 _MARK_BYTES = batches.byte_class(rb"[!-*,.:-@\[-^`{-~]")
 _CODE_MARKS = np.frombuffer(batches.byte_class(rb"""[=:;"'{}]"""), bool)
 _CUE = r"(?i)pass|pwd|secret|token|key|auth|credential|bearer"
+_CUE_REACH = 5
+_LOWER_CASE_BITS = np.uint64(0x2020202020202020)
 _NEIGHBOURS = (-4, -3, -2, -1, 1, 2)
 _LENGTH_STEPS = (2, 4, 6, 8, 12, 16, 20, 28, 36, 37, 48, 64, 65)
 _EXAMPLES_PER_STEP = 100
@@ -57,45 +59,52 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
     coarse = np.where(classes & 0b1000011, 1, classes)
     changes = batches.offsets(coarse[1:] != coarse[:-1])
     change_rate = 6 * (changes[bounds[1:] - 1] - changes[firsts]) // lengths
-    shapes = np.searchsorted(
-        _LENGTH_STEPS, lengths, "right"
-    ) << 16 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
+    length_steps = np.searchsorted(_LENGTH_STEPS, lengths, "right")
+    shapes = length_steps << 16 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
     return np.where(classes[firsts] == 0, -data[firsts].astype(np.int64), shapes)
 
 
 def _chains(tokens: Words) -> Chains:
+    """The tokens with the features of their own spelling, of their neighbours and of their surroundings."""
     vocabulary, codes = tokens.encoded()
-    bounds, data = tokens.bounds, np.frombuffer(tokens.data, np.uint8)
-    rows, n_tokens = batches.owners(bounds), np.diff(bounds)
-    # The last kind stands for what lies beyond either end of a text.
+    rows, beyond = batches.owners(tokens.bounds), len(vocabulary)
+    # One more kind of token stands for what lies beyond either end of a text.
     shapes, openings = np.append(_shapes(vocabulary), 0), np.append(batches.leading_bytes(vocabulary), np.uint64(0))
     is_cue = np.append(pc.match_substring_regex(vocabulary, _CUE).to_numpy(zero_copy_only=False), False)
-    spellings, length_steps = openings | np.uint64(0x2020202020202020), (shapes >> 16).astype(np.uint64)
-    prefixes = openings << np.uint64(40) | (length_steps > 6)
+    spellings = openings | _LOWER_CASE_BITS
+    # Issued tokens are long and start with their issuer's three letters.
+    prefixes = openings << np.uint64(40) | (shapes >> 16 > _LENGTH_STEPS.index(20))
     features = [Features.of_columns(codes, 0, [shapes, shapes & 0xFFFF, shapes >> 8, spellings, prefixes])]
 
-    for salt, shift in enumerate(_NEIGHBOURS, 1):
-        neighbours = np.where(np.roll(rows, -shift) == rows, np.roll(codes, -shift), len(vocabulary))
-        neighbours[slice(None, -shift) if shift < 0 else slice(-shift, None)] = len(vocabulary)
-        features.append(Features.of_columns(neighbours, salt, [shapes, spellings, is_cue]))
+    for shift in _NEIGHBOURS:
+        neighbours = np.where(np.roll(rows, -shift) == rows, np.roll(codes, -shift), beyond)
+        neighbours[slice(None, -shift) if shift < 0 else slice(-shift, None)] = beyond
+        features.append(Features.of_columns(neighbours, len(features), [shapes, spellings, is_cue]))
 
-    def share(is_counted: np.ndarray) -> np.ndarray:
-        return np.bincount(rows[is_counted], minlength=len(n_tokens)) / np.maximum(n_tokens, 1)
-
-    cues = batches.offsets(is_cue[codes])
-    places = np.arange(len(codes))
-    follows_cue = cues[places] > cues[np.maximum(places - 5, bounds[rows])]
-    before, after = data[tokens.starts - 1], data[tokens.ends]
-    spacing = (before > 32) + 2 * (before == 10) + 3 * ((after > 32) + 2 * (after == 10))
-    # A file of settings has many marks and short lines, where prose has neither.
-    file_kinds = np.searchsorted((0.02, 0.15), share(_CODE_MARKS[data[tokens.starts]])) + 3 * (share(after == 10) > 0.1)
     distinct, shape_codes = np.unique(shapes, return_inverse=True)
-    for salt, (context, n_values) in enumerate(((follows_cue, 2), (spacing, 9), (file_kinds[rows], 6)), len(features)):
-        crossed = (distinct[:, None] * n_values + np.arange(n_values)).ravel()
-        features.append(
-            Features.of_columns(shape_codes[codes] * n_values + context, salt, [crossed, crossed % n_values])
-        )
-    return Chains(bounds, features)
+    for context, n_values in _contexts(tokens, is_cue[codes]):
+        kinds, crossed = shape_codes[codes] * n_values + context, distinct[:, None] * n_values + np.arange(n_values)
+        features.append(Features.of_columns(kinds, len(features), [crossed.ravel(), crossed.ravel() % n_values]))
+    return Chains(tokens.bounds, features)
+
+
+def _contexts(tokens: Words, is_cue: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """What each token's shape is crossed with, and how many values that takes: a cue before it, spacing, its file."""
+    bounds, data = tokens.bounds, np.frombuffer(tokens.data, np.uint8)
+    rows, cues = batches.owners(bounds), batches.offsets(is_cue)
+    yield cues[:-1] > cues[np.maximum(np.arange(len(tokens)) - _CUE_REACH, bounds[rows])], 2
+
+    def spacing(neighbours: np.ndarray) -> np.ndarray:
+        return (neighbours > ord(" ")) + 2 * (neighbours == ord("\n"))
+
+    yield spacing(data[tokens.starts - 1]) + 3 * spacing(data[tokens.ends]), 9
+
+    def share(is_counted: np.ndarray) -> np.ndarray:
+        return np.bincount(rows[is_counted], minlength=len(bounds) - 1) / np.maximum(np.diff(bounds), 1)
+
+    # A file of settings has many marks of code and short lines, where prose has neither.
+    marks, line_ends = share(_CODE_MARKS[data[tokens.starts]]), share(data[tokens.ends] == ord("\n"))
+    yield (np.searchsorted((0.02, 0.15), marks) + 3 * (line_ends > 0.1))[rows], 6
 
 
 def _labelled(examples: Sequence[Example]) -> tuple[Chains, np.ndarray]:
@@ -142,56 +151,44 @@ def _spans(texts: pa.Array, tagger: ChainModel) -> pa.Array:
     found.update((row, start, KINDS.index(TAGGED), end) for row, start, end in tagged - known)
 
     rows, starts, kinds, ends = np.array(sorted(found), np.int64).reshape(-1, 4).T
-    return batches.list_column(
-        rows, len(texts), batches.struct_column(kind=pa.array(KINDS).take(kinds), start=starts, end=ends)
-    )
+    spans = batches.struct_column(kind=pa.array(KINDS).take(kinds), start=starts, end=ends)
+    return batches.list_column(rows, len(texts), spans)
 
 
-def secret_spans(text: Column, tagger: ChainModel) -> Column:
-    """The secrets in a text, each a ``kind``, ``start`` and ``end``, by start and then in the order of ``KINDS``.
+def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+    """Each row's ``doc_id`` and ``spans``: a ``kind``, ``start`` and ``end``, by start and then as in ``KINDS``.
 
     Spans count code points from 0, end exclusive; that of an assignment is its value. Each pattern's matches are
     leftmost and do not overlap, but spans of different kinds may. The tagger only adds spans, and none that a pattern
-    has exactly. A null or empty text has none.
+    has exactly. A null or empty text has none. Repeated rows and rows without an id each get their own result.
     """
+    spans = _by_chunk(partial(_spans, tagger=tagger), "array<struct<kind: string, start: long, end: long>>")
+    return docs.select("doc_id", spans.alias("spans"))
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
-    def find(texts: pa.Array) -> pa.Array:
-        chunks = batches.chunks([pa.record_batch({"text": texts})], batches.CHUNK_BYTES // 2)
-        return pa.concat_arrays([_spans(chunk["text"], tagger) for chunk in chunks])
 
-    return find(F.make_valid_utf8(text))
+def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = "[REDACTED]") -> DataFrame:
+    """All rows and columns, with each secret in ``text`` replaced. Spans that overlap become one placeholder.
 
+    A text without a secret stays as it is, and so does a null one.
+    """
 
-def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
-    """Each row's ``doc_id`` and its ``secret_spans`` as ``spans``, repeated rows and rows without an id included."""
-    return docs.select("doc_id", secret_spans(F.col("text"), tagger).alias("spans"))
+    def redacted(texts: pa.Array) -> pa.Array:
+        spans, results = _spans(texts, tagger), [None] * len(texts)
+        for row in np.flatnonzero(spans.value_lengths()).tolist():
+            _, *edges = spans[row].values.flatten()
+            text, (starts, ends) = texts[row].as_py(), batches.merge_intervals(*map(np.asarray, edges))
+            results[row] = placeholder.join(text[begin:stop] for begin, stop in zip([0, *ends], [*starts, None]))
+        return pa.array(results, pa.string())
 
+    return docs.withColumn("text", F.coalesce(_by_chunk(redacted, "string"), "text"))
 
-def redact_secrets(docs: DataFrame, tagger: ChainModel, placeholder: str = "[REDACTED]") -> DataFrame:
-    """All rows and columns, with each secret in ``text`` replaced. Spans that overlap or touch become one placeholder.
 
-    A null text stays null.
-    """
-    scanned = docs.select(
-        F.struct(*map(named, docs.columns)).alias("row"), secret_spans(F.col("text"), tagger).alias("spans")
-    )
-    text, spans = F.col("row.text"), F.col("spans")
-
-    def progress(pieces: Column, done: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), done.alias("done"))
-
-    def cut(so_far: Column, span: Column) -> Column:
-        done = F.greatest(so_far["done"], F.lit(0))
-        piece = F.when(
-            span["start"] > so_far["done"],
-            F.concat(F.substring(text, done + 1, span["start"] - done), F.lit(placeholder)),
-        )
-        return progress(F.concat_ws("", so_far["pieces"], piece), F.greatest(done, span["end"]))
-
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["pieces"], F.substr(text, so_far["done"] + 1))
-
-    redacted = F.aggregate(spans, progress(F.lit(""), F.lit(-1).cast("long")), cut, finish)
-    row = F.col("row").withField("text", F.when(F.size(spans) > 0, redacted).otherwise(text))
-    return scanned.select(row.alias("row")).select("row.*")
+def _by_chunk(scan: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """``scan`` of the column ``text``, which is given a bounded amount of it at a time."""
+
+    @F.arrow_udf(result_type)
+    def scan_batch(texts: pa.Array) -> pa.Array:
+        chunks = batches.chunks([pa.record_batch({"text": texts})], batches.CHUNK_BYTES // 2)
+        return pa.concat_arrays([scan(chunk["text"]) for chunk in chunks])
+
+    return scan_batch(F.make_valid_utf8("text"))

@@ -5,7 +5,6 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortframe.llm import decontamination
 from cohortframe.llm.decontamination import WuManber, find_contamination
 from tests.llm.corpora import ODD_TEXTS, awkward_ids, by_id, documents, made_up_text, table
 
@@ -54,8 +53,7 @@ def test_shifts_skip_most_of_an_unrelated_text(monkeypatch):
 
 
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 400])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, monkeypatch, pass_bytes):
-    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
+def test_hits_equal_brute_force_in_one_pass_or_several(spark, pass_bytes):
     random = Random(7)
     items = [(number, made_up_text(random, n_words)) for number, n_words in zip(range(8, 14), (3, 12, 13, 14, 30, 40))]
     items += [(100, items[-1][1]), (8, "Été Solo"), (20, None), (21, "?!"), (None, "no id here"), items[0]]
@@ -64,7 +62,8 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, monkeypatch, pass_
     split_item, whole = items[2][1].split(), items[2][1]
     texts += [" ".join(split_item[:6]), " ".join(split_item[6:]), "x " * 247 + whole, "x " * 248 + whole, "Été solo"]
     texts += [*ODD_TEXTS, " ".join(texts), f"{made_up_text(random, 100_000)} {whole}"]
-    found = by_id(find_contamination(documents(spark, texts, n_partitions=1), table(spark, items, BENCHMARK)))
+    docs = documents(spark, texts, n_partitions=1)
+    found = by_id(find_contamination(docs, table(spark, items, BENCHMARK), pass_bytes=pass_bytes))
     expected = list(brute_force(texts, items))
     assert [(row["n_words"], row["n_hit"], row["items"], row["contaminated"]) for row in found] == expected
     assert {contaminated for *_, contaminated in expected} == {True, False}
