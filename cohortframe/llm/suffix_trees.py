@@ -33,7 +33,8 @@ MOST_GROUP_SUFFIXES = 250_000
 
 _BLOCKS = "group long, n_suffixes long, words binary, doc_ids binary, starts binary"
 _SPANS = "doc_id long, start long, end long, first_doc_id long"
-_STRETCH_CHUNK_BYTES = 1 << 20
+_STRETCH_CHUNK_BYTES = 512 << 10
+_SUFFIXES_DEALT_AT_ONCE = 75_000
 _NO_WORD = -1
 
 
@@ -69,8 +70,9 @@ class Suffixes:
 
     @classmethod
     def of_blocks(cls, blocks: pa.Table | pa.RecordBatch) -> Suffixes:
-        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, batches.as_bytes(blocks["words"])), pa.binary())
-        coded = pc.split_pattern(texts, b" ").values.dictionary_encode()
+        texts = map(zstandard.ZstdDecompressor().decompress, batches.as_bytes(blocks["words"]))
+        words = pa.chunked_array(pc.split_pattern(pa.array([text]), b" ").values for text in texts)
+        coded = words.dictionary_encode().combine_chunks()
         doc_ids = batches.unpack(batches.as_bytes(blocks["doc_ids"]), ascending=True)
         starts = batches.unpack(batches.as_bytes(blocks["starts"]))
         return cls(coded.dictionary, coded.indices.to_numpy().reshape(len(starts), -1), doc_ids, starts)
@@ -101,7 +103,7 @@ class Suffixes:
     def maximal_nodes(self, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Build the subtree level by level, and give its deep maximal nodes: a depth, their leaves and their sizes."""
         no_word = pc.index(self.vocabulary, pa.scalar(b"", self.vocabulary.type)).as_py()
-        before, *levels = np.where(self.codes == no_word, _NO_WORD, self.codes).T.copy()
+        before, *levels = (np.where(column == no_word, _NO_WORD, column) for column in self.codes.T)
         leaves, bounds = np.arange(len(before)), np.array([0, len(before)])
 
         def differ(words: np.ndarray) -> np.ndarray:
@@ -135,7 +137,7 @@ def _subtree_spans(blocks: pa.Table, min_words: int) -> pa.Table:
 
 def _portions(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for blocks in incoming:
-        for _, rows in batches.stretches(np.cumsum(blocks["n_suffixes"].to_numpy()) // MOST_GROUP_SUFFIXES):
+        for _, rows in batches.stretches(np.cumsum(blocks["n_suffixes"].to_numpy()) // _SUFFIXES_DEALT_AT_ONCE):
             yield blocks[rows]
 
 
