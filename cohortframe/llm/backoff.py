@@ -16,25 +16,18 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
-from cohortframe.llm.batches import Words
+from cohortframe.llm.batches import Words, pack, unpack
 from cohortframe.llm.documents import one_row_per_id, task_count
 from cohortframe.scaling.scratch import materialize, shuffles_released, temporary_tables
 
 PARTITION_NGRAMS = 1_000_000
 
 
-def _column(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
-    return batches.unpack(batches.as_bytes(rows[name]))
-
-
-def _ngram_column(rows: pa.Table) -> np.ndarray:
-    return batches.unpack(batches.as_bytes(rows["ngrams"]), ascending=True).view(np.uint64)
-
-
 def _word_blocks(docs: DataFrame) -> DataFrame:
     """The documents' words, stored in blocks that are named after their first document and never change."""
 
@@ -42,14 +35,16 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
         for chunk in batches.chunks(incoming):
             words, doc_ids = Words.of(batches.as_bytes(chunk["text"])).lowered(), chunk["doc_id"].to_numpy()
             vocabulary, codes = words.encoded()
-            columns = {
-                "doc_ids": doc_ids,
-                "bounds": words.bounds,
-                "hashes": batches.hash_values(vocabulary),
-                "codes": codes,
-            }
-            packed = {name: [batches.pack(values)] for name, values in columns.items()}
-            yield pa.record_batch({"block": doc_ids[:1], "n_words": [len(words)], **packed})
+            yield pa.record_batch(
+                {
+                    "block": doc_ids[:1],
+                    "n_words": [len(words)],
+                    "doc_ids": pack(doc_ids),
+                    "bounds": pack(words.bounds),
+                    "hashes": pack(batches.hash_values(vocabulary)),
+                    "codes": pack(codes),
+                }
+            )
 
     schema = "block long, n_words long, doc_ids binary, bounds binary, hashes binary, codes binary"
     return materialize(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(encode, schema))
@@ -57,8 +52,8 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
 
 def _ngrams(block: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The words of a block at which an n-gram starts, and those n-grams."""
-    starts = batches.window_starts(_column(block, "bounds"), n)
-    word_hashes = _column(block, "hashes").view(np.uint64)[_column(block, "codes")]
+    starts = batches.window_starts(unpack(block["bounds"]), n)
+    word_hashes = unpack(block["hashes"]).view(np.uint64)[unpack(block["codes"])]
     return starts, batches.window_hashes(word_hashes, n)[starts]
 
 
@@ -69,17 +64,15 @@ def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
         for block in (batch[row : row + 1] for batch in incoming for row in range(len(batch))):
             ngrams, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
             partitions = (ngrams >> np.uint64(32)) * np.uint64(n_partitions) >> np.uint64(32)
-            rows = [
+            bounds = batches.stretch_bounds(partitions)
+            yield pa.record_batch(
                 {
-                    "partition": partition,
-                    "block": block["block"][0].as_py(),
-                    "ngrams": batches.pack(ngrams[part], ascending=True),
-                    "counts": batches.pack(counts[part]),
+                    "partition": partitions[bounds[:-1]].view(np.int64),
+                    "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                    "ngrams": pack(ngrams, bounds, ascending=True),
+                    "counts": pack(counts, bounds),
                 }
-                for partition, part in batches.stretches(partitions)
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+            )
 
     return blocks.mapInArrow(explode, "partition long, block long, ngrams binary, counts binary")
 
@@ -88,15 +81,12 @@ def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
     """Per hash ``partition``: the ``ngrams`` that occur at least ``least_count`` times, and their ``counts``."""
 
     def count(rows: pa.Table) -> pa.Table:
-        ngrams = _ngram_column(rows)
+        ngrams = unpack(rows["ngrams"])
         order = np.argsort(ngrams)
         firsts = batches.stretch_bounds(ngrams[order])[:-1]
-        counts = np.add.reduceat(_column(rows, "counts")[order], firsts)
+        counts = np.add.reduceat(unpack(rows["counts"])[order], firsts)
         listed = counts >= least_count
-        packed = {
-            "ngrams": [batches.pack(ngrams[order[firsts[listed]]], ascending=True)],
-            "counts": [batches.pack(counts[listed])],
-        }
+        packed = {"ngrams": pack(ngrams[order[firsts[listed]]], ascending=True), "counts": pack(counts[listed])}
         return pa.table({"partition": rows["partition"][:1], **packed})
 
     return exploded.groupBy("partition").applyInArrow(count, "partition long, ngrams binary, counts binary")
@@ -106,15 +96,10 @@ def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """Left join within each partition: the table's ``counts`` for the n-grams of each exploded row, or 0."""
 
     def join(rows: pa.Table, counted: pa.Table) -> pa.Table:
-        known = _ngram_column(counted)
-        ngrams, counts, joined = np.append(known, np.uint64(0)), np.append(_column(counted, "counts"), 0), []
-        for packed in batches.as_bytes(rows["ngrams"]):
-            wanted = batches.unpack([packed], ascending=True).view(np.uint64)
-            places = np.searchsorted(known, wanted)
-            joined.append(batches.pack(counts[places] * (ngrams[places] == wanted)))
-        return pa.table(
-            {"partition": rows["partition"], "block": rows["block"], "counts": pa.array(joined, pa.binary())}
-        )
+        wanted, bounds = batches.unpack_with_bounds(rows["ngrams"])
+        places = pc.index_in(wanted, pa.array(unpack(counted["ngrams"])))
+        counts = pa.array(unpack(counted["counts"])).take(places).fill_null(0).to_numpy()
+        return pa.table({"partition": rows["partition"], "block": rows["block"], "counts": pack(counts, bounds)})
 
     paired = exploded.groupBy("partition").cogroup(table.groupBy("partition"))
     return paired.applyInArrow(join, "partition long, block long, counts binary")
@@ -123,9 +108,9 @@ def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
 def _word_counts(block: pa.Table, joined: pa.Table, n: int, without_own: bool) -> np.ndarray:
     """For each word of a block, the corpus count of the n-gram that ends in it, or 0 where there is none."""
     starts, ngrams = _ngrams(block, n)
-    bounds, order = _column(block, "bounds"), np.argsort(ngrams, kind="stable")
+    bounds, order = unpack(block["bounds"]), np.argsort(ngrams, kind="stable")
     numbers = batches.owners(batches.stretch_bounds(ngrams[order]))
-    counts = _column(joined.filter(joined["n"].to_numpy() == n).sort_by("partition"), "counts")[numbers]
+    counts = unpack(joined.filter(joined["n"].to_numpy() == n).sort_by("partition")["counts"])[numbers]
     if without_own:
         own = np.diff(batches.stretch_bounds(numbers.astype(np.int64) << 32 | batches.owners(bounds)[starts[order]]))
         counts = np.maximum(counts - np.repeat(own, own), 0)
@@ -137,7 +122,7 @@ def _word_counts(block: pa.Table, joined: pa.Table, n: int, without_own: bool) -
 def _sum_scores(
     block: pa.Table, joined: pa.Table, order: int, backoff: float, corpus_words: int, without_own: bool
 ) -> pa.Table:
-    bounds = _column(block, "bounds")
+    bounds = unpack(block["bounds"])
     lengths, rows = np.diff(bounds), batches.owners(bounds)
     contexts = np.maximum(corpus_words - lengths * without_own, 1)[rows]
     frequencies, matched = 1 / contexts, np.zeros(len(rows), np.int64)
@@ -153,7 +138,7 @@ def _sum_scores(
 
     return pa.table(
         {
-            "doc_id": _column(block, "doc_ids"),
+            "doc_id": unpack(block["doc_ids"]),
             "n_words": lengths,
             "n_unseen": per_document(matched == 0),
             "n_backoffs": per_document(n_backoffs),

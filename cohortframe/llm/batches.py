@@ -15,6 +15,8 @@ import zstandard
 # Text that a task works on at once, unless one document is longer. Its arrays take some tens of times as much.
 CHUNK_BYTES = 4 << 20
 
+SHORTEST_COMPRESSED = 200
+
 _ROW_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -178,27 +180,47 @@ def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
     return combine_hashes(padded[shift : shift + len(word_hashes)] for shift in range(width))
 
 
-def pack(values: np.ndarray, ascending: bool = False) -> bytes:
-    """A column of 64-bit integers as one value, so that a shuffle does not pay for a row per element.
+def pack(values: np.ndarray, bounds: np.ndarray | None = None, ascending: bool = False) -> pa.Array:
+    """The 64-bit integers between each two ``bounds`` as one value, so that a shuffle does not pay for a row apiece.
 
-    Bytes of equal significance are compressed together. A mostly ``ascending`` column is stored as differences.
+    Long stretches are compressed, mostly ``ascending`` ones as differences. The more partitions a chunk is dealt to,
+    the shorter its stretches get, and those are left plain, which takes no work per stretch.
     """
-    values = values.astype(np.uint64)
+    values, bounds = values.astype(np.uint64), np.array([0, len(values)]) if bounds is None else bounds
+    if len(values) <= SHORTEST_COMPRESSED * (len(bounds) - 1):
+        buffers = [None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(values)]
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    compressor = zstandard.ZstdCompressor(1)
+    return pa.array([_compress(part, ascending, compressor) for part in np.split(values, bounds[1:-1])])
+
+
+def _compress(values: np.ndarray, ascending: bool, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Bytes of equal significance are compressed together. The result has an odd length, unlike plain values."""
     stored = np.diff(values, prepend=np.uint64(0)) if ascending else values
-    planes, writer = stored.view(np.uint8).reshape(-1, 8).T.copy(), zstandard.ZstdCompressor(1).compressobj(
-        values.nbytes
-    )
-    blocks = [writer.compress(plane) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, writer.flush()])
-
-
-def unpack(packed: Iterable[bytes], ascending: bool = False) -> np.ndarray:
-    """The columns that ``pack`` made, one after another, as signed integers."""
-    reader, columns = zstandard.ZstdDecompressor(), [np.zeros(0, np.int64)]
-    for value in packed:
-        stored = np.frombuffer(reader.decompress(value), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-        columns.append(np.cumsum(stored) if ascending else stored)
-    return np.concatenate(columns)
+    writer, pieces = compressor.compressobj(values.nbytes), [bytes([ascending])]
+    for plane in stored.view(np.uint8).reshape(-1, 8).T.copy():
+        pieces += writer.compress(plane), writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    packed = b"".join([*pieces, writer.flush()])
+    return packed.ljust(len(packed) | 1)
+
+
+def unpack(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The integers that ``pack`` was given, signed and one stretch after another."""
+    return unpack_with_bounds(column)[0]
+
+
+def unpack_with_bounds(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    sizes, packed = pc.binary_length(column).to_numpy(), as_bytes(column)
+    reader, lengths, parts = zstandard.ZstdDecompressor(), sizes // 8, [np.zeros(0, np.int64)]
+    for row, rows in stretches(np.where(sizes % 2, np.arange(len(sizes)), -1)):
+        if row < 0:
+            parts.append(np.frombuffer(b"".join(packed[rows]), np.int64))
+        else:
+            planes = np.frombuffer(reader.decompress(packed[row][1:]), np.uint8).reshape(8, -1)
+            stored = planes.T.copy().view(np.int64).ravel()
+            parts.append(np.cumsum(stored) if packed[row][0] else stored)
+            lengths[row] = len(stored)
+    return np.concatenate(parts), offsets(lengths)
 
 
 def list_column(rows: np.ndarray, n_rows: int, values: pa.Array) -> pa.Array:

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
-from cohortframe.llm.batches import Words
+from cohortframe.llm.batches import Words, pack, unpack
 from cohortframe.llm.documents import task_count
 from cohortframe.scaling.scratch import materialize
 
 # The corpus gets one bucket of window hashes for so much text.
 BUCKET_TEXT_BYTES = 8 << 20
 
+_LOW_HALF = 0xFFFFFFFF
+
 
 def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     """Each longest stretch of a document in which every ``window`` words may occur elsewhere in the corpus.
@@ -30,11 +32,15 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     A row has ``doc_id``, ``start`` and ``n_words``, and as ``text`` the words joined by spaces, in UTF-8.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    deal = partial(_deal_windows, window=window, n_buckets=max(task_count(docs), math.ceil(n_bytes / BUCKET_TEXT_BYTES)))
-    dealt = docs.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
+    n_buckets = max(task_count(docs), math.ceil(n_bytes / BUCKET_TEXT_BYTES))
+    deal = partial(_deal_windows, window=window, n_buckets=n_buckets)
+    # A task that is run again must form the same chunks, because some buckets may have read its first output.
+    ordered = docs.sortWithinPartitions("doc_id")
+    dealt = ordered.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
     found = materialize(dealt.groupBy("bucket").applyInArrow(_repeated_windows, "doc_id long, starts array<int>"))
     suspects = docs.join(found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), "doc_id")
-    return suspects.mapInArrow(partial(_cut_stretches, window=window), "doc_id long, start long, n_words long, text binary")
+    schema = "doc_id long, start long, n_words long, text binary"
+    return suspects.mapInArrow(partial(_cut_stretches, window=window), schema)
 
 
 def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -50,31 +56,30 @@ def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: in
 
         order = np.argsort(hashes)
         equal = batches.stretch_bounds(hashes[order])
-        distinct = np.sort(order[equal[:-1]])
-        buckets = (hashes[distinct] >> np.uint64(32)).astype(np.int64) % n_buckets
-        by_bucket = np.sort(buckets << 32 | distinct)
-        parts = [(bucket, by_bucket[part].astype(np.int32), 0xFFFFFFFF) for bucket, part in batches.stretches(by_bucket >> 32)]
-        parts.append((int(ids[0]) | -(1 << 63), np.sort(order[np.repeat(np.diff(equal) > 1, np.diff(equal))]), 0))
-        yield pa.RecordBatch.from_pylist(
-            [
+        distinct, repeated = order[equal[:-1]], np.sort(order[np.repeat(np.diff(equal) > 1, np.diff(equal))])
+        by_bucket = np.sort((hashes[distinct] >> np.uint64(32)).view(np.int64) % n_buckets << 32 | distinct)
+        own_bucket = np.full(len(repeated), ids[0] | -(1 << 63))
+        for buckets, chosen, tag_bits in (
+            (by_bucket >> 32, by_bucket & _LOW_HALF, _LOW_HALF),
+            (own_bucket, repeated, 0),
+        ):
+            parts = batches.stretch_bounds(buckets)
+            yield pa.record_batch(
                 {
-                    "bucket": bucket,
-                    "tags": batches.pack(hashes[chosen] & np.uint64(tag_bits)),
-                    "doc_ids": batches.pack(ids[rows[chosen]], ascending=True),
-                    "starts": batches.pack(places[chosen] - bounds[rows[chosen]]),
+                    "bucket": buckets[parts[:-1]],
+                    "tags": pack(hashes[chosen] & np.uint64(tag_bits), parts),
+                    "doc_ids": pack(ids[rows[chosen]], parts, ascending=True),
+                    "starts": pack(places[chosen] - bounds[rows[chosen]], parts),
                 }
-                for bucket, chosen, tag_bits in parts
-            ]
-        )
+            )
 
 
 def _repeated_windows(bucket: pa.Table) -> pa.Table:
-    tags = batches.unpack(batches.as_bytes(bucket["tags"]))
-    by_tag = np.sort(tags << 31 | np.arange(len(tags)))
-    counts = np.diff(batches.stretch_bounds(by_tag >> 31))
-    repeated = np.sort(by_tag[np.repeat(counts > 1, counts)] & 0x7FFFFFFF)
-    doc_ids = batches.unpack(batches.as_bytes(bucket["doc_ids"]), ascending=True)[repeated]
-    starts = batches.unpack(batches.as_bytes(bucket["starts"]))[repeated].astype(np.int32)
+    tags = unpack(bucket["tags"])
+    by_tag = np.sort(tags << 32 | np.arange(len(tags)))
+    counts = np.diff(batches.stretch_bounds(by_tag >> 32))
+    repeated = np.sort(by_tag[np.repeat(counts > 1, counts)] & _LOW_HALF)
+    doc_ids, starts = unpack(bucket["doc_ids"])[repeated], unpack(bucket["starts"])[repeated].astype(np.int32)
     bounds = batches.stretch_bounds(doc_ids).astype(np.int32)
     return pa.table({"doc_id": doc_ids[bounds[:-1]], "starts": pa.ListArray.from_arrays(bounds, starts)})
 

@@ -11,7 +11,7 @@ as a chain of overlapping nodes at that depth, which cover the same words. Words
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
-from cohortframe.llm.batches import Words
+from cohortframe.llm.batches import Words, pack, unpack
 from cohortframe.llm.documents import join_groups, one_row_per_id, task_count
 from cohortframe.llm.repeat_sieve import repeated_stretches
 from cohortframe.scaling.joins import lookup_join
@@ -51,31 +51,30 @@ class Suffixes:
     starts: np.ndarray
 
     @classmethod
-    def of_stretches(cls, stretches: pa.RecordBatch, min_words: int, depth: int) -> Suffixes:
+    def of_stretches(cls, stretches: pa.RecordBatch, min_words: int, depth: int) -> Iterator[Suffixes]:
+        """The suffixes of ``min_words`` or more, in bounded portions however long a stretch is."""
         words = Words.of(batches.as_bytes(stretches["text"]))
         (vocabulary, codes), bounds = words.encoded(), words.bounds
-        places = batches.window_starts(bounds, min_words)
-        rows = batches.owners(bounds)[places]
-        first, end = bounds[rows], bounds[rows + 1]
-        columns = [
-            np.where((at >= first) & (at < end), codes.take(at, mode="clip"), len(vocabulary))
-            for at in (places + shift for shift in range(-1, depth))
-        ]
-        return cls(
-            pa.concat_arrays([vocabulary, pa.array([b""], vocabulary.type)]),
-            np.column_stack(columns),
-            stretches["doc_id"].to_numpy()[rows],
-            stretches["start"].to_numpy()[rows] + places - first,
-        )
+        with_empty, owners = pa.concat_arrays([vocabulary, pa.array([b""], vocabulary.type)]), batches.owners(bounds)
+        all_places = batches.window_starts(bounds, min_words)
+        for places in np.array_split(all_places, math.ceil(len(all_places) / _SUFFIXES_DEALT_AT_ONCE)):
+            rows = owners[places]
+            first, end = bounds[rows], bounds[rows + 1]
+            columns = [
+                np.where((at >= first) & (at < end), codes.take(at, mode="clip"), len(vocabulary))
+                for at in (places + shift for shift in range(-1, depth))
+            ]
+            doc_ids, starts = (stretches[name].to_numpy()[rows] for name in ("doc_id", "start"))
+            yield cls(with_empty, np.column_stack(columns), doc_ids, starts + places - first)
 
     @classmethod
     def of_blocks(cls, blocks: pa.Table | pa.RecordBatch) -> Suffixes:
-        texts = map(zstandard.ZstdDecompressor().decompress, batches.as_bytes(blocks["words"]))
-        words = pa.chunked_array(pc.split_pattern(pa.array([text]), b" ").values for text in texts)
-        coded = words.dictionary_encode().combine_chunks()
-        doc_ids = batches.unpack(batches.as_bytes(blocks["doc_ids"]), ascending=True)
-        starts = batches.unpack(batches.as_bytes(blocks["starts"]))
-        return cls(coded.dictionary, coded.indices.to_numpy().reshape(len(starts), -1), doc_ids, starts)
+        decompress = zstandard.ZstdDecompressor().decompress
+        texts = (pa.array(map(decompress, batches.as_bytes(portion["words"]))) for portion in _portions([blocks]))
+        coded = pa.chunked_array(pc.split_pattern(text, b" ").values for text in texts).dictionary_encode()
+        coded, starts = coded.combine_chunks(), unpack(blocks["starts"])
+        codes = coded.indices.to_numpy().reshape(len(starts), -1)
+        return cls(coded.dictionary, codes, unpack(blocks["doc_ids"]), starts)
 
     def texts(self, codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The words of the codes between each two bounds, joined by spaces."""
@@ -89,14 +88,14 @@ class Suffixes:
         groups = batches.combine_hashes([parents, prefixes % n_groups.astype(np.uint64)]).view(np.int64)
         order = np.argsort(groups, kind="stable")
         bounds = batches.stretch_bounds(groups[order])
-        texts, parts = self.texts(self.codes[order], bounds * self.codes.shape[1]), np.split(order, bounds[1:-1])
+        texts = self.texts(self.codes[order], bounds * self.codes.shape[1])
         return pa.record_batch(
             {
                 "group": groups[order[bounds[:-1]]],
                 "n_suffixes": np.diff(bounds),
                 "words": list(map(zstandard.ZstdCompressor(1).compress, batches.as_bytes(texts))),
-                "doc_ids": [batches.pack(self.doc_ids[part], ascending=True) for part in parts],
-                "starts": [batches.pack(self.starts[part]) for part in parts],
+                "doc_ids": pack(self.doc_ids[order], bounds, ascending=True),
+                "starts": pack(self.starts[order], bounds),
             }
         )
 
@@ -131,11 +130,16 @@ def _subtree_spans(blocks: pa.Table, min_words: int) -> pa.Table:
         firsts = np.repeat(np.minimum.reduceat(suffixes.doc_ids[leaves], batches.offsets(sizes)[:-1]), sizes)
         is_later = suffixes.doc_ids[leaves] > firsts
         depths[leaves[is_later]], sources[leaves[is_later]] = depth, firsts[is_later]
-    spans = {"doc_id": suffixes.doc_ids, "start": suffixes.starts, "end": suffixes.starts + depths, "first_doc_id": sources}
+    spans = {
+        "doc_id": suffixes.doc_ids,
+        "start": suffixes.starts,
+        "end": suffixes.starts + depths,
+        "first_doc_id": sources,
+    }
     return pa.table({name: values[depths > 0] for name, values in spans.items()})
 
 
-def _portions(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _portions(incoming: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for blocks in incoming:
         for _, rows in batches.stretches(np.cumsum(blocks["n_suffixes"].to_numpy()) // _SUFFIXES_DEALT_AT_ONCE):
             yield blocks[rows]
@@ -152,7 +156,9 @@ def _frequent_prefix_spans(blocks: DataFrame, min_words: int) -> DataFrame:
 
     def prefixes(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(Suffixes.of_blocks, _portions(incoming)):
-            texts = suffixes.texts(suffixes.codes[:, 1 : 1 + min_words], np.arange(len(suffixes.starts) + 1) * min_words)
+            texts = suffixes.texts(
+                suffixes.codes[:, 1 : 1 + min_words], np.arange(len(suffixes.starts) + 1) * min_words
+            )
             yield pa.record_batch({"prefix": texts, "doc_id": suffixes.doc_ids, "start": suffixes.starts})
 
     leaves = materialize(blocks.mapInArrow(prefixes, "prefix binary, doc_id long, start long"))
@@ -167,11 +173,15 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
 
     def deal(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.chunks(incoming, _STRETCH_CHUNK_BYTES):
-            yield Suffixes.of_stretches(chunk, min_words, depth).dealt(1, np.ones(1, np.int64), np.array([n_groups]))
+            for suffixes in Suffixes.of_stretches(chunk, min_words, depth):
+                yield suffixes.dealt(1, np.ones(1, np.int64), np.array([n_groups]))
 
-    blocks, prefix_words, fitting, spans = materialize(stretches.mapInArrow(deal, _BLOCKS)), 1, [], []
+    blocks = materialize(stretches.mapInArrow(deal, _BLOCKS))
+    prefix_words, fitting, spans = 1, [], []
     while True:
-        sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(F.col("size") > MOST_GROUP_SUFFIXES)
+        sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(
+            F.col("size") > MOST_GROUP_SUFFIXES
+        )
         if sizes.count() == 0:
             fitting.append(blocks)
             break
@@ -189,11 +199,13 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
 
 
 def _later_occurrences(docs: DataFrame, min_words: int, depth: int) -> DataFrame:
-    """Spans of words that an earlier document has too. Equal stretches enter the tree once, from their first document."""
+    """Spans of words that an earlier document has too. Of equal stretches, only the first enters the tree."""
     stretches = materialize(repeated_stretches(docs, min_words).withColumn("digest", F.unhex(F.sha2("text", 256))))
     firsts = materialize(stretches.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id")))
     is_first = F.col("doc_id") == F.col("first_doc_id")
-    marked = materialize(stretches.join(firsts, "digest").withColumn("text", F.when(is_first, F.col("text"))).drop("digest"))
+    marked = materialize(
+        stretches.join(firsts, "digest").withColumn("text", F.when(is_first, F.col("text"))).drop("digest")
+    )
     copies = marked.where(~is_first).select("doc_id", "start", F.expr("start + n_words").alias("end"), "first_doc_id")
     return copies.union(_tree_spans(marked.where(is_first), min_words, depth))
 

@@ -30,9 +30,13 @@ def test_marks_stand_alone_and_positions_count_code_points(texts):
 
 @patient
 @given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))), st.booleans())
-def test_packed_columns_come_back_unchanged(columns, ascending):
-    packed = [batches.pack(np.array(column, np.int64), ascending) for column in columns]
-    assert batches.unpack(packed, ascending).tolist() == sum(columns, [])
+def test_packed_stretches_come_back_unchanged_whether_compressed_or_plain(short, ascending):
+    long, packed = [stretch * 500 for stretch in short], []
+    for stretches in (short, long, short):
+        bounds = batches.offsets(list(map(len, stretches)))
+        packed.append(batches.pack(np.array(sum(stretches, []), np.int64), bounds, ascending))
+    values, bounds = batches.unpack_with_bounds(pa.chunked_array(packed))
+    assert [values[start:end].tolist() for start, end in zip(bounds, bounds[1:])] == short + long + short
 
 
 @patient

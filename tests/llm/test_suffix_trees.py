@@ -51,7 +51,7 @@ def test_deep_nodes_are_exactly_the_maximal_repeats():
     random = Random(12)
     texts = [random.choices("ab", k=25) for _ in range(6)]
     stretches = pa.record_batch({"doc_id": range(6), "start": [0] * 6, "text": [" ".join(text) for text in texts]})
-    suffixes, found = Suffixes.of_stretches(stretches, min_words=3, depth=26), set()
+    (suffixes,), found = Suffixes.of_stretches(stretches, min_words=3, depth=26), set()
     for depth, leaves, sizes in suffixes.maximal_nodes(3):
         for node in np.split(leaves, np.cumsum(sizes))[:-1]:
             found.add((depth, frozenset(zip(suffixes.doc_ids[node], suffixes.starts[node]))))
