@@ -24,12 +24,14 @@ from cohortframe.scaling.scratch import materialize
 BUCKET_TEXT_BYTES = 8 << 20
 
 _LOW_HALF = 0xFFFFFFFF
+_SORTED_BYTES = 32
 
 
 def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     """Each longest stretch of a document in which every ``window`` words may occur elsewhere in the corpus.
 
-    A row has ``doc_id``, ``start`` and ``n_words``, and as ``text`` the words joined by spaces, in UTF-8.
+    A row has ``doc_id``, ``start`` and ``n_words``, and as ``text`` the words joined by spaces, in UTF-8. Stretches
+    that overlap much tend to have the same ``longest_word``, so it serves to sort them next to each other.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(task_count(docs), math.ceil(n_bytes / BUCKET_TEXT_BYTES))
@@ -39,7 +41,7 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     dealt = ordered.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
     found = materialize(dealt.groupBy("bucket").applyInArrow(_repeated_windows, "doc_id long, starts array<int>"))
     suspects = docs.join(found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), "doc_id")
-    schema = "doc_id long, start long, n_words long, text binary"
+    schema = "doc_id long, start long, n_words long, text binary, longest_word binary"
     return suspects.mapInArrow(partial(_cut_stretches, window=window), schema)
 
 
@@ -91,6 +93,7 @@ def _cut_stretches(incoming: Iterator[pa.RecordBatch], window: int) -> Iterator[
             words, starts = text.split(), np.unique(starts.values.to_numpy())
             for _, run in batches.stretches(starts - np.arange(len(starts))):
                 start, n_words = int(starts[run.start]), run.stop - run.start + window - 1
-                stretch = b" ".join(words[start : start + n_words])
-                stretches.append({"doc_id": doc_id, "start": start, "n_words": n_words, "text": stretch})
+                own = words[start : start + n_words]
+                place = {"doc_id": doc_id, "start": start, "n_words": n_words}
+                stretches.append(place | {"text": b" ".join(own), "longest_word": max(own, key=len)[:_SORTED_BYTES]})
         yield pa.RecordBatch.from_pylist(stretches)

@@ -176,7 +176,8 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
             for suffixes in Suffixes.of_stretches(chunk, min_words, depth):
                 yield suffixes.dealt(1, np.ones(1, np.int64), np.array([n_groups]))
 
-    blocks = materialize(stretches.mapInArrow(deal, _BLOCKS))
+    # Dealt side by side, the stretches of near copies put equal suffixes into the same block, where they compress away.
+    blocks = materialize(stretches.orderBy("longest_word", "doc_id").mapInArrow(deal, _BLOCKS))
     prefix_words, fitting, spans = 1, [], []
     while True:
         sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(
