@@ -159,7 +159,8 @@ def score_by_backoff(
 
     Counts come from all of ``corpus``, unpruned. Without one, each document is scored against all the others, since
     with its own counts nothing in it would be unseen. A null or empty text has the score 0 and no perplexity. Ids
-    follow ``one_row_per_id``.
+    follow ``one_row_per_id``. Texts of any length are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     with shuffles_released(docs.sparkSession), temporary_tables() as keep:
         blocks = _word_blocks(docs)

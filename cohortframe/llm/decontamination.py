@@ -149,10 +149,11 @@ def find_contamination(
     """Per document: ``n_words``, the ``spans`` of words that are hit, ``n_hit``, the ``items`` and ``contaminated``.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z lowered. A word is hit inside
-    any occurrence of ``window`` consecutive words of an item (``item_id``, ``text``), or of a whole shorter item.
-    Spans count words from 0, end exclusive. ``items`` are the distinct ids of the items that occur, sorted as text.
-    A document is contaminated if at least ``hit_percent`` of its words are hit, and one without words is not.
-    Items without words are ignored; one without an id hits words but is not listed. Ids follow ``one_row_per_id``.
+    any occurrence of ``window`` consecutive words of an item (``item_id``, ``text``), or of a whole shorter item. Spans
+    count words from 0, end exclusive. ``items`` are the distinct ids of the items that occur, sorted as text. A
+    document is contaminated if at least ``hit_percent`` of its words are hit, and one without words is not. Items
+    without words are ignored; one without an id hits words but is not listed. Ids follow ``one_row_per_id``. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
 
     Every task holds the tables for about ``pass_bytes`` of the benchmark, which take some 15 times as much. A larger
     benchmark is searched in several passes.

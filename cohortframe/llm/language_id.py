@@ -158,8 +158,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, its main language ``lang_pred``, that language's ``score`` and the ``spans`` of each.
 
     The score is the expected share of the words in that language, and a tie goes to the first name. Spans count code
-    points from 0, end exclusive. A null text or one without a letter is ``und`` with the score 0 and no spans.
-    Repeated rows and rows without an id each get their own result.
+    points from 0, end exclusive. A null text or one without a letter is ``und`` with the score 0 and no spans. Repeated
+    rows and rows without an id each get their own result. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     # A task holds several numbers per word and language.
     chunk_bytes = batches.CHUNK_BYTES * 3 // max(4, len(model.languages))

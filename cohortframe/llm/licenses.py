@@ -80,7 +80,10 @@ def match_licenses(
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, **settings: float) -> DataFrame:
-    """Per distinct ``doc_id``, its ``matches`` by ``match_licenses`` in the order of their names; often none."""
+    """Per distinct ``doc_id``, its ``matches`` by ``match_licenses`` in the order of their names; often none.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     match = F.struct("license", "containment").alias("match")
     found = match_licenses(docs, notices, **settings).select("doc_id", match)
     both = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)

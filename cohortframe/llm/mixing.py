@@ -69,7 +69,7 @@ def mix_sources(
 
     Null is a source like any other. A null size is 0, and rows of size 0 get no copies. A row whose preference is
     null or not positive gets only the certain ones. Rows that tie in rank, as repeated rows do, are taken or left
-    together. Columns of ``docs`` with the names of the added ones are replaced.
+    together. Columns of ``docs`` with the names of the added ones are replaced. An empty table gives no rows.
     """
     kept = [name for name in docs.columns if name.lower() not in ADDED_COLUMNS]
     rows = docs.select(

@@ -223,7 +223,7 @@ def grade_documents(
     The tail is ``least_grade`` and above, and a row is kept if its probability is ``least_probability`` or more. A null
     text or one without a token has nothing to be graded by: its numbers are null and it is not kept. A model without
     grades gives null numbers too, and keeps every other text. Repeated rows and rows without an id each get their own
-    result.
+    result. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def grade(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

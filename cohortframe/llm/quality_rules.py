@@ -195,7 +195,8 @@ def judge_quality(
 
     Null is a stratum like any other. A stratum with too few labels to certify any rung is judged by the base rules
     alone and has no ``risk_bound``. Repeated rows and rows without an id each get their own result; a repeated row
-    counts once in the holdout. A ratio that ties with its cutoff passes.
+    counts once in the holdout. A ratio that ties with its cutoff passes. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     signals = materialize(quality_signals(docs, stratum))
     key = group_key(F.col("stratum"))

@@ -160,7 +160,8 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 
     Spans count code points from 0, end exclusive; that of an assignment is its value. Each pattern's matches are
     leftmost and do not overlap, but spans of different kinds may. The tagger only adds spans, and none that a pattern
-    has exactly. A null or empty text has none. Repeated rows and rows without an id each get their own result.
+    has exactly. A null or empty text has none. Repeated rows and rows without an id each get their own result. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spans = _by_chunk(partial(_spans, tagger=tagger), "array<struct<kind: string, start: long, end: long>>")
     return docs.select("doc_id", spans.alias("spans"))

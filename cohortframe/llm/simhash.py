@@ -200,7 +200,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Per document: its ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
 
     Documents link if their ``fingerprints`` differ in at most ``max_distance`` bits, and no link is missed. Texts
-    without words have the fingerprint 0 and link like any other. Ids follow ``one_row_per_id``.
+    without words have the fingerprint 0 and link like any other. Ids follow ``one_row_per_id``. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select("doc_id", "text"))
     return group_fingerprints(materialize(fingerprints(docs, shingle_words)), max_distance)
