@@ -1,7 +1,8 @@
 """Turn the ``documents`` table into a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes the session, all that the stage before it kept, and the data folder. All columns pass through,
-whatever their names. The three filters drop rows without an id and keep one row of a repeated id.
+whatever their names, and any of them may be null. Texts of any length are read whole, and an empty table gives an empty
+one. The three filters drop rows without an id and keep the row with the smallest text of a repeated id.
 """
 
 from __future__ import annotations
@@ -27,13 +28,16 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose SimHash fingerprints are linked."""
+    """Keep the document with the smallest id of each group whose SimHash fingerprints are linked.
+
+    Null and empty texts share the fingerprint 0, so one of them stays.
+    """
     docs = one_row_per_id(docs)
     return without(docs, near_duplicate_groups(docs, shingle_words=3, max_distance=3).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
     docs = one_row_per_id(docs)
     return without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
@@ -44,7 +48,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it, from never to twice, numbered in ``copy_no``."""
+    """Give each document as often as the mix takes it, from never to twice, numbered in ``copy_no``.
+
+    A null source is one more source. Texts without words are never taken, and repeated rows are taken alike.
+    """
     return repeat_copies(production_mix(docs, word_count(F.col("text"))))
 
 
