@@ -35,9 +35,8 @@ def test_ranges_include_their_bounds_and_count_repeated_sheets(spark, data_dir):
 def test_keyed_items_are_mirrored_filled_and_left_out_with_their_export(spark, data_dir):
     sheets = [sparse(1, bfi_1="2", bfi_2="2", bisbas_1="1", cesd_1="1")] * 2 + [sparse(2, cesd_2="4")]
     items = keyed_items(spark, data_dir(responses=sheets, labs=[LAB])).where("response_id = 1").drop("response_id")
-    assert rows_of(
-        items.where("item IN ('bfi_1', 'bfi_2', 'bfi_3', 'bisbas_1', 'bisbas_3', 'cesd_1', 'kss', 'stai_s_1')")
-    ) == [
+    chosen = items.where("item IN ('bfi_1', 'bfi_2', 'bfi_3', 'bisbas_1', 'bisbas_3', 'cesd_1', 'kss', 'stai_s_1')")
+    assert rows_of(chosen) == [
         ("bfi_1", "bfi_ext", 6, 6),
         ("bfi_2", "bfi_agr", 2, 2),
         ("bfi_3", "bfi_con", None, 4),
@@ -127,9 +126,8 @@ def test_a_retest_is_the_first_sheet_a_full_week_later(spark, data_dir):
         sparse(number, participant_id=who, submitted_at=NOON + timedelta(hours=hours), kss=cell)
         for number, (who, hours, cell) in enumerate(sittings)
     ]
-    assert rows_of(
-        jobs.retest_reliability(spark, data_dir(responses=sheets * 2, labs=[LAB]))
-    ) == [("kss", 2, 2, approx(1))]
+    found = jobs.retest_reliability(spark, data_dir(responses=sheets * 2, labs=[LAB]))
+    assert rows_of(found) == [("kss", 2, 2, approx(1))]
 
 
 def test_thin_evidence_of_a_shift_is_undetermined(spark, data_dir):

@@ -1,6 +1,7 @@
 """Descriptive statistics of the stored scores, with results worked out by hand."""
 
 import json
+from collections import Counter
 
 import pytest
 from pytest import approx
@@ -114,9 +115,7 @@ def test_the_codebook_lists_every_entry_with_its_wording(spark, study, output_di
     assert {entry: count for entry, count in counts.items() if count} == {("kss", "3"): 4} | dict.fromkeys(occurring, 2)
     assert len({row["long_name"] for row in found if row["long_name"]}) == len({row[:2] for row in found}) == 20
     labels = {(row["column_name"], row["label"]) for row in found if row["label"] is not None}
-    assert sorted(
-        column for column, _ in labels
-    ) == ["ehi_handedness"] * 3 + ["handedness"] * 3 + ["kss"] * 9 + ["sex"] * 3
+    assert Counter(column for column, _ in labels) == {"ehi_handedness": 3, "handedness": 3, "kss": 9, "sex": 3}
     assert len(list(output_dir.glob("phenotype/*.json"))) == 7
     assert {"LongName", "Description", "Units"} <= json.loads(
         (output_dir / "participants.json").read_text()
