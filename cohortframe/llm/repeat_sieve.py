@@ -39,10 +39,14 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     # A task that is run again must form the same chunks, because some buckets may have read its first output.
     ordered = docs.sortWithinPartitions("doc_id")
     dealt = ordered.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
-    found = materialize(dealt.groupBy("bucket").applyInArrow(_repeated_windows, "doc_id long, starts array<int>"))
-    suspects = docs.join(found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), "doc_id")
+    found = dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _repeated_windows(bucket, n_buckets), "shard long, doc_ids binary, starts binary"
+    )
+    spans = found.groupBy("shard").applyInArrow(
+        lambda shard: _join_windows(shard, window), "doc_id long, spans array<struct<start: long, n_words: long>>"
+    )
     schema = "doc_id long, start long, n_words long, text binary, longest_word binary"
-    return suspects.mapInArrow(partial(_cut_stretches, window=window), schema)
+    return docs.join(materialize(spans), "doc_id").mapInArrow(_cut_stretches, schema)
 
 
 def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
@@ -59,12 +63,8 @@ def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: in
         order = np.argsort(hashes)
         equal = batches.stretch_bounds(hashes[order])
         distinct, repeated = order[equal[:-1]], np.sort(order[np.repeat(np.diff(equal) > 1, np.diff(equal))])
-        by_bucket = np.sort((hashes[distinct] >> np.uint64(32)).view(np.int64) % n_buckets << 32 | distinct)
-        own_bucket = np.full(len(repeated), ids[0] | -(1 << 63))
-        for buckets, chosen, tag_bits in (
-            (by_bucket >> 32, by_bucket & _LOW_HALF, _LOW_HALF),
-            (own_bucket, repeated, 0),
-        ):
+        shared, own = _by_bucket(hashes[distinct], distinct, n_buckets), np.full(len(repeated), ids[0] | -(1 << 63))
+        for buckets, chosen, tag_bits in ((*shared, _LOW_HALF), (own, repeated, 0)):
             parts = batches.stretch_bounds(buckets)
             yield pa.record_batch(
                 {
@@ -76,24 +76,47 @@ def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: in
             )
 
 
-def _repeated_windows(bucket: pa.Table) -> pa.Table:
+def _repeated_windows(bucket: pa.Table, n_shards: int) -> pa.Table:
+    """The windows whose tag comes up again, each sent to the shard of its document."""
     tags = unpack(bucket["tags"])
     by_tag = np.sort(tags << 32 | np.arange(len(tags)))
     counts = np.diff(batches.stretch_bounds(by_tag >> 32))
-    repeated = np.sort(by_tag[np.repeat(counts > 1, counts)] & _LOW_HALF)
-    doc_ids, starts = unpack(bucket["doc_ids"])[repeated], unpack(bucket["starts"])[repeated].astype(np.int32)
-    bounds = batches.stretch_bounds(doc_ids).astype(np.int32)
-    return pa.table({"doc_id": doc_ids[bounds[:-1]], "starts": pa.ListArray.from_arrays(bounds, starts)})
-
-
-def _cut_stretches(incoming: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    doc_ids, repeated = unpack(bucket["doc_ids"]), by_tag[np.repeat(counts > 1, counts)] & _LOW_HALF
+    shards, chosen = _by_bucket(batches.combine_hashes([doc_ids[repeated]]), repeated, n_shards)
+    parts = batches.stretch_bounds(shards)
+    return pa.table(
+        {
+            "shard": shards[parts[:-1]],
+            "doc_ids": pack(doc_ids[chosen], parts, ascending=True),
+            "starts": pack(unpack(bucket["starts"])[chosen], parts),
+        }
+    )
+
+
+def _by_bucket(hashes: np.ndarray, numbers: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of some hashes in ascending order, and the hashes' ``numbers``, ascending within each bucket."""
+    ordered = np.sort((hashes >> np.uint64(32)).view(np.int64) % n_buckets << 32 | numbers)
+    return ordered >> 32, ordered & _LOW_HALF
+
+
+def _join_windows(shard: pa.Table, window: int) -> pa.Table:
+    """Per document, the spans of words that its runs of consecutive windows cover."""
+    doc_ids = pa.array(unpack(shard["doc_ids"])).dictionary_encode()
+    places = np.sort(doc_ids.indices.to_numpy().astype(np.int64) << 32 | unpack(shard["starts"]))
+    is_first = np.diff(places, prepend=-2) > 1
+    firsts, lasts = places[is_first], places[np.roll(is_first, -1)]
+    spans = batches.struct_column(start=firsts & _LOW_HALF, n_words=lasts - firsts + window)
+    by_document = batches.list_column(firsts >> 32, len(doc_ids.dictionary), spans)
+    return pa.table({"doc_id": doc_ids.dictionary, "spans": by_document})
+
+
+def _cut_stretches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batches.chunks(incoming):
         stretches = []
-        for doc_id, text, starts in zip(chunk["doc_id"].to_pylist(), batches.as_bytes(chunk["text"]), chunk["starts"]):
-            words, starts = text.split(), np.unique(starts.values.to_numpy())
-            for _, run in batches.stretches(starts - np.arange(len(starts))):
-                start, n_words = int(starts[run.start]), run.stop - run.start + window - 1
-                own = words[start : start + n_words]
-                place = {"doc_id": doc_id, "start": start, "n_words": n_words}
-                stretches.append(place | {"text": b" ".join(own), "longest_word": max(own, key=len)[:_SORTED_BYTES]})
+        for doc, text in zip(chunk.drop_columns("text").to_pylist(), batches.as_bytes(chunk["text"])):
+            words = text.split()
+            for span in doc["spans"]:
+                own = words[span["start"] : span["start"] + span["n_words"]]
+                content = {"text": b" ".join(own), "longest_word": max(own, key=len)[:_SORTED_BYTES]}
+                stretches.append({"doc_id": doc["doc_id"]} | span | content)
         yield pa.RecordBatch.from_pylist(stretches)

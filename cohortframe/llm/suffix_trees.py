@@ -156,9 +156,8 @@ def _frequent_prefix_spans(blocks: DataFrame, min_words: int) -> DataFrame:
 
     def prefixes(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(Suffixes.of_blocks, _portions(incoming)):
-            texts = suffixes.texts(
-                suffixes.codes[:, 1 : 1 + min_words], np.arange(len(suffixes.starts) + 1) * min_words
-            )
+            codes = suffixes.codes[:, 1 : 1 + min_words]
+            texts = suffixes.texts(codes, np.arange(len(codes) + 1) * min_words)
             yield pa.record_batch({"prefix": texts, "doc_id": suffixes.doc_ids, "start": suffixes.starts})
 
     leaves = materialize(blocks.mapInArrow(prefixes, "prefix binary, doc_id long, start long"))
@@ -180,9 +179,7 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
     blocks = materialize(stretches.orderBy("longest_word", "doc_id").mapInArrow(deal, _BLOCKS))
     prefix_words, fitting, spans = 1, [], []
     while True:
-        sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(
-            F.col("size") > MOST_GROUP_SUFFIXES
-        )
+        sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(f"size > {MOST_GROUP_SUFFIXES}")
         if sizes.count() == 0:
             fitting.append(blocks)
             break
@@ -241,7 +238,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, extra_depth: int = 3) -
     A word goes if it lies in ``min_words`` or more consecutive words that a document with a smaller id has too, judged
     on the input. Words lie between ASCII white space, which is left as it is. What repeats only within one document
     stays. Spans count words from 0, end exclusive. The tree is cut ``extra_depth`` words below ``min_words``, which
-    changes no result. A null text becomes an empty one. Ids follow ``one_row_per_id``.
+    changes no result. A null text becomes an empty one. Ids follow ``one_row_per_id``. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     with shuffles_released(docs.sparkSession), temporary_tables() as keep:
