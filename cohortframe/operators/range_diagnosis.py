@@ -29,10 +29,10 @@ _EXPORT = ["export_id", "instrument"]
 def diagnose_ranges(responses: DataFrame) -> DataFrame:
     """Per export and instrument with an answer out of range: how many rows it costs, and the likely ``cause``.
 
-    The cause is ``shifted_scale`` if adding ``shift`` to every answer brings more into range and makes them far more
-    likely under the study's distribution of answers, and ``undetermined`` if the evidence is thin either way. Else it
-    is ``missing_code`` if all offending answers are ``MISSING_CODES``, which can be blanked, or ``typing_slips``, for
-    which the lab must go back to the forms.
+    The cause is ``shifted_scale`` if adding ``shift`` to every answer brings some into range, pushes none out and makes
+    them far more likely under the study's distribution of answers, and ``undetermined`` if the evidence is thin, as
+    that of a single answer always is. Else it is ``missing_code`` if all offending answers are ``MISSING_CODES``, which
+    can be blanked, or ``typing_slips``, for which the lab must go back to the forms.
     """
     low, high, evidence = F.col("low"), F.col("high"), F.col("evidence")
     sheets = by_instrument(materialize(parse_sheets(responses, BATTERY, ["export_id"])), BATTERY, ["export_id"])
@@ -43,7 +43,7 @@ def diagnose_ranges(responses: DataFrame) -> DataFrame:
         F.count_if(is_bad).alias("n_bad_rows"),
         F.count_if(is_bad & has_slip).alias("n_slipped"),
     )
-    is_shifted = evidence >= math.log(CLEAR_ODDS)
+    is_shifted = (evidence >= math.log(CLEAR_ODDS)) & (F.col("n_inside") > 1)
     cause = first_case(
         (is_shifted, "shifted_scale"),
         (evidence > -math.log(CLEAR_ODDS), "undetermined"),
@@ -56,7 +56,7 @@ def diagnose_ranges(responses: DataFrame) -> DataFrame:
 
 
 def _best_shifts(sheets: DataFrame) -> DataFrame:
-    """The likelier ``shift`` that brings more answers into range, and its log odds against none as ``evidence``."""
+    """The likelier ``shift`` that only brings answers into range, and its log odds against none as ``evidence``."""
     answer, shift, category = F.col("answer"), F.col("shift"), F.col("category")
     counts = sheets.withColumn("answer", F.explode(F.array_compact("answers"))).groupBy(*_EXPORT, "low", "high", answer)
     moved = materialize(counts.count()).withColumn("shift", F.explode(F.lit([-1, 0, 1])))
@@ -66,12 +66,12 @@ def _best_shifts(sheets: DataFrame) -> DataFrame:
 
     shares = F.get(constant(_pooled_shares(moved), "map<string,array<double>>")[F.col("instrument")], category)
     fit = F.sum(F.col("count") * F.log(F.coalesce(shares, F.lit(SLIP_RATE))))
-    fits = moved.groupBy(*_EXPORT, shift).agg(n_inside.alias("n_inside"), fit.alias("fit"))
+    does_harm = F.bool_or(answer.between(F.col("low"), F.col("high")) & ~is_inside).alias("does_harm")
+    fits = moved.groupBy(*_EXPORT, shift).agg(n_inside.alias("n_inside"), fit.alias("fit"), does_harm)
     plain = F.max(F.when(shift == 0, F.struct("n_inside", "fit"))).over(Window.partitionBy(*_EXPORT))
-    helpful = fits.withColumn("plain", plain).where("n_inside > plain.n_inside")
-    return helpful.groupBy(*_EXPORT).agg(
-        F.max_by(shift, "fit").alias("shift"), F.expr("max(fit - plain.fit) AS evidence")
-    )
+    helpful = fits.withColumn("plain", plain).where("n_inside > plain.n_inside AND NOT does_harm")
+    best = F.max(F.struct(F.expr("fit - plain.fit AS evidence"), shift, "n_inside")).alias("best")
+    return helpful.groupBy(*_EXPORT).agg(best).select(*_EXPORT, "best.*")
 
 
 def _pooled_shares(moved: DataFrame) -> dict[str, list[float]]:

@@ -46,7 +46,7 @@ def open_run(spark: SparkSession, job: str, output_dir: str | None, **settings:
     elif not is_unfinished(root):
         raise FileExistsError(f"{root.uri} exists and is not an unfinished run")
     elif (started := json.loads((root / _STARTED).read_text())).get("identity") != identity:
-        raise FileExistsError(f"{root.uri} holds an unfinished run of another job, or on input that has since changed")
+        raise FileExistsError(f"{root.uri} holds no run of {job} on the same input, or a file has since changed")
     log.info("%s writes to %s", job, root.uri)
     with Run(spark, root, _state_folder(root, started)) as run:
         yield run

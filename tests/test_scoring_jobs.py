@@ -117,7 +117,7 @@ def test_phenotype_files_become_one_typed_table_per_stem(spark, data_dir, output
     deliveries.read_phenotype_files(spark, data_dir(tsv_files=files), output_dir)
     typed = pq.read_table(output_dir / "phenotype/ces.parquet").to_pylist()
     assert tuples(typed, "participant_id", "ces_d", "other_cells") == [("sub-1", 12, [("note", "ok")])]
-    assert (output_dir / "other_phenotypes.parquet/table_name=diary").is_dir()
+    assert (output_dir / "other_phenotypes.parquet/stem=diary").is_dir()
     assert tuples(report(output_dir, "rejected_files"), "file_id", "reason") == [(2, "not_whole"), (4, "no_id_column")]
 
 
@@ -152,5 +152,5 @@ def test_rejected_exports_get_their_likely_cause(spark, data_dir):
         (2, "kss", 3, 2, "typing_slips", None),
         (3, "kss", 3, 2, "missing_code", None),
         (4, "kss", 2, 2, "typing_slips", None),
-        (5, "kss", 1, 1, "typing_slips", None),
+        (5, "kss", 1, 1, "undetermined", None),
     ]
