@@ -55,25 +55,39 @@ def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: in
     The windows that repeat within the chunk go to a bucket of the chunk's own, all with one tag.
     """
     for chunk in batches.chunks(incoming):
-        words = Words.of(batches.as_bytes(chunk["text"]))
-        bounds, ids = words.bounds, chunk["doc_id"].to_numpy()
+        yield from _deal_chunk(chunk["doc_id"].to_numpy(), *_hash_windows(chunk["text"], window), n_buckets)
+
+
+def _hash_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each window's hash, the number of its text and its start there. Nothing else of the words outlives the call."""
+    parts, n_texts = [], 0
+    for piece in batches.chunks([pa.record_batch({"text": texts})], batches.CHUNK_BYTES // 4):
+        words = Words.of(batches.as_bytes(piece["text"]))
+        bounds = words.bounds
         places = batches.window_starts(bounds, window)
         hashes, rows = batches.window_hashes(words.hashes(), window)[places], batches.owners(bounds)[places]
-
-        order = np.argsort(hashes)
-        equal = batches.stretch_bounds(hashes[order])
-        distinct, repeated = order[equal[:-1]], np.sort(order[np.repeat(np.diff(equal) > 1, np.diff(equal))])
-        shared, own = _by_bucket(hashes[distinct], distinct, n_buckets), np.full(len(repeated), ids[0] | -(1 << 63))
-        for buckets, chosen, tag_bits in ((*shared, _LOW_HALF), (own, repeated, 0)):
-            parts = batches.stretch_bounds(buckets)
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[parts[:-1]],
-                    "tags": pack(hashes[chosen] & np.uint64(tag_bits), parts),
-                    "doc_ids": pack(ids[rows[chosen]], parts, ascending=True),
-                    "starts": pack(places[chosen] - bounds[rows[chosen]], parts),
-                }
-            )
+        parts.append((hashes, rows + n_texts, (places - bounds[rows]).astype(np.int32)))
+        n_texts += len(piece)
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _deal_chunk(
+    ids: np.ndarray, hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(hashes).astype(np.int32)
+    is_first = np.diff(hashes[order], prepend=hashes[order[:1]] + 1) != 0
+    distinct, repeated = order[is_first], np.sort(order[~(is_first & np.roll(is_first, -1))])
+    shared, own = _by_bucket(hashes[distinct], distinct, n_buckets), np.full(len(repeated), ids[0] | -(1 << 63))
+    for buckets, chosen, tag_bits in ((*shared, _LOW_HALF), (own, repeated, 0)):
+        parts = batches.stretch_bounds(buckets)
+        yield pa.record_batch(
+            {
+                "bucket": buckets[parts[:-1]],
+                "tags": pack(hashes[chosen] & np.uint64(tag_bits), parts),
+                "doc_ids": pack(ids[rows[chosen]], parts, ascending=True),
+                "starts": pack(starts[chosen], parts),
+            }
+        )
 
 
 def _repeated_windows(bucket: pa.Table, n_shards: int) -> pa.Table:

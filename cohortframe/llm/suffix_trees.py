@@ -33,8 +33,9 @@ MOST_GROUP_SUFFIXES = 250_000
 
 _BLOCKS = "group long, n_suffixes long, words binary, doc_ids binary, starts binary"
 _SPANS = "doc_id long, start long, end long, first_doc_id long"
-_STRETCH_CHUNK_BYTES = 512 << 10
+_SMALL_CHUNK_BYTES = 512 << 10
 _SUFFIXES_DEALT_AT_ONCE = 75_000
+_SUFFIXES_SPLIT_AT_ONCE = 20_000
 _NO_WORD = -1
 
 
@@ -69,10 +70,12 @@ class Suffixes:
 
     @classmethod
     def of_blocks(cls, blocks: pa.Table | pa.RecordBatch) -> Suffixes:
-        decompress = zstandard.ZstdDecompressor().decompress
-        texts = (pa.array(map(decompress, batches.as_bytes(portion["words"]))) for portion in _portions([blocks]))
-        coded = pa.chunked_array(pc.split_pattern(text, b" ").values for text in texts).dictionary_encode()
+        decompress, portions = zstandard.ZstdDecompressor().decompress, _portions([blocks], _SUFFIXES_SPLIT_AT_ONCE)
+        texts = (pa.array(map(decompress, batches.as_bytes(portion["words"]))) for portion in portions)
+        coded = pa.chunked_array(pc.split_pattern(text, b" ").values.dictionary_encode() for text in texts)
         coded, starts = coded.combine_chunks(), unpack(blocks["starts"])
+        # Arrow would keep the space of the split words, which NumPy cannot reuse for the work that follows.
+        pa.default_memory_pool().release_unused()
         codes = coded.indices.to_numpy().reshape(len(starts), -1)
         return cls(coded.dictionary, codes, unpack(blocks["doc_ids"]), starts)
 
@@ -139,9 +142,9 @@ def _subtree_spans(blocks: pa.Table, min_words: int) -> pa.Table:
     return pa.table({name: values[depths > 0] for name, values in spans.items()})
 
 
-def _portions(incoming: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _portions(incoming: Iterable[pa.RecordBatch], size: int = _SUFFIXES_DEALT_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for blocks in incoming:
-        for _, rows in batches.stretches(np.cumsum(blocks["n_suffixes"].to_numpy()) // _SUFFIXES_DEALT_AT_ONCE):
+        for _, rows in batches.stretches(np.cumsum(blocks["n_suffixes"].to_numpy()) // size):
             yield blocks[rows]
 
 
@@ -171,7 +174,7 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
     n_groups = max(task_count(stretches), math.ceil(2 * n_suffixes / MOST_GROUP_SUFFIXES))
 
     def deal(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batches.chunks(incoming, _STRETCH_CHUNK_BYTES):
+        for chunk in batches.chunks(incoming, _SMALL_CHUNK_BYTES):
             for suffixes in Suffixes.of_stretches(chunk, min_words, depth):
                 yield suffixes.dealt(1, np.ones(1, np.int64), np.array([n_groups]))
 
@@ -209,7 +212,7 @@ def _later_occurrences(docs: DataFrame, min_words: int, depth: int) -> DataFrame
 
 
 def _cut_spans(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in batches.chunks(incoming):
+    for chunk in batches.chunks(incoming, _SMALL_CHUNK_BYTES):
         words, spans = Words.of(batches.as_bytes(chunk["text"])), chunk["spans"].flatten()
         bounds = words.bounds
         firsts = np.repeat(bounds[:-1], pc.list_value_length(chunk["spans"]).fill_null(0))
