@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import shutil
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from cohortframe.scaling.sizes import MEGABYTE, constant_table
+from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.location import Location
 from cohortframe.sources.storage import HadoopStorage
 
@@ -28,20 +27,15 @@ def join_files(spark: SparkSession, groups: Sequence[Sequence[Location]]) -> lis
     for first, *others in groups:
         sizes = [piece.size() for piece in others]
         offsets = accumulate(sizes, initial=first.size())
-        copies += ({"source": piece.path, "target": first.path, "offset": at} for piece, at in zip(others, offsets))
+        copies += ((piece.path, first.path, offset) for piece, offset in zip(others, offsets))
         n_bytes += sum(sizes)
     if copies:
-        work = constant_table(spark, copies, "source string, target string, offset bigint")
-        n_tasks = min(len(copies), 1 + n_bytes // BYTES_PER_TASK)
-        shared = work.repartition(n_tasks) if n_tasks > 1 else work
-        shared.mapInArrow(_copy_pieces, work.schema).write.format("noop").mode("append").save()
+        spark.sparkContext.parallelize(copies, min(len(copies), 1 + n_bytes // BYTES_PER_TASK)).foreach(_copy_piece)
     return [pieces[0] for pieces in groups]
 
 
-def _copy_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for copy in batch.to_pylist():
-            with open(copy["source"], "rb") as source, open(copy["target"], "r+b") as target:
-                target.seek(copy["offset"])
-                shutil.copyfileobj(source, target, 4 * MEGABYTE)
-        yield batch
+def _copy_piece(copy: tuple[str, str, int]) -> None:
+    source_path, target_path, offset = copy
+    with open(source_path, "rb") as source, open(target_path, "r+b") as target:
+        target.seek(offset)
+        shutil.copyfileobj(source, target, 4 * MEGABYTE)
