@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import MEGABYTE, decoded_within, stored_within
+from cohortframe.scaling.sizes import MEGABYTE, decoded_within, stored_within, task_count
 
 BROADCAST_BYTES = 4 * MEGABYTE
 BROADCAST_DECODED_BYTES = 128 * MEGABYTE
@@ -21,12 +21,7 @@ HOT_KEY_ROWS = 50_000
 PROBE_SHARE = 0.01
 TILE_ROWS = 1_000
 
-_MOST_HOT_KEYS = 1_000
-
-
-def _task_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+_HOT_KEYS_PER_TASK = 4
 
 
 def _can_broadcast(table: DataFrame) -> bool:
@@ -34,10 +29,13 @@ def _can_broadcast(table: DataFrame) -> bool:
 
 
 def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys, estimated from a sample. They steer the plan, never the result."""
+    """Hashes of the most frequent keys, estimated from a sample. They steer the plan, never the result.
+
+    There are at most four per task, so a key that is left out has at most about a quarter of a task's even share.
+    """
     counts = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
-    return [row["key"] for row in hot.take(_MOST_HOT_KEYS)]
+    return [row["key"] for row in hot.take(_HOT_KEYS_PER_TASK * task_count(rows))]
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,7 +47,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     hot = [] if rows.isStreaming or stored_within(rows, UNSALTED_BYTES) else hot_key_hashes(rows, on)
     if not hot:
         return rows.join(table, list(on), how)
-    is_hot, n_salts = F.xxhash64(*on).isin(hot), _task_count(rows)
+    is_hot, n_salts = F.xxhash64(*on).isin(hot), task_count(rows)
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
@@ -67,7 +65,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
     A key's matches are cut into tiles of about ``TILE_ROWS`` rows a side, and the tiles are shared among tasks.
     """
-    n_tasks, tile = _task_count(left), [*on, "_left_tile", "_right_tile"]
+    n_tasks, tile = task_count(left), [*on, "_left_tile", "_right_tile"]
     if _can_broadcast(right):
         return left.repartition(n_tasks).join(F.broadcast(right), list(on))
 

@@ -22,6 +22,7 @@ _MOST_FILES_TO_MEASURE = 256
 _MOST_FOOTERS_TO_READ = 32
 
 _BYTES_PER_VALUE = 32
+_BYTES_PER_ROW = 64
 _SMALLEST_SPLIT_BYTES = 4 * MEGABYTE
 _NEGLIGIBLE_BYTES = MEGABYTE // 2
 
@@ -39,19 +40,34 @@ def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
 
 
 def decoded_within(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether the Parquet files behind ``rows`` are known to hold at most ``limit_bytes`` once they are unpacked.
+    """Whether ``rows``, which hold no more than the Parquet files behind them, take at most ``limit_bytes`` unpacked.
 
-    Files of repetitive rows can be thousands of times smaller than their content, so the footers are consulted.
+    Files of repetitive rows can be thousands of times smaller than their content. The footers tell how many values
+    there are, but not how long a repeated one is, so the rows are measured unless even the longest would fit.
     """
     footers = _footers(_files_behind(rows, _MOST_FOOTERS_TO_READ))
     groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
-    chunks = (group.column(number) for group in groups for number in range(group.num_columns))
-    return bool(footers) and sum(map(_decoded_bytes, chunks)) <= limit_bytes
+    chunks = [group.column(number) for group in groups for number in range(group.num_columns)]
+    room = limit_bytes - _BYTES_PER_VALUE * sum(chunk.num_values for chunk in chunks)
+    if not footers or room < 0:
+        return False
+    return sum(map(_most_text_bytes, chunks)) <= room or measured_bytes(rows) <= room
 
 
-def _decoded_bytes(chunk: pq.ColumnChunkMetaData) -> int:
-    """The uncompressed pages of a column, and room for each value that they hold only as a dictionary code."""
-    return chunk.total_uncompressed_size + chunk.num_values * _BYTES_PER_VALUE
+def _most_text_bytes(chunk: pq.ColumnChunkMetaData) -> int:
+    """Whatever the encoding, no value is longer than all the uncompressed pages of its column."""
+    return chunk.num_values * chunk.total_uncompressed_size if chunk.physical_type.endswith("BYTE_ARRAY") else 0
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of all rows spelled out as JSON, with room for each one's entry in a hash table. Runs a Spark job."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW)).first()[0] or 0
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many parts a step needs at least to keep the cluster busy."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _footers(files: Sequence[Location]) -> list[pq.FileMetaData]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortframe.errors import CurationError
 from cohortframe.scaling import components
 from cohortframe.scaling.as_of import as_of_join
-from cohortframe.scaling.joins import lookup_join, stored_lookup_join, tiled_join
+from cohortframe.scaling.joins import hot_key_hashes, lookup_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.products import collect_cross_products, with_intercept
 from cohortframe.scaling.scratch import materialize, scratch_folder, temporary_tables
 from cohortframe.scaling.sizes import collect_at_most, spread
@@ -56,6 +56,14 @@ def test_a_hot_key_is_shared_among_tasks(shuffling, large_plans, hot):
     assert largest_share(lookup_join(rows, table, ["key"])) < 0.25
 
 
+def test_a_larger_cluster_salts_more_keys(shuffling, large_plans):
+    rows = shuffling.range(0, 6000, 1, 2).select((F.col("id") % 1500).alias("key"))
+    assert len(hot_key_hashes(rows, ["key"])) == 64
+    shuffling.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffling.conf.set("spark.sql.shuffle.partitions", "400")
+    assert len(hot_key_hashes(rows, ["key"])) == 1500
+
+
 def test_only_a_table_of_known_small_size_is_broadcast(shuffling):
     rows, table = shuffling.range(10), shuffling.range(5)
     assert "Broadcast" in physical_plan(stored_lookup_join(rows, materialize(table), ["id"], "inner"))
@@ -143,6 +151,17 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(shuffling):
     assert "Broadcast" not in physical_plan(stored_lookup_join(shuffling.range(10), repetitive, ["id"]))
 
 
+def test_a_long_value_counts_as_often_as_it_is_repeated(shuffling, monkeypatch):
+    monkeypatch.setattr("cohortframe.scaling.joins.BROADCAST_DECODED_BYTES", 1_000_000)
+
+    def is_broadcast(note):
+        table = materialize(shuffling.range(0, 1000, 1, 1).withColumn("note", note))
+        return "Broadcast" in physical_plan(stored_lookup_join(shuffling.range(10), table, ["id"]))
+
+    assert not is_broadcast(F.repeat(F.lit("x"), 5000))
+    assert is_broadcast(F.md5(F.col("id").cast("string")))
+
+
 def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
     before = materialize(spark.range(3))
     with temporary_tables(), open_run(spark, "counting", None) as run:
