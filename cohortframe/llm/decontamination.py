@@ -166,7 +166,9 @@ def find_contamination(
     def search(number: int) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
         schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-        return materialize(docs.mapInArrow(_Search(share.toArrow(), window), schema))
+        found = docs.mapInArrow(_Search(share.toArrow(), window), schema)
+        # The first pass lists every document, so the others need to store and shuffle only their hits.
+        return materialize(found.where(F.size("spans") > 0) if number else found)
 
     hits = reduce(DataFrame.union, map(search, range(n_passes)))
     if n_passes > 1:
