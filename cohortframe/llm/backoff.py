@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words, pack, unpack
-from cohortframe.llm.documents import one_row_per_id, task_count
+from cohortframe.llm.documents import by_group, one_row_per_id
 from cohortframe.scaling.scratch import materialize, shuffles_released, temporary_tables
+from cohortframe.scaling.sizes import task_count
 
 PARTITION_NGRAMS = 1_000_000
 
@@ -77,7 +78,7 @@ def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
     return blocks.mapInArrow(explode, "partition long, block long, ngrams binary, counts binary")
 
 
-def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
+def _count_table(exploded: DataFrame, n_partitions: int, least_count: int) -> DataFrame:
     """Per hash ``partition``: the ``ngrams`` that occur at least ``least_count`` times, and their ``counts``."""
 
     def count(rows: pa.Table) -> pa.Table:
@@ -89,10 +90,11 @@ def _count_table(exploded: DataFrame, least_count: int) -> DataFrame:
         packed = {"ngrams": pack(ngrams[order[firsts[listed]]], ascending=True), "counts": pack(counts[listed])}
         return pa.table({"partition": rows["partition"][:1], **packed})
 
-    return exploded.groupBy("partition").applyInArrow(count, "partition long, ngrams binary, counts binary")
+    partitions = by_group(exploded, "partition", n_partitions)
+    return partitions.applyInArrow(count, "partition long, ngrams binary, counts binary")
 
 
-def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
+def _join_counts(exploded: DataFrame, table: DataFrame, n_partitions: int) -> DataFrame:
     """Left join within each partition: the table's ``counts`` for the n-grams of each exploded row, or 0."""
 
     def join(rows: pa.Table, counted: pa.Table) -> pa.Table:
@@ -101,7 +103,7 @@ def _join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
         counts = pa.array(unpack(counted["counts"])).take(places).fill_null(0).to_numpy()
         return pa.table({"partition": rows["partition"], "block": rows["block"], "counts": pack(counts, bounds)})
 
-    paired = exploded.groupBy("partition").cogroup(table.groupBy("partition"))
+    paired = by_group(exploded, "partition", n_partitions).cogroup(by_group(table, "partition", n_partitions))
     return paired.applyInArrow(join, "partition long, block long, counts binary")
 
 
@@ -172,15 +174,19 @@ def score_by_backoff(
 
         def joined_counts(n: int) -> DataFrame:
             exploded = _explode(blocks, n, n_partitions)
-            # An n-gram that occurs once is in no other document than its own.
-            table = _count_table(exploded, 2) if corpus is None else _count_table(_explode(counted, n, n_partitions), 1)
-            return materialize(_join_counts(exploded, table)).withColumn("n", F.lit(n))
+            if corpus is None:
+                # An n-gram that occurs once is in no other document than its own.
+                table = _count_table(exploded, n_partitions, least_count=2)
+            else:
+                table = _count_table(_explode(counted, n, n_partitions), n_partitions, least_count=1)
+            return materialize(_join_counts(exploded, table, n_partitions)).withColumn("n", F.lit(n))
 
         joined = reduce(DataFrame.union, map(joined_counts, range(1, order + 1)))
         score = partial(
             _sum_scores, order=order, backoff=backoff, corpus_words=corpus_words, without_own=corpus is None
         )
-        paired = blocks.groupBy("block").cogroup(joined.groupBy("block"))
+        # A block has about as many words as a partition has n-grams.
+        paired = by_group(blocks, "block", n_partitions).cogroup(by_group(joined, "block", n_partitions))
         schema = "doc_id long, n_words long, n_unseen long, n_backoffs long, log_score double"
         scores = keep(paired.applyInArrow(lambda block, counts: score(block, counts), schema))
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))

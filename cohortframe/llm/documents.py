@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import named
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import constant_table
+from cohortframe.scaling.sizes import constant_table, measured_bytes, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A table with a row per source or stratum is broadcast up to this size in memory, and joined with salts beyond it.
 GROUP_BROADCAST_BYTES = 32 << 20
 
+# How many groups of a few megabytes each one task sorts and works through.
+GROUPS_PER_TASK = 32
+
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
@@ -36,23 +41,33 @@ def uniform(*keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)
 
 
-def task_count(rows: DataFrame) -> int:
-    """How many parts a step needs at least to keep the cluster busy."""
-    spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def tasks_for_groups(rows: DataFrame, n_groups: int) -> int:
+    """How many tasks share about ``n_groups`` groups of bounded size, so that a task does not grow with the corpus."""
+    return max(task_count(rows), math.ceil(n_groups / GROUPS_PER_TASK))
+
+
+def by_group(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """``groupBy``, with more partitions than the session has if ``n_groups`` need them. Spark only ever merges them."""
+    n_tasks = tasks_for_groups(rows, n_groups)
+    return (rows.repartition(n_tasks, key) if n_tasks > task_count(rows) else rows).groupBy(key)
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that results can refer to.
 
     A row without an id is no document. Of rows that share an id, the one with the smallest text stands for all;
-    a null text counts as empty. Only ids are shuffled unless some do repeat.
+    a null text counts as empty. If texts tie, the row that is smallest as JSON does, so reruns choose alike. Only
+    the rows of repeated ids are grouped, and only once however often the result is read.
     """
     docs = docs.where(F.col("doc_id").isNotNull())
-    if docs.groupBy("doc_id").count().where("count > 1").count() == 0:
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.count() == 0:
         return docs
-    row = F.min_by(F.struct(*map(named, docs.columns)), F.coalesce("text", F.lit("")))
-    return docs.groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    repeated, row = materialize(repeated), F.struct(*map(named, docs.columns))
+    is_repeated = docs["doc_id"] == repeated["doc_id"]
+    smallest = F.min_by(row, F.struct(F.coalesce("text", F.lit("")), F.to_json(row)))
+    chosen = docs.join(repeated, is_repeated, "left_semi").groupBy("doc_id").agg(smallest.alias("row"))
+    return docs.join(repeated, is_repeated, "left_anti").union(materialize(chosen.select("row.*")))
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -75,9 +90,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Column) -> DataFrame:
     ``groups`` is a stored table of short values. One group may hold most of the rows.
     """
     name = groups.columns[0]
-    n_bytes = groups.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 64)).first()[0] or 0
     keyed = rows.withColumn(name, key)
-    if n_bytes <= GROUP_BROADCAST_BYTES:
+    if measured_bytes(groups) <= GROUP_BROADCAST_BYTES:
         return keyed.join(F.broadcast(groups), name, "left")
     return lookup_join(keyed, groups, [name])
 

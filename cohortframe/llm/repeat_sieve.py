@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words, pack, unpack
-from cohortframe.llm.documents import task_count
+from cohortframe.llm.documents import by_group
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import task_count
 
 # The corpus gets one bucket of window hashes for so much text.
 BUCKET_TEXT_BYTES = 8 << 20
@@ -39,10 +40,10 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     # A task that is run again must form the same chunks, because some buckets may have read its first output.
     ordered = docs.sortWithinPartitions("doc_id")
     dealt = ordered.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
-    found = dealt.groupBy("bucket").applyInArrow(
+    found = by_group(dealt, "bucket", n_buckets).applyInArrow(
         lambda bucket: _repeated_windows(bucket, n_buckets), "shard long, doc_ids binary, starts binary"
     )
-    spans = found.groupBy("shard").applyInArrow(
+    spans = by_group(found, "shard", n_buckets).applyInArrow(
         lambda shard: _join_windows(shard, window), "doc_id long, spans array<struct<start: long, n_words: long>>"
     )
     schema = "doc_id long, start long, n_words long, text binary, longest_word binary"

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import let
 from cohortframe.llm import batches
-from cohortframe.llm.documents import one_row_per_id, task_count
+from cohortframe.llm.documents import one_row_per_id
 from cohortframe.scaling.components import connected_components
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import task_count
 
 SEED = 42
 

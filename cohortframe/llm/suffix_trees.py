@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words, pack, unpack
-from cohortframe.llm.documents import join_groups, one_row_per_id, task_count
+from cohortframe.llm.documents import join_groups, one_row_per_id, tasks_for_groups
 from cohortframe.llm.repeat_sieve import repeated_stretches
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize, shuffles_released, temporary_tables
+from cohortframe.scaling.sizes import task_count
 
 MOST_GROUP_SUFFIXES = 250_000
 
@@ -195,7 +196,8 @@ def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
         prefix_words = min(2 * prefix_words + 1, min_words)
         blocks = materialize(marked.where(~fits).mapInArrow(partial(_deal_again, prefix_words=prefix_words), _BLOCKS))
 
-    groups = reduce(DataFrame.union, fitting).repartition(task_count(stretches), "group").groupBy("group")
+    n_tasks = tasks_for_groups(stretches, n_groups)
+    groups = reduce(DataFrame.union, fitting).repartition(n_tasks, "group").groupBy("group")
     return reduce(DataFrame.union, spans, groups.applyInArrow(lambda group: _subtree_spans(group, min_words), _SPANS))
 
 

@@ -53,6 +53,15 @@ def test_each_document_is_scored_against_all_the_others(spark, monkeypatch, orde
     assert (found[-1]["n_words"], found[-1]["n_unseen"]) == (5, 5)
 
 
+def test_scores_stay_right_when_the_corpus_needs_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "PARTITION_NGRAMS", 150)
+    monkeypatch.setattr("cohortframe.llm.documents.GROUPS_PER_TASK", 1)
+    texts = corpus_texts(4)
+    counts, found = count_ngrams(texts, 2), by_id(score_by_backoff(documents(spark, texts), order=2))
+    expected = [brute_force(text, counts - count_ngrams([text], 2), 2) for text in texts]
+    assert [row["log_score"] for row in found] == pytest.approx(expected)
+
+
 def test_a_separate_corpus_gives_the_counts_for_texts_of_any_length(spark):
     corpus, texts = corpus_texts(0), [*corpus_texts(1), "the cat sat " * 20_000 + made_up_text(Random(2), 40_000)]
     counts, found = count_ngrams(corpus, 3), by_id(score_by_backoff(documents(spark, texts), documents(spark, corpus)))

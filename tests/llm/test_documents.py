@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortframe.llm import documents as helpers
-from tests.llm.corpora import awkward_ids, by_id, documents, made_up_text, table
+from cohortframe.scaling.scratch import materialize
+from tests.comparison import physical_plan
+from tests.llm.corpora import DOCUMENTS, awkward_ids, by_id, documents, made_up_text, table
 
 
 def test_one_row_stands_for_each_id_with_all_its_columns(spark):
@@ -18,6 +20,35 @@ def test_one_row_stands_for_each_id_with_all_its_columns(spark):
     ]
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_rows_that_tie_in_id_and_text_are_chosen_alike_in_any_order(spark, step):
+    rows = [(1, "same", "en", "news"), (1, "same", "de", "web"), (2, None, "en"), (2, "", "en"), (3, "alone", "fr")]
+    docs = table(spark, rows[::step], DOCUMENTS, 1).select(F.create_map("doc_id", "lang").alias("tags"), "*")
+    kept = helpers.one_row_per_id(docs)
+    assert kept.columns == docs.columns
+    assert [(row["text"], row["tags"]) for row in by_id(kept)] == [
+        ("same", {1: "de"}),
+        (None, {2: "en"}),
+        ("alone", {3: "fr"}),
+    ]
+
+
+def test_a_few_repeated_ids_do_not_shuffle_the_other_texts(spark):
+    docs = materialize(documents(spark, ["text"] * 50).union(documents(spark, ["again"])))
+    kept = helpers.one_row_per_id(docs)
+    assert kept.count() == 50
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
+def test_tasks_are_added_once_the_groups_outgrow_the_partitions_of_the_session(spark):
+    def groups_per_task(n_groups):
+        groups = helpers.by_group(spark.range(n_groups), "id", n_groups).count()
+        return [row["count"] for row in groups.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert len(groups_per_task(helpers.GROUPS_PER_TASK)) <= 4
+    assert max(groups_per_task(20 * helpers.GROUPS_PER_TASK)) < 2 * helpers.GROUPS_PER_TASK
+
+
 def test_a_sample_keeps_its_bounds_however_the_table_is_partitioned(spark):
     random = Random(0)
     texts = [made_up_text(random, 10) for _ in range(60)] * 2 + [None, "x" * 5000]

@@ -85,6 +85,14 @@ def test_removal_equals_brute_force_however_small_the_groups(spark, monkeypatch,
     assert outcome(remove_repeats(docs, width, extra_depth)) == list(brute_force(texts, width))
 
 
+def test_removal_stays_right_when_the_corpus_needs_more_tasks_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr("cohortframe.llm.repeat_sieve.BUCKET_TEXT_BYTES", 2000)
+    monkeypatch.setattr("cohortframe.llm.documents.GROUPS_PER_TASK", 1)
+    monkeypatch.setattr(suffix_trees, "MOST_GROUP_SUFFIXES", 450)
+    texts = overlapping_texts(1)
+    assert outcome(remove_repeats(documents(spark, texts))) == list(brute_force(texts, 13))
+
+
 def test_very_long_texts_are_searched_to_their_ends(spark):
     words = made_up_words(Random(13), 150_000)
     texts = [" ".join(words[-13:]), " ".join(words), " ".join(["new", *words[5:90_000], "new", *words[:50]])]
