@@ -18,24 +18,27 @@ BROADCAST_BYTES = 4 * MEGABYTE
 BROADCAST_DECODED_BYTES = 128 * MEGABYTE
 UNSALTED_BYTES = 8 * MEGABYTE
 HOT_KEY_ROWS = 50_000
+HOT_KEYS_PER_TASK = 4
 PROBE_SHARE = 0.01
 TILE_ROWS = 1_000
 
-_HOT_KEYS_PER_TASK = 4
-
 
 def _can_broadcast(table: DataFrame) -> bool:
     return stored_within(table, BROADCAST_BYTES) and decoded_within(table, BROADCAST_DECODED_BYTES)
 
 
 def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys, estimated from a sample. They steer the plan, never the result.
+    """Hashes of the hot keys, estimated from a sample. They steer the plan, never the result.
 
-    There are at most four per task, so a key that is left out has at most about a quarter of a task's even share.
+    A key is hot if it has ``HOT_KEY_ROWS`` rows, and ``HOT_KEYS_PER_TASK`` like it would fill a task's even share.
+    No more keys than that can be hot per task, so the list is both bounded and complete.
     """
-    counts = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_SHARE, seed=0).groupBy("key").count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
-    return [row["key"] for row in hot.take(_HOT_KEYS_PER_TASK * task_count(rows))]
+    most_keys = HOT_KEYS_PER_TASK * task_count(rows)
+    counts = rows.select(F.xxhash64(*on).alias("key")).sample(PROBE_SHARE, seed=0).rollup("key").count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * PROBE_SHARE).orderBy(F.desc("count"))
+    by_key = dict(frequent.take(1 + most_keys))
+    n_sampled = by_key.pop(None, 0)
+    return [key for key, count in by_key.items() if count * most_keys >= n_sampled]
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -32,6 +32,7 @@ _LOW_LIMITS = {
     "scaling.joins.BROADCAST_BYTES": 0,
     "scaling.joins.UNSALTED_BYTES": 0,
     "scaling.joins.HOT_KEY_ROWS": 3,
+    "scaling.joins.HOT_KEYS_PER_TASK": 1000,
     "scaling.joins.PROBE_SHARE": 1.0,
     "scaling.joins.TILE_ROWS": 3,
     "operators.bootstrap.VALUES_PER_CHUNK": 5,

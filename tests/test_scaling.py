@@ -56,9 +56,11 @@ def test_a_hot_key_is_shared_among_tasks(shuffling, large_plans, hot):
     assert largest_share(lookup_join(rows, table, ["key"])) < 0.25
 
 
-def test_a_larger_cluster_salts_more_keys(shuffling, large_plans):
+def test_keys_are_hot_by_their_share_of_a_task_however_many_they_are(shuffling, large_plans, monkeypatch):
+    monkeypatch.setattr("cohortframe.scaling.joins.HOT_KEYS_PER_TASK", 4)
     rows = shuffling.range(0, 6000, 1, 2).select((F.col("id") % 1500).alias("key"))
-    assert len(hot_key_hashes(rows, ["key"])) == 64
+    assert hot_key_hashes(rows, ["key"]) == hot_key_hashes(rows.limit(0), ["key"]) == []
+    assert len(hot_key_hashes(mostly_one_key(shuffling, F.lit(None)), ["key"])) == 1
     shuffling.conf.set("spark.sql.adaptive.enabled", "true")
     shuffling.conf.set("spark.sql.shuffle.partitions", "400")
     assert len(hot_key_hashes(rows, ["key"])) == 1500
