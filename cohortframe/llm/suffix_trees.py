@@ -6,6 +6,9 @@ also differ in the word before them is a maximal repeat, and all its occurrences
 
 The tree is cut at a fixed depth, so that a suffix travels with a bounded number of words. A longer repeat then shows
 as a chain of overlapping nodes at that depth, which cover the same words. Words are compared as they are, not by hash.
+
+The nodes at the least depth of a repeat count whether they are maximal or not. The longer repeat around such a node
+may begin with a prefix too frequent for any subtree, so no group can rely on another to cover its words.
 """
 
 from __future__ import annotations
@@ -103,8 +106,11 @@ class Suffixes:
             }
         )
 
-    def maximal_nodes(self, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Build the subtree level by level, and give its deep maximal nodes: a depth, their leaves and their sizes."""
+    def maximal_nodes(self, min_words: int, all_shortest: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Build the subtree level by level, and give its deep maximal nodes: a depth, their leaves and their sizes.
+
+        With ``all_shortest``, every repeat of exactly ``min_words`` is given too.
+        """
         no_word = pc.index(self.vocabulary, pa.scalar(b"", self.vocabulary.type)).as_py()
         before, *levels = (np.where(column == no_word, _NO_WORD, column) for column in self.codes.T)
         leaves, bounds = np.arange(len(before)), np.array([0, len(before)])
@@ -117,7 +123,8 @@ class Suffixes:
             following = level[leaves]
             if depth >= min_words:
                 is_maximal, sizes = differ(following) & differ(before[leaves]), np.diff(bounds)
-                yield depth, leaves[np.repeat(is_maximal, sizes)], sizes[is_maximal]
+                is_given = is_maximal | (all_shortest and depth == min_words)
+                yield depth, leaves[np.repeat(is_given, sizes)], sizes[is_given]
             goes_on = following != _NO_WORD
             edges = (batches.owners(bounds).astype(np.int64) << 32 | following)[goes_on]
             order = np.argsort(edges, kind="stable")
@@ -127,10 +134,10 @@ class Suffixes:
 
 
 def _subtree_spans(blocks: pa.Table, min_words: int) -> pa.Table:
-    """For each suffix, the deepest maximal repeat at its start that an earlier document has too."""
+    """For each suffix, the deepest maximal or shortest repeat at its start that an earlier document has too."""
     suffixes = Suffixes.of_blocks(blocks)
     depths, sources = np.zeros_like(suffixes.starts), np.zeros_like(suffixes.doc_ids)
-    for depth, leaves, sizes in suffixes.maximal_nodes(min_words):
+    for depth, leaves, sizes in suffixes.maximal_nodes(min_words, all_shortest=True):
         firsts = np.repeat(np.minimum.reduceat(suffixes.doc_ids[leaves], batches.offsets(sizes)[:-1]), sizes)
         is_later = suffixes.doc_ids[leaves] > firsts
         depths[leaves[is_later]], sources[leaves[is_later]] = depth, firsts[is_later]

@@ -85,6 +85,16 @@ def test_removal_equals_brute_force_however_small_the_groups(spark, monkeypatch,
     assert outcome(remove_repeats(docs, width, extra_depth)) == list(brute_force(texts, width))
 
 
+def test_the_last_words_of_a_repeat_go_after_a_passage_too_frequent_for_a_subtree(spark, monkeypatch):
+    monkeypatch.setattr(suffix_trees, "MOST_GROUP_SUFFIXES", 40)
+    passage = " ".join(f"word{number}" for number in range(13))
+    # Every opening comes twice, so that the passage lies in 60 distinct stretches.
+    texts = [f"opening{number} {passage}" for number in range(60)] * 2
+    tails = [" ".join([f"tail{number}"] * (1 + number % 3)) for number in range(9)]
+    texts += [f"opening{number} {passage} {tail}" for number, tail in enumerate(tails * 2)]
+    assert outcome(remove_repeats(documents(spark, texts))) == list(brute_force(texts, 13))
+
+
 def test_removal_stays_right_when_the_corpus_needs_more_tasks_than_the_session_has(spark, monkeypatch):
     monkeypatch.setattr("cohortframe.llm.repeat_sieve.BUCKET_TEXT_BYTES", 2000)
     monkeypatch.setattr("cohortframe.llm.documents.GROUPS_PER_TASK", 1)
