@@ -7,10 +7,10 @@ import math
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import named
+from cohortframe.functions.expressions import constant, named
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import constant_table, measured_bytes, task_count
+from cohortframe.scaling.sizes import collect_at_most, constant_table, measured_bytes, task_count
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,19 +96,57 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: Column) -> DataFrame:
     return lookup_join(keyed, groups, [name])
 
 
-def bounded_sample(docs: DataFrame, most_rows: int, most_bytes: int, rarity: Column | None = None) -> DataFrame:
+def bounded_sample(docs: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
     """Whole documents to fit a model on: at most ``most_rows`` distinct texts with at most ``most_bytes`` in all.
 
-    Texts are taken in the order of a hash, divided by ``rarity`` if given, and one that does not fit is passed
-    over. The sample is the same however the table is partitioned. ``draw`` is added to give it an order.
+    Texts are taken in the order of a hash, and one that does not fit is passed over. The sample is the same however
+    the table is partitioned. ``draw`` is added to give it an order.
     """
-    draw = uniform(F.col("text")) / (F.lit(1) if rarity is None else rarity)
-    drawn = docs.where(F.col("text").isNotNull()).withColumn("draw", draw)
+    drawn = docs.where(F.col("text").isNotNull()).withColumn("draw", uniform(F.col("text")))
     sizes = drawn.groupBy("draw").agg(F.max(F.octet_length("text")).alias("n_bytes"))
     chosen, room = [], most_bytes
     for value, n_bytes in sizes.orderBy("draw").take(most_rows):
         if n_bytes <= room:
             chosen.append({"draw": value})
             room -= n_bytes
-    sample = drawn.join(F.broadcast(constant_table(docs.sparkSession, chosen, "draw double")), "draw", "left_semi")
-    return sample.groupBy("draw").agg(F.min(F.struct(*docs.columns)).alias("row")).select("draw", "row.*")
+    return _one_row_per_draw(drawn, chosen, docs.columns)
+
+
+def balanced_sample(
+    docs: DataFrame, key: str, most_rows: int, most_bytes: int, most_groups: int
+) -> tuple[DataFrame, list[str]]:
+    """A ``bounded_sample`` shared evenly by the groups that the text column ``key`` names, and the groups it lacks.
+
+    Each group's shortest text goes in first, so a group is lacking only if the bounds cannot hold one text of each.
+    Then the groups draw about equally many distinct texts, and each fills an equal share of the remaining bytes.
+    What a small group leaves goes to the larger ones. Rows without a group are ignored.
+    """
+    drawn = docs.dropna(subset=["text", key]).withColumn("draw", uniform(F.col("text"), F.col(key)))
+    sizes = materialize(drawn.groupBy(key, "draw").agg(F.max(F.octet_length("text")).alias("n_bytes")))
+    summary = sizes.groupBy(key).agg(F.count("*").alias("n"), F.min(F.struct("n_bytes", "draw")).alias("shortest"))
+    groups = sorted(collect_at_most(summary, most_groups, f"the list of {key} values"), key=lambda row: row["shortest"])
+
+    chosen, room, queues = [], most_bytes, {}
+    for name, _, (n_bytes, draw) in groups[:most_rows]:
+        if n_bytes <= room:
+            chosen.append({"draw": draw})
+            room -= n_bytes
+            queues[name] = []
+
+    # A draw times the group's number of distinct texts is about the text's place in its group.
+    place = F.col("draw") * constant({name: n for name, n, _ in groups}, "map<string, bigint>")[F.col(key)]
+    others = sizes.where(F.col(key).isin(list(queues)) & ~F.col("draw").isin([row["draw"] for row in chosen]))
+    for row in others.orderBy(place, "draw").take(most_rows - len(chosen)):
+        queues[row[key]].append(row)
+    for n_served, queue in enumerate(sorted(queues.values(), key=lambda rows: sum(row["n_bytes"] for row in rows))):
+        for_later_groups = room - room // (len(queues) - n_served)
+        for _, draw, n_bytes in queue:
+            if n_bytes <= room - for_later_groups:
+                chosen.append({"draw": draw})
+                room -= n_bytes
+    return _one_row_per_draw(drawn, chosen, docs.columns), sorted(row[key] for row in groups if row[key] not in queues)
+
+
+def _one_row_per_draw(drawn: DataFrame, chosen: list[dict], columns: list[str]) -> DataFrame:
+    sample = drawn.join(F.broadcast(constant_table(drawn.sparkSession, chosen, "draw double")), "draw", "left_semi")
+    return sample.groupBy("draw").agg(F.min(F.struct(*columns)).alias("row")).select("draw", "row.*")

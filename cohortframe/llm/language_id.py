@@ -7,6 +7,7 @@ decide for unclear neighbours. Forward-backward gives each word's probabilities.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortframe.functions.expressions import constant
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words
 from cohortframe.llm.crf import ChainModel, Chains, Features, fit_chain_model
-from cohortframe.llm.documents import bounded_sample
-from cohortframe.scaling.sizes import collect_at_most
+from cohortframe.llm.documents import balanced_sample
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 200
@@ -92,13 +93,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of at most ``most_documents`` and ``most_bytes``.
 
-    Every language gets about the same number of documents, however rare it is. Rows without a language or a letter
+    Every language gets its own equal share of both, however rare it is, and copies of a text count once. If the
+    bounds cannot hold one text of each language, a warning names those left out. Rows without a language or a letter
     are ignored. With nothing to learn from, the model calls every text undetermined.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = collect_at_most(usable.groupBy("lang").count(), MOST_LANGUAGES, "the list of languages")
-    rarity = constant({lang: 1 / count for lang, count in counts}, "map<string, double>")[F.col("lang")]
-    sample = bounded_sample(usable, most_documents, most_bytes, rarity)
+    sample, left_out = balanced_sample(usable, "lang", most_documents, most_bytes, MOST_LANGUAGES)
+    if left_out:
+        log.warning("languages that do not fit the sample will never be predicted: %s", ", ".join(left_out))
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")
 
     languages, by_document = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)

@@ -63,6 +63,21 @@ def test_a_sample_keeps_its_bounds_however_the_table_is_partitioned(spark):
     assert len(sample(2, 7, 10**6)) == 7
 
 
+@pytest.mark.parametrize("n_partitions", [1, 5])
+def test_groups_share_a_sample_evenly_and_pass_on_what_they_cannot_use(spark, n_partitions):
+    shapes = {"a": (200, 10), "b": (200, 50), "c": (2, 10), "d": (1, 1000)}
+    texts = [f"{name}{number}".ljust(size, ".") for name, (n, size) in shapes.items() for number in range(n)]
+    docs = documents(spark, texts + texts[:1] * 2000 + [None], n_partitions)
+    docs = docs.select("text", F.substring("text", 1, 1).alias("kind"))
+
+    def sample(most_rows, most_bytes):
+        rows, left_out = helpers.balanced_sample(docs, "kind", most_rows, most_bytes, most_groups=4)
+        return dict(rows.groupBy("kind").count().collect()), left_out
+
+    assert sample(1000, 2080) == ({"a": 51, "b": 11, "c": 2, "d": 1}, [])
+    assert sample(3, 2080) == ({"a": 1, "b": 1, "c": 1}, ["d"])
+
+
 @pytest.mark.parametrize("limit", [0, 1 << 20])
 def test_groups_join_alike_with_and_without_a_broadcast(spark, monkeypatch, large_plans, limit):
     monkeypatch.setattr(helpers, "GROUP_BROADCAST_BYTES", limit)

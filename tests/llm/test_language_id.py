@@ -51,6 +51,24 @@ def test_texts_without_a_letter_are_undetermined_and_every_row_gets_a_result(spa
     assert [row["doc_id"] for row in by_id(identify_languages(awkward_ids(spark, "skør"), model))] == [1, 1, 2, 2, None]
 
 
+def test_copies_and_long_texts_crowd_no_language_out_of_the_sample(spark):
+    random = Random(16)
+    texts = [(text_in(random, "north", 200), "north") for _ in range(100)]
+    texts += [(text_in(random, "south", 40), "south") for _ in range(100)]
+    texts += [(text_in(random, "east", 40), "east") for _ in range(10)]
+    rows = [(number, *text) for number, text in enumerate(texts + texts[-1:] * 5000)]
+    model = train_language_model(table(spark, rows, DOCUMENTS), most_bytes=12_000)
+    found = by_id(identify_languages(documents(spark, [text_in(random, lang, 20) for lang in SYLLABLES]), model))
+    assert [row["lang_pred"] for row in found] == list(SYLLABLES)
+
+
+def test_a_language_that_the_sample_cannot_hold_is_reported(spark, caplog):
+    random = Random(17)
+    rows = [(1, text_in(random, "north", 40), "north"), (2, text_in(random, "east", 1000), "east")]
+    assert train_language_model(table(spark, rows, DOCUMENTS), most_bytes=1000).languages == ["north"]
+    assert "never be predicted: east" in caplog.text
+
+
 def test_with_nothing_to_learn_from_everything_is_undetermined(spark):
     model = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, ["some words"]), model).first()["lang_pred"] == "und"
