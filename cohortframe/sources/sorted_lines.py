@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import constant
 from cohortframe.scaling.scratch import materialize
+from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
 
+PARTS_SETTING = "spark.cohortframe.tablesAsParts"
+
 # A monotonically increasing id holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -73,30 +76,43 @@ class SortedLines:
 
         Every task writes the stretch of stored lines that it reads, with no further shuffle. The pieces are then
         joined in storage, so the file is the same at every size.
+
+        If ``PARTS_SETTING`` is true, a table with lines becomes a folder of the ordered pieces, each under the header.
+        They are only renamed, which spares a store that cannot join files a copy of every byte in one stream.
         """
-        files = {table_name: file for table_name, file in files.items() if not (root / file.name).exists()}
+        spark = self._stored.sparkSession
+        as_parts = spark.conf.get(PARTS_SETTING, "false").lower() == "true"
+        files = {table_name: file for table_name, file in files.items() if not _is_written(root / file.name)}
         for table_name in files.keys() - self._first_places.keys():
             empty = files.pop(table_name)
             (root / empty.name).publish_text(empty.header + "\n", staging)
-        if files:
-            pieces = self._write_pieces(files, staging.new_child("text"))
-            for file, joined in zip(files.values(), join_files(self._stored.sparkSession, pieces)):
+        if not files:
+            return
+        pieces = self._write_pieces(files, staging.new_child("text"), as_parts)
+        if as_parts:
+            for file, parts in zip(files.values(), pieces):
+                _commit_parts(parts, staging.new_child("parts"), root / file.name)
+        else:
+            for file, joined in zip(files.values(), join_files(spark, pieces)):
                 joined.move_to(root / file.name)
 
     def _first_place(self) -> Column:
         return constant(self._first_places, "map<string,bigint>")[F.col("table_name")]
 
-    def _write_pieces(self, files: Mapping[str, TextFile], folder: Location) -> list[list[Location]]:
-        """The pieces of each file in order. The header goes in front of a table's first line."""
+    def _write_pieces(self, files: Mapping[str, TextFile], folder: Location, as_parts: bool) -> list[list[Location]]:
+        """The pieces of each file in order. The header goes in front of a table's first line, or of each part's."""
         entries = {name: {"number": number, "header": files[name].header} for number, name in enumerate(files)}
         file = constant(entries, "map<string,struct<number:int,header:string>>")[F.col("table_name")]
-        header = F.when(F.col("_place") == self._first_place(), file["header"])
         # A task reads whole splits of the stored files, and a split holds consecutive lines.
         file_number = F.regexp_extract("_metadata.file_name", r"-c([0-9]+)[.]", 1).cast("int")
         split = (self._partition, file_number, F.col("_metadata.file_block_start"))
         lines = self._stored.where(F.col("table_name").isin(list(files))).select(
-            F.concat_ws("_", file["number"], *split).alias("piece"), "_place", F.concat_ws("\n", header, "line")
+            F.concat_ws("_", file["number"], *split).alias("piece"), "_place", "table_name", "line"
         )
+        if as_parts:
+            lines = lines.join(F.broadcast(lines.groupBy("piece").agg(F.min("_place").alias("first_place"))), "piece")
+        header = F.when(F.col("_place") == (F.col("first_place") if as_parts else self._first_place()), file["header"])
+        lines = lines.select("piece", "_place", F.concat_ws("\n", header, "line"))
         writer = lines.sortWithinPartitions("piece", "_place").drop("_place").write.partitionBy("piece")
         writer.option("maxRecordsPerFile", 0).text(folder.uri, "none")
 
@@ -108,3 +124,14 @@ class SortedLines:
             own = folder / f"piece={name}"
             pieces[number] += (own / entry.name for entry in own.entries() if entry.name.startswith("part-"))
         return pieces
+
+
+def _is_written(table: Location) -> bool:
+    """A file appears whole, but a stop can leave a folder with only some of its parts."""
+    return is_committed(table) if table.is_folder() else table.exists()
+
+
+def _commit_parts(parts: Sequence[Location], draft: Location, table: Location) -> None:
+    for number, part in enumerate(parts):
+        part.move_to(draft / f"part-{number:010}.tsv")
+    commit(draft, table)

@@ -11,6 +11,9 @@ from cohortframe.catalog import jobs, sql
 from cohortframe.scaling.scratch import CHECKPOINT_SETTING, temporary_tables
 from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
+from cohortframe.sources.run import Run
+from cohortframe.sources.storage import HadoopStorage
+from cohortframe.sources.study_files import read_tsv, write_tsv
 from tests.awkward_study import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.tables import write_tables
@@ -65,6 +68,27 @@ def test_jobs_run_on_storage_that_only_spark_can_reach(cluster, mounted, name):
     assert name in left and "table" not in left
 
 
+def test_a_table_in_parts_is_never_joined_and_is_redone_if_a_part_is_missing(cluster, mounted, monkeypatch):
+    monkeypatch.delattr(HadoopStorage, "concatenate")
+    session = cluster.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./shared", mounted.as_uri())
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.cohortframe.tablesAsParts", "true")
+    root, table = Location.of(session, f"{SHARED}/in parts"), mounted / "in parts/numbers.tsv"
+
+    def write():
+        with Run(session, root, root.with_suffix(".state")) as run:
+            write_tsv(run, table.name, session.range(99, -1, -1), ["id"])
+        return [part.read_text().split() for part in sorted(table.glob("part-*.tsv"))]
+
+    parts = write()
+    assert len(parts) > 1 and {part[0] for part in parts} == {"id"}
+    assert [int(line) for part in parts for line in part[1:]] == list(range(100))
+    max(table.glob("part-*.tsv")).unlink()
+    write()
+    assert sorted(int(row["id"]) for row in read_tsv(session, str(table)).collect()) == list(range(100))
+
+
 def test_a_location_works_in_a_process_without_the_package(cluster, tmp_path):
     places = cloudpickle.dumps([Location.of(cluster, SHARED), Location.of(cluster, tmp_path / "made/here")])
     script = (
