@@ -55,6 +55,12 @@ def request_order() -> Column:
     return F.struct("requested_at", "change_id")
 
 
+def membership(shares: DataFrame) -> DataFrame:
+    """Per participant, their roster rows and their last request, from the shares in which a stream keeps them."""
+    n_rows, last = F.sum("n_roster_rows"), F.max("last_request")["change_id"].alias("last_change_id")
+    return shares.groupBy(ID).agg((n_rows > 0).alias("is_listed"), n_rows.alias("n_roster_rows"), last)
+
+
 def roster_ids(study: Study) -> DataFrame:
     """The distinct participants on the roster."""
     return study.only(ROSTER.name).rows.select(ID).dropna().distinct()

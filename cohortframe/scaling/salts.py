@@ -1,0 +1,24 @@
+"""Dealing the state that a stream keeps for one key over several rows, and so over several tasks.
+
+Checkpoints hold the salts, so a stream cannot carry on after either number here has changed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SALT = "salt"
+N_SALTS = 16
+
+_RUN_BITS = 8
+
+
+def salt_of(number: Column) -> Column:
+    """The salt of an id. Runs of consecutive ids share one, so that a batch of new ids rewrites few rows of state."""
+    return F.pmod(F.hash(F.shiftright(number, _RUN_BITS)), F.lit(N_SALTS))
+
+
+def all_salts() -> Column:
+    """Every salt, for a fact that concerns all the state of its key."""
+    return F.sequence(F.lit(0), F.lit(N_SALTS - 1))

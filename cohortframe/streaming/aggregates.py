@@ -26,6 +26,7 @@ from cohortframe.operators import roster, scoring, sidecars
 from cohortframe.operators.layout import filter_manifest
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.sheets import parse_sheets, with_orders
+from cohortframe.scaling.salts import SALT, all_salts, salt_of
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -118,23 +119,26 @@ def weekly_illegal_share(manifest: DataFrame) -> DataFrame:
     return weeks.select("lab", F.col("window.start").cast("date").alias("window_start"), "n_files", "n_illegal", share)
 
 
-def membership(listed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per participant, the roster rows that replaying all requests makes of their ``n_listed``, and their last request.
+def membership_shares(listed: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per participant and salt, the roster rows that replaying all requests leaves, and the last request.
 
     A late drop can undo any number of adds, so the state keeps the time and id of each of the participant's adds.
+    They are dealt over the salts. A drop goes to every salt, and the starting rows ``n_listed`` to the first.
     """
     request, kind = F.col("request"), F.col("change_type")
     asked = roster.requests(changes, roster.ADD, roster.DROP).select(ID, kind, roster.request_order().alias("request"))
-    facts = listed.unionByName(asked, allowMissingColumns=True).where(F.col(ID).isNotNull())
-    state = facts.groupBy(ID).agg(
+    salts = F.when(kind == roster.ADD, F.array(salt_of(request["change_id"]))).otherwise(all_salts())
+    salted = asked.withColumn(SALT, F.explode(salts))
+    facts = listed.withColumn(SALT, F.lit(0)).unionByName(salted, allowMissingColumns=True).where(F.col(ID).isNotNull())
+    state = facts.groupBy(ID, SALT).agg(
         F.zeroifnull(F.sum("n_listed")).alias("n_listed"),
         F.collect_set(F.when(kind == roster.ADD, request)).alias("adds"),
         F.max(F.when(kind == roster.DROP, request)).alias("last_drop"),
-        F.max(request)["change_id"].alias("last_change_id"),
+        F.max(request).alias("last_request"),
     )
     after_drop = F.size(F.filter("adds", lambda add: add > F.col("last_drop")))
     n_rows = F.when(F.col("last_drop").isNull(), F.col("n_listed") + F.size("adds")).otherwise(after_drop)
-    return state.select(ID, (n_rows > 0).alias("is_listed"), n_rows.alias("n_roster_rows"), "last_change_id")
+    return state.select(ID, SALT, n_rows.alias("n_roster_rows"), "last_request")
 
 
 def sidecars_with_overrides(delivered: DataFrame, overrides: DataFrame, template: Template) -> DataFrame:

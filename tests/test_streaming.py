@@ -12,11 +12,16 @@ from cohortframe.catalog import cross_checks, jobs
 from cohortframe.sources.location import Location
 from cohortframe.sources.tables import stream_table
 from cohortframe.streaming import runner, tables
-from cohortframe.streaming.jobs import stream_daily_intake, stream_sidecar_updates
+from cohortframe.streaming.jobs import (
+    stream_daily_intake,
+    stream_roster_membership,
+    stream_sidecar_updates,
+    stream_unrecorded_visits,
+)
 from cohortframe.streaming.tables import VersionedTable, read_stream_table
 from tests.awkward_study import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import NOON, arrow_table, override, sheet, sidecar, template_rows
+from tests.tables import NOON, arrow_table, manifest_row, override, sheet, sidecar, template_rows
 
 STREAMING_JOBS = [name for name in jobs() if name.startswith("stream_")]
 FIXED_TABLES = ("labs", "participants", "phenotypes", "sidecar_template")
@@ -165,3 +170,23 @@ def test_a_batch_needs_no_earlier_input_or_table_and_writes_only_its_own_keys(sp
     jobs()[name](spark, str(tmp_path), output_dir)
     (changed,) = pq.read_table(max(output_dir.glob(f"{table}/*-changes"))).to_pylist()
     assert changed["participant_id"] == "sub-AAA7" and (changed.get("n_roster_rows") or len(changed["unmatched"])) == 2
+
+
+def test_a_mass_of_adds_is_kept_in_shares_that_a_late_drop_all_reaches(spark, tmp_path, output_dir):
+    asked = {"participant_id": "sub-AAA1", "requested_at": NOON}
+    deliver(tmp_path, "participants", [])
+    deliver(tmp_path, "roster_changes", [asked | {"change_id": 2 * n, "change_type": "add"} for n in range(4000)])
+    assert stream_roster_membership(spark, str(tmp_path), output_dir).collect() == [("sub-AAA1", True, 4000, 7998)]
+    assert max(row["n_roster_rows"] for row in read_stream_table(spark, output_dir / "membership").collect()) < 1000
+    deliver(tmp_path, "roster_changes", [asked | {"change_id": 7001, "change_type": "drop"}])
+    assert stream_roster_membership(spark, str(tmp_path), output_dir).collect() == [("sub-AAA1", True, 499, 7998)]
+
+
+def test_a_mass_of_visits_is_kept_in_shares_that_a_late_upload_all_reaches(spark, tmp_path, output_dir):
+    deliver(tmp_path, "file_manifest", [])
+    deliver(tmp_path, "responses", [sheet(20 * n, participant_id="sub-AAA1") for n in range(400)])
+    assert stream_unrecorded_visits(spark, str(tmp_path), output_dir).count() == 400
+    shares = read_stream_table(spark, output_dir / "unmatched_visits").collect()
+    assert max(len(row["unmatched"]) for row in shares) < 100
+    deliver(tmp_path, "file_manifest", [manifest_row("/sub-AAA1/eeg/sub-AAA1_task-rest_eeg.edf", uploaded_at=NOON)])
+    assert stream_unrecorded_visits(spark, str(tmp_path), output_dir).count() == 0
