@@ -112,6 +112,17 @@ def bounded_sample(docs: DataFrame, most_rows: int, most_bytes: int) -> DataFram
     return _one_row_per_draw(drawn, chosen, docs.columns)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+    """A ``bounded_sample`` of the texts that have a row in ``labels``, which has one per ``doc_id``, with its columns.
+
+    Labels of absent documents take up no room. Only ids are shuffled, and at most ``most_rows`` labels broadcast.
+    """
+    present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = materialize(present.orderBy(F.xxhash64("doc_id")).limit(most_rows))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+    return bounded_sample(materialize(labelled), most_rows, most_bytes)
+
+
 def balanced_sample(
     docs: DataFrame, key: str, most_rows: int, most_bytes: int, most_groups: int
 ) -> tuple[DataFrame, list[str]]:

@@ -1,21 +1,26 @@
-"""Each operator applied, with its production settings, to the whole ``documents`` table of a data folder."""
+"""Each operator applied, with its production settings, to its whole table in a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortframe.functions.expressions import computed_once, constant
 from cohortframe.llm.backoff import score_by_backoff
 from cohortframe.llm.decontamination import find_contamination
 from cohortframe.llm.documents import word_count, words
+from cohortframe.llm.id_lists import id_list_digests
 from cohortframe.llm.language_id import identify_languages, train_language_model
 from cohortframe.llm.licenses import scan_licenses
 from cohortframe.llm.mixing import cyclic_weights, mix_sources
 from cohortframe.llm.ordinal_quality import grade_documents, train_quality_model
+from cohortframe.llm.prefix_trie import NODE, PrefixTrie, build_prefix_trie, number_turns
 from cohortframe.llm.quality_rules import judge_quality
 from cohortframe.llm.secret_scan import KINDS, TAGGED, find_secrets, train_secret_tagger
 from cohortframe.llm.simhash import near_duplicate_groups
 from cohortframe.llm.suffix_trees import remove_repeats
+from cohortframe.llm.toxicity import score_toxicity, train_toxicity_model
+from cohortframe.llm.whitening import fit_whitening, whiten
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import spread
 from cohortframe.sources.tables import read_table
@@ -25,6 +30,7 @@ JUNK, TOXIC, CLEAN = range(3)
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_RATIO = 1.5
 MOST_COPIES = 2
+N_COMPONENTS = 16
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +133,63 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TAGGED)), 256).alias("base_sha256")
     found = find_secrets(docs, train_secret_tagger(docs))
     return found.select("doc_id", *pattern_counts, digest, listed(F.col("spans")).alias("spans"), n_tagged)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the fifth of them that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    abusive = F.filter("matches", lambda match: match["abuse"] >= 0.5)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(F.array_sort(F.array_distinct(abusive["term"])), ",").alias("terms"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of ``embeddings`` with its 16 whitened coordinates."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, N_COMPONENTS)).select("vec_id", "whitened")
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Per usable ``embedding`` of integers and component, its coordinate and the figures by which to audit the fit.
+
+    ``deviation`` is the exact squared distance from the mean times n squared, or null if that is too large for a long.
+    """
+    model = fit_whitening(vectors, N_COMPONENTS)
+    n, sums = F.lit(model.n).cast("long"), [total if abs(total) < 1 << 63 else None for total in model.sums]
+    gaps = F.zip_with(
+        "embedding", constant(sums, "array<long>"), lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total)
+    )
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        whiten(vectors.select("vec_id", "embedding"), model)
+        .select("vec_id", "whitened", computed_once(deviation).alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened").alias("place", "whitened"))
+        .where(F.col("place").isNotNull())
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(constant(model.explained.tolist(), "array<double>"), "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``trie_report`` of ``conversations``."""
+    return trie_report(build_prefix_trie(materialize(number_turns(read_table(spark, data_dir, "conversations")))))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node with its counts, and a digest of the ids of the conversations that end at it."""
+    ends = id_list_digests(trie.ends, NODE, "conv_id")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return trie.nodes.join(ends, NODE, "left").withColumn("ends_sha256", digest).drop("sha256", *NODE)

@@ -11,7 +11,7 @@ from tests.llm.corpora import CLASHING_COLUMNS, DOCUMENTS
 
 QUERIES = (
     "license_scan quality_verdicts benchmark_contamination simhash_groups quality_grades source_mix repeated_passages "
-    "backoff_scores document_languages secret_findings"
+    "backoff_scores document_languages secret_findings toxicity_scores"
 ).split()
 CORPORA = {
     "empty": [],

@@ -100,3 +100,15 @@ def test_secret_digests_equal_brute_force_and_the_tagger_adds_no_noise(spark, st
     assert [row["base_sha256"] for row in found] == [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
     assert [row[1:4] for row in found] == [tuple(map(spans.count, ("assign", "access", "hex"))) for spans in listed]
     assert sum(row["spans"] != spans for row, spans in zip(found, listed)) <= 2 < sum(map(bool, listed))
+
+
+def test_held_out_documents_get_their_toxicity_and_their_labels_teach_nothing(spark, study_dir, corpus, tmp_path):
+    held_out = np.array([zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in corpus["doc_id"]])
+    found = by_id(queries.toxicity_scores(spark, study_dir))
+    assert [row["held_out"] for row in found] == held_out.tolist()
+    caught = pd.Series([row["predicted"] for row in found])[held_out].groupby(corpus["toxic"]).mean()
+    assert caught[0] < 0.03 and caught[1] > 0.6
+    corpus.assign(lang=None, source=None).to_parquet(tmp_path / "documents.parquet")
+    corpus.assign(toxic=corpus["toxic"].mask(held_out, 1))[["doc_id", "toxic"]].to_parquet(tmp_path / "labels.parquet")
+    again = by_id(queries.toxicity_scores(spark, str(tmp_path)))
+    assert [row["score"] for row in again] == pytest.approx([row["score"] for row in found], rel=1e-9)
