@@ -36,21 +36,28 @@ def of_task(sidecars: DataFrame, task: str | None) -> DataFrame:
 
 def parse_sidecars(sidecars: DataFrame) -> DataFrame:
     """Add ``members``, the top-level keys and values of each ``doc``; null if it is not exactly one JSON object."""
-    members = computed_once(json_values.parse_object(F.col("doc")))
-    return spread(sidecars, busy_share=0.75).withColumn("members", members)
+    return json_values.with_parser(sidecars, "doc", _add_members)
+
+
+def _add_members(sidecars: DataFrame, parser: json_values.Parser) -> DataFrame:
+    return spread(sidecars, busy_share=0.75).withColumn("members", computed_once(parser(F.col("doc"))))
 
 
 def describe_sidecars(sidecars: DataFrame) -> DataFrame:
     """Each sidecar with its participant and task, a ``status`` (ok, empty, not_json, not_object) and its key count."""
+    return json_values.with_parser(sidecars, "doc", _describe)
+
+
+def _describe(sidecars: DataFrame, parser: json_values.Parser) -> DataFrame:
     doc, members = F.col("doc"), F.col("members")
     participant_id, task = sidecar_address(F.col("path"))
     status = first_case(
         (members.isNotNull(), "ok"),
         (doc.isNull() | (doc == ""), "empty"),
-        (json_values.parse_value(doc).isNull(), "not_json"),
+        (json_values.parse_value(doc, parser).isNull(), "not_json"),
         otherwise="not_object",
     )
-    return parse_sidecars(sidecars).select(
+    return _add_members(sidecars, parser).select(
         "path",
         participant_id.alias(ID),
         task.alias("task"),
@@ -62,13 +69,17 @@ def describe_sidecars(sidecars: DataFrame) -> DataFrame:
 
 def parse_overrides(overrides: DataFrame) -> DataFrame:
     """Each override with the sidecar ``path`` that it addresses and its ``value``, null if it is not usable JSON."""
-    return spread(overrides).select(
-        "override_id",
-        sidecar_path(F.col(ID), F.col("task")).alias("path"),
-        "key_name",
-        "issued_at",
-        computed_once(json_values.parse_value(F.col("value_json"))).alias("value"),
-    )
+
+    def parse(rows: DataFrame, parser: json_values.Parser) -> DataFrame:
+        return spread(rows).select(
+            "override_id",
+            sidecar_path(F.col(ID), F.col("task")).alias("path"),
+            "key_name",
+            "issued_at",
+            computed_once(json_values.parse_value(F.col("value_json"), parser)).alias("value"),
+        )
+
+    return json_values.with_parser(overrides, "value_json", parse)
 
 
 def usable_overrides(parsed: DataFrame, template: Template) -> DataFrame:
@@ -99,7 +110,7 @@ def apply_overrides(
     if not constants:
         return corrected
     own = F.coalesce("overrides", constant({}, _MEMBERS))
-    shared = json_values.parse_object(F.lit(json.dumps(constants, allow_nan=False)))
+    shared = constant(json_values.tagged_members(json.dumps(constants, allow_nan=False)), _MEMBERS)
     return corrected.withColumn("overrides", F.map_zip_with(own, shared, lambda _, one, all_: F.coalesce(one, all_)))
 
 
