@@ -12,7 +12,7 @@ from cohortframe.functions.expressions import named
 from cohortframe.functions.paths import subject_lab
 from cohortframe.model.dictionary import FIELDS, ID, ROSTER
 from cohortframe.operators.study import Study
-from cohortframe.scaling.joins import lookup_join, stored_lookup_join
+from cohortframe.scaling.joins import lookup_join, sifted_join, stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 
 ADD = "add"
@@ -66,7 +66,9 @@ def roster_ids(study: Study) -> DataFrame:
     return study.only(ROSTER.name).rows.select(ID).dropna().distinct()
 
 
-def _new_rows(study: Study, additions: DataFrame) -> DataFrame:
+def new_rows(study: Study, additions: DataFrame) -> DataFrame:
+    """The rows that ``add_participants`` appends."""
+
     def text_for(field: Column) -> Column:
         entries = F.filter("cells", lambda entry: entry["name"] == field["name"])
         return F.try_element_at(entries, F.lit(-1))["text"]
@@ -81,12 +83,13 @@ def add_participants(study: Study, additions: DataFrame) -> Study:
 
     A value goes to whichever table has its column, the last one if a name is repeated. Unknown names are ignored.
     """
-    return study.with_rows(study.rows.unionByName(_new_rows(study, additions)))
+    return study.with_rows(study.rows.unionByName(new_rows(study, additions)))
 
 
 def drop_participants(study: Study, ids: DataFrame) -> Study:
     """Remove all rows of these participants from every table. Rows without an id stay."""
-    return study.with_rows(lookup_join(study.rows, ids.select(ID).distinct(), [ID], "left_anti"))
+    dropped = materialize(ids.select(ID, F.lit(True).alias("_is_dropped")).distinct())
+    return study.with_rows(sifted_join(study.rows, dropped, [ID]).where("_is_dropped IS NULL").drop("_is_dropped"))
 
 
 def effective_additions(changes: DataFrame) -> DataFrame:
@@ -144,11 +147,12 @@ def reconcile(study: Study, subjects: DataFrame, constants: Mapping[str, str] |
     filled from ``subject_identity`` and the ``constants``, which take precedence.
     """
     mismatches = materialize(roster_mismatches(study.only(ROSTER.name).rows, subjects))
-    kept = stored_lookup_join(study.rows, missing_recordings(mismatches), [ID], "left_anti")
+    marked, change_type = sifted_join(study.rows, mismatches, [ID]), F.col("change_type")
+    kept = marked.where(~change_type.eqNullSafe(DROP)).drop("change_type")
     newcomers = unlisted_subjects(mismatches)
     values = subject_identity(F.col(ID)) | {name: F.lit(text) for name, text in (constants or {}).items()}
-    present = stored_lookup_join(study.rows.select("table_name", ID), newcomers, [ID], "left_semi").distinct()
-    added = _new_rows(study, newcomers.select(ID, named_cells(values))).join(present, ["table_name", ID], "left_anti")
+    present = marked.where(change_type == ADD).select("table_name", ID).distinct()
+    added = new_rows(study, newcomers.select(ID, named_cells(values))).join(present, ["table_name", ID], "left_anti")
     return study.with_rows(kept.unionByName(added)), mismatches
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortframe.scaling.bloom import with_bloom_test
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import MEGABYTE, decoded_within, stored_within, task_count
 
@@ -63,6 +64,22 @@ def stored_lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how
     return lookup_join(rows, table, on, how)
 
 
+def sifted_join(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join to a stored table with one row per key, for when most rows find none.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is. The rows that fail it pass by without a
+    shuffle. The candidates are salted with the partition they come from, and each key and salt that occurs is looked up
+    once. That splits any hot key without a sample to find it.
+    """
+    if _can_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), "left")
+    sifted, salted = with_bloom_test(rows, table, on, "_may_match"), [*on, "_salt"]
+    candidates = materialize(sifted.where("_may_match").withColumn("_salt", F.spark_partition_id()))
+    found = candidates.select(*salted).distinct().join(table.hint("merge"), list(on))
+    joined = candidates.join(materialize(found), salted, "left")
+    return joined.unionByName(sifted.where("NOT _may_match"), allowMissingColumns=True).drop("_may_match", "_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner join of two stored tables of distinct rows that may both hold many rows per key.
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import fnmatch
 import io
 import json
 import math
+import os
 from collections.abc import Callable, Iterable
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
@@ -72,3 +75,24 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
     return plan.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the shuffle files that some work writes. They are watched for, since Spark may soon free them."""
+    sizes: dict[str, int] = {}
+
+    def look() -> None:
+        for folder, _, names in os.walk(spark.conf.get("spark.local.dir")):
+            for name in fnmatch.filter(names, "shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    sizes[name] = os.path.getsize(os.path.join(folder, name))
+
+    look()
+    before = sum(sizes.values())
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(work)
+        while wait([running], timeout=0.05).not_done:
+            look()
+    running.result()
+    look()
+    return sum(sizes.values()) - before

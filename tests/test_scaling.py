@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from cohortframe.errors import CurationError
 from cohortframe.scaling import components
 from cohortframe.scaling.as_of import as_of_join
-from cohortframe.scaling.joins import hot_key_hashes, lookup_join, stored_lookup_join, tiled_join
+from cohortframe.scaling.bloom import with_bloom_test
+from cohortframe.scaling.joins import hot_key_hashes, lookup_join, sifted_join, stored_lookup_join, tiled_join
 from cohortframe.scaling.products import collect_cross_products, with_intercept
 from cohortframe.scaling.scratch import materialize, scratch_folder, temporary_tables
 from cohortframe.scaling.sizes import collect_at_most, spread
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import open_run
 from cohortframe.sources.sorted_lines import SortedLines
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan, shuffled_bytes
 from tests.tables import NOON
 
 
@@ -171,3 +172,26 @@ def test_only_the_intermediate_tables_of_a_block_are_removed(spark):
         tables = (before, inside, on_the_side, run.table("output", inside))
         files = [Location.of(spark, table.inputFiles()[0]) for table in tables]
     assert [file.exists() for file in files] == [True, False, False, True]
+
+
+@pytest.mark.parametrize(("most_blocks", "most_strangers"), [(1 << 20, 600), (4, 200_000)])
+def test_a_bloom_filter_passes_every_key_and_few_strangers(spark, monkeypatch, most_blocks, most_strangers):
+    monkeypatch.setattr("cohortframe.scaling.bloom.MOST_BLOCKS", most_blocks)
+    rows, keys = spark.range(200_000).selectExpr("int(id) AS id"), materialize(spark.range(0, 200_000, 20))
+    passing = with_bloom_test(rows, keys, ["id"], "passes").where("passes")
+    counts = dict(passing.groupBy(F.expr("id % 20 = 0")).count().collect())
+    assert counts[True] == 10_000 and counts[False] <= most_strangers
+
+
+def test_a_sifted_join_shuffles_only_candidates_and_takes_no_sample(spark, monkeypatch):
+    monkeypatch.setattr("cohortframe.scaling.joins.BROADCAST_BYTES", 0)
+    monkeypatch.delattr("cohortframe.scaling.joins.hot_key_hashes")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = "CASE WHEN id < 500 THEN '0' WHEN id > 600 THEN string(id) END AS key"
+    rows = materialize(session.range(100_000).selectExpr(key, "sha2(string(id), 256) AS payload"))
+    table = materialize(session.range(0, 110_000, 200).selectExpr("string(id) AS key", "id AS found"))
+    joined = []
+    n_bytes = shuffled_bytes(spark, lambda: joined.append(sifted_join(rows, table, ["key"]).toArrow()))
+    assert_same_rows(joined[0], rows.join(table, "key", "left").toArrow())
+    assert 0 < n_bytes < 100_000 * 64 / 20
