@@ -15,9 +15,12 @@ from cohortframe.functions.expressions import matches
 MISSING_CELL = "n/a"
 NEEDS_QUOTES = '["\t\r\n]'
 
-_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
-_CELL = rf'(?:{_QUOTED}|(?!")(?:[^\t\r\n]++|\r(?!\n))*+)'
-RECORD = rf"{_CELL}(?:\t{_CELL})*+"
+# What a reader hands on in place of a record that is too long to hold. It is no readable text itself.
+TOO_LONG = '"(a record that is too long to be read)'
+
+QUOTED_CELL = '"[^"]*+(?:""[^"]*+)*+"'
+CELL = rf'(?:{QUOTED_CELL}|(?!")(?:[^\t\r\n]++|\r(?!\n))*+)'
+RECORD = rf"{CELL}(?:\t{CELL})*+"
 RECORDS = rf"{RECORD}(?:\r?\n{RECORD})*+"
 
 
@@ -38,7 +41,7 @@ def split_records(text: Column) -> Column:
 
 
 def _raw_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({_QUOTED}|[^\t]*+)\t"))
+    return F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({QUOTED_CELL}|[^\t]*+)\t"))
 
 
 def _unquote(cell: Column) -> Column:

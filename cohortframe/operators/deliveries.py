@@ -21,7 +21,7 @@ from cohortframe.scaling.sizes import spread
 ROWS_PER_BLOCK = 1_000
 
 # Why a file can be unreadable. The first that applies is given.
-_PROBLEMS = ("no_text", "unclosed_quote", "no_header", "record_longer_than_header")
+_PROBLEMS = ("no_text", "record_too_long", "unclosed_quote", "no_header", "record_longer_than_header")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def parse_files(files: DataFrame) -> DataFrame:
     others = [name for name in files.columns if name != "body"]
     text, records, header, problem = F.col("text"), F.col("records"), F.col("header"), F.col("problem")
     has_long_record = F.exists(records, lambda record: tsv.count_cells(record) > F.size(header))
-    found_problem = first_case(*zip((text.isNull(), records.isNull(), header.isNull(), has_long_record), _PROBLEMS))
+    flaws = (text.isNull(), text == tsv.TOO_LONG, records.isNull(), header.isNull(), has_long_record)
     judged = (
         spread(files)
         .withColumn("text", tsv.without_byte_order_mark(F.col("body")))
         .withColumn("records", F.when(tsv.quotes_close(text), tsv.split_records(text)))
         .withColumn("header", tsv.split_cells(F.get(records, 0)))
-        .withColumn("problem", found_problem)
+        .withColumn("problem", first_case(*zip(flaws, _PROBLEMS)))
     )
     parsed = materialize(
         judged.select(

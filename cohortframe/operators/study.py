@@ -108,19 +108,26 @@ class Study:
         cells = rows.select("*", F.posexplode_outer("cells").alias("place", "cell"))
         return cells.withColumn("field", F.get("fields", "place")).drop("cells", "fields", "place")
 
-    def tidied(self) -> Study:
-        """Cells as they are stored: null if missing, and whole numbers in integer columns without decimals."""
+    def tidied(self, share: bool = True) -> Study:
+        """Cells as they are stored: null if missing, and whole numbers in integer columns without decimals.
+
+        Rows that are read in too few pieces are first shared among the cores, unless ``share`` forbids it.
+        """
 
         def tidy(cell: Column, field: Column) -> Column:
             return F.coalesce(F.when(field["is_integer"], whole_number(cell).cast("string")), null_if_missing(cell))
 
         cells = F.zip_with("cells", self.row_fields(), tidy)
-        return self.with_rows(spread(self.rows, busy_share=0.5).withColumn("cells", cells))
+        rows = spread(self.rows, busy_share=0.5) if share else self.rows
+        return self.with_rows(rows.withColumn("cells", cells))
+
+    def line(self) -> Column:
+        """A row's record in its table's file."""
+        return join_cells(F.concat(F.array(ID), "cells")).alias("line")
 
     def lines(self) -> DataFrame:
         """The rows with their record in the table's file, ``line``, in place of their cells."""
-        line = join_cells(F.concat(F.array(ID), "cells")).alias("line")
-        return self.rows.select("table_name", ID, line, *self.rows.drop("table_name", ID, "cells").columns)
+        return self.rows.select("table_name", ID, self.line(), *self.rows.drop("table_name", ID, "cells").columns)
 
     def is_typed(self) -> Column:
         """Whether each of a row's integer columns is missing or whole."""

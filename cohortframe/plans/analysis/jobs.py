@@ -18,7 +18,6 @@ from cohortframe.model.dictionary import (
     NUMERIC_SCORES,
     PHENOTYPE_TABLES,
     ROSTER,
-    SCORES,
 )
 from cohortframe.model.instruments import BFI
 from cohortframe.operators import bootstrap, clustering, correlations, descriptives, meta_analysis, multivariate
@@ -45,9 +44,11 @@ def analysis_table(
     described = (
         F.col(name).alias(name, metadata={"comment": entry["Description"], **entry}) for name, entry in entries.items()
     )
-    with Inputs(spark, data_dir, dataset_root).run("analysis_table", output_dir, walk=False) as run:
+    inputs = Inputs(spark, data_dir, dataset_root)
+    with inputs.run("analysis_table", output_dir) as run:
         run.json("analysis_table.json", entries)
-        return run.table("analysis_table", _settled(spark, data_dir, dataset_root, SCORES).select(*described))
+        settled = settle_participants(inputs.study([ROSTER]), inputs.study(PHENOTYPE_TABLES))
+        return run.table("analysis_table", settled.select(*described))
 
 
 def publish_codebook(
@@ -55,7 +56,7 @@ def publish_codebook(
 ) -> DataFrame:
     """Write the ``codebook``, with each documented column's labelled values and their counts, and the dictionaries."""
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("publish_codebook", output_dir, walk=False) as run:
+    with inputs.run("publish_codebook", output_dir) as run:
         study = inputs.study()
         write_dictionaries(run, study.tables)
         return run.table("codebook", codebook(study))

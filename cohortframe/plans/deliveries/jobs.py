@@ -13,9 +13,9 @@ from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, ROSTER
 from cohortframe.operators import deliveries, intake, roster, sheets
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table
-from cohortframe.sources.inputs import Inputs, fingerprint
+from cohortframe.sources.inputs import Inputs, listing_version
 from cohortframe.sources.location import Location
-from cohortframe.sources.questionnaire_files import read_questionnaire_files
+from cohortframe.sources.questionnaire_files import find_questionnaire_files, read_questionnaire_files
 from cohortframe.sources.run import Run
 from cohortframe.sources.study_files import write_dictionaries, write_study
 from cohortframe.sources.tables import SCHEMAS
@@ -81,8 +81,8 @@ def merge_roster_files(
     The deliveries always come from the ``tsv_files`` table, even if the roster is that of a dataset folder.
     """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("merge_roster_files", output_dir, walk=False) as run:
-        parsed = _parsed_files(run, Inputs(spark, data_dir).tsv_files(F.col("file_name") == ROSTER.file_name))
+    with inputs.run("merge_roster_files", output_dir) as run:
+        parsed = _parsed_files(run, inputs.table("tsv_files").where(F.col("file_name") == ROSTER.file_name))
         listed = inputs.study([ROSTER])
         incoming = deliveries.table_rows(parsed, listed.tables[0].header[1:], "received_at")
         run.report("rows_without_id", incoming.where(F.col(ID).isNull()))
@@ -103,12 +103,13 @@ def _scoring_run(
     """A run with the scored rows of the questionnaire files. It reports unreadable files and skipped instruments."""
     labs = inputs.table("labs") if inputs.data_dir else constant_table(inputs.spark, [], SCHEMAS["labs"])
     labs = sheets.replace_orders(labs, orders) if orders else labs
-    source = files and (files, fingerprint(Location.of(inputs.spark, files)))
+    if files:
+        root = Location.of(inputs.spark, files)
+        listing = find_questionnaire_files(inputs.spark, root)
+        source, delivered = (files, listing_version(listing)), read_questionnaire_files(listing, root, lab)
+    else:
+        source, delivered = None, inputs.tsv_files(F.col("file_name") == intake.QUESTIONNAIRE_FILE)
     with inputs.run(job, output_dir, source=source, lab=lab, orders=orders, skipna=skipna) as run:
-        if files:
-            delivered = read_questionnaire_files(inputs.spark, files, lab)
-        else:
-            delivered = inputs.tsv_files(F.col("file_name") == intake.QUESTIONNAIRE_FILE)
         scored, skipped = intake.score_files(_parsed_files(run, delivered), labs, skipna)
         run.report("skipped_instruments", skipped)
         yield run, scored

@@ -67,8 +67,9 @@ def retest_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_missing_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate a sheet's few gaps from its other answers, and report the error beside that of the item means."""
-    with Inputs(spark, data_dir).run("impute_missing_items", output_dir) as run:
-        estimates, errors = imputation.impute_items(*_responses_and_labs(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    with inputs.run("impute_missing_items", output_dir) as run:
+        estimates, errors = imputation.impute_items(inputs.table("responses"), inputs.table("labs"))
         run.report("held_out_error", errors)
     return estimates
 

@@ -1,14 +1,16 @@
 """Jobs on the eight study tables: the roster and the seven phenotype tables.
 
 The jobs that change them write a complete new set of sorted files to the output folder and return its lines.
-The old tables and all recordings stay as they are.
+The old tables and all recordings stay as they are. Requests are merged into the files of a dataset folder if these are
+sorted already, as every job leaves them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID, PHENOTYPE_TABLES, ROSTER
 from cohortframe.operators import deliveries, layout, roster, study_audits
@@ -16,20 +18,26 @@ from cohortframe.operators.settling import settle_participants
 from cohortframe.operators.sidecars import accepted
 from cohortframe.operators.study import Study
 from cohortframe.plans.sidecars.jobs import conformed_sidecars
-from cohortframe.sources.inputs import Inputs, fingerprint
+from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.location import Location
+from cohortframe.sources.range_merge import merge_changes
 from cohortframe.sources.run import Run
-from cohortframe.sources.study_files import read_participants, read_study, write_study
+from cohortframe.sources.sorted_lines import SortedLines
+from cohortframe.sources.study_files import read_participants, read_study, table_parts, write_study
 
 # Roster values for subjects that are added because they have a folder, unless the caller gives others.
 NEWCOMER_CONSTANTS = {"replication": "unassigned"}
 
 
-def replayed(inputs: Inputs, run: Run, study: Study) -> Study:
-    """Apply the log of requests to ``study`` and report the requests of unknown types."""
+def _logged_requests(inputs: Inputs, run: Run) -> DataFrame:
     changes = inputs.table("roster_changes")
     run.report("unknown_requests", roster.unknown_requests(changes))
-    return roster.replay_changes(study, changes)
+    return changes
+
+
+def replayed(inputs: Inputs, run: Run, study: Study) -> Study:
+    """Apply the log of requests to ``study`` and report the requests of unknown types."""
+    return roster.replay_changes(study, _logged_requests(inputs, run))
 
 
 def reconciled(inputs: Inputs, run: Run, study: Study, constants: Mapping[str, str] | None) -> Study:
@@ -40,8 +48,20 @@ def reconciled(inputs: Inputs, run: Run, study: Study, constants: Mapping[str, s
     return study
 
 
-def _version(spark: SparkSession, file: str | None) -> tuple[str, str] | None:
-    return file and (file, fingerprint(Location.of(spark, file)))
+def _version(spark: SparkSession, file: str | None) -> tuple[str, dict] | None:
+    return file and (file, table_parts(Location.of(spark, file), ""))
+
+
+def _write_changed(
+    inputs: Inputs, run: Run, drops: DataFrame | None = None, additions: DataFrame | None = None, **columns: Column
+) -> SortedLines:
+    """Write the study tables less ``drops`` and with ``additions``, by a merge if they are sorted files."""
+    study = inputs.study()
+    if inputs.dataset_root and (merged := merge_changes(inputs.study_files, drops, additions, columns)):
+        return write_study(run, study, merged)
+    study = study if drops is None else roster.drop_participants(study, drops)
+    study = study if additions is None else roster.add_participants(study, additions)
+    return write_study(run, study.with_rows(study.rows.withColumns(columns)).tidied())
 
 
 def add_participants(
@@ -60,10 +80,12 @@ def add_participants(
         additions = roster.as_additions(read_participants(spark, participants_file))
     else:
         additions = roster.add_requests(inputs.table("roster_changes"))
-    with inputs.run("add_participants", output_dir, walk=False, listed=_version(spark, participants_file)) as run:
-        study = roster.add_participants(inputs.study(), additions)
-        run.report("not_whole_cells", study.not_whole_cells())
-        return write_study(run, study.tidied()).rows
+    with inputs.run("add_participants", output_dir, listed=_version(spark, participants_file)) as run:
+        study = inputs.study()
+        lines = _write_changed(inputs, run, additions=additions, misfit=F.when(~study.is_typed(), F.col("cells"))).rows
+        misfits = lines.where(F.col("misfit").isNotNull()).withColumnRenamed("misfit", "cells")
+        run.report("not_whole_cells", study.with_rows(misfits).not_whole_cells())
+        return lines.drop("misfit")
 
 
 def drop_participants(
@@ -82,8 +104,8 @@ def drop_participants(
         drops = read_participants(spark, participants_file)
     else:
         drops = roster.requests(inputs.table("roster_changes"), roster.DROP)
-    with inputs.run("drop_participants", output_dir, walk=False, listed=_version(spark, participants_file)) as run:
-        return write_study(run, roster.drop_participants(inputs.study(), drops).tidied()).rows
+    with inputs.run("drop_participants", output_dir, listed=_version(spark, participants_file)) as run:
+        return _write_changed(inputs, run, drops=drops).rows
 
 
 def replay_roster_changes(
@@ -94,8 +116,10 @@ def replay_roster_changes(
     A restart begins from the unchanged input again, so no request is applied twice.
     """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("replay_roster_changes", output_dir, walk=False) as run:
-        return write_study(run, replayed(inputs, run, inputs.study()).tidied()).rows
+    with inputs.run("replay_roster_changes", output_dir) as run:
+        changes = _logged_requests(inputs, run)
+        drops, additions = roster.requests(changes, roster.DROP), roster.effective_additions(changes)
+        return _write_changed(inputs, run, drops, additions).rows
 
 
 def reconcile_dataset(
@@ -129,7 +153,7 @@ def sort_tables(
     study = inputs.study()
     if strict:
         study.require_types()
-    with inputs.run("sort_tables", output_dir, walk=False) as run:
+    with inputs.run("sort_tables", output_dir) as run:
         lines = write_study(run, study.with_rows(study.rows.withColumn("typed_ok", study.is_typed())).tidied())
     return lines.numbered("line_no").select("table_name", "line_no", ID, "line", "typed_ok")
 

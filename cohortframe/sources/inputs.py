@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import json
-from collections.abc import Container, Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property, reduce
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,18 @@ from cohortframe.operators.study import Study
 from cohortframe.scaling.sizes import constant_table
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, open_run
-from cohortframe.sources.sidecar_files import read_sidecars
-from cohortframe.sources.storage import Entry
-from cohortframe.sources.study_files import read_study
+from cohortframe.sources.sidecar_files import is_sidecar_file, read_sidecars
+from cohortframe.sources.study_files import StudyFiles, read_study_files, study_file_names, table_parts
 from cohortframe.sources.tables import SCHEMAS, read_table, to_naming_rules, to_template
 from cohortframe.sources.tree import list_files
 from cohortframe.sources.tsv_blocks import read_blocks
 
+# The inputs that a dataset folder holds. A Parquet table is named by its file.
+_STUDY_TABLES = "study-tables"
+_ALL_FILES = "file-listing"
+_SIDECAR_FILES = "sidecar-files"
+_TSV_FILES = "tab-separated-files"
+
 
 class Inputs:
     """The Parquet tables in ``data_dir``.
@@ -38,43 +43,63 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self.dataset_root = dataset_root
+        self._tables: dict[str, DataFrame] = {}
+        self._read: set[str] = set()
+        self._run: Run | None = None
+        self._lock = RLock()
 
-    def run(
-        self, job: str, output_dir: str | None, walk: bool = True, **settings: object
-    ) -> AbstractContextManager[Run]:
-        """A run of ``job`` over these inputs. It cannot be resumed after a file of them has changed.
+    @contextmanager
+    def run(self, job: str, output_dir: str | None, **settings: object) -> Iterator[Run]:
+        """A run of ``job`` that pins the version of each input as it is first read.
 
-        A job that reads only the study tables of a dataset folder need not ``walk`` the rest of it.
+        It cannot be resumed after one of those has changed, even if the stage that read it is finished. Whatever the
+        job does not read may change freely.
         """
-        inputs = {"data_dir": self.data_dir, "dataset_root": self.dataset_root}
-        if self.data_dir:
-            tables = [f"{name}.parquet" for name in SCHEMAS]
-            inputs["tables"] = fingerprint(Location.of(self.spark, self.data_dir), tables)
-        if self.dataset_root:
-            root = Location.of(self.spark, self.dataset_root)
-            study_files = [ROSTER.file_name, "phenotype"]
-            inputs["files"] = self._listing_fingerprint(root, output_dir) if walk else fingerprint(root, study_files)
-        return open_run(self.spark, job, output_dir, **inputs, **settings)
-
-    def _listing_fingerprint(self, root: Location, output_dir: str | None) -> int | None:
-        """A hash of the names, sizes and times in the dataset folder. Derived data, such as outputs, is left out."""
-        path = F.concat(F.lit(root.path), "path")
-        is_input = ~path.startswith(f"{root.path}/derivatives")
-        if output_dir:
-            is_input &= ~path.startswith(Location.of(self.spark, output_dir).path)
-        version = F.xxhash64("path", "size_bytes", F.when(F.col("is_file"), F.col("modified_at")))
-        return self.manifest.where(is_input).agg(F.bit_xor(version)).first()[0]
+        places = {"data_dir": self.data_dir, "dataset_root": self.dataset_root}
+        try:
+            with open_run(self.spark, job, output_dir, **places, **settings) as self._run:
+                self._read.update(self._run.pinned_inputs())
+                for name in sorted(self._read):
+                    self._run.pin_input(name, self._version(name))
+                yield self._run
+        finally:
+            self._run = None
+
+    def _note(self, name: str) -> None:
+        with self._lock:
+            if self._run and name not in self._read:
+                self._run.pin_input(name, self._version(name))
+            self._read.add(name)
+
+    def _version(self, name: str) -> str:
+        if name.endswith(".parquet"):
+            return _table_version(self.spark, Location.of(self.spark, self.data_dir) / name)
+        root = Location.of(self.spark, self.dataset_root)
+        if name == _STUDY_TABLES:
+            parts = [table_parts(root, file_name) for file_name in study_file_names(root).values()]
+            return hashlib.sha256(repr(parts).encode()).hexdigest()
+        # Derived data is left out, since outputs and their state may lie there.
+        path, own = F.concat(F.lit(root.path), "path", F.lit("/")), self._run.root.path
+        derived = (f"{root.path}/derivatives/", f"{own}/", f"{own}.")
+        is_derived = F.exists(F.lit(list(derived)), lambda prefix: path.startswith(prefix))
+        is_read = {_ALL_FILES: F.lit(True), _SIDECAR_FILES: is_sidecar_file(), _TSV_FILES: _is_tsv_file()}[name]
+        return listing_version(self._listing.where(is_read & ~is_derived))
 
     def table(self, name: str) -> DataFrame:
         """One of the Parquet tables."""
         if self.data_dir is None:
             raise FileNotFoundError(f"the job needs a data folder with the table {name}")
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        self._note(f"{name}.parquet")
+        return self._tables[name]
 
     def optional_table(self, name: str) -> DataFrame | None:
-        """A Parquet table that a study need not have."""
-        is_there = self.data_dir and (Location.of(self.spark, self.data_dir) / f"{name}.parquet").exists()
-        return self.table(name) if is_there else None
+        """A Parquet table that a study need not have. Its absence is pinned as well."""
+        if self.data_dir is None:
+            return None
+        self._note(f"{name}.parquet")
+        return self.table(name) if (Location.of(self.spark, self.data_dir) / f"{name}.parquet").exists() else None
 
     @cached_property
     def naming_rules(self) -> Sequence[NamingRule]:
@@ -96,7 +121,7 @@ class Inputs:
     def study(self, tables: Sequence[Table] | None = None) -> Study:
         """The given study tables, by default all that there are."""
         if self.dataset_root:
-            return self._study_files.covering(tables) if tables else self._study_files
+            return self.study_files.study.covering(tables) if tables else self.study_files.study
         tables = tables or STUDY_TABLES
         parts = [Study.from_wide(self.table("participants"), [ROSTER])] if ROSTER in tables else []
         if phenotype_tables := [table for table in tables if not table.is_roster]:
@@ -104,15 +129,23 @@ class Inputs:
         return reduce(Study.union, parts)
 
     @cached_property
-    def _study_files(self) -> Study:
-        return read_study(self.spark, self.dataset_root)
+    def study_files(self) -> StudyFiles:
+        """The study tables of the dataset folder, with where their rows lie."""
+        files = read_study_files(self.spark, Location.of(self.spark, self.dataset_root))
+        self._note(_STUDY_TABLES)
+        return files
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return list_files(self.spark, self.dataset_root)
 
     @cached_property
     def manifest(self) -> DataFrame:
         """Every file and folder. A dataset folder knows no checksums, and a file's lab is that in its subject."""
         if not self.dataset_root:
             return self.table("file_manifest")
-        return list_files(self.spark, self.dataset_root).select(
+        self._note(_ALL_FILES)
+        return self._listing.select(
             "path",
             "is_file",
             subject_lab(subject_of(F.col("path"))).alias("lab"),
@@ -127,7 +160,8 @@ class Inputs:
         """The sidecars as delivered."""
         if not self.dataset_root:
             return self.table("sidecars")
-        return read_sidecars(self.spark, self.dataset_root, listing=self.manifest)
+        self._note(_SIDECAR_FILES)
+        return read_sidecars(self.spark, self.dataset_root, listing=self._listing)
 
     def tsv_files(self, wanted: Column | None = None) -> DataFrame:
         """The delivered tab-separated files, or those whose ``file_name`` is ``wanted``.
@@ -137,27 +171,31 @@ class Inputs:
         wanted = F.lit(True) if wanted is None else wanted
         if not self.dataset_root:
             return self.table("tsv_files").where(wanted)
-        files = self.manifest.where(F.col("is_file") & F.col("path").endswith(".tsv")).select(
+        self._note(_TSV_FILES)
+        files = self._listing.where(_is_tsv_file()).select(
             F.xxhash64("path").alias("file_id"),
-            "lab",
+            subject_lab(subject_of(F.col("path"))).alias("lab"),
             F.substr("path", F.lit(2)).alias("file_name"),
-            F.col("uploaded_at").alias("received_at"),
+            F.col("modified_at").alias("received_at"),
             "path",
             "size_bytes",
         )
         return read_blocks(files.where(wanted), Location.of(self.spark, self.dataset_root)).drop("path", "size_bytes")
 
 
-def fingerprint(place: Location, names: Container[str] | None = None) -> str:
-    """A hash of the names, sizes and times of a file, or of the files below a folder or below some ``names`` in it."""
+def _is_tsv_file() -> Column:
+    return F.col("is_file") & F.col("path").endswith(".tsv")
+
+
+def listing_version(listing: DataFrame) -> str:
+    """A digest of the names, sizes and times in a listing, which tasks reduce. A folder's time does not count."""
+    version = F.xxhash64("path", "size_bytes", F.when(F.col("is_file"), F.col("modified_at")))
+    return "{} entries, {}".format(*listing.agg(F.count("*"), F.bit_xor(version)).first())
 
-    def versions(folder: Location, entries: Iterable[Entry]) -> list:
-        return [
-            entry if entry.is_file else [entry.name, versions(folder / entry.name, (folder / entry.name).entries())]
-            for entry in sorted(entries)
-        ]
 
-    if not place.is_folder():
-        return repr(place.storage.status(place.path))
-    chosen = (entry for entry in place.entries() if names is None or entry.name in names)
-    return hashlib.sha256(json.dumps(versions(place, chosen)).encode()).hexdigest()
+def _table_version(spark: SparkSession, table: Location) -> str:
+    if not table.is_folder():
+        return repr(table.storage.status(table.path))
+    files = spark.read.load(table.pattern, "binaryFile", recursiveFileLookup=True)
+    listing = files.selectExpr("path", "true AS is_file", "length AS size_bytes", "modificationTime AS modified_at")
+    return listing_version(listing)

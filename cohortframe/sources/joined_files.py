@@ -1,41 +1,119 @@
-"""Joining the pieces that tasks have written into one file, without sending the lines through one of them."""
+"""Joining the pieces that tasks have written into one file. No byte of them passes through the session."""
 
 from __future__ import annotations
 
-import shutil
-from collections.abc import Sequence
+import io
+import logging
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.location import Location
 from cohortframe.sources.storage import HadoopStorage
+from cohortframe.sources.uploads import COPY_BYTES, Upload
 
-BYTES_PER_TASK = 128 * MEGABYTE
+log = logging.getLogger(__name__)
 
+# Parts are larger only if a file would otherwise have more than its store allows.
+PART_BYTES = 128 * MEGABYTE
 
-def join_files(spark: SparkSession, groups: Sequence[Sequence[Location]]) -> list[Location]:
-    """One file per group of pieces, holding their bytes in order. The pieces are used up.
 
-    On a mounted file system, tasks copy the pieces side by side to their offsets behind the first one; a retried
-    task writes the same bytes again. Any other storage is asked to concatenate them itself.
+class _Joining(NamedTuple):
+    """A file's upload, its pieces, and the offsets at which the pieces and the parts begin and the last ones end."""
+
+    upload: Upload
+    pieces: Sequence[Location]
+    piece_bounds: Sequence[int]
+    part_bounds: Sequence[int]
+
+    def put_part(self, number: int) -> str:
+        start, end = self.part_bounds[number - 1 : number + 1]
+        content = _Stretch(self.pieces, self.piece_bounds, start, end)
+        return self.upload.put_part(number, start, io.BufferedReader(content, COPY_BYTES))
+
+
+def join_files(spark: SparkSession, files: Mapping[Location, Sequence[Location]]) -> None:
+    """Make each file appear whole with the bytes of its pieces in order. The pieces may be used up.
+
+    Tasks upload even stretches of the pieces as the parts of one object, and the session only commits their receipts.
+    A store that takes no parts but can concatenate files, as HDFS can, is asked to do that.
     """
-    if isinstance(storage := groups[0][0].storage, HadoopStorage):
-        return [Location(storage, storage.concatenate([piece.path for piece in pieces])) for pieces in groups]
-    copies, n_bytes = [], 0
-    for first, *others in groups:
-        sizes = [piece.size() for piece in others]
-        offsets = accumulate(sizes, initial=first.size())
-        copies += ((piece.path, first.path, offset) for piece, offset in zip(others, offsets))
-        n_bytes += sum(sizes)
-    if copies:
-        spark.sparkContext.parallelize(copies, min(len(copies), 1 + n_bytes // BYTES_PER_TASK)).foreach(_copy_piece)
-    return [pieces[0] for pieces in groups]
-
-
-def _copy_piece(copy: tuple[str, str, int]) -> None:
-    source_path, target_path, offset = copy
-    with open(source_path, "rb") as source, open(target_path, "r+b") as target:
-        target.seek(offset)
-        shutil.copyfileobj(source, target, 4 * MEGABYTE)
+    joinings: list[_Joining] = []
+    try:
+        for target, pieces in files.items():
+            if whole := pieces[0] if len(pieces) == 1 else _concatenated(pieces):
+                whole.move_to(target)
+            else:
+                joinings.append(_begin(target, pieces))
+        for receipts in reversed(_put_parts(spark, joinings) if joinings else []):
+            joinings[-1].upload.complete(receipts)
+            joinings.pop()
+    finally:
+        for unfinished in joinings:
+            unfinished.upload.abort()
+
+
+def _concatenated(pieces: Sequence[Location]) -> Location | None:
+    storage, whole = pieces[0].storage, pieces[0].with_suffix(".concatenated")
+    if pieces[0].direct().storage.takes_parts or not isinstance(storage, HadoopStorage):
+        return None
+    return whole if storage.concatenate([piece.path for piece in pieces], whole.path) else None
+
+
+def _begin(target: Location, pieces: Sequence[Location]) -> _Joining:
+    bounds = list(accumulate((piece.size() for piece in pieces), initial=0))
+    pieces = [piece.direct() for piece in pieces]
+    upload = target.direct().begin_upload(draft=pieces[0].with_suffix(".joined"))
+    if upload.most_parts == 1:
+        log.warning("%s is written by a single task, since its store neither takes parts nor joins files", target.uri)
+    part_bytes = max(PART_BYTES, -(-bounds[-1] // upload.most_parts))
+    return _Joining(upload, pieces, bounds, [0, *range(part_bytes, bounds[-1], part_bytes), bounds[-1]])
+
+
+def _put_parts(spark: SparkSession, joinings: Sequence[_Joining]) -> list[list[str]]:
+    """Put every part in a task of its own, and return each file's receipts."""
+    parts = [(joining, number) for joining in joinings for number in range(1, len(joining.part_bounds))]
+
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            receipts = [_Joining.put_part(*parts[place]) for place in batch["id"].to_pylist()]
+            yield batch.append_column("receipt", pa.array(receipts, pa.string()))
+
+    done = spark.range(len(parts), numPartitions=len(parts)).mapInArrow(put, "id long, receipt string")
+    receipts = (receipt for _, receipt in sorted(done.collect()))
+    return [[next(receipts) for _ in joining.part_bounds[1:]] for joining in joinings]
+
+
+class _Stretch(io.RawIOBase):
+    """Some bytes of the pieces, taken end to end, as a file. It can be sought, since a client rereads it to retry."""
+
+    def __init__(self, pieces: Sequence[Location], bounds: Sequence[int], start: int, end: int) -> None:
+        self._pieces, self._bounds, self._start, self._end, self._position = pieces, bounds, start, end, start
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = (self._start, self._position, self._end)[whence] + offset
+        return self._position - self._start
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._end:
+            return 0
+        place = bisect_right(self._bounds, self._position) - 1
+        n_bytes = min(len(buffer), min(self._end, self._bounds[place + 1]) - self._position)
+        with self._pieces[place].open() as piece:
+            content = piece.read_at(n_bytes, self._position - self._bounds[place])
+        if len(content) < n_bytes:
+            raise OSError(f"{self._pieces[place].uri} has been cut short")
+        buffer[:n_bytes] = content
+        self._position += n_bytes
+        return n_bytes

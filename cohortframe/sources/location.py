@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from cohortframe.sources.storage import LOCAL_ROOT, ArrowStorage, Entry, HadoopStorage
+from cohortframe.sources.storage import LOCAL_ROOT, ArrowStorage, Entry, HadoopStorage, direct_storage
+from cohortframe.sources.uploads import Upload
 
 _URI = re.compile(r"(?P<root>[A-Za-z][A-Za-z0-9+.-]*:(?=/)(?://[^/]*)?)(?P<path>.*)", re.DOTALL)
 
@@ -31,7 +32,17 @@ class Location:
             default = spark.sql("SET fs.defaultFS").first()["value"]
             path = LOCAL_ROOT + os.path.abspath(path) if default.startswith(LOCAL_ROOT) else _on_cluster(default, path)
         root, path = _URI.fullmatch(path).groups()
-        return cls(ArrowStorage(LOCAL_ROOT) if root.startswith(LOCAL_ROOT) else HadoopStorage(spark, root), path)
+        return cls(direct_storage(root) if root.startswith(LOCAL_ROOT) else HadoopStorage(spark, root), path)
+
+    @classmethod
+    def in_task(cls, uri: str) -> Location:
+        """The place that a URI or a mounted path names, reached without a session."""
+        root, path = (_URI.fullmatch(uri) or _URI.fullmatch(LOCAL_ROOT + os.path.abspath(uri))).groups()
+        return cls(direct_storage(root), path)
+
+    def direct(self) -> Location:
+        """The same place as tasks reach it. They know nothing of Hadoop's mount tables, so these are looked through."""
+        return Location.in_task(self.storage.resolve(self.path)) if isinstance(self.storage, HadoopStorage) else self
 
     @property
     def uri(self) -> str:
@@ -93,17 +104,21 @@ class Location:
         self.storage.write(self.path, chunks)
 
     def publish(self, chunks: Iterable[bytes | pa.Buffer], staging: Location) -> None:
-        """Write the file in ``staging`` and then rename it, so that it appears whole or not at all."""
-        draft = staging.new_child("file")
-        draft.write(chunks)
-        draft.move_to(self)
-
-    def publish_text(self, text: str, staging: Location) -> None:
-        """``publish`` a small text. In an object store that takes one upload, which is all or nothing anyway."""
+        """Write the file so that it appears whole or not at all: in one upload, or in ``staging`` and then renamed."""
         if self.storage.is_object_store:
-            self.write([text.encode()])
+            self.write(chunks)
         else:
-            self.publish([text.encode()], staging)
+            (draft := staging.new_child("file")).write(chunks)
+            draft.move_to(self)
+
+    def publish_text(self, text: str, staging: Location) -> None:
+        """``publish`` a small text."""
+        self.publish([text.encode()], staging)
+
+    def begin_upload(self, draft: Location) -> Upload:
+        """Start to write this ``direct`` file in parts. A store that needs a place for them uses ``draft``."""
+        self._make_parent()
+        return self.storage.begin_upload(self.path, draft.path)
 
     def move_to(self, target: Location) -> None:
         """Rename this file or folder, making the folders above the target."""

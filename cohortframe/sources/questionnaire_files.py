@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,21 +14,24 @@ from cohortframe.sources.tree import list_files
 from cohortframe.sources.tsv_blocks import read_blocks
 
 
-def read_questionnaire_files(spark: SparkSession, path: str, lab: str | None = None) -> DataFrame:
-    """One file of any name, or every ``sourcedata/questionnaires.tsv`` below a folder, in blocks.
+def find_questionnaire_files(spark: SparkSession, root: Location) -> DataFrame:
+    """The listing of one file of any name, or of every ``sourcedata/questionnaires.tsv`` below a folder."""
+    if root.is_folder():
+        return list_files(spark, root.uri).where(F.col("is_file") & F.col("path").endswith(f"/{QUESTIONNAIRE_FILE}"))
+    if (file := root.storage.status(root.path)) is None:
+        raise FileNotFoundError(root.uri)
+    modified_at = datetime(1970, 1, 1) + timedelta(microseconds=file.modified_micros)
+    row = {"path": "", "is_file": True, "size_bytes": file.size_bytes, "modified_at": modified_at.isoformat()}
+    return constant_table(spark, [row], "path string, is_file boolean, size_bytes bigint, modified_at timestamp_ntz")
+
+
+def read_questionnaire_files(files: DataFrame, root: Location, lab: str | None = None) -> DataFrame:
+    """The listed files in blocks.
 
     The files are ``lab``'s or, without one, each is that of the lab whose code names the folder that its
     ``sourcedata`` lies in. A file's id is the hash of its path below the folder, and it was received when it was last
     changed.
     """
-    root = Location.of(spark, path)
-    if root.is_folder():
-        files = list_files(spark, path).where(F.col("is_file") & F.col("path").endswith(f"/{QUESTIONNAIRE_FILE}"))
-    elif root.exists():
-        schema = "path string, size_bytes bigint, modified_at timestamp_ntz"
-        files = constant_table(spark, [{"path": "", "size_bytes": root.size()}], schema)
-    else:
-        raise FileNotFoundError(root.uri)
     folder = F.try_element_at(F.split(F.concat(F.lit(root.path), "path"), "/"), F.lit(-3))
     described = files.select(
         F.xxhash64("path").alias("file_id"),

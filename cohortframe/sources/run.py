@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 REPORTS = "derivatives/reports"
 _STARTED = "derivatives/run/started.json"
 _FINISHED = "derivatives/run/finished"
+_VERSIONS = "derivatives/run/inputs"
 _SIDE_STEPS = 8
 
 
@@ -46,7 +47,7 @@ def open_run(spark: SparkSession, job: str, output_dir: str | None, **settings:
     elif not is_unfinished(root):
         raise FileExistsError(f"{root.uri} exists and is not an unfinished run")
     elif (started := json.loads((root / _STARTED).read_text())).get("identity") != identity:
-        raise FileExistsError(f"{root.uri} holds no run of {job} on the same input, or a file has since changed")
+        raise FileExistsError(f"{root.uri} holds no run of {job} with the same settings, or a file has since changed")
     log.info("%s writes to %s", job, root.uri)
     with Run(spark, root, _state_folder(root, started)) as run:
         yield run
@@ -73,7 +74,7 @@ class Run:
         self.spark = spark
         self.root = root
         self.staging = state / "staging"
-        self._state = state
+        self.state = state
         self._pool = ThreadPoolExecutor(_SIDE_STEPS)
         self._side_steps: list[Future] = []
 
@@ -86,6 +87,21 @@ class Run:
             for step in self._side_steps:
                 step.result()
 
+    def pinned_inputs(self) -> list[str]:
+        """The names of the inputs that this run, in any attempt, has read so far."""
+        folder = self.root / _VERSIONS
+        return [entry.name for entry in folder.entries() if not entry.name.startswith(".")] if folder.exists() else []
+
+    def pin_input(self, name: str, version: str) -> None:
+        """Record the version of an input before anything is made from it. Refuse any other in a later attempt."""
+        self.text(f"{_VERSIONS}/{name}", version)
+        if (self.root / _VERSIONS / name).read_text() != version:
+            raise FileExistsError(f"{self.root.uri} was begun from {name}, which has since changed")
+
+    def at(self, root: Location) -> Run:
+        """The same run, writing to another folder."""
+        return Run(self.spark, root, self.state)
+
     def meanwhile(self, step: Callable[[], object]) -> Future:
         """Start a step on the side, where it fills cores that the main line of work leaves idle."""
         future = self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step))
@@ -118,9 +134,9 @@ class Run:
 
     def stage(self, name: str, work: Callable[[Run], DataFrame]) -> DataFrame:
         """Do ``work`` with all its reports and keep the table that it returns. A resumed run only reads that table."""
-        result = self._state / f"{name}.parquet"
+        result = self.state / f"{name}.parquet"
         if is_committed(result):
             return self.spark.read.parquet(result.pattern)
-        with Run(self.spark, self.root, self._state) as stage:
+        with self.at(self.root) as stage:
             rows = work(stage)
         return self._store(result, rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.functions.json_tokens import indented
@@ -13,7 +13,13 @@ from cohortframe.operators.layout import subject_entries
 from cohortframe.operators.sidecars import accepted, conformed_json, of_task
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run
-from cohortframe.sources.tree import is_writable_path, list_files, read_files, share_out, write_files
+from cohortframe.sources.tree import is_writable_path, list_files, read_files, share_out
+from cohortframe.sources.written_files import write_files
+
+
+def is_sidecar_file() -> Column:
+    """Whether a row of a listing is a subject's EEG sidecar."""
+    return F.col("is_file") & F.col("path").startswith("/sub-") & F.col("path").endswith("_eeg.json")
 
 
 def read_sidecars(
@@ -24,17 +30,18 @@ def read_sidecars(
     ``task`` keeps only that task's sidecars. ``listing`` saves the walk if the caller has already made it.
     """
     listing = list_files(spark, root) if listing is None else listing
-    files = of_task(subject_entries(listing).where(F.col("is_file") & F.col("path").endswith("_eeg.json")), task)
+    files = of_task(subject_entries(listing).where(is_sidecar_file()), task)
     files = files.select("path", subject_lab(F.col(ID)).alias("lab"), F.col("modified_at").alias("uploaded_at"))
     return read_files(share_out(files, files.count()), Location.of(spark, root), "doc")
 
 
-def write_sidecars(run: Run, conformed: DataFrame, template: Template) -> int:
-    """Write each accepted sidecar under its path, keys in template order, and return how many.
+def write_sidecars(run: Run, conformed: DataFrame, template: Template) -> None:
+    """Write each accepted sidecar under its path, keys in template order, and report the checksums of the files.
 
-    A path that would leave the output folder, or that no file can have, is reported instead.
+    A resumed run writes only those that it lacks. A path that would leave the output folder, or that no file can have,
+    is reported instead.
     """
-    is_writable, columns = is_writable_path(F.col("path"), run.root), ["path", conformed_json(template).alias("text")]
-    run.report("unwritable_sidecars", accepted(conformed).where(~is_writable).select(*columns))
-    writable = share_out(accepted(conformed).where(is_writable), conformed.count())
-    return write_files(writable.select(*columns), run.root, run.staging, indented)
+    is_writable = is_writable_path(F.col("path"), run.root)
+    files = accepted(conformed).select("path", conformed_json(template).alias("text"))
+    run.report("unwritable_sidecars", files.where(~is_writable))
+    run.report("written_sidecars", write_files(run, "written_sidecars", files.where(is_writable), indented))

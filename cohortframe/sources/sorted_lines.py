@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import constant
 from cohortframe.scaling.scratch import materialize
+from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
 
 PARTS_SETTING = "spark.cohortframe.tablesAsParts"
 
+# The column that orders runs of lines which were sorted apart.
+STRETCH = "_stretch"
+
+# Tables of no more bytes than this in all are written by one task, which leaves nothing to join.
+ONE_PIECE_BYTES = 16 * MEGABYTE
+
 # A monotonically increasing id holds the row's number within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -29,22 +36,30 @@ class TextFile(NamedTuple):
     header: str
 
 
+def sorted_by(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort. The number of the source partition breaks ties, so that a mass of equal rows is split over tasks."""
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
+
+
 class SortedLines:
     """Rows with a ``table_name`` and a ``line``, stored with their ``_place`` in the given order.
 
-    Only a count per table and partition of the sort is collected, and ``spark.sql.shuffle.partitions`` bounds these.
-    The number of the source partition breaks ties, so that a mass of equal rows is split over several tasks.
+    Without an ``order`` they must be in order already: by ``STRETCH``, then by partition, then as they lie in it.
+    Only a count per table, stretch and partition is collected.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        self._columns = rows.columns
-        ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy("table_name", *order, "_source")
-        self._stored = materialize(ordered.drop("_source").withColumn("_place", F.monotonically_increasing_id()))
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str] | None = None) -> None:
+        self._columns = rows.drop(STRETCH).columns
+        if order is not None:
+            rows = sorted_by(rows, ["table_name", *order]).withColumn(STRETCH, F.lit(0))
+        self._stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
         self._partition = F.shiftright("_place", _ROW_BITS).cast("int")
-        parts = self._stored.groupBy("table_name", self._partition.alias("partition")).agg(
-            F.min("_place").alias("first_place"), F.count("*").alias("n_lines")
+        parts = self._stored.groupBy("table_name", STRETCH, self._partition.alias("partition")).agg(
+            F.min("_place").alias("first_place"),
+            F.count("*").alias("n_lines"),
+            F.sum(F.octet_length("line") + 1).alias("n_bytes"),
         )
-        self._parts = sorted(parts.collect(), key=lambda part: part["first_place"])
+        self._parts = sorted(parts.collect(), key=lambda part: (part[STRETCH], part["first_place"]))
         self._first_places = {part["table_name"]: part["first_place"] for part in reversed(self._parts)}
 
     @property
@@ -58,7 +73,7 @@ class SortedLines:
         return sum(part["n_lines"] for part in self._parts)
 
     def numbered(self, column: str) -> DataFrame:
-        """The stored rows with their place in their table, from 1."""
+        """The stored rows, which must have been given an ``order``, with their place in their table, from 1."""
         sizes = Counter()
         for part in self._parts:
             sizes[part["partition"]] += part["n_lines"]
@@ -74,11 +89,11 @@ class SortedLines:
     def write(self, files: Mapping[str, TextFile], root: Location, staging: Location) -> None:
         """Write each named table that is not there yet as one text file, an empty one as its header alone.
 
-        Every task writes the stretch of stored lines that it reads, with no further shuffle. The pieces are then
-        joined in storage, so the file is the same at every size.
+        Every task writes the stretch of stored lines that it reads, with no further shuffle. The pieces then
+        become one object through ``join_files``, so the file is the same at every size and on every store.
 
         If ``PARTS_SETTING`` is true, a table with lines becomes a folder of the ordered pieces, each under the header.
-        They are only renamed, which spares a store that cannot join files a copy of every byte in one stream.
+        They are only renamed, which suits a store that can neither take parts nor join files.
         """
         spark = self._stored.sparkSession
         as_parts = spark.conf.get(PARTS_SETTING, "false").lower() == "true"
@@ -93,8 +108,7 @@ class SortedLines:
             for file, parts in zip(files.values(), pieces):
                 _commit_parts(parts, staging.new_child("parts"), root / file.name)
         else:
-            for file, joined in zip(files.values(), join_files(spark, pieces)):
-                joined.move_to(root / file.name)
+            join_files(spark, {root / file.name: own for file, own in zip(files.values(), pieces)})
 
     def _first_place(self) -> Column:
         return constant(self._first_places, "map<string,bigint>")[F.col("table_name")]
@@ -105,16 +119,18 @@ class SortedLines:
         file = constant(entries, "map<string,struct<number:int,header:string>>")[F.col("table_name")]
         # A task reads whole splits of the stored files, and a split holds consecutive lines.
         file_number = F.regexp_extract("_metadata.file_name", r"-c([0-9]+)[.]", 1).cast("int")
-        split = (self._partition, file_number, F.col("_metadata.file_block_start"))
-        lines = self._stored.where(F.col("table_name").isin(list(files))).select(
-            F.concat_ws("_", file["number"], *split).alias("piece"), "_place", "table_name", "line"
-        )
+        split = (STRETCH, self._partition, file_number, F.col("_metadata.file_block_start"))
+        is_small = not as_parts and sum(part["n_bytes"] for part in self._parts) <= ONE_PIECE_BYTES
+        piece = F.concat_ws("_", file["number"], *(() if is_small else split)).alias("piece")
+        lines = self._stored.where(F.col("table_name").isin(list(files)))
+        lines = lines.select(piece, STRETCH, "_place", "table_name", "line")
+        if is_small:
+            lines = lines.coalesce(1)
         if as_parts:
             lines = lines.join(F.broadcast(lines.groupBy("piece").agg(F.min("_place").alias("first_place"))), "piece")
         header = F.when(F.col("_place") == (F.col("first_place") if as_parts else self._first_place()), file["header"])
-        lines = lines.select("piece", "_place", F.concat_ws("\n", header, "line"))
-        writer = lines.sortWithinPartitions("piece", "_place").drop("_place").write.partitionBy("piece")
-        writer.option("maxRecordsPerFile", 0).text(folder.uri, "none")
+        text = lines.sortWithinPartitions("piece", STRETCH, "_place").select("piece", F.concat_ws("\n", header, "line"))
+        text.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder.uri, "none")
 
         names = [entry.name.removeprefix("piece=") for entry in folder.entries() if not entry.is_file]
         pieces: list[list[Location]] = [[] for _ in files]

@@ -1,15 +1,20 @@
-"""The two ways to reach a file system from Python.
+"""The ways to reach a file system from Python: directly, as tasks must, and through the session's JVM.
 
-Both take absolute paths below a root such as ``s3a://bucket``. ``Location`` chooses between them and says what
+All take absolute paths below a root such as ``s3a://bucket``. ``Location`` chooses between them and says what
 their operations mean.
 """
 
 from __future__ import annotations
 
 import os
+import stat
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from typing import NamedTuple
+from importlib import import_module
+from importlib.util import find_spec
+from itertools import islice
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -17,10 +22,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
+from cohortframe.sources.uploads import MountedUpload, MultipartUpload, StreamedUpload, Upload
+
 LOCAL_ROOT = "file:"
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OBJECT_STORES = ("s3", "s3a", "s3n", "gs")
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_ARROW_SCHEMES = dict.fromkeys(_S3_SCHEMES, "s3")
+_OBJECT_STORES = (*_S3_SCHEMES, "gs")
 
 
 class Entry(NamedTuple):
@@ -32,8 +40,23 @@ class Entry(NamedTuple):
     modified_micros: int | None
 
 
+class Unseen(NamedTuple):
+    """A name in a folder that a listing has left for another task to look at."""
+
+    name: str
+
+
+class NameRange(NamedTuple):
+    """The names in a folder that sort ``after`` one text and not after another, if there is one."""
+
+    after: str = ""
+    until: str | None = None
+
+
 class ArrowStorage:
-    """A file system through Arrow: a mounted one anywhere, and any other inside tasks, which cannot call the JVM."""
+    """Any file system that Arrow knows, for tasks, which cannot call the JVM."""
+
+    takes_parts = False
 
     def __init__(self, root: str) -> None:
         self.root = root
@@ -54,13 +77,15 @@ class ArrowStorage:
         return None if info.type == pafs.FileType.NotFound else _arrow_entry(info)
 
     def entries(self, path: str) -> Iterator[Entry]:
-        if self.root == LOCAL_ROOT:
-            # Arrow would follow links to folders, and hold the whole listing at once.
-            with os.scandir(path) as listing:
-                yield from map(_local_entry, listing)
-        else:
-            filesystem, path = self._find(path)
-            yield from map(_arrow_entry, filesystem.get_file_info(pafs.FileSelector(path)))
+        filesystem, path = self._find(path)
+        return map(_arrow_entry, filesystem.get_file_info(pafs.FileSelector(path)))
+
+    def page(self, path: str, names: NameRange, size: int) -> Iterator[Entry | Unseen | NameRange]:
+        """About ``size`` entries of a folder, then its rest in shares. Arrow cannot page, so here all are entries."""
+        return self.entries(path)
+
+    def begin_upload(self, path: str, draft: str) -> Upload:
+        return StreamedUpload(self, path, draft)
 
     def open(self, path: str) -> pa.NativeFile:
         filesystem, path = self._find(path)
@@ -90,10 +115,100 @@ class ArrowStorage:
         filesystem.delete_dir(path)
 
 
+class MountedStorage(ArrowStorage):
+    """A file system that is mounted on every machine."""
+
+    takes_parts = True
+
+    def entry(self, path: str) -> Entry:
+        """What a listing says of the path. Unlike Arrow, it follows no link to a folder."""
+        status = os.lstat(path)
+        if stat.S_ISLNK(status.st_mode) and os.path.isfile(path):
+            status = os.stat(path)
+        is_file = not stat.S_ISDIR(status.st_mode)
+        return Entry(os.path.basename(path), is_file, status.st_size if is_file else None, status.st_mtime_ns // 1000)
+
+    def entries(self, path: str) -> Iterator[Entry]:
+        with os.scandir(path) as listing:
+            yield from (self.entry(item.path) for item in listing)
+
+    def page(self, path: str, names: NameRange, size: int) -> Iterator[Entry | Unseen]:
+        """Names come as a cheap stream in no order. What costs a round trip each, looking at them, is shared out."""
+        with os.scandir(path) as listing:
+            yield from (self.entry(item.path) for item in islice(listing, size))
+            yield from (Unseen(item.name) for item in listing)
+
+    def begin_upload(self, path: str, draft: str) -> Upload:
+        return MountedUpload(self, path, draft)
+
+
+class S3Storage(ArrowStorage):
+    """A bucket, with the two things that Arrow lacks done by ``boto3``: listing in pages and uploading in parts."""
+
+    takes_parts = True
+
+    def __init__(self, root: str) -> None:
+        super().__init__(root)
+        self.bucket = root.partition("://")[2]
+        self._client = None
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.root,)
+
+    def client(self) -> Any:
+        """This process's client, which takes its endpoint and credentials from the environment as Arrow does."""
+        self._client = self._client or import_module("boto3").Session().client("s3")
+        return self._client
+
+    def entries(self, path: str) -> Iterator[Entry]:
+        return (entry for _, entry in self._in_order(path, NameRange()))
+
+    def page(self, path: str, names: NameRange, size: int) -> Iterator[Entry | NameRange]:
+        """Names come in order from any start, so the rest is cut into ranges that can be listed side by side."""
+        listing, first, last = self._in_order(path, names), None, ""
+        for last, entry in islice(listing, size):
+            first = first or last
+            yield entry
+        if next(listing, None):
+            yield from _cut_range(NameRange(last, names.until), depth=len(os.path.commonprefix([first, last])))
+
+    def _in_order(self, path: str, names: NameRange) -> Iterator[tuple[str, Entry]]:
+        """Each entry after the text that it sorts by, which for a folder ends in a slash."""
+        prefix = f"{path}/".lstrip("/")
+        request = {"Bucket": self.bucket, "Prefix": prefix, "Delimiter": "/", "StartAfter": prefix + names.after}
+        for reply in self.client().get_paginator("list_objects_v2").paginate(**request):
+            found = {item["Prefix"]: (False, None, None) for item in reply.get("CommonPrefixes", ())}
+            for item in reply.get("Contents", ()):
+                found[item["Key"]] = True, item["Size"], round(item["LastModified"].timestamp() * 1e6)
+            for key, facts in sorted((key.removeprefix(prefix), facts) for key, facts in found.items()):
+                if names.until is not None and key > names.until:
+                    return
+                if key > names.after:
+                    yield key, Entry(key.removesuffix("/"), *facts)
+
+    def begin_upload(self, path: str, draft: str) -> Upload:
+        return MultipartUpload(self, path)
+
+
+def _cut_range(names: NameRange, depth: int) -> Iterator[NameRange]:
+    """Cut at every letter and digit, in each position up to the one in which the names seen so far began to differ."""
+    after, until = names
+    cuts = {after[:length] + mark for length in range(depth + 1) for mark in string.digits + string.ascii_letters}
+    inside = sorted(cut for cut in cuts if after < cut and (until is None or cut < until))
+    return map(NameRange, [after, *inside], [*inside, until])
+
+
+def direct_storage(root: str) -> ArrowStorage:
+    """The most capable way to the storage that does without the JVM."""
+    if root.partition(":")[0] in _S3_SCHEMES and find_spec("boto3"):
+        return S3Storage(root)
+    return MountedStorage(LOCAL_ROOT) if root.startswith(LOCAL_ROOT) else ArrowStorage(root)
+
+
 class HadoopStorage:
     """A file system through the session's JVM, with the connectors and credentials that Spark itself uses.
 
-    Unlike Arrow it can also rename a folder of an object store. When sent to a task it becomes an ``ArrowStorage``.
+    Unlike Arrow it can also rename a folder of an object store. When sent to a task it becomes a ``direct_storage``.
     PySpark has no public handle on Hadoop's file systems, so this is the one class that reaches into its gateway.
     """
 
@@ -107,7 +222,7 @@ class HadoopStorage:
         self._filesystem = self._path("/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __reduce__(self) -> tuple:
-        return ArrowStorage, (self.root,)
+        return direct_storage, (self.root,)
 
     def _path(self, path: str) -> JavaObject:
         return self._path_class(self.root + path)
@@ -140,33 +255,34 @@ class HadoopStorage:
     def remove_folder(self, path: str) -> None:
         self._filesystem.delete(self._path(path), True)
 
-    def concatenate(self, paths: Sequence[str]) -> str:
-        """Join files into one, using them up, and return its path.
+    def resolve(self, path: str) -> str:
+        """The URI that a path, which need not exist yet, stands for behind any mount table."""
+        existing = path
+        while existing and not self._filesystem.exists(self._path(existing)):
+            existing = existing.rpartition("/")[0]
+        return self._filesystem.resolvePath(self._path(existing or "/")).toString().rstrip("/") + path[len(existing) :]
+
+    def concatenate(self, paths: Sequence[str], target: str) -> bool:
+        """Have the store join files into a new one, which may use them up. Tells whether it could.
 
-        HDFS and some object stores do that without moving a byte. Elsewhere the bytes are copied in one stream.
+        Some stores append to the target and others replace it, so it starts empty.
         """
-        first, *others = paths
-        if not others:
-            return first
-        # HDFS joins only files of one folder.
-        neighbours = self._gateway.new_array(self._path_class, len(others))
-        for number, path in enumerate(others):
-            self.move(path, f"{first}.{number}")
-            neighbours[number] = self._path(f"{first}.{number}")
+        # HDFS joins only files of one folder. An object store has no such rule, and would copy a file to rename it.
+        in_place = self.root.partition(":")[0] in _OBJECT_STORES
+        moves = {} if in_place else {path: f"{target}.{number}" for number, path in enumerate(paths)}
+        self.write(target, [])
+        for path, moved in moves.items():
+            self.move(path, moved)
+        sources = self._gateway.new_array(self._path_class, len(paths))
+        for number, path in enumerate(paths):
+            sources[number] = self._path(moves.get(path, path))
         try:
-            self._filesystem.concat(self._path(first), neighbours)
-            return first
+            self._filesystem.concat(self._path(target), sources)
         except UnsupportedOperationException:
-            with closing(self._filesystem.create(self._path(f"{first}.joined"))) as sink:
-                for piece in (self._path(first), *neighbours):
-                    with closing(self._filesystem.open(piece)) as source:
-                        source.transferTo(sink)
-            return f"{first}.joined"
-
-
-def _local_entry(item: os.DirEntry) -> Entry:
-    is_file, status = not item.is_dir(follow_symlinks=False), item.stat(follow_symlinks=item.is_file())
-    return Entry(item.name, is_file, status.st_size if is_file else None, status.st_mtime_ns // 1000)
+            for path, moved in moves.items():
+                self.move(moved, path)
+            return False
+        return True
 
 
 def _arrow_entry(info: pafs.FileInfo) -> Entry:

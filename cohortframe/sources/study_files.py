@@ -4,50 +4,67 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.errors import MissingColumnsError, UnreadableFileError
 from cohortframe.functions.cells import null_if_missing
-from cohortframe.functions.expressions import as_texts, constant, first_case, named
+from cohortframe.functions.expressions import as_texts, named
 from cohortframe.functions.tsv import NEEDS_QUOTES, join_cells
 from cohortframe.model.dictionary import ID, ROSTER, Table
-from cohortframe.operators.deliveries import parse_files, table_rows, unreadable_files
 from cohortframe.operators.study import Study, apply_types, table_named
-from cohortframe.scaling.sizes import constant_table
+from cohortframe.scaling.scratch import materialize
 from cohortframe.sources.location import Location
 from cohortframe.sources.run import Run, is_unfinished
 from cohortframe.sources.sorted_lines import SortedLines, TextFile
 from cohortframe.sources.storage import Entry
-from cohortframe.sources.tsv_blocks import read_blocks
-
-
-def _parse_tables(spark: SparkSession, root: Location, files: Mapping[str, str]) -> tuple[DataFrame, dict[str, list]]:
-    """Parse each named table's file, or its folder of parts. Returns the parsed blocks and each table's header."""
-    sizes = {path: size for file_name in files.values() for path, size in _part_sizes(root, file_name).items()}
-    path = F.concat("path", F.lit("/"))
-    table_name = first_case(*((path.startswith(f"{file_name}/"), name) for name, file_name in files.items()))
-    file_id = F.struct("path", "start").alias("file_id")
-    listed = [{"path": name, "size_bytes": size} for name, size in sizes.items()]
-    blocks = read_blocks(constant_table(spark, listed, "path string, size_bytes bigint"), root)
-    parsed = parse_files(blocks.select(table_name.alias("table_name"), file_id, "body"))
-    if unreadable := unreadable_files(parsed).select("file_id.path", "reason").first():
-        raise UnreadableFileError(f"{(root / unreadable['path']).uri}: {unreadable['reason']}")
-    headers = parsed.groupBy("table_name").agg(F.min_by("header", "file_id")).collect()
-    return parsed, dict(headers)
-
-
-def _part_sizes(root: Location, file_name: str) -> dict[str, int]:
-    """The size of a table's file or, if it is a folder, of each of its parts."""
+from cohortframe.sources.tsv_source import Block, plan_blocks, read_records
+
+
+class StudyFiles(NamedTuple):
+    """The study tables below a ``root``. Each of their ``rows`` has the number of its ``block`` in ``blocks``."""
+
+    root: Location
+    blocks: Sequence[Block]
+    tables: tuple[Table, ...]
+    rows: DataFrame
+
+    @property
+    def study(self) -> Study:
+        """The tables without regard to where their rows lie."""
+        return Study(self.tables, self.rows.drop("block"))
+
+
+def _read_files(
+    spark: SparkSession, root: Location, files: Mapping[str, str], leading: str | None = None
+) -> tuple[list[Block], dict[str, list[str]], DataFrame]:
+    """Read each named table's file, or its folder of parts, once. Returns the blocks, the headers and the data rows."""
+    sizes = {
+        name: {path: entry.size_bytes for path, entry in table_parts(root, file_name).items()}
+        for name, file_name in files.items()
+    }
+    blocks = plan_blocks(spark, root, sizes)
+    records, problem = materialize(read_records(spark, root, blocks, leading)), F.col("problem")
+    remarks = sorted(records.where(F.col("is_header") | problem.isNotNull()).collect(), key=lambda row: row["block"])
+    for row in remarks:
+        if row["problem"]:
+            raise UnreadableFileError(f"{(root / blocks[row['block']].path).uri}: {row['problem']}")
+    headers = {row["table_name"]: row["cells"] for row in remarks}
+    return blocks, headers, records.where(~F.col("is_header")).select("table_name", "block", "cells")
+
+
+def table_parts(root: Location, file_name: str) -> dict[str, Entry]:
+    """A table's file or, if it is a folder, each of its parts, by path."""
     file = root / file_name
     if file.is_folder():
-        sizes = {f"{file_name}/{entry.name}": entry.size_bytes for entry in _tsv_entries(file)}
+        parts = {f"{file_name}/{entry.name}": entry for entry in _tsv_entries(file)}
     else:
-        sizes = {file_name: file.size()} if file.exists() else {}
-    if not sizes:
+        parts = {file_name: file.storage.status(file.path)} if file.exists() else {}
+    if not parts:
         raise FileNotFoundError(file.uri)
-    return sizes
+    return parts
 
 
 def _tsv_entries(folder: Location) -> list[Entry]:
@@ -56,10 +73,9 @@ def _tsv_entries(folder: Location) -> list[Entry]:
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """One tab-separated table with a text column per distinct header name. Missing marks become null."""
-    parsed, headers = _parse_tables(spark, Location.of(spark, path), {"table": ""})
-    names = list(dict.fromkeys(headers["table"]))
-    columns = (null_if_missing(F.get("cells", place)).alias(name) for place, name in enumerate(names))
-    return table_rows(parsed, names).select(*columns)
+    _, headers, records = _read_files(spark, Location.of(spark, path), {"table": ""})
+    columns = (null_if_missing(F.get("cells", place)).alias(name) for place, name in enumerate(headers["table"]))
+    return records.select(*columns)
 
 
 def read_participants(spark: SparkSession, path: str) -> DataFrame:
@@ -78,22 +94,32 @@ def _phenotype_files(root: Location) -> dict[str, str]:
     return {name.removesuffix(".tsv"): f"phenotype/{name}" for name in names}
 
 
-def _read_tables(spark: SparkSession, root: Location, files: Mapping[str, str]) -> Study:
+def study_file_names(root: Location) -> dict[str, str]:
+    """``participants.tsv`` and every ``phenotype/*.tsv``, by the name of its table."""
+    return {ROSTER.name: ROSTER.file_name} | _phenotype_files(root)
+
+
+def study_rows(records: DataFrame) -> DataFrame:
+    """Records whose first cell is the id, as the rows of a study with their ``block``."""
+    participant_id, others = null_if_missing(F.get("cells", 0)), F.slice("cells", 2, F.size("cells"))
+    return records.select("table_name", participant_id.alias(ID), others.alias("cells"), "block")
+
+
+def read_study_files(spark: SparkSession, root: Location, files: Mapping[str, str] | None = None) -> StudyFiles:
+    """The named study tables of a dataset folder, by default all, with whatever columns their files have."""
     if is_unfinished(root):
         raise UnreadableFileError(f"{root.uri} is the output of a run that has not finished")
-    parsed, headers = _parse_tables(spark, root, files)
+    files = files or study_file_names(root)
+    blocks, headers, records = _read_files(spark, root, files, leading=ID)
     if without_id := [files[name] for name, header in headers.items() if ID not in header]:
         raise MissingColumnsError(f"there is no {ID} column in {', '.join(without_id)}")
     tables = tuple(table_named(name).with_header(headers[name]) for name in files)
-    columns = constant({table.name: table.header[1:] for table in tables}, "map<string,array<string>>")
-    rows = table_rows(parsed, columns[F.col("table_name")], "table_name")
-    return Study(tables, rows.select("table_name", ID, "cells"))
+    return StudyFiles(root, blocks, tables, study_rows(records))
 
 
 def read_study(spark: SparkSession, root: str) -> Study:
     """``participants.tsv`` and every ``phenotype/*.tsv``, with whatever tables and columns the folder has."""
-    folder = Location.of(spark, root)
-    return _read_tables(spark, folder, {ROSTER.name: ROSTER.file_name} | _phenotype_files(folder))
+    return read_study_files(spark, Location.of(spark, root)).study
 
 
 def read_phenotypes(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -101,7 +127,7 @@ def read_phenotypes(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     folder = Location.of(spark, root)
     if not (files := _phenotype_files(folder)):
         return {}
-    study = _read_tables(spark, folder, files)
+    study = read_study_files(spark, folder, files).study
     return {name: apply_types(study.frame(name), name) for name in files}
 
 
@@ -122,14 +148,19 @@ def write_tsv(run: Run, name: str, frame: DataFrame, order: Sequence[str]) -> So
     return lines
 
 
+def line_order() -> list[Column]:
+    """The order of a study table: by id as text, rows without an id last, ties by the whole line."""
+    return [F.asc_nulls_last(ID), F.asc("line")]
+
+
 def sort_tables(study: Study) -> SortedLines:
-    """The study's lines by id as text, rows without an id last, ties by the whole line."""
-    return SortedLines(study.lines(), [F.asc_nulls_last(ID), "line"])
+    """The study's lines in ``line_order``."""
+    return SortedLines(study.lines(), line_order())
 
 
-def write_study(run: Run, study: Study) -> SortedLines:
-    """Write each study table under its file name, sorted by id, and return the sorted lines."""
-    lines = sort_tables(study)
+def write_study(run: Run, study: Study, lines: SortedLines | None = None) -> SortedLines:
+    """Write each study table under its file name, and return its ``lines``, which are sorted here unless given."""
+    lines = lines or sort_tables(study)
     files = {table.name: TextFile(table.file_name, header_line(table.header)) for table in study.tables}
     lines.write(files, run.root, run.staging)
     return lines

@@ -7,10 +7,10 @@ they hold the whole listing in one process. Here the listing is a table like any
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,15 +21,15 @@ from cohortframe.functions.expressions import matches
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table
 from cohortframe.sources.location import Location
-from cohortframe.sources.storage import LOCAL_ROOT
+from cohortframe.sources.storage import LOCAL_ROOT, Entry, NameRange
 
 ENTRIES_PER_TASK = 200_000
+ENTRIES_PER_PAGE = 10_000
 PATHS_PER_TASK = 10_000
 CHECKSUMS_PER_TASK = 100
 
 _FILES_PER_BATCH = 8
 _ROWS_PER_BATCH = 10_000
-_REMOTE_WRITERS = 8
 _LONGEST_NAME_BYTES = 255
 _LONGEST_PATH_BYTES = 4095
 _LONGEST_KEY_BYTES = 1024
@@ -39,54 +39,81 @@ _LISTING = pa.schema(
         "is_file": pa.bool_(),
         "size_bytes": pa.int64(),
         "modified_at": pa.timestamp("us"),
-        "is_pending": pa.bool_(),
+        "pending": pa.struct(dict.fromkeys(("folder", "name", "after", "until"), pa.string())),
     }
 )
 
 
+class _Pending(NamedTuple):
+    """What is still to be listed of a folder: one ``name`` or else a ``NameRange``, by default all."""
+
+    folder: str
+    name: str | None = None
+    after: str = ""
+    until: str | None = None
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every entry below ``root``: its ``path`` with a leading slash, ``is_file``, ``size_bytes`` and ``modified_at``.
 
-    A task descends until it has listed ``ENTRIES_PER_TASK`` entries and hands back the folders it finds after
-    that. These are shared out again, so one huge subject folder does not fall to one task.
+    A task descends until it has listed ``ENTRIES_PER_TASK`` entries and hands back the folders it has not entered. Of
+    a wide folder it lists one page and hands back the rest, as names or as ranges of names. All that is shared out
+    again, so no task's memory grows with the number of subjects or with the size of one.
     """
     folder = Location.of(spark, root)
     if not folder.is_folder():
         raise FileNotFoundError(f"there is no dataset folder at {folder.uri}")
-    passes = [_list_below(constant_table(spark, [{"path": ""}], "path string"), folder, budget=0)]
-    while n_pending := (pending := passes[-1].where("is_pending").select("path")).count():
-        passes.append(_list_below(share_out(pending, n_pending), folder, ENTRIES_PER_TASK))
-    return reduce(lambda listed, more: listed.union(more), passes).drop("is_pending")
+    top = constant_table(spark, [_Pending("")._asdict()], ", ".join(f"{name} string" for name in _Pending._fields))
+    passes = [_list_below(top, folder.direct(), budget=0)]
+    while n_pending := (pending := passes[-1].where(F.col("path").isNull()).select("pending.*")).count():
+        shares = pending.repartition(_task_count(pending, n_pending, PATHS_PER_TASK), *pending.columns)
+        passes.append(_list_below(shares, folder.direct(), ENTRIES_PER_TASK))
+    return reduce(lambda listed, more: listed.union(more), passes).where(F.col("path").isNotNull()).drop("pending")
 
 
 def share_out(paths: DataFrame, count: int, per_task: int = PATHS_PER_TASK) -> DataFrame:
     """Partition a table of paths by the file operations they stand for, which their bytes do not reflect."""
-    return paths.repartition(max(paths.sparkSession.sparkContext.defaultParallelism, count // per_task), "path")
+    return paths.repartition(_task_count(paths, count, per_task), "path")
+
+
+def _task_count(paths: DataFrame, count: int, per_task: int) -> int:
+    return max(paths.sparkSession.sparkContext.defaultParallelism, count // per_task)
 
 
-def _list_below(folders: DataFrame, root: Location, budget: int) -> DataFrame:
+def _list_below(pending: DataFrame, root: Location, budget: int) -> DataFrame:
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _walk(root, (path for batch in batches for path in batch["path"].to_pylist()), budget)
+        entries = _walk(root, (_Pending(**row) for batch in batches for row in batch.to_pylist()), budget)
         while rows := list(islice(entries, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
-    return materialize(folders.mapInArrow(list_batches, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
+    return materialize(pending.mapInArrow(list_batches, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
 
 
-def _walk(root: Location, starts: Iterable[str], budget: int) -> Iterator[tuple]:
+def _walk(root: Location, starts: Iterable[_Pending], budget: int) -> Iterator[tuple]:
+    """Rows of the listing. Each start gets at least one page, so every pass makes headway."""
     for start in starts:
         to_visit = [start]
         while to_visit:
-            folder = to_visit.pop()
-            for name, is_file, size_bytes, modified in (root / folder).entries():
+            folder, name, *names = to_visit.pop()
+            if name is None:
+                page = root.storage.page(root.path + folder, NameRange(*names), ENTRIES_PER_PAGE)
+            else:
+                page = [root.storage.entry(f"{root.path}{folder}/{name}")]
+            for found in page:
+                if not isinstance(found, Entry):
+                    yield None, None, None, None, _Pending(folder, **found._asdict())
+                    continue
                 budget -= 1
-                yield f"{folder}/{name}", is_file, size_bytes, modified, not is_file and budget < 0
-                if not is_file and budget >= 0:
-                    to_visit.append(f"{folder}/{name}")
+                yield f"{folder}/{found.name}", *found[1:], None
+                if not found.is_file:
+                    to_visit.append(_Pending(f"{folder}/{found.name}"))
+            while budget <= 0 and to_visit:
+                yield None, None, None, None, to_visit.pop()
 
 
 def read_files(files: DataFrame, root: Location, column: str) -> DataFrame:
     """Add the whole text of each ``path`` as ``column``. It is empty for an empty file and null if not UTF-8."""
+    root = root.direct()
 
     def text_of(path: str) -> str | None:
         try:
@@ -105,6 +132,7 @@ def read_files(files: DataFrame, root: Location, column: str) -> DataFrame:
 
 def add_checksums(files: DataFrame, root: Location) -> DataFrame:
     """Add the SHA-256 of each ``path`` as ``checksum``. Files are streamed, so they may have any size."""
+    root = root.direct()
 
     def checksum_of(path: str) -> str:
         with (root / path).open() as source:
@@ -124,34 +152,3 @@ def is_writable_path(path: Column, root: Location) -> Column:
     segments_fit = F.forall(F.split(path, "/"), lambda name: F.octet_length(name) <= _LONGEST_NAME_BYTES)
     fits = segments_fit & (F.octet_length(path) <= longest - len(root.path.encode()))
     return matches(path, r"(?:/(?![.][.]?(?:/|\z))[^/\p{Cc}]++)++") & fits
-
-
-def write_files(files: DataFrame, root: Location, staging: Location, render: Callable[[str], str] = str) -> int:
-    """Write ``render(text)`` to each ``path``, and return the number of paths.
-
-    Each file appears whole or not at all and always gets the same text, so tasks can be retried and a stopped job
-    run again.
-    """
-
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_staging = staging.new_child("task")
-
-        def write(path: str, text: str) -> None:
-            try:
-                (root / path).publish_text(render(text), own_staging)
-            except OSError:
-                # Some file systems refuse to rename onto the file that an earlier attempt wrote.
-                if not (root / path).exists() or (root / path).is_folder():
-                    raise
-
-        # Threads hide the latency of remote storage. On a mounted one they would only contend for the interpreter.
-        with ThreadPoolExecutor(_REMOTE_WRITERS) as pool:
-            each = map if root.storage.root == LOCAL_ROOT else pool.map
-            for batch in batches:
-                list(each(write, batch["path"].to_pylist(), batch["text"].to_pylist()))
-                yield batch.select(["path"])
-
-    path = F.col("path")
-    refusal = F.raise_error(F.concat(F.lit("unsafe path: "), path))
-    checked = F.when(is_writable_path(path, root), path).otherwise(refusal)
-    return files.select(checked.alias("path"), "text").mapInArrow(write_batches, "path string").count()

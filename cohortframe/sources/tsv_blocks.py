@@ -17,71 +17,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from cohortframe.functions.tsv import RECORD, RECORDS
+from cohortframe.functions.tsv import RECORD, TOO_LONG
 from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.location import Location
 from cohortframe.sources.tree import PATHS_PER_TASK
+from cohortframe.sources.tsv_records import LONGEST_RECORD_BYTES, WHOLE_RECORDS, read_header, record_chunks
 
 BLOCK_BYTES = 16 * MEGABYTE
 
-# A record is one value in one task. A quoted cell that runs on for longer than this is taken not to close.
-LONGEST_RECORD_BYTES = 512 * MEGABYTE
-
-_UNCLOSED = '"'
-_HEADER = re.compile(f"(?:\ufeff)?+(?:\r?\n)*+{RECORD}\r?\n".encode())
 _FIRST_RECORD = re.compile(rf"{RECORD}\r?\n".encode())
-_WHOLE_RECORDS = re.compile(RECORDS.encode())
-
 _READING = pa.struct({"first_record": pa.int64(), "ends_in_quotes": pa.bool_()})
-_SUMMARY = pa.struct({"if_plain": _READING, "if_quoted": _READING})
+_SUMMARY = pa.field("summary", pa.struct({"if_plain": _READING, "if_quoted": _READING}))
 
 
 def read_blocks(files: DataFrame, root: Location) -> DataFrame:
-    """Each of the ``files``, given by ``path`` and ``size_bytes``, once per block, with its ``start`` and ``body``.
+    """Each of the ``files``, given by ``path`` and ``size_bytes``, once per chunk, with its ``start`` and ``body``.
 
     Each body is a tab-separated text of its own: the file's header and the records from the byte ``start`` on. It
     is null if that is not UTF-8. The bodies of a file can all be read exactly if the whole file can.
     """
-    size, zero = F.col("size_bytes"), F.lit(0).cast("bigint")
-    n_files, n_bytes, largest = files.agg(F.count("*"), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
-    fewest_tasks = min(max(n_files, 1), files.sparkSession.sparkContext.defaultParallelism)
-    n_tasks = max(fewest_tasks, n_files // PATHS_PER_TASK) + n_bytes // BLOCK_BYTES
+    size = F.col("size_bytes")
+    n_tasks, largest = _measure(files)
+    cut = files.where(size <= BLOCK_BYTES).withColumn("cuts", F.array(F.lit(0).cast("bigint"), size))
+    if largest > BLOCK_BYTES:
+        cut = cut.union(record_cuts(files.where(size > BLOCK_BYTES), root))
+    return _read_ranges(cut, n_tasks, root, _read_bodies, pa.field("body", pa.string()))
 
-    def map_ranges(cut: DataFrame, read: Callable, name: str, kind: pa.DataType) -> DataFrame:
-        ranges = F.arrays_zip(*(F.slice("cuts", first, F.size("cuts") - 1) for first in (1, 2)))
-        work = cut.select(*files.columns, F.inline(ranges).alias("start", "end")).repartition(n_tasks, "path", "start")
-        return _add_per_range(work, root, read, name, kind).drop("end")
 
-    cut = files.where(size <= BLOCK_BYTES).withColumn("cuts", F.array(zero, size))
-    if largest > BLOCK_BYTES:
-        even_cuts = F.array_append(F.sequence(zero, size - 1, F.lit(BLOCK_BYTES)), size)
-        stretches = files.where(size > BLOCK_BYTES).withColumn("cuts", even_cuts)
-        summaries = F.sort_array(F.collect_list(F.struct("start", "summary")))["summary"]
-        record_cuts = F.array_distinct(F.array_append(_record_starts(summaries), size)).alias("cuts")
-        cut = cut.union(map_ranges(stretches, _summarize, "summary", _SUMMARY).groupBy(*files.columns).agg(record_cuts))
-    return map_ranges(cut, _read_block, "body", pa.string())
+def record_cuts(files: DataFrame, root: Location) -> DataFrame:
+    """Add ``cuts`` to files that are not empty: 0, the first start of a record in each later stretch, and the size."""
+    size = F.col("size_bytes")
+    even_cuts = F.array_append(F.sequence(F.lit(0).cast("bigint"), size - 1, F.lit(BLOCK_BYTES)), size)
+    n_tasks, _ = _measure(files)
+    scanned = _read_ranges(files.withColumn("cuts", even_cuts), n_tasks, root, _summarize, _SUMMARY)
+    summaries = F.sort_array(F.collect_list(F.struct("start", "summary")))["summary"]
+    cuts = F.array_distinct(F.array_append(_record_starts(summaries), size))
+    return scanned.groupBy(*files.columns).agg(cuts.alias("cuts"))
+
+
+def _measure(files: DataFrame) -> tuple[int, int]:
+    """How many tasks should read the files, and the size of the largest."""
+    size = F.col("size_bytes")
+    n_files, n_bytes, largest = files.agg(F.count("*"), F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    fewest_tasks = min(max(n_files, 1), files.sparkSession.sparkContext.defaultParallelism)
+    return max(fewest_tasks, n_files // PATHS_PER_TASK) + n_bytes // BLOCK_BYTES, largest
 
 
-def _add_per_range(
-    ranges: DataFrame,
+def _read_ranges(
+    files: DataFrame,
+    n_tasks: int,
     root: Location,
-    read: Callable[[io.BufferedReader, int, int], object],
-    name: str,
-    kind: pa.DataType,
+    read: Callable[[io.BufferedReader, int, int], Iterator[tuple[int, object]]],
+    column: pa.Field,
 ) -> DataFrame:
-    """Add the column that ``read`` makes of each ``path`` from ``start`` to ``end``."""
+    """A row for each ``start`` and value of ``column`` that ``read`` makes of a file between two of its ``cuts``."""
+    root, others = root.direct(), files.drop("cuts").columns
+    ranges = F.inline(F.arrays_zip(*(F.slice("cuts", first, F.size("cuts") - 1) for first in (1, 2))))
+    work = files.select(*others, ranges.alias("start", "end")).repartition(n_tasks, "path", "start")
 
-    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, span in enumerate(batch.select(["path", "start", "end"]).to_pylist()):
                 with io.BufferedReader((root / span["path"]).open()) as source:
-                    value = read(source, span["start"], span["end"])
-                yield batch.slice(place, 1).append_column(name, pa.array([value], kind))
+                    for start, value in read(source, span["start"], span["end"]):
+                        row = batch.slice(place, 1).select(others).append_column("start", pa.array([start]))
+                        yield row.append_column(column, pa.array([value], column.type))
 
-    return ranges.mapInArrow(read_ranges, ranges.withColumn(name, F.lit(None).cast(from_arrow_type(kind))).schema)
+    schema = work.drop("end").withColumn(column.name, F.lit(None).cast(from_arrow_type(column.type))).schema
+    return work.mapInArrow(read_all, schema)
 
 
-def _summarize(source: io.BufferedReader, start: int, end: int) -> dict:
+def _summarize(source: io.BufferedReader, start: int, end: int) -> Iterator[tuple[int, dict]]:
     """Scan the lines that begin in a stretch, once from the start of a record and once from inside a quoted cell."""
     if start:
         source.seek(start - 1)
@@ -90,14 +96,14 @@ def _summarize(source: io.BufferedReader, start: int, end: int) -> dict:
     lines = source.read(end - 1 - first_line) + source.readline(LONGEST_RECORD_BYTES) if first_line < end else b""
     plain, quoted = lines if start else lines.removeprefix(BOM_UTF8), b'"' + lines
     unfinished_record = _FIRST_RECORD.match(quoted)
-    return {
+    yield start, {
         "if_plain": {
             "first_record": first_line if lines else None,
-            "ends_in_quotes": b'"' in plain and not _WHOLE_RECORDS.fullmatch(plain),
+            "ends_in_quotes": b'"' in plain and not WHOLE_RECORDS.fullmatch(plain),
         },
         "if_quoted": {
             "first_record": first_line + unfinished_record.end() - 1 if unfinished_record else None,
-            "ends_in_quotes": not _WHOLE_RECORDS.fullmatch(quoted),
+            "ends_in_quotes": not WHOLE_RECORDS.fullmatch(quoted),
         },
     }
 
@@ -117,22 +123,12 @@ def _record_starts(summaries: Column) -> Column:
     )
 
 
-def _read_header(source: io.BufferedReader) -> bytes:
-    """The file up to the end of its first record, however long; nothing if that record does not end in a line break."""
-    text = b""
-    while len(text) <= LONGEST_RECORD_BYTES and (more := source.read(max(len(text), io.DEFAULT_BUFFER_SIZE))):
-        if header := _HEADER.match(text := text + more):
-            return header[0]
-    return b""
-
-
-def _read_block(source: io.BufferedReader, start: int, end: int) -> str | None:
-    """The file's header followed by the records between two cuts."""
-    head = _read_header(source)
-    if end - start > BLOCK_BYTES + LONGEST_RECORD_BYTES:
-        return _UNCLOSED
-    first = source.seek(max(start, len(head)))
-    try:
-        return (head + source.read(max(end - first, 0))).decode()
-    except UnicodeDecodeError:
-        return None
+def _read_bodies(source: io.BufferedReader, start: int, end: int) -> Iterator[tuple[int, str | None]]:
+    """The chunks of records between two cuts, each after the file's header. The first starts where the block does."""
+    head = read_header(source)
+    for number, (offset, chunk) in enumerate(record_chunks(source, max(start, len(head)), end)):
+        try:
+            body = TOO_LONG if chunk == TOO_LONG.encode() else (head + chunk).decode()
+        except UnicodeDecodeError:
+            body = None
+        yield offset if number else start, body

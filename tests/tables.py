@@ -38,7 +38,9 @@ _LOW_LIMITS = {
     "operators.bootstrap.VALUES_PER_CHUNK": 5,
     "operators.deliveries.ROWS_PER_BLOCK": 2,
     "operators.double_entry.CROWDED_BUCKET": 3,
-    "sources.joined_files.BYTES_PER_TASK": 500,
+    "sources.joined_files.PART_BYTES": 500,
+    "sources.sorted_lines.ONE_PIECE_BYTES": 0,
+    "sources.tree.ENTRIES_PER_PAGE": 3,
     "sources.tree.ENTRIES_PER_TASK": 2,
     "sources.tsv_blocks.BLOCK_BYTES": 300,
 }

@@ -6,17 +6,21 @@ from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 
 from cohortframe.catalog import jobs, sql
 from cohortframe.scaling.scratch import CHECKPOINT_SETTING, temporary_tables
+from cohortframe.sources import tree
 from cohortframe.sources.joined_files import join_files
 from cohortframe.sources.location import Location
-from cohortframe.sources.run import Run
-from cohortframe.sources.storage import HadoopStorage
+from cohortframe.sources.run import Run, open_run
+from cohortframe.sources.storage import Entry, HadoopStorage, NameRange
 from cohortframe.sources.study_files import read_tsv, write_tsv
+from cohortframe.sources.uploads import MultipartUpload
 from tests.awkward_study import awkward_tables
-from tests.comparison import assert_same_rows, run_sql
-from tests.tables import write_tables
+from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.stand_in_bucket import PlainStore, StandInBucket
+from tests.tables import many_partitions, write_files, write_tables
 
 SHARED = "viewfs://cluster/shared"
 
@@ -57,7 +61,90 @@ def test_pieces_are_joined_in_order_on_both_kinds_of_storage(cluster, mounted, l
     groups = [[folder.new_child("task") / "part" for _ in group] for group in contents]
     for piece, content in zip(sum(groups, []), sum(contents, [])):
         piece.write([content])
-    assert [file.read_bytes() for file in join_files(cluster, groups)] == list(map(b"".join, contents))
+    files = {folder / f"joined/{number}": group for number, group in enumerate(groups)}
+    join_files(cluster, files)
+    assert [file.read_bytes() for file in files] == list(map(b"".join, contents))
+
+
+@pytest.fixture
+def store(tmp_path, monkeypatch):
+    """Make tasks reach every folder as the given kind of store, whose client keeps its records in ``tmp_path``."""
+
+    def use(kind):
+        monkeypatch.setattr(Location, "direct", lambda place: Location(kind(f"stand-in://{tmp_path}"), place.path))
+
+    return use
+
+
+NUMBERS = "id\n" + "".join(f"{number}\n" for number in range(1000))
+
+
+def write_numbers(spark, output_dir):
+    session = many_partitions(spark)
+    session.conf.unset("spark.sql.files.maxRecordsPerFile")
+    with open_run(session, "counting", output_dir) as run:
+        write_tsv(run, "numbers.tsv", session.range(999, -1, -1), ["id"])
+    return (output_dir / "numbers.tsv").read_text()
+
+
+@pytest.mark.parametrize(("most_parts", "n_parts"), [(10_000, 8), (3, 3)])
+def test_tasks_upload_a_table_as_the_parts_of_one_object_even_if_each_fails_once(
+    spark, store, large_plans, tmp_path, output_dir, monkeypatch, most_parts, n_parts
+):
+    store(StandInBucket)
+    monkeypatch.setattr(MultipartUpload, "most_parts", most_parts)
+    (tmp_path / "flaky").touch()
+    assert write_numbers(spark, output_dir) == NUMBERS
+    assert len(list(tmp_path.glob("upload-*/part-*"))) == n_parts and not list(tmp_path.glob("upload-*/aborted"))
+
+
+def test_a_failed_upload_is_aborted_shows_no_file_and_can_be_resumed(spark, store, large_plans, tmp_path, output_dir):
+    store(StandInBucket)
+    (tmp_path / "down").touch()
+    with pytest.raises(PythonException, match="connection was reset"):
+        write_numbers(spark, output_dir)
+    assert list(tmp_path.glob("upload-*/aborted")) and not (output_dir / "numbers.tsv").exists()
+    (tmp_path / "down").unlink()
+    assert write_numbers(spark, output_dir) == NUMBERS
+
+
+def test_a_store_that_takes_only_whole_files_gets_the_same_one(spark, store, large_plans, output_dir, caplog):
+    store(PlainStore)
+    assert write_numbers(spark, output_dir) == NUMBERS and "written by a single task" in caplog.text
+
+
+def test_a_store_is_asked_to_concatenate_and_a_refusal_leaves_the_pieces(cluster, mounted):
+    session = cluster.newSession()
+    session.conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    names = [f"concatenated/{name}/part" for name in "abc"]
+    write_files(mounted, dict(zip(names, "123")))
+    assert not Location.of(cluster, SHARED).storage.concatenate([f"/shared/{name}" for name in names], "/shared/no")
+    assert HadoopStorage(session, "file:").concatenate([f"{mounted}/{name}" for name in names], f"{mounted}/whole")
+    assert (mounted / "whole").read_text() == "123"
+
+
+@pytest.mark.parametrize("in_bucket", [False, True])
+def test_a_wide_folder_is_listed_a_page_to_a_task(spark, store, tmp_path, monkeypatch, in_bucket):
+    subjects = [f"sub-{lab}{number}" for lab in ("AAA", "QRF", "é") for number in range(40)]
+    files = {f"{name}/x": "" for name in subjects} | dict.fromkeys(["sub-AAA1.zip", "sub-B", ".hidden", "~ a"], "1")
+    root = write_files(tmp_path / "wide", files)
+    if in_bucket:
+        store(StandInBucket)
+    monkeypatch.setattr(tree, "ENTRIES_PER_PAGE", 16)
+    listed = tree.list_files(spark, root).select("path", "size_bytes")
+    expected = [(f"/{name}", len(text)) for name, text in files.items()] + [(f"/{name}", None) for name in subjects]
+    assert rows_of(listed) == sorted(expected)
+    place = Location.of(spark, root).direct()
+    page = list(place.storage.page(place.path, NameRange(), 16))
+    assert sum(isinstance(found, Entry) for found in page) == 16 < len(page)
+
+
+def test_a_dataset_folder_is_read_through_a_mount_table(cluster, mounted):
+    write_files(mounted, {"dataset/participants.tsv": "participant_id\nsub-1\nsub-2\n", "dataset/sub-2": None})
+    with temporary_tables():
+        lines = jobs()["reconcile_dataset"](cluster, None, dataset_root=f"{SHARED}/dataset")
+        assert rows_of(lines) == [("participants", "sub-2", "sub-2")]
 
 
 @pytest.mark.parametrize("name", ["score_bfi", "sort_tables", "stream_daily_intake"])

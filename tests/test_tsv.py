@@ -1,5 +1,7 @@
 """Splitting tab-separated text, against a reader that takes one character at a time."""
 
+import io
+import tracemalloc
 from itertools import product
 from random import Random
 
@@ -7,9 +9,10 @@ import pytest
 
 from cohortframe.errors import UnreadableFileError
 from cohortframe.operators.deliveries import all_cells, data_rows, parse_files
-from cohortframe.sources import tsv_blocks
+from cohortframe.sources import tsv_blocks, tsv_records
 from cohortframe.sources.location import Location
 from cohortframe.sources.study_files import read_tsv
+from cohortframe.sources.tsv_source import FORMAT, TsvRecords
 from tests.tables import write_files
 
 
@@ -69,6 +72,7 @@ def test_a_long_file_keeps_its_row_numbers_and_a_long_cell_stays_whole(spark):
 @pytest.mark.parametrize("block_bytes", [3, 17])
 def test_blocks_hold_the_records_of_the_whole_file_wherever_it_is_cut(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr(tsv_blocks, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(tsv_records, "CHUNK_BYTES", 5)
     random = Random(block_bytes)
     cells = ["é", "", 'a"b', '"\n"', '"\n\n""\n"', '"a\tb\r\nc\td\n"', '""', '""""', "a\rb"]
 
@@ -93,7 +97,58 @@ def test_blocks_hold_the_records_of_the_whole_file_wherever_it_is_cut(spark, tmp
 @pytest.mark.parametrize("longest_record", [10, 1_000])
 def test_a_flaw_in_any_block_refuses_the_file(spark, tmp_path, monkeypatch, flaw, longest_record):
     monkeypatch.setattr(tsv_blocks, "BLOCK_BYTES", 16)
-    monkeypatch.setattr(tsv_blocks, "LONGEST_RECORD_BYTES", longest_record)
+    for module in (tsv_blocks, tsv_records):
+        monkeypatch.setattr(module, "LONGEST_RECORD_BYTES", longest_record)
     (tmp_path / "table.tsv").write_bytes(b"name\n" + b"fine\n" * 8 + flaw + b"fine\n" * 8)
     with pytest.raises(UnreadableFileError, match="table.tsv"):
-        read_tsv(spark, str(tmp_path / "table.tsv"))
+        read_tsv(spark.newSession(), str(tmp_path / "table.tsv"))
+
+
+def stream(content):
+    """The distinct names and the rows that a task streams from a whole file."""
+    source = io.BufferedReader(io.BytesIO(content))
+    names = list(dict.fromkeys(tsv_records.header_names(source)[0]))
+    return names, tsv_records.read_rows(source, 0, len(content), names)
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 100])
+def test_streaming_every_short_text(monkeypatch, chunk_bytes):
+    monkeypatch.setattr(tsv_records, "CHUNK_BYTES", chunk_bytes)
+    short = ["".join(chars) for length in range(6) for chars in product('é"\t\r\n', repeat=length)]
+    for text in [*short, *(f"\ufeffa\tb\n{rows}\nend" for rows in short)]:
+        if records := read_by_character(text.removeprefix("\ufeff")):
+            names, batches = stream(text.encode())
+            padded = ([*record, *[None] * len(records[0])] for record in records)
+            expected = [[record[records[0].index(name)] for name in dict.fromkeys(records[0])] for record in padded]
+            assert [names, *(row for batch in batches for row in batch.to_pylist())] == expected, repr(text)
+        else:
+            with pytest.raises(UnreadableFileError):
+                list(stream(text.encode())[1])
+
+
+def test_a_task_holds_only_a_chunk_of_its_file(monkeypatch):
+    monkeypatch.setattr(tsv_records, "CHUNK_BYTES", 10_000)
+    content = b"a\tb\n" + (b"x" * 90 + b"\t1\n") * 50_000
+    tracemalloc.start()
+    n_rows = sum(map(len, stream(content)[1]))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_rows == 50_000 and peak_bytes < len(content) / 10
+
+
+def test_a_record_that_is_too_long_has_its_own_reason(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tsv_records, "CHUNK_BYTES", 8)
+    monkeypatch.setattr(tsv_records, "LONGEST_RECORD_BYTES", 20)
+    root = Location.of(spark, write_files(tmp_path, {"long.tsv": "name\n" + "x" * 95}))
+    with pytest.raises(UnreadableFileError, match="record_too_long"):
+        read_tsv(spark.newSession(), (root / "long.tsv").uri)
+    files = spark.sql("SELECT 1 AS file_id, 'long.tsv' AS path, 100L AS size_bytes")
+    assert parse_files(tsv_blocks.read_blocks(files, root)).first()["problem"] == "record_too_long"
+
+
+def test_parts_are_read_under_their_own_headers_and_the_source_works_alone(spark, tmp_path):
+    write_files(tmp_path, {"table.tsv/1.tsv": 'a\tb\n1\t"2\n"\n', "table.tsv/2.tsv": "c\tb\n0\t4\n"})
+    assert set(read_tsv(spark, tmp_path / "table.tsv").collect()) == {("1", "2\n"), (None, "4")}
+    spark.dataSource.register(TsvRecords)
+    records = spark.read.format(FORMAT).load(str(tmp_path / "table.tsv/1.tsv"))
+    assert records.select("is_header", "cells").collect() == [(True, ["a", "b"]), (False, ["1", "2\n"])]
