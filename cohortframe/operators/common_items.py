@@ -43,13 +43,13 @@ def _common_places(item_map: DataFrame | None) -> dict[str, dict[str, list[int]]
 def in_common_order(ratings: DataFrame, item_map: DataFrame | None) -> DataFrame:
     """Add the ``item_set`` to rows of ``by_score``. Within a set, a place in ``values`` is always the same item.
 
-    The set is ``common`` for the orders that ``item_map`` covers, and otherwise the order's own.
+    The set is ``common`` for the orders that ``item_map`` covers, and otherwise the order itself.
     """
     by_order = constant(_common_places(item_map), "map<string,map<string,array<int>>>")[F.col("score_name")]
     places = by_order[F.col("item_order")]
     return ratings.withColumns(
         {
             "values": F.coalesce(F.transform(places, lambda place: F.get("values", place)), "values"),
-            "item_set": F.when(places.isNotNull(), COMMON).otherwise(F.concat(F.lit("order:"), "item_order")),
+            "item_set": F.when(places.isNotNull(), COMMON).otherwise(F.col("item_order")),
         }
     )

@@ -10,6 +10,7 @@ Spark reduces the sheets to one matrix of cross-products per score and lab, so t
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,41 +22,43 @@ from cohortframe.operators.common_items import in_common_order
 from cohortframe.operators.reliability import complete_ratings
 from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.products import cross_products, mean_and_covariance, product_matrix
+from cohortframe.scaling.scratch import materialize
 
-LEVELS = ("configural", "metric", "scalar", "strict")
+MODELS = ("configural", "metric", "scalar", "strict")
+GROUPINGS = ("lab", "item_order", "language")
 
-# A level holds if the one before does and the comparative fit index falls by no more than this (Cheung and
-# Rensvold 2002). The configural model must itself reach the conventional least fit.
+# A model holds if the one before does and the comparative fit index falls by no more than this (Cheung and
+# Rensvold 2002). The configural model must itself reach the conventional least fit (Hu and Bentler 1999).
 GREATEST_CFI_DROP = 0.01
-LEAST_CFI = 0.90
+LEAST_CFI = 0.95
 
-# A group is fitted alone if it has this many more complete sheets than the score has items.
-SPARE_SHEETS = 10
-
-# The name of the group of sheets without a lab, or without a language.
-UNKNOWN = "(unknown)"
+# A group is fitted alone if it has so many complete sheets.
+LEAST_SHEETS = 50
 
 _SCALE = ["score_name", "item_set"]
-_COLUMNS = {
-    "score_name": "string",
-    "item_set": "string",
-    "grouping": "string",
-    "level": "string",
-    "n_groups": "int",
-    "n_responses": "bigint",
+_FIT_COLUMNS = {
+    **dict.fromkeys((*_SCALE, "grouping", "model"), "string"),
+    **dict.fromkeys(("n_groups", "n_responses", "n_pooled", "n_untested"), "bigint"),
     "chi_square": "double",
-    "df": "int",
+    "df": "bigint",
     "cfi": "double",
-    "rmsea": "double",
-    "delta_cfi": "double",
     "holds": "boolean",
-    "converged": "boolean",
-    "pooled_groups": "string",
-    "untested_groups": "string",
 }
-_LEAST_VARIANCE = 1e-6
-_TOLERANCE = 1e-6
-_MOST_STEPS = 2_000
+_COLUMNS = _FIT_COLUMNS | {"pooled_groups": "array<string>"}
+_LEAST_VARIANCE = 1e-9
+# EM slows down near a variance of 0, so progress is judged over rounds that each double the steps taken so far.
+_ROUNDS = [32, *(32 << doubling for doubling in range(9))]
+_LEAST_PROGRESS = 0.05
+# A score of no more items than this may have any pattern of signs among its loadings in a small group.
+_FEW_ITEMS = 4
+
+
+class Invariance(NamedTuple):
+    """The ``fits``, the groups that were ``pooled``, and the groupings that were left ``untested``."""
+
+    fits: DataFrame
+    pooled: DataFrame
+    untested: DataFrame
 
 
 class Groups(NamedTuple):
@@ -66,127 +69,155 @@ class Groups(NamedTuple):
     covariances: np.ndarray
 
 
+class _Factors(NamedTuple):
+    """A one-factor model per start and group, which are the first two axes."""
+
+    loadings: np.ndarray
+    intercepts: np.ndarray
+    residuals: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+
 def measurement_invariance(
     responses: DataFrame, labs: DataFrame, item_map: DataFrame | None = None, languages: DataFrame | None = None
-) -> DataFrame:
-    """One row per score, ``item_set``, ``grouping`` (lab, item_order or language) and ``level``.
+) -> Invariance:
+    """A fit per score, ``item_set``, ``grouping`` and ``model``, wherever there are two groups to compare.
 
-    No sheet is left out unseen. Groups too small or too uniform to be fitted alone are tested as one, and named in
-    ``pooled_groups``. Those that cannot be fitted even together are named in ``untested_groups``, as is the group
-    without a language. With fewer than two groups to compare there is a single row without a level.
+    Null names a group like any other. Groups that are too small or too uniform to be fitted alone are pooled into one.
+    If that one cannot be fitted either, its sheets are counted in ``n_untested``.
     """
     cells = cross_products(in_common_order(complete_ratings(responses, labs), item_map), [*_SCALE, "lab", "item_order"])
     if languages is None:
         cells = cells.withColumn("language", F.lit(None).cast("string"))
     else:
         cells = stored_lookup_join(cells, languages.select("lab", "language"), ["lab"])
-    schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    n_tasks = responses.sparkSession.sparkContext.defaultParallelism
-    named = cells.fillna(UNKNOWN, ["lab", "language"])
-    return named.repartition(n_tasks, *_SCALE).groupBy(*_SCALE).applyInPandas(_test_scale, schema)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in _COLUMNS.items())
+    scales = cells.repartition(responses.sparkSession.sparkContext.defaultParallelism, *_SCALE).groupBy(*_SCALE)
+    rows, model = materialize(scales.applyInPandas(_test_scale, schema)), F.col("model")
+    groupings = rows.where(model.isNull() | (model == MODELS[0]))
+    return Invariance(
+        rows.where(model.isNotNull()).select(*_FIT_COLUMNS),
+        groupings.select(*_SCALE, "grouping", F.explode("pooled_groups").alias("group"), "n_untested"),
+        groupings.where(model.isNull()).select(*_SCALE, "grouping", "n_groups", "n_responses", "n_untested"),
+    )
 
 
 def _test_scale(cells: pd.DataFrame) -> pd.DataFrame:
     rows = []
-    for grouping in ("lab", "item_order", "language"):
-        summed = cells.groupby([grouping, "cell"], as_index=False)["total"].sum()
-        matrices = {name: product_matrix(group) for name, group in summed.groupby(grouping)}
-        if grouping == "lab" or len(matrices) > 1:
-            labels = cells[_SCALE].iloc[0].to_dict() | {"grouping": grouping}
-            rows += (labels | row for row in _test_groups(matrices, {UNKNOWN} if grouping == "language" else set()))
+    for grouping in GROUPINGS:
+        matrices = {
+            None if pd.isna(name) else name: product_matrix(group.groupby("cell", as_index=False)["total"].sum())
+            for name, group in cells.groupby(grouping, dropna=False)
+        }
+        labels = cells[_SCALE].iloc[0].to_dict() | {"grouping": grouping}
+        rows += (labels | row for row in _test_groups(matrices))
     return pd.DataFrame([[row.get(name) for name in _COLUMNS] for row in rows], columns=list(_COLUMNS))
 
 
-def _test_groups(matrices: Mapping[str, np.ndarray], set_aside: set[str]) -> Iterator[dict]:
-    alone = {name: moments for name in sorted(matrices.keys() - set_aside) if (moments := _moments(matrices[name]))}
-    small = sorted(matrices.keys() - set_aside - alone.keys())
+def _test_groups(matrices: Mapping[str | None, np.ndarray]) -> list[dict]:
+    moments = {name: _moments(matrix) for name, matrix in matrices.items()}
+    small = [name for name in matrices if moments[name] is None]
     together = _moments(sum(matrices[name] for name in small)) if small else None
-    groups, pooled = ([*alone.values(), together], small) if together else (list(alone.values()), [])
+    groups = [group for group in (*moments.values(), together) if group]
+    counts = {
+        "n_groups": len(groups),
+        "n_responses": int(sum(size for size, _, _ in groups)),
+        "n_pooled": len(small),
+        "n_untested": 0 if together else int(sum(matrices[name][0, 0] for name in small)),
+        "pooled_groups": small,
+    }
     if len(groups) < 2:
-        yield {"n_groups": 0, "n_responses": 0, "pooled_groups": "", "untested_groups": ",".join(sorted(matrices))}
-        return
-    untested = sorted(matrices.keys() - alone.keys() - set(pooled))
-    for row in compare_levels(Groups(*map(np.array, zip(*groups)))):
-        yield row | {"pooled_groups": ",".join(pooled), "untested_groups": ",".join(untested)}
+        return [counts]
+    return [counts | fit for fit in compare_models(Groups(*map(np.array, zip(*groups))))]
 
 
 def _moments(products: np.ndarray) -> tuple | None:
     """A group's size, item means and item covariances, or None if no model can be fitted to them."""
     mean, covariance = mean_and_covariance(products, ddof=0)
-    is_usable = products[0, 0] >= len(mean) + SPARE_SHEETS and np.linalg.eigvalsh(covariance)[0] > _LEAST_VARIANCE
+    is_usable = products[0, 0] >= LEAST_SHEETS and np.linalg.eigvalsh(covariance)[0] > _LEAST_VARIANCE
     return (products[0, 0], mean, covariance) if is_usable else None
 
 
-def compare_levels(groups: Groups) -> Iterator[dict]:
-    """The fit of each level, judged against the one before.
+def compare_models(groups: Groups) -> Iterator[dict]:
+    """The fit of each model, judged against the one before.
 
-    A model without degrees of freedom tests nothing, so it neither holds nor fails. If a fit has not ``converged``,
-    as a rule because a residual variance is creeping towards 0, its chi-square is an upper bound.
+    One that has not converged has no ``chi_square`` or ``cfi``, and from it on nothing is said on what ``holds``.
     """
     n_groups, n_items = groups.means.shape
-    n_responses = int(groups.sizes.sum())
-    independence = _chi_square(groups, groups.means, groups.covariances * np.eye(n_items))
+    independence = _chi_squares(groups, groups.means, groups.covariances * np.eye(n_items)).sum()
     worst_misfit = independence - n_groups * n_items * (n_items - 1) / 2
     constraints = (n_groups - 1) * np.cumsum([0, n_items - 1, n_items - 1, n_items])
-    earlier_cfi, holds = np.nan, True
-    for level, df in zip(LEVELS, n_groups * n_items * (n_items - 3) // 2 + constraints):
-        *implied, converged = _fit(groups, level)
-        chi_square = _chi_square(groups, *implied)
-        misfit = max(chi_square - df, 0.0)
-        cfi = 1 - misfit / max(worst_misfit, misfit) if misfit else 1.0
-        if df:
-            holds = holds and bool(cfi >= LEAST_CFI if level == LEVELS[0] else earlier_cfi - cfi <= GREATEST_CFI_DROP)
-        yield {
-            "level": level,
-            "n_groups": n_groups,
-            "n_responses": n_responses,
-            "chi_square": chi_square,
-            "df": df,
-            "cfi": cfi,
-            "rmsea": np.sqrt(n_groups * misfit / (df * n_responses)) if df else np.nan,
-            "delta_cfi": cfi - earlier_cfi,
-            "holds": holds if df else None,
-            "converged": converged,
-        }
-        earlier_cfi = cfi
-
-
-def _chi_square(groups: Groups, means: np.ndarray, covariances: np.ndarray) -> float:
-    """The likelihood ratio against free moments, with Bartlett's correction for small groups."""
-    n_items, offsets = means.shape[1], groups.means - means
-    scatter = groups.covariances + np.einsum("gi,gj->gij", offsets, offsets)
+    least_cfi, holds = LEAST_CFI, True
+    for model, df in zip(MODELS, n_groups * n_items * (n_items - 3) // 2 + constraints):
+        if (chi_square := _least_chi_square(groups, model)) is None:
+            cfi = holds = None
+        else:
+            misfit = max(chi_square - df, 0.0)
+            cfi = 1 - misfit / max(worst_misfit, misfit) if misfit else 1.0
+            least_cfi, holds = cfi - GREATEST_CFI_DROP, holds and bool(cfi >= least_cfi)
+        yield {"model": model, "chi_square": chi_square, "df": df, "cfi": cfi, "holds": holds}
+
+
+def _chi_squares(groups: Groups, means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
+    """Each group's likelihood ratio statistic against free moments."""
+    offsets = groups.means - means
+    scatter = groups.covariances + offsets[..., None] * offsets[..., None, :]
     log_ratio = np.linalg.slogdet(covariances)[1] - np.linalg.slogdet(groups.covariances)[1]
-    discrepancy = log_ratio + np.einsum("gii->g", np.linalg.solve(covariances, scatter)) - n_items
-    return max(float((groups.sizes - (2 * n_items + 15) / 6) @ discrepancy), 0.0)
-
-
-def _fit(groups: Groups, level: str) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The means and covariances implied by the best model of a level, found by EM, and whether that converged."""
-    sizes, means, variances = groups.sizes[:, None], groups.means, np.einsum("gii->gi", groups.covariances)
-    loadings, intercepts, residuals = np.sqrt(variances / 2), means, variances / 2
-    factor_mean, factor_variance = np.zeros_like(sizes), np.ones_like(sizes)
-
-    def shared_from(first_level: str, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        is_shared = LEVELS.index(level) >= LEVELS.index(first_level)
-        return np.broadcast_to((weights * values).sum(0) / weights.sum(0) if is_shared else values, means.shape)
-
-    for _ in range(_MOST_STEPS):
-        uncertainty = 1 / (1 / factor_variance + (loadings**2 / residuals).sum(1, keepdims=True))
-        scoring = uncertainty * loadings / residuals
-        factor_mean = factor_mean + (scoring * (means - intercepts - loadings * factor_mean)).sum(1, keepdims=True)
-        with_factor = np.einsum("gij,gj->gi", groups.covariances, scoring)
-        factor_variance = uncertainty + (scoring * with_factor).sum(1, keepdims=True)
-
-        weights = sizes / residuals
-        item_centre, factor_centre = shared_from("scalar", means, weights), shared_from("scalar", factor_mean, weights)
-        item_shift, factor_shift = means - item_centre, factor_mean - factor_centre
-        loadings = shared_from("metric", with_factor + item_shift * factor_shift, weights)
-        loadings = loadings / shared_from("metric", factor_variance + factor_shift**2, weights)
-        intercepts = item_centre - loadings * factor_centre
-        unexplained = variances - 2 * loadings * with_factor + loadings**2 * factor_variance
-        unexplained = unexplained + (item_shift - loadings * factor_shift) ** 2
-        earlier, residuals = residuals, np.maximum(shared_from("strict", unexplained, sizes), _LEAST_VARIANCE)
-        if converged := bool(np.abs(residuals - earlier).max() < _TOLERANCE):
-            break
-    common = np.einsum("gi,gj->gij", loadings * factor_variance, loadings)
-    return intercepts + loadings * factor_mean, common + residuals[:, :, None] * np.eye(means.shape[1]), converged
+    discrepancy = log_ratio + np.einsum("...ii", np.linalg.solve(covariances, scatter)) - offsets.shape[-1]
+    return groups.sizes * np.maximum(discrepancy, 0)
+
+
+def _least_chi_square(groups: Groups, model: str) -> float | None:
+    """The best fit that EM reaches from several starts side by side, or None if it is still making progress."""
+    factors, best = _starts(groups), np.inf
+    for n_steps in _ROUNDS:
+        for _ in range(n_steps):
+            factors = _improve(groups, model, factors)
+        loadings, intercepts, residuals, mean, variance = factors
+        implied = (loadings * variance)[..., None] * loadings[..., None, :]
+        implied = implied + residuals[..., None] * np.eye(loadings.shape[-1])
+        fits = _chi_squares(groups, intercepts + loadings * mean, implied)
+        # Groups that share nothing may each have the start that suits it.
+        earlier, best = best, float(fits.min(axis=0).sum() if model == MODELS[0] else fits.sum(axis=1).min())
+        if earlier - best < _LEAST_PROGRESS * (1 + best / 100):
+            return best
+    return None
+
+
+def _starts(groups: Groups) -> _Factors:
+    """Even loadings, those of the two main components of all groups, and for a short score every pattern of signs."""
+    variances, n_items = np.einsum("gii->gi", groups.covariances), groups.means.shape[1]
+    correlations = groups.covariances / np.sqrt(variances[:, :, None] * variances[:, None, :])
+    components = np.linalg.eigh(np.average(correlations, axis=0, weights=groups.sizes))[1].T[-2:]
+    signs = list(product([1], *[(1, -1) if n_items <= _FEW_ITEMS else (1,)] * (n_items - 1)))
+    shares = np.vstack([0.7 * np.array(signs), 0.9 * components / np.abs(components).max(axis=1)[:, None]])[:, None]
+    level = np.zeros((len(shares), len(variances), 1))
+    return _Factors(shares * np.sqrt(variances), groups.means + level, (1 - shares**2) * variances, level, level + 1)
+
+
+def _improve(groups: Groups, model: str, factors: _Factors) -> _Factors:
+    """One step of EM."""
+    loadings, intercepts, residuals, mean, variance = factors
+    sizes, means = groups.sizes[:, None], groups.means
+
+    def shared_from(first_model: str, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if MODELS.index(model) < MODELS.index(first_model):
+            return values
+        return (weights * values).sum(axis=-2, keepdims=True) / weights.sum(axis=-2, keepdims=True)
+
+    uncertainty = 1 / (1 / variance + (loadings**2 / residuals).sum(axis=-1, keepdims=True))
+    scoring = uncertainty * loadings / residuals
+    mean = mean + (scoring * (means - intercepts - loadings * mean)).sum(axis=-1, keepdims=True)
+    with_factor = (groups.covariances @ scoring[..., None])[..., 0]
+    variance = np.maximum(uncertainty + (scoring * with_factor).sum(axis=-1, keepdims=True), _LEAST_VARIANCE)
+
+    weights = sizes / residuals
+    item_centre, factor_centre = shared_from("scalar", means, weights), shared_from("scalar", mean, weights)
+    item_shift, factor_shift = means - item_centre, mean - factor_centre
+    loadings = shared_from("metric", with_factor + item_shift * factor_shift, weights)
+    loadings = loadings / shared_from("metric", variance + factor_shift**2, weights)
+    unexplained = np.einsum("gii->gi", groups.covariances) - 2 * loadings * with_factor + loadings**2 * variance
+    residuals = shared_from("strict", unexplained + (item_shift - loadings * factor_shift) ** 2, sizes)
+    intercepts = item_centre - loadings * factor_centre
+    return _Factors(loadings, intercepts, np.maximum(residuals, _LEAST_VARIANCE), mean, variance)

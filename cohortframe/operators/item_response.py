@@ -1,16 +1,15 @@
-"""A graded response model (Samejima 1969, normal ogive) for every multi-item score.
+"""A logistic graded response model (Samejima 1969) for every multi-item score, by marginal maximum likelihood.
 
-The model is calibrated from the two-way frequency tables of a score's items, which one pass over the sheets
-yields: thresholds from the margins, loadings from the polychoric correlations (Takane and de Leeuw 1987). Marginal
-likelihood would need dozens of passes. A second pass gives every sheet its expected a posteriori trait value.
+Sheets are reduced to their distinct answer patterns. A pass over these gives the likelihood and the expected answers at
+each level of the trait, which is all that the optimizer sees. A scale with few patterns is calibrated inside one task;
+the others take their steps together, one Spark job per step. A last pass gives every sheet its posterior trait.
 
 Item orders share one calibration and one scale as far as an item map says which of their items are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from statistics import NormalDist
+from collections.abc import Generator, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -22,33 +21,52 @@ from cohortframe.model.dictionary import ID
 from cohortframe.model.instruments import RATING_SCALES
 from cohortframe.operators.common_items import in_common_order
 from cohortframe.operators.sheets import by_score, distinct_sheets, with_orders
-from cohortframe.scaling.products import collect_cross_products, grouped_matrices
+from cohortframe.scaling.products import grouped_matrices
 from cohortframe.scaling.scratch import materialize
-from cohortframe.scaling.sizes import constant_table
+from cohortframe.scaling.sizes import constant_table, task_count
+
+PATTERNS_PER_TASK = 50_000
+MOST_PASSES = 300
 
 _SCALE = ["score_name", "item_set"]
 _CATEGORIES = {score: np.arange(form.low, form.high + 1.0) for form in RATING_SCALES for score in form.scores}
-_TRAITS = np.linspace(-5, 5, 61)
+_TRAITS = np.linspace(-6, 6, 81)
 _PRIOR = np.exp(-(_TRAITS**2) / 2) / np.exp(-(_TRAITS**2) / 2).sum()
-_CORRELATIONS = np.linspace(-0.95, 0.95, 191)
-_GREATEST_LOADING = 0.97
-_LOADING_SWEEPS = 100
 
-# Every answer keeps this probability, so that one careless tick cannot outweigh the rest of a sheet.
-_SLIP_PROBABILITY = 1e-6
+# The precision of a normal prior on every parameter. It only keeps finite what a handful of sheets leaves open.
+_RIDGE = 0.01
+# A calibration has converged when a step promises less log likelihood than this, plus a trace for rounding per sheet.
+_LEAST_GAIN, _LEAST_GAIN_PER_SHEET = 1e-4, 1e-10
 
 
 class GradedItems(NamedTuple):
-    """A score's standardized loadings, one per item, and each item's thresholds between neighbouring categories."""
+    """A row per item: its slope, its lowest intercept, and the logarithms of the gaps to its further intercepts."""
+
+    parameters: np.ndarray
+    n_passes: int = 0
+    converged: bool = False
 
-    loadings: np.ndarray
-    thresholds: np.ndarray
+    @property
+    def intercepts(self) -> np.ndarray:
+        return np.cumsum(np.hstack([self.parameters[:, 1:2], np.exp(self.parameters[:, 2:])]), axis=1)
+
+    def tails(self) -> np.ndarray:
+        """By item, boundary between categories and trait level, the probability of an answer above the boundary."""
+        return (1 + np.tanh((self.parameters[:, :1, None] * _TRAITS - self.intercepts[:, :, None]) / 2)) / 2
 
     def probabilities(self) -> np.ndarray:
-        """The probability of each item's categories at each trait value, with a row per item and category."""
-        loadings = self.loadings[:, None, None]
-        cuts = (self.thresholds[:, :, None] - loadings * _TRAITS) / np.sqrt(1 - loadings**2)
-        return np.diff(_normal_cdf(cuts), axis=1, prepend=0, append=1).reshape(-1, len(_TRAITS)) + _SLIP_PROBABILITY
+        """By item, category and trait level, the probability of that answer."""
+        return np.maximum(-np.diff(self.tails(), axis=1, prepend=1, append=0), 1e-15)
+
+    def posterior(self, ticked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For rows of ``_indicators``, the probability of each trait level, and that of the row itself."""
+        joint = np.exp(ticked @ np.log(self.probabilities()).reshape(-1, len(_TRAITS))) * _PRIOR
+        return joint / joint.sum(axis=1, keepdims=True), joint.sum(axis=1)
+
+    def expectations(self, ticked: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The patterns' log likelihood, then the expected answers by item, category and trait level. All add up."""
+        levels, likelihoods = self.posterior(ticked)
+        return np.append(counts @ np.log(likelihoods), (ticked.T * counts) @ levels)
 
 
 def fit_graded_responses(
@@ -57,68 +75,125 @@ def fit_graded_responses(
     """Returns each sheet's ``trait`` and ``standard_error`` per score, and the items' parameters.
 
     Gaps, fractions and answers out of range are left out; a sheet needs one usable answer to the score. An item's
-    ``item_no`` is its common number or, in an order that stands alone, its place in the scoring key.
+    ``item_no`` is its common number or, in an order that stands alone, its place in the scoring key. An answer above
+    its k-th category has the log-odds ``slope`` times (trait minus the k-th of its ``thresholds``).
     """
     sheets = materialize(with_orders(distinct_sheets(responses, RATING_SCALES, [ID]), labs, RATING_SCALES))
     keyed = in_common_order(by_score(sheets, RATING_SCALES, ["response_id", ID]), item_map)
-    ratings = keyed.select("response_id", "score_name", ID, "item_order", "item_set", "values")
-    tables = collect_cross_products(ratings, _SCALE, _indicators)
-    models = {scale: _calibrate(table, len(_CATEGORIES[scale[0]])) for scale, table in tables.items()}
+    ratings = materialize(keyed.select("response_id", "score_name", ID, "item_order", "item_set", "values"))
+    patterns = materialize(ratings.groupBy(*_SCALE, "values").count())
+    scales = patterns.groupBy(*_SCALE, F.size("values")).count().where(F.col("count") > PATTERNS_PER_TASK)
+    large = {(score, item_set): n_items for score, item_set, n_items, _ in scales.collect()}
+    is_large = F.concat_ws("/", *_SCALE).isin(list(map("/".join, large)))
+    models = _calibrate_in_tasks(patterns.where(~is_large)) | _calibrate_in_passes(patterns.where(is_large), large)
     return _estimate_traits(ratings, models), _parameter_table(ratings, models)
 
 
-def _normal_cdf(values: np.ndarray) -> np.ndarray:
-    """The logistic-cubic approximation of Bowling et al. (2009), which is monotone and within 0.00015."""
-    return (1 + np.tanh((0.07056 * values * values + 1.5976) * values / 2)) / 2
-
-
-def _indicators(values: np.ndarray, key: tuple[str]) -> np.ndarray:
+def _indicators(values: np.ndarray, score: str) -> np.ndarray:
     """One column per item and category. An answer that is none of the categories sets none of them."""
-    return (values[:, :, None] == _CATEGORIES[key[0]]).reshape(len(values), -1).astype(float)
-
-
-def _calibrate(table: np.ndarray, n_categories: int) -> GradedItems:
-    counts = table.reshape((len(table) // n_categories, n_categories) * 2)
-    margins = np.einsum("iaia->ia", counts) + 0.5
-    shares = margins.cumsum(axis=1)[:, :-1] / margins.sum(axis=1, keepdims=True)
-    thresholds = np.vectorize(NormalDist().inv_cdf)(shares)
-    return GradedItems(_one_factor(_polychoric(counts, thresholds)), thresholds)
-
-
-def _polychoric(counts: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """For each pair of items, the most probable correlation of their latent responses, under a prior centred on 0."""
-
-    def log_posterior(correlation: float) -> np.ndarray:
-        root = np.full(len(thresholds), np.sqrt(abs(correlation)))
-        first = GradedItems(root, thresholds).probabilities()
-        second = GradedItems(np.copysign(root, correlation), thresholds).probabilities()
-        cells = np.log((first * _PRIOR) @ second.T).reshape(counts.shape)
-        return np.einsum("iajb,iajb->ij", counts, cells) + np.log1p(-(correlation**2))
-
-    return _CORRELATIONS[np.argmax([log_posterior(correlation) for correlation in _CORRELATIONS], axis=0)]
-
+    return (values[:, :, None] == _CATEGORIES[score]).reshape(len(values), -1).astype(float)
+
+
+def _slopes(items: GradedItems, expected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of the log posterior, and each item's information had the traits been observed."""
+    tails, probabilities = items.tails(), items.probabilities()
+    n_boundaries = tails.shape[1]
+    widths = np.hstack([np.ones((len(tails), 1)), np.exp(items.parameters[:, 2:])])
+    by_intercepts = -(np.tri(n_boundaries) * widths[:, None, :])[:, :, None, :] * np.ones((len(_TRAITS), 1))
+    by_slope = np.broadcast_to(_TRAITS[:, None], (*tails.shape, 1))
+    of_tails = (tails * (1 - tails))[..., None] * np.concatenate([by_slope, by_intercepts], axis=3)
+    scores = -np.diff(of_tails, axis=1, prepend=0, append=0) / probabilities[..., None]
+    expected = expected.reshape(probabilities.shape)
+    information = np.einsum("icq,icqa,icqb->iab", expected.sum(axis=1, keepdims=True) * probabilities, scores, scores)
+    gradient = np.einsum("icq,icqa->ia", expected, scores) - _RIDGE * items.parameters
+    return gradient, information + _RIDGE * np.eye(n_boundaries + 1)
+
+
+def _direction(gradient: np.ndarray, information: np.ndarray, history: list[tuple]) -> np.ndarray:
+    """A step of EM, corrected by the curvature that earlier steps and their changes of gradient showed (L-BFGS)."""
+    if not history:
+        return np.linalg.solve(information, gradient[..., None])[..., 0]
+    step, change = history[-1]
+    along = np.vdot(step, gradient) / np.vdot(step, change)
+    rest = _direction(gradient - along * change, information, history[:-1])
+    return rest + (along - np.vdot(change, rest) / np.vdot(step, change)) * step
+
+
+def calibration(n_items: int, n_categories: int) -> Generator[GradedItems, np.ndarray, None]:
+    """Yields models and is sent their ``expectations``, until it yields one that has its ``n_passes``: the result."""
+
+    def log_posterior(items: GradedItems, expectations: np.ndarray) -> float:
+        return expectations[0] - _RIDGE * (items.parameters**2).sum() / 2
+
+    best = GradedItems(np.tile([1.0, 1 - n_categories / 2, *[0.0] * (n_categories - 2)], (n_items, 1)))
+    expectations, history, length = (yield best), [], 1.0
+    height, (gradient, information) = log_posterior(best, expectations), _slopes(best, expectations[1:])
+    least_gain = _LEAST_GAIN + _LEAST_GAIN_PER_SHEET * expectations[1:].sum() / n_items
+    for n_passes in range(1, MOST_PASSES + 1):
+        direction = _direction(gradient, information, history[-20:])
+        if converged := bool(np.vdot(gradient, direction) < least_gain):
+            break
+        step = length * direction / max(1, np.abs(direction).max())
+        expectations = yield (trial := GradedItems(best.parameters + step))
+        if log_posterior(trial, expectations) < height:
+            length /= 3
+            continue
+        earlier, (gradient, information) = gradient, _slopes(trial, expectations[1:])
+        if np.vdot(step, earlier - gradient) > 0:
+            history.append((step, earlier - gradient))
+        best, height, length = trial, log_posterior(trial, expectations), 1.0
+    # The likelihood cannot tell a trait from its mirror image. It is to rise with the score.
+    best.parameters[:, 0] *= -1 if best.parameters[:, 0].sum() < 0 else 1
+    yield GradedItems(best.parameters, n_passes, converged)
+
+
+def _calibrate_in_tasks(patterns: DataFrame) -> dict[tuple, GradedItems]:
+    def calibrate(own: pa.Table) -> pa.Table:
+        ((scale, _, values),) = grouped_matrices(own.combine_chunks().to_batches()[0], _SCALE)
+        ticked, steps = _indicators(values, scale[0]), calibration(values.shape[1], len(_CATEGORIES[scale[0]]))
+        items = next(steps)
+        while not items.n_passes:
+            items = steps.send(items.expectations(ticked, own["count"].to_numpy()))
+        model = items._asdict() | {"parameters": list(items.parameters)}
+        return pa.Table.from_pylist([dict(zip(_SCALE, scale)) | model])
+
+    schema = "score_name string, item_set string, parameters array<array<double>>, n_passes long, converged boolean"
+    fitted = patterns.repartition(task_count(patterns), *_SCALE).groupBy(*_SCALE).applyInArrow(calibrate, schema)
+    return {row[:2]: GradedItems(np.array(row["parameters"]), *row[3:]) for row in fitted.collect()}
+
+
+def _calibrate_in_passes(patterns: DataFrame, n_items: Mapping[tuple, int]) -> dict[tuple, GradedItems]:
+    steps = {scale: calibration(n_items[scale], len(_CATEGORIES[scale[0]])) for scale in n_items}
+    models = {scale: next(steps[scale]) for scale in steps}
+    while unfinished := {scale: items for scale, items in models.items() if not items.n_passes}:
+        models |= {scale: steps[scale].send(sums) for scale, sums in _expectations(patterns, unfinished).items()}
+    return models
+
+
+def _expectations(patterns: DataFrame, models: Mapping[tuple, GradedItems]) -> dict[tuple, np.ndarray]:
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for scale, rows, values in grouped_matrices(batch, _SCALE):
+                if scale in models:
+                    own = models[scale].expectations(_indicators(values, scale[0]), batch["count"].to_numpy()[rows])
+                    sums[scale] = sums.get(scale, 0) + own
+        if sums:
+            yield pa.record_batch([*zip(*sums), list(sums.values())], names=[*_SCALE, "sums"])
 
-def _one_factor(correlations: np.ndarray) -> np.ndarray:
-    """The loadings whose products fit the correlations best, signed so that the trait rises with the score."""
-    loadings = np.full(len(correlations), 0.5)
-    for _ in range(_LOADING_SWEEPS):
-        for item in range(len(loadings)):
-            loadings[item] = 0.0
-            best = correlations[item] @ loadings / (loadings @ loadings + 1e-9)
-            loadings[item] = max(-_GREATEST_LOADING, min(best, _GREATEST_LOADING))
-    return -loadings if loadings.sum() < 0 else loadings
+    shares = patterns.mapInArrow(expect, "score_name string, item_set string, sums array<double>")
+    cells = shares.select(*_SCALE, F.posexplode("sums")).groupBy(*_SCALE, "pos").agg(F.sum("col").alias("total"))
+    by_scale = cells.toArrow().to_pandas().sort_values("pos").groupby(_SCALE)
+    return {scale: own["total"].to_numpy() for scale, own in by_scale}
 
 
 def _estimate_traits(ratings: DataFrame, models: Mapping[tuple, GradedItems]) -> DataFrame:
-    log_likelihoods = {scale: np.log(model.probabilities()) for scale, model in models.items()}
-    prior_moments = _PRIOR[:, None] * _TRAITS[:, None] ** np.arange(3)
-
     def estimate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, numbers, values in grouped_matrices(batch, _SCALE):
-                ticked = _indicators(values, key)
-                weight, trait, square = (np.exp(ticked @ log_likelihoods[key]) @ prior_moments).T
-                trait, square = trait / weight, square / weight
+            for scale, numbers, values in grouped_matrices(batch, _SCALE):
+                ticked = _indicators(values, scale[0])
+                levels, _ = models[scale].posterior(ticked)
+                trait, square = levels @ _TRAITS, levels @ _TRAITS**2
                 results = [ticked.sum(axis=1).astype("int32"), trait.round(6), np.sqrt(abs(square - trait**2)).round(6)]
                 labels = batch.drop_columns("values").take(numbers)
                 yield pa.record_batch([*labels.columns, *results], names=schema.names)
@@ -130,10 +205,10 @@ def _estimate_traits(ratings: DataFrame, models: Mapping[tuple, GradedItems]) ->
 
 def _parameter_table(ratings: DataFrame, models: Mapping[tuple, GradedItems]) -> DataFrame:
     rows = [
-        dict(zip(_SCALE, scale), item_no=place, loading=loading, thresholds=thresholds.tolist())
-        | {"discrimination": loading / np.sqrt(1 - loading**2)}
-        for scale, model in models.items()
-        for place, (loading, thresholds) in enumerate(zip(*model), start=1)
+        dict(zip(_SCALE, scale), item_no=place, slope=slope, thresholds=list(intercepts / slope) if slope else None)
+        | {"n_passes": items.n_passes, "converged": items.converged}
+        for scale, items in models.items()
+        for place, (slope, intercepts) in enumerate(zip(items.parameters[:, 0], items.intercepts), start=1)
     ]
-    numbers = "item_no int, loading double, discrimination double, thresholds array<double>"
+    numbers = "item_no int, slope double, thresholds array<double>, n_passes int, converged boolean"
     return constant_table(ratings.sparkSession, rows, f"score_name string, item_set string, {numbers}")

@@ -82,17 +82,24 @@ def item_response_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     inputs = Inputs(spark, data_dir)
     with inputs.run("item_response_model", output_dir) as run:
-        item_map = inputs.optional_table("item_map")
-        traits, parameters = item_response.fit_graded_responses(*_responses_and_labs(spark, data_dir), item_map)
-        run.table("item_parameters", parameters)
+        tables = inputs.table("responses"), inputs.table("labs"), inputs.optional_table("item_map")
+        traits, parameters = item_response.fit_graded_responses(*tables)
+        run.table("item_parameters", parameters.drop("n_passes", "converged"))
+        run.report("calibrations", parameters.select("score_name", "item_set", "n_passes", "converged").distinct())
     return traits
 
 
-def measurement_invariance(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_invariance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether each score measures the same thing across labs, item orders and languages.
 
     Orders are compared only if the table ``item_map`` lines their items up, and languages if there is
-    ``lab_languages``.
+    ``lab_languages``. Pooled and dropped groups, untestable groupings and unconverged fits are reported.
     """
-    item_map, languages = map(Inputs(spark, data_dir).optional_table, ("item_map", "lab_languages"))
-    return invariance.measurement_invariance(*_responses_and_labs(spark, data_dir), item_map, languages)
+    inputs = Inputs(spark, data_dir)
+    with inputs.run("measurement_invariance", output_dir) as run:
+        optional = map(inputs.optional_table, ("item_map", "lab_languages"))
+        tests = invariance.measurement_invariance(inputs.table("responses"), inputs.table("labs"), *optional)
+        run.report("pooled_groups", tests.pooled)
+        run.report("untested_groupings", tests.untested)
+        run.report("unconverged_fits", tests.fits.where("chi_square IS NULL"))
+    return tests.fits

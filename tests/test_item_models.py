@@ -9,7 +9,8 @@ import pytest
 
 from cohortframe.functions.cells import parse_number
 from cohortframe.model.instruments import BFI, CESD, ITEM_COLUMNS, PANAS, RATING_SCALES
-from cohortframe.operators.invariance import Groups, compare_levels
+from cohortframe.operators import invariance, item_response
+from cohortframe.operators.invariance import Groups, compare_models
 from cohortframe.operators.range_diagnosis import diagnose_ranges
 from cohortframe.plans.item_analysis import jobs
 from cohortframe.sources.tables import read_table
@@ -62,8 +63,37 @@ def test_the_graded_model_recovers_permuted_items_and_traits_across_orders(spark
     assert (errors / estimates["standard_error"]).std() == pytest.approx(1, abs=0.06)
     assert errors.groupby(estimates["item_order"]).mean().abs().max() < 0.08
     items = pd.read_parquet(output_dir / "item_parameters.parquet").query("score_name == 'panas_s_na'")
-    assert items.sort_values("item_no")["loading"].to_numpy() == pytest.approx(LOADINGS, abs=0.04)
-    assert np.abs(np.stack(items["thresholds"]) - THRESHOLDS).max() < 0.12
+    # A logistic curve comes nearest to the normal one that made these answers if it is 1.75 times as steep.
+    slopes = items.sort_values("item_no")["slope"].to_numpy() / 1.75
+    assert slopes / np.hypot(1, slopes) == pytest.approx(LOADINGS, abs=0.04)
+    assert np.abs(np.stack(items["thresholds"]) * (slopes / np.hypot(1, slopes))[:, None] - THRESHOLDS).max() < 0.12
+    assert all(row["converged"] for row in report(output_dir, "calibrations"))
+
+
+@pytest.mark.parametrize("patterns_per_task", [50_000, 10])
+def test_the_graded_model_is_the_maximum_of_the_plain_marginal_likelihood(
+    spark, data_dir, output_dir, monkeypatch, patterns_per_task
+):
+    monkeypatch.setattr(item_response, "PATTERNS_PER_TASK", patterns_per_task)
+    sheets = simulated_affect(300)[0][:300]
+    estimates = jobs.item_response_model(spark, data_dir(responses=sheets, labs=LABS), output_dir)
+    items = pd.read_parquet(output_dir / "item_parameters.parquet").query("score_name == 'panas_s_na'")
+    answers = np.array([[int(row[item]) - 1 for item in affect_items("en-1")] for row in sheets])
+    fitted, grid = np.column_stack([items["slope"], np.stack(items["thresholds"])]), np.linspace(-7, 7, 281)
+
+    def joint(parameters):
+        density = np.exp(-(grid**2) / 2)
+        for (slope, *thresholds), own in zip(parameters, answers.T):
+            above = np.array([grid * 0 + 1, *(1 / (1 + np.exp(slope * (cut - grid))) for cut in thresholds), grid * 0])
+            density = density * (above[own] - above[own + 1])
+        return density
+
+    nudges = 0.02 * np.vstack([np.zeros(50), np.eye(50), -np.eye(50)]).reshape(-1, 10, 5)
+    assert np.argmax([np.log(joint(fitted + nudge).sum(axis=1)).sum() for nudge in nudges]) == 0
+    posterior = joint(fitted) / joint(fitted).sum(axis=1, keepdims=True)
+    expected = np.column_stack([posterior @ grid, np.sqrt(posterior @ grid**2 - (posterior @ grid) ** 2)])
+    found = estimates.orderBy("response_id").select("trait", "standard_error").collect()
+    assert np.array(found) == pytest.approx(expected, abs=1e-4)
 
 
 @pytest.mark.parametrize(("bias", "levels_that_hold"), [(0.0, 4), (0.7, 2)])
@@ -73,33 +103,45 @@ def test_invariance_tells_a_trait_difference_from_biased_items(spark, data_dir,
     folder = data_dir(responses=sheets, labs=LABS, item_map=ITEM_MAP, lab_languages=languages)
     fits = jobs.measurement_invariance(spark, folder).orderBy("grouping", "df").collect()
     levels = [("configural", 70), ("metric", 79), ("scalar", 88), ("strict", 98)]
-    assert [(fit["level"], fit["df"]) for fit in fits] == levels * 3
+    assert [(fit["model"], fit["df"]) for fit in fits] == levels * 3
     assert [fit["holds"] for fit in fits] == [level < levels_that_hold for level in range(4)] * 3
-    assert all(fit["converged"] for fit in fits)
+    assert all(fit["chi_square"] is not None for fit in fits)
 
 
-def test_an_order_whose_items_are_not_paired_one_to_one_is_never_compared_with_another(spark, data_dir):
+def test_an_order_whose_items_are_not_paired_one_to_one_is_never_compared_with_another(spark, data_dir, output_dir):
     folder = data_dir(
         responses=simulated_affect(100)[0], labs=LABS, item_map=[*ITEM_MAP, ITEM_MAP[-1] | {"common_no": 1}]
     )
-    fits = jobs.measurement_invariance(spark, folder).select("item_set", "grouping", "holds", "untested_groups")
-    assert sorted(fits.collect()) == [("common", "lab", None, "AAA"), ("order:ger-1", "lab", None, "BBB")]
+    assert jobs.measurement_invariance(spark, folder, output_dir).isEmpty()
+    untested = [(row["item_set"], row["n_groups"]) for row in report(output_dir, "untested_groupings")]
+    assert sorted(untested) == [("common", 1)] * 3 + [("ger-1", 1)] * 3
 
 
-def test_unlisted_and_small_labs_take_part(spark, data_dir):
-    random, labs = np.random.default_rng(1), ["AAA"] * 60 + ["unlisted"] * 50 + ["tiny"] * 25 + [None] * 20
+@pytest.mark.parametrize(("n_tiny", "counts"), [(30, (3, 160, 2, 0)), (29, (2, 110, 2, 49))])
+def test_unlisted_and_small_labs_take_part(spark, data_dir, output_dir, n_tiny, counts):
+    random, labs = np.random.default_rng(1), ["AAA"] * 60 + ["unlisted"] * 50 + ["tiny"] * n_tiny + [None] * 20
     answers = (dict(zip(CESD.items, map(str, random.integers(0, 4, 20)))) for _ in labs)
     sheets = [sheet(n, lab=lab) | dict.fromkeys(ITEM_COLUMNS) | own for (n, lab), own in zip(enumerate(labs), answers)]
-    fits = jobs.measurement_invariance(spark, data_dir(responses=sheets, labs=[LAB]))
-    assert set(fits.select("n_groups", "n_responses", "pooled_groups", "untested_groups").collect()) == {
-        (3, 155, "(unknown),tiny", "")
-    }
+    fits = jobs.measurement_invariance(spark, data_dir(responses=sheets, labs=[LAB]), output_dir)
+    assert fits.select("n_groups", "n_responses", "n_pooled", "n_untested").collect() == [counts] * 4
+    assert {row["group"] for row in report(output_dir, "pooled_groups")} == {"tiny", None}
 
 
-def test_a_model_without_degrees_of_freedom_neither_holds_nor_fails():
+def test_an_unconverged_fit_has_no_figures_and_no_verdict_from_there_on(monkeypatch):
     covariance = np.outer(LOADINGS[:3], LOADINGS[:3]) + 0.5 * np.eye(3)
-    fits = compare_levels(Groups(np.array([500.0, 300.0]), np.zeros((2, 3)), np.array([covariance] * 2)))
-    assert [(fit["df"], fit["holds"]) for fit in fits] == [(0, None), (2, True), (4, True), (7, True)]
+    groups = Groups(np.array([500.0, 300.0]), np.zeros((2, 3)), np.array([covariance] * 2))
+    assert [(fit["df"], fit["holds"]) for fit in compare_models(groups)] == [(0, True), (2, True), (4, True), (7, True)]
+    monkeypatch.setattr(invariance, "_least_chi_square", lambda _, model: None if model == "metric" else 0.0)
+    fits = [(fit["cfi"], fit["holds"]) for fit in compare_models(groups)]
+    assert fits == [(1, True), (None, None), (1, None), (1, None)]
+
+
+def test_the_chi_square_of_a_variance_at_its_bound_is_that_of_the_closed_form():
+    # Three items whose first would need a negative residual variance are best fitted with it as the factor itself.
+    correlations = np.array([[1, 0.7, -0.7], [0.7, 1, -0.2], [-0.7, -0.2, 1]])
+    groups = Groups(np.array([400.0, 100.0]), np.zeros((2, 3)), np.array([correlations] * 2))
+    partial = (0.49 - 0.2) / (1 - 0.49)
+    assert next(compare_models(groups))["chi_square"] == pytest.approx(-500 * np.log(1 - partial**2), abs=0.5)
 
 
 @pytest.mark.parametrize("step", [-1, 0, 1])
@@ -116,7 +158,7 @@ def test_shifted_scales_are_told_from_slips_even_if_every_export_is_shifted(spar
 def test_moments_that_a_level_implies_are_fitted_exactly():
     covariances = [spread * np.outer(LOADINGS, LOADINGS) + noise * np.eye(10) for spread, noise in ((1, 0.3), (2, 0.6))]
     groups = Groups(np.array([500.0, 300.0]), 2 + np.outer([0, 0.5], LOADINGS), np.array(covariances))
-    configural, metric, scalar, strict = (fit["chi_square"] for fit in compare_levels(groups))
+    configural, metric, scalar, strict = (fit["chi_square"] for fit in compare_models(groups))
     assert max(configural, metric, scalar) < 0.01 and strict > 100
 
 
