@@ -16,6 +16,7 @@ from cohortframe.operators.layout import filter_manifest
 
 LEGAL = "legal"
 
+_MISMATCH = "label_mismatch"
 _NAME = f"((?:{LABEL}-[^_/.]++_)*+)({LABEL})((?:[.]{LABEL})*+)"
 _PARTS = ("subject", "session", "datatype", "entities", "suffix", "extension", "inside")
 _FOLDER_LABELS = "^(?:sub-[^_]+_)?(?:ses-[^_]+_)?"
@@ -26,22 +27,48 @@ def check_against_standard(manifest: DataFrame, rules: Sequence[NamingRule] = st
 
     The verdict is ``legal`` or the first thing that is wrong with the path.
     """
+    is_named = ~matches(F.col("path"), standard.FREE_PATHS)
+    details = (F.when(is_named & (F.col(name) != ""), F.col(name)).alias(name) for name in ("datatype", "suffix"))
+    return _judged(manifest, rules).select("path", *details, F.col("reason").alias("verdict"))
+
+
+def judge_paths(manifest: DataFrame, rules: Sequence[NamingRule] = standard.NAMING_RULES) -> DataFrame:
+    """Each checked file with the ``reason`` of ``check_against_standard`` and a plainer ``verdict``.
+
+    That is ``label_mismatch`` if nothing is wrong but the labels of subject and session, ``no_rule`` if anything else
+    is, or ``legal``. A legal file that a naming rule covers also has its ``folders``, its ``datatype`` if it lies in
+    such a folder, the ``entities`` after subject and session, its ``suffix`` and its ``extension``.
+    """
+    reason, path = F.col("reason"), F.col("path")
+    names_a_subject = (F.col("subject") != "") & F.col("entities").startswith("sub-")
+    has_form = names_a_subject & (F.col("is_suited") | matches(path, LAYOUT_RULES["subject"]))
+    verdict = first_case((reason == LEGAL, LEGAL), ((reason == _MISMATCH) & has_form, _MISMATCH), otherwise="no_rule")
+    parts = {
+        "folders": F.array_remove(F.array("subject", "session", "datatype"), ""),
+        "datatype": F.nullif("datatype", F.lit("")),
+        "entities": F.col("own"),
+        "suffix": F.col("suffix"),
+        "extension": F.concat("extension", "inside"),
+    }
+    details = (F.when((reason == LEGAL) & F.col("is_suited"), part).alias(name) for name, part in parts.items())
+    return _judged(manifest, rules).select(path, *details, verdict.alias("verdict"), reason)
+
+
+def _judged(manifest: DataFrame, rules: Sequence[NamingRule]) -> DataFrame:
     path, datatypes = F.col("path"), "|".join(sorted({re.escape(rule.datatype) for rule in rules}))
     folders = f"/(?:(sub-{LABEL})/(?:(ses-{LABEL})/)?+(?:({datatypes or '(?!)'})/)?+)?+"
     # One match yields all parts, joined by slashes. They are all empty for a path of any other form.
     pattern = rf"(?s)\A(?:{folders}{_NAME}(?:(/).+)?\z|.*)"
     joined = F.regexp_replace(path, pattern, "/".join(f"${number + 1}" for number in range(len(_PARTS))))
     files = filter_manifest(manifest).select(path, F.split(joined, "/", len(_PARTS)).alias("parts"))
-    judged = (
+    return (
         files.select(path, *(F.get("parts", place).alias(name) for place, name in enumerate(_PARTS)))
         .withColumn("own", F.regexp_extract_all(F.regexp_replace("entities", _FOLDER_LABELS, ""), F.lit("([^_]+)_")))
         .withColumn("keys", F.transform("own", lambda entity: F.substring_index(entity, "-", 1)))
         .withColumn("rules", _rules_for_suffix(rules))
-        .withColumn("verdict", _verdict(folders, {key for rule in rules for key in rule.entities}))
+        .withColumn("is_suited", F.exists(_narrowed_rules()[-1], _has_required))
+        .withColumn("reason", _reason(folders, {key for rule in rules for key in rule.entities}))
     )
-    is_named = ~matches(path, standard.FREE_PATHS)
-    details = (F.when(is_named & (F.col(name) != ""), F.col(name)).alias(name) for name in ("datatype", "suffix"))
-    return judged.select(path, *details, "verdict")
 
 
 def _rules_for_suffix(rules: Sequence[NamingRule]) -> Column:
@@ -59,29 +86,39 @@ def _rules_for_suffix(rules: Sequence[NamingRule]) -> Column:
     return constant(demands, f"map<string,map<string,array<{rule_type}>>>")[F.col("datatype")][F.col("suffix")]
 
 
-def _verdict(folders: str, known_keys: set[str]) -> Column:
+def _within(some: Column, others: Column) -> Column:
+    return F.size(F.array_except(some, others)) == 0
+
+
+def _has_required(rule: Column) -> Column:
+    return _within(rule["required"], F.concat("keys", "own"))
+
+
+def _narrowed_rules() -> tuple[Column, Column, Column]:
+    """The file's ``rules`` that have its extension, those that allow its entities as well, and those in their order."""
+    keys = F.col("keys")
+    fitting = F.filter("rules", lambda rule: F.array_contains(rule["extensions"], F.concat("extension", "inside")))
+    allowing = F.filter(fitting, lambda rule: _within(keys, rule["entities"]))
+    return fitting, allowing, F.filter(allowing, lambda rule: F.array_intersect(rule["entities"], keys) == keys)
+
+
+def _reason(folders: str, known_keys: set[str]) -> Column:
     path, entities, keys = F.col("path"), F.col("entities"), F.col("keys")
     folder_labels = F.concat(*(F.regexp_replace(name, "(.+)", "$1_") for name in ("subject", "session")))
     labels_agree = F.regexp_extract(entities, _FOLDER_LABELS, 0) == folder_labels
     is_unparsed, is_inside = F.col("suffix") == "", F.col("inside") != ""
     restricted = "|".join(f"{key}-(?:{labels})" for key, labels in standard.RESTRICTED_LABELS.items())
     well_labelled = f"(?:(?:{restricted}|(?!(?:{'|'.join(standard.RESTRICTED_LABELS)})-){LABEL}-{LABEL})_)*+"
-
-    def within(some: Column, others: Column) -> Column:
-        return F.size(F.array_except(some, others)) == 0
-
-    fitting = F.filter("rules", lambda rule: F.array_contains(rule["extensions"], F.concat("extension", "inside")))
-    allowing = F.filter(fitting, lambda rule: within(keys, rule["entities"]))
-    in_order = F.filter(allowing, lambda rule: F.array_intersect(rule["entities"], keys) == keys)
+    fitting, allowing, in_order = _narrowed_rules()
     return first_case(
         (matches(path, standard.FREE_PATHS) | (matches(path, LAYOUT_RULES["subject"]) & labels_agree), LEGAL),
         (is_unparsed & matches(path, f"{folders}[^/]+"), "malformed_name"),
         (is_unparsed | (is_inside & (F.zeroifnull(F.array_size(fitting)) == 0)), "unknown_folder"),
-        (~within(keys, constant(["sub", "ses", *sorted(known_keys)], "array<string>")), "unknown_entity"),
+        (~_within(keys, constant(["sub", "ses", *sorted(known_keys)], "array<string>")), "unknown_entity"),
         (~matches(entities, well_labelled), "bad_label"),
-        (~labels_agree, "label_mismatch"),
+        (~labels_agree, _MISMATCH),
         (F.col("rules").isNull(), "unknown_suffix"),
-        (F.exists(in_order, lambda rule: within(rule["required"], F.concat(keys, "own"))), LEGAL),
+        (F.col("is_suited"), LEGAL),
         (F.size(fitting) == 0, "wrong_extension"),
         (F.size(allowing) == 0, "entity_not_allowed"),
         (F.size(in_order) == 0, "entities_out_of_order"),

@@ -102,6 +102,10 @@ class Run:
         """The same run, writing to another folder."""
         return Run(self.spark, root, self.state)
 
+    def beside(self, purpose: str) -> Location:
+        """A folder ``<output>.<purpose>-<id>`` of this run's own, for what must not be published with its output."""
+        return self.root.with_suffix(f".{purpose}-{self.state.path.rpartition('-')[2]}")
+
     def meanwhile(self, step: Callable[[], object]) -> Future:
         """Start a step on the side, where it fills cores that the main line of work leaves idle."""
         future = self._pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step))

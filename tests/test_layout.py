@@ -12,7 +12,7 @@ from cohortframe.errors import LayoutError
 from cohortframe.operators import layout
 from cohortframe.plans.layout import jobs
 from cohortframe.sources.tree import list_files
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.tables import NOON, manifest_row, report, write_files
 
 LEGAL = [
@@ -128,8 +128,49 @@ def test_the_full_standard_says_what_is_wrong(spark, data_dir, output_dir):
     expected = STANDARD_VERDICTS | dict.fromkeys(LEGAL, "legal")
     folder = data_dir(file_manifest=[manifest_row(path) for path in expected])
     verdicts = jobs.validate_layout_full_standard(spark, folder, output_dir)
-    assert dict(verdicts.select("path", "verdict").collect()) == expected
-    assert len(report(output_dir, "illegal_paths")) == sum(verdict != "legal" for verdict in expected.values())
+    offenders = {row["path"]: row["reason"] for row in report(output_dir, "illegal_paths")}
+    assert dict(verdicts.where("verdict = 'legal'").select("path", "verdict").collect()) | offenders == expected
+    assert list(offenders) == sorted(path for path, reason in expected.items() if reason != "legal")
+
+
+def test_labels_mismatch_only_in_a_path_of_a_standard_form(spark, data_dir):
+    expected = [
+        ("/T1w.json", None, "T1w", "legal"),
+        ("/sub-1/anat/T1w.nii", None, None, "no_rule"),
+        ("/sub-1/anat/sub-1_T1w.nii", "anat", "T1w", "legal"),
+        ("/sub-1/anat/sub-1_ses-1_T1w.nii", None, None, "label_mismatch"),
+        ("/sub-1/anat/sub-2_T1w.txt", None, None, "no_rule"),
+        ("/sub-1/sub-1_scans.tsv", None, None, "legal"),
+        ("/sub-1/sub-2_scans.tsv", None, None, "label_mismatch"),
+        ("/sub-1_T1w.json", None, None, "no_rule"),
+    ]
+    rows = [manifest_row(path) for path, *_ in expected]
+    folder = data_dir(file_manifest=rows[:5], modality_manifest=[*rows[3:], manifest_row("/x", is_file=False)])
+    assert rows_of(jobs.validate_layout_full_standard(spark, folder)) == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(jobs.validate_layout_full_standard, "standard_verdicts"), (jobs.resolve_inherited_metadata, "applying_metadata")],
+)
+def test_jobs_on_the_studys_own_rules_equal_their_sql(spark, study_dir, large_plans, job, statement):
+    assert_same_rows(job(spark, study_dir).toArrow(), run_sql(sql(statement), study_dir))
+
+
+def test_metadata_is_inherited_from_enclosing_folders_by_suffix_and_entities(spark, data_dir):
+    stem, magnetic = "/sub-1/ses-a/func/sub-1_ses-a_task-x", "/sub-1/meg/sub-1_task-x_meg.ds"
+    applying = {
+        "/bold.json": (3, True),
+        f"{stem}_run-1_bold.json": (1, False),
+        "/sub-1/sub-1_run-1_bold.json": (2, False),
+        "/task-x_bold.json": (3, True),
+    }
+    others = [f"{stem}_run-01_bold.json", "/sub-10/sub-10_bold.json", "/task-y_bold.json", "/task-x_eeg.json"]
+    paths = [f"{stem}_run-1_bold.nii", f"{magnetic}/a.meg4", f"{magnetic}/hz.ds/b.json", *applying, *others]
+    assert rows_of(jobs.resolve_inherited_metadata(spark, data_dir(file_manifest=list(map(manifest_row, paths))))) == [
+        (magnetic, None, None, None, None),
+        *((paths[0], path, ".json", *rank) for path, rank in applying.items()),
+    ]
 
 
 def test_the_strict_check_reports_and_then_fails(spark, data_dir, output_dir):
