@@ -1,8 +1,28 @@
 """The notices that the licence scan looks for unless it is given others."""
 
+
+def _gnu(family: str, title: str, version: str) -> tuple[str, ...]:
+    """The SPDX line, the one-line notice and the headers, with and without later versions, of a GNU licence."""
+    number = version.removesuffix(".0")
+    return (
+        f"SPDX-License-Identifier: {family}-{version}",
+        f"GNU {title} Public License, version {number}.",
+        f"GNU {title} Public License as published by the Free Software Foundation, either version {number} of the",
+        f"GNU {title} Public License as published by the Free Software Foundation, version {number}.",
+    )
+
+
+def _creative_commons(terms: str, title: str) -> tuple[str, ...]:
+    return (
+        f"SPDX-License-Identifier: CC-{terms}-4.0",
+        f"Licensed under CC {terms} 4.0.",
+        f"Creative Commons {title} 4.0 International License",
+    )
+
+
 # Each licence, by its SPDX name where it has one, with its usual one-line notices and its standard header.
 NOTICES = {
-    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.",),
+    "AGPL-3.0": _gnu("AGPL", "Affero General", "3.0"),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "SPDX-License-Identifier: Apache-2.0",
@@ -14,35 +34,26 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "Licensed under CC BY-ND 4.0.",
-        "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC0-1.0": ("CC0 1.0 Universal", "SPDX-License-Identifier: CC0-1.0"),
-    "GPL-2.0": (
-        "GNU General Public License, version 2.",
-        "SPDX-License-Identifier: GPL-2.0",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 of the",
-    ),
-    "GPL-3.0": (
-        "GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 of the",
-    ),
+    "GPL-2.0": _gnu("GPL", "General", "2.0"),
+    "GPL-3.0": _gnu("GPL", "General", "3.0"),
     "ISC": (
+        "SPDX-License-Identifier: ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    "LGPL": ("under the terms of the GNU Lesser General Public License",),
+    "LGPL": (
+        "under the terms of the GNU Lesser General Public License",
+        *_gnu("LGPL", "Library General", "2.0"),
+        *_gnu("LGPL", "Lesser General", "2.1"),
+        *_gnu("LGPL", "Lesser General", "3.0"),
+    ),
     "MIT": (
         "under the MIT License",
         "SPDX-License-Identifier: MIT",
@@ -53,6 +64,9 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
-    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Unlicense": (
+        "SPDX-License-Identifier: Unlicense",
+        "This is free and unencumbered software released into the public domain.",
+    ),
     "all-rights-reserved": ("All rights reserved.",),
 }

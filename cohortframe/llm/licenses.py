@@ -24,9 +24,6 @@ WINDOW_SHINGLES = 12
 WINDOW_STRIDE = 8
 SECTION_WORDS = 2048
 
-# The templates' bands are broadcast, at about 2 KB a word.
-MOST_TEMPLATE_WORDS = 100_000
-
 # So many consecutive shingles lie wholly inside some window, wherever they start.
 _PIECE_SHINGLES = WINDOW_SHINGLES - WINDOW_STRIDE + 1
 
@@ -42,14 +39,18 @@ def match_licenses(
     min_containment: float = 0.8,
     miss_probability: float = 1e-4,
     rows_per_band: int = 1,
+    most_template_words: int = 100_000,
 ) -> DataFrame:
     """One row per ``doc_id`` and ``license`` that it carries, with the best ``containment`` of its notices.
 
     Words are runs of letters and digits in lower case, so line breaks, comment marks and punctuation do not matter.
     A notice matches if a window holds ``min_containment`` of one of its pieces and the section of about 2,000 words
     around it holds that share of all its three-word shingles. Such a match is missed with at most
-    ``miss_probability``. Null and empty texts match nothing, and rows that share an id, null included, are one
-    document. A notice of fewer than three words is refused.
+    ``miss_probability``. Related licences share most of their wording, so a match does not count if a better one has
+    all its shingles. Null and empty texts match nothing, and rows that share an id, null included, are one document.
+
+    A notice of fewer than three words is refused. The notices' bands are broadcast at about 2 KB a word, so more than
+    ``most_template_words`` in all are refused too.
     """
     rows = [{"license": name, "text": text} for name, texts in notices.items() for text in texts]
     templates = (
@@ -58,7 +59,7 @@ def match_licenses(
         .select("license", "template", computed_once(_shingles(F.col("words"))).alias("shingles"))
     )
     pieces = _pieces(templates, min_containment)
-    longest, least_similarity = _measure(templates, pieces)
+    longest, least_similarity = _measure(templates, pieces, most_template_words)
     n_bands = bands_needed(least_similarity, rows_per_band, miss_probability)
 
     index = _band_keys(pieces, [F.get("piece", place) for place in range(_PIECE_SHINGLES)], n_bands, rows_per_band)
@@ -68,15 +69,29 @@ def match_licenses(
     candidates = collisions.where(holds_piece).select("doc_id", "template", "section").distinct()
 
     shingles = F.array_distinct("shingles")
-    found = F.array_intersect(shingles, _shingles(F.col("words")))
-    return (
+    per_template = (
         candidates.join(F.broadcast(templates), "template")
         .withColumn("words", computed_once(F.split("section", " ")))
-        .withColumn("containment", computed_once(F.size(found) / F.size(shingles)))
+        .withColumn("found", computed_once(F.array_intersect(shingles, _shingles(F.col("words")))))
+        .withColumn("containment", F.size("found") / F.size(shingles))
         .where(F.col("containment") >= min_containment)
-        .groupBy("doc_id", "license")
-        .agg(F.max("containment").alias("containment"))
+        .groupBy("doc_id", "template")
+        .agg(F.max(F.struct("containment", "found", "license")).alias("match"))
     )
+    per_document = per_template.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+    unrivalled = F.filter("matches", lambda match: ~F.exists("matches", lambda rival: _explains(rival, match)))
+    best = per_document.select("doc_id", F.inline(unrivalled)).groupBy("doc_id", "license")
+    return best.agg(F.max("containment").alias("containment"))
+
+
+def _explains(rival: Column, match: Column) -> Column:
+    """Whether another licence's match has all the shingles of this one, and is more complete or else longer."""
+
+    def merit(of: Column) -> Column:
+        return F.struct(of["containment"].alias("containment"), F.size(of["found"]).alias("length"))
+
+    covers = F.size(F.array_except(match["found"], rival["found"])) == 0
+    return (rival["license"] != match["license"]) & (merit(rival) > merit(match)) & covers
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, **settings: float) -> DataFrame:
@@ -115,14 +130,14 @@ def _pieces(templates: DataFrame, min_containment: float) -> DataFrame:
     )
 
 
-def _measure(templates: DataFrame, pieces: DataFrame) -> tuple[int, float]:
+def _measure(templates: DataFrame, pieces: DataFrame, most_words: int) -> tuple[int, float]:
     """The words of the longest template, and the least similarity of a piece to a window that holds enough of it."""
     length = F.size("shingles")
     shortest, longest, total = templates.agg(F.min(length), F.max(length), F.sum(length)).first()
     if not shortest:
         raise ValueError(f"give at least one notice, and at least {SHINGLE_WORDS} words in each")
-    if total > MOST_TEMPLATE_WORDS:
-        raise ValueError(f"the notices have over {MOST_TEMPLATE_WORDS} words; scan for them in several calls")
+    if total > most_words:
+        raise ValueError(f"the notices have over {most_words} words; scan for them in several calls")
     similarity = F.col("n_needed") / (WINDOW_SHINGLES + F.size("piece") - F.col("n_needed"))
     return longest + SHINGLE_WORDS - 1, pieces.agg(F.min(similarity)).first()[0]
 

@@ -15,11 +15,94 @@ def shingles(text):
 
 def brute_force(text):
     own = shingles(text)
+    found = [(name, shingles(notice) & own, shingles(notice)) for name, texts in NOTICES.items() for notice in texts]
+    matches = sorted((len(had) / len(all_), len(had), name, had) for name, had, all_ in found)
     best = {
-        name: max(len(shingles(notice) & own) / len(shingles(notice)) for notice in texts)
-        for name, texts in NOTICES.items()
+        name: share
+        for share, length, name, had in matches
+        if share >= 0.8 and not any(one[2] != name and one[:2] > (share, length) and had <= one[3] for one in matches)
     }
-    return sorted((name, share) for name, share in best.items() if share >= 0.8)
+    return sorted(best.items())
+
+
+def gnu_header(title, version):
+    return f"""# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {title} Public License as
+# published by the Free Software Foundation, either version {version} of the
+# License, or (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {title} Public License for more details.
+"""
+
+
+# Notices as projects really write them, by the licence that each must give.
+REAL_NOTICES = {
+    "AGPL-3.0": [gnu_header("Affero General", "3"), "// SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "Apache-2.0": [
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in',
+        "# SPDX-License-Identifier: Apache-2.0",
+    ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+        "that the following conditions\nare met:\n1. Redistributions of source code must retain the above",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ],
+    "CC-BY-4.0": [
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "<!-- SPDX-License-Identifier: CC-BY-4.0 -->",
+    ],
+    "CC-BY-NC-4.0": ["This work is licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC-BY-NC-ND-4.0": ["This work is licensed under CC BY-NC-ND 4.0", "SPDX-License-Identifier: CC-BY-NC-ND-4.0"],
+    "CC-BY-NC-SA-4.0": [
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0",
+    ],
+    "CC-BY-ND-4.0": ["This work is licensed under CC BY-ND 4.0", "SPDX-License-Identifier: CC-BY-ND-4.0"],
+    "CC-BY-SA-4.0": ["This work is licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"],
+    "CC0-1.0": ["This work is marked with CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0"],
+    "GPL-2.0": [
+        gnu_header("General", "2"),
+        "under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+        "/* SPDX-License-Identifier: GPL-2.0-only */",
+    ],
+    "GPL-3.0": [gnu_header("General", "3"), "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+        "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "SPDX-License-Identifier: ISC",
+    ],
+    "LGPL": [
+        gnu_header("Lesser General", "3"),
+        gnu_header("Lesser General", "2.1"),
+        gnu_header("Library General", "2"),
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+    ],
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal\nin the Software without restriction, including',
+        "SPDX-License-Identifier: MIT",
+    ],
+    "MPL-2.0": [
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of",
+        "SPDX-License-Identifier: MPL-2.0",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify,",
+        "SPDX-License-Identifier: Unlicense",
+    ],
+    "all-rights-reserved": ["Copyright (c) 2020 Example Ltd. All Rights Reserved."],
+}
+
+
+def test_real_notices_give_their_own_licence_and_no_other(spark):
+    cases = [([name], text) for name in NOTICES for text in REAL_NOTICES[name]]
+    cases.append((["AGPL-3.0", "GPL-3.0"], gnu_header("General", "3") + gnu_header("Affero General", "3")))
+    found = by_id(licenses.scan_licenses(documents(spark, [text for _, text in cases])))
+    assert [([name for name, _ in row["matches"]], text) for row, (_, text) in zip(found, cases)] == cases
 
 
 @pytest.mark.parametrize("rows_per_band", [1, 2])
@@ -60,7 +143,6 @@ def test_repeated_and_missing_ids_and_an_empty_table(spark):
 
 
 @pytest.mark.parametrize("notices", [{}, {"short": ["MIT License"]}, {"long": ["word " * 60]}])
-def test_unusable_notices_are_refused(spark, monkeypatch, notices):
-    monkeypatch.setattr(licenses, "MOST_TEMPLATE_WORDS", 50)
+def test_unusable_notices_are_refused(spark, notices):
     with pytest.raises(ValueError):
-        licenses.scan_licenses(documents(spark, ["text"]), notices)
+        licenses.scan_licenses(documents(spark, ["text"]), notices, most_template_words=50)
