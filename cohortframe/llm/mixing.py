@@ -7,7 +7,7 @@ is fixed in words, not in documents, since a count of documents would miss the t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,6 +99,17 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy_no", F.explode(numbers_to(F.col("copies")))).drop(*ADDED_COLUMNS)
 
 
+def mixed_documents(docs: DataFrame, mix: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``repeat_copies`` of a ``mix`` that looks at ``doc_id``, ``source`` and ``text``, with no column replaced.
+
+    If the documents have a ``copy_no`` already, the new one gets underscores after its name until that is free.
+    """
+    packed, name = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text"), "copy_no"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return repeat_copies(mix(packed)).select("document.*", F.col("copy_no").alias(name))
+
+
 def _quotas(measures: DataFrame, weights: DataFrame, total_ratio: float, max_copies: int) -> DataFrame:
     """Per source: its target, the certain ``whole_copies`` and the ``remainder`` in words that is sampled."""
     totals = measures.groupBy("key").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm.decontamination import find_contamination
 from cohortframe.llm.documents import one_row_per_id, without, word_count
-from cohortframe.llm.mixing import repeat_copies
+from cohortframe.llm.mixing import mixed_documents
 from cohortframe.llm.quality_rules import judge_quality
 from cohortframe.llm.queries import production_mix, read_documents
 from cohortframe.llm.secret_scan import redact_secrets, train_secret_tagger
@@ -50,9 +50,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it, from never to twice, numbered in ``copy_no``.
 
-    A null source is one more source. Texts without words are never taken, and repeated rows are taken alike.
+    A null source is one more source. Texts without words are never taken, and repeated rows are taken alike. A
+    ``copy_no`` of the caller's stays, and the new one is then ``copy_no_``.
     """
-    return repeat_copies(production_mix(docs, word_count(F.col("text"))))
+    return mixed_documents(docs, lambda rows: production_mix(rows, word_count(F.col("text"))))
 
 
 STAGES = [

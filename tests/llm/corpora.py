@@ -20,7 +20,7 @@ ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "Solo", "a b c\x1cd\x85e \x00 f", "
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "words key rank size count row spans start end kept draw copies fingerprint component_id n_words stratum group "
-    "block score grade quality a.b"
+    "block score grade quality a.b target copy_no document depth content"
 ).split()
 
 

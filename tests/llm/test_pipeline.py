@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from cohortframe.scaling.scratch import materialize
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, by_id, made_up_text, table, with_clashes
+from tests.llm.corpora import CLASHING_COLUMNS, DOCUMENTS, ODD_TEXTS, by_id, made_up_text, table, with_clashes
 
 RANDOM = Random(20)
 QUESTION, LONG_TEXT = made_up_text(RANDOM, 20), made_up_text(RANDOM, 30_000)
@@ -55,7 +55,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, docs):
     assert [(row["text"], row["n_chars"]) for row in redacted] == [(text, len(text)) for text in texts]
     copies = Counter(row["doc_id"] for row in mixed)
     assert all(copies[row["doc_id"]] in ((2,) if row["source"] else (1, 2)) for row in redacted)
-    assert {row["a.b"] for row in mixed} == {"mine"}
+    assert list(mixed[0].asDict()) == [*docs.columns, "copy_no_"]
+    assert {row[name] for row in mixed for name in CLASHING_COLUMNS} == {"mine"}
 
 
 @pytest.mark.parametrize(("number", "dropped"), [(1, {201, 202}), (2, set()), (3, set())])
