@@ -6,6 +6,7 @@ P(grade >= k) = sigmoid(score - threshold k). The model is fitted on a bounded s
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words
-from cohortframe.llm.documents import bounded_sample
-from cohortframe.scaling.scratch import materialize
+from cohortframe.llm.documents import labelled_sample
+
+log = logging.getLogger(__name__)
 
 FEATURE_BITS = 24
-MOST_GRADES = 100
 
 _LETTER_BYTES = batches.byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _MARK_BYTES = batches.byte_class(rb"[!-/:-@\[-`{-~]")
@@ -195,22 +196,27 @@ def fit_ordinal_model(texts: pa.ChunkedArray, grades: np.ndarray, penalty: float
 
 
 def train_quality_model(
-    docs: DataFrame, ratings: DataFrame, most_documents: int = 6000, most_bytes: int = 12 << 20, penalty: float = 0.5
+    docs: DataFrame,
+    ratings: DataFrame,
+    most_documents: int = 6000,
+    most_bytes: int = 12 << 20,
+    penalty: float = 0.5,
+    most_grades: int = 100,
 ) -> OrdinalModel:
     """Fit the model to a sample of at most ``most_documents`` rated documents with at most ``most_bytes`` of text.
 
     ``ratings`` has ``doc_id`` and a numeric ``grade``. Rows with a null in either are ignored, and a document that is
     rated more than once counts with its lowest grade. With a single grade the model gives it to every text, and with
-    no rated text it gives none.
+    no rated text it gives none, after a warning. Ratings of absent documents are ignored. Each grade needs a threshold,
+    so a sample with more than ``most_grades`` different ones is refused; round such ratings first.
     """
     rated = ratings.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
     lowest = rated.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade"))
-    chosen = lowest.orderBy(F.xxhash64("doc_id")).limit(most_documents)
-    graded = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id"))
-    sample = bounded_sample(graded, most_documents, most_bytes).toArrow().sort_by("draw")
-    if len(sample["grade"].unique()) > MOST_GRADES:
-        raise ValueError(f"the ratings have more than {MOST_GRADES} different grades")
+    sample = labelled_sample(docs, lowest, most_documents, most_bytes).toArrow().sort_by("draw")
+    if len(sample["grade"].unique()) > most_grades:
+        raise ValueError(f"the ratings have more than {most_grades} different grades")
     if len(sample) == 0:
+        log.warning("no document has both a text and a rating, so the quality model keeps every text")
         return OrdinalModel(np.array([np.nan]), np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
     return fit_ordinal_model(sample["text"], sample["grade"].to_numpy(), penalty)
 

@@ -61,3 +61,14 @@ def test_too_few_ratings_give_a_model_that_keeps_every_text(spark, ratings, expe
     docs = awkward_ids(spark, "text")
     found = grade_documents(docs, train_quality_model(docs, table(spark, ratings, RATINGS)), least_grade=3)
     assert {(row["expected_grade"], row["kept"]) for row in found.collect()} == {(expected, True)}
+
+
+def test_ratings_of_absent_documents_take_no_room_in_the_sample(spark, caplog):
+    random, grades = Random(11), GRADES * 10
+    docs = documents(spark, [graded_text(random, grade, 50) for grade in grades])
+    ratings = table(spark, enumerate(grades), RATINGS)
+    absent = spark.range(1000, 100_000).selectExpr("id AS doc_id", "1 AS grade")
+    alone, among_others = (train_quality_model(docs, given, 30) for given in (ratings, ratings.union(absent)))
+    assert len(alone.weights) and alone.weights.tolist() == among_others.weights.tolist() and not caplog.text
+    train_quality_model(docs, absent)
+    assert "keeps every text" in caplog.text

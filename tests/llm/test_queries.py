@@ -70,6 +70,16 @@ def test_grades_order_junk_toxic_and_clean_text(spark, study_dir, corpus):
     assert by_grade["kept"].tolist() == pytest.approx([0, 0, 1], abs=0.1)
 
 
+def test_documents_whose_labels_were_withheld_are_graded_in_the_same_order(spark, corpus, tmp_path):
+    held_out = corpus["doc_id"] % 4 == 0
+    corpus.to_parquet(tmp_path / "documents.parquet")
+    corpus[~held_out][["doc_id", "quality", "toxic"]].to_parquet(tmp_path / "labels.parquet")
+    found = queries.quality_grades(spark, str(tmp_path)).toPandas().sort_values("doc_id", ignore_index=True)
+    by_grade = found[held_out].groupby(corpus["quality"] * (2 - corpus["toxic"]))[["expected_grade", "kept"]].mean()
+    assert by_grade["expected_grade"].is_monotonic_increasing
+    assert by_grade["kept"][0] < 0.1 and by_grade["kept"][2] > 0.9
+
+
 def test_the_mix_comes_near_targets_that_follow_the_weights(run_natively, corpus):
     found = run_natively(queries.source_mix)
     sources = found.groupby(corpus["source"]).agg(
