@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,9 @@ import numpy as np
 from cohortframe.llm import batches
 
 FEATURE_BITS = 18
+PIECE_TOKENS = 2048
+
+Places = slice | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,19 +40,42 @@ class Features:
 
 
 class Chains:
-    """Sequences of tokens, laid out by position so that one array operation advances them all by a step."""
+    """Sequences of tokens, laid out by position so that one array operation advances them all by a step.
+
+    A long sequence is laid out as several pieces, so that it takes no more steps than a short one. ``seams`` holds the
+    places of the tokens before and after each cut.
+    """
 
     def __init__(self, bounds: np.ndarray, features: Sequence[Features]) -> None:
-        lengths, rows = np.diff(bounds), batches.owners(bounds)
-        positions = np.arange(len(rows)) - bounds[rows]
+        in_sequence = np.arange(bounds[-1]) - bounds[batches.owners(bounds)]
+        positions, self.followers = in_sequence % PIECE_TOKENS, np.flatnonzero(in_sequence)
+        pieces = np.append(np.flatnonzero(positions == 0), len(positions))
+        lengths, rows, cuts = np.diff(pieces), batches.owners(pieces), pieces[:-1][in_sequence[pieces[:-1]] > 0]
         widths = np.bincount(positions)
         steps = batches.offsets(widths)
         # Longer sequences come first within a step, so those that go on to the next one are a prefix.
         self.places = steps[positions] + np.argsort(np.argsort(-lengths, kind="stable"))[rows]
         self.links = list(zip(steps[:-2].tolist(), steps[1:-1].tolist(), widths[1:].tolist()))
-        self.followers = np.flatnonzero(positions)
+        self.seams = self.places[cuts - 1], self.places[cuts]
         self.features = features
 
+    def sweep(self, values: np.ndarray, step: Callable[[Places, Places], np.ndarray], forwards: bool) -> None:
+        """Set each token's ``values`` to the ``step`` from its neighbour to it, from one end of each sequence on.
+
+        Pieces start from a guess, and are swept again until what crosses the seams no longer changes. Each sweep makes
+        at least one more piece exact. A chain soon forgets its start, so as a rule the second sweep is the last.
+        """
+        links = [(slice(start, start + width), slice(onward, onward + width)) for start, onward, width in self.links]
+        links = links if forwards else [link[::-1] for link in reversed(links)]
+        leaving, entering = self.seams if forwards else self.seams[::-1]
+        while True:
+            for source, target in links:
+                values[target] = step(source, target)
+            crossing = step(leaving, entering)
+            if np.allclose(values[entering], crossing, rtol=1e-9, atol=1e-10, equal_nan=True):
+                return
+            values[entering] = crossing
+
 
 @dataclass
 class ChainModel:
@@ -73,14 +99,13 @@ class ChainModel:
         """Per token: the weight of all that precedes it, of the token itself and of all that follows, each rescaled."""
         scores, moves = self._emissions(chains), np.exp(self.transitions)
         own = np.exp(scores - scores.max(axis=1, keepdims=True))
-        before, after, totals = np.ones_like(own), np.ones_like(own), np.ones_like(moves)
-        for start, next_start, width in chains.links:
-            reached = (before[start : start + width] * own[start : start + width]).dot(moves)
-            np.divide(reached, reached.dot(totals), out=before[next_start : next_start + width])
-        moves_back = moves.T.copy()
-        for start, next_start, width in reversed(chains.links):
-            reached = (after[next_start : next_start + width] * own[next_start : next_start + width]).dot(moves_back)
-            np.divide(reached, reached.dot(totals), out=after[start : start + width])
+        before, after, totals, moves_back = np.ones_like(own), np.ones_like(own), np.ones_like(moves), moves.T.copy()
+
+        def rescaled(reached: np.ndarray) -> np.ndarray:
+            return reached / reached.dot(totals)
+
+        chains.sweep(before, lambda at, _: rescaled((before[at] * own[at]).dot(moves)), forwards=True)
+        chains.sweep(after, lambda at, _: rescaled((after[at] * own[at]).dot(moves_back)), forwards=False)
         return before, own, after
 
     def marginals(self, chains: Chains) -> np.ndarray:
@@ -90,15 +115,17 @@ class ChainModel:
 
     def viterbi(self, chains: Chains) -> np.ndarray:
         """Each token's label in the best labelling of its sequence. A tie goes to the lower label."""
-        best, arriving = self._emissions(chains).T.copy(), self.transitions[:, :, None]
-        for start, next_start, width in chains.links:
-            by_origin = best[:, None, start : start + width] + arriving
-            best[:, next_start : next_start + width] += np.maximum.reduce(by_origin)
-        best, leading_to = best.T.copy(), self.transitions.T.copy()
+        own, leading_to = self._emissions(chains).T.copy(), self.transitions.T.copy()
+        arriving = np.zeros_like(own)
+
+        def advance(at: Places, _: Places) -> np.ndarray:
+            reached = np.maximum.reduce((arriving[:, at] + own[:, at])[:, None] + self.transitions[:, :, None])
+            return (reached - reached[0]).T
+
+        chains.sweep(arriving.T, advance, forwards=True)
+        best = (arriving + own).T.copy()
         labels = best.argmax(axis=1)
-        for start, next_start, width in reversed(chains.links):
-            onward = leading_to.take(labels[next_start : next_start + width], axis=0)
-            labels[start : start + width] = (best[start : start + width] + onward).argmax(axis=1)
+        chains.sweep(labels, lambda at, to: (best[to] + leading_to.take(labels[at], 0)).argmax(axis=1), forwards=False)
         return labels[chains.places]
 
     def gradient(self, chains: Chains, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,6 @@ from cohortframe.llm.documents import balanced_sample
 log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 200
 
 _LETTER_BYTES = batches.byte_class(rb"[A-Za-z\x80-\xFF]")
 _LONGEST_NGRAM = 3
@@ -89,16 +88,21 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, most_documents: int = 5000, most_bytes: int = 2 << 20, seed: int = 0
+    labelled: DataFrame,
+    most_documents: int = 5000,
+    most_bytes: int = 2 << 20,
+    seed: int = 0,
+    most_languages: int = 1000,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of at most ``most_documents`` and ``most_bytes``.
 
     Every language gets its own equal share of both, however rare it is, and copies of a text count once. If the
     bounds cannot hold one text of each language, a warning names those left out. Rows without a language or a letter
-    are ignored. With nothing to learn from, the model calls every text undetermined.
+    are ignored. With nothing to learn from, the model calls every text undetermined. Every task holds the model, at
+    about 1 MB a language, so more than ``most_languages`` different labels are refused.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample, left_out = balanced_sample(usable, "lang", most_documents, most_bytes, MOST_LANGUAGES)
+    sample, left_out = balanced_sample(usable, "lang", most_documents, most_bytes, most_languages)
     if left_out:
         log.warning("languages that do not fit the sample will never be predicted: %s", ", ".join(left_out))
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("draw")

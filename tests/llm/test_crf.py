@@ -9,9 +9,11 @@ BOUNDS = np.array([0, 3, 3, 8, 9, 12])
 N_LABELS = 3
 
 
-@pytest.fixture(params=range(3))
-def field(request):
-    random = np.random.default_rng(request.param)
+@pytest.fixture(params=list(product(range(3), [2048, 2, 1])))
+def field(request, monkeypatch):
+    seed, piece_tokens = request.param
+    monkeypatch.setattr("cohortframe.llm.crf.PIECE_TOKENS", piece_tokens)
+    random = np.random.default_rng(seed)
     groups = [
         Features.of_columns(random.integers(0, 5, BOUNDS[-1]), salt, [np.arange(5), np.arange(5) // 2])
         for salt in (1, 2)

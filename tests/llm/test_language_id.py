@@ -73,3 +73,10 @@ def test_with_nothing_to_learn_from_everything_is_undetermined(spark):
     model = train_language_model(documents(spark, []))
     assert identify_languages(documents(spark, ["some words"]), model).first()["lang_pred"] == "und"
     assert identify_languages(documents(spark, []), model).count() == 0
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    texts = [(number, f"{chr(0x4E00 + number) * 3} " * 6, f"l{number}") for number in range(250)]
+    docs = table(spark, texts, DOCUMENTS)
+    found = by_id(identify_languages(docs, train_language_model(docs)))
+    assert [row["lang_pred"] for row in found] == [lang for _, _, lang in texts]
