@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterator, Sequence
 from random import Random
@@ -24,6 +25,7 @@ _PLAIN_NAMES = (
     "created_at color port image"
 ).split()
 _ASSIGNMENTS = ('{} = "|"', "{}=|", "{}: |", '"{}": "|",', "{} = '|'", "export {}=|", "--{} |", "{} => '|';", "{} = |")
+_ARGUMENTS = ("open({}='|')", 'run(host, {}="|", retries=3)', "{{'{}': '|'}}")
 _PLACEHOLDERS = (
     "None",
     "null",
@@ -38,6 +40,39 @@ _PLACEHOLDERS = (
 _TERMS = (
     "get set user index max page data file item build test cache client reader config value time utf8 v2 x86"
 ).split()
+_CODE_CUES = "key keys token password passed auth secret".split()
+# Lines of programs, with slots for a name, a value, hex digits, a rule, a word, marks and a pattern or format.
+_CODE_LINES = r"""<N> = <N>.<N>(<N>, <V>)
+<N> = <N>(<N>=<N>, <N>='<V>')
+self.<N> = <N>
+<N> = <N>[<N>] + <N> // <V>
+<N>, <N> = <N>()
+def <N>(self, <N>, <N>=None, *, <N>=<V>):
+class <N>(<N>.<N>):
+if <N> == '<V>' or <N> != <N>:
+elif <N>[:<V>] >= <N> and not <N>:
+for <N>, <N> in sorted(<N>, key=<N>):
+return <N> << <V> | <N> & 0x<H>
+raise <N>("<N> <N> <N>: %r" % <N>)
+from <N>.<N> import <N>, <N>
+<N> <N>(<N> *<N>) { return <N>-><N>; }
+('<N>', '<N>', "<V>"),
+"<N>": <N>,
+<N> += b'\x<H>\x<H><N>\r\n'
+<N>(r'<P>', "<P>")
+# <N> <N> the <N> (<N>), see <V>.
+<N>: the <N> of a <N> <N>, e.g. "<N>=<N>"
+>>> <N>.<N>('<V>')
+# If <N> is <W>, the `<N>` <W> is <W>. <W> ``<N>``!
+<N>.<N>("<M>", '<M>') <M> <N> <M> <V>
+"<M>",
+<<W> <N>="<W>"><W> &<W>; <W></<W>>
+<W><M> <W><M> <W> <M><W> <W>.<M>
+'<W>_<W>.<N>': '<N>.<N>@<W>',
+# <R>
+<R> <R>
+<R>""".splitlines()
+_PATTERN_PIECES = r"[a-zA-Z0-9_] [0-9A-Fa-f]{2} \s* \d+ (?P<name> (?: ) ^ $ | = .* %s %02d %Y-%m-%d {!r} {0:>8}".split()
 
 
 def _run(random: Random, alphabet: str, shortest: int, longest: int | None = None) -> str:
@@ -66,6 +101,7 @@ def _credential(random: Random) -> str:
     formats: Sequence[Callable[[], str]] = (
         lambda: _issued_token(random),
         lambda: _run(random, _HEX, 16, 64),
+        lambda: _run(random, _ALPHANUMERIC, 8, 20),
         lambda: _run(random, _ALPHANUMERIC, 8, 40),
         lambda: _run(random, _BASE64, 22, 60) + "=" * random.randrange(3),
         lambda: random.choice("!@#$%&*").join(_run(random, _ALPHANUMERIC, 4, 8) for _ in range(random.randint(2, 3))),
@@ -97,9 +133,48 @@ def _look_alike(random: Random) -> str:
     )
 
 
+def _pronounceable(random: Random) -> str:
+    syllables = (_run(random, "bcdfghklmnprstvw", 1, 2) + random.choice("aeiou") for _ in range(5))
+    return "".join(syllables)[random.randrange(2) :][: random.randint(2, 9)]
+
+
+def _identifier(random: Random) -> str:
+    """A name as programmers make them, from words, abbreviations and numbers in any convention."""
+
+    def part() -> str:
+        abbreviation = _run(random, string.ascii_lowercase, 1, 4)
+        return random.choice((random.choice(_TERMS), random.choice(_CODE_CUES), _pronounceable(random), abbreviation))
+
+    words = [part() for _ in range(random.choice((1, 1, 2, 2, 3, 4, 6)))]
+    if random.random() < 0.4:
+        words[random.randrange(len(words))] += _run(random, string.digits, 1, random.choice((2, 2, 5)))
+    styles: Sequence[Callable[[], str]] = (
+        lambda: random.choice(("_", "_", "-", "")).join(words),
+        lambda: random.choice(("_", "-", "")).join(words).upper(),
+        lambda: words[0] + "".join(map(str.title, words[1:])),
+        lambda: random.choice(["", "", *"_-/"]).join(random.choice((str.title, str.upper))(word) for word in words),
+    )
+    return "_" * random.choice((0, 0, 0, 0, 1, 2)) + random.choices(styles, weights=(4, 2, 1, 3))[0]()
+
+
+def _code_line(random: Random) -> str:
+    """A line of a program that holds no credential, though it may well speak of keys, tokens and passwords."""
+    fillers = {
+        "N": lambda: _identifier(random),
+        "V": lambda: random.choice((_identifier(random), _look_alike(random), _run(random, string.digits, 1, 5))),
+        "H": lambda: random.choice((str.lower, str.upper))(_run(random, _HEX, random.choice((2, 2, 4, 8)))),
+        "R": lambda: random.choice("=====-~*#_") * random.randint(2, 72),
+        "W": lambda: random.choice((_word(random), _run(random, string.ascii_lowercase, 1, 4))),
+        "M": lambda: random.choice((random.choice(string.punctuation) * 3, _run(random, string.punctuation, 1, 2))),
+        "P": lambda: "".join(random.choices(_PATTERN_PIECES, k=random.randint(2, 10))),
+    }
+    line = re.sub("<([A-Z])>", lambda slot: fillers[slot[1]](), random.choice(_CODE_LINES))
+    return "    " * random.randrange(4) + line
+
+
 def _assignment(random: Random, names: Sequence[str], value: str, is_secret: bool) -> Example:
     name = random.choice((str, str, str.upper, str.title))(random.choice(names))
-    before, after = random.choice(_ASSIGNMENTS).format(name).split("|")
+    before, after = random.choice(_ASSIGNMENTS + _ARGUMENTS).format(name).split("|")
     return [(before, False), (value, is_secret), (after, False)]
 
 
@@ -129,19 +204,22 @@ def _statement(random: Random) -> Example:
         lambda: _assignment(random, _SECRET_NAMES, _credential(random), True),
         lambda: _leak(random),
         lambda: _assignment(random, _PLAIN_NAMES, _look_alike(random), False),
-        lambda: [(_look_alike(random), False)],
+        lambda: [(random.choice((_look_alike, _look_alike, _identifier, _code_line))(random), False)],
         lambda: _assignment(random, _SECRET_NAMES, random.choice(_PLACEHOLDERS), False),
         lambda: [(f"the {random.choice(('password', 'key', 'token', 'secret'))}{random.choice((' is', ''))}", False)],
     )
-    return random.choices(kinds, weights=(4, 4, 3, 4, 1, 1))[0]()
+    return random.choices(kinds, weights=(6, 5, 3, 6, 1, 1))[0]()
 
 
 def training_examples(prose: Sequence[str], n_examples: int, seed: int) -> Iterator[Example]:
-    """Passages of ``prose`` with a few credentials and look-alikes among their words, and files of settings."""
+    """Passages of ``prose`` with a few credentials and look-alikes among their words, settings and programs."""
     random, texts = Random(seed), [text.split(" ") for text in prose] or [_TERMS]
     for _ in range(n_examples):
-        if random.random() < 0.3:
+        if (kind := random.random()) < 0.25:
             parts, separator = [_statement(random) for _ in range(random.randint(1, 8))], "\n"
+        elif kind < 0.5:
+            parts, separator = [[(_code_line(random), False)] for _ in range(random.randint(2, 20))], "\n"
+            parts.insert(random.randint(0, len(parts)), _statement(random))
         else:
             words = random.choice(texts)
             start = random.randrange(len(words))

@@ -32,11 +32,13 @@ PATTERNS = {
 }
 TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
+SHORTEST_TAGGED = 6
 
 _OUTSIDE, _BEGIN, _INSIDE = range(3)
 _TOKEN_BYTES = batches.byte_class(rb"[0-9A-Za-z+/_\x80-\xFF-]")
 _MARK_BYTES = batches.byte_class(rb"[!-*,.:-@\[-^`{-~]")
 _CODE_MARKS = np.frombuffer(batches.byte_class(rb"""[=:;"'{}]"""), bool)
+_VOWELS = np.frombuffer(batches.byte_class(rb"[AEIOUaeiou_]"), bool)
 _CUE = r"(?i)pass|pwd|secret|token|key|auth|credential|bearer"
 _CUE_REACH = 5
 _LOWER_CASE_BITS = np.uint64(0x2020202020202020)
@@ -53,14 +55,15 @@ _CLASS_BITS = sum(
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
-    """Each token's classes of characters, its length and how often the class changes. A mark is its own shape."""
+    """Each token's classes of characters, length, changes of class and dearth of vowels. A mark is its own shape."""
     data, bounds = batches.flat_bytes(vocabulary)
     classes, firsts, lengths = _CLASS_BITS[data], bounds[:-1], np.diff(bounds)
     coarse = np.where(classes & 0b1000011, 1, classes)
     changes = batches.offsets(coarse[1:] != coarse[:-1])
     change_rate = 6 * (changes[bounds[1:] - 1] - changes[firsts]) // lengths
     length_steps = np.searchsorted(_LENGTH_STEPS, lengths, "right")
-    shapes = length_steps << 16 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
+    is_unspeakable = 4 * np.add.reduceat(_VOWELS[data], firsts, dtype=np.int64) < lengths
+    shapes = length_steps << 16 | is_unspeakable << 12 | change_rate << 8 | np.bitwise_or.reduceat(classes, firsts)
     return np.where(classes[firsts] == 0, -data[firsts].astype(np.int64), shapes)
 
 
@@ -116,7 +119,7 @@ def _labelled(examples: Sequence[Example]) -> tuple[Chains, np.ndarray]:
 
 
 def train_secret_tagger(
-    docs: DataFrame, most_documents: int = 1000, most_bytes: int = 1 << 20, n_examples: int = 3000, seed: int = 0
+    docs: DataFrame, most_documents: int = 1000, most_bytes: int = 1 << 20, n_examples: int = 5000, seed: int = 0
 ) -> ChainModel:
     """Learn from made-up credentials set into a sample of at most ``most_documents`` and ``most_bytes`` of ``text``.
 
@@ -129,7 +132,10 @@ def train_secret_tagger(
     steps = [
         _labelled(examples[first : first + _EXAMPLES_PER_STEP]) for first in range(0, n_examples, _EXAMPLES_PER_STEP)
     ]
-    return fit_chain_model(steps, n_labels=3, n_epochs=3, rate=0.3)
+    tagger = fit_chain_model(steps, n_labels=3, n_epochs=3, rate=0.3)
+    # Training only makes it unlikely that a secret goes on without having begun.
+    tagger.transitions[_OUTSIDE, _INSIDE] = -1e4
+    return tagger
 
 
 def _spans(texts: pa.Array, tagger: ChainModel) -> pa.Array:
@@ -148,7 +154,8 @@ def _spans(texts: pa.Array, tagger: ChainModel) -> pa.Array:
     is_first = (tags[secret] == _BEGIN) | (np.diff(secret, prepend=-2) > 1) | (np.diff(rows, prepend=-1) > 0)
     edges = tokens.code_points(np.append(tokens.starts[secret[is_first]], tokens.ends[secret[np.roll(is_first, -1)]]))
     tagged = set(zip(rows[is_first].tolist(), *(half.tolist() for half in np.split(edges, 2))))
-    found.update((row, start, KINDS.index(TAGGED), end) for row, start, end in tagged - known)
+    added = ((row, start, end) for row, start, end in tagged - known if end - start >= SHORTEST_TAGGED)
+    found.update((row, start, KINDS.index(TAGGED), end) for row, start, end in added)
 
     rows, starts, kinds, ends = np.array(sorted(found), np.int64).reshape(-1, 4).T
     spans = batches.struct_column(kind=pa.array(KINDS).take(kinds), start=starts, end=ends)
@@ -160,8 +167,9 @@ def find_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 
     Spans count code points from 0, end exclusive; that of an assignment is its value. Each pattern's matches are
     leftmost and do not overlap, but spans of different kinds may. The tagger only adds spans, and none that a pattern
-    has exactly. A null or empty text has none. Repeated rows and rows without an id each get their own result. Texts of
-    any length are read whole, other columns are ignored, and an empty table gives no rows.
+    has exactly or that is shorter than ``SHORTEST_TAGGED``. Of equally likely tags it takes outside before begin and
+    begin before inside. A null or empty text has no span. Repeated rows and rows without an id each get their own
+    result. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     spans = _by_chunk(partial(_spans, tagger=tagger), "array<struct<kind: string, start: long, end: long>>")
     return docs.select("doc_id", spans.alias("spans"))

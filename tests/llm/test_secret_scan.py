@@ -2,6 +2,8 @@
 
 import re
 import string
+import sysconfig
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -83,6 +85,32 @@ def test_the_tagger_finds_unseen_secrets_that_no_pattern_matches(spark, tagger):
     assert sum(exact) >= 0.9 * len(cases)
 
 
+def test_precision_and_recall_in_real_code_with_formats_that_training_never_saw(spark, tagger):
+    random, texts, planted = Random(21), [], []
+
+    def noise(length):
+        return "".join(random.choices(string.ascii_letters + string.digits, k=length))
+
+    for number, file in enumerate(sorted(Path(sysconfig.get_path("stdlib")).glob("*.py"))):
+        before, secret, after = [
+            ('MAIL_KEY = "', f"SG.{noise(22)}.{noise(43)}", '"'),
+            ("client.login(auth='", f"pypi-{noise(50)}", "')"),
+            ("headers = {'X-Shop-Auth': '", f"shpat_{noise(32)}", "'}"),
+            ("# deploy with ", f"dop_v1_{noise(40)}", " for now"),
+            ('BROKER = "amqp://worker:', noise(18), '@queue.example.net/"'),
+        ][number % 5]
+        lines = file.read_text(encoding="utf-8").splitlines(keepends=True)
+        head = "".join(lines[: len(lines) // 2]) + before
+        texts.append(head + secret + after + "\n" + "".join(lines[len(lines) // 2 :]))
+        planted.append(set(range(len(head), len(head + secret))))
+    n_found = n_wrong = 0
+    for row, secret in zip(by_id(find_secrets(documents(spark, texts), tagger)), planted):
+        tagged = [set(range(span["start"], span["end"])) for span in row["spans"] if span["kind"] == "tagged"]
+        n_found += len(secret & set().union(*tagged)) >= 0.9 * len(secret)
+        n_wrong += sum(not span & secret for span in tagged)
+    assert n_found >= 0.9 * len(texts) and n_wrong <= 0.05 * n_found, (n_found, n_wrong, len(texts))
+
+
 def test_clean_text_is_left_alone(spark, tagger):
     texts = [
         "The password policy is strict, and the key is under the mat. A token of thanks is no secret.",
