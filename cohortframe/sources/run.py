@@ -90,12 +90,13 @@ class Run:
     def pinned_inputs(self) -> list[str]:
         """The names of the inputs that this run, in any attempt, has read so far."""
         folder = self.root / _VERSIONS
-        return [entry.name for entry in folder.entries() if not entry.name.startswith(".")] if folder.exists() else []
+        names = (entry.name for entry in folder.entries()) if folder.exists() else ()
+        return [name.removesuffix(".txt") for name in names if name.endswith(".txt")]
 
     def pin_input(self, name: str, version: str) -> None:
         """Record the version of an input before anything is made from it. Refuse any other in a later attempt."""
-        self.text(f"{_VERSIONS}/{name}", version)
-        if (self.root / _VERSIONS / name).read_text() != version:
+        self.text(record := f"{_VERSIONS}/{name}.txt", version)
+        if (self.root / record).read_text() != version:
             raise FileExistsError(f"{self.root.uri} was begun from {name}, which has since changed")
 
     def at(self, root: Location) -> Run:
