@@ -2,14 +2,14 @@
 
 The alphabet is the benchmark's words and the patterns are its windows. A table of shifts by the hash of the last few
 words under the cursor skips positions where no pattern can end. Where the shift is zero, the same hash names a bucket
-of patterns to test, and comparing the words themselves confirms an occurrence. Texts are never shuffled.
+of patterns to test, and comparing the words themselves confirms an occurrence. Texts are never shuffled, and
+however large the benchmark is, they are read and split into words once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words
-from cohortframe.llm.documents import one_row_per_id
+from cohortframe.llm.documents import by_group, one_row_per_id
+from cohortframe.llm.shared_objects import SharedObjects
 from cohortframe.scaling.scratch import materialize
 
 _LETTERS = batches.byte_class(rb"[0-9A-Za-z\x80-\xFF]")
@@ -99,7 +100,7 @@ class _Windows:
 
 
 class _Search:
-    """The search for some benchmark items, as a function from batches of documents to their hits."""
+    """The search tables for a share of the benchmark's items."""
 
     def __init__(self, items: pa.Table, window: int) -> None:
         words = Words.of(batches.as_bytes(items["text"]), _LETTERS).lowered()
@@ -112,39 +113,43 @@ class _Search:
             starts = batches.ranges(bounds[:-1], n_windows)
             self.windows.append(_Windows(codes, starts, batches.owners(batches.offsets(n_windows)), length))
 
-    def __call__(self, incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(self._hits, batches.chunks(incoming))
-
-    def _hits(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.of(batches.as_bytes(docs["text"]), _LETTERS).lowered()
-        codes = pc.index_in(words.values(), self.vocabulary).fill_null(_UNKNOWN).to_numpy()
-        bounds = words.bounds
-        rows, nothing = batches.owners(bounds), np.zeros(0, np.int64)
-        starts, ends, row_items = [nothing], [nothing], [nothing]
+    def occurrences(self, codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """For words and the rows that they lie in, portions of the starts, the length and the ``row << 32 | item``."""
         for windows in self.windows:
             length = windows.matcher.length
             for found, patterns in windows.matcher.search(codes):
                 in_one_text = rows[found] == rows[found + length - 1]
-                starts.append(found[in_one_text])
-                ends.append(found[in_one_text] + length)
-                row_items.extend(windows.items_of(rows[found[in_one_text]], patterns[in_one_text]))
-        starts, ends = batches.merge_intervals(np.concatenate(starts), np.concatenate(ends))
-        spans = batches.struct_column(start=starts - bounds[rows[starts]], end=ends - bounds[rows[starts]])
-        row_items = np.unique(np.concatenate(row_items))
-        return pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_words": np.diff(bounds),
-                "spans": batches.list_column(rows[starts], len(docs), spans),
-                "items": batches.list_column(
-                    row_items >> 32, len(docs), self.item_ids.take(row_items.astype(np.int32))
-                ),
-            }
-        )
+                row_items = [found[:0], *windows.items_of(rows[found[in_one_text]], patterns[in_one_text])]
+                yield found[in_one_text], length, np.concatenate(row_items)
+
+
+def _hits(docs: pa.RecordBatch, searches: Sequence[_Search]) -> pa.RecordBatch:
+    words = Words.of(batches.as_bytes(docs["text"]), _LETTERS).lowered()
+    (spellings, places), bounds = words.encoded(), words.bounds
+    rows, nothing = batches.owners(bounds), np.zeros(0, np.int64)
+    starts, ends, items = nothing, nothing, [pa.table({"row": nothing, "item_id": pa.array([], pa.string())})]
+    for search in searches:
+        codes = pc.index_in(spellings, search.vocabulary).fill_null(_UNKNOWN).to_numpy()[places]
+        portions = list(search.occurrences(codes, rows))
+        starts = np.concatenate([starts, *(found for found, _, _ in portions)])
+        ends = np.concatenate([ends, *(found + length for found, length, _ in portions)])
+        starts, ends = batches.merge_intervals(starts, ends)
+        row_items = np.unique(np.concatenate([nothing, *(pairs for _, _, pairs in portions)]))
+        items.append(pa.table({"row": row_items >> 32, "item_id": search.item_ids.take(row_items.astype(np.int32))}))
+    spans = batches.struct_column(start=starts - bounds[rows[starts]], end=ends - bounds[rows[starts]])
+    by_row = pa.concat_tables(items).sort_by("row")
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "n_words": np.diff(bounds),
+            "spans": batches.list_column(rows[starts], len(docs), spans),
+            "items": batches.list_column(by_row["row"].to_numpy(), len(docs), by_row["item_id"].combine_chunks()),
+        }
+    )
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5, pass_bytes: int = 4 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, hit_percent: int = 5, share_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per document: ``n_words``, the ``spans`` of words that are hit, ``n_hit``, the ``items`` and ``contaminated``.
 
@@ -155,25 +160,22 @@ def find_contamination(
     without words are ignored; one without an id hits words but is not listed. Ids follow ``one_row_per_id``. Texts of
     any length are read whole, other columns are ignored, and an empty table gives no rows.
 
-    Every task holds the tables for about ``pass_bytes`` of the benchmark, which take some 15 times as much. A larger
-    benchmark is searched in several passes.
+    Tasks build the search tables for about ``share_bytes`` of the benchmark each. These take some 15 times as much, in
+    files that all workers of an executor map into memory together.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_passes = max(1, math.ceil(n_bytes / pass_bytes))
-
-    def search(number: int) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_passes)) == number)
-        schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
-        found = docs.mapInArrow(_Search(share.toArrow(), window), schema)
-        # The first pass lists every document, so the others need to store and shuffle only their hits.
-        return materialize(found.where(F.size("spans") > 0) if number else found)
-
-    hits = reduce(DataFrame.union, map(search, range(n_passes)))
-    if n_passes > 1:
-        lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
-        hits = hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *lists)
+    n_shares = max(1, math.ceil(n_bytes / share_bytes))
+    shares = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shares)))
+    tables = SharedObjects(docs.sparkSession, by_group(shares, "share", n_shares), lambda share: _Search(share, window))
+
+    def search(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches = tables.load()
+        return (_hits(chunk, searches) for chunk in batches.chunks(incoming))
+
+    schema = "doc_id long, n_words long, spans array<struct<start: long, end: long>>, items array<string>"
+    hits = materialize(docs.mapInArrow(search, schema))
     n_hit = F.col("n_hit")
     return (
         hits.withColumns(

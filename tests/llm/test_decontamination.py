@@ -52,8 +52,10 @@ def test_shifts_skip_most_of_an_unrelated_text(monkeypatch):
     assert len(looked_at) < 20_000
 
 
-@pytest.mark.parametrize("pass_bytes", [1 << 20, 400])
-def test_hits_equal_brute_force_in_one_pass_or_several(spark, pass_bytes):
+@pytest.mark.parametrize("share_bytes", [1 << 20, 400])
+def test_hits_equal_brute_force_in_one_scan_for_one_share_or_several(spark, monkeypatch, share_bytes):
+    scans = []
+    monkeypatch.setattr("cohortframe.llm.decontamination.materialize", lambda hits: scans.append(hits) or hits)
     random = Random(7)
     items = [(number, made_up_text(random, n_words)) for number, n_words in zip(range(8, 14), (3, 12, 13, 14, 30, 40))]
     items += [(100, items[-1][1]), (8, "Été Solo"), (20, None), (21, "?!"), (None, "no id here"), items[0]]
@@ -63,7 +65,8 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, pass_bytes):
     texts += [" ".join(split_item[:6]), " ".join(split_item[6:]), "x " * 247 + whole, "x " * 248 + whole, "Été solo"]
     texts += [*ODD_TEXTS, " ".join(texts), f"{made_up_text(random, 100_000)} {whole}"]
     docs = documents(spark, texts, n_partitions=1)
-    found = by_id(find_contamination(docs, table(spark, items, BENCHMARK), pass_bytes=pass_bytes))
+    found = by_id(find_contamination(docs, table(spark, items, BENCHMARK), share_bytes=share_bytes))
+    assert len(scans) == 1
     expected = list(brute_force(texts, items))
     assert [(row["n_words"], row["n_hit"], row["items"], row["contaminated"]) for row in found] == expected
     assert {contaminated for *_, contaminated in expected} == {True, False}
