@@ -16,7 +16,6 @@ from cohortframe.functions.times import period_number
 from cohortframe.model.dictionary import ID
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.recordings import signal_files
-from cohortframe.scaling.salts import SALT, all_salts, salt_of
 
 UPLOAD_AHEAD = timedelta(hours=24)
 UPLOAD_DUE = timedelta(hours=168)
@@ -45,24 +44,13 @@ def upload_marks(manifest: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_by_period(responses: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Per participant, salt and ``period`` in which a window of theirs opens, the visits that are ``unmatched``.
-
-    It is one aggregate whatever the order of the rows, so a stream keeps just the period's two marks and its visits.
-    The visits are dealt over the salts, and every salt gets the marks.
-    """
+def by_period(dated: DataFrame, name: str) -> DataFrame:
+    """Each of some ``visits`` as the struct ``name``, with its participant and the ``period`` that its window opens in."""
     opening = period_number(F.col("due_at") - F.lit(_WINDOW), _WINDOW).alias("period")
-    placed = visits(responses).select(ID, opening, F.struct("response_id", "lab", "due_at").alias("visit"))
-    salted = placed.withColumn(SALT, salt_of(F.col("visit.response_id")))
-    marks = upload_marks(manifest).withColumn(SALT, F.explode(all_salts()))
-    periods = salted.unionByName(marks, allowMissingColumns=True).groupBy(ID, "period", SALT)
-    state = periods.agg(
-        F.collect_set("visit").alias("visits"), F.max("last").alias("last"), F.min("next_first").alias("next_first")
-    )
+    return dated.select(ID, opening, F.struct("response_id", "lab", "due_at").alias(name))
 
-    def is_unmatched(visit: Column) -> Column:
-        is_matched = (F.col("last") >= visit["due_at"] - F.lit(_WINDOW)) | (F.col("next_first") <= visit["due_at"])
-        return ~F.coalesce(is_matched, F.lit(False))
 
-    unmatched = F.filter("visits", is_unmatched).alias("unmatched")
-    return state.where(F.size("visits") > 0).select(ID, "period", SALT, unmatched)
+def is_unmatched(visit: Column) -> Column:
+    """Whether a visit lacks an upload, given the greatest ``last`` and the least ``next_first`` of its period."""
+    is_matched = (F.col("last") >= visit["due_at"] - F.lit(_WINDOW)) | (F.col("next_first") <= visit["due_at"])
+    return ~F.coalesce(is_matched, F.lit(False))

@@ -22,14 +22,17 @@ from cohortframe.functions.statistics import latest
 from cohortframe.model.dictionary import ID, NUMERIC_SCORES
 from cohortframe.model.instruments import BATTERY, Instrument
 from cohortframe.model.template import Template
-from cohortframe.operators import roster, scoring, sidecars
+from cohortframe.operators import roster, scoring, sidecars, visits
 from cohortframe.operators.layout import filter_manifest
 from cohortframe.operators.phenotypes import identified
 from cohortframe.operators.sheets import parse_sheets, with_orders
-from cohortframe.scaling.salts import SALT, all_salts, salt_of
+from cohortframe.streaming.pages import ENTRY, PAGE, Pages
 
 LATE_AFTER = timedelta(hours=24)
 
+ADD_PAGES = Pages([ID], {"n_listed": F.max, "last_drop": F.max})
+VISIT_PAGES = Pages([ID, "period"], {"last": F.max, "next_first": F.min})
+
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row the first time that its key is seen.
@@ -119,26 +122,39 @@ def weekly_illegal_share(manifest: DataFrame) -> DataFrame:
     return weeks.select("lab", F.col("window.start").cast("date").alias("window_start"), "n_files", "n_illegal", share)
 
 
-def membership_shares(listed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Per participant and salt, the roster rows that replaying all requests leaves, and the last request.
+def membership_changes(listed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes to ``ADD_PAGES``. A late drop can undo any number of adds, so every add is an entry."""
+    adds, request = roster.requests(changes, roster.ADD), roster.request_order()
+    drops = roster.requests(changes, roster.DROP).select(ID, request.alias("last_drop"))
+    marks = listed.unionByName(drops, allowMissingColumns=True)
+    facts = marks.unionByName(adds.select(ID, request.alias(ENTRY)), allowMissingColumns=True)
+    new_adds = first_sightings(adds.select(ID, "change_id", request.alias(ENTRY)), ["change_id"]).drop("change_id")
+    return ADD_PAGES.changes(*(rows.where(F.col(ID).isNotNull()) for rows in (facts, new_adds)))
+
 
-    A late drop can undo any number of adds, so the state keeps the time and id of each of the participant's adds.
-    They are dealt over the salts. A drop goes to every salt, and the starting rows ``n_listed`` to the first.
+def membership_shares(pages: DataFrame) -> DataFrame:
+    """Per page of a participant's adds, the roster rows that replaying all requests leaves, and the last request.
+
+    The starting rows ``n_listed`` count on the first page.
     """
-    request, kind = F.col("request"), F.col("change_type")
-    asked = roster.requests(changes, roster.ADD, roster.DROP).select(ID, kind, roster.request_order().alias("request"))
-    salts = F.when(kind == roster.ADD, F.array(salt_of(request["change_id"]))).otherwise(all_salts())
-    salted = asked.withColumn(SALT, F.explode(salts))
-    facts = listed.withColumn(SALT, F.lit(0)).unionByName(salted, allowMissingColumns=True).where(F.col(ID).isNotNull())
-    state = facts.groupBy(ID, SALT).agg(
-        F.zeroifnull(F.sum("n_listed")).alias("n_listed"),
-        F.collect_set(F.when(kind == roster.ADD, request)).alias("adds"),
-        F.max(F.when(kind == roster.DROP, request)).alias("last_drop"),
-        F.max(request).alias("last_request"),
-    )
-    after_drop = F.size(F.filter("adds", lambda add: add > F.col("last_drop")))
-    n_rows = F.when(F.col("last_drop").isNull(), F.col("n_listed") + F.size("adds")).otherwise(after_drop)
-    return state.select(ID, SALT, n_rows.alias("n_roster_rows"), "last_request")
+    after_drop = F.size(F.filter("entries", lambda add: add > F.col("last_drop")))
+    n_listed = F.zeroifnull(F.when(F.col(PAGE) == 0, F.col("n_listed")))
+    n_rows = F.when(F.col("last_drop").isNull(), n_listed + F.size("entries")).otherwise(after_drop)
+    last_request = F.greatest(F.array_max("entries"), "last_drop")
+    return pages.select(ID, PAGE, n_rows.alias("n_roster_rows"), last_request.alias("last_request"))
+
+
+def visit_changes(responses: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The changes to ``VISIT_PAGES``. A late upload can match any number of visits, so every visit is an entry."""
+    dated = visits.visits(responses)
+    facts = visits.by_period(dated, ENTRY).unionByName(visits.upload_marks(manifest), allowMissingColumns=True)
+    return VISIT_PAGES.changes(facts, visits.by_period(first_sightings(dated, ["response_id"]), ENTRY))
+
+
+def unmatched_visits(pages: DataFrame) -> DataFrame:
+    """Per page of a participant's visits in a period, those that are ``unmatched``."""
+    unmatched = F.filter("entries", visits.is_unmatched).alias("unmatched")
+    return pages.where(F.size("entries") > 0).select(ID, "period", PAGE, unmatched)
 
 
 def sidecars_with_overrides(delivered: DataFrame, overrides: DataFrame, template: Template) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortframe.model.dictionary import ID, ROSTER, SCORES
-from cohortframe.operators import layout, roster, sidecars, visits
-from cohortframe.scaling.salts import SALT
+from cohortframe.operators import layout, roster, sidecars
 from cohortframe.sources.inputs import Inputs
 from cohortframe.sources.tables import read_table, stream_table
 from cohortframe.streaming import aggregates
+from cohortframe.streaming.pages import PAGE
 from cohortframe.streaming.runner import StreamFolder
 
 
@@ -128,12 +128,13 @@ def stream_roster_membership(
     """Keep track of who is in the study, starting from the roster, while requests arrive out of order.
 
     A batch reads and writes only the state of the participants whom it concerns. The table ``membership`` holds a
-    participant in several shares, which ``operators.roster.membership`` adds up.
+    participant with many adds in several shares, which ``operators.roster.membership`` adds up.
     """
     folder = StreamFolder(spark, "stream_roster_membership", output_dir, follow)
     counts = Inputs(spark, data_dir).study([ROSTER]).rows.groupBy(ID).agg(F.count("*").alias("n_listed"))
     listed, changes = folder.opening_rows("starting_roster", counts), stream_table(spark, data_dir, "roster_changes")
-    return roster.membership(folder.maintain("membership", aggregates.membership_shares(listed, changes), [ID, SALT]))
+    pages = folder.paged("dealt_requests", aggregates.ADD_PAGES, aggregates.membership_changes(listed, changes))
+    return roster.membership(folder.maintain("membership", aggregates.membership_shares(pages), [ID, PAGE]))
 
 
 def stream_unrecorded_visits(
@@ -145,5 +146,6 @@ def stream_unrecorded_visits(
     """
     folder = StreamFolder(spark, "stream_unrecorded_visits", output_dir, follow)
     sheets, files = (stream_table(spark, data_dir, name) for name in ("responses", "file_manifest"))
-    periods = folder.maintain("unmatched_visits", visits.unmatched_by_period(sheets, files), [ID, "period", SALT])
+    pages = folder.paged("dealt_visits", aggregates.VISIT_PAGES, aggregates.visit_changes(sheets, files))
+    periods = folder.maintain("unmatched_visits", aggregates.unmatched_visits(pages), [ID, "period", PAGE])
     return periods.select(ID, F.inline("unmatched")).select("response_id", ID, "lab", "due_at")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from cohortframe.scaling.scratch import is_local, scratch_folder, temporary_tables
 from cohortframe.sources.commits import commit, is_committed
 from cohortframe.sources.location import Location
+from cohortframe.streaming.pages import Pages
 from cohortframe.streaming.tables import VersionedTable
 
 Sink = Callable[[DataFrame, int], object]
@@ -38,6 +39,8 @@ class StreamFolder:
 
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None, follow: bool = False) -> None:
         self._spark = spark
+        self._follow = follow
+        self._feeders: dict[str, tuple[DataFrame, Sink]] = {}
         self._trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
         self._root = Location.of(spark, output_dir) if output_dir else scratch_folder(spark, job)
         self._checkpoints = self._root / "checkpoints" / job
@@ -55,8 +58,19 @@ class StreamFolder:
             commit(draft, table)
         return self._spark.readStream.schema(rows.schema).parquet(table.pattern)
 
+    def paged(self, name: str, pages: Pages, changes: DataFrame) -> DataFrame:
+        """The stream of the pages that ``changes`` touch. A query that ``catch_up`` runs deals them through ``name``."""
+        folder = self._root / name
+        self._feeders[name] = changes, lambda batch, _: pages.deal(batch).write.mode("append").parquet(folder.uri)
+        dealt = self._spark.readStream.schema(pages.dealt_schema(changes)).parquet(f"{folder.pattern}/part-*")
+        return pages.gather(dealt)
+
     def catch_up(self, **flows: tuple[DataFrame, Sink]) -> None:
         """Feed each named stream's new and changed rows to its sink, until no input is left or the job is stopped."""
+        for together in [self._feeders | flows] if self._follow else [self._feeders, flows]:
+            self._run(together)
+
+    def _run(self, flows: dict[str, tuple[DataFrame, Sink]]) -> None:
         queries = []
         try:
             with _STARTING, _state_on_disk(self._spark):

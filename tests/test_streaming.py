@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from cohortframe.catalog import cross_checks, jobs
 from cohortframe.sources.location import Location
 from cohortframe.sources.tables import stream_table
-from cohortframe.streaming import runner, tables
+from cohortframe.streaming import pages, runner, tables
 from cohortframe.streaming.jobs import (
     stream_daily_intake,
     stream_roster_membership,
@@ -190,3 +190,39 @@ def test_a_mass_of_visits_is_kept_in_shares_that_a_late_upload_all_reaches(spark
     assert max(len(row["unmatched"]) for row in shares) < 100
     deliver(tmp_path, "file_manifest", [manifest_row("/sub-AAA1/eeg/sub-AAA1_task-rest_eeg.edf", uploaded_at=NOON)])
     assert stream_unrecorded_visits(spark, str(tmp_path), output_dir).count() == 0
+
+
+def test_a_hot_participant_costs_each_batch_the_same_and_repeats_take_no_second_page(spark, tmp_path, output_dir):
+    asked = {"participant_id": "sub-AAA1", "requested_at": NOON, "change_type": "add"}
+    deliver(tmp_path, "participants", [{"participant_id": "sub-AAA1"}])
+    for batch in range(1, 5):
+        numbers = [*range(100), *range(1000 * (batch - 1), 1000 * batch)]
+        deliver(tmp_path, "roster_changes", [asked | {"change_id": n} for n in numbers])
+        members = stream_roster_membership(spark, str(tmp_path), output_dir)
+        touched = pq.read_table(max(output_dir.glob("membership/*-changes")))["n_roster_rows"].to_pylist()
+        assert sum(touched) <= 1000 + 2 * pages.PAGE_ENTRIES and max(touched) <= 2 * pages.PAGE_ENTRIES
+    assert members.collect() == [("sub-AAA1", True, 4001, 3999)]
+
+
+def test_an_ordinary_upload_makes_two_marks(spark, tmp_path, output_dir):
+    deliver(tmp_path, "responses", [])
+    deliver(tmp_path, "file_manifest", [manifest_row("/sub-AAA1/eeg/sub-AAA1_task-rest_eeg.edf", uploaded_at=NOON)])
+    assert stream_unrecorded_visits(spark, str(tmp_path), output_dir).count() == 0
+    assert len(pq.read_table(output_dir / "dealt_visits")) == 2
+
+
+def test_a_following_job_deals_and_keeps_its_pages_side_by_side(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "POLL_INTERVAL", "100 milliseconds")
+    deliver(tmp_path, "file_manifest", [])
+    deliver(tmp_path, "responses", [sheet(1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_unrecorded_visits, spark, str(tmp_path), output_dir, follow=True)
+        try:
+            while len(list(output_dir.glob("checkpoints/*/*/commits/0"))) < 2:
+                assert not wait([job], timeout=0.1).done, job.result()
+            for query in [*spark.streams.active] * 2:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert job.result().select("response_id").collect() == [(1,)]
