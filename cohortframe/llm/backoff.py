@@ -3,9 +3,9 @@
 For each order, the documents are exploded into n-grams, these are counted into a table that is partitioned by hash,
 and the table is joined to the exploded n-grams. The joined counts give each word's score, summed per document.
 
-A row per n-gram would shuffle many times the corpus. So the relations are kept in columns: a row holds all the
-distinct n-grams that one block of documents has in one partition. That also pre-aggregates frequent n-grams, which
-reach their partition once per block. An n-gram is known by a 64-bit hash of its words.
+A row per n-gram would shuffle many times the corpus. So the relations are kept in packed columns, which a ``Route``
+takes to their partitions and back. A block of documents sends each of its distinct n-grams once, with its count there,
+which pre-aggregates the frequent ones. An n-gram is known by a 64-bit hash of its words.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words, pack, unpack
 from cohortframe.llm.documents import by_group, one_row_per_id
+from cohortframe.llm.routing import Route
 from cohortframe.scaling.scratch import materialize, shuffles_released, temporary_tables
 from cohortframe.scaling.sizes import task_count
 
@@ -58,27 +59,22 @@ def _ngrams(block: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.nd
     return starts, batches.window_hashes(word_hashes, n)[starts]
 
 
-def _explode(blocks: DataFrame, n: int, n_partitions: int) -> DataFrame:
-    """Per ``block`` and hash ``partition``: its distinct ``ngrams`` in ascending order and their ``counts``."""
+def _explode(blocks: DataFrame, n: int, n_partitions: int) -> GroupedData:
+    """By hash partition: the distinct ``ngrams`` of the ``blocks``, their ``counts`` and their sorted ``places`` there."""
+    route = Route.to(n_partitions, ["blocks", "places", "ngrams"], ["counts"])
 
     def explode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in incoming for row in range(len(batch))):
             ngrams, counts = np.unique(_ngrams(block, n)[1], return_counts=True)
             partitions = (ngrams >> np.uint64(32)) * np.uint64(n_partitions) >> np.uint64(32)
-            bounds = batches.stretch_bounds(partitions)
-            yield pa.record_batch(
-                {
-                    "partition": partitions[bounds[:-1]].view(np.int64),
-                    "block": pa.repeat(block["block"][0], len(bounds) - 1),
-                    "ngrams": pack(ngrams, bounds, ascending=True),
-                    "counts": pack(counts, bounds),
-                }
-            )
+            name = block["block"][0].as_py()
+            origins = {"blocks": np.full(len(ngrams), name), "places": np.arange(len(ngrams))}
+            yield route.deal(origins | {"ngrams": ngrams, "counts": counts}, partitions.view(np.int64), name)
 
-    return blocks.mapInArrow(explode, "partition long, block long, ngrams binary, counts binary")
+    return route.deliver(blocks.mapInArrow(explode, route.schema))
 
 
-def _count_table(exploded: DataFrame, n_partitions: int, least_count: int) -> DataFrame:
+def _count_table(exploded: GroupedData, least_count: int) -> DataFrame:
     """Per hash ``partition``: the ``ngrams`` that occur at least ``least_count`` times, and their ``counts``."""
 
     def count(rows: pa.Table) -> pa.Table:
@@ -88,31 +84,36 @@ def _count_table(exploded: DataFrame, n_partitions: int, least_count: int) -> Da
         counts = np.add.reduceat(unpack(rows["counts"])[order], firsts)
         listed = counts >= least_count
         packed = {"ngrams": pack(ngrams[order[firsts[listed]]], ascending=True), "counts": pack(counts[listed])}
-        return pa.table({"partition": rows["partition"][:1], **packed})
+        return pa.table({"partition": rows["bucket"][:1], **packed})
 
-    partitions = by_group(exploded, "partition", n_partitions)
-    return partitions.applyInArrow(count, "partition long, ngrams binary, counts binary")
+    return exploded.applyInArrow(count, "partition long, ngrams binary, counts binary")
 
 
-def _join_counts(exploded: DataFrame, table: DataFrame, n_partitions: int) -> DataFrame:
-    """Left join within each partition: the table's ``counts`` for the n-grams of each exploded row, or 0."""
+def _join_counts(exploded: GroupedData, table: DataFrame, n: int, back: Route) -> DataFrame:
+    """Left join within each partition, and send the table's count of each exploded n-gram, or 0, ``back`` to its block."""
 
     def join(rows: pa.Table, counted: pa.Table) -> pa.Table:
-        wanted, bounds = batches.unpack_with_bounds(rows["ngrams"])
-        places = pc.index_in(wanted, pa.array(unpack(counted["ngrams"])))
-        counts = pa.array(unpack(counted["counts"])).take(places).fill_null(0).to_numpy()
-        return pa.table({"partition": rows["partition"], "block": rows["block"], "counts": pack(counts, bounds)})
+        matches = pc.index_in(unpack(rows["ngrams"]), pa.array(unpack(counted["ngrams"])))
+        counts = pa.array(unpack(counted["counts"])).take(matches).fill_null(0).to_numpy()
+        joined = {"blocks": unpack(rows["blocks"]), "places": n << 32 | unpack(rows["places"]), "counts": counts}
+        return pa.table(back.deal(joined, back.bucket_of(joined["blocks"]), pc.min(rows["bucket"]).as_py() or 0))
+
+    return exploded.cogroup(by_group(table, "partition", back.n_buckets)).applyInArrow(join, back.schema)
+
 
-    paired = by_group(exploded, "partition", n_partitions).cogroup(by_group(table, "partition", n_partitions))
-    return paired.applyInArrow(join, "partition long, block long, counts binary")
+def _counts_by_order(joined: pa.Table, order: int) -> list[np.ndarray]:
+    """For each length up to ``order``, the corpus counts of a block's distinct n-grams, as those sort."""
+    places = unpack(joined["places"])
+    counts = unpack(joined["counts"])[np.argsort(places, kind="stable")]
+    return np.split(counts, [np.count_nonzero(places < n << 32) for n in range(2, order + 1)])
 
 
-def _word_counts(block: pa.Table, joined: pa.Table, n: int, without_own: bool) -> np.ndarray:
+def _word_counts(block: pa.Table, distinct_counts: np.ndarray, n: int, without_own: bool) -> np.ndarray:
     """For each word of a block, the corpus count of the n-gram that ends in it, or 0 where there is none."""
     starts, ngrams = _ngrams(block, n)
     bounds, order = unpack(block["bounds"]), np.argsort(ngrams, kind="stable")
     numbers = batches.owners(batches.stretch_bounds(ngrams[order]))
-    counts = unpack(joined.filter(joined["n"].to_numpy() == n).sort_by("partition")["counts"])[numbers]
+    counts = distinct_counts[numbers]
     if without_own:
         own = np.diff(batches.stretch_bounds(numbers.astype(np.int64) << 32 | batches.owners(bounds)[starts[order]]))
         counts = np.maximum(counts - np.repeat(own, own), 0)
@@ -128,8 +129,8 @@ def _sum_scores(
     lengths, rows = np.diff(bounds), batches.owners(bounds)
     contexts = np.maximum(corpus_words - lengths * without_own, 1)[rows]
     frequencies, matched = 1 / contexts, np.zeros(len(rows), np.int64)
-    for n in range(1, order + 1):
-        counts = _word_counts(block, joined, n, without_own)
+    for n, distinct_counts in enumerate(_counts_by_order(joined, order), 1):
+        counts = _word_counts(block, distinct_counts, n, without_own)
         is_seen = (counts > 0) & (contexts > 0)
         np.divide(counts, contexts, out=frequencies, where=is_seen)
         matched[is_seen], contexts = n, np.roll(counts, 1)
@@ -171,22 +172,23 @@ def score_by_backoff(
         if corpus is not None:
             n_words += blocks.agg(F.sum("n_words")).first()[0] or 0
         n_partitions = max(task_count(docs), math.ceil(n_words / PARTITION_NGRAMS))
+        back = Route.to(n_partitions, ["blocks", "places"], ["counts"], grouped_by="blocks")
 
         def joined_counts(n: int) -> DataFrame:
             exploded = _explode(blocks, n, n_partitions)
             if corpus is None:
                 # An n-gram that occurs once is in no other document than its own.
-                table = _count_table(exploded, n_partitions, least_count=2)
+                table = _count_table(exploded, least_count=2)
             else:
-                table = _count_table(_explode(counted, n, n_partitions), n_partitions, least_count=1)
-            return materialize(_join_counts(exploded, table, n_partitions)).withColumn("n", F.lit(n))
+                table = _count_table(_explode(counted, n, n_partitions), least_count=1)
+            return materialize(_join_counts(exploded, table, n, back))
 
         joined = reduce(DataFrame.union, map(joined_counts, range(1, order + 1)))
         score = partial(
             _sum_scores, order=order, backoff=backoff, corpus_words=corpus_words, without_own=corpus is None
         )
         # A block has about as many words as a partition has n-grams.
-        paired = by_group(blocks, "block", n_partitions).cogroup(by_group(joined, "block", n_partitions))
+        paired = by_group(blocks, "block", n_partitions).cogroup(back.deliver(joined))
         schema = "doc_id long, n_words long, n_unseen long, n_backoffs long, log_score double"
         scores = keep(paired.applyInArrow(lambda block, counts: score(block, counts), schema))
     return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log_score", "n_words")))

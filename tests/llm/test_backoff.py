@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from cohortframe.llm import backoff, batches
+from cohortframe.llm import backoff, batches, routing
 from cohortframe.llm.backoff import score_by_backoff
 from tests.llm.corpora import ODD_TEXTS, awkward_ids, by_id, documents, made_up_text
 
@@ -55,6 +55,7 @@ def test_each_document_is_scored_against_all_the_others(spark, monkeypatch, orde
 
 def test_scores_stay_right_when_the_corpus_needs_more_tasks_than_the_session_has(spark, monkeypatch):
     monkeypatch.setattr(backoff, "PARTITION_NGRAMS", 150)
+    monkeypatch.setattr(routing, "FAN_OUT", 3)
     monkeypatch.setattr("cohortframe.llm.documents.GROUPS_PER_TASK", 1)
     texts = corpus_texts(4)
     counts, found = count_ngrams(texts, 2), by_id(score_by_backoff(documents(spark, texts), order=2))
