@@ -102,7 +102,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat 13 or more of an earlier one, with a digest of the other words."""
     kept = F.sha2(F.concat_ws(" ", words(F.col("text"))), 256).alias("kept_sha256")
-    return remove_repeats(read_documents(spark, data_dir)).select("doc_id", "n_words", "n_removed", kept)
+    n_repeats = F.size("repeats").cast("long").alias("n_repeats")
+    longest = F.zeroifnull(F.array_max(F.transform("repeats", lambda repeat: repeat["end"] - repeat["start"])))
+    remaining = remove_repeats(read_documents(spark, data_dir))
+    return remaining.select("doc_id", "n_words", "n_removed", kept, n_repeats, longest.alias("longest_repeat"))
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
-from cohortframe.llm.batches import Words, pack, unpack
-from cohortframe.llm.documents import by_group
+from cohortframe.llm.batches import Words, unpack
+from cohortframe.llm.routing import Route
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import task_count
 
@@ -28,35 +28,37 @@ _LOW_HALF = 0xFFFFFFFF
 _SORTED_BYTES = 32
 
 
-def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
+def bucket_count(docs: DataFrame) -> int:
+    """How many buckets of bounded size the corpus needs."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(task_count(docs), math.ceil(n_bytes / BUCKET_TEXT_BYTES))
+
+
+def repeated_stretches(docs: DataFrame, window: int, n_buckets: int) -> DataFrame:
     """Each longest stretch of a document in which every ``window`` words may occur elsewhere in the corpus.
 
     A row has ``doc_id``, ``start`` and ``n_words``, and as ``text`` the words joined by spaces, in UTF-8. Stretches
     that overlap much tend to have the same ``longest_word``, so it serves to sort them next to each other.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(task_count(docs), math.ceil(n_bytes / BUCKET_TEXT_BYTES))
-    deal = partial(_deal_windows, window=window, n_buckets=n_buckets)
+    by_hash, by_document = (Route.to(n_buckets, ["doc_ids"], others) for others in (["starts", "tags"], ["starts"]))
     # A task that is run again must form the same chunks, because some buckets may have read its first output.
     ordered = docs.sortWithinPartitions("doc_id")
-    dealt = ordered.mapInArrow(deal, "bucket long, tags binary, doc_ids binary, starts binary")
-    found = by_group(dealt, "bucket", n_buckets).applyInArrow(
-        lambda bucket: _repeated_windows(bucket, n_buckets), "shard long, doc_ids binary, starts binary"
-    )
-    spans = by_group(found, "shard", n_buckets).applyInArrow(
+    dealt = ordered.mapInArrow(partial(_deal_windows, window=window, route=by_hash), by_hash.schema)
+    found = by_hash.deliver(dealt).applyInArrow(lambda rows: _repeated_windows(rows, by_document), by_document.schema)
+    spans = by_document.deliver(found).applyInArrow(
         lambda shard: _join_windows(shard, window), "doc_id long, spans array<struct<start: long, n_words: long>>"
     )
     schema = "doc_id long, start long, n_words long, text binary, longest_word binary"
     return docs.join(materialize(spans), "doc_id").mapInArrow(_cut_stretches, schema)
 
 
-def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _deal_windows(incoming: Iterator[pa.RecordBatch], window: int, route: Route) -> Iterator[pa.RecordBatch]:
     """Send each distinct window of a chunk to the bucket of its hash, so that a frequent one costs little there.
 
     The windows that repeat within the chunk go to a bucket of the chunk's own, all with one tag.
     """
     for chunk in batches.chunks(incoming):
-        yield from _deal_chunk(chunk["doc_id"].to_numpy(), *_hash_windows(chunk["text"], window), n_buckets)
+        yield from _deal_chunk(chunk["doc_id"].to_numpy(), *_hash_windows(chunk["text"], window), route)
 
 
 def _hash_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,45 +75,28 @@ def _hash_windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _deal_chunk(
-    ids: np.ndarray, hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, n_buckets: int
+    ids: np.ndarray, hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, route: Route
 ) -> Iterator[pa.RecordBatch]:
     order = np.argsort(hashes).astype(np.int32)
     is_first = np.diff(hashes[order], prepend=hashes[order[:1]] + 1) != 0
-    distinct, repeated = order[is_first], np.sort(order[~(is_first & np.roll(is_first, -1))])
-    shared, own = _by_bucket(hashes[distinct], distinct, n_buckets), np.full(len(repeated), ids[0] | -(1 << 63))
-    for buckets, chosen, tag_bits in ((*shared, _LOW_HALF), (own, repeated, 0)):
-        parts = batches.stretch_bounds(buckets)
-        yield pa.record_batch(
-            {
-                "bucket": buckets[parts[:-1]],
-                "tags": pack(hashes[chosen] & np.uint64(tag_bits), parts),
-                "doc_ids": pack(ids[rows[chosen]], parts, ascending=True),
-                "starts": pack(starts[chosen], parts),
-            }
-        )
-
-
-def _repeated_windows(bucket: pa.Table, n_shards: int) -> pa.Table:
+    distinct, repeated = np.sort(order[is_first]), np.sort(order[~(is_first & np.roll(is_first, -1))])
+
+    def windows(chosen: np.ndarray, tag_bits: int) -> dict[str, np.ndarray]:
+        return {"doc_ids": ids[rows[chosen]], "starts": starts[chosen], "tags": hashes[chosen] & np.uint64(tag_bits)}
+
+    buckets = (hashes[distinct] >> np.uint64(32)).view(np.int64) % route.n_buckets
+    yield route.deal(windows(distinct, _LOW_HALF), buckets, ids[0])
+    yield route.set_aside(windows(repeated, 0), ids[0])
+
+
+def _repeated_windows(bucket: pa.Table, route: Route) -> pa.Table:
     """The windows whose tag comes up again, each sent to the shard of its document."""
     tags = unpack(bucket["tags"])
     by_tag = np.sort(tags << 32 | np.arange(len(tags)))
     counts = np.diff(batches.stretch_bounds(by_tag >> 32))
-    doc_ids, repeated = unpack(bucket["doc_ids"]), by_tag[np.repeat(counts > 1, counts)] & _LOW_HALF
-    shards, chosen = _by_bucket(batches.combine_hashes([doc_ids[repeated]]), repeated, n_shards)
-    parts = batches.stretch_bounds(shards)
-    return pa.table(
-        {
-            "shard": shards[parts[:-1]],
-            "doc_ids": pack(doc_ids[chosen], parts, ascending=True),
-            "starts": pack(unpack(bucket["starts"])[chosen], parts),
-        }
-    )
-
-
-def _by_bucket(hashes: np.ndarray, numbers: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of some hashes in ascending order, and the hashes' ``numbers``, ascending within each bucket."""
-    ordered = np.sort((hashes >> np.uint64(32)).view(np.int64) % n_buckets << 32 | numbers)
-    return ordered >> 32, ordered & _LOW_HALF
+    repeated = np.sort(by_tag[np.repeat(counts > 1, counts)] & _LOW_HALF)
+    windows = {name: unpack(bucket[name])[repeated] for name in route.fields}
+    return pa.table(route.deal(windows, route.bucket_of(windows["doc_ids"]), bucket["bucket"][0].as_py()))
 
 
 def _join_windows(shard: pa.Table, window: int) -> pa.Table:

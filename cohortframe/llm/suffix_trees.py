@@ -3,12 +3,11 @@
 Suffixes are grouped by their first word. A group that would not fit a task is split by longer prefixes until it does
 (as in Mansour et al. 2011). Each task builds its group's subtree from the top down. A deep internal node whose suffixes
 also differ in the word before them is a maximal repeat, and all its occurrences but those in the first document go.
+The nodes that lie above the subtrees, where even a long prefix is too frequent for one task, come from an aggregate.
 
 The tree is cut at a fixed depth, so that a suffix travels with a bounded number of words. A longer repeat then shows
-as a chain of overlapping nodes at that depth, which cover the same words. Words are compared as they are, not by hash.
-
-The nodes at the least depth of a repeat count whether they are maximal or not. The longer repeat around such a node
-may begin with a prefix too frequent for any subtree, so no group can rely on another to cover its words.
+as a chain of overlapping nodes at that depth, which is joined again in its document. Equal stretches of text enter the
+tree once, as leaves that count twice, and each copy gets the repeats that the tree finds for those leaves.
 """
 
 from __future__ import annotations
@@ -16,44 +15,50 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.llm import batches
 from cohortframe.llm.batches import Words, pack, unpack
-from cohortframe.llm.documents import join_groups, one_row_per_id, tasks_for_groups
-from cohortframe.llm.repeat_sieve import repeated_stretches
+from cohortframe.llm.documents import by_group, join_groups, one_row_per_id, tasks_for_groups
+from cohortframe.llm.repeat_sieve import bucket_count, repeated_stretches
+from cohortframe.llm.routing import FAN_OUT, Route
 from cohortframe.scaling.joins import lookup_join
 from cohortframe.scaling.scratch import materialize, shuffles_released, temporary_tables
 from cohortframe.scaling.sizes import task_count
 
 MOST_GROUP_SUFFIXES = 250_000
 
-_BLOCKS = "group long, n_suffixes long, words binary, doc_ids binary, starts binary"
-_SPANS = "doc_id long, start long, end long, first_doc_id long"
+_BLOCKS = "group long, n_suffixes long, words binary, doc_ids binary, starts binary, copied binary"
+_REPEATS = "doc_id long, copied long, start long, end long, source_doc_id long, source_start long"
 _SMALL_CHUNK_BYTES = 512 << 10
 _SUFFIXES_DEALT_AT_ONCE = 75_000
 _SUFFIXES_SPLIT_AT_ONCE = 20_000
+_SUFFIXES_JOINED_AT_ONCE = 400_000
 _NO_WORD = -1
+_NOT_COPIED = -1
 
 
 @dataclass(frozen=True)
 class Suffixes:
     """Suffixes as rows of ``codes`` into a ``vocabulary``: the word before each, then its first words.
 
-    The empty word stands for what lies beyond either end of the text.
+    The empty word stands for what lies beyond either end of the text. ``copied`` is where a suffix's stretch starts if
+    it stands for copies in later documents too.
     """
 
     vocabulary: pa.Array
     codes: np.ndarray
     doc_ids: np.ndarray
     starts: np.ndarray
+    copied: np.ndarray
 
     @classmethod
     def of_stretches(cls, stretches: pa.RecordBatch, min_words: int, depth: int) -> Iterator[Suffixes]:
@@ -69,8 +74,8 @@ class Suffixes:
                 np.where((at >= first) & (at < end), codes.take(at, mode="clip"), len(vocabulary))
                 for at in (places + shift for shift in range(-1, depth))
             ]
-            doc_ids, starts = (stretches[name].to_numpy()[rows] for name in ("doc_id", "start"))
-            yield cls(with_empty, np.column_stack(columns), doc_ids, starts + places - first)
+            doc_ids, starts, copied = (stretches[name].to_numpy()[rows] for name in ("doc_id", "start", "copied"))
+            yield cls(with_empty, np.column_stack(columns), doc_ids, starts + places - first, copied)
 
     @classmethod
     def of_blocks(cls, blocks: pa.Table | pa.RecordBatch) -> Suffixes:
@@ -81,7 +86,11 @@ class Suffixes:
         # Arrow would keep the space of the split words, which NumPy cannot reuse for the work that follows.
         pa.default_memory_pool().release_unused()
         codes = coded.indices.to_numpy().reshape(len(starts), -1)
-        return cls(coded.dictionary, codes, unpack(blocks["doc_ids"]), starts)
+        return cls(coded.dictionary, codes, unpack(blocks["doc_ids"]), starts, unpack(blocks["copied"]))
+
+    @cached_property
+    def empty_code(self) -> int:
+        return pc.index(self.vocabulary, pa.scalar(b"", self.vocabulary.type)).as_py()
 
     def texts(self, codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The words of the codes between each two bounds, joined by spaces."""
@@ -103,17 +112,17 @@ class Suffixes:
                 "words": list(map(zstandard.ZstdCompressor(1).compress, batches.as_bytes(texts))),
                 "doc_ids": pack(self.doc_ids[order], bounds, ascending=True),
                 "starts": pack(self.starts[order], bounds),
+                "copied": pack(self.copied[order], bounds),
             }
         )
 
-    def maximal_nodes(self, min_words: int, all_shortest: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def maximal_nodes(self, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Build the subtree level by level, and give its deep maximal nodes: a depth, their leaves and their sizes.
 
-        With ``all_shortest``, every repeat of exactly ``min_words`` is given too.
+        The nodes at which the tree is cut come last. Each node's leaves are in the order of the corpus.
         """
-        no_word = pc.index(self.vocabulary, pa.scalar(b"", self.vocabulary.type)).as_py()
-        before, *levels = (np.where(column == no_word, _NO_WORD, column) for column in self.codes.T)
-        leaves, bounds = np.arange(len(before)), np.array([0, len(before)])
+        before, *levels = (np.where(column == self.empty_code, _NO_WORD, column) for column in self.codes.T)
+        leaves, bounds = np.lexsort((self.starts, self.doc_ids)), np.array([0, len(before)])
 
         def differ(words: np.ndarray) -> np.ndarray:
             least = np.minimum.reduceat(words, bounds[:-1])
@@ -123,31 +132,42 @@ class Suffixes:
             following = level[leaves]
             if depth >= min_words:
                 is_maximal, sizes = differ(following) & differ(before[leaves]), np.diff(bounds)
-                is_given = is_maximal | (all_shortest and depth == min_words)
-                yield depth, leaves[np.repeat(is_given, sizes)], sizes[is_given]
+                yield depth, leaves[np.repeat(is_maximal, sizes)], sizes[is_maximal]
             goes_on = following != _NO_WORD
             edges = (batches.owners(bounds).astype(np.int64) << 32 | following)[goes_on]
             order = np.argsort(edges, kind="stable")
-            sizes = np.diff(batches.stretch_bounds(edges[order]))
-            leaves, bounds = leaves[goes_on][order][np.repeat(sizes > 1, sizes)], batches.offsets(sizes[sizes > 1])
+            leaves, bounds = leaves[goes_on][order], batches.stretch_bounds(edges[order])
+            sizes = np.diff(bounds)
+            is_internal = (sizes > 1) | (self.copied[leaves[bounds[:-1]]] != _NOT_COPIED)
+            leaves, bounds = leaves[np.repeat(is_internal, sizes)], batches.offsets(sizes[is_internal])
         yield len(levels), leaves, np.diff(bounds)
 
 
-def _subtree_spans(blocks: pa.Table, min_words: int) -> pa.Table:
-    """For each suffix, the deepest maximal or shortest repeat at its start that an earlier document has too."""
-    suffixes = Suffixes.of_blocks(blocks)
-    depths, sources = np.zeros_like(suffixes.starts), np.zeros_like(suffixes.doc_ids)
-    for depth, leaves, sizes in suffixes.maximal_nodes(min_words, all_shortest=True):
-        firsts = np.repeat(np.minimum.reduceat(suffixes.doc_ids[leaves], batches.offsets(sizes)[:-1]), sizes)
-        is_later = suffixes.doc_ids[leaves] > firsts
-        depths[leaves[is_later]], sources[leaves[is_later]] = depth, firsts[is_later]
+def _subtree_spans(blocks: pa.Table, route: Route) -> pa.Table:
+    """Pair the leaves of each deep node with its first leaf, and send the pairs to the documents of the later ones.
+
+    Two leaves that follow the same word are part of a longer repeat, and are left to its node unless the tree is cut.
+    """
+    suffixes, found = Suffixes.of_blocks(blocks), []
+    doc_ids, starts, before = suffixes.doc_ids, suffixes.starts, suffixes.codes[:, 0]
+    for depth, leaves, sizes in suffixes.maximal_nodes(blocks["least_depth"][0].as_py()):
+        firsts, copied = np.repeat(leaves[batches.offsets(sizes)[:-1]], sizes), suffixes.copied[leaves]
+        is_maximal = (before[leaves] != before[firsts]) | (before[leaves] == suffixes.empty_code)
+        counts = is_maximal | (depth == suffixes.codes.shape[1] - 1)
+        for_itself = doc_ids[leaves] > doc_ids[firsts], np.full(len(leaves), _NOT_COPIED)
+        for is_later, stands_for in (for_itself, (copied != _NOT_COPIED, copied)):
+            found.append(np.stack([leaves, firsts, stands_for, np.full(len(leaves), depth)])[:, counts & is_later])
+    pairs = np.hstack(found)
+    leaves, firsts, copied, depths = pairs[:, np.argsort(doc_ids[pairs[0]])]
     spans = {
-        "doc_id": suffixes.doc_ids,
-        "start": suffixes.starts,
-        "end": suffixes.starts + depths,
-        "first_doc_id": sources,
+        "doc_ids": doc_ids[leaves],
+        "sources": doc_ids[firsts],
+        "copied": copied,
+        "shifts": starts[firsts] - starts[leaves],
+        "starts": starts[leaves],
+        "depths": depths,
     }
-    return pa.table({name: values[depths > 0] for name, values in spans.items()})
+    return pa.table(route.deal(spans, route.bucket_of(spans["doc_ids"]), blocks["group"][0].as_py()))
 
 
 def _portions(incoming: Iterable[pa.RecordBatch], size: int = _SUFFIXES_DEALT_AT_ONCE) -> Iterator[pa.RecordBatch]:
@@ -162,62 +182,113 @@ def _deal_again(incoming: Iterator[pa.RecordBatch], prefix_words: int) -> Iterat
         yield Suffixes.of_blocks(blocks).dealt(prefix_words, parents, n_groups)
 
 
-def _frequent_prefix_spans(blocks: DataFrame, min_words: int) -> DataFrame:
-    """Spans for groups that even a prefix of ``min_words`` leaves too large. Such a prefix is a deep node itself."""
+def _top_spans(blocks: DataFrame, depths: range, cut_depth: int, route: Route) -> DataFrame:
+    """What ``_subtree_spans`` gives, for nodes at the ``depths`` that no one subtree holds all the leaves of."""
 
-    def prefixes(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paths(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in map(Suffixes.of_blocks, _portions(incoming)):
-            codes = suffixes.codes[:, 1 : 1 + min_words]
-            texts = suffixes.texts(codes, np.arange(len(codes) + 1) * min_words)
-            yield pa.record_batch({"prefix": texts, "doc_id": suffixes.doc_ids, "start": suffixes.starts})
+            codes, bounds = suffixes.codes, np.arange(len(suffixes.codes) + 1)
+            places = {name: getattr(suffixes, name) for name in ("doc_ids", "starts", "copied")}
+            places["before"] = suffixes.texts(codes[:, 0], bounds)
+            for depth in depths:
+                node = {"path": suffixes.texts(codes[:, 1 : 1 + depth], bounds * depth)}
+                rows = pa.record_batch(places | node | {"depths": np.full(len(codes), depth)})
+                yield rows.filter(codes[:, depth] != suffixes.empty_code)
 
-    leaves = materialize(blocks.mapInArrow(prefixes, "prefix binary, doc_id long, start long"))
-    firsts = leaves.groupBy("prefix").agg(F.min("doc_id").alias("first_doc_id"))
-    later = lookup_join(leaves, firsts, ["prefix"]).where("doc_id > first_doc_id")
-    return later.select("doc_id", "start", (F.col("start") + min_words).alias("end"), "first_doc_id")
-
-
-def _tree_spans(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
+    def deal(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in incoming:
+            spans = {name: rows[name].to_numpy() for name in route.fields}
+            yield route.deal(spans, route.bucket_of(spans["doc_ids"]), TaskContext.get().partitionId())
+
+    schema = "doc_ids long, starts long, copied long, before binary, path binary, depths long"
+    leaves, before = materialize(blocks.mapInArrow(paths, schema)), F.col("before")
+    nodes = leaves.groupBy("path").agg(F.min(F.struct("doc_ids", "starts", before)).alias("first"))
+    counts = (before != F.col("first.before")) | (F.length(before) == 0) | (F.col("depths") == cut_depth)
+    stands_for = F.array(
+        F.when(F.expr("doc_ids > first.doc_ids"), _NOT_COPIED), F.nullif("copied", F.lit(_NOT_COPIED))
+    )
+    spans = lookup_join(leaves, nodes, ["path"]).where(counts).withColumn("copied", F.explode(stands_for))
+    placed = spans.withColumns({"sources": F.col("first.doc_ids"), "shifts": F.expr("first.starts - starts")})
+    return placed.select(*route.fields).dropna(subset="copied").mapInArrow(deal, route.schema)
+
+
+def _join_spans(shard: pa.Table, route: Route) -> pa.Table:
+    """Join the spans of a document that overlap or touch, and do so in their first occurrences too, into repeats."""
+    spans, keys = route.records(shard), ("shifts", "sources", "copied", "doc_ids")
+    order = np.lexsort([spans[name] for name in keys])
+    spans = {name: values[order] for name, values in spans.items()}
+    bounds = reduce(np.union1d, (batches.stretch_bounds(spans[name]) for name in keys))
+    places = batches.owners(bounds).astype(np.int64) << 32 | spans["starts"]
+    firsts, beyond = batches.merge_intervals(places, places + spans["depths"] + 1)
+    alignments, starts = np.divmod(firsts, 1 << 32)
+    shifts, sources, copied, doc_ids = (spans[name][bounds[alignments]] for name in keys)
+    repeats = {"doc_id": doc_ids, "copied": copied, "start": starts, "end": starts + beyond - firsts - 1}
+    return pa.table(repeats | {"source_doc_id": sources, "source_start": starts + shifts})
+
+
+def _tree_repeats(stretches: DataFrame, min_words: int, depth: int) -> DataFrame:
+    """The repeats of the stretches themselves, and under ``copied`` those of their copies."""
     n_suffixes = stretches.agg(F.sum(F.col("n_words") - (min_words - 1))).first()[0] or 0
     n_groups = max(task_count(stretches), math.ceil(2 * n_suffixes / MOST_GROUP_SUFFIXES))
+    n_shards = max(task_count(stretches), math.ceil(n_suffixes / _SUFFIXES_JOINED_AT_ONCE))
+    route = Route.to(n_shards, ["doc_ids", "sources"], ["copied", "shifts", "starts", "depths"])
 
     def deal(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batches.chunks(incoming, _SMALL_CHUNK_BYTES):
             for suffixes in Suffixes.of_stretches(chunk, min_words, depth):
-                yield suffixes.dealt(1, np.ones(1, np.int64), np.array([n_groups]))
+                yield suffixes.dealt(1, np.ones(1, np.int64), np.array([min(n_groups, FAN_OUT)]))
 
     # Dealt side by side, the stretches of near copies put equal suffixes into the same block, where they compress away.
     blocks = materialize(stretches.orderBy("longest_word", "doc_id").mapInArrow(deal, _BLOCKS))
     prefix_words, fitting, spans = 1, [], []
     while True:
+        blocks = blocks.withColumn("least_depth", F.lit(max(prefix_words, min_words)))
         sizes = blocks.groupBy("group").agg(F.sum("n_suffixes").alias("size")).where(f"size > {MOST_GROUP_SUFFIXES}")
         if sizes.count() == 0:
             fitting.append(blocks)
             break
-        large = materialize(sizes.select("group", F.ceil(3 * F.col("size") / MOST_GROUP_SUFFIXES).alias("n_groups")))
+        n_parts = F.least(F.ceil(3 * F.col("size") / MOST_GROUP_SUFFIXES), F.lit(FAN_OUT))
+        large = materialize(sizes.select("group", n_parts.alias("n_groups")))
         marked, fits = join_groups(blocks, large, F.col("group")), F.col("n_groups").isNull()
         fitting.append(marked.where(fits).drop("n_groups"))
-        if prefix_words == min_words:
-            spans.append(_frequent_prefix_spans(marked.where(~fits), min_words))
+        longer = min(2 * prefix_words + 1, *(stop for stop in (min_words, depth, depth + 1) if stop > prefix_words))
+        if prefix_words >= min_words:
+            spans.append(_top_spans(marked.where(~fits), range(prefix_words, longer), depth, route))
+        if prefix_words == depth:
             break
-        prefix_words = min(2 * prefix_words + 1, min_words)
+        prefix_words = longer
         blocks = materialize(marked.where(~fits).mapInArrow(partial(_deal_again, prefix_words=prefix_words), _BLOCKS))
 
     n_tasks = tasks_for_groups(stretches, n_groups)
     groups = reduce(DataFrame.union, fitting).repartition(n_tasks, "group").groupBy("group")
-    return reduce(DataFrame.union, spans, groups.applyInArrow(lambda group: _subtree_spans(group, min_words), _SPANS))
+    spans.append(groups.applyInArrow(lambda group: _subtree_spans(group, route), route.schema))
+    return route.deliver(reduce(DataFrame.union, spans)).applyInArrow(lambda shard: _join_spans(shard, route), _REPEATS)
 
 
-def _later_occurrences(docs: DataFrame, min_words: int, depth: int) -> DataFrame:
-    """Spans of words that an earlier document has too. Of equal stretches, only the first enters the tree."""
-    stretches = materialize(repeated_stretches(docs, min_words).withColumn("digest", F.unhex(F.sha2("text", 256))))
-    firsts = materialize(stretches.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id")))
-    is_first = F.col("doc_id") == F.col("first_doc_id")
+def _later_occurrences(docs: DataFrame, min_words: int, depth: int, n_buckets: int) -> DataFrame:
+    """Each document's repeats of earlier documents. Of equal stretches, only the first document's enter the tree."""
+    stretches = repeated_stretches(docs, min_words, n_buckets)
+    stretches, place = materialize(stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))), ["doc_id", "start"]
+    extremes = F.min(F.struct(*place)).alias("first"), F.max("doc_id").alias("last_doc_id")
+    is_first = F.col("doc_id") == F.col("first.doc_id")
+    has_copies = (F.struct(*place) == F.col("first")) & (F.col("last_doc_id") > F.col("doc_id"))
     marked = materialize(
-        stretches.join(firsts, "digest").withColumn("text", F.when(is_first, F.col("text"))).drop("digest")
+        lookup_join(stretches, materialize(stretches.groupBy("digest").agg(*extremes)), ["digest"], "inner")
+        .withColumn("text", F.when(is_first, F.col("text")))
+        .withColumn("copied", F.when(has_copies, F.col("start")).otherwise(_NOT_COPIED))
+        .drop("digest", "last_doc_id")
+    )
+    repeats = materialize(_tree_repeats(marked.where(is_first).drop("first"), min_words, depth))
+
+    is_own, source = F.col("copied") == _NOT_COPIED, ["source_doc_id", "source_start"]
+    lists = repeats.where(~is_own).groupBy(F.col("doc_id").alias("first_doc_id"), "copied")
+    lists = lists.agg(F.collect_list(F.struct("start", "end", *source)).alias("repeats"))
+    copies = marked.where(~is_first).selectExpr(
+        "doc_id", "first.doc_id AS first_doc_id", "first.start AS copied", "start - first.start AS shift"
     )
-    copies = marked.where(~is_first).select("doc_id", "start", F.expr("start + n_words").alias("end"), "first_doc_id")
-    return copies.union(_tree_spans(marked.where(is_first), min_words, depth))
+    inherited = lookup_join(copies, lists, ["first_doc_id", "copied"]).select("doc_id", "shift", F.inline("repeats"))
+    moved = inherited.selectExpr("doc_id", "start + shift AS start", "end + shift AS end", *source)
+    return repeats.where(is_own).drop("copied").unionByName(moved)
 
 
 def _cut_spans(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,22 +311,33 @@ def _cut_spans(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_removed": np.bincount(rows, ends - starts, len(chunk)).astype(np.int64),
                 "removed": batches.list_column(rows, len(chunk), removed),
                 "text": pc.binary_join(by_text, b"").view(pa.string()),
+                "repeats": chunk["spans"],
             }
         )
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, extra_depth: int = 3) -> DataFrame:
-    """Per document: ``n_words``, ``n_removed``, the ``removed`` spans of words and the remaining ``text``.
+    """Per document: ``n_words``, ``n_removed``, the ``removed`` spans of words, the remaining ``text`` and ``repeats``.
 
     A word goes if it lies in ``min_words`` or more consecutive words that a document with a smaller id has too, judged
     on the input. Words lie between ASCII white space, which is left as it is. What repeats only within one document
-    stays. Spans count words from 0, end exclusive. The tree is cut ``extra_depth`` words below ``min_words``, which
-    changes no result. A null text becomes an empty one. Ids follow ``one_row_per_id``. Texts of any length are read
-    whole, other columns are ignored, and an empty table gives no rows.
+    stays. Spans count words from 0, end exclusive.
+
+    The ``repeats``, of any length, cover what is removed, and each says where its words occur first. A repeat runs
+    until the two texts differ, or until it leads into a passage whose first occurrence is elsewhere. The tree is cut
+    ``extra_depth`` words below ``min_words``; that is the least length of such a passage, and changes no removed word.
+
+    A null text becomes an empty one. Ids follow ``one_row_per_id``. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+    n_buckets, repeat = bucket_count(docs), F.struct("start", "end", "source_doc_id", "source_start")
     with shuffles_released(docs.sparkSession), temporary_tables() as keep:
-        spans = keep(_later_occurrences(docs, min_words, min_words + extra_depth))
-    by_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    schema = "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
-    return docs.join(by_document, "doc_id", "left").mapInArrow(_cut_spans, schema)
+        repeats = keep(_later_occurrences(docs, min_words, min_words + extra_depth, n_buckets))
+    by_document = by_group(repeats, "doc_id", n_buckets).agg(F.sort_array(F.collect_list(repeat)).alias("spans"))
+    schema = (
+        "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string, "
+        "repeats array<struct<start: long, end: long, source_doc_id: long, source_start: long>>"
+    )
+    spanned = docs.join(by_document, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    return spanned.mapInArrow(_cut_spans, schema)

@@ -1,11 +1,12 @@
 from collections import defaultdict
+from itertools import count
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortframe.llm import batches, suffix_trees
+from cohortframe.llm import batches, routing, suffix_trees
 from cohortframe.llm.suffix_trees import Suffixes, remove_repeats
 from tests.llm.corpora import (
     DOCUMENTS,
@@ -29,6 +30,29 @@ def brute_force(texts, width):
         yield len(words), len(removed), [word for place, word in enumerate(words) if place not in removed]
 
 
+def brute_force_repeats(texts, ids, width, depth):
+    """Pair every window with its first occurrence, unless both follow the same word, and join the pairs that touch."""
+    firsts = {}
+    for doc_id, words in zip(ids, map(split_words, texts)):
+        covered = defaultdict(set)
+        for start in range(len(words)):
+            before = words[start - 1] if start else doc_id
+            for end in range(start + width, min(start + depth, len(words)) + 1):
+                source, place, its_before = firsts.setdefault(tuple(words[start:end]), (doc_id, start, before))
+                if source < doc_id and (before != its_before or end - start == depth):
+                    covered[source, place - start].update(range(start, end))
+        yield sorted(
+            (start, next(end for end in count(start) if end not in places), source, start + shift)
+            for (source, shift), places in covered.items()
+            for start in places
+            if start - 1 not in places
+        )
+
+
+def repeats(result):
+    return [list(map(tuple, row["repeats"])) for row in by_id(result)]
+
+
 def outcome(result):
     return [(row["n_words"], row["n_removed"], split_words(row["text"])) for row in by_id(result)]
 
@@ -50,7 +74,8 @@ def overlapping_texts(seed):
 def test_deep_nodes_are_exactly_the_maximal_repeats():
     random = Random(12)
     texts = [random.choices("ab", k=25) for _ in range(6)]
-    stretches = pa.record_batch({"doc_id": range(6), "start": [0] * 6, "text": [" ".join(text) for text in texts]})
+    places = {"doc_id": range(6), "start": [0] * 6, "copied": [-1] * 6}
+    stretches = pa.record_batch(places | {"text": [" ".join(text) for text in texts]})
     (suffixes,), found = Suffixes.of_stretches(stretches, min_words=3, depth=26), set()
     for depth, leaves, sizes in suffixes.maximal_nodes(3):
         for node in np.split(leaves, np.cumsum(sizes))[:-1]:
@@ -74,15 +99,29 @@ def test_removal_equals_brute_force_however_small_the_groups(spark, monkeypatch,
     monkeypatch.setattr(batches, "CHUNK_BYTES", 2000)
     subtree_spans = suffix_trees._subtree_spans
 
-    def bounded(blocks, min_words):
+    def bounded(blocks, route):
         if sum(blocks["n_suffixes"].to_pylist()) > most:
             raise MemoryError("a group is too large")
-        return subtree_spans(blocks, min_words)
+        return subtree_spans(blocks, route)
 
     monkeypatch.setattr(suffix_trees, "_subtree_spans", bounded)
     texts = overlapping_texts(most)
-    docs = table(spark, [((number - 30) * 2**56, text) for number, text in enumerate(texts)], DOCUMENTS)
-    assert outcome(remove_repeats(docs, width, extra_depth)) == list(brute_force(texts, width))
+    ids = [(number - 30) * 2**56 for number in range(len(texts))]
+    result = remove_repeats(table(spark, zip(ids, texts), DOCUMENTS), width, extra_depth)
+    assert outcome(result) == list(brute_force(texts, width))
+    assert repeats(result) == list(brute_force_repeats(texts, ids, width, width + extra_depth))
+
+
+def test_a_long_repeat_is_found_as_one_in_a_quotation_and_in_its_copies(spark):
+    words = [f"word{number}" for number in range(900)]
+    quoting = ["new", *words[100:700], "other", *words[:14]]
+    texts = [words, quoting, ["one", "more", *quoting], words]
+    assert repeats(remove_repeats(documents(spark, map(" ".join, texts)))) == [
+        [],
+        [(1, 601, 0, 100), (602, 616, 0, 0)],
+        [(2, 18, 1, 0), (3, 603, 0, 100), (588, 618, 1, 586), (604, 618, 0, 0)],
+        [(0, 900, 0, 0)],
+    ]
 
 
 def test_the_last_words_of_a_repeat_go_after_a_passage_too_frequent_for_a_subtree(spark, monkeypatch):
@@ -92,13 +131,16 @@ def test_the_last_words_of_a_repeat_go_after_a_passage_too_frequent_for_a_subtre
     texts = [f"opening{number} {passage}" for number in range(60)] * 2
     tails = [" ".join([f"tail{number}"] * (1 + number % 3)) for number in range(9)]
     texts += [f"opening{number} {passage} {tail}" for number, tail in enumerate(tails * 2)]
-    assert outcome(remove_repeats(documents(spark, texts))) == list(brute_force(texts, 13))
+    result = remove_repeats(documents(spark, texts))
+    assert outcome(result) == list(brute_force(texts, 13))
+    assert repeats(result) == list(brute_force_repeats(texts, count(), 13, 16))
 
 
 def test_removal_stays_right_when_the_corpus_needs_more_tasks_than_the_session_has(spark, monkeypatch):
     monkeypatch.setattr("cohortframe.llm.repeat_sieve.BUCKET_TEXT_BYTES", 2000)
     monkeypatch.setattr("cohortframe.llm.documents.GROUPS_PER_TASK", 1)
     monkeypatch.setattr(suffix_trees, "MOST_GROUP_SUFFIXES", 450)
+    monkeypatch.setattr(routing, "FAN_OUT", 3)
     texts = overlapping_texts(1)
     assert outcome(remove_repeats(documents(spark, texts))) == list(brute_force(texts, 13))
 
