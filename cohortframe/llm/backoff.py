@@ -60,7 +60,7 @@ def _ngrams(block: pa.Table | pa.RecordBatch, n: int) -> tuple[np.ndarray, np.nd
 
 
 def _explode(blocks: DataFrame, n: int, n_partitions: int) -> GroupedData:
-    """By hash partition: the distinct ``ngrams`` of the ``blocks``, their ``counts`` and their sorted ``places`` there."""
+    """By hash partition: the distinct ``ngrams`` of the ``blocks``, with their ``counts`` and ``places`` there."""
     route = Route.to(n_partitions, ["blocks", "places", "ngrams"], ["counts"])
 
     def explode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +90,7 @@ def _count_table(exploded: GroupedData, least_count: int) -> DataFrame:
 
 
 def _join_counts(exploded: GroupedData, table: DataFrame, n: int, back: Route) -> DataFrame:
-    """Left join within each partition, and send the table's count of each exploded n-gram, or 0, ``back`` to its block."""
+    """Left join within each partition, and send each exploded n-gram's count, or 0, ``back`` to its block."""
 
     def join(rows: pa.Table, counted: pa.Table) -> pa.Table:
         matches = pc.index_in(unpack(rows["ngrams"]), pa.array(unpack(counted["ngrams"])))

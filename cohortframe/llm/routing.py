@@ -24,7 +24,7 @@ FAN_OUT = 512
 
 @dataclass(frozen=True)
 class Route:
-    """The way of records with some ``fields`` to ``n_buckets``. After a shuffle, ``strides`` buckets are still mixed."""
+    """The way of records with some ``fields`` to ``n_buckets``. Each shuffle leaves a stride of them mixed."""
 
     n_buckets: int
     strides: Sequence[int]
@@ -33,7 +33,9 @@ class Route:
     grouped_by: str | None
 
     @classmethod
-    def to(cls, n_buckets: int, ascending: Sequence[str], others: Sequence[str], grouped_by: str | None = None) -> Route:
+    def to(
+        cls, n_buckets: int, ascending: Sequence[str], others: Sequence[str], grouped_by: str | None = None
+    ) -> Route:
         """A route of as few shuffles as possible.
 
         The ``ascending`` fields are packed as differences, and groups on the way sort by the first of them. The field
@@ -58,7 +60,8 @@ class Route:
 
     def set_aside(self, records: dict[str, np.ndarray], name: int) -> pa.RecordBatch:
         """The row that takes records to a group beside the buckets, which is known by a negative number."""
-        return self._rows(records, np.full(len(records[self.fields[0]]), name | -(1 << 63)), None)
+        order = np.arange(len(records[self.fields[0]]))
+        return self._rows(records, np.full(len(order), name | -(1 << 63)), order)
 
     def deliver(self, dealt: DataFrame) -> GroupedData:
         """The rows of ``deal`` and ``set_aside``, grouped by ``bucket``. Records come in no set order."""
@@ -85,13 +88,16 @@ class Route:
         return groups.applyInArrow(lambda rows: self.relay(rows, mixed, stride), self.schema)
 
     def _step(self, records: dict[str, np.ndarray], buckets: np.ndarray, here: int, stride: int) -> pa.RecordBatch:
-        if stride == 1:
-            return self._rows(records, records[self.grouped_by] if self.grouped_by else buckets, None)
-        open_digits = buckets % stride
-        return self._rows(records, buckets - open_digits + here % stride, open_digits)
-
-    def _rows(self, records: dict[str, np.ndarray], groups: np.ndarray, digits: np.ndarray | None) -> pa.RecordBatch:
-        order = np.argsort(groups, kind="stable")
+        if stride == 1 and self.grouped_by:
+            return self._rows(records, records[self.grouped_by], np.argsort(records[self.grouped_by], kind="stable"))
+        # The groups differ in one digit, which 16 bits hold, and NumPy sorts such short keys in linear time.
+        settled = buckets // stride
+        order, firsts = np.argsort(settled.astype(np.uint16), kind="stable"), settled * stride
+        return self._rows(records, firsts + here % stride, order, buckets - firsts if stride > 1 else None)
+
+    def _rows(
+        self, records: dict[str, np.ndarray], groups: np.ndarray, order: np.ndarray, digits: np.ndarray | None = None
+    ) -> pa.RecordBatch:
         bounds = batches.stretch_bounds(groups[order])
         packed = {name: pack(records[name][order], bounds, name in self.ascending) for name in self.fields}
         open_digits = pa.nulls(len(bounds) - 1, pa.binary()) if digits is None else pack(digits[order], bounds)
