@@ -1,8 +1,10 @@
+from itertools import groupby, pairwise, product
 from random import Random
 
 import numpy as np
 import pytest
 
+from cohortframe.llm.crf import FEATURE_BITS
 from cohortframe.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, awkward_ids, by_id, documents, made_up_words, table, with_clashes
 
@@ -35,6 +37,42 @@ def test_held_out_texts_get_their_language_even_a_rare_one(spark, model):
     assert all(0.7 < row["score"] <= 1 for row in found)
 
 
+def plain_hash(*values):
+    combined = 0
+    for value in values:
+        combined = (combined + value) * 0x9E3779B97F4A7C15 % 2**64
+        combined ^= combined >> 32
+    return combined
+
+
+def brute_force(model, words):
+    """Each word's probability of each language, from its features one by one and a sum over all labellings."""
+    listed, scores = model.lexicon.words.to_pylist(), []
+    for word in words:
+        parts = [part for n in range(1, min(4, len(word)) + 1) for part in ((0, word[:n]), (1, word[-n:]))]
+        parts += [(2, word[start : start + n]) for n in (1, 2, 3) for start in range(len(word) - n + 1)]
+        entry = [*listed, word].index(word)
+        hashes = [plain_hash(role, plain_hash(*map(ord, part))) for role, part in parts]
+        hashes += [plain_hash(256, entry), plain_hash(257, [*model.lexicon.languages.tolist(), 0][entry])]
+        scores.append(sum(model.chain.weights[:, value >> 64 - FEATURE_BITS].astype(float) for value in hashes))
+    totals = np.zeros_like(scores)
+    for labels in product(range(len(model.languages)), repeat=len(words)):
+        moves = sum(model.chain.transitions[pair] for pair in pairwise(labels))
+        totals[range(len(words)), labels] += np.exp(moves + sum(own[label] for own, label in zip(scores, labels)))
+    return totals / totals.sum(axis=1, keepdims=True)
+
+
+def test_predictions_equal_a_sum_over_all_labellings(spark, model):
+    random, syllables = Random(3), [syllable for own in SYLLABLES.values() for syllable in own]
+    texts = [made_up_words(random, random.randint(1, 5), syllables) for _ in range(40)]
+    for words, row in zip(texts, by_id(identify_languages(documents(spark, map(" ".join, texts)), model))):
+        probabilities = brute_force(model, words)
+        shares, runs = probabilities.mean(axis=0), groupby(probabilities.argmax(axis=1))
+        assert row["lang_pred"] == model.languages[shares.argmax()]
+        assert row["score"] == pytest.approx(shares.max(), abs=1e-4)
+        assert [span["lang"] for span in row["spans"]] == [model.languages[label] for label, _ in runs]
+
+
 def test_switches_are_found_and_neighbours_decide_shared_words(spark, model):
     parts = [("north", "skør a a a ångvik strør"), ("south", "quello a ñoción"), ("east", "живов a наский")]
     text = "😀 " + ", ".join(words for _, words in parts) + "."

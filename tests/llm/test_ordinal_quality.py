@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortframe.llm import ordinal_quality
 from cohortframe.llm.ordinal_quality import OrdinalModel, cumulative_link_loss, grade_documents, train_quality_model
 from tests.llm.corpora import ODD_TEXTS, awkward_ids, by_id, documents, made_up_words, table
 
@@ -40,6 +41,23 @@ def test_loss_and_slopes_are_those_of_the_cumulative_link():
     )
 
 
+def test_the_fit_equals_that_of_plain_small_steps_on_a_dense_matrix():
+    random, penalty = np.random.default_rng(1), 2.0
+    dense = random.random((150, 8)) * (random.random((150, 8)) < 0.5)
+    ranks = np.searchsorted([-1, 1], dense[:, :3] @ [4, -4, 2] + random.logistic(size=150))
+    weights, thresholds = np.zeros(8), np.array([-1.0, 1.0])
+    for _ in range(10_000):
+        cuts = np.array([-50, *thresholds, 50])
+        upper, lower = (1 / (1 + np.exp(cuts[rank] - dense @ weights)) for rank in (ranks, ranks + 1))
+        rise, fall = (tail * (1 - tail) / (upper - lower) for tail in (upper, lower))
+        moved = weights + 0.01 * (rise - fall) @ dense
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - 0.01 * penalty, 0)
+        thresholds -= 0.01 * (np.bincount(ranks, rise, 4) - np.bincount(ranks + 1, fall, 4))[1:3]
+    matrix = ordinal_quality._Matrix(*dense.nonzero(), dense[dense > 0], dense.shape)
+    fitted = np.concatenate(ordinal_quality._fit(matrix, ranks, penalty))
+    assert fitted == pytest.approx([*weights, *thresholds], abs=0.01) and 0 in weights
+
+
 def test_held_out_texts_of_any_length_get_their_grades(spark, model):
     random, grades = Random(10), GRADES * 26
     texts = [graded_text(random, grade, 100_000 if number < 4 else 100) for number, grade in enumerate(grades)]

@@ -82,6 +82,32 @@ def test_cutoffs_keep_their_guarantee_where_good_and_bad_overlap(spark):
     assert all(row["risk_bound"] <= 0.05 and row["kept"] != bool(row["broken_rules"]) for row in judged)
 
 
+def test_the_chosen_rungs_equal_those_of_trying_every_rung(spark):
+    random = Random(7)
+    ranges = {("prose", 1): (0, 12), ("prose", 0): (6, 40), ("code", 1): (10, 50), ("code", 0): (20, 60)}
+    kinds = [kind for kind in ranges for _ in range(200)]
+    rows = [(number, with_symbols(random, random.randint(*ranges[kind])), kind[0]) for number, kind in enumerate(kinds)]
+    signals = quality_rules.quality_signals(table(spark, rows, DOCUMENTS))
+    holdout = [(kind, row) for kind, row in zip(kinds, by_id(signals)) if not row["base_failed"]]
+
+    def is_rejected(row, rung):
+        share = (rung - 1) / (quality_rules.N_RUNGS - 1)
+        cutoffs = {rule: rule.lenient ** (1 - share) * rule.strict**share for rule in quality_rules.RULES}
+        return any(row[rule.numerator] > cutoff * row[rule.denominator] for rule, cutoff in cutoffs.items())
+
+    def certified(stratum):
+        n_good = sum(kind == (stratum, 1) for kind, _ in holdout)
+        for rung in range(1, quality_rules.N_RUNGS + 1):
+            rejected = Counter(kind[1] for kind, row in holdout if kind[0] == stratum and is_rejected(row, rung))
+            if cdf(rejected[1], n_good, 0.05) <= 0.1 / 2:
+                yield rejected[1] - rejected[0], rung
+
+    labels = table(spark, [(number, kind[1]) for number, kind in enumerate(kinds)], LABELS)
+    chosen = dict(quality_rules.calibrate(signals, labels).select("stratum", "rung").collect())
+    assert chosen == {stratum: min(certified(stratum))[1] for stratum in ("prose", "code")}
+    assert 1 < chosen["code"] < chosen["prose"]
+
+
 def test_more_strata_need_more_labels_each(spark):
     # No mistake among 50 certifies 5% at an error of 0.1, but not at half of that.
     random = Random(5)

@@ -8,6 +8,8 @@ from random import Random
 
 import pytest
 
+from cohortframe.llm import secret_scan
+from cohortframe.llm.batches import Words
 from cohortframe.llm.secret_scan import find_secrets, redact_secrets, train_secret_tagger
 from tests.llm.corpora import ODD_TEXTS, awkward_ids, by_id, documents, made_up_text, with_clashes
 
@@ -27,6 +29,38 @@ def tagger(spark):
     return train_secret_tagger(with_clashes(documents(spark, prose + ODD_TEXTS)))
 
 
+def tagged_spans(tagger, text):
+    """The spans of an ASCII text's best labelling, found token by token with whole paths and no pieces."""
+    tokens, paths = Words.of([text.encode()], secret_scan._TOKEN_BYTES, secret_scan._MARK_BYTES), []
+    letters = {secret_scan._OUTSIDE: "O", secret_scan._BEGIN: "B", secret_scan._INSIDE: "I"}
+    groups = [(group.kinds, group.owners, group.slots) for group in secret_scan._chains(tokens).features]
+    for place in range(len(tokens)):
+        own = sum(tagger.weights[:, slots[owners == kinds[place]]].sum(1, float) for kinds, owners, slots in groups)
+        arriving = [
+            max(((score + move, path) for move, (score, path) in zip(moves, paths)), default=(0, ""))
+            for moves in tagger.transitions.T
+        ]
+        paths = [(score + own[tag], path + letters[tag]) for tag, (score, path) in enumerate(arriving)]
+    spans = {(tokens.starts[run.start()], tokens.ends[run.end() - 1]) for run in re.finditer("[BI]I*", max(paths)[1])}
+    added = spans - {span[1:] for span in pattern_spans(text)}
+    return sorted((start, end) for start, end in added if end - start >= secret_scan.SHORTEST_TAGGED)
+
+
+def test_tagged_spans_equal_those_of_a_plain_search_for_the_best_labelling(spark, tagger):
+    random, forms = Random(5), ["Authorization: Bearer {}", "the password is {} now", "name = {}", "pwd: '{}'"]
+
+    def line():
+        value = "".join(random.choices(string.ascii_letters + string.digits, k=random.randint(4, 30)))
+        return f"{made_up_text(random, 5)}\n{random.choice(forms).format(value)}\n"
+
+    texts = ["".join(line() for _ in range(n_lines)) for n_lines in [*range(1, 12), 300]]
+    found = [
+        [(span["start"], span["end"]) for span in row["spans"] if span["kind"] == secret_scan.TAGGED]
+        for row in by_id(find_secrets(documents(spark, texts), tagger))
+    ]
+    assert found == [tagged_spans(tagger, text) for text in texts] and len(found[-1]) > 50
+
+
 def test_pattern_spans_equal_brute_force_and_stay(spark, tagger):
     random = Random(17)
     pieces = [
