@@ -45,7 +45,7 @@ def upload_marks(manifest: DataFrame) -> DataFrame:
 
 
 def by_period(dated: DataFrame, name: str) -> DataFrame:
-    """Each of some ``visits`` as the struct ``name``, with its participant and the ``period`` that its window opens in."""
+    """Each visit as the struct ``name``, with its participant and the ``period`` that its window opens in."""
     opening = period_number(F.col("due_at") - F.lit(_WINDOW), _WINDOW).alias("period")
     return dated.select(ID, opening, F.struct("response_id", "lab", "due_at").alias(name))
 

@@ -47,7 +47,8 @@ class Pages:
         deals them alike.
         """
         changes, n_seen, n_new = materialize(changes), F.col("n_seen"), F.col("n_new")
-        moved = (merge(F.when(n_seen.isNull(), F.col(name))) == merge(F.col(name)) for name, merge in self.marks.items())
+        is_fact = n_seen.isNull()
+        moved = (merge(F.when(is_fact, F.col(name))) == merge(F.col(name)) for name, merge in self.marks.items())
         totals = changes.groupBy(*self.keys).agg(
             F.max(n_seen).alias("n_seen"),
             F.count(ENTRY).alias("n_new"),

@@ -59,7 +59,7 @@ class StreamFolder:
         return self._spark.readStream.schema(rows.schema).parquet(table.pattern)
 
     def paged(self, name: str, pages: Pages, changes: DataFrame) -> DataFrame:
-        """The stream of the pages that ``changes`` touch. A query that ``catch_up`` runs deals them through ``name``."""
+        """The stream of the pages that ``changes`` touch. ``catch_up`` deals them through the folder ``name``."""
         folder = self._root / name
         self._feeders[name] = changes, lambda batch, _: pages.deal(batch).write.mode("append").parquet(folder.uri)
         dealt = self._spark.readStream.schema(pages.dealt_schema(changes)).parquet(f"{folder.pattern}/part-*")
