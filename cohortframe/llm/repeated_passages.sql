@@ -10,8 +10,9 @@ starts AS (
 judged AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS is_removed FROM starts),
 windows AS (
-    SELECT doc_id, width, unnest([{place: i, before: words[i - 1], passage: array_to_string(words[i:i + width - 1], ' ')}
-                                  FOR i IN generate_series(1, len(words) - width + 1)], recursive := true)
+    SELECT doc_id, width,
+           unnest([{place: i, before: words[i - 1], passage: array_to_string(words[i:i + width - 1], ' ')}
+                   FOR i IN generate_series(1, len(words) - width + 1)], recursive := true)
     FROM (SELECT *, unnest([13, 14, 15, 16]) AS width FROM texts)),
 pairs AS (
     SELECT *, min({doc_id: doc_id, place: place, before: before}) OVER (PARTITION BY passage) AS origin FROM windows),

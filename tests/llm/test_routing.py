@@ -10,7 +10,8 @@ from cohortframe.llm.routing import Route
 def test_every_record_reaches_its_bucket_once(spark, monkeypatch, fan_out, n_shuffles):
     monkeypatch.setattr(routing, "FAN_OUT", fan_out)
     route, keys = Route.to(50, ["keys"], ["halves"]), np.arange(-1000, 1000) * 2**52
-    rows = [route.deal({"keys": part, "halves": part // 2}, route.bucket_of(part), part[0]) for part in np.split(keys, 8)]
+    parts = np.split(keys, 8)
+    rows = [route.deal({"keys": part, "halves": part // 2}, route.bucket_of(part), part[0]) for part in parts]
     rows.append(route.set_aside({"keys": np.array([6]), "halves": np.array([3])}, 9))
     assert len(route.strides) == n_shuffles and max(map(len, rows)) <= fan_out
 
