@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,8 +141,22 @@ def subject_identity(subject: Column) -> dict[str, Column]:
     return {"species": F.lit(DEFAULT_SPECIES), "lab": subject_lab(subject)}
 
 
+class Reconciliation(NamedTuple):
+    """A reconciled ``study``, the ``roster_mismatches`` that it settles, and the ``new_rows`` among its rows."""
+
+    study: Study
+    mismatches: DataFrame
+    new_rows: DataFrame
+
+
 def reconcile(study: Study, subjects: DataFrame, constants: Mapping[str, str] | None = None) -> tuple[Study, DataFrame]:
-    """Make the roster list exactly the ``subjects``. Returns the new study and the ids dropped and added.
+    """The study that ``plan_reconciliation`` leads to, and the ids dropped and added."""
+    plan = plan_reconciliation(study, subjects, constants)
+    return plan.study, plan.mismatches
+
+
+def plan_reconciliation(study: Study, subjects: DataFrame, constants: Mapping[str, str] | None) -> Reconciliation:
+    """Make the roster list exactly the ``subjects``.
 
     A listed id that is no subject leaves all tables. An unlisted subject gets a row in each table that lacks it,
     filled from ``subject_identity`` and the ``constants``, which take precedence.
@@ -153,7 +168,7 @@ def reconcile(study: Study, subjects: DataFrame, constants: Mapping[str, str] |
     values = subject_identity(F.col(ID)) | {name: F.lit(text) for name, text in (constants or {}).items()}
     present = marked.where(change_type == ADD).select("table_name", ID).distinct()
     added = new_rows(study, newcomers.select(ID, named_cells(values))).join(present, ["table_name", ID], "left_anti")
-    return study.with_rows(kept.unionByName(added)), mismatches
+    return Reconciliation(study.with_rows(kept.unionByName(added)), mismatches, added)
 
 
 def merge_roster(roster: Study, incoming: DataFrame) -> Study:

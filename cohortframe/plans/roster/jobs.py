@@ -1,7 +1,7 @@
 """Jobs on the eight study tables: the roster and the seven phenotype tables.
 
 The jobs that change them write a complete new set of sorted files to the output folder and return its lines.
-The old tables and all recordings stay as they are. Requests are merged into the files of a dataset folder if these are
+The old tables and all recordings stay as they are. Changes are merged into the files of a dataset folder if these are
 sorted already, as every job leaves them.
 """
 
@@ -40,12 +40,18 @@ def replayed(inputs: Inputs, run: Run, study: Study) -> Study:
     return roster.replay_changes(study, _logged_requests(inputs, run))
 
 
+def _reconciliation(
+    run: Run, study: Study, manifest: DataFrame, constants: Mapping[str, str] | None
+) -> roster.Reconciliation:
+    subjects = layout.subject_entries(manifest)
+    plan = roster.plan_reconciliation(study, subjects, {**NEWCOMER_CONSTANTS, **(constants or {})})
+    run.report("dropped_and_added", plan.mismatches)
+    return plan
+
+
 def reconciled(inputs: Inputs, run: Run, study: Study, constants: Mapping[str, str] | None) -> Study:
     """Reconcile ``study`` with the subjects that exist and report each dropped and added id."""
-    subjects = layout.subject_entries(inputs.manifest)
-    study, mismatches = roster.reconcile(study, subjects, {**NEWCOMER_CONSTANTS, **(constants or {})})
-    run.report("dropped_and_added", mismatches)
-    return study
+    return _reconciliation(run, study, inputs.manifest, constants).study
 
 
 def _version(spark: SparkSession, file: str | None) -> tuple[str, dict] | None:
@@ -57,8 +63,10 @@ def _write_changed(
 ) -> SortedLines:
     """Write the study tables less ``drops`` and with ``additions``, by a merge if they are sorted files."""
     study = inputs.study()
-    if inputs.dataset_root and (merged := merge_changes(inputs.study_files, drops, additions, columns)):
-        return write_study(run, study, merged)
+    if inputs.dataset_root:
+        new_rows = None if additions is None else roster.new_rows(study, additions)
+        if merged := merge_changes(inputs.study_files, drops, new_rows, columns):
+            return write_study(run, study, merged)
     study = study if drops is None else roster.drop_participants(study, drops)
     study = study if additions is None else roster.add_participants(study, additions)
     return write_study(run, study.with_rows(study.rows.withColumns(columns)).tidied())
@@ -128,14 +136,20 @@ def reconcile_dataset(
     output_dir: str | None = None,
     dataset_root: str | None = None,
     constants: Mapping[str, str] | None = None,
+    stored_manifest: bool = False,
 ) -> DataFrame:
     """Drop listed participants who have no subject folder and add the subjects that are not listed.
 
-    ``constants`` are column values for the added rows.
+    ``constants`` are column values for the added rows. With ``stored_manifest``, the table ``file_manifest`` tells
+    which subjects exist, and a dataset folder is not walked.
     """
     inputs = Inputs(spark, data_dir, dataset_root)
-    with inputs.run("reconcile_dataset", output_dir, constants=constants) as run:
-        return write_study(run, reconciled(inputs, run, inputs.study(), constants).tidied()).rows
+    with inputs.run("reconcile_dataset", output_dir, constants=constants, stored_manifest=stored_manifest) as run:
+        manifest = inputs.table("file_manifest") if stored_manifest else inputs.manifest
+        study, mismatches, new_rows = _reconciliation(run, inputs.study(), manifest, constants)
+        drops = roster.missing_recordings(mismatches)
+        merged = merge_changes(inputs.study_files, drops, new_rows) if dataset_root else None
+        return write_study(run, study.tidied(), merged).rows
 
 
 def sort_tables(
@@ -154,7 +168,7 @@ def sort_tables(
     if strict:
         study.require_types()
     with inputs.run("sort_tables", output_dir) as run:
-        lines = write_study(run, study.with_rows(study.rows.withColumn("typed_ok", study.is_typed())).tidied())
+        lines = _write_changed(inputs, run, typed_ok=study.is_typed())
     return lines.numbered("line_no").select("table_name", "line_no", ID, "line", "typed_ok")
 
 

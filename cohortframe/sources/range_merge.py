@@ -2,7 +2,7 @@
 
 Each block of a sorted file covers a range of keys. The requests are sorted together with the blocks' first and last
 keys, which shows whether the blocks really are in order and which block each request falls into. A task then gets a
-block's requests and reads the block from its file. So only the requests and three rows per block are shuffled.
+block's requests and reads the block from its file. So only the requests and a few rows per block are shuffled.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from cohortframe.functions.cells import null_if_missing
 from cohortframe.model.dictionary import ID
 from cohortframe.operators import roster
 from cohortframe.operators.study import Study
+from cohortframe.scaling.joins import sifted_join
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import constant_table, task_count
 from cohortframe.sources.sorted_lines import STRETCH, SortedLines, sorted_by
@@ -29,18 +30,19 @@ BLOCKS_PER_TASK = 4
 
 
 def merge_changes(
-    files: StudyFiles, drops: DataFrame | None, additions: DataFrame | None, columns: Mapping[str, Column] | None = None
+    files: StudyFiles, drops: DataFrame | None, new_rows: DataFrame | None, columns: Mapping[str, Column] | None = None
 ) -> SortedLines | None:
-    """The lines that tidying and sorting would give after ``drop_participants`` and then ``add_participants``.
+    """The lines that tidying and sorting would give after ``drop_participants`` and then appending ``new_rows``.
 
     ``columns`` are computed from each row and kept beside its line. None is returned if the blocks' ranges overlap;
     disorder within a block does no harm.
     """
     nobody = roster.as_additions(constant_table(files.rows.sparkSession, [], f"{ID} string"))
-    drops, additions = (nobody if given is None else given for given in (drops, additions))
+    drops = nobody if drops is None else drops
+    new_rows = roster.new_rows(files.study, nobody) if new_rows is None else new_rows
     drops = materialize(drops.select(null_if_missing(F.col(ID)).alias(ID)).dropna().distinct())
     bounds = materialize(_bounds(files))
-    events = materialize(_with_latest_block(_union(bounds, _requests(files.study, drops, additions))))
+    events = materialize(_with_latest_block(_union(bounds, _requests(files.study, drops, new_rows))))
     is_request, block = F.col("bounded").isNull(), F.col("block")
     verdicts = events.groupBy(block).agg(
         F.bool_or(F.col("bounded") != block).alias("overlaps"), F.count_if(is_request).alias("n_requests")
@@ -74,9 +76,18 @@ def _key(line: Column) -> Column:
     return F.struct(F.col(ID).isNull().alias("is_last"), ID, line.cast("string").alias("line")).alias("key")
 
 
+def _edge_rows(rows: DataFrame) -> DataFrame:
+    """The rows that have their block's first or last id, and the few whose hash happens to be the same."""
+    place, edge = F.struct(F.col(ID).isNull(), ID), F.xxhash64("block", ID).alias("edge")
+    ends = rows.groupBy("block").agg(F.array(F.min(place)[ID], F.max(place)[ID]).alias("ids"))
+    edges = ends.select("block", F.explode("ids").alias(ID)).select(edge, F.lit(True).alias("is_edge"))
+    marked = sifted_join(rows.select("*", edge), materialize(edges.distinct()), ["edge"])
+    return marked.where("is_edge").select(rows.columns)
+
+
 def _bounds(files: StudyFiles) -> DataFrame:
     """The first and the last ``key`` of each ``bounded`` block. A table's first block also has a key below all."""
-    lines = files.study.with_rows(files.rows).tidied(share=False).lines()
+    lines = files.study.with_rows(_edge_rows(files.rows)).tidied(share=False).lines()
     ends = lines.groupBy("table_name", F.col("block").alias("bounded")).agg(
         F.array(F.min(_key(F.col("line"))), F.max(_key(F.col("line")))).alias("keys")
     )
@@ -87,10 +98,9 @@ def _bounds(files: StudyFiles) -> DataFrame:
     return _union(keys.withColumns({ID: F.col("key")[ID], "is_first": F.col("end") == 0}).drop("end"), below_all)
 
 
-def _requests(study: Study, drops: DataFrame, additions: DataFrame) -> DataFrame:
+def _requests(study: Study, drops: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Per table, each new row with its ``cells`` and each dropped id without any, under its ``key``."""
-    new_rows = study.with_rows(roster.new_rows(study, additions)).tidied(share=False)
-    added = new_rows.rows.select("*", _key(new_rows.line()))
+    added = study.with_rows(new_rows).tidied(share=False).rows.select("*", _key(study.line()))
     table_name = F.explode(F.lit([table.name for table in study.tables])).alias("table_name")
     return _union(added, drops.select(table_name, ID, _key(F.lit(None))))
 

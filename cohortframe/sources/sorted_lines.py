@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortframe.functions.expressions import constant
+from cohortframe.scaling.joins import stored_lookup_join
 from cohortframe.scaling.scratch import materialize
 from cohortframe.scaling.sizes import MEGABYTE
 from cohortframe.sources.commits import commit, is_committed
@@ -73,17 +73,22 @@ class SortedLines:
         return sum(part["n_lines"] for part in self._parts)
 
     def numbered(self, column: str) -> DataFrame:
-        """The stored rows, which must have been given an ``order``, with their place in their table, from 1."""
-        sizes = Counter()
+        """The stored rows with their place in their table, from 1."""
+        # The lines of one stretch in one partition are consecutive, so one shift turns their places into ranks.
+        shifts, first_ranks, n_before = defaultdict(dict), {}, 0
         for part in self._parts:
-            sizes[part["partition"]] += part["n_lines"]
-        before = accumulate((sizes[partition] for partition in range(max(sizes, default=0))), initial=0)
-        lines_before = constant(list(before), "array<bigint>")
-
-        def rank(place: Column) -> Column:
-            return F.get(lines_before, F.shiftright(place, _ROW_BITS).cast("int")) + place % (1 << _ROW_BITS)
-
-        number = rank(F.col("_place")) - rank(self._first_place()) + 1
+            shifts[part[STRETCH]].setdefault(part["partition"], n_before - part["first_place"])
+            first_ranks.setdefault(part["table_name"], n_before)
+            n_before += part["n_lines"]
+
+        def entry(own: Mapping[int, int]) -> dict:
+            partitions = range(min(own, default=0), max(own, default=0) + 1)
+            return {"first_partition": partitions[0], "shifts": list(map(own.get, partitions))}
+
+        entries = [entry(shifts[number]) for number in range(max(shifts, default=0) + 1)]
+        stretch = F.get(constant(entries, "array<struct<first_partition:int,shifts:array<bigint>>>"), STRETCH)
+        rank = F.col("_place") + F.get(stretch["shifts"], self._partition - stretch["first_partition"])
+        number = rank - constant(first_ranks, "map<string,bigint>")[F.col("table_name")] + 1
         return self._stored.select(*self._columns, number.alias(column))
 
     def write(self, files: Mapping[str, TextFile], root: Location, staging: Location) -> None:
@@ -127,7 +132,8 @@ class SortedLines:
         if is_small:
             lines = lines.coalesce(1)
         if as_parts:
-            lines = lines.join(F.broadcast(lines.groupBy("piece").agg(F.min("_place").alias("first_place"))), "piece")
+            firsts = materialize(lines.groupBy("piece").agg(F.min("_place").alias("first_place")))
+            lines = stored_lookup_join(lines, firsts, ["piece"], "inner")
         header = F.when(F.col("_place") == (F.col("first_place") if as_parts else self._first_place()), file["header"])
         text = lines.sortWithinPartitions("piece", STRETCH, "_place").select("piece", F.concat_ws("\n", header, "line"))
         text.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder.uri, "none")

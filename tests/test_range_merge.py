@@ -9,7 +9,7 @@ from cohortframe.plans.roster import jobs
 from cohortframe.sources import range_merge, sorted_lines, study_files, tsv_blocks
 from tests.awkward_study import awkward_tables
 from tests.comparison import rows_of, shuffled_bytes
-from tests.tables import write_files
+from tests.tables import force_large_plans, manifest_row, write_files
 from tests.test_study_files import change
 
 
@@ -59,3 +59,51 @@ def test_the_shuffle_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
     assert 0 < n_bytes < sum(map(len, lines)) / 200
     written = (tmp_path / "out/participants.tsv").read_text().splitlines(keepends=True)
     assert written[1:] == sorted([*lines, "sub-000001\tn/a\n", "sub-150001\tn/a\n"])
+
+
+@pytest.mark.parametrize("stored_manifest", [False, True])
+def test_a_newcomer_is_merged_only_into_the_tables_that_lack_it(
+    spark, data_dir, tmp_path, monkeypatch, stored_manifest
+):
+    files = {
+        "participants.tsv": "participant_id\tlab\nsub-AAA1\tx\nsub-BBB1\tx\nsub-BBB1\ty\nsub-DDD1\tx\nn/a\tz\n",
+        "phenotype/kss.tsv": "participant_id\tkss\nsub-BBB1\t1\nsub-CCC1\t2.0\nsub-ZZZ1\t3\n",
+    }
+    recordings = [f"sub-{lab}1/eeg/x.edf" for lab in ("AAA", "CCC", "DDD", "EEE")]
+    folder = data_dir(file_manifest=[manifest_row(f"/{path}") for path in recordings]) if stored_manifest else None
+    root = write_files(tmp_path / "in", files | dict.fromkeys([] if stored_manifest else recordings, ""))
+    monkeypatch.delattr(study_files, "sort_tables")
+    monkeypatch.setattr(tsv_blocks, "BLOCK_BYTES", 35)
+    jobs.reconcile_dataset(spark, folder, tmp_path / "out", root, stored_manifest=stored_manifest)
+    assert [(tmp_path / "out" / name).read_text().splitlines()[1:] for name in files] == [
+        ["sub-AAA1\tx", "sub-CCC1\tCCC", "sub-DDD1\tx", "sub-EEE1\tEEE", "n/a\tz"],
+        ["sub-CCC1\t2", "sub-EEE1\tn/a", "sub-ZZZ1\t3"],
+    ]
+
+
+def test_files_that_are_nearly_in_order_are_numbered_without_a_sort(spark, tmp_path, monkeypatch):
+    ids = [f"sub-{number:03}" for number in range(60)]
+    files = {
+        "participants.tsv": "\n".join(["participant_id\tage", *(f"{name}\t7.0" for name in [*ids[1::-1], *ids[2:]])]),
+        "phenotype/ces.tsv": "participant_id\tces_d",
+        "phenotype/kss.tsv": "\n".join(["participant_id\tkss", *(f"{name}\t1.5" for name in ids)]),
+    }
+    monkeypatch.delattr(study_files, "sort_tables")
+    with force_large_plans(), monkeypatch.context() as patch:
+        patch.setattr(tsv_blocks, "BLOCK_BYTES", 150)
+        lines = jobs.sort_tables(spark, None, tmp_path / "out", write_files(tmp_path / "in", files))
+    assert sorted(map(tuple, lines.collect())) == [
+        (table_name, number, name, f"{name}\t{cell}", cell == "7")
+        for table_name, cell in (("kss", "1.5"), ("participants", "7"))
+        for number, name in enumerate(ids, start=1)
+    ]
+
+
+def test_stretches_that_share_or_span_partitions_are_numbered_in_turn(spark):
+    stretches = [4, 4, 7, 0, 0, 2, 2, 2, 2, 2, 5, 5]
+    stretch = f"get(array{tuple(stretches)}, int(id))"
+    rows = spark.range(0, 12, 1, 4).selectExpr(
+        f"if({stretch} < 4, 'a', 'b') AS table_name", "string(id) AS line", f"{stretch} AS {sorted_lines.STRETCH}"
+    )
+    numbers = {int(line): number for _, line, number in sorted_lines.SortedLines(rows).numbered("line_no").collect()}
+    assert [numbers[place] for place in range(12)] == [1, 2, 5, 1, 2, 3, 4, 5, 6, 7, 3, 4]
