@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +37,34 @@ _TELLING_EVIDENCE = 14.0
 _LETTER_BYTES = batches.byte_class(rb"[0-9A-Za-z@$*\x80-\xFF]")
 # The UTF-8 of the Latin-1 signs, of general and East Asian punctuation, and of emoji: first bytes and lengths.
 _SIGNS = {b"\xc2": 2, b"\xe2\x80": 3, b"\xe3\x80": 3, b"\xf0\x9f": 4}
+# The last bytes of those among them that do not show, and so part no words: the soft hyphen and the zero-width signs.
+_INVISIBLE = {b"\xc2": b"\xad", b"\xe2\x80": b"\x8b\x8c\x8d\x8e\x8f"}
+
+# Invisible signs, loose accents, and letters that are circled, joined, wide or mathematical.
+_DISGUISES = r"[\p{Cf}\x{300}-\x{36F}\x{24B6}-\x{24E9}\x{FB00}-\x{FB06}\x{FF10}-\x{FF5A}\x{1D400}-\x{1D7FF}]"
+_MAY_BE_DISGUISED = "|".join([_DISGUISES, *(3 * letter for letter in ascii_lowercase)])
+
+
+def plain_spellings(words: pa.Array) -> pa.Array:
+    """Words in lower case and without the disguises that no small number of edits would undo.
+
+    Invisible signs go, styled letters become plain ones, and a letter from a to z that is stretched to three or more
+    counts once. Asterisks around a word are emphasis, not letters.
+    """
+
+    def undisguised(word: str) -> str:
+        visible = "".join(sign for sign in word if unicodedata.category(sign) != "Cf")
+        return re.sub(r"([a-z])\1{2,}+", r"\1", unicodedata.normalize("NFKC", visible).lower())
+
+    lowered = pc.utf8_lower(words)
+    is_suspect = pc.match_substring_regex(lowered, _MAY_BE_DISGUISED)
+    plain = pa.array(map(undisguised, lowered.filter(is_suspect).to_pylist()), lowered.type)
+    return pc.utf8_trim(pc.replace_with_mask(lowered, is_suspect, plain), "*")
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The words of some texts, as ``codes`` into their distinct lower-case ``spellings``."""
+    """The words of some texts, as ``codes`` into their distinct ``plain_spellings``."""
 
     words: Words
     spellings: pa.Array
@@ -46,18 +72,19 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        """Split valid UTF-8 at white space and punctuation. Asterisks around a word are emphasis, not letters."""
+        """Split valid UTF-8 at white space and punctuation."""
         texts = batches.as_bytes(texts)
         data = b"\n".join([*texts, b""])
         plain = np.frombuffer(data, np.uint8).copy()
         for opening, length in _SIGNS.items():
             starts = np.flatnonzero(plain == opening[0])
             starts = starts[plain[starts + len(opening) - 1] == opening[-1]]
+            starts = starts[~np.isin(plain[starts + length - 1], list(_INVISIBLE.get(opening, b"")))]
             plain[starts[:, None] + np.arange(length)] = ord(" ")
         split = Words.of([plain.tobytes()], _LETTER_BYTES)
         words = replace(split, data=data, text_starts=batches.offsets([len(text) + 1 for text in texts]))
         vocabulary, codes = words.encoded()
-        coded = pc.utf8_trim(pc.utf8_lower(vocabulary.view(pa.large_string())), "*").dictionary_encode()
+        coded = plain_spellings(vocabulary.view(pa.large_string())).dictionary_encode()
         return cls(words, coded.dictionary, coded.indices.to_numpy()[codes])
 
 
@@ -99,7 +126,7 @@ class Lexicon:
 
 def learn_lexicon(sample: DataFrame, given: Iterable[str], most_terms: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of a stored table of ``text``, ``toxic`` and ``fold``, and for each fold that of all the others."""
-    certain = list(map(Term, pc.utf8_lower(pa.array(list(given), pa.string())).to_pylist()))
+    certain = list(map(Term, plain_spellings(pa.array(list(given), pa.string())).to_pylist()))
     counts = materialize(_count_texts(sample))
     toxic, clean = F.col("n_toxic"), F.col("n_clean")
     toxic_share = counts.agg((F.sum(toxic[0]) + 1) / (F.sum(toxic[0] + clean[0]) + 2)).first()[0] or 0.5

@@ -57,9 +57,11 @@ PRIORS = {
 # The same for the log hazard of being toxic without any match.
 _UNEXPLAINED = (-4.0, 1.0)
 
+# A straight double mark after a digit means inches, and a single one inside a word is an apostrophe. Each pattern stops
+# at the next mark that could open it, so the search takes linear time however long a quotation is.
 _QUOTATION = re.compile(
-    r'"[^"\n]{1,400}"|“[^“”\n]{1,400}”|„[^„“\n]{1,400}“|«[^«»\n]{1,400}»|‘[^‘’\n]{1,400}’'
-    r"|(?<!\w)'[^'\n]{1,400}'(?!\w)|^>.*",
+    r'"(?<![0-9]")[^"\n]*+"|“[^“”\n]*+”|„[^„“\n]*+“|«[^«»\n]*+»'
+    r"|‘(?:[^‘’\n]++|\b’\b)*+’|'(?<!\w')(?:[^'\n]++|\b'\b)*+'(?!\w)|^>.*",
     re.MULTILINE,
 )
 _MAY_QUOTE = "[\"“«‘'>]"

@@ -39,6 +39,31 @@ def test_misspelled_terms_are_abuse_and_quoted_ones_are_not(spark, untrained):
     assert min(scores(spark, untrained, abuse)) > 0.8 and max(scores(spark, untrained, harmless)) < 0.5
 
 
+def test_disguises_cost_no_edit_and_the_span_covers_the_word_as_written(spark, untrained):
+    disguised = {
+        "niiiitwiiiit": "nitwit",
+        "OAAAAF": "oaf",
+        "n\u200bi\u200dt\u00adw\u2060it": "nitwit",
+        "ＤＵＬＬＡＲＤ": "dullard",
+        "𝐨𝐚𝐟": "oaf",
+        "ⓞⓐⓕ": "oaf",
+        "hohlko\u0308p\ufb01g": "hohlköpfig",
+    }
+    texts = [f"ünd «x» {word}!" for word in [*disguised, "l\u00adoaf", "looooaf"]]
+    rows = by_id(score_toxicity(documents(spark, texts), untrained))
+    expected = [[(8, 8 + len(word), term, 0)] for word, term in disguised.items()]
+    assert [[match[:4] for match in row["matches"]] for row in rows] == [*expected, [], []]
+
+
+def test_quotation_marks_pair_up_at_any_length_and_apart_from_inches_and_apostrophes(spark, untrained):
+    speech = "and so on " * 20_000
+    quoted = [f'"{speech} nitwit"', f"«nitwit {speech}»", "'you're a nitwit'", "‘he’s a nitwit, isn’t he’"]
+    plain = [f'"{speech}" nitwit "x"', '"" nitwit "x"', 'a 5" nail, nitwit, no 6" one', "it's a nitwit's idea"]
+    plain += ["“" * 200_000 + " nitwit", "'" + "it's " * 50_000 + "nitwit"]
+    rows = by_id(score_toxicity(documents(spark, quoted + plain), untrained))
+    assert [row["matches"][0]["is_quoted"] for row in rows] == [True] * len(quoted) + [False] * len(plain)
+
+
 def plain_matches(text, model):
     """Each match with its log-odds, word by word and term by term. Only double quotes are known here."""
     words = [(found.span(), found[0].lower().strip("*")) for found in re.finditer(r"(?:[^\W_]|[@$*])+", text or "")]
