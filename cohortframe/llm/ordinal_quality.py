@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from cohortframe.llm.documents import labelled_sample
 log = logging.getLogger(__name__)
 
 FEATURE_BITS = 24
+MOST_PASSES = 12
 
 _LETTER_BYTES = batches.byte_class(rb"[0-9A-Za-z\x80-\xFF]")
 _MARK_BYTES = batches.byte_class(rb"[!-/:-@\[-`{-~]")
@@ -30,19 +32,24 @@ _CAPITALS = np.frombuffer(batches.byte_class(rb"[A-Z]"), np.uint8)
 _STEM_BYTES = (4, 6, 7)
 _LARGE_SHARES = (0.03, 0.1, 0.3)
 _FEWEST_DOCUMENTS = 2
-_PASSES = 6
 _STEPS_PER_PASS = 100
 _NEW_FEATURES = 200
+# A fit has converged if no slope is left that exceeds this share of the length of its parameter's column.
+_SETTLED_SLOPE = 0.01
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Ascending ``grades`` with the ``thresholds`` between them, and the ``weights`` of some ``features``."""
+    """Ascending ``grades`` with the ``thresholds`` between them, and the ``weights`` of some ``features``.
+
+    ``converged`` tells whether the fit met the conditions for a minimum before it ran out of passes.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     features: np.ndarray
     weights: np.ndarray
+    converged: bool = True
 
     def tails(self, scores: np.ndarray) -> np.ndarray:
         """Per score, the probability of each grade or a higher one, followed by 0."""
@@ -105,6 +112,10 @@ class _Matrix:
     def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> None:
         self.rows, self.columns, self.values, self.shape = rows, columns, values, shape
 
+    @cached_property
+    def norms(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.columns, self.values**2, self.shape[1]))
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights.astype(np.float32)[self.columns], self.shape[0])
 
@@ -158,23 +169,38 @@ def _ascending(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(steps[:1], np.exp(steps[1:])))
 
 
-def _fit(matrix: _Matrix, ranks: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _steepest_slope(
+    matrix: _Matrix, ranks: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
+) -> float:
+    """The most that the penalized loss falls along any one parameter, per length of its column. At the minimum, 0."""
+    _, by_score, by_threshold = cumulative_link_loss(matrix.times(weights), thresholds, ranks)
+    slopes = matrix.transposed_times(by_score)
+    excess = np.where(weights == 0, np.abs(slopes) - penalty, np.abs(slopes + penalty * np.sign(weights)))
+    return np.append(excess / matrix.norms, np.abs(by_threshold) / np.sqrt(len(ranks))).max(initial=0.0)
+
+
+def _fit(
+    matrix: _Matrix, ranks: np.ndarray, penalty: float, most_passes: int = MOST_PASSES
+) -> tuple[np.ndarray, np.ndarray]:
     """Sparse weights and the thresholds. Each pass lets in the features whose slopes most exceed the penalty."""
     shares = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
     thresholds, weights = np.log(shares / (1 - shares)), np.zeros(matrix.shape[1])
-    norms = np.sqrt(np.bincount(matrix.columns, matrix.values**2, matrix.shape[1]))
-    for _ in range(_PASSES if len(thresholds) else 0):
+    for _ in range(most_passes if len(thresholds) else 0):
         slopes = matrix.transposed_times(cumulative_link_loss(matrix.times(weights), thresholds, ranks)[1])
-        gains, is_active = (np.abs(slopes) - penalty) / norms, weights != 0
+        gains, is_active = (np.abs(slopes) - penalty) / matrix.norms, weights != 0
         promising = np.argsort(-gains, kind="stable")[: max(_NEW_FEATURES, is_active.sum())]
         is_active[promising[gains[promising] > 0]] = True
         start = np.concatenate([weights[is_active], thresholds[:1], np.log(np.diff(thresholds))])
         weights[is_active], steps = np.split(_descend(matrix.only(is_active), ranks, start, penalty), [is_active.sum()])
         thresholds = _ascending(steps)
+        if _steepest_slope(matrix, ranks, weights, thresholds, penalty) <= _SETTLED_SLOPE:
+            break
     return weights, thresholds
 
 
-def fit_ordinal_model(texts: pa.ChunkedArray, grades: np.ndarray, penalty: float) -> OrdinalModel:
+def fit_ordinal_model(
+    texts: pa.ChunkedArray, grades: np.ndarray, penalty: float, most_passes: int = MOST_PASSES
+) -> OrdinalModel:
     """Fit the model to some texts in memory. The lasso ``penalty`` leaves most features without a weight."""
     parts, n_documents = [], 0
     for chunk in batches.chunks(pa.table({"text": texts}).to_batches(), batches.CHUNK_BYTES // 4):
@@ -190,9 +216,14 @@ def fit_ordinal_model(texts: pa.ChunkedArray, grades: np.ndarray, penalty: float
     matrix.values /= units.astype(np.float32)[matrix.columns]
     distinct, ranks = np.unique(grades, return_inverse=True)
     is_shared = n_having >= _FEWEST_DOCUMENTS
-    weights, thresholds = _fit(matrix.only(is_shared), ranks, penalty)
+    matrix = matrix.only(is_shared)
+    weights, thresholds = _fit(matrix, ranks, penalty, most_passes)
+    converged = bool(_steepest_slope(matrix, ranks, weights, thresholds, penalty) <= _SETTLED_SLOPE)
+    if not converged:
+        log.warning("the quality model had not converged after %d passes", most_passes)
     used = np.flatnonzero(is_shared)[weights != 0]
-    return OrdinalModel(distinct, thresholds, coded.dictionary.to_numpy()[used], weights[weights != 0] / units[used])
+    features = coded.dictionary.to_numpy()[used]
+    return OrdinalModel(distinct, thresholds, features, weights[weights != 0] / units[used], converged)
 
 
 def train_quality_model(
@@ -202,13 +233,15 @@ def train_quality_model(
     most_bytes: int = 12 << 20,
     penalty: float = 0.5,
     most_grades: int = 100,
+    most_passes: int = MOST_PASSES,
 ) -> OrdinalModel:
     """Fit the model to a sample of at most ``most_documents`` rated documents with at most ``most_bytes`` of text.
 
     ``ratings`` has ``doc_id`` and a numeric ``grade``. Rows with a null in either are ignored, and a document that is
     rated more than once counts with its lowest grade. With a single grade the model gives it to every text, and with
     no rated text it gives none, after a warning. Ratings of absent documents are ignored. Each grade needs a threshold,
-    so a sample with more than ``most_grades`` different ones is refused; round such ratings first.
+    so a sample with more than ``most_grades`` different ones is refused; round such ratings first. The fit runs until
+    it has ``converged``, or for ``most_passes`` and then warns.
     """
     rated = ratings.where(F.col("doc_id").isNotNull() & F.col("grade").isNotNull())
     lowest = rated.groupBy("doc_id").agg(F.min("grade").cast("double").alias("grade"))
@@ -218,7 +251,7 @@ def train_quality_model(
     if len(sample) == 0:
         log.warning("no document has both a text and a rating, so the quality model keeps every text")
         return OrdinalModel(np.array([np.nan]), np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
-    return fit_ordinal_model(sample["text"], sample["grade"].to_numpy(), penalty)
+    return fit_ordinal_model(sample["text"], sample["grade"].to_numpy(), penalty, most_passes)
 
 
 def grade_documents(

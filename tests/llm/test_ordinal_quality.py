@@ -58,6 +58,15 @@ def test_the_fit_equals_that_of_plain_small_steps_on_a_dense_matrix():
     assert fitted == pytest.approx([*weights, *thresholds], abs=0.01) and 0 in weights
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(caplog, monkeypatch):
+    random, grades = Random(12), np.array(GRADES * 40)
+    texts = pa.chunked_array([[graded_text(random, grade) for grade in grades]])
+    assert ordinal_quality.fit_ordinal_model(texts, grades, 0.5).converged and not caplog.text
+    monkeypatch.setattr(ordinal_quality, "_STEPS_PER_PASS", 3)
+    assert not ordinal_quality.fit_ordinal_model(texts, grades, 0.5, most_passes=2).converged
+    assert "not converged after 2 passes" in caplog.text
+
+
 def test_held_out_texts_of_any_length_get_their_grades(spark, model):
     random, grades = Random(10), GRADES * 26
     texts = [graded_text(random, grade, 100_000 if number < 4 else 100) for number, grade in enumerate(grades)]
