@@ -136,5 +136,6 @@ def _merge_blocks(files: StudyFiles, requests: DataFrame, is_crowded: Column) ->
 
     every_block = requests.sparkSession.range(len(blocks)).select(F.col("id").cast("int").alias("block"))
     work = _union(requests.withColumn("cells", F.concat(F.array(ID), "cells")), every_block).where(~is_crowded)
-    grouped = work.repartition(max(task_count(work), len(blocks) // BLOCKS_PER_TASK), "block").groupBy("block")
+    # Dealt in turn, the blocks fill the tasks evenly. By their hashes, some tasks would get several times their share.
+    grouped = work.repartitionById(max(task_count(work), len(blocks) // BLOCKS_PER_TASK), "block").groupBy("block")
     return study_rows(grouped.applyInArrow(merge, "table_name string, block int, cells array<string>"))
