@@ -10,7 +10,8 @@ import io
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
-from weakref import WeakSet
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,7 @@ _RECORDS = pa.schema(
         "cells": pa.list_(pa.string()),
     }
 )
-_sessions_with_source: WeakSet[SparkSession] = WeakSet()
+_formats: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 class Block(NamedTuple):
@@ -121,8 +122,20 @@ def plan_blocks(spark: SparkSession, root: Location, tables: Mapping[str, Mappin
 
 def read_records(spark: SparkSession, root: Location, blocks: Sequence[Block], leading: str | None = None) -> DataFrame:
     """The blocks through ``TsvRecords``. A row's ``block`` is its place in the list."""
-    if spark not in _sessions_with_source:
-        spark.dataSource.register(TsvRecords)
-        _sessions_with_source.add(spark)
     options = {"blocks": json.dumps(blocks)} | ({} if leading is None else {"leading": leading})
-    return spark.read.load(root.direct().uri, FORMAT, **options)
+    return spark.read.load(root.direct().uri, _registered_format(spark), **options)
+
+
+def _registered_format(spark: SparkSession) -> str:
+    """Each session gets the source under a name of its own, since Spark refuses one that the active session has."""
+    if spark not in _formats:
+        own_name = f"{FORMAT}_{uuid4().hex}"
+
+        class SessionRecords(TsvRecords):
+            @classmethod
+            def name(cls) -> str:
+                return own_name
+
+        spark.dataSource.register(SessionRecords)
+        _formats[spark] = own_name
+    return _formats[spark]

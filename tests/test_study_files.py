@@ -179,6 +179,11 @@ def test_a_bad_phenotype_file_is_refused(spark, tmp_path, text, error):
         read_phenotypes(spark, write_files(tmp_path, {"phenotype/ces.tsv": text}))
 
 
+def test_several_sessions_of_one_application_read_files(spark, tmp_path):
+    path = write_files(tmp_path, {"a.tsv": "x\n1\n"}) + "/a.tsv"
+    assert [read_tsv(session, path).first()["x"] for session in (spark, spark.newSession(), spark)] == ["1"] * 3
+
+
 def test_any_frame_reads_back_from_its_file(spark, output_dir):
     frame = spark.createDataFrame([(2, 'a"b', None), (1, " x\ty ", "é")], ["line", 'say "it"', "a.b"])
     with open_run(spark, "export", output_dir) as run:
