@@ -9,7 +9,7 @@ import pytest
 
 from cohortframe.catalog import sql
 from cohortframe.errors import LayoutError
-from cohortframe.operators import layout
+from cohortframe.operators import inheritance, layout, standard_layout
 from cohortframe.plans.layout import jobs
 from cohortframe.sources.tree import list_files
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -173,6 +173,18 @@ def test_metadata_is_inherited_from_enclosing_folders_by_suffix_and_entities(spa
     ]
 
 
+def test_a_data_file_is_paired_only_with_the_shapes_of_name_that_fit_it(spark, monkeypatch):
+    data, applying = "/sub-1/func/sub-1_task-x_run-1_bold.nii", ["/run-1_bold.json", "/sub-1/sub-1_task-x_bold.json"]
+    others = [f"/task-x_{key}-1_bold.json" for key in ("acq", "ce", "rec", "dir", "echo")]
+    paths = [data, *applying, *others, "/sub-1/ses-1/func/sub-1_ses-1_task-x_bold.json"]
+    manifest = spark.createDataFrame([(path, True) for path in paths], "path string, is_file boolean")
+    join, joined = inheritance.stored_lookup_join, []
+    monkeypatch.setattr(inheritance, "stored_lookup_join", lambda *sides: joined.append(sides[1]) or join(*sides))
+    found = inheritance.inherited_metadata(standard_layout.judge_paths(manifest))
+    assert rows_of(found) == [(data, applying[0], ".json", 2, False), (data, applying[1], ".json", 1, False)]
+    assert [len(row[-1]) for row in joined[0].collect()] == [2]
+
+
 def test_the_strict_check_reports_and_then_fails(spark, data_dir, output_dir):
     folder = data_dir(file_manifest=[manifest_row("/T1w.json"), manifest_row("/notes.txt")])
     with pytest.raises(LayoutError, match="1 file name"):
