@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, reduce
+from operator import or_
 from threading import RLock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,7 +82,7 @@ class Inputs:
         # Derived data is left out, since outputs and their state may lie there.
         path, own = F.concat(F.lit(root.path), "path", F.lit("/")), self._run.root.path
         derived = (f"{root.path}/derivatives/", f"{own}/", f"{own}.")
-        is_derived = F.exists(F.lit(list(derived)), lambda prefix: path.startswith(prefix))
+        is_derived = reduce(or_, map(path.startswith, derived))
         is_read = {_ALL_FILES: F.lit(True), _SIDECAR_FILES: is_sidecar_file(), _TSV_FILES: _is_tsv_file()}[name]
         return listing_version(self._listing.where(is_read & ~is_derived))
 

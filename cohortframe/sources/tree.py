@@ -58,7 +58,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     A task descends until it has listed ``ENTRIES_PER_TASK`` entries and hands back the folders it has not entered. Of
     a wide folder it lists one page and hands back the rest, as names or as ranges of names. All that is shared out
-    again, so no task's memory grows with the number of subjects or with the size of one.
+    again, so no task's memory grows with the number of subjects or with the size of one. A task gets neighbouring
+    names, which tend to be stored together, so that a tree too large for the cache is not read at random.
     """
     folder = Location.of(spark, root)
     if not folder.is_folder():
@@ -66,8 +67,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     top = constant_table(spark, [_Pending("")._asdict()], ", ".join(f"{name} string" for name in _Pending._fields))
     passes = [_list_below(top, folder.direct(), budget=0)]
     while n_pending := (pending := passes[-1].where(F.col("path").isNull()).select("pending.*")).count():
-        shares = pending.repartition(_task_count(pending, n_pending, PATHS_PER_TASK), *pending.columns)
-        passes.append(_list_below(shares, folder.direct(), ENTRIES_PER_TASK))
+        shares = pending.repartitionByRange(_task_count(pending, n_pending, PATHS_PER_TASK), *pending.columns)
+        passes.append(_list_below(shares.sortWithinPartitions(*pending.columns), folder.direct(), ENTRIES_PER_TASK))
     return reduce(lambda listed, more: listed.union(more), passes).where(F.col("path").isNotNull()).drop("pending")
 
 
@@ -82,31 +83,37 @@ def _task_count(paths: DataFrame, count: int, per_task: int) -> int:
 
 def _list_below(pending: DataFrame, root: Location, budget: int) -> DataFrame:
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _walk(root, (_Pending(**row) for batch in batches for row in batch.to_pylist()), budget)
+        entries = _walk(root, (row for batch in batches for row in zip(*batch.to_pydict().values())), budget)
         while rows := list(islice(entries, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
     return materialize(pending.mapInArrow(list_batches, from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)))
 
 
-def _walk(root: Location, starts: Iterable[_Pending], budget: int) -> Iterator[tuple]:
-    """Rows of the listing. Each start gets at least one page, so every pass makes headway."""
+def _walk(root: Location, starts: Iterable[tuple], budget: int) -> Iterator[tuple]:
+    """Rows of the listing. Each start gets at least one page, so every pass makes headway.
+
+    This runs for every entry, so the fields of a ``_Pending`` are passed as a plain tuple.
+    """
     for start in starts:
         to_visit = [start]
         while to_visit:
-            folder, name, *names = to_visit.pop()
+            folder, name, after, until = to_visit.pop()
             if name is None:
-                page = root.storage.page(root.path + folder, NameRange(*names), ENTRIES_PER_PAGE)
+                page = root.storage.page(root.path + folder, NameRange(after, until), ENTRIES_PER_PAGE)
             else:
                 page = [root.storage.entry(f"{root.path}{folder}/{name}")]
             for found in page:
-                if not isinstance(found, Entry):
-                    yield None, None, None, None, _Pending(folder, **found._asdict())
-                    continue
-                budget -= 1
-                yield f"{folder}/{found.name}", *found[1:], None
-                if not found.is_file:
-                    to_visit.append(_Pending(f"{folder}/{found.name}"))
+                if isinstance(found, Entry):
+                    budget -= 1
+                    path = f"{folder}/{found.name}"
+                    yield path, found.is_file, found.size_bytes, found.modified_micros, None
+                    if not found.is_file:
+                        to_visit.append((path, None, "", None))
+                elif isinstance(found, NameRange):
+                    yield None, None, None, None, (folder, None, found.after, found.until)
+                else:
+                    yield None, None, None, None, (folder, found.name, "", None)
             while budget <= 0 and to_visit:
                 yield None, None, None, None, to_visit.pop()
 

@@ -140,6 +140,15 @@ def test_a_wide_folder_is_listed_a_page_to_a_task(spark, store, tmp_path, monkey
     assert sum(isinstance(found, Entry) for found in page) == 16 < len(page)
 
 
+def test_neighbouring_folders_are_listed_by_one_task(spark, tmp_path):
+    root = write_files(tmp_path / "dataset", {f"sub-{number:03}/x": "" for number in range(200)})
+    files = tree.list_files(spark, root).where("is_file")
+    parts = (spark.read.parquet(uri).where("is_file").select("path").collect() for uri in files.inputFiles())
+    shares = sorted([path for (path,) in part] for part in parts if part)
+    assert len(shares) > 1
+    assert [path for share in shares for path in share] == [f"/sub-{number:03}/x" for number in range(200)]
+
+
 def test_a_dataset_folder_is_read_through_a_mount_table(cluster, mounted):
     write_files(mounted, {"dataset/participants.tsv": "participant_id\nsub-1\nsub-2\n", "dataset/sub-2": None})
     with temporary_tables():
